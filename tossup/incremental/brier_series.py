@@ -23,6 +23,10 @@ class BrierSeries:
         self._codes = codes
         self._called = called
 
+    def exists(self) -> bool:
+        """Whether a series has been stored yet."""
+        return self._series.exists()
+
     def merge(self, runs: DataFrame, batch: int | None = None) -> None:
         """Take in runs with ``file_id`` and ``landed_at``, and score just their days again."""
         usable = (

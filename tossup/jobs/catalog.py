@@ -9,11 +9,38 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from tossup.jobs import daily, ingest, market, models, odds, polls, quality, report, scoring, streams
+from tossup.jobs import (
+    daily,
+    ingest,
+    learning,
+    market,
+    models,
+    odds,
+    polls,
+    quality,
+    report,
+    scoring,
+    steps,
+    streams,
+)
 
 Job = Callable[..., DataFrame]
 
-_GROUPS = (report, ingest, market, odds, polls, models, daily, scoring, quality, streams)
+_GROUPS = (
+    report,
+    ingest,
+    market,
+    odds,
+    polls,
+    models,
+    daily,
+    scoring,
+    quality,
+    learning,
+    streams,
+    steps,
+)
+_SQL_FOLDER = resources.files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -27,6 +54,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def is_stated_in_sql(name: str) -> bool:
+    """Whether `stated_in_sql` has a query for a job."""
+    return (_SQL_FOLDER / f"{name}.sql").is_file()
+
+
 def stated_in_sql(name: str) -> str:
     """One DuckDB query over the input tables, assembled from ``sql/<name>.sql``.
 
@@ -37,7 +69,7 @@ def stated_in_sql(name: str) -> str:
 
     def include(part: str) -> None:
         if part not in parts:
-            text = resources.files(__package__).joinpath("sql", f"{part}.sql").read_text("utf-8")
+            text = (_SQL_FOLDER / f"{part}.sql").read_text("utf-8")
             for line in _USES.findall(text):
                 for used in line.split(", "):
                     include(used)

@@ -9,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.functions.dates import parse_date
+from tossup.jobs.inputs import load_downloads
 from tossup.plans import quality
-from tossup.sources.archive import read_table
-from tossup.sources.feed_store import FeedStore
-from tossup.sources.scratch import output_folder
 from tossup.spec import DEFAULT_SPEC, ContestSpec
 
 
@@ -82,13 +80,7 @@ def feed_file_audit(
     spec: ContestSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Load all feeds and account for every download: accepted or not, a copy or not, its rows."""
-    store = _store(spark, output_dir, spec)
-    store.load(read_table(spark, data_dir, "feed_files"))
-    return quality.file_audit(store.manifest())
-
-
-def _store(spark: SparkSession, output_dir: str | None, spec: ContestSpec) -> FeedStore:
-    return FeedStore(spark, output_folder(spark, output_dir, "downloads"), spec)
+    return quality.file_audit(load_downloads(spark, data_dir, output_dir, spec).manifest())
 
 
 def _ingest(
@@ -98,6 +90,4 @@ def _ingest(
     feed: str,
     spec: ContestSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    store = _store(spark, output_dir, spec)
-    store.load(read_table(spark, data_dir, "feed_files"), [feed])
-    return store.table(feed)
+    return load_downloads(spark, data_dir, output_dir, spec, [feed]).table(feed)

@@ -2,13 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tossup.plans import daily, market, odds, scoring
-from tossup.sources.archive import read_table, read_tables
+from tossup.plans import daily, labels, market, odds, report, scoring
+from tossup.sources.archive import read_downloads, read_table, read_tables
+from tossup.sources.feed_store import FeedStore
+from tossup.sources.scratch import output_folder
 from tossup.spec import ContestSpec
 
 _DAILY_TABLES = ("market_snapshots", "odds_scrapes", "model_a_runs", "model_b_runs", "contest_codes")
+_ARCHIVE_BY_FEED = {
+    "polls": "polls",
+    "averages": "poll_averages",
+    "model_a": "model_a_runs",
+    "model_b": "model_b_runs",
+    "odds": "odds_scrapes",
+}
+
+
+def load_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    spec: ContestSpec,
+    feeds: Sequence[str] | None = None,
+) -> FeedStore:
+    """Load new downloads into the store that all jobs with the same ``output_dir`` share."""
+    store = FeedStore(spark, output_folder(spark, output_dir, "downloads"), spec)
+    store.load(read_downloads(spark, data_dir), feeds)
+    return store
+
+
+def read_feeds(spark: SparkSession, data_dir: str, spec: ContestSpec) -> report.Feeds:
+    """The archives that the report is built from."""
+    tables = read_tables(spark, data_dir, *report.ARCHIVES, "contest_codes")
+    return report.archived_feeds(*tables, spec)
 
 
 def read_daily(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
@@ -32,3 +62,13 @@ def read_cases(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFra
     """`scoring.common_cases` of the archives."""
     comparison = read_comparison(spark, data_dir, spec)
     return scoring.common_cases(comparison, read_called(spark, data_dir, spec))
+
+
+def read_labels(spark: SparkSession, data_dir: str, spec: ContestSpec) -> tuple[DataFrame, DataFrame]:
+    """`labels.repaired_labels` of the archives, and the market's distinct contests."""
+    snapshots, codes, *archives = read_tables(
+        spark, data_dir, "market_snapshots", "contest_codes", *_ARCHIVE_BY_FEED.values()
+    )
+    feeds = dict(zip(_ARCHIVE_BY_FEED, archives, strict=True))
+    contests = market.labeled_contracts(snapshots, spec).select("contest").distinct()
+    return labels.repaired_labels(feeds, codes, spec), contests

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.incremental.poll_table import PollTable, unkeyed
+from tossup.jobs.inputs import load_downloads
 from tossup.jobs.market import contest_ticks
 from tossup.jobs.naming import named_after_sides
 from tossup.operators.reshape import union_by_name
 from tossup.plans import cross_market, poll_trends, polls, volume
-from tossup.sources.archive import read_table, read_tables
-from tossup.sources.feed_store import FeedStore, from_archive
+from tossup.sources.archive import read_table
+from tossup.sources.feed_store import from_archive
 from tossup.sources.scratch import output_folder
 from tossup.sources.sinks import publish
 from tossup.spec import DEFAULT_SPEC, ContestSpec
@@ -98,11 +99,8 @@ def polling_volume(spark: SparkSession, data_dir: str, output_dir: str | None =
 def polls_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the stored poll table from the archive, then merge in new and corrected downloads."""
     folder = output_folder(spark, output_dir, "polls_upsert")
-    archive, downloads = read_tables(spark, data_dir, "polls", "feed_files")
-    store = FeedStore(spark, output_folder(spark, output_dir, "downloads"))
-    store.load(downloads, ["polls"])
-
-    deliveries = [from_archive(archive), store.dated_table("polls")]
+    store = load_downloads(spark, data_dir, output_dir, DEFAULT_SPEC, ["polls"])
+    deliveries = [from_archive(read_table(spark, data_dir, "polls")), store.dated_table("polls")]
     publish(union_by_name(map(unkeyed, deliveries)), f"{folder}/quarantine")
     table = PollTable(spark, f"{folder}/table")
     for results in deliveries:

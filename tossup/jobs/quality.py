@@ -4,22 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tossup.jobs.inputs import read_labels
 from tossup.operators.reshape import union_by_name
-from tossup.plans import labels, market, quality, validation
+from tossup.plans import labels, quality, validation
 from tossup.session import run_together
 from tossup.sources.archive import read_table, read_tables, table_path
 from tossup.sources.scratch import materialize, output_folder
 from tossup.sources.versions import new_version
 from tossup.spec import DEFAULT_SPEC, ContestSpec
 
-_ARCHIVE_BY_FEED = {
-    "polls": "polls",
-    "averages": "poll_averages",
-    "model_a": "model_a_runs",
-    "model_b": "model_b_runs",
-    "odds": "odds_scrapes",
-}
-
 
 def feed_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the archives' failures by rule, and write ``quarantine`` and ``clean`` tables."""
@@ -65,22 +58,11 @@ def label_crosswalk(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """How every feed's contest labels are repaired, and which of them still miss the market."""
-    return labels.label_crosswalk(*_labels_and_contests(spark, data_dir, spec))
+    return labels.label_crosswalk(*read_labels(spark, data_dir, spec))
 
 
 def label_match_suggestions(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The market contest that each unmatched label probably means, for writing new rules."""
-    return labels.match_suggestions(*_labels_and_contests(spark, data_dir, spec))
-
-
-def _labels_and_contests(
-    spark: SparkSession, data_dir: str, spec: ContestSpec
-) -> tuple[DataFrame, DataFrame]:
-    snapshots, codes, *archives = read_tables(
-        spark, data_dir, "market_snapshots", "contest_codes", *_ARCHIVE_BY_FEED.values()
-    )
-    feeds = dict(zip(_ARCHIVE_BY_FEED, archives, strict=True))
-    contests = market.labeled_contracts(snapshots, spec).select("contest").distinct()
-    return labels.repaired_labels(feeds, codes, spec), contests
+    return labels.match_suggestions(*read_labels(spark, data_dir, spec))

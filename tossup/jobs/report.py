@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tossup.jobs.inputs import load_downloads, read_feeds
 from tossup.plans import market, odds, report
-from tossup.sources.archive import read_tables
-from tossup.sources.feed_store import FeedStore, originals
+from tossup.sources.archive import read_downloads, read_table
+from tossup.sources.feed_store import originals
 from tossup.sources.scratch import materialize, output_folder
 from tossup.sources.sinks import sink_report
 from tossup.sources.stored import KeyedTable
@@ -26,7 +27,7 @@ def comparison_report(
 
     The report is built from the archives and written, sorted, as Parquet and CSV.
     """
-    rows = _report(_archived_feeds(spark, data_dir, spec), spec, rules)
+    rows = _report(read_feeds(spark, data_dir, spec), spec, rules)
     return sink_report(rows, output_folder(spark, output_dir, "comparison_report"), report.KEY)
 
 
@@ -69,7 +70,7 @@ def report_refresh_merge(
     """
     stored = KeyedTable(spark, output_folder(spark, output_dir, "report_refresh_merge"), ["contest"])
     if not stored.exists():
-        archived = _report(_archived_feeds(spark, data_dir, spec), spec)
+        archived = _report(read_feeds(spark, data_dir, spec), spec)
         stored.overwrite(archived.withColumn("refreshed", F.lit(False)))
     downloaded = _report(_downloaded_feeds(spark, data_dir, output_dir, spec), spec)
     stored.upsert(downloaded.withColumn("refreshed", F.lit(True)))
@@ -80,7 +81,7 @@ def report_join_audit(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Explain the report's gaps and doubled rows by counting each source's rows per key."""
-    return report.join_audit(report.latest_views(_archived_feeds(spark, data_dir, spec), spec))
+    return report.join_audit(report.latest_views(read_feeds(spark, data_dir, spec), spec))
 
 
 def _report(
@@ -89,19 +90,13 @@ def _report(
     return report.comparison_report(report.latest_views(feeds, spec, rules), spec, rules)
 
 
-def _archived_feeds(spark: SparkSession, data_dir: str, spec: ContestSpec) -> report.Feeds:
-    tables = read_tables(spark, data_dir, *report.ARCHIVES, "contest_codes")
-    return report.archived_feeds(*tables, spec)
-
-
 def _downloaded_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None, spec: ContestSpec
 ) -> report.Feeds:
     """Load the downloads. A file then stands for a snapshot or scrape, and copies are left out."""
-    downloads, codes = read_tables(spark, data_dir, "feed_files", "contest_codes")
-    store = FeedStore(spark, output_folder(spark, output_dir, "downloads"), spec)
-    store.load(downloads)
-    files = materialize(originals(store.manifest().join(downloads, "file_id", "left_semi")))
+    store = load_downloads(spark, data_dir, output_dir, spec)
+    given = store.manifest().join(read_downloads(spark, data_dir), "file_id", "left_semi")
+    files = materialize(originals(given))
 
     contracts = store.dated_table("market", files).selectExpr(
         "*", "file_id AS snapshot_id", "landed_at AS fetched_at"
@@ -121,5 +116,5 @@ def _downloaded_feeds(
         polls=store.dated_table("polls", files),
         model_a_runs=store.dated_table("model_a", files),
         model_b_runs=store.dated_table("model_b", files),
-        contest_codes=codes,
+        contest_codes=read_table(spark, data_dir, "contest_codes"),
     )

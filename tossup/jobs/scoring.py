@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.incremental.brier_series import BrierSeries
-from tossup.jobs.inputs import read_called, read_cases, read_daily
+from tossup.jobs.inputs import load_downloads, read_called, read_cases, read_daily
 from tossup.jobs.market import market_daily_bars
 from tossup.jobs.odds import fair_probabilities
 from tossup.jobs.polls import poll_margins
 from tossup.plans import daily, scoring
 from tossup.sources.archive import read_table, read_tables
-from tossup.sources.feed_store import FeedStore, from_archive
+from tossup.sources.feed_store import from_archive
 from tossup.sources.scratch import output_folder
 from tossup.sources.sinks import sink_report
 from tossup.spec import DEFAULT_SPEC, ContestSpec
@@ -45,15 +45,12 @@ def brier_series_append(
 
     If no series is stored yet, it is first built from the archived runs.
     """
-    runs, codes, downloads = read_tables(
-        spark, data_dir, "model_b_runs", "contest_codes", "feed_files"
-    )
+    runs, codes = read_tables(spark, data_dir, "model_b_runs", "contest_codes")
     folder = output_folder(spark, output_dir, "brier_series_append")
     series = BrierSeries(folder, codes, read_called(spark, data_dir, spec))
     if not series.exists():
         series.merge(from_archive(runs))
-    store = FeedStore(spark, output_folder(spark, output_dir, "downloads"), spec)
-    store.load(downloads, ["model_b"])
+    store = load_downloads(spark, data_dir, output_dir, spec, ["model_b"])
     series.merge(store.dated_table("model_b"))
     return series.read()
 

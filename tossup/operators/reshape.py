@@ -8,10 +8,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tossup.functions.names import ColumnOrName, as_column, quoted
+from tossup.functions.names import ColumnOrName, as_column, constant, quoted
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
@@ -59,3 +59,8 @@ def complement_side(
     given, other = sides
     prob = as_column(prob)
     return unpivot_sides(df, keys, "side", {given: {out: prob}, other: {out: 1.0 - prob}})
+
+
+def parameter_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few fitted values as a table, built without starting a Python task."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))

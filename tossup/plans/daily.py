@@ -76,6 +76,15 @@ def with_last_day(daily: DataFrame) -> tuple[DataFrame, Column]:
     return stored, F.lit(found["last_day"]).cast("date")
 
 
+def observed_days(daily: DataFrame) -> DataFrame:
+    """One row per contest and day with a column per source, partitioned ready for windows."""
+    return (
+        daily.repartition("contest")
+        .groupBy("contest", "day")
+        .agg(*(F.expr(f"max(if(source = '{s}', prob, NULL)) AS {s}_prob") for s in SOURCES))
+    )
+
+
 def daily_comparison(daily: DataFrame) -> DataFrame:
     """The four sources side by side for every day since a contest was first seen.
 
@@ -83,12 +92,7 @@ def daily_comparison(daily: DataFrame) -> DataFrame:
     """
     daily, last_day = with_last_day(daily)
     history = Window.partitionBy("contest").orderBy("day")
-    observed = (
-        daily.repartition("contest")
-        .groupBy("contest", "day")
-        .agg(*(F.expr(f"max(if(source = '{s}', prob, NULL)) AS {s}_prob") for s in SOURCES))
-    )
-    standing = observed.select(
+    standing = observed_days(daily).select(
         "contest",
         "day",
         F.datediff(F.coalesce(F.lead("day").over(history), last_day + 1), "day").alias("days"),

@@ -86,13 +86,13 @@ def poll_trend(margins: DataFrame, drift_per_day: float = 0.25) -> DataFrame:
     )
 
 
-def poll_vs_average(margins: DataFrame, average_margins: DataFrame) -> DataFrame:
-    """Each question beside the last published average from before its final day.
+def with_prior_average(margins: DataFrame, average_margins: DataFrame) -> DataFrame:
+    """Add to each question the last of `polls.average_margins` from before its final day.
 
     The average is looked up once per contest and day, and questions then join it by equality.
     """
     keys = ["contest", "end_day"]
-    questions = materialize(margins.select("question_id", *keys, "margin"))
+    questions = materialize(margins)
     published = average_margins.selectExpr(
         "contest", "average_date + 1 AS end_day", "struct(average_date, average_margin) AS average"
     )
@@ -103,7 +103,14 @@ def poll_vs_average(margins: DataFrame, average_margins: DataFrame) -> DataFrame
         .where("average IS NULL")
         .select(*keys, "latest.*")
     )
-    return left_join(questions, in_force, keys).selectExpr("*", "margin - average_margin AS surprise")
+    return left_join(questions, in_force, keys)
+
+
+def poll_vs_average(margins: DataFrame, average_margins: DataFrame) -> DataFrame:
+    """How far each question's margin lies from the published average that came before it."""
+    questions = margins.select("question_id", "contest", "end_day", "margin")
+    compared = with_prior_average(questions, average_margins)
+    return compared.selectExpr("*", "margin - average_margin AS surprise")
 
 
 def review_sample(margins: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:

@@ -15,6 +15,7 @@ from tossup.operators.joins import left_join, lookup_map
 from tossup.spec import ContestSpec
 
 CANDIDATE = ("contest", "candidate_name")
+AVERAGE_MEASURES = ("pct_estimate", "pct_trend_adjusted")
 
 _RESULT_COLUMNS = (
     "question_id",
@@ -25,7 +26,6 @@ _RESULT_COLUMNS = (
     "candidate_name",
     "pct",
 )
-_AVERAGE_MEASURES = ("pct_estimate", "pct_trend_adjusted")
 
 # A question's details come from one of its rows. These columns settle which, and the last of
 # them is the last that anything is taken from.
@@ -80,7 +80,7 @@ def latest_polls(polls: DataFrame, spec: ContestSpec) -> DataFrame:
 
 def labeled_averages(averages: DataFrame, spec: ContestSpec) -> DataFrame:
     """The published averages of the two main sides."""
-    needed = ["state", "modeldate", "candidate_name", *_AVERAGE_MEASURES]
+    needed = ["state", "modeldate", "candidate_name", *AVERAGE_MEASURES]
     named = select_columns(averages, needed, "the feed of averages")
     return (
         lookup_map(named, "candidate_name", spec.side_by_candidate, "side")
@@ -89,24 +89,28 @@ def labeled_averages(averages: DataFrame, spec: ContestSpec) -> DataFrame:
             replace_chain("state", spec.poll_contest_rules).alias("contest"),
             "side",
             "modeldate",
-            *(nan_to_null(measure).alias(measure) for measure in _AVERAGE_MEASURES),
+            *(nan_to_null(measure).alias(measure) for measure in AVERAGE_MEASURES),
         )
     )
 
 
+def newest_averages(averages: DataFrame, spec: ContestSpec) -> DataFrame:
+    """The newest of the `labeled_averages` per contest and side, with its ``average_date``."""
+    keys = ["contest", "side"]
+    labeled = labeled_averages(averages, spec)
+    newest = latest_by_date(labeled, keys, "modeldate", AVERAGE_MEASURES, "average_date")
+    return newest.select(*keys, "average_date", *AVERAGE_MEASURES)
+
+
 def with_averages(latest: DataFrame, averages: DataFrame, spec: ContestSpec) -> DataFrame:
     """Put the newest published average, at two decimals, beside each of `latest_polls`."""
-    keys = ["contest", "side"]
-    newest = latest_by_date(
-        labeled_averages(averages, spec), keys, "modeldate", _AVERAGE_MEASURES, "average_date"
-    )
-    return left_join(latest, newest, keys).select(
+    return left_join(latest, newest_averages(averages, spec), ["contest", "side"]).select(
         *CANDIDATE,
         "side",
         "latest_poll_pct",
         "poll_end_date",
         "average_date",
-        *(round_half_even(measure).alias(measure) for measure in _AVERAGE_MEASURES),
+        *(round_half_even(measure).alias(measure) for measure in AVERAGE_MEASURES),
     )
 
 
@@ -124,14 +128,18 @@ def average_margins(averages: DataFrame, spec: ContestSpec) -> DataFrame:
     )
 
 
-def poll_margins(polls: DataFrame, spec: ContestSpec) -> DataFrame:
-    """One row per question with a plausible share for both sides, and the challenger's lead."""
+def poll_margins(polls: DataFrame, spec: ContestSpec, check_shares: bool = True) -> DataFrame:
+    """One row per question with a share for both sides, and the challenger's lead.
+
+    Shares outside 0 to 100 are ignored, unless ``check_shares`` is off.
+    """
     needed = ["question_id", "answer", "pct", *_DETAILS]
     is_challenger = F.col("answer") == spec.challenger.name
     return (
         select_columns(polls, needed, "the poll feed")
         .where(is_main_row(spec))
-        .where("question_id IS NOT NULL AND pct BETWEEN 0 AND 100")
+        .where("question_id IS NOT NULL")
+        .where("pct BETWEEN 0 AND 100" if check_shares else "pct < double('Infinity')")
         .groupBy("question_id")
         .agg(
             F.max(F.when(is_challenger, F.struct("pct", *_DETAILS))).alias("best"),

@@ -89,10 +89,10 @@ def latest_views(
     )
 
 
-def comparison_report(
+def joined_views(
     views: LatestViews, spec: ContestSpec, rules: ReportRules = CURRENT_RULES
 ) -> DataFrame:
-    """One row per market contract and combination of matches, with the gaps between sources."""
+    """One row per market contract and combination of its matches in the other sources."""
     contracts = opposite_side_value(views.market, ["contest"], spec.sides, "buy_no", "market_opp_no")
     joined = multi_source_join(
         contracts.selectExpr(*KEY, "buy_yes AS market_yes", "market_opp_no"),
@@ -105,7 +105,14 @@ def comparison_report(
         KEY,
         null_safe=["side"] if rules.match_null_sides else [],
     )
-    return spreads(joined.select(*KEY, *VIEWS), gap_columns("market_yes"))
+    return joined.select(*KEY, *VIEWS)
+
+
+def comparison_report(
+    views: LatestViews, spec: ContestSpec, rules: ReportRules = CURRENT_RULES
+) -> DataFrame:
+    """The `joined_views` with the gaps between the sources."""
+    return spreads(joined_views(views, spec, rules), gap_columns("market_yes"))
 
 
 def join_audit(views: LatestViews) -> DataFrame:

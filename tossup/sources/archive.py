@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.session import run_together
+from tossup.sources.folders import is_folder
+from tossup.sources.landing import read_dropped_files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,3 +22,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, whose files are listed at the same time."""
     return run_together(spark, lambda name: read_table(spark, data_dir, name), names)
+
+
+def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in the folder ``feed_files``, if there is one, and else the table of that name."""
+    if is_folder(spark, f"{data_dir}/feed_files"):
+        return read_dropped_files(spark, f"{data_dir}/feed_files")
+    return read_table(spark, data_dir, "feed_files")

@@ -47,7 +47,22 @@ def land_files(downloads: DataFrame, folder: str, feeds: Sequence[str]) -> DataF
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``content`` of every non-empty file at a path or glob."""
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path).select("path", "content")
+    return _scan_files(spark, path).select("path", "content")
+
+
+def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that were saved as ``<folder>/<feed>/<name>``, as a table of downloads.
+
+    A file landed when it was last changed, and gets a new ``file_id`` if it is changed again.
+    """
+    return _scan_files(spark, f"{folder}/*").selectExpr(
+        "xxhash64(substring_index(path, '/', -2), modificationTime) AS file_id",
+        "substring_index(substring_index(path, '/', -2), '/', 1) AS feed",
+        "substring_index(path, '/', -1) AS file_name",
+        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime)"
+        " AS landed_at",
+        "content",
+    )
 
 
 def read_landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -56,6 +71,10 @@ def read_landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return read_files(spark, f"{folder}/{feed}").selectExpr(file_id, "content")
 
 
+def _scan_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path)
+
+
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = _arrow_filesystem(root)
     # A file gets its name only when it is whole, so a repeated task can't expose half of one.
