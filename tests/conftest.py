@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from hypothesis import HealthCheck, Phase, settings
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests import hostile
 from tests.builders import write_tables
@@ -13,6 +17,17 @@ from tests.support import sample_dir
 from tossup.session import build_session
 from tossup.sources.scratch import release_scratch
 
+# Every example is a Spark job, so there are few of them and failures are not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -35,6 +50,18 @@ def spark() -> Iterator[SparkSession]:
     release_scratch(session)
 
 
+@pytest.fixture(scope="session")
+def table(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:
+    """Build a DataFrame from a schema and tuples."""
+
+    def build(columns: str, rows: Iterable[tuple]) -> DataFrame:
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(named, schema), columns)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The sample tables."""

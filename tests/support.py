@@ -1,15 +1,22 @@
-"""Helpers for comparing tables."""
+"""Helpers for comparing tables and for stopping jobs halfway."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tossup.jobs.catalog import stated_in_sql
+from tossup.sources import folders, versions
 
 Table = DataFrame | pa.Table | Iterable[tuple]
 
@@ -28,6 +35,35 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(query))
 
 
+def stated_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows that a job's SQL gives."""
+    return run_sql(stated_in_sql(name), data_dir).to_pylist()
+
+
+def stated_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows that a job's SQL gives, in pandas."""
+    return run_sql(stated_in_sql(name), data_dir).to_pandas()
+
+
+@contextmanager
+def stopped_before(path_part: str, completing: bool = False) -> Iterator[None]:
+    """Expect the block to die when it has written, but not yet marked, a matching folder.
+
+    With ``completing`` it dies just after marking the folder instead.
+    """
+
+    def make_marker(spark: SparkSession, path: str) -> None:
+        is_fatal = path_part in path
+        if completing or not is_fatal:
+            folders.make_marker(spark, path)
+        if is_fatal:
+            raise RuntimeError("stopped on purpose")
+
+    with mock.patch.object(versions, "make_marker", make_marker):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def rows_of(table: Table) -> list[tuple]:
     """The rows as plain tuples, in the table's order."""
     if isinstance(table, DataFrame):

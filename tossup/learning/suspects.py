@@ -29,6 +29,9 @@ KINDS = ("ordinary", "swapped", "wrong_contest")
 _FIRST_GUESS = {"ordinary": 0.98, "swapped": 0.01, "wrong_contest": 0.01, "noise_factor": 1.5}
 _PASSES = 5
 
+# Honest polls miss widely more often than a normal curve allows, so noise follows Student's t.
+_FREEDOM = 8
+
 # A published average no older than this counts like this many polls.
 _AVERAGE_DAYS = 7
 _AVERAGE_WORTH = 20
@@ -116,15 +119,16 @@ def _explained(questions: DataFrame, model: dict[str, float]) -> DataFrame:
     """Add, for each kind, the probability that it is the explanation of the question."""
     fields = ", ".join(f"{name}: double" for name in model)
     shapes = {
-        "ordinary": ("expected_margin", "model.noise_factor * noise"),
-        "swapped": ("-expected_margin", "model.noise_factor * noise"),
+        "ordinary": ("expected_margin", "(model.noise_factor * noise)"),
+        "swapped": ("(-expected_margin)", "(model.noise_factor * noise)"),
         "wrong_contest": ("model.any_mean", "model.any_variance"),
     }
-    densities = [
-        f"model.{kind} * exp(-pow(margin - ({mean}), 2) / (2 * {variance})) / sqrt({variance})"
-        f" AS if_{kind}"
-        for kind, (mean, variance) in shapes.items()
-    ]
+    densities = []
+    for kind, (mean, scale) in shapes.items():
+        densities += [
+            f"pow(margin - {mean}, 2) / {scale} / {_FREEDOM} AS {kind}_miss",
+            f"model.{kind} / sqrt({scale} * pow(1 + {kind}_miss, {_FREEDOM + 1})) AS if_{kind}",
+        ]
     any_kind = " + ".join(f"if_{kind}" for kind in KINDS)
     allowed = f"{_TOTAL_RANGES} * greatest(model.total_range, 1)"
     return (
@@ -140,9 +144,10 @@ def _explained(questions: DataFrame, model: dict[str, float]) -> DataFrame:
 
 def _refit(explained: DataFrame) -> dict[str, float]:
     """The shares of the kinds and the noise factor that fit the current explanations best."""
-    misses = "ordinary * pow(margin - expected_margin, 2) + swapped * pow(margin + expected_margin, 2)"
+    misses = " + ".join(f"{kind} * {kind}_miss / (1 + {kind}_miss)" for kind in KINDS[:2])
+    growth = f"try_divide({_FREEDOM + 1} * sum({misses}), sum(ordinary + swapped))"
     fitted = explained.selectExpr(
         *(f"avg({kind}) AS {kind}" for kind in KINDS),
-        f"greatest(try_divide(sum(({misses}) / noise), sum(ordinary + swapped)), 0.1) AS noise_factor",
+        f"greatest(max(model.noise_factor) * {growth}, 0.1) AS noise_factor",
     ).first()
     return {name: value for name, value in fitted.asDict().items() if value is not None}

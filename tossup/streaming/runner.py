@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tossup.functions.names import quoted
 from tossup.operators.columns import require_columns
 from tossup.sources.archive import read_table, table_path
 from tossup.sources.folders import is_folder
 from tossup.sources.schemas import TABLES
+from tossup.sources.stored import KeyedTable
 from tossup.sources.versions import complete_versions, current_path, new_version
 
 # State grows with the number of keys, so unless the session says otherwise it is kept on disk.
@@ -78,13 +80,25 @@ class StreamRun:
         self, stream: DataFrame, take: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> None:
         """Hand each micro-batch and its number to ``take``, resuming after the last finished one."""
+        self._run(stream.writeStream.outputMode(mode).foreachBatch(take))
+
+    def append(self, stream: DataFrame) -> DataFrame:
+        """Append every batch to a Parquet table exactly once, and return the table."""
+        path = f"{self.folder}/table"
+        self._run(stream.writeStream.format("parquet").option("path", path))
+        return self.spark.read.schema(stream.schema).parquet(path)
+
+    def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Upsert the rows of an aggregate that each batch changes, and return the table."""
+        table = KeyedTable(self.spark, f"{self.folder}/table", keys)
+        # A replayed batch is written again: that is harmless, and the state store needs it run.
+        self.drain(aggregate, lambda changed, _: table.upsert(changed), mode="update")
+        return table.read()
+
+    def _run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(take)
-        )
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _state_on_disk(self.spark):
             query = writer.start()
         try:
