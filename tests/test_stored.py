@@ -20,8 +20,9 @@ from tossup.jobs.polls import polls_upsert
 from tossup.jobs.scoring import brier_series_append
 from tossup.plans.market import tick_candidates
 from tossup.sources.archive import read_table
-from tossup.sources.sinks import read_published
+from tossup.sources.sinks import publish, read_published
 from tossup.sources.stored import AppendTable, KeyedTable
+from tossup.sources.versions import current_path, obsolete_paths
 from tossup.spec import DEFAULT_SPEC
 
 PAIRS = "k string, v int"
@@ -37,19 +38,32 @@ def archived_and_downloaded(data_dir: str, name: str, feed: str) -> list[dict]:
     return [{"file_id": None, "landed_at": None, **row} for row in archived] + downloaded
 
 
-def test_a_replayed_batch_is_appended_once(spark, table, tmp_path):
-    log = AppendTable(spark, str(tmp_path))
-    for batch in (0, 1, 1):
+@pytest.mark.parametrize("compact_after", [1, 30])
+def test_a_replayed_batch_is_appended_once(spark, table, tmp_path, compact_after):
+    keys = table("v int", [(0,), (2,)])
+    for batch in (0, 0, 1, 2, 2):
+        log = AppendTable(spark, str(tmp_path), compact_after)
         assert_same_rows(log.append(table(PAIRS, [("a", batch)]), batch), [("a", batch)])
-    reopened = AppendTable(spark, str(tmp_path))
-    assert_same_rows(reopened.read(), [("a", 0), ("a", 1)])
-    assert_same_rows(reopened.read_before(1), [("a", 0)])
-    assert reopened.read_before(0).isEmpty()
+        assert_same_rows(log.earlier(keys), [("a", 0)] if batch else [])
+    assert_same_rows(log.read(), [("a", 0), ("a", 1), ("a", 2)])
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 24])
-def test_the_rows_of_a_key_are_replaced_or_withdrawn_together(spark, table, tmp_path, snapshot_every):
-    stored = KeyedTable(spark, str(tmp_path), ["k"], snapshot_every)
+def test_only_replaced_and_abandoned_folders_are_obsolete(spark, table, tmp_path):
+    rows, folder = table(PAIRS, [("a", 1)]), str(tmp_path)
+    publish(rows, folder)
+    first = current_path(spark, folder)
+    with stopped_before("whole"):
+        publish(rows, folder)
+    assert obsolete_paths(spark, folder) == []
+    for _ in range(2):
+        publish(rows, folder)
+    obsolete = obsolete_paths(spark, folder)
+    assert len(obsolete) == 3 and first in obsolete and current_path(spark, folder) not in obsolete
+
+
+@pytest.mark.parametrize("compact_after", [1, 30])
+def test_the_rows_of_a_key_are_replaced_together(spark, table, tmp_path, compact_after):
+    stored = KeyedTable(spark, str(tmp_path), ["k"], compact_after)
     stored.upsert(table(PAIRS, [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4), (None, 5)]))
     stored.upsert(table(PAIRS, [("a", 6)]), withdraw=table("k string", [("a",), ("b",)]))
     stored.upsert(table(PAIRS, [(None, 7)]))

@@ -21,11 +21,12 @@ def is_valid_quote(quote: ColumnOrName) -> Column:
     return as_column(quote).rlike(_VALID_QUOTE)
 
 
-def exact_probability(quote: ColumnOrName) -> Column:
-    """The unrounded break-even probability of a valid quote; null for any other text."""
-    win, stake = (part.try_cast("double") for part in split_once(quote, "/"))
-    stake = F.coalesce(stake, F.lit(1.0))
-    return F.when(is_valid_quote(quote), F.try_divide(stake, win + stake))
+def break_even(valid_quote: ColumnOrName) -> Column:
+    """The unrounded probability of a quote that is known to be valid."""
+    quote = as_column(valid_quote)
+    win = _digits(F.substring_index(quote, "/", 1))
+    stake = F.when(quote.contains("/"), _digits(F.substring_index(quote, "/", -1))).otherwise(1.0)
+    return F.try_divide(stake, win + stake)
 
 
 def coerced_fraction(quote: ColumnOrName) -> tuple[Column, Column]:
@@ -41,7 +42,20 @@ def implied_probability(quote: ColumnOrName, coerce: bool = False) -> Column:
     `coerced_fraction`, under which a placeholder such as ``SP`` counts as a certainty.
     """
     if not coerce:
-        return round_half_even(exact_probability(quote))
+        return F.when(is_valid_quote(quote), round_half_even(break_even(quote)))
     win, stake = coerced_fraction(quote)
     total = (win.cast("decimal(20,0)") + stake).cast("double")
     return F.when(F.isnotnull(quote), round_half_even(F.try_divide(stake, total)))
+
+
+def implied_probabilities(quotes: ColumnOrName, coerce: bool = False) -> Column:
+    """The non-null results of `implied_probability` for an array of quotes, in their order."""
+    if coerce:
+        return F.array_compact(F.transform(quotes, lambda quote: implied_probability(quote, True)))
+    valid = F.filter(quotes, is_valid_quote)
+    return F.transform(valid, lambda quote: round_half_even(break_even(quote)))
+
+
+def _digits(text: Column) -> Column:
+    """Digits as a double. Spark reads them much faster as an integer, which nearly always fits."""
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("double"))

@@ -71,7 +71,7 @@ def report_refresh_merge(
     stored = KeyedTable(spark, output_folder(spark, output_dir, "report_refresh_merge"), ["contest"])
     if not stored.exists():
         archived = _report(read_feeds(spark, data_dir, spec), spec)
-        stored.overwrite(archived.withColumn("refreshed", F.lit(False)))
+        stored.upsert(archived.withColumn("refreshed", F.lit(False)))
     downloaded = _report(_downloaded_feeds(spark, data_dir, output_dir, spec), spec)
     stored.upsert(downloaded.withColumn("refreshed", F.lit(True)))
     return stored.read()

@@ -47,11 +47,6 @@ def with_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
     return _join(df, keys, keys.columns, keys.columns, "left_semi")
 
 
-def without_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that `with_keys_in` leaves out."""
-    return _join(df, keys, keys.columns, keys.columns, "left_anti")
-
-
 def lookup_map(
     df: DataFrame,
     name: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tossup.functions.numbers import nan_to_null
@@ -60,8 +60,16 @@ def with_contest(markets: DataFrame, spec: ContestSpec) -> DataFrame:
 
 def with_side(contracts: DataFrame, spec: ContestSpec) -> DataFrame:
     """Add the side that each contract backs."""
-    side = replace_chain("contract_name", spec.market_side_rules)
-    return contracts.withColumn("side", strip_whitespace(side))
+
+    def repaired(name: Column) -> Column:
+        return strip_whitespace(replace_chain(name, spec.market_side_rules))
+
+    # Nearly all names are a bare label, whose repair Spark works out once while planning.
+    name = F.col("contract_name")
+    side = repaired(name)
+    for label, _ in spec.market_side_rules:
+        side = F.when(name == label, repaired(F.lit(label))).otherwise(side)
+    return contracts.withColumn("side", side)
 
 
 def labeled_contracts(snapshots: DataFrame, spec: ContestSpec) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from tossup.functions.names import constant, quoted
 from tossup.functions.numbers import round_half_even, row_mean
-from tossup.functions.odds import exact_probability, implied_probability, is_valid_quote
+from tossup.functions.odds import (
+    break_even,
+    implied_probabilities,
+    implied_probability,
+    is_valid_quote,
+)
 from tossup.functions.text import replace_chain
 from tossup.operators.columns import attach_columns, columns_between, require_columns
 from tossup.operators.filters import filter_not_equal
@@ -88,8 +93,8 @@ def newest_scrape(lines: DataFrame) -> DataFrame:
 def consensus(lines: DataFrame, coerce_quotes: bool = False) -> DataFrame:
     """Each line's mean probability. Every venue is rounded to cents first, and the mean again."""
     # A generator keeps later filters from being pushed down and parsing the quotes again.
-    probabilities = F.transform("quotes", lambda quote: implied_probability(quote, coerce_quotes))
-    parsed = lines.select(*LINE, F.explode(F.array(F.array_compact(probabilities))).alias("probs"))
+    probs = F.explode(F.array(implied_probabilities("quotes", coerce_quotes)))
+    parsed = lines.select(*LINE, probs.alias("probs"))
     return parsed.select(
         *LINE,
         F.array_size("probs").alias("venue_count"),
@@ -103,7 +108,7 @@ def venue_quotes(lines: DataFrame) -> DataFrame:
         lines.selectExpr(*LINE, "venues", "posexplode(quotes) AS (place, quote)")
         .where(is_valid_quote("quote"))
         .selectExpr(*LINE, "venues[place] AS venue", "quote")
-        .withColumn("exact_prob", exact_probability("quote"))
+        .withColumn("exact_prob", break_even("quote"))
     )
 
 

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.session import run_together
-from tossup.sources.folders import is_folder
+from tossup.sources.folders import hadoop_path, is_folder, parquet_row_groups
 from tossup.sources.landing import read_dropped_files
 
+# Tables that cost more to parse than to shuffle. If one is a single file that would leave most
+# cores idle, its rows are first dealt out by this column.
+_SPREAD_BY = {"market_snapshots": "snapshot_id", "odds_scrapes": "scrape_id"}
+_LEAST_SPLIT_BYTES = 4 * 2**20
+_TOO_SMALL_TO_SPREAD = 2**19
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -16,7 +22,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns its files really have, so that a missing one is noticed."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if _SPREAD_BY.get(name) in table.columns and _has_few_splits(spark, path, cores // 2):
+        return table.repartition(cores, _SPREAD_BY[name])
+    return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -29,3 +40,12 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     if is_folder(spark, f"{data_dir}/feed_files"):
         return read_dropped_files(spark, f"{data_dir}/feed_files")
     return read_table(spark, data_dir, "feed_files")
+
+
+def _has_few_splits(spark: SparkSession, path: str, few: int) -> bool:
+    filesystem, location = hadoop_path(spark, path)
+    status = filesystem.getFileStatus(location)
+    size = status.getLen() if status.isFile() else 0
+    if size < _TOO_SMALL_TO_SPREAD:
+        return False
+    return size <= few * _LEAST_SPLIT_BYTES or parquet_row_groups(spark, path) <= few

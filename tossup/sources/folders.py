@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,3 +36,14 @@ def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     filesystem, location = hadoop_path(spark, path)
     filesystem.create(location, False).close()
+
+
+def parquet_row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share it."""
+    filesystem, location = hadoop_path(spark, path)
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(filesystem.getConf(), location).getBlocks().size()
+
+
+def _java_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)

@@ -1,7 +1,8 @@
 """Parquet tables that grow by appends and upserts, each of which is all or nothing.
 
-A change writes only the rows that it brings. A change may carry a ``batch`` number; one whose
-number is already stored is skipped, so a replayed micro-batch is applied exactly once.
+A change writes only the rows that it brings. It may carry a ``batch`` number, and is skipped if it
+repeats the last change's, so a replayed micro-batch is applied exactly once. After
+``compact_after`` changes the table is written out whole, which bounds what a reader has to open.
 """
 
 from __future__ import annotations
@@ -15,15 +16,14 @@ from pyspark.sql.types import StructType
 from tossup.operators.groups import latest_rows
 from tossup.operators.joins import with_keys_in
 from tossup.operators.reshape import union_by_name
-from tossup.sources.versions import Version, complete_versions, new_version
-
-_SNAPSHOT = "snapshot"
+from tossup.sources.versions import WHOLE, Version, live_versions, new_version
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 30) -> None:
         self._spark = spark
         self._folder = folder
+        self._compact_after = compact_after
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -31,18 +31,27 @@ class _StoredTable:
         return bool(self._versions())
 
     def _versions(self) -> list[Version]:
-        return complete_versions(self._spark, self._folder)
+        return live_versions(self._spark, self._folder)
+
+    def _add(self, rows: DataFrame, batch: int | None) -> DataFrame:
+        """Store one more change unless it is a replay, and return the change as stored."""
+        label = "change" if batch is None else f"batch-{batch}"
+        versions = self._versions()
+        if batch is not None and versions and versions[-1].label == label:
+            return self._scan([versions[-1].path])
+        if len(versions) > self._compact_after:
+            everything = self._scan([version.path for version in versions])
+            self._write(self._compacted(everything), WHOLE)
+        return self._write(rows, label)
 
-    def _version_of(self, batch: int | None) -> Version | None:
-        if batch is None:
-            return None
-        return next((v for v in self._versions() if v.label == _label(batch)), None)
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def _write(self, rows: DataFrame, label: str) -> str:
+    def _write(self, rows: DataFrame, label: str) -> DataFrame:
         with new_version(self._spark, self._folder, label) as path:
             rows.write.parquet(path)
         self._schema = rows.schema
-        return path
+        return self._scan([path])
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -56,37 +65,34 @@ class AppendTable(_StoredTable):
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        done = self._version_of(batch)
-        return self._scan([done.path if done else self._write(rows, _label(batch))])
+        return self._add(rows, batch)
 
     def read(self) -> DataFrame:
         """All rows."""
         return self._scan([version.path for version in self._versions()])
 
-    def read_before(self, batch: int) -> DataFrame:
-        """The rows that were there before a batch, which must have been appended."""
-        own = self._version_of(batch)
-        earlier = [version.path for version in self._versions() if version.number < own.number]
-        return self._scan(earlier) if earlier else self._scan([own.path]).limit(0)
+    def earlier(self, keys: DataFrame) -> DataFrame:
+        """The rows from before the last append that match a table of keys.
 
+        The first key column must not be null. If it tends to rise with arrival, Parquet's
+        statistics let the scan skip all history that is older than the oldest key.
+        """
+        *before, last = (version.path for version in self._versions())
+        if not before:
+            return self._scan([last]).limit(0)
+        rising = keys.columns[0]
+        oldest = keys.select(F.min(rising)).scalar()
+        return with_keys_in(self._scan(before).where(F.col(rising) >= oldest), keys)
 
-class KeyedTable(_StoredTable):
-    """A table in which the rows of a key, however many, are always replaced together.
 
-    Readers see the rows of each key's newest change. After ``snapshot_every`` changes the whole
-    table is written out again, which bounds what a reader has to open.
-    """
+class KeyedTable(_StoredTable):
+    """A table in which the rows of a key, however many, are always replaced together."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 24
+        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 30
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, compact_after)
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(self._stamped(rows), _SNAPSHOT)
 
     def upsert(
         self, rows: DataFrame, withdraw: DataFrame | None = None, batch: int | None = None
@@ -95,40 +101,23 @@ class KeyedTable(_StoredTable):
 
         Keys in ``withdraw`` lose their stored rows even if ``rows`` brings none for them.
         """
-        done = self._version_of(batch)
-        if done:
-            return self._visible(self._scan([done.path]))
-        if len(self._live_paths()) > self._snapshot_every:
-            self.overwrite(self.read())
-        path = self._write(self._stamped(rows, withdraw), _label(batch))
-        return self._visible(self._scan([path]))
+        parts = [rows.withColumn("_withdrawn", F.lit(False))]
+        if withdraw is not None:
+            parts.append(withdraw.select(*self._keys, F.lit(True).alias("_withdrawn")))
+        change = max((version.number for version in self._versions()), default=0) + 1
+        return _visible(self._add(union_by_name(parts).withColumn("_change", F.lit(change)), batch))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those matching ``only``, a table of some key columns."""
-        paths = self._live_paths()
+        """The rows of each key's newest change; ``only`` is a table of some key columns to match."""
+        paths = [version.path for version in self._versions()]
         rows = self._scan(paths)
         if only is not None:
             rows = with_keys_in(rows, only)
-        if len(paths) > 1:
-            rows = latest_rows(rows, self._keys, ["_change"])
-        return self._visible(rows)
-
-    def _live_paths(self) -> list[str]:
-        versions = self._versions()
-        start = max((v.number for v in versions if v.label == _SNAPSHOT), default=0)
-        return [v.path for v in versions if v.number >= start]
-
-    def _stamped(self, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
-        parts = [rows.withColumn("_withdrawn", F.lit(False))]
-        if withdraw is not None:
-            parts.append(withdraw.select(*self._keys, F.lit(True).alias("_withdrawn")))
-        change = max((version.number for version in self._versions()), default=0) + 1
-        return union_by_name(parts).withColumn("_change", F.lit(change))
+        return _visible(self._compacted(rows) if len(paths) > 1 else rows)
 
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _withdrawn").drop("_change", "_withdrawn")
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self._keys, ["_change"]).where("NOT _withdrawn")
 
 
-def _label(batch: int | None) -> str:
-    return "change" if batch is None else f"batch-{batch}"
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _withdrawn").drop("_change", "_withdrawn")

@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 
 from tossup.sources.folders import make_marker, matching_paths
 
+# The label of a version that replaces all earlier ones; any other label adds to them.
+WHOLE = "whole"
+
 _MARKER = "_COMPLETE"
 
 
@@ -38,6 +41,20 @@ def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
     return sorted(versions)
 
 
+def live_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """The completed writes that nothing has replaced, oldest first."""
+    versions = complete_versions(spark, folder)
+    start = max((version.number for version in versions if version.label == WHOLE), default=0)
+    return [version for version in versions if version.number >= start]
+
+
+def obsolete_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The replaced and abandoned subfolders, which may be cleared away once nobody reads them."""
+    live = [version.path for version in live_versions(spark, folder)]
+    written = matching_paths(spark, f"{folder}/{'[0-9]' * 8}_*")
+    return [path for path in written if live and path < live[-1] and path not in live]
+
+
 def current_path(spark: SparkSession, folder: str) -> str:
     """The path of the newest completed write to a folder."""
     versions = complete_versions(spark, folder)
@@ -47,7 +64,7 @@ def current_path(spark: SparkSession, folder: str) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, label: str = "whole") -> Iterator[str]:
+def new_version(spark: SparkSession, folder: str, label: str = WHOLE) -> Iterator[str]:
     """Yield a fresh path to write to, which becomes the newest version if the block succeeds."""
     versions = complete_versions(spark, folder)
     number = versions[-1].number + 1 if versions else 1

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tossup.functions.dates import window_start
 from tossup.operators.columns import spreads
 from tossup.operators.groups import latest_row
-from tossup.operators.joins import with_keys_in
 from tossup.operators.reshape import union_by_name
 from tossup.plans.market import PRICES, SERIES, TICK_ORDER
 from tossup.sources.stored import AppendTable, KeyedTable
@@ -74,7 +73,7 @@ class GapWindows:
     def merge(self, arrived: DataFrame, batch: int) -> None:
         """Take in `sightings`, and work out again just the windows they fall in."""
         fresh = self._sightings.append(_one_per_moment(arrived), batch)
-        touched = with_keys_in(self._sightings.read(), fresh.select(*_WINDOW_KEY).distinct())
+        touched = union_by_name([fresh, self._sightings.earlier(fresh.select(*_WINDOW_KEY).distinct())])
         last = "max_by(value, seen_at) FILTER (WHERE feed = '{}' AND value IS NOT NULL)"
         windows = (
             _one_per_moment(touched)

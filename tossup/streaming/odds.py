@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tossup.functions.dates import interval, window_start
-from tossup.operators.joins import with_keys_in
 from tossup.operators.reshape import union_by_name
 from tossup.sources.stored import AppendTable, KeyedTable
 
@@ -64,7 +63,7 @@ class QuoteSessions:
             "venue_count AS max_venues",
         )
         fresh = self._visits.append(_visits(lines), batch)
-        known = with_keys_in(self._visits.read_before(batch), fresh.select("scrape_id", "contest"))
+        known = self._visits.earlier(fresh.select("scrape_id", "contest"))
         parts = [_tallies(union_by_name([known, fresh]), +1), _tallies(known, -1)]
         if self._days.exists():
             parts.append(self._days.read(only=fresh.select("contest").distinct()))

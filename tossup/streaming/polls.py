@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.operators.groups import drop_lone_rows
-from tossup.operators.joins import with_keys_in
 from tossup.operators.reshape import union_by_name
 from tossup.plans.polls import CANDIDATE, highest_question
 from tossup.sources.scratch import materialize
@@ -26,7 +25,7 @@ class QuestionMemory:
         """The batch's `polls.poll_results` that now count, with held-back rows that they release."""
         one_each = results.dropna(subset=["question_id"]).dropDuplicates(["question_id"])
         questions = self._rows.append(one_each, batch).select("question_id")
-        remembered = with_keys_in(self._rows.read_before(batch), questions)
+        remembered = self._rows.earlier(questions)
         return drop_lone_rows(union_by_name([results, remembered]), "question_id")
 
 

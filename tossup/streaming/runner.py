@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tossup.functions.names import quoted
 from tossup.operators.columns import require_columns
-from tossup.sources.archive import read_table, table_path
+from tossup.sources.archive import table_path
 from tossup.sources.folders import is_folder
 from tossup.sources.schemas import TABLES
 from tossup.sources.stored import KeyedTable
@@ -63,8 +63,8 @@ class StreamRun:
         A folder is watched in place, so files added later are picked up. A single file is cut
         into several once, and replayed from there.
         """
-        table = require_columns(read_table(self.spark, self._data_dir, name), TABLES[name], name)
         path = table_path(self._data_dir, name)
+        table = require_columns(self.spark.read.parquet(path), TABLES[name], name)
         if not is_folder(self.spark, path):
             path = self._cut_into_files(table, f"{self.folder}/inbox/{name}")
         schema = ", ".join(
