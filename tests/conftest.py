@@ -31,13 +31,15 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session tuned for many tiny jobs, in a time zone whose clocks change during the campaign."""
+    """A session for many tiny jobs, in a time zone whose clocks change during the campaign."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.buffer.pageSize": "1m",
+            "spark.broadcast.blockSize": "256k",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -Xms1g -Xmn400m -XX:TieredStopAtLevel=1 "

@@ -23,7 +23,22 @@ _CLOCKS = [" 0:00", " 2:30", " 06:00", " 12:00", "", " 24:00", " 9:5"]
 _CHANCES = [0.125, 0.3, 0.4, 0.5, 0.545, 0.6, 0.7, 0.9, 0.0, 1.0, 55.0, -0.1, nan, None]
 _PRICES = [0.35, 0.4, 0.4, 0.4, 0.445, 0.5, 0.6, 1.0, 0.0, 1.5, nan, None]
 _SHARES = [44.0, 45.125, 47.0, 47.0, 52.5, 0.0, 100.0, 470.0, -1.0, nan, None]
-_QUOTES = ["7", "1/2", "1", "13/2", "04/06", "0", "SP", "5/0", "2.5", "-1", "7\n", " 7/2", "1e1/3", ""]
+_QUOTES = [
+    "7",
+    "1/2",
+    "1",
+    "13/2",
+    "04/06",
+    "0",
+    "SP",
+    "5/0",
+    "2.5",
+    "-1",
+    "7\n",
+    " 7/2",
+    "1e1/3",
+    "",
+]
 _MARKET_NAMES = [
     *["Which party will win {} in the 2020 presidential election?"] * 6,
     "Which party will win {} in the  2020 presidential election?",
@@ -88,11 +103,19 @@ def _contract(draw: Random) -> dict:
 def _market(draw: Random) -> dict:
     name = draw.choice(_MARKET_NAMES).format(draw.choice([*CONTESTS, "Arlo", "Arlo", ""]))
     contracts = _entries(draw, _contract, 4)
-    return {"id": draw.choice([1, 2, None]), "name": draw.choice([name] * 20 + [None]), "contracts": contracts}
+    return {
+        "id": draw.choice([1, 2, None]),
+        "name": draw.choice([name] * 20 + [None]),
+        "contracts": contracts,
+    }
 
 
 def _snapshot(draw: Random, number: int) -> dict:
-    return {"snapshot_id": number, "fetched_at": _moment(draw), "markets": _entries(draw, _market, 4)}
+    return {
+        "snapshot_id": number,
+        "fetched_at": _moment(draw),
+        "markets": _entries(draw, _market, 4),
+    }
 
 
 def _scrape(draw: Random, number: int) -> list[dict]:

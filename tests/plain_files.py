@@ -55,7 +55,9 @@ def _parse(feed: str, content: bytes) -> tuple[list[dict], int]:
             row = {name: _value(record[place], types[name]) for name, place in places.items()}
             if feed == "odds":
                 cells = list(zip(header, record, strict=True))[1:]
-                row["quotes"] = [(v, q) for v, q in cells if v.lower() not in types and _value(q, "string")]
+                row["quotes"] = [
+                    (v, q) for v, q in cells if v.lower() not in types and _value(q, "string")
+                ]
             rows.append(row)
     return rows, len(records) - len(rows)
 
@@ -91,5 +93,8 @@ def _contracts(markets: list) -> Iterator[dict]:
                     "market_name": market.get("name"),
                     "contract_id": contract.get("id"),
                     "contract_name": contract.get("name"),
-                    **{name: p if isinstance(p, int | float) else None for name, p in prices.items()},
+                    **{
+                        name: p if isinstance(p, int | float) else None
+                        for name, p in prices.items()
+                    },
                 }

@@ -92,7 +92,11 @@ def _columns(table: pa.Table) -> list[str]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    floats = [(place, round(v, 7)) for place, v in enumerate(row) if isinstance(v, float) and v == v]
+    floats = [
+        (place, round(v, 7))
+        for place, v in enumerate(row)
+        if isinstance(v, float) and not math.isnan(v)
+    ]
     return exact, floats
 
 

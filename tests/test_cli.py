@@ -23,9 +23,14 @@ def test_another_election_needs_only_a_settings_file(spark, tmp_path):
             }
         )
     )
-    rows = [make.poll_row(1, side, pct, state="Ward 7") for side, pct in [("De Roos", 51), ("Okafor", 44)]]
+    rows = [
+        make.poll_row(1, side, pct, state="Ward 7")
+        for side, pct in [("De Roos", 51), ("Okafor", 44)]
+    ]
     data_dir = make.write_tables(tmp_path, polls=rows)
-    arguments = cli.parse_arguments(["poll_margins", data_dir, data_dir, "--settings", str(settings)])
+    arguments = cli.parse_arguments(
+        ["poll_margins", data_dir, data_dir, "--settings", str(settings)]
+    )
     result = spark.read.parquet(cli.run_job(spark, arguments))
     assert_same_rows(result.select("contest", "de_roos_pct", "okafor_pct"), [("W7", 51.0, 44.0)])
 

@@ -38,14 +38,20 @@ def exact_house_effects(data_dir: str) -> tuple[pd.Series, pd.Series]:
     design, split = np.hstack([contests, pollsters]).astype(float), contests.shape[1]
     penalty = np.diag([0] * split + [10] * pollsters.shape[1])
     solution = np.linalg.solve(design.T @ design + penalty, design.T @ margins.margin)
-    return pd.Series(solution[:split], contests.columns), pd.Series(solution[split:], pollsters.columns)
+    return pd.Series(solution[:split], contests.columns), pd.Series(
+        solution[split:], pollsters.columns
+    )
 
 
 def test_house_effects_and_levels_match_a_direct_solve(spark, data_dir, tmp_path):
     levels, effects = exact_house_effects(data_dir)
-    found = frame(learning.pollster_house_effects(spark, data_dir, str(tmp_path))).set_index("pollster")
+    found = frame(
+        learning.pollster_house_effects(spark, data_dir, str(tmp_path))
+    ).set_index("pollster")
     assert found.house_effect.to_dict() == pytest.approx(effects.to_dict(), abs=0.005)
-    counts = stated_frame("poll_margins", data_dir).groupby("pollster").contest.agg(["size", "nunique"])
+    counts = stated_frame(
+        "poll_margins", data_dir
+    ).groupby("pollster").contest.agg(["size", "nunique"])
     assert (found.loc[counts.index, ["questions", "contests"]].values == counts.values).all()
     written = read_published(spark, f"{tmp_path}/pollster_house_effects").select("contest", "level")
     assert dict(rows_of(written)) == pytest.approx(levels.to_dict(), abs=0.005)
@@ -60,7 +66,9 @@ def test_house_effects_settle_along_a_weakly_linked_chain(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, polls=rows)
     found = learning.pollster_house_effects(spark, data_dir).select("pollster", "house_effect")
-    assert dict(rows_of(found)) == pytest.approx(exact_house_effects(data_dir)[1].to_dict(), abs=0.005)
+    assert dict(rows_of(found)) == pytest.approx(
+        exact_house_effects(data_dir)[1].to_dict(), abs=0.005
+    )
 
 
 def test_the_trend_equals_a_filter_that_takes_one_question_at_a_time(spark, data_dir):
@@ -82,15 +90,21 @@ def test_the_trend_equals_a_filter_that_takes_one_question_at_a_time(spark, data
 
 
 def test_the_power_method_matches_bisection(spark, data_dir):
-    fair = stated_frame("fair_probabilities", data_dir).query("belvane_prob < 1 and tarwick_prob < 1")
-    found = fair.merge(frame(odds.power_fair_probabilities(spark, data_dir)), "outer", [*PAGE, "venue"])
+    fair = stated_frame("fair_probabilities", data_dir).query(
+        "belvane_prob < 1 and tarwick_prob < 1"
+    )
+    found = fair.merge(
+        frame(odds.power_fair_probabilities(spark, data_dir)), "outer", [*PAGE, "venue"]
+    )
     low, high = np.zeros(len(found)), np.full(len(found), 1e4)
     for _ in range(80):
         middle = (low + high) / 2
         too_low = found.belvane_prob**middle + found.tarwick_prob**middle > 1
         low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
     np.testing.assert_allclose(found.exponent, low, rtol=1e-11)
-    np.testing.assert_allclose(found.power_prob, found.belvane_prob**low, rtol=1e-11, equal_nan=False)
+    np.testing.assert_allclose(
+        found.power_prob, found.belvane_prob**low, rtol=1e-11, equal_nan=False
+    )
 
 
 def test_venue_weights_match_ten_plain_passes(spark, data_dir):
@@ -99,10 +113,14 @@ def test_venue_weights_match_ten_plain_passes(spark, data_dir):
     page, weights = fair.groupby(PAGE).ngroup(), pd.Series(1.0, fair.venue.unique())
     for _ in range(10):
         own = fair.venue.map(weights)
-        consensus = (own * fair.fair_prob).groupby(page).transform("sum") / own.groupby(page).transform("sum")
+        consensus = (
+            own * fair.fair_prob
+        ).groupby(page).transform("sum") / own.groupby(page).transform("sum")
         errors = ((fair.fair_prob - consensus) ** 2).groupby(fair.venue).mean()
         weights = 1 / (errors + 0.0001)
-    expected = pd.concat([fair.groupby("venue").size(), errors**0.5, weights / weights.sum()], axis=1)
+    expected = pd.concat(
+        [fair.groupby("venue").size(), errors**0.5, weights / weights.sum()], axis=1
+    )
     assert len(expected) >= 3
     assert_same_rows(learning.venue_reliability(spark, data_dir), expected.itertuples())
 
@@ -123,7 +141,9 @@ def test_regimes_cover_every_bar_at_the_least_cost(spark, data_dir):
     assert set(regimes.contest) == set(bars.contest)
     for contest, own in bars.groupby("contest"):
         segments = regimes[regimes.contest == contest]
-        parts = [own[own.day.between(s.first_day, s.last_day)].close_price for s in segments.itertuples()]
+        parts = [
+            own[own.day.between(s.first_day, s.last_day)].close_price for s in segments.itertuples()
+        ]
         assert pd.concat(parts).index.equals(own.index)
         assert list(segments.bars) == [len(part) for part in parts]
         assert list(segments.mean_price) == pytest.approx([part.mean() for part in parts])
@@ -147,11 +167,15 @@ def test_volume_estimates_are_close_and_row_counts_exact(spark, data_dir):
 def test_the_sample_is_even_repeatable_and_weighted(spark, sample):
     margins = stated_frame("poll_margins", sample).dropna(subset="pollster")
     margins["questions"] = margins.groupby("pollster").margin.transform("size")
-    margins["late"] = margins.question_id > margins.groupby("pollster").question_id.transform("median")
+    margins["late"] = margins.question_id > margins.groupby(
+        "pollster"
+    ).question_id.transform("median")
     drawn = polls.poll_review_sample(spark, sample)
     found = frame(drawn).merge(margins, on=["question_id", "pollster", "contest", "margin"])
     assert found.question_id.is_unique
-    assert found.groupby("pollster").size().equals(margins.groupby("pollster").size().clip(upper=20))
+    assert found.groupby("pollster").size().equals(
+        margins.groupby("pollster").size().clip(upper=20)
+    )
     np.testing.assert_allclose(found.weight, found.questions / found.questions.clip(upper=20))
     assert 0.43 < found[found.questions > 40].late.mean() < 0.57
 
@@ -179,7 +203,9 @@ def test_intervals_match_a_plain_bootstrap(spark, data_dir, block_rows):
 def test_no_shift_of_weight_improves_the_blend(spark, data_dir):
     found = frame(learning.blend_weights(spark, data_dir))
     cases = stated_frame("scored_cases", data_dir).eval("error = prob - won")
-    errors = cases.pivot(index=["contest", "day"], columns="source", values="error")[found.source].values
+    errors = cases.pivot(
+        index=["contest", "day"], columns="source", values="error"
+    )[found.source].values
     blended = errors @ found.weight.values
     assert found.weight.min() >= 0 and found.weight.sum() == pytest.approx(1)
     assert list(found.cases) == [len(errors)] * 4
@@ -235,7 +261,9 @@ def test_similar_contests_are_nearly_all_the_nearest(spark, data_dir):
 
 def test_clusters_are_settled_and_about_as_tight_as_many_restarts(spark, sample, tmp_path):
     paths, days_seen = forecast_paths(sample)
-    found = frame(learning.contest_clusters(spark, sample, str(tmp_path))).set_index("contest").sort_index()
+    found = frame(
+        learning.contest_clusters(spark, sample, str(tmp_path))
+    ).set_index("contest").sort_index()
     assert found.days_seen.equals(days_seen) and set(found.cluster_id) <= set(range(8))
 
     def distances(centers: pd.DataFrame) -> np.ndarray:

@@ -18,7 +18,9 @@ def check(spark):
     """Assert that an expression maps each key of a dictionary to its value."""
 
     def run(expression, cases: dict, kind: str = "string") -> None:
-        inputs = spark.range(1).select(F.explode(constant(list(cases), f"array<{kind}>")).alias("x"))
+        inputs = spark.range(1).select(
+            F.explode(constant(list(cases), f"array<{kind}>")).alias("x")
+        )
         found = inputs.select(expression("x")).toArrow().column(0).to_pylist()
         assert dict(zip(cases, found, strict=True)) == cases
 
@@ -32,9 +34,13 @@ def test_replacements_apply_in_order_and_literally(check):
 
 
 def test_strip_removes_all_unicode_white_space_and_nothing_else(check):
-    spaces = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+    spaces = "".join(
+        c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"
+    )
     kept = "\N{ZERO WIDTH SPACE}à"
-    check(text.strip_whitespace, {f"{spaces}a\tb{spaces}": "a\tb", spaces: "", kept: kept, None: None})
+    check(
+        text.strip_whitespace, {f"{spaces}a\tb{spaces}": "a\tb", spaces: "", kept: kept, None: None}
+    )
 
 
 def test_split_once_cuts_at_the_first_separator(check):
@@ -49,12 +55,18 @@ def test_extract_between_runs_to_the_end_without_an_end_marker(check):
 
 def test_rounding_follows_scaled_doubles(check):
     values = np.linspace(-1, 1, 4001)
-    check(numbers.round_half_even, dict(zip(values, np.rint(values * 100) / 100, strict=True)), "double")
+    check(
+        numbers.round_half_even,
+        dict(zip(values, np.rint(values * 100) / 100, strict=True)),
+        "double",
+    )
     check(numbers.round_half_even, {0.125: 0.12, 0.575: 0.57, 0.545: 0.55, None: None}, "double")
 
 
 def test_rounding_never_gives_negative_zero(spark):
-    assert copysign(1, spark.range(1).select(numbers.round_half_even(F.lit(-0.001))).first()[0]) == 1
+    assert copysign(
+        1, spark.range(1).select(numbers.round_half_even(F.lit(-0.001))).first()[0]
+    ) == 1
 
 
 def test_nan_becomes_null(check):
@@ -62,7 +74,9 @@ def test_nan_becomes_null(check):
 
 
 def test_parse_double_takes_only_decimal_numbers(check):
-    unreadable = dict.fromkeys(["4x.5", "0,5", "--", "1d", "0x10", "Infinity", "NaN", ".", "", None])
+    unreadable = dict.fromkeys(
+        ["4x.5", "0,5", "--", "1d", "0x10", "Infinity", "NaN", ".", "", None]
+    )
     check(numbers.parse_double, {"1.5": 1.5, " -.5e1 ": -5.0, "3.": 3.0, **unreadable})
 
 
@@ -128,7 +142,15 @@ def test_times_are_read_strictly_and_without_a_zone(check):
         "2020-10-04 02:30": datetime(2020, 10, 4, 2, 30),
         "3/7/21 23:59": datetime(2021, 3, 7, 23, 59),
     }
-    unreadable = ["3/7/21 24:00", "3/7/21 9:60", "3/7/21 9:5", "3/7/21  9:05", "3/7/21 ", " 9:05", None]
+    unreadable = [
+        "3/7/21 24:00",
+        "3/7/21 9:60",
+        "3/7/21 9:5",
+        "3/7/21  9:05",
+        "3/7/21 ",
+        " 9:05",
+        None,
+    ]
     check(dates.parse_timestamp, {**readable, **dict.fromkeys(unreadable)})
 
 

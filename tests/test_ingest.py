@@ -23,7 +23,9 @@ def load(spark, tmp_path):
     """Load files, numbered from 1, into a store that lasts for the test."""
 
     def run(feed: str, *contents: bytes | str, **columns) -> FeedStore:
-        files = [download(n, feed, content, **columns) for n, content in enumerate(contents, start=1)]
+        files = [
+            download(n, feed, content, **columns) for n, content in enumerate(contents, start=1)
+        ]
         data_dir = write_tables(tmp_path / "in", feed_files=files)
         store = FeedStore(spark, f"{tmp_path}/the store")
         store.load(read_table(spark, data_dir, "feed_files"), [feed])
@@ -73,7 +75,9 @@ def test_all_feeds_load_as_a_plain_reading_gives_them(request, spark, tmp_path,
     ],
 )
 def test_a_folder_can_be_scanned_without_a_store(spark, hostile_tables, scan, feed):
-    rows = [tuple(row.values()) for d in read_downloads(hostile_tables, feed) for row in d.rows or []]
+    rows = [
+        tuple(row.values()) for d in read_downloads(hostile_tables, feed) for row in d.rows or []
+    ]
     if feed == "odds":
         rows = [(state, answer, *quote) for state, answer, quotes in rows for quote in quotes]
     assert_same_rows(scan(spark, hostile_tables).drop("file"), rows)
@@ -82,7 +86,8 @@ def test_a_folder_can_be_scanned_without_a_store(spark, hostile_tables, scan, fe
 def test_csv_columns_bind_by_name_and_text_stays_as_it_is(spark, tmp_path):
     long_name = "x" * 200_000
     content = (
-        "\N{BYTE ORDER MARK}PCT_ESTIMATE,extra,State,candidate_name,modeldate,pct_trend_adjusted\r\n"
+        "\N{BYTE ORDER MARK}"
+        "PCT_ESTIMATE,extra,State,candidate_name,modeldate,pct_trend_adjusted\r\n"
         "\r\n"
         '1.5,?," a,""b""\n\\",NA,11/3/20,4x.5\r\n'
         f"N/A,?,na,{long_name},soon,NaN"

@@ -24,7 +24,9 @@ def results(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, s
     def run(name: str, data_dir: str):
         return JOBS[name](spark, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
         (test["name"], test["tables"]): pool.submit(

@@ -52,7 +52,9 @@ def other_outcomes(sample, tmp_path) -> str:
     return str(folder)
 
 
-def test_win_probabilities_hold_up_and_never_see_held_out_winners(spark, sample, other_outcomes, tmp_path):
+def test_win_probabilities_hold_up_and_never_see_held_out_winners(
+    spark, sample, other_outcomes, tmp_path
+):
     learned = learning.learned_win_probability(spark, sample, str(tmp_path))
     cases = f"""
         SELECT contest, day, winner = 'Belvane' AS won,
@@ -62,10 +64,15 @@ def test_win_probabilities_hold_up_and_never_see_held_out_winners(spark, sample,
     assert_same_rows(learned.drop("learned_prob"), run_sql(cases, sample))
 
     found = learned.toArrow().to_pandas()
-    scores = {"model": mse(found.learned_prob, found.won), "baseline": mse(found.baseline_prob, found.won)}
+    scores = {
+        "model": mse(found.learned_prob, found.won),
+        "baseline": mse(found.baseline_prob, found.won),
+    }
     assert found.learned_prob.between(0, 1).all() and scores["model"] <= 1.05 * scores["baseline"]
     assert written_scores(spark, tmp_path / "learned_win_probability") == pytest.approx(scores)
-    assert_same_rows(learning.learned_win_probability(spark, other_outcomes).drop("won"), learned.drop("won"))
+    assert_same_rows(
+        learning.learned_win_probability(spark, other_outcomes).drop("won"), learned.drop("won")
+    )
 
 
 def test_the_win_model_learns_which_source_to_believe(table, tmp_path):
@@ -83,7 +90,9 @@ def test_the_win_model_learns_which_source_to_believe(table, tmp_path):
     assert mse(found.learned_prob, found.won) < 0.5 * mse(found.baseline_prob, found.won)
 
 
-def test_margins_beat_the_latest_poll_and_never_see_held_out_shares(spark, sample, other_outcomes, tmp_path):
+def test_margins_beat_the_latest_poll_and_never_see_held_out_shares(
+    spark, sample, other_outcomes, tmp_path
+):
     learned = learning.learned_vote_margin(spark, sample, str(tmp_path))
     cases = f"""
         SELECT contest, count(*) AS questions, arg_max(margin, question_id) AS latest_margin,
@@ -94,7 +103,10 @@ def test_margins_beat_the_latest_poll_and_never_see_held_out_shares(spark, sampl
 
     found = learned.toArrow().to_pandas()
     actual = found.actual_margin
-    scores = {"model": mse(found.predicted_margin, actual), "baseline": mse(found.latest_margin, actual)}
+    scores = {
+        "model": mse(found.predicted_margin, actual),
+        "baseline": mse(found.latest_margin, actual),
+    }
     assert scores["model"] <= 0.9**2 * scores["baseline"]
     assert written_scores(spark, tmp_path / "learned_vote_margin") == pytest.approx(scores)
     blind = learning.learned_vote_margin(spark, other_outcomes)
@@ -131,7 +143,9 @@ def test_planted_mistakes_are_flagged_and_honest_polls_are_not(spark, tmp_path):
         lead, pollster = leads[number % 60], number % 7
         margin = lead + 2 * (pollster - 3) + draw.normal(0, 3.5)
         shares = [47 + margin / 2, 47 - margin / 2]
-        planted[number] = draw.choice(["ordinary", "swapped", "wrong_contest", "implausible"], p=[0.94, *[0.02] * 3])
+        planted[number] = draw.choice(
+            ["ordinary", "swapped", "wrong_contest", "implausible"], p=[0.94, *[0.02] * 3]
+        )
         shift = 15 * np.sign(lead)
         shares = {
             "swapped": shares[::-1],
@@ -143,7 +157,9 @@ def test_planted_mistakes_are_flagged_and_honest_polls_are_not(spark, tmp_path):
     rows += make.question(9_999, 70, 24, state="Polled once")
     planted[9_999] = "ordinary"
 
-    found = learning.suspect_polls(spark, make.write_tables(tmp_path, polls=rows)).toArrow().to_pandas()
+    found = learning.suspect_polls(
+        spark, make.write_tables(tmp_path, polls=rows)
+    ).toArrow().to_pandas()
     truth = found.question_id.map(planted)
     assert len(found) == len(planted) and found.suspicion.between(0, 1).all()
     assert found.is_suspect.equals(found.verdict != "ordinary")
@@ -166,17 +182,27 @@ def test_labels_are_linked_by_spelling_and_numbers_together(spark, tmp_path):
         "Nowhere At All": None,
     }
     contests = [*fillers, "Corvale-01", *filter(None, meant.values())]
-    walks = {name: draw.uniform(-2, 2) + draw.normal(0, 0.4, 9).cumsum() for name in [*contests, None]}
+    walks = {
+        name: draw.uniform(-2, 2) + draw.normal(0, 0.4, 9).cumsum() for name in [*contests, None]
+    }
     chances = {name: 1 / (1 + np.exp(-walk)) for name, walk in walks.items()}
     prices = [(name, week) for name in contests for week in range(9)]
     runs = [
-        make.model_a_run(label, f"{make.at(168 * week):%Y-%m-%d}", chances[name][week] ** draw.uniform(0.97, 1.03))
+        make.model_a_run(
+            label,
+            f"{make.at(168 * week):%Y-%m-%d}",
+            chances[name][week] ** draw.uniform(0.97, 1.03),
+        )
         for label, name in [*meant.items(), *zip(fillers, fillers, strict=True)]
         for week in range(9)
     ]
-    snapshots = [make.tick(n, 168 * week, chances[name][week], name) for n, (name, week) in enumerate(prices)]
+    snapshots = [
+        make.tick(n, 168 * week, chances[name][week], name) for n, (name, week) in enumerate(prices)
+    ]
     data_dir = make.write_tables(tmp_path, market_snapshots=snapshots, model_a_runs=runs)
-    links = dict(rows_of(learning.learned_contest_linking(spark, data_dir).select("raw_label", "contest")))
+    links = dict(
+        rows_of(learning.learned_contest_linking(spark, data_dir).select("raw_label", "contest"))
+    )
     assert links == {**meant, **{name: name for name in fillers}}
 
 

@@ -36,9 +36,13 @@ def test_every_near_spelling_is_found_at_any_length(table, edits):
 
     names = {"".join(draw.choices(letters, k=length)) for length in [*range(27), *range(14), 90]}
     labels = {garbled(name) for name in sorted(names) for _ in range(12)}
-    pairs = [(label, name) for label in labels for name in names if abs(len(label) - len(name)) <= 3]
+    pairs = [
+        (label, name) for label in labels for name in names if abs(len(label) - len(name)) <= 3
+    ]
     expected = [(*pair, d) for pair in pairs if (d := edit_distance(*pair)) <= edits]
-    found = within_edits(table("label string", zip(labels)), table("name string", zip(names)), edits)
+    found = within_edits(
+        table("label string", zip(labels)), table("name string", zip(names)), edits
+    )
     assert_same_rows(found, expected)
 
 
@@ -46,22 +50,30 @@ def test_every_near_spelling_is_found_at_any_length(table, edits):
 def test_suggestions_are_the_nearest_market_contests(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     contests = {row["contest"] for row in stated_rows("market_prices", data_dir)}
-    labels = {row["contest"] for row in stated_rows("label_crosswalk", data_dir)} - contests - {None}
+    labels = {
+        row["contest"] for row in stated_rows("label_crosswalk", data_dir)
+    } - contests - {None}
     expected = []
     for label in labels:
         distances = {contest: edit_distance(label.lower(), contest.lower()) for contest in contests}
         least = min(distances.values())
         nearest = sorted(contest for contest, distance in distances.items() if distance == least)
-        expected.append((label, nearest[0], least, len(nearest)) if least <= 2 else (label, None, None, 0))
+        expected.append(
+            (label, nearest[0], least, len(nearest)) if least <= 2 else (label, None, None, 0)
+        )
     assert_same_rows(label_match_suggestions(spark, data_dir), expected)
 
 
 def recall_of(found: list[tuple], points: np.ndarray, count: int) -> float:
     """The share of neighbors that are among the nearest, after checking all that must be exact."""
     distances = np.linalg.norm(points[:, None] - points, axis=2)
-    assert {row[:2] for row in found} == {(str(i), p + 1) for i in range(len(points)) for p in range(count)}
+    assert {row[:2] for row in found} == {
+        (str(i), p + 1) for i in range(len(points)) for p in range(count)
+    }
     assert len({(one, other) for one, _, other, _ in found if one != other}) == len(found)
-    assert [row[3] for row in found] == pytest.approx([distances[int(r[0]), int(r[2])] for r in found])
+    assert [row[3] for row in found] == pytest.approx(
+        [distances[int(r[0]), int(r[2])] for r in found]
+    )
     farthest = np.sort(distances, axis=1)[:, count]
     return np.mean([distance <= farthest[int(one)] + 1e-9 for one, _, _, distance in found])
 

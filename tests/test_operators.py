@@ -54,11 +54,15 @@ def test_filling_and_masking_touch_only_their_columns(wide):
 
 def test_spreads_are_rounded_and_null_without_both_values(table):
     prices = table("a double, b double", [(0.69, 0.8), (0.5, None)])
-    assert_same_rows(columns.spreads(prices, {"gap": ("a", "b")}).select("gap"), [(-0.11,), (None,)], 0)
+    assert_same_rows(
+        columns.spreads(prices, {"gap": ("a", "b")}).select("gap"), [(-0.11,), (None,)], 0
+    )
 
 
 def test_not_equal_keeps_nulls(wide):
-    assert_same_rows(filters.filter_not_equal(wide, "name", ["a"]).select("name"), [("b",), (None,)])
+    assert_same_rows(
+        filters.filter_not_equal(wide, "name", ["a"]).select("name"), [("b",), (None,)]
+    )
     assert filters.filter_not_equal(wide, "name", []).count() == 3
 
 
@@ -114,7 +118,9 @@ def test_dates_ordered_as_text_pick_a_stale_row(table, parse, day):
 
 def test_null_keys_form_no_group(table):
     df = table("k int", [(1,), (1,), (2,), (None,), (None,)])
-    assert_same_rows(groups.group_count(df, "k", "n"), [(1, 2), (1, 2), (2, 1), (None, 0), (None, 0)])
+    assert_same_rows(
+        groups.group_count(df, "k", "n"), [(1, 2), (1, 2), (2, 1), (None, 0), (None, 0)]
+    )
     assert_same_rows(groups.drop_lone_rows(df, "k"), [(1,), (1,)])
 
 

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 from tests import builders as make
 from tests.support import assert_same_rows, rows_of
 from tossup.jobs import daily, odds, quality, scoring, steps
-from tossup.sources.archive import read_table
 from tossup.sources.sinks import read_published
 from tossup.sources.versions import current_path
 
@@ -48,10 +47,11 @@ def test_validation_sends_every_row_to_either_the_clean_table_or_the_quarantine(
     data_dir = make.write_tables(tmp_path, model_b_runs=[good, good, good, bad])
     quality.feed_validation(spark, data_dir, data_dir)
     folder = current_path(spark, f"{data_dir}/feed_validation")
-    clean = read_table(spark, f"{folder}/clean", "model_b_runs")
-    assert_same_rows(clean, make.arrow_table("model_b_runs", [good]))
+    clean = spark.read.parquet(f"{folder}/model_b_runs/verdict=clean")
+    assert_same_rows(clean.drop("failed_rules", "copies"), make.arrow_table("model_b_runs", [good]))
+    failing = spark.read.parquet(f"{folder}/model_b_runs/verdict=quarantine")
     assert_same_rows(
-        read_table(spark, f"{folder}/quarantine", "model_b_runs").select("state", "failed_rules", "copies"),
+        failing.select("state", "failed_rules", "copies"),
         [("AZ", ["repeat"], 2), (None, ["no_state", "bad_value", "bad_date"], 1)],
     )
 
@@ -59,7 +59,10 @@ def test_validation_sends_every_row_to_either_the_clean_table_or_the_quarantine(
 def test_the_brier_series_is_published_as_csv_in_date_order(spark, tmp_path):
     data_dir = make.write_tables(
         tmp_path,
-        model_b_runs=[make.model_b_run("A", "2020-10-01", 0.5), make.model_b_run("A", "09/08/20", 0.75)],
+        model_b_runs=[
+            make.model_b_run("A", "2020-10-01", 0.5),
+            make.model_b_run("A", "09/08/20", 0.75),
+        ],
         contest_codes=[{"code": "A", "contest": "Arlo"}],
         outcomes=[{"contest": "Arlo", "winner": "Belvane"}],
     )

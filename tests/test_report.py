@@ -33,11 +33,17 @@ def poll(number: int, biden: float, trump: float | None, **columns) -> list[dict
 
 # Real names, but every number is made up for the test.
 NAMES = {"candidate_inc": "Trump", "candidate_chal": "Biden"}
+SECOND_LINE = {"row_label": 1, "answer": "Republicans"}
 MARKETS = [
-    make.market("Arizona", make.contract("Democratic", 0.8, 0.21), make.contract("Republican", 0.22, 0.79)),
+    make.market(
+        "Arizona", make.contract("Democratic", 0.8, 0.21), make.contract("Republican", 0.22, 0.79)
+    ),
     {
         "name": "Which party will win ME-02 in the  2020 presidential election?",
-        "contracts": [make.contract("Democratic", 0.45, 0.57), make.contract("Republican", None, 0.46)],
+        "contracts": [
+            make.contract("Democratic", 0.45, 0.57),
+            make.contract("Republican", None, 0.46),
+        ],
     },
     {"name": "Will it rain?", "contracts": [make.contract("Yes", 0.5, 0.5)]},
 ]
@@ -59,9 +65,7 @@ ARCHIVES = {
     "model_b_runs": [make.model_b_run("AZ", "2020-10-09", 0.74)],
     "odds_scrapes": [
         make.odds_line(1, 0, "1/10", "1/19", None, "1/7", "SP", state="Arizona"),
-        make.odds_line(
-            1, 0, "7", "11/2", None, "9/2", "5/0", answer="Republicans", state="Arizona", row_label=1
-        ),
+        make.odds_line(1, 0, "7", "11/2", None, "9/2", "5/0", state="Arizona", **SECOND_LINE),
     ],
     "contest_codes": [{"code": "AZ", "contest": "Arizona"}],
 }
@@ -87,8 +91,12 @@ def test_the_same_report_from_plain_files_on_the_command_line(spark, tmp_path):
         "market/all.json": json.dumps({"markets": MARKETS}),
         "polls/polls.csv": make.csv_text(TABLES["polls"], ARCHIVES["polls"]),
         "model_a/runs.csv": make.csv_text(TABLES["model_a_runs"], ARCHIVES["model_a_runs"]),
-        "model_b/runs.zip": make.zipped(make.csv_text(TABLES["model_b_runs"], ARCHIVES["model_b_runs"])),
-        "odds/odds.csv": make.csv_text(["", "answer", *make.VENUES, "state"], ARCHIVES["odds_scrapes"]),
+        "model_b/runs.zip": make.zipped(
+            make.csv_text(TABLES["model_b_runs"], ARCHIVES["model_b_runs"])
+        ),
+        "odds/odds.csv": make.csv_text(
+            ["", "answer", *make.VENUES, "state"], ARCHIVES["odds_scrapes"]
+        ),
     }
     for name, content in files.items():
         path = tmp_path / "feed_files" / name
@@ -96,7 +104,13 @@ def test_the_same_report_from_plain_files_on_the_command_line(spark, tmp_path):
         path.write_bytes(content.encode() if isinstance(content, str) else content)
     us_contest_codes(spark).write.parquet(f"{tmp_path}/contest_codes.parquet")
 
-    command = ["comparison_report_from_files", str(tmp_path), f"{tmp_path}/out", "--settings", "us_2020"]
+    command = [
+        "comparison_report_from_files",
+        str(tmp_path),
+        f"{tmp_path}/out",
+        "--settings",
+        "us_2020",
+    ]
     for _ in range(2):
         assert_same_rows(pq_rows(cli.run_job(spark, cli.parse_arguments(command))), EXPECTED)
 
@@ -138,11 +152,15 @@ def test_both_formats_hold_the_report_in_order(spark, hostile_tables, tmp_path):
     assert [row[:2] for row in pq_rows(f"{folder}/parquet")] == keys
 
     parts = sorted(Path(folder, "csv").glob("part-*"))
-    lines = [line for part in parts for line in csv.DictReader(part.read_text("utf-8").splitlines(True))]
+    lines = [
+        line for part in parts for line in csv.DictReader(part.read_text("utf-8").splitlines(True))
+    ]
     assert [(line["contest"], line["side"] or None) for line in lines] == keys
 
 
-def test_a_rerun_replaces_the_report_and_a_stopped_one_does_not(spark, archives, empty_tables, tmp_path):
+def test_a_rerun_replaces_the_report_and_a_stopped_one_does_not(
+    spark, archives, empty_tables, tmp_path
+):
     def published() -> list[tuple]:
         return pq_rows(current_path(spark, f"{tmp_path}/comparison_report") + "/parquet")
 
@@ -182,7 +200,10 @@ def report_of_downloads(data_dir: str, folder: Path) -> pa.Table:
             "scraped_at": line["landed_at"],
             "row_label": number,
             "answer": line["answer"],
-            **{f"venue_{p}": line["quotes"][p][1] if p < len(line["quotes"]) else None for p in places},
+            **{
+                f"venue_{p}": line["quotes"][p][1] if p < len(line["quotes"]) else None
+                for p in places
+            },
             "state": line["state"],
         }
         for number, line in enumerate(lines)
@@ -204,11 +225,13 @@ def test_a_refresh_replaces_whole_contests_at_once(spark, hostile_tables, tmp_pa
     kept = [row for row in old if row[0] not in {contest for contest, *_ in new}]
     assert kept and len(kept) < len(old)
 
-    with stopped_before("change"):
+    with stopped_before("report_refresh_merge/00000002"):
         report.report_refresh_merge(spark, hostile_tables, str(tmp_path))
     stored = KeyedTable(spark, f"{tmp_path}/report_refresh_merge", ["contest"])
     assert_same_rows(stored.read(), [(*row, False) for row in old])
 
     expected = [(*row, False) for row in kept] + [(*row, True) for row in new]
     for _ in range(2):
-        assert_same_rows(report.report_refresh_merge(spark, hostile_tables, str(tmp_path)), expected)
+        assert_same_rows(
+            report.report_refresh_merge(spark, hostile_tables, str(tmp_path)), expected
+        )

@@ -29,9 +29,13 @@ def test_neighbors_are_found_across_slices(table, rows, width):
     def neighbor(place: int, key: str) -> tuple:
         return rows[place][1:] if 0 <= place < len(rows) and rows[place][0] == key else (None, None)
 
-    df = series.with_previous(table(SCHEMA, rows), ["key"], "time", {"a": "time", "b": "value"}, width)
+    df = series.with_previous(
+        table(SCHEMA, rows), ["key"], "time", {"a": "time", "b": "value"}, width
+    )
     df = series.with_next(df, ["key"], "time", {"c": "time", "d": "value"}, width)
-    expected = [(*row, *neighbor(i - 1, row[0]), *neighbor(i + 1, row[0])) for i, row in enumerate(rows)]
+    expected = [
+        (*row, *neighbor(i - 1, row[0]), *neighbor(i + 1, row[0])) for i, row in enumerate(rows)
+    ]
     assert_same_rows(df, expected)
 
 
@@ -51,16 +55,24 @@ def test_asof_join_takes_the_latest_within_the_tolerance(table, rows, asked, wid
     tolerance = timedelta(minutes=30)
     expected = []
     for key, moment in asked:
-        recent = [row[1:] for row in rows if row[0] == key and moment - tolerance <= row[1] <= moment]
+        recent = [
+            row[1:] for row in rows if row[0] == key and moment - tolerance <= row[1] <= moment
+        ]
         expected.append((key, moment, *(recent[-1] if recent else (None, None))))
     left, right = table("key string, asked timestamp_ntz", asked), table(SCHEMA, rows)
-    assert_same_rows(series.asof_join(left, right, ["key"], "asked", "time", tolerance, width), expected)
+    assert_same_rows(
+        series.asof_join(left, right, ["key"], "asked", "time", tolerance, width), expected
+    )
 
 
 @given(observations, probes, widths)
 def test_totals_exclude_the_moment_itself(table, rows, asked, width):
     expected = [
-        (key, moment, sum(value or 0 for other, time, value in rows if other == key and time < moment))
+        (
+            key,
+            moment,
+            sum(value or 0 for other, time, value in rows if other == key and time < moment),
+        )
         for key, moment in asked
     ]
     left, right = table("key string, asked timestamp_ntz", asked), table(SCHEMA, rows)

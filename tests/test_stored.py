@@ -10,10 +10,11 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import write_tables
+from tests.builders import poll_row, write_tables
 from tests.plain_files import read_downloads
 from tests.support import assert_same_rows, run_sql, stated_rows, stopped_before
 from tossup.incremental.day_folders import DayFolders
+from tossup.incremental.poll_table import PollTable
 from tossup.incremental.tick_history import PriceHistory
 from tossup.jobs.catalog import stated_in_sql
 from tossup.jobs.polls import polls_upsert
@@ -97,10 +98,17 @@ def test_a_backfill_resumes_and_reruns_only_the_days_asked_for(spark, table, tmp
     assert_same_rows(redone, days(1, 1) + days(3, 2) + days(2, 4, 5))
 
 
-def test_price_history_ignores_how_snapshots_are_divided_and_replayed(spark, hostile_tables, tmp_path):
+def test_price_history_ignores_how_snapshots_are_divided_and_replayed(
+    spark, hostile_tables, tmp_path
+):
     snapshots = read_table(spark, hostile_tables, "market_snapshots")
     history = PriceHistory(spark, str(tmp_path))
-    for load in ("snapshot_id BETWEEN 20 AND 970", "snapshot_id > 970", "snapshot_id < 20", "snapshot_id > 970"):
+    for load in (
+        "snapshot_id BETWEEN 20 AND 970",
+        "snapshot_id > 970",
+        "snapshot_id < 20",
+        "snapshot_id > 970",
+    ):
         history.merge(tick_candidates(snapshots.where(load), DEFAULT_SPEC))
     assert_same_rows(history.read(), run_sql(stated_in_sql("price_change_history"), hostile_tables))
 
@@ -118,7 +126,9 @@ def test_the_poll_table_holds_each_keys_winner_after_a_stop(request, spark, tmp_
             offers[row["question_id"], row["candidate_name"]].append(row)
     expected = []
     for key, rows in offers.items():
-        rows.sort(key=lambda row: nulls_lowest(*(row[c] for c in ("landed_at", "file_id", *values))))
+        rows.sort(
+            key=lambda row: nulls_lowest(*(row[c] for c in ("landed_at", "file_id", *values)))
+        )
         winner, archived = rows[-1], [row for row in rows if row["file_id"] is None]
         same = archived and all(winner[name] == archived[-1][name] for name in values)
         status = "unchanged" if same else "updated" if archived else "inserted"
@@ -130,6 +140,18 @@ def test_the_poll_table_holds_each_keys_winner_after_a_stop(request, spark, tmp_
     assert read_published(spark, f"{tmp_path}/polls_upsert/quarantine").count() == unkeyed
 
 
+def test_the_archive_may_be_merged_after_the_downloads_and_in_parts(spark, tmp_path):
+    rows = [poll_row(1, "Belvane", 50), poll_row(1, "Belvane", 51), poll_row(2, "Belvane", 40)]
+    polls = read_table(spark, write_tables(tmp_path, polls=rows), "polls")
+    table = PollTable(spark, f"{tmp_path}/table")
+    in_a_file = polls.selectExpr("*", "7L AS file_id", "TIMESTAMP_NTZ '2020-11-03' AS landed_at")
+    table.merge_downloads(in_a_file.where("pct < 51"))
+    for part in ("pct = 51", "pct < 51"):
+        table.merge_archive(polls.where(part))
+    found = table.read().select("pct", "file_id", "status")
+    assert_same_rows(found, [(50.0, 7, "updated"), (40.0, 7, "unchanged")])
+
+
 @pytest.mark.parametrize("tables", ["hostile_tables", "sample"])
 def test_the_brier_series_takes_each_day_from_its_newest_file(request, spark, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
@@ -140,13 +162,24 @@ def test_the_brier_series_takes_each_day_from_its_newest_file(request, spark, tm
     by_code = {row["code"]: row for row in run_sql(called, data_dir).to_pylist()}
 
     counting = defaultdict(dict)
-    usable = [run for run in runs if run["projected_win_prob"] is not None and 0 <= run["projected_win_prob"] <= 1]
-    for run in sorted(usable, key=lambda r: nulls_lowest(r["landed_at"], r["file_id"], r["projected_win_prob"])):
+    usable = [
+        run
+        for run in runs
+        if run["projected_win_prob"] is not None and 0 <= run["projected_win_prob"] <= 1
+    ]
+    for run in sorted(
+        usable, key=lambda r: nulls_lowest(r["landed_at"], r["file_id"], r["projected_win_prob"])
+    ):
         if run["date"] in days and (outcome := by_code.get(run["state"])):
             loss = (run["projected_win_prob"] - (outcome["winner"] == "Belvane")) ** 2
             counting[days[run["date"]]][outcome["contest"]] = (run["file_id"] is not None, loss)
     expected = [
-        (day, len(cases), sum(case[0] for case in cases.values()), mean(case[1] for case in cases.values()))
+        (
+            day,
+            len(cases),
+            sum(case[0] for case in cases.values()),
+            mean(case[1] for case in cases.values()),
+        )
         for day, cases in counting.items()
     ]
     for _ in range(2):

@@ -29,7 +29,7 @@ def after(spark, tmp_path):
 
 
 def hostile_deliveries() -> list[dict[str, list[dict]]]:
-    """The hostile tables in a large and a small delivery, so that the second leaves much as it is."""
+    """The hostile tables in a large and a small delivery, of which the second changes little."""
     tables = hostile.tables(seed=2)
     at_rest = {name: tables.pop(name) for name in ("contest_codes", "outcomes")}
     first = {name: rows[12:] for name, rows in tables.items()}
@@ -87,7 +87,9 @@ def test_each_delivery_of_a_file_is_loaded_once(spark, after, tmp_path):
         if first_id == file["file_id"]:
             loaded[file["feed"]].append(rows)
     row_counts = {feed: sum(len(rows or []) for rows in each) for feed, each in loaded.items()}
-    expected = [(f, files[f], len(each), each.count(None), row_counts[f]) for f, each in loaded.items()]
+    expected = [
+        (f, files[f], len(each), each.count(None), row_counts[f]) for f, each in loaded.items()
+    ]
     assert_same_rows(totals, expected)
     store = FeedStore(spark, f"{tmp_path}/out/stream_file_ingest/downloads")
     for feed in set(files) - {"weather"}:
@@ -108,7 +110,9 @@ def test_a_snapshot_without_an_offer_uncovers_the_price_before_it(after):
     def prices(**rows):
         return after(streams.stream_odds_market_gap, **rows).select("market_yes")
 
-    assert_same_rows(prices(market_snapshots=[tick(1, 1, 0.4), tick(2, 2, 0.6)], odds_scrapes=[]), [])
+    assert_same_rows(
+        prices(market_snapshots=[tick(1, 1, 0.4), tick(2, 2, 0.6)], odds_scrapes=[]), []
+    )
     assert_same_rows(prices(odds_scrapes=[odds_line(1, 3, "1")]), [(0.6,)])
     assert_same_rows(prices(market_snapshots=[tick(3, 2, None)]), [(0.4,)])
     assert_same_rows(prices(market_snapshots=[tick(4, 1, None)]), [])
@@ -126,7 +130,9 @@ def test_a_question_counts_once_its_second_row_arrives(after):
     def latest(*rows):
         return after(streams.stream_latest_polls, polls=rows).select("side", "question_id")
 
-    assert_same_rows(latest(*question(5, 50, 40), poll_row(9, "Belvane", 51)), [("Belvane", 5), ("Tarwick", 5)])
+    assert_same_rows(
+        latest(*question(5, 50, 40), poll_row(9, "Belvane", 51)), [("Belvane", 5), ("Tarwick", 5)]
+    )
     assert_same_rows(latest(*question(2, 30, 60)), [("Belvane", 5), ("Tarwick", 5)])
     assert_same_rows(latest(poll_row(9, "Tarwick", 41)), [("Belvane", 9), ("Tarwick", 9)])
 

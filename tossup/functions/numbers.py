@@ -58,5 +58,5 @@ def row_mean(values: ColumnOrName) -> Column:
     Values are added from left to right. Means of prices often land on half a cent, where another
     order of adding would change how they are rounded.
     """
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.coalesce(value, F.lit(0.0)))
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.zeroifnull(value))
     return F.try_divide(total, F.array_size(F.array_compact(values)))

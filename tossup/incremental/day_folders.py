@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tossup.sources.folders import matching_paths
 from tossup.sources.scratch import materialize_with
+from tossup.sources.sinks import arranged_for_folders
 from tossup.sources.versions import complete_versions, new_version
 
 DayRange = tuple[date, date]
@@ -44,12 +45,9 @@ class DayFolders:
 
     def replace(self, rows: DataFrame, first: date, last: date) -> None:
         """Replace the days from ``first`` to ``last`` by the rows that fall on them."""
-        # Ranges keep a day in few files, yet spread a large day over many tasks.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        chosen = rows.where(F.col("day").between(first, last))
-        spread = chosen.repartitionByRange(tasks, "day", F.xxhash64(*rows.columns))
+        chosen = arranged_for_folders(rows.where(F.col("day").between(first, last)), ["day"])
         with new_version(self._spark, self._folder, f"{first}_{last}") as path:
-            spread.withColumn("date", F.col("day")).write.partitionBy("date").parquet(path)
+            chosen.withColumn("date", F.col("day")).write.partitionBy("date").parquet(path)
 
     def paths(self) -> dict[date, str]:
         """The current folder of every finished day that has rows."""

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tossup.functions.numbers import nan_to_null
 from tossup.operators.columns import select_columns
+from tossup.operators.groups import latest_row
+from tossup.sources.feed_store import from_archive
+from tossup.sources.scratch import materialize
 from tossup.sources.stored import KeyedTable
 
 KEY = ("question_id", "candidate_name")
@@ -15,39 +18,35 @@ KEY = ("question_id", "candidate_name")
 _VALUES = ("pct", "state", "pollster", "end_date", "answer")
 
 
-def unkeyed(results: DataFrame) -> DataFrame:
-    """The results that can't be stored, with the reason."""
-    return results.where("question_id IS NULL OR candidate_name IS NULL").selectExpr(
-        "file_id",
-        *KEY,
-        *_VALUES,
-        "if(question_id IS NULL, 'no question_id', 'no candidate_name') AS reason",
-    )
+def unkeyed(polls: DataFrame) -> DataFrame:
+    """The poll rows that can't be stored, with the reason."""
+    reason = "if(question_id IS NULL, 'no question_id', 'no candidate_name') AS reason"
+    return polls.where("question_id IS NULL OR candidate_name IS NULL").selectExpr("*", reason)
 
 
 class PollTable:
     """One result per question and candidate name: that of the newest file, or else the archive's.
 
-    Merging only ever takes a maximum, so neither the order of merges nor replays matter.
+    Merging only ever takes a maximum, so neither the order of merges nor replays matter. Only the
+    keys that change are written. Where a file wins, the archive's result is kept as ``displaced``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(spark, folder, KEY)
 
-    def merge(self, results: DataFrame) -> None:
-        """Take in poll rows with ``file_id`` and ``landed_at``; only keys that change are written."""
-        offered = (
-            select_columns(results, [*KEY, *_VALUES, "file_id", "landed_at"], "the poll feed")
-            .dropna(subset=KEY)
-            .withColumn("pct", nan_to_null("pct"))
-            .withColumn("result", F.struct(*_VALUES))
-            .selectExpr(
-                *KEY,
-                "struct(landed_at, file_id, result) AS winner",
-                "if(file_id IS NULL, result, NULL) AS archived",
-            )
-            .groupBy(*KEY)
-            .agg(F.expr("max(winner) AS winner"), F.expr("max(archived) AS archived"))
+    def merge_archive(self, polls: DataFrame) -> None:
+        """Take in archived poll rows."""
+        self.merge_downloads(from_archive(polls))
+
+    def merge_downloads(self, polls: DataFrame) -> None:
+        """Take in poll rows that have their file's ``file_id`` and ``landed_at``."""
+        order = ["landed_at", "file_id", *_VALUES]
+        keyed = select_columns(polls, [*KEY, *order], "the poll feed").dropna(subset=KEY)
+        best = latest_row(keyed.withColumn("pct", nan_to_null("pct")), KEY, order)
+        offered = best.withColumn("result", F.struct(*_VALUES)).selectExpr(
+            *KEY,
+            "struct(landed_at, file_id, result) AS winner",
+            "if(false, result, NULL) AS displaced",
         )
         self._table.upsert(self._changes(offered) if self._table.exists() else offered)
 
@@ -57,23 +56,25 @@ class PollTable:
             *KEY,
             *(f"winner.result.{name}" for name in (*_VALUES[1:], "pct")),
             "winner.file_id",
-            """CASE WHEN archived IS NULL THEN 'inserted'
-                    WHEN archived = winner.result THEN 'unchanged'
+            """CASE WHEN winner.file_id IS NULL OR displaced = winner.result THEN 'unchanged'
+                    WHEN displaced IS NULL THEN 'inserted'
                     ELSE 'updated' END AS status""",
         )
 
     def _changes(self, offered: DataFrame) -> DataFrame:
-        stored = self._table.read(only=offered.select(*KEY)).selectExpr(
-            *KEY, "struct(winner, archived) AS stored"
-        )
+        offered = materialize(offered.selectExpr(*KEY, "winner AS offer"))
+        stored = self._table.read(only=offered.select(*KEY))
         return (
             offered.join(stored, list(KEY), "left")
             .selectExpr(
                 *KEY,
-                "greatest(winner, stored.winner) AS winner",
-                "greatest(archived, stored.archived) AS archived",
-                "stored",
+                "struct(winner, displaced) AS old",
+                "greatest(winner, offer) AS ahead",
+                "least(winner, offer) AS behind",
+                "ahead.file_id IS NOT NULL AND behind.file_id IS NULL AS beats_archive",
+                "greatest(displaced, if(beats_archive, behind.result, NULL)) AS beaten",
+                "struct(ahead AS winner, beaten AS displaced) AS new",
             )
-            .where("NOT struct(winner, archived) <=> stored")
-            .drop("stored")
+            .where("new != old")
+            .select(*KEY, "new.*")
         )

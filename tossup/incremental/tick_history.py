@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tossup.operators.joins import summary_for_join
+from tossup.operators.reshape import union_by_name
 from tossup.plans.market import SERIES, winning_ticks
 from tossup.plans.prices import price_moves, price_periods
 from tossup.sources.scratch import materialize
@@ -50,13 +51,10 @@ class _TickHistory:
         return self._rows.read()
 
     def _restarts(self, earliest: DataFrame, stored: DataFrame) -> DataFrame:
-        last_before = (
-            stored.join(earliest, list(SERIES))
-            .where(f"{self._time} < earliest")
-            .groupBy(*SERIES)
-            .agg(F.max(self._time).alias("restart"))
-        )
-        return earliest.join(last_before, list(SERIES), "left")
+        """Add to each series' ``earliest`` new tick the time of the last stored row before it."""
+        before = stored.join(earliest, list(SERIES)).where(f"{self._time} < earliest")
+        by_series = union_by_name([earliest, before]).groupBy(*SERIES, "earliest")
+        return by_series.agg(F.max(self._time).alias("restart"))
 
 
 class PriceHistory(_TickHistory):

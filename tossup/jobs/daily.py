@@ -22,12 +22,9 @@ def daily_probabilities(
     *,
     spec: ContestSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Write every source's daily chance for the challenger as one long table.
-
-    It has one folder per source, and its files are sorted by day so that readers can skip days.
-    """
-    rows = read_daily(spark, data_dir, spec).sortWithinPartitions("source", "day")
-    return publish(rows, output_folder(spark, output_dir, "daily_probabilities"), ["source"])
+    """Write every source's daily chance for the challenger, one folder per source and day."""
+    folder = output_folder(spark, output_dir, "daily_probabilities")
+    return publish(read_daily(spark, data_dir, spec), folder, partition_by=["source", "day"])
 
 
 def daily_comparison(

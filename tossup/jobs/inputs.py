@@ -12,7 +12,7 @@ from tossup.sources.feed_store import FeedStore
 from tossup.sources.scratch import output_folder
 from tossup.spec import ContestSpec
 
-_DAILY_TABLES = ("market_snapshots", "odds_scrapes", "model_a_runs", "model_b_runs", "contest_codes")
+DAILY_TABLES = ("market_snapshots", "odds_scrapes", "model_a_runs", "model_b_runs")
 _ARCHIVE_BY_FEED = {
     "polls": "polls",
     "averages": "poll_averages",
@@ -43,7 +43,8 @@ def read_feeds(spark: SparkSession, data_dir: str, spec: ContestSpec) -> report.
 
 def read_daily(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
     """`daily.daily_probabilities` of the archives."""
-    snapshots, scrapes, model_a, model_b, codes = read_tables(spark, data_dir, *_DAILY_TABLES)
+    tables = read_tables(spark, data_dir, *DAILY_TABLES, "contest_codes")
+    snapshots, scrapes, model_a, model_b, codes = tables
     ticks, lines = market.contest_ticks(snapshots, spec), odds.odds_lines(scrapes, spec)
     return daily.daily_probabilities(ticks, lines, model_a, model_b, codes, spec)
 
@@ -64,7 +65,9 @@ def read_cases(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFra
     return scoring.common_cases(comparison, read_called(spark, data_dir, spec))
 
 
-def read_labels(spark: SparkSession, data_dir: str, spec: ContestSpec) -> tuple[DataFrame, DataFrame]:
+def read_labels(
+    spark: SparkSession, data_dir: str, spec: ContestSpec
+) -> tuple[DataFrame, DataFrame]:
     """`labels.repaired_labels` of the archives, and the market's distinct contests."""
     snapshots, codes, *archives = read_tables(
         spark, data_dir, "market_snapshots", "contest_codes", *_ARCHIVE_BY_FEED.values()

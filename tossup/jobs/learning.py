@@ -7,7 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tossup.jobs.inputs import read_called, read_cases, read_comparison, read_daily, read_labels
+from tossup.jobs.inputs import (
+    DAILY_TABLES,
+    read_called,
+    read_cases,
+    read_comparison,
+    read_daily,
+    read_labels,
+)
 from tossup.jobs.market import market_daily_bars
 from tossup.jobs.naming import named_after_sides
 from tossup.jobs.polls import poll_margins
@@ -98,7 +105,7 @@ def similar_contests(
     count: int = 5,
     recall: float = 0.98,
 ) -> DataFrame:
-    """For each contest, those whose forecasts moved most alike: proxies where a source is missing."""
+    """For each contest, those whose forecasts moved most alike, as stand-ins for missing data."""
     return paths.similar_contests(_model_a_paths(spark, data_dir, spec), count, recall)
 
 
@@ -192,20 +199,21 @@ def learned_contest_linking(
 
 
 def _model_a_paths(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
-    return paths.forecast_paths(daily.model_a_days(read_table(spark, data_dir, "model_a_runs"), spec))
+    runs = read_table(spark, data_dir, "model_a_runs")
+    return paths.forecast_paths(daily.model_a_days(runs, spec))
 
 
 def _leads_by_label(spark: SparkSession, data_dir: str, raw: ContestSpec) -> DataFrame:
     """Every feed's view of the challenger per raw label and day: a margin, or else log odds."""
-    snapshots, scrapes, model_a, model_b, averages = read_tables(
-        spark, data_dir, "market_snapshots", "odds_scrapes", "model_a_runs", "model_b_runs", "poll_averages"
-    )
+    tables = read_tables(spark, data_dir, *DAILY_TABLES, "poll_averages")
+    snapshots, scrapes, model_a, model_b, averages = tables
+    margins = poll_margins(spark, data_dir, spec=raw)
     own_codes = model_b.selectExpr("state AS code", "state AS contest").distinct()
     ticks, lines = market.contest_ticks(snapshots, raw), odds.odds_lines(scrapes, raw)
     chances = daily.daily_probabilities(ticks, lines, model_a, model_b, own_codes, raw)
     leads = [
         chances.selectExpr("source", "contest", "day", "ln((prob + 0.02) / (1.02 - prob))"),
-        poll_margins(spark, data_dir, spec=raw).selectExpr("'polls'", "contest", "end_day", "margin"),
+        margins.selectExpr("'polls'", "contest", "end_day", "margin"),
         polls.average_margins(averages, raw).selectExpr("'averages'", "*"),
     ]
     return union_by_name(lead.toDF("feed", "raw_label", "day", "value") for lead in leads)

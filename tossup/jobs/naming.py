@@ -11,7 +11,7 @@ from tossup.spec import ContestSpec
 
 
 def named_after_sides(df: DataFrame, spec: ContestSpec) -> DataFrame:
-    """Turn a column like ``challenger_pct`` into ``belvane_pct``, and likewise for the incumbent."""
+    """Put each side's name in place of its role, as in ``belvane_pct`` for ``challenger_pct``."""
     prefixes = {
         role: re.sub(r"\W+", "_", side.lower())
         for role, side in zip(("challenger", "incumbent"), spec.sides, strict=True)

@@ -11,7 +11,6 @@ from tossup.jobs.naming import named_after_sides
 from tossup.operators.reshape import union_by_name
 from tossup.plans import cross_market, poll_trends, polls, volume
 from tossup.sources.archive import read_table
-from tossup.sources.feed_store import from_archive
 from tossup.sources.scratch import output_folder
 from tossup.sources.sinks import publish
 from tossup.spec import DEFAULT_SPEC, ContestSpec
@@ -100,11 +99,11 @@ def polls_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Fill the stored poll table from the archive, then merge in new and corrected downloads."""
     folder = output_folder(spark, output_dir, "polls_upsert")
     store = load_downloads(spark, data_dir, output_dir, DEFAULT_SPEC, ["polls"])
-    deliveries = [from_archive(read_table(spark, data_dir, "polls")), store.dated_table("polls")]
-    publish(union_by_name(map(unkeyed, deliveries)), f"{folder}/quarantine")
+    archived, downloaded = read_table(spark, data_dir, "polls"), store.dated_table("polls")
+    publish(unkeyed(union_by_name([archived, downloaded])), f"{folder}/quarantine")
     table = PollTable(spark, f"{folder}/table")
-    for results in deliveries:
-        table.merge(results)
+    table.merge_archive(archived)
+    table.merge_downloads(downloaded)
     return table.read()
 
 

@@ -8,25 +8,25 @@ from tossup.jobs.inputs import read_labels
 from tossup.operators.reshape import union_by_name
 from tossup.plans import labels, quality, validation
 from tossup.session import run_together
-from tossup.sources.archive import read_table, read_tables, table_path
-from tossup.sources.scratch import materialize, output_folder
+from tossup.sources.archive import read_table, read_tables
+from tossup.sources.scratch import output_folder, write_and_read
 from tossup.sources.versions import new_version
 from tossup.spec import DEFAULT_SPEC, ContestSpec
 
 
 def feed_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the archives' failures by rule, and write ``quarantine`` and ``clean`` tables."""
+    """Count the archives' failures by rule, and write their clean and their failing rows apart.
+
+    Each table gets the subfolders ``verdict=clean`` and ``verdict=quarantine``.
+    """
     with new_version(spark, output_folder(spark, output_dir, "feed_validation")) as folder:
 
         def validate(name: str) -> DataFrame:
             table = read_table(spark, data_dir, name)
             rules = validation.row_rules(name, table)
-            checked = materialize(validation.check_rows(table, rules))
-            clean = checked.where("size(failed_rules) = 0").drop("failed_rules", "copies")
-            clean.write.parquet(table_path(f"{folder}/clean", name))
-            failing = checked.where("size(failed_rules) > 0")
-            failing.write.parquet(table_path(f"{folder}/quarantine", name))
-            return validation.rule_totals(checked, name, rules)
+            checked = validation.check_rows(table, rules)
+            stored = write_and_read(checked, f"{folder}/{name}", partition_by=["verdict"])
+            return validation.rule_totals(stored, name, rules)
 
         return union_by_name(run_together(spark, validate, validation.CHECKED_TABLES))
 

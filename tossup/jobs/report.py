@@ -68,7 +68,8 @@ def report_refresh_merge(
 
     If no report is stored yet, it is first built from the archives.
     """
-    stored = KeyedTable(spark, output_folder(spark, output_dir, "report_refresh_merge"), ["contest"])
+    folder = output_folder(spark, output_dir, "report_refresh_merge")
+    stored = KeyedTable(spark, folder, ["contest"])
     if not stored.exists():
         archived = _report(read_feeds(spark, data_dir, spec), spec)
         stored.upsert(archived.withColumn("refreshed", F.lit(False)))

@@ -34,7 +34,7 @@ def brier_intervals(
     )
     contests = overall["contests"]
     blocks = min(max(ceil(contests / block_rows), 1), _MAX_BLOCKS)
-    by_block = losses.selectExpr("*", f"pmod(xxhash64(contest), {blocks}) AS block").groupBy("block")
+    by_block = losses.withColumn("block", F.pmod(F.xxhash64("contest"), blocks)).groupBy("block")
     sizes = dict(sorted(by_block.count().collect()))
 
     sums = by_block.applyInArrow(
@@ -63,7 +63,8 @@ def _resample(block: pa.Table, sizes: dict[int, int], resamples: int, seed: int)
     losses = np.column_stack([ordered[source].to_numpy() for source in SOURCES])
 
     shares = np.array(list(sizes.values()))
-    per_block = np.random.default_rng(seed).multinomial(shares.sum(), shares / shares.sum(), resamples)
+    shared = np.random.default_rng(seed)
+    per_block = shared.multinomial(shares.sum(), shares / shares.sum(), resamples)
     own = np.random.default_rng([seed, number + 1])
     totals = np.array(
         [

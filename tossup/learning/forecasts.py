@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tossup.functions.numbers import row_mean
@@ -69,7 +69,8 @@ def win_cases(comparison: DataFrame, called: DataFrame) -> DataFrame:
     return (
         comparison.withColumn("days_left", F.datediff(last_day, "day"))
         .join(called, "contest")
-        .withColumns({"baseline_prob": row_mean(F.array(*PROBS)), "held_out": is_held_out_contest()})
+        .withColumn("baseline_prob", row_mean(F.array(*PROBS)))
+        .withColumn("held_out", is_held_out_contest())
         .selectExpr("*", "greatest(least(baseline_prob, 0.999), 0.001) AS p")
         .selectExpr(
             "contest",
@@ -85,7 +86,7 @@ def win_cases(comparison: DataFrame, called: DataFrame) -> DataFrame:
 
 
 def margin_cases(margins: DataFrame, counted: DataFrame) -> DataFrame:
-    """Cases for `VOTE_MARGIN`, whose baseline is a fading average of polls less their house effects."""
+    """Cases for `VOTE_MARGIN`, whose baseline is a fading mean of polls less house effects."""
     questions, found = materialize_with(
         margins.select("question_id", "contest", "pollster", "sample_size", "end_day", "margin"),
         # Nearly the last day, so that a mistyped year doesn't make all other polls look ancient.
@@ -93,11 +94,12 @@ def margin_cases(margins: DataFrame, counted: DataFrame) -> DataFrame:
     )
     effects = house_effects(poll_cells(questions), tolerance=0.5).select("pollster", "house_effect")
     days_old = F.datediff(F.lit(found["today"]).cast("date"), "end_day")
-    variance = f"{RESPONDENT_VARIANCE} / coalesce(sample_size, {TYPICAL_SAMPLE}) + {_DESIGN_VARIANCE}"
+    sample = f"coalesce(sample_size, {TYPICAL_SAMPLE})"
+    variance = f"{RESPONDENT_VARIANCE}D / {sample} + {_DESIGN_VARIANCE}"
 
-    def fading_mean(value: str, half_life: int) -> str:
+    def fading_mean(value: str, half_life: int) -> Column:
         weight = f"pow(0.5, least(age / {half_life}, 100)) / ({variance})"
-        return f"sum({value} * {weight}) / sum({weight})"
+        return F.expr(f"sum({value} * {weight}) / sum({weight})")
 
     return (
         questions.join(effects, "pollster", "left")
@@ -107,8 +109,8 @@ def margin_cases(margins: DataFrame, counted: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS questions"),
             F.expr("max_by(margin, question_id) AS latest_margin"),
-            F.expr(fading_mean("least(age, 120)", _HALF_LIVES["polled_margin"])).alias("poll_age"),
-            *(F.expr(fading_mean("adjusted", days)).alias(name) for name, days in _HALF_LIVES.items()),
+            fading_mean("least(age, 120)", _HALF_LIVES["polled_margin"]).alias("poll_age"),
+            *(fading_mean("adjusted", days).alias(name) for name, days in _HALF_LIVES.items()),
         )
         .join(counted, "contest")
         .withColumn("held_out", is_held_out_contest())
@@ -126,7 +128,8 @@ def price_cases(daily: DataFrame, held_out_from: date) -> DataFrame:
     history = Window.partitionBy("contest").orderBy("day_number")
     standing = {prob: F.last(prob, ignorenulls=True) for prob in PROBS}
     price = F.col("market_prob")
-    features = {"lean": price - 0.5, "off_week": F.avg(price).over(history.rangeBetween(-6, 0)) - price}
+    week_mean = F.avg(price).over(history.rangeBetween(-6, 0))
+    features = {"lean": price - 0.5, "off_week": week_mean - price}
     for source in SOURCES:
         now = standing[f"{source}_prob"].over(history)
         if source in _OTHER_SOURCES:

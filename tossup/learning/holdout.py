@@ -55,7 +55,7 @@ class Correction:
         held_out = cases.where("held_out")
         with new_version(cases.sparkSession, folder) as path:
             if training["spread"]:
-                examples = cases.where("NOT held_out").selectExpr(*self.features, f"{error} AS label")
+                examples = cases.where("NOT held_out").withColumn("label", F.expr(error))
                 self._pipeline(**training).fit(examples).save(f"{path}/model")
                 predicted = self.predict(held_out, f"{path}/model")
             else:
@@ -86,8 +86,9 @@ class Correction:
 
     def _scores(self, predicted: DataFrame) -> DataFrame:
         both = f"stack(2, 'model', {self.prediction}, 'baseline', {self.yardstick})"
+        actual = f"double({self.target}) AS actual"
         return (
-            predicted.selectExpr(f"{both} AS (predictor, value)", f"double({self.target}) AS actual")
+            predicted.selectExpr(f"{both} AS (predictor, value)", actual)
             .groupBy("predictor")
             .agg(F.expr("count(*) AS cases"), F.expr("avg(pow(value - actual, 2)) AS mse"))
             .selectExpr("*", "sqrt(mse) AS rmse")

@@ -51,7 +51,8 @@ def house_effects(cells: DataFrame, penalty: float = 10.0, tolerance: float = 0.
     )
     state = materialize(state)
     for _ in range(_MAX_STEPS):
-        state, totals = materialize_with(_with_image(state, cells, penalty), *map(F.expr, _STEP_TOTALS))
+        state = _with_image(state, cells, penalty)
+        state, totals = materialize_with(state, *map(F.expr, _STEP_TOTALS))
         if (totals["worst_residual"] or 0.0) <= tolerance * penalty:
             return state.selectExpr(*kept[:-1], "effect AS house_effect")
         step = totals["residual_norm"] / totals["curvature"]

@@ -16,11 +16,12 @@ _FITTED_LEVELS = """
         level.wins AS wins,
         array_max(transform(sequence(0, place), first ->
             array_min(transform(sequence(place + 1, size(levels)), past ->
-                (wins_before[past] - wins_before[first]) / (cases_before[past] - cases_before[first])
+                (wins_before[past] - wins_before[first])
+                / (cases_before[past] - cases_before[first])
             ))
         )) AS calibrated_prob
     ))"""
-_RUNNING_TOTAL = "aggregate({}, array(0L), (sums, value) -> concat(sums, array(sums[size(sums) - 1] + value)))"
+_RUNNING_TOTAL = "aggregate({}, array(0L), (sums, n) -> array_append(sums, array_max(sums) + n))"
 
 
 def fit_curve(bars: DataFrame, called: DataFrame) -> DataFrame:

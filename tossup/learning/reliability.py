@@ -21,7 +21,7 @@ _ERROR_FLOOR = 0.0001
 
 
 def venue_reliability(fair: DataFrame, venues: Sequence[str], passes: int = 10) -> DataFrame:
-    """Each venue's ``pages``, ``rms_error`` and ``weight_share`` after reweighting ``passes`` times.
+    """Each venue's ``pages``, ``rms_error`` and ``weight_share`` after ``passes`` reweightings.
 
     Pages are stored once with a column per venue. A pass is then one scan without a shuffle, and
     yields one number per venue.
@@ -30,7 +30,7 @@ def venue_reliability(fair: DataFrame, venues: Sequence[str], passes: int = 10)
     pages, page_counts = materialize_with(
         _pages(fair, venues, columns), *(F.count(column).alias(column) for column in columns)
     )
-    names = {column: venue for column, venue in zip(columns, venues, strict=True) if page_counts[column]}
+    names = {c: venue for c, venue in zip(columns, venues, strict=True) if page_counts[c]}
 
     weights = dict.fromkeys(names, 1.0)
     errors: dict[str, float] = {}

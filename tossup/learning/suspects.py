@@ -40,7 +40,7 @@ _AVERAGE_WORTH = 20
 _MISS_CAP = 10
 _LEAN_PRIOR = 10
 
-# A sum of shares is implausible this many interquartile ranges, of at least a point, off the median.
+# A sum of shares this many interquartile ranges from the median sum is implausible.
 _TOTAL_RANGES = 5
 
 
@@ -83,8 +83,8 @@ def _with_expectation(questions: DataFrame) -> DataFrame:
     questions = questions.selectExpr(
         "*",
         "challenger_pct + incumbent_pct AS total",
-        "least(challenger_pct, incumbent_pct) >= 0 AND greatest(challenger_pct, incumbent_pct) <= 100"
-        " AND total <= 102 AS is_possible",
+        """challenger_pct BETWEEN 0 AND 100 AND incumbent_pct BETWEEN 0 AND 100 AND total <= 102
+           AS is_possible""",
     )
     # A median tells nothing about a question unless at least two others can outvote it.
     contests = summary_for_join(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tossup.functions.dates import parse_date
 from tossup.functions.names import ColumnOrName
-from tossup.operators.joins import left_join, summary_for_join
+from tossup.operators.joins import left_join, summary_for_join, with_keys_in
 
 
 def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -24,9 +24,17 @@ def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     return _leaders(df, keys, order, F.row_number())
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """All rows that tie for the greatest ``order`` in their group, repeats included."""
-    return _leaders(df, keys, order, F.rank())
+def latest_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], few_ties: bool = False
+) -> DataFrame:
+    """All rows that tie for the greatest ``order`` in their group, repeats included.
+
+    A group limit lets every tie through, so it is used only if the caller knows of ``few_ties``.
+    Otherwise the winning values are found first and joined back, which reads the table twice.
+    """
+    if few_ties:
+        return _leaders(df, keys, order, F.rank())
+    return with_keys_in(df, latest_row(df.select(*keys, *order), keys, order))
 
 
 def latest_by_date(

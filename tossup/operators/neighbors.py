@@ -49,7 +49,8 @@ def nearest_neighbors(
     member is never its own neighbor. Distances are exact and Euclidean; about the share ``recall``
     of the neighbors are truly among the nearest, and all are if it is 1.
     """
-    members, found = materialize_with(_without_spare_copies(members, count), F.expr("count(*) AS n"))
+    members = _without_spare_copies(members, count)
+    members, found = materialize_with(members, F.expr("count(*) AS n"))
     if not found["n"]:
         return _ranked(members.sparkSession.createDataFrame([], _MATCH_SCHEMA), count)
 
@@ -59,10 +60,16 @@ def nearest_neighbors(
     for cell, size in members.groupBy("cell").count().collect():
         sizes[cell] = size
 
-    depth = len(centers) if recall >= 1 else _depth_for(recall, queries, members, centers, count, seed)
+    depth = len(centers)
+    if recall < 1:
+        sample = queries.orderBy(F.xxhash64(F.lit(seed), "id")).limit(_SAMPLE_QUERIES).toArrow()
+        depth = _depth_for(recall, sample, members, centers, count)
     visits = queries.withColumn("cells", _nearest_cells(centers, depth, sizes, count + 1))
-    tiles = _tiles(materialize(visits), members, tile_rows).groupBy("cell", "tile_row", "tile_column")
-    return _ranked(tiles.applyInArrow(lambda tile: _search_tile(tile, count), _MATCH_SCHEMA), count)
+    tiles = _tiles(materialize(visits), members, tile_rows)
+    matches = tiles.groupBy("cell", "tile_row", "tile_column").applyInArrow(
+        lambda tile: _search_tile(tile, count), _MATCH_SCHEMA
+    )
+    return _ranked(matches, count)
 
 
 def _without_spare_copies(members: DataFrame, count: int) -> DataFrame:
@@ -99,10 +106,9 @@ def _nearest_cells(
 
 
 def _depth_for(
-    recall: float, queries: DataFrame, members: DataFrame, centers: np.ndarray, count: int, seed: int
+    recall: float, sample: pa.Table, members: DataFrame, centers: np.ndarray, count: int
 ) -> int:
     """How many of its nearest cells a query must search, judged by one scan for a sample."""
-    sample = queries.orderBy(F.xxhash64(F.lit(seed), "id")).limit(_SAMPLE_QUERIES).toArrow()
     scanned = members.mapInArrow(partial(_scan_for, sample, count), f"{_MATCH_SCHEMA}, cell int")
     exact = first_rows(scanned, ["id"], ["distance", "neighbor"], count, "place").collect()
     if not exact:

@@ -55,7 +55,7 @@ def unpivot_sides(
 def complement_side(
     df: DataFrame, keys: Sequence[str], prob: ColumnOrName, sides: tuple[str, str], out: str
 ) -> DataFrame:
-    """Give each row twice: for the first side with its probability, for the second with the rest."""
+    """Give each row twice: the first side gets its probability, and the second the rest."""
     given, other = sides
     prob = as_column(prob)
     return unpivot_sides(df, keys, "side", {given: {out: prob}, other: {out: 1.0 - prob}})
@@ -63,4 +63,5 @@ def complement_side(
 
 def parameter_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few fitted values as a table, built without starting a Python task."""
-    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+    values = constant(rows, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(values))

@@ -1 +1 @@
-"""The domain logic, as functions from DataFrames to DataFrames that know no input or output path."""
+"""The domain logic, as functions from DataFrames to DataFrames that know no paths."""

@@ -87,7 +87,7 @@ def market_prices(contracts: DataFrame, null_price: float | None = 0.0) -> DataF
 
 def newest_snapshot(prices: DataFrame) -> DataFrame:
     """Each contest's rows from the newest snapshot that lists it."""
-    return latest_rows(prices, ["contest"], ["fetched_at", "snapshot_id"])
+    return latest_rows(prices, ["contest"], ["fetched_at", "snapshot_id"], few_ties=True)
 
 
 def tick_candidates(snapshots: DataFrame, spec: ContestSpec) -> DataFrame:

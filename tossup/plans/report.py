@@ -93,9 +93,9 @@ def joined_views(
     views: LatestViews, spec: ContestSpec, rules: ReportRules = CURRENT_RULES
 ) -> DataFrame:
     """One row per market contract and combination of its matches in the other sources."""
-    contracts = opposite_side_value(views.market, ["contest"], spec.sides, "buy_no", "market_opp_no")
+    prices = opposite_side_value(views.market, ["contest"], spec.sides, "buy_no", "market_opp_no")
     joined = multi_source_join(
-        contracts.selectExpr(*KEY, "buy_yes AS market_yes", "market_opp_no"),
+        prices.selectExpr(*KEY, "buy_yes AS market_yes", "market_opp_no"),
         [
             views.poll.select(*KEY, "latest_poll_pct", "poll_end_date"),
             views.model_a.select(*KEY, "model_a_prob"),

@@ -38,7 +38,7 @@ def brier_score(prob: str = "prob") -> Column:
 
 
 def brier_by_date(days: DataFrame, called: DataFrame, *further: Column) -> DataFrame:
-    """One source's daily Brier score and any ``further`` aggregates, from one ``prob`` per contest."""
+    """The daily Brier score and any ``further`` aggregates of one ``prob`` per contest and day."""
     return (
         days.join(called, "contest")
         .groupBy("day")
@@ -150,7 +150,7 @@ def interval_coverage(
 
 
 def venue_accuracy(fair: DataFrame, called: DataFrame) -> DataFrame:
-    """The Brier score of each venue's closing odds, and of all venues' mean on the same contests."""
+    """The Brier score of each venue's closing odds, and of all venues' mean on its contests."""
     return (
         latest_row(fair, ["contest", "venue"], ["scraped_at", "scrape_id"])
         .withColumn("consensus", F.avg("fair_prob").over(Window.partitionBy("contest")))
@@ -171,7 +171,7 @@ def edge_returns(
     spec: ContestSpec,
     min_edges: Sequence[int] = MIN_EDGES,
 ) -> DataFrame:
-    """What buying one share would have paid, the first day a source rated it that many cents higher."""
+    """What one share paid if bought when a source first rated it so many cents above its price."""
     is_challenger = F.col("side") == spec.challenger.name
     chance = F.when(is_challenger, F.col("prob")).otherwise(1.0 - F.col("prob"))
     return (

@@ -35,7 +35,7 @@ def row_rules(name: str, table: DataFrame) -> dict[str, Column]:
 
 
 def check_rows(table: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """Add ``failed_rules`` and the number of ``copies`` that a row stands for.
+    """Add ``failed_rules``, a ``verdict`` and the number of ``copies`` that a row stands for.
 
     The first of several equal rows is judged on its own. All later ones also fail ``repeat`` and
     are folded into one row, however many there are.
@@ -52,6 +52,7 @@ def check_rows(table: DataFrame, rules: dict[str, Column]) -> DataFrame:
                AS (failed_rules, copies)""",
         )
         .where("copies > 0")
+        .selectExpr("*", "if(size(failed_rules) = 0, 'clean', 'quarantine') AS verdict")
     )
 
 

@@ -101,6 +101,10 @@ def stale_quotes(
         runs_of_equal_values(quotes, keys, LINE_ORDER, ["quote"])
         .where(F.expr("run_end - run_start") >= interval(stale_after))
         .selectExpr(
-            *keys, "run_start AS first_seen", "run_end AS last_seen", "quote", "run_rows AS sightings"
+            *keys,
+            "run_start AS first_seen",
+            "run_end AS last_seen",
+            "quote",
+            "run_rows AS sightings",
         )
     )

@@ -67,7 +67,7 @@ class CsvLayout:
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
     def parse(self, files: DataFrame) -> DataFrame:
-        """Turn a table of an identifier and ``content`` into the lines of `tossup.sources.parsed`."""
+        """Turn files, each an identifier and ``content``, into `tossup.sources.parsed` lines."""
         identifier = files.schema[0]
         line = f"_kind string, {COMPLAINT_SCHEMA}, _values array<string>, extras {_EXTRAS_TYPE}"
         schema = StructType([identifier, *StructType.fromDDL(line)])

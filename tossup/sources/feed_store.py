@@ -72,7 +72,7 @@ def originals(files: DataFrame) -> DataFrame:
 
 
 def from_archive(rows: DataFrame) -> DataFrame:
-    """Give archived rows a null ``file_id`` and ``landed_at``, so that any download outranks them."""
+    """Give archived rows a null ``file_id`` and ``landed_at``, so any download outranks them."""
     return rows.selectExpr(
         "*", "CAST(NULL AS bigint) AS file_id", "CAST(NULL AS timestamp_ntz) AS landed_at"
     )
@@ -141,7 +141,8 @@ class FeedStore:
         return [version.path for version in complete_versions(self._spark, self._folder)]
 
     def _read(self, part: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{load}/{part}" for load in self._loads()))
+        paths = [f"{load}/{part}" for load in self._loads()]
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def _land(
         self, downloads: DataFrame, path: str, feeds: Sequence[str]

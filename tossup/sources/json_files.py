@@ -27,9 +27,11 @@ class MarketLayout:
     )
 
     def parse(self, files: DataFrame) -> DataFrame:
-        """Turn a table of an identifier and ``content`` into the lines of `tossup.sources.parsed`."""
+        """Turn files, each an identifier and ``content``, into `tossup.sources.parsed` lines."""
         identifier = files.columns[0]
-        prices = [_number(f"contract.{field}", "double", name) for name, field in PRICE_FIELDS.items()]
+        prices = [
+            _number(f"contract.{field}", "double", name) for name, field in PRICE_FIELDS.items()
+        ]
         return (
             _documents(files)
             # An empty entry in front of the markets becomes the file's verdict.
@@ -65,13 +67,14 @@ def scan_json_feed(spark: SparkSession, path: str) -> DataFrame:
 def _documents(files: DataFrame) -> DataFrame:
     """Add each file's ``markets``, or else the ``_reason`` why it has none."""
     text = F.ltrim(F.expr("try_validate_utf8(string(content))"), F.lit("\N{BYTE ORDER MARK}"))
+    markets = f"try_variant_get(wrapped, '$[0].markets', '{_MARKETS}')"
     return (
         files.withColumn("text", text)
         .selectExpr("*", f"""try_parse_json(concat('[', text, ',"{_END}"]')) AS wrapped""")
         .selectExpr(
             "*",
             f"try_variant_get(wrapped, '$[1]', 'string') <=> '{_END}' AS is_whole",
-            f"if(is_whole, try_variant_get(wrapped, '$[0].markets', '{_MARKETS}'), NULL) AS markets",
+            f"if(is_whole, {markets}, NULL) AS markets",
         )
         .selectExpr(
             "*",

@@ -31,7 +31,8 @@ def land_files(downloads: DataFrame, folder: str, feeds: Sequence[str]) -> DataF
 
     # Names come from outside, so nothing in them may steer the path.
     subfolder = F.when(F.col("feed").isin(*feeds), F.col("feed")).otherwise(_OTHER_FEEDS)
-    name = F.expr("concat(file_id, '_', right(regexp_replace(file_name, '[^A-Za-z0-9.]', '-'), 99))")
+    safe_name = "right(regexp_replace(file_name, '[^A-Za-z0-9.]', '-'), 100)"
+    name = F.expr(f"concat(file_id, '_', {safe_name})")
     described = downloads.select(
         "file_id",
         "feed",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tossup.functions.names import quoted
 from tossup.sources.scratch import write_and_read
 from tossup.sources.versions import current_path, new_version
 
@@ -21,8 +22,15 @@ _CSV_OPTIONS = {
 
 def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make a table the folder's current Parquet result, and return it as stored."""
+    arranged = arranged_for_folders(df, partition_by) if partition_by else df
     with new_version(df.sparkSession, folder) as path:
-        return write_and_read(df, path, partition_by)
+        return write_and_read(arranged, path, partition_by)
+
+
+def arranged_for_folders(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal out rows so that a folder gets few files, yet a large one is written by many tasks."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, *partition_by, F.xxhash64(*map(quoted, df.columns)))
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tossup.operators.groups import latest_rows
-from tossup.operators.joins import with_keys_in
+from tossup.operators.joins import with_keys_in, without_keys_in
 from tossup.operators.reshape import union_by_name
 from tossup.sources.versions import WHOLE, Version, live_versions, new_version
 
@@ -40,12 +40,11 @@ class _StoredTable:
         if batch is not None and versions and versions[-1].label == label:
             return self._scan([versions[-1].path])
         if len(versions) > self._compact_after:
-            everything = self._scan([version.path for version in versions])
-            self._write(self._compacted(everything), WHOLE)
+            self._write(self._combined([version.path for version in versions]), WHOLE)
         return self._write(rows, label)
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _combined(self, paths: Sequence[str]) -> DataFrame:
+        return self._scan(paths)
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
         with new_version(self._spark, self._folder, label) as path:
@@ -108,15 +107,22 @@ class KeyedTable(_StoredTable):
         return _visible(self._add(union_by_name(parts).withColumn("_change", F.lit(change)), batch))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The rows of each key's newest change; ``only`` is a table of some key columns to match."""
-        paths = [version.path for version in self._versions()]
-        rows = self._scan(paths)
-        if only is not None:
-            rows = with_keys_in(rows, only)
-        return _visible(self._compacted(rows) if len(paths) > 1 else rows)
-
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, self._keys, ["_change"]).where("NOT _withdrawn")
+        """The rows of each key's newest change, or just those that match ``only`` in its keys."""
+        return _visible(self._combined([version.path for version in self._versions()], only))
+
+    def _combined(self, paths: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        def scan(some: Sequence[str]) -> DataFrame:
+            return self._scan(some) if only is None else with_keys_in(self._scan(some), only)
+
+        # The oldest version is the bulk of the table, so it is only filtered and never ranked.
+        rows = scan(paths[:1])
+        if len(paths) > 1:
+            changes = scan(paths[1:])
+            rows = without_keys_in(rows, changes.select(*self._keys))
+            if len(paths) > 2:
+                changes = latest_rows(changes, self._keys, ["_change"], few_ties=True)
+            rows = rows.unionByName(changes)
+        return rows.where("NOT _withdrawn")
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ class GapWindows:
     def merge(self, arrived: DataFrame, batch: int) -> None:
         """Take in `sightings`, and work out again just the windows they fall in."""
         fresh = self._sightings.append(_one_per_moment(arrived), batch)
-        touched = union_by_name([fresh, self._sightings.earlier(fresh.select(*_WINDOW_KEY).distinct())])
+        earlier = self._sightings.earlier(fresh.select(*_WINDOW_KEY).distinct())
+        touched = union_by_name([fresh, earlier])
         last = "max_by(value, seen_at) FILTER (WHERE feed = '{}' AND value IS NOT NULL)"
         windows = (
             _one_per_moment(touched)

@@ -22,7 +22,7 @@ class QuestionMemory:
         self._rows = AppendTable(spark, folder)
 
     def qualify(self, results: DataFrame, batch: int) -> DataFrame:
-        """The batch's `polls.poll_results` that now count, with held-back rows that they release."""
+        """The batch's `polls.poll_results` that count, with the held-back rows they release."""
         one_each = results.dropna(subset=["question_id"]).dropDuplicates(["question_id"])
         questions = self._rows.append(one_each, batch).select("question_id")
         remembered = self._rows.earlier(questions)

@@ -47,7 +47,7 @@ DEFAULT_PACE = Pace()
 
 
 class StreamRun:
-    """One streaming job: its inputs in ``data_dir``, and its checkpoint and tables in ``folder``."""
+    """One streaming job: its inputs in ``data_dir``, its checkpoint and tables in ``folder``."""
 
     def __init__(
         self, spark: SparkSession, data_dir: str, folder: str, pace: Pace = DEFAULT_PACE
@@ -79,7 +79,7 @@ class StreamRun:
     def drain(
         self, stream: DataFrame, take: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> None:
-        """Hand each micro-batch and its number to ``take``, resuming after the last finished one."""
+        """Hand each micro-batch and its number to ``take``, from the first unfinished one on."""
         self._run(stream.writeStream.outputMode(mode).foreachBatch(take))
 
     def append(self, stream: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ class StreamRun:
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
         with _state_on_disk(self.spark):
             query = writer.start()
         try:
