@@ -35,14 +35,19 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(query))
 
 
-def stated_rows(name: str, data_dir: str) -> list[dict]:
+def stated_table(name: str, data_dir: str) -> pa.Table:
     """The rows that a job's SQL gives."""
-    return run_sql(stated_in_sql(name), data_dir).to_pylist()
+    return run_sql(stated_in_sql(name), data_dir)
+
+
+def stated_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows that a job's SQL gives, as dictionaries."""
+    return stated_table(name, data_dir).to_pylist()
 
 
 def stated_frame(name: str, data_dir: str) -> pd.DataFrame:
     """The rows that a job's SQL gives, in pandas."""
-    return run_sql(stated_in_sql(name), data_dir).to_pandas()
+    return stated_table(name, data_dir).to_pandas()
 
 
 @contextmanager

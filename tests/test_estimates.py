@@ -9,9 +9,8 @@ import pandas as pd
 import pytest
 
 from tests.builders import question, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, stated_frame
+from tests.support import assert_same_rows, rows_of, stated_frame, stated_table
 from tossup.jobs import learning, odds, polls
-from tossup.jobs.catalog import stated_in_sql
 from tossup.jobs.inputs import read_cases
 from tossup.learning import bootstrap
 from tossup.learning.blend import best_mix
@@ -152,13 +151,7 @@ def test_regimes_cover_every_bar_at_the_least_cost(spark, data_dir):
 
 
 def test_volume_estimates_are_close_and_row_counts_exact(spark, data_dir):
-    query = f"""
-        SELECT pollster, week, count(*), count(DISTINCT question_id), count(DISTINCT state)
-        FROM polls JOIN (SELECT *, date_trunc('week', parsed)::DATE AS week
-                         FROM ({stated_in_sql("parse_feed_dates")})) ON raw_text = created_at
-        WHERE field = 'polls.created_at' AND pollster IS NOT NULL AND week IS NOT NULL
-        GROUP BY CUBE (pollster, week)"""
-    exact = {row[:3]: row[3:] for row in rows_of(run_sql(query, data_dir))}
+    exact = {row[:3]: row[3:] for row in rows_of(stated_table("exact_polling_volume", data_dir))}
     found = {row[:3]: row[3:] for row in rows_of(polls.polling_volume(spark, data_dir))}
     assert found.keys() == exact.keys()
     assert all(found[key] == pytest.approx(counts, rel=0.03) for key, counts in exact.items())
@@ -220,11 +213,7 @@ def test_identical_sources_can_be_blended():
 
 
 def test_the_curve_matches_pooling_adjacent_violators(spark, data_dir):
-    query = f"""
-        SELECT round_even(close_price * 100, 0)::INT, count(*), count(*) FILTER (side = winner)
-        FROM ({stated_in_sql("market_daily_bars")}) JOIN outcomes USING (contest)
-        WHERE winner IS NOT NULL GROUP BY 1 ORDER BY 1"""
-    levels, pools = rows_of(run_sql(query, data_dir)), []
+    levels, pools = sorted(rows_of(stated_table("wins_by_price", data_dir))), []
     for _, cases, wins in levels:
         pool = np.array([wins, cases, 1])
         while pools and pools[-1][0] / pools[-1][1] > pool[0] / pool[1]:

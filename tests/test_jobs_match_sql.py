@@ -7,8 +7,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
-from tossup.jobs.catalog import all_jobs, is_stated_in_sql, stated_in_sql
+from tests.support import assert_same_rows, stated_table
+from tossup.jobs.catalog import all_jobs, is_stated_in_sql
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if is_stated_in_sql(name)]
@@ -40,7 +40,7 @@ def results(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, s
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["hostile_tables", "sample"])
 def test_job_returns_what_its_sql_states(request, results, name, tables):
-    expected = run_sql(stated_in_sql(name), request.getfixturevalue(tables))
+    expected = stated_table(name, request.getfixturevalue(tables))
     assert expected.num_rows > 0
     assert_same_rows(results[name, tables].result(), expected)
 

@@ -13,9 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import builders as make
-from tests.support import assert_same_rows, rows_of, run_sql, stated_frame
+from tests.support import assert_same_rows, rows_of, run_sql, stated_frame, stated_table
 from tossup.jobs import learning
-from tossup.jobs.catalog import stated_in_sql
 from tossup.jobs.inputs import read_daily
 from tossup.learning import forecasts
 from tossup.sources.scratch import materialize
@@ -56,12 +55,7 @@ def test_win_probabilities_hold_up_and_never_see_held_out_winners(
     spark, sample, other_outcomes, tmp_path
 ):
     learned = learning.learned_win_probability(spark, sample, str(tmp_path))
-    cases = f"""
-        SELECT contest, day, winner = 'Belvane' AS won,
-               list_avg([market_prob, odds_prob, model_a_prob, model_b_prob]) AS baseline_prob
-        FROM ({stated_in_sql("daily_comparison")}) JOIN outcomes USING (contest)
-        WHERE winner IS NOT NULL AND {IS_HELD_OUT}"""
-    assert_same_rows(learned.drop("learned_prob"), run_sql(cases, sample))
+    assert_same_rows(learned.drop("learned_prob"), stated_table("held_out_wins", sample))
 
     found = learned.toArrow().to_pandas()
     scores = {
@@ -94,12 +88,7 @@ def test_margins_beat_the_latest_poll_and_never_see_held_out_shares(
     spark, sample, other_outcomes, tmp_path
 ):
     learned = learning.learned_vote_margin(spark, sample, str(tmp_path))
-    cases = f"""
-        SELECT contest, count(*) AS questions, arg_max(margin, question_id) AS latest_margin,
-               dem_pct - rep_pct AS actual_margin
-        FROM ({stated_in_sql("poll_margins")}) JOIN outcomes USING (contest)
-        WHERE NOT isnan(dem_pct - rep_pct) AND {IS_HELD_OUT} GROUP BY ALL"""
-    assert_same_rows(learned.drop("predicted_margin"), run_sql(cases, sample))
+    assert_same_rows(learned.drop("predicted_margin"), stated_table("held_out_margins", sample))
 
     found = learned.toArrow().to_pandas()
     actual = found.actual_margin
@@ -115,12 +104,7 @@ def test_margins_beat_the_latest_poll_and_never_see_held_out_shares(
 
 def test_tomorrows_price_beats_an_unchanged_one(spark, sample):
     learned = learning.next_day_price(spark, sample)
-    cases = f"""
-        WITH prices AS (FROM ({stated_in_sql("daily_probabilities")}) WHERE source = 'market')
-        SELECT p.contest, p.day, p.prob AS price, n.prob AS next_price
-        FROM prices p JOIN prices n ON n.contest = p.contest AND n.day = p.day + 1
-        WHERE p.day >= '2020-10-20'"""
-    assert_same_rows(learned.drop("predicted_price"), run_sql(cases, sample))
+    assert_same_rows(learned.drop("predicted_price"), stated_table("held_out_prices", sample))
     found = learned.toArrow().to_pandas()
     assert found.predicted_price.between(0, 1).all()
     assert mse(found.predicted_price, found.next_price) < mse(found.price, found.next_price)

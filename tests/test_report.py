@@ -13,10 +13,9 @@ import pytest
 
 from tests import builders as make
 from tests.plain_files import read_downloads
-from tests.support import assert_same_rows, rows_of, run_sql, stopped_before
+from tests.support import assert_same_rows, rows_of, stated_table, stopped_before
 from tossup import cli
 from tossup.jobs import report
-from tossup.jobs.catalog import stated_in_sql
 from tossup.operators.columns import MissingColumnError
 from tossup.presets import US_2020, us_contest_codes
 from tossup.sources.schemas import PRICE_FIELDS, TABLES
@@ -209,7 +208,7 @@ def report_of_downloads(data_dir: str, folder: Path) -> pa.Table:
         for number, line in enumerate(lines)
     ]
     pq.write_table(pa.Table.from_pylist(scrapes), f"{archives}/odds_scrapes.parquet")
-    return run_sql(stated_in_sql("comparison_report"), archives)
+    return stated_table("comparison_report", archives)
 
 
 @pytest.mark.parametrize("tables", ["hostile_tables", "sample"])
@@ -220,7 +219,7 @@ def test_downloads_give_the_report_that_archives_of_them_would(request, spark, t
 
 
 def test_a_refresh_replaces_whole_contests_at_once(spark, hostile_tables, tmp_path):
-    old = rows_of(run_sql(stated_in_sql("comparison_report"), hostile_tables))
+    old = rows_of(stated_table("comparison_report", hostile_tables))
     new = rows_of(report_of_downloads(hostile_tables, tmp_path / "in"))
     kept = [row for row in old if row[0] not in {contest for contest, *_ in new}]
     assert kept and len(kept) < len(old)

@@ -12,11 +12,10 @@ import pytest
 
 from tests.builders import poll_row, write_tables
 from tests.plain_files import read_downloads
-from tests.support import assert_same_rows, run_sql, stated_rows, stopped_before
+from tests.support import assert_same_rows, run_sql, stated_rows, stated_table, stopped_before
 from tossup.incremental.day_folders import DayFolders
 from tossup.incremental.poll_table import PollTable
 from tossup.incremental.tick_history import PriceHistory
-from tossup.jobs.catalog import stated_in_sql
 from tossup.jobs.polls import polls_upsert
 from tossup.jobs.scoring import brier_series_append
 from tossup.plans.market import tick_candidates
@@ -110,7 +109,7 @@ def test_price_history_ignores_how_snapshots_are_divided_and_replayed(
         "snapshot_id > 970",
     ):
         history.merge(tick_candidates(snapshots.where(load), DEFAULT_SPEC))
-    assert_same_rows(history.read(), run_sql(stated_in_sql("price_change_history"), hostile_tables))
+    assert_same_rows(history.read(), stated_table("price_change_history", hostile_tables))
 
 
 @pytest.mark.parametrize("tables", ["hostile_tables", "sample"])

@@ -9,9 +9,8 @@ import pytest
 from tests import hostile
 from tests.builders import at, deliver, odds_line, poll_row, question, tick
 from tests.plain_files import read_downloads
-from tests.support import assert_same_rows, run_sql, stopped_before
+from tests.support import assert_same_rows, stated_table, stopped_before
 from tossup.jobs import streams
-from tossup.jobs.catalog import stated_in_sql
 from tossup.sources.feed_store import FeedStore
 from tossup.streaming.runner import Pace
 
@@ -51,7 +50,7 @@ def hostile_deliveries() -> list[dict[str, list[dict]]]:
 )
 def test_a_stream_is_right_after_every_batch_and_survives_stops(after, tmp_path, job, last_write):
     def expected():
-        return run_sql(stated_in_sql(job.__name__), f"{tmp_path}/in")
+        return stated_table(job.__name__, f"{tmp_path}/in")
 
     first, second = hostile_deliveries()
     assert_same_rows(after(job, **first), expected())
@@ -64,7 +63,7 @@ def test_a_stream_is_right_after_every_batch_and_survives_stops(after, tmp_path,
 
 def test_a_result_is_passed_on_once_even_if_its_batch_is_replayed(after, tmp_path):
     def expected():
-        return run_sql(stated_in_sql("stream_new_poll_results"), f"{tmp_path}/in")
+        return stated_table("stream_new_poll_results", f"{tmp_path}/in")
 
     for delivery in hostile_deliveries():
         assert_same_rows(after(streams.stream_new_poll_results, **delivery), expected())

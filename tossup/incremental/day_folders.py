@@ -31,11 +31,14 @@ class DayFolders:
 
         Every ``days_per_write`` days are finished for good before the next are begun.
         """
-        rows, span = materialize_with(rows, F.min("day").alias("first"), F.max("day").alias("last"))
+        finished = self._owners()
+        day = F.col("day")
+        wanted = rows.where(day.between(*redo) if redo else ~day.isin(list(finished)))
+        rows, span = materialize_with(wanted, F.min(day).alias("first"), F.max(day).alias("last"))
         if redo:
             days = _days_from(*redo)
         elif span["first"]:
-            days = sorted(set(_days_from(span["first"], span["last"])) - set(self._owners()))
+            days = sorted(set(_days_from(span["first"], span["last"])) - set(finished))
         else:
             days = []
         for first, last in _ranges(days, days_per_write):

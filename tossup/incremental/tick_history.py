@@ -33,7 +33,7 @@ class _TickHistory:
 
     def merge(self, candidates: DataFrame, batch: int | None = None) -> None:
         """Take in `market.tick_candidates`. Merging the same ones again changes nothing."""
-        fresh = self._ticks.append(winning_ticks(candidates.drop("sell_yes", "sell_no")), batch)
+        fresh = self._ticks.append(winning_ticks(candidates), batch)
         if not self._rows.exists():
             self._rows.upsert(self._derive(fresh), batch=batch)
             return

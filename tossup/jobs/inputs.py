@@ -1,4 +1,4 @@
-"""Derived tables that several groups of jobs start from."""
+"""The derived tables that jobs start from, read from the folder of input tables."""
 
 from __future__ import annotations
 
@@ -6,13 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tossup.plans import daily, labels, market, odds, report, scoring
-from tossup.sources.archive import read_downloads, read_table, read_tables
+from tossup.plans import daily, labels, market, odds, polls, prices, report, scoring, venues
+from tossup.sources.archive import read_downloads, read_snapshots, read_table, read_tables
 from tossup.sources.feed_store import FeedStore
 from tossup.sources.scratch import output_folder
 from tossup.spec import ContestSpec
 
-DAILY_TABLES = ("market_snapshots", "odds_scrapes", "model_a_runs", "model_b_runs")
 _ARCHIVE_BY_FEED = {
     "polls": "polls",
     "averages": "poll_averages",
@@ -41,11 +40,41 @@ def read_feeds(spark: SparkSession, data_dir: str, spec: ContestSpec) -> report.
     return report.archived_feeds(*tables, spec)
 
 
-def read_daily(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
-    """`daily.daily_probabilities` of the archives."""
-    tables = read_tables(spark, data_dir, *DAILY_TABLES, "contest_codes")
-    snapshots, scrapes, model_a, model_b, codes = tables
-    ticks, lines = market.contest_ticks(snapshots, spec), odds.odds_lines(scrapes, spec)
+def read_ticks(
+    spark: SparkSession, data_dir: str, spec: ContestSpec, wanted: Sequence[str] = ("buy_yes",)
+) -> DataFrame:
+    """`market.contest_ticks` with only the wanted prices; the others are never read."""
+    return market.contest_ticks(read_snapshots(spark, data_dir, wanted), spec, wanted)
+
+
+def read_bars(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
+    """`prices.daily_bars` of the market's archive."""
+    return prices.daily_bars(read_ticks(spark, data_dir, spec, ("buy_yes", "sell_yes")))
+
+
+def read_lines(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
+    """`odds.odds_lines` of the odds archive."""
+    return odds.odds_lines(read_table(spark, data_dir, "odds_scrapes"), spec)
+
+
+def read_fair(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
+    """`venues.fair_probabilities` of the odds archive."""
+    return venues.fair_probabilities(read_lines(spark, data_dir, spec), spec)
+
+
+def read_margins(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
+    """`polls.poll_margins` of the poll archive."""
+    return polls.poll_margins(read_table(spark, data_dir, "polls"), spec)
+
+
+def read_daily(
+    spark: SparkSession, data_dir: str, spec: ContestSpec, codes: DataFrame | None = None
+) -> DataFrame:
+    """`daily.daily_probabilities` of the archives; ``codes`` stands in for the contest codes."""
+    names = ("odds_scrapes", "model_a_runs", "model_b_runs", "contest_codes")
+    scrapes, model_a, model_b, stored_codes = read_tables(spark, data_dir, *names)
+    ticks, lines = read_ticks(spark, data_dir, spec), odds.odds_lines(scrapes, spec)
+    codes = stored_codes if codes is None else codes
     return daily.daily_probabilities(ticks, lines, model_a, model_b, codes, spec)
 
 
@@ -69,9 +98,7 @@ def read_labels(
     spark: SparkSession, data_dir: str, spec: ContestSpec
 ) -> tuple[DataFrame, DataFrame]:
     """`labels.repaired_labels` of the archives, and the market's distinct contests."""
-    snapshots, codes, *archives = read_tables(
-        spark, data_dir, "market_snapshots", "contest_codes", *_ARCHIVE_BY_FEED.values()
-    )
+    codes, *archives = read_tables(spark, data_dir, "contest_codes", *_ARCHIVE_BY_FEED.values())
     feeds = dict(zip(_ARCHIVE_BY_FEED, archives, strict=True))
-    contests = market.labeled_contracts(snapshots, spec).select("contest").distinct()
-    return labels.repaired_labels(feeds, codes, spec), contests
+    contracts = market.labeled_contracts(read_snapshots(spark, data_dir, ()), spec, ())
+    return labels.repaired_labels(feeds, codes, spec), contracts.select("contest").distinct()

@@ -8,16 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.jobs.inputs import (
-    DAILY_TABLES,
+    read_bars,
     read_called,
     read_cases,
     read_comparison,
     read_daily,
     read_labels,
+    read_margins,
 )
-from tossup.jobs.market import market_daily_bars
 from tossup.jobs.naming import named_after_sides
-from tossup.jobs.polls import poll_margins
 from tossup.learning import (
     blend,
     bootstrap,
@@ -31,7 +30,7 @@ from tossup.learning import (
     suspects,
 )
 from tossup.operators.reshape import union_by_name
-from tossup.plans import daily, market, odds, poll_trends, polls, scoring, venues
+from tossup.plans import daily, odds, poll_trends, polls, scoring, venues
 from tossup.sources.archive import read_table, read_tables
 from tossup.sources.scratch import output_folder
 from tossup.sources.sinks import publish
@@ -46,7 +45,7 @@ def pollster_house_effects(
     spec: ContestSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Estimate each pollster's lean, and write every contest's level with the leans taken out."""
-    cells = house_effects.poll_cells(poll_margins(spark, data_dir, spec=spec))
+    cells = house_effects.poll_cells(read_margins(spark, data_dir, spec))
     effects = house_effects.house_effects(cells)
     levels = house_effects.contest_levels(cells, effects)
     publish(levels, output_folder(spark, output_dir, "pollster_house_effects"))
@@ -66,7 +65,7 @@ def price_regimes(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC, penalty: float = 0.01
 ) -> DataFrame:
     """Split each contest's market history into periods of steady price."""
-    bars = market_daily_bars(spark, data_dir, spec=spec)
+    bars = read_bars(spark, data_dir, spec)
     return regimes.price_regimes(bars.where(bars.side == spec.challenger.name), penalty)
 
 
@@ -92,7 +91,7 @@ def market_recalibration(
     spec: ContestSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Learn and save a rising curve from market price to win rate, which corrects long shots."""
-    bars = market_daily_bars(spark, data_dir, spec=spec)
+    bars = read_bars(spark, data_dir, spec)
     curve = recalibration.fit_curve(bars, read_called(spark, data_dir, spec))
     return publish(curve, output_folder(spark, output_dir, "market_recalibration"))
 
@@ -149,7 +148,7 @@ def learned_vote_margin(
 ) -> DataFrame:
     """Learn to predict the counted margin from all polls, beside trusting just the latest."""
     counted = scoring.counted_margins(read_table(spark, data_dir, "outcomes"))
-    cases = forecasts.margin_cases(poll_margins(spark, data_dir, spec=spec), counted)
+    cases = forecasts.margin_cases(read_margins(spark, data_dir, spec), counted)
     folder = output_folder(spark, output_dir, "learned_vote_margin")
     return forecasts.VOTE_MARGIN.fit_and_score(cases, folder).select(
         "contest", "questions", "latest_margin", "actual_margin", "predicted_margin"
@@ -205,14 +204,12 @@ def _model_a_paths(spark: SparkSession, data_dir: str, spec: ContestSpec) -> Dat
 
 def _leads_by_label(spark: SparkSession, data_dir: str, raw: ContestSpec) -> DataFrame:
     """Every feed's view of the challenger per raw label and day: a margin, or else log odds."""
-    tables = read_tables(spark, data_dir, *DAILY_TABLES, "poll_averages")
-    snapshots, scrapes, model_a, model_b, averages = tables
-    margins = poll_margins(spark, data_dir, spec=raw)
+    model_b, averages = read_tables(spark, data_dir, "model_b_runs", "poll_averages")
     own_codes = model_b.selectExpr("state AS code", "state AS contest").distinct()
-    ticks, lines = market.contest_ticks(snapshots, raw), odds.odds_lines(scrapes, raw)
-    chances = daily.daily_probabilities(ticks, lines, model_a, model_b, own_codes, raw)
+    chances = read_daily(spark, data_dir, raw, own_codes)
+    margins = read_margins(spark, data_dir, raw)
     leads = [
-        chances.selectExpr("source", "contest", "day", "ln((prob + 0.02) / (1.02 - prob))"),
+        chances.selectExpr("source", "contest", "day", "ln((prob + 0.002) / (1.002 - prob))"),
         margins.selectExpr("'polls'", "contest", "end_day", "margin"),
         polls.average_margins(averages, raw).selectExpr("'averages'", "*"),
     ]

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tossup.incremental.tick_history import PriceHistory
+from tossup.jobs.inputs import read_bars, read_ticks
 from tossup.plans import market, prices
-from tossup.sources.archive import read_table
+from tossup.sources.archive import read_snapshots, read_table
 from tossup.sources.scratch import output_folder
 from tossup.spec import DEFAULT_SPEC, ContestSpec
 
@@ -35,28 +36,28 @@ def contest_ticks(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """A clean price series: one tick per contest, main side and moment."""
-    return market.contest_ticks(read_table(spark, data_dir, "market_snapshots"), spec)
+    return read_ticks(spark, data_dir, spec, market.PRICES)
 
 
 def market_daily_bars(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Each day's open, high, low and close per contest and side."""
-    return prices.daily_bars(contest_ticks(spark, data_dir, spec=spec))
+    return read_bars(spark, data_dir, spec)
 
 
 def time_weighted_prices(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Each day's mean price by how long prices stood, which bursts of fetches can't distort."""
-    return prices.time_weighted_prices(contest_ticks(spark, data_dir, spec=spec))
+    return prices.time_weighted_prices(read_ticks(spark, data_dir, spec))
 
 
 def cheapest_position(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """At every tick, whether a side's Yes share or its opponent's No share costs less."""
-    return prices.cheapest_position(contest_ticks(spark, data_dir, spec=spec), spec)
+    return prices.cheapest_position(read_ticks(spark, data_dir, spec, market.BUYING_PRICES), spec)
 
 
 def price_change_history(
@@ -71,7 +72,7 @@ def price_change_history(
 
     The archive is merged into the stored history in ``loads`` equal spans of time.
     """
-    snapshots = read_table(spark, data_dir, "market_snapshots")
+    snapshots = read_snapshots(spark, data_dir, market.BUYING_PRICES)
     history = PriceHistory(spark, output_folder(spark, output_dir, "price_change_history"))
     for load in _by_span_of_time(snapshots, loads):
         history.merge(market.tick_candidates(load, spec))

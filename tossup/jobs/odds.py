@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tossup.jobs.market import contest_ticks
+from tossup.jobs.inputs import read_fair, read_lines, read_ticks
 from tossup.jobs.naming import named_after_sides
 from tossup.operators.columns import drop_all_null_columns, drop_columns
 from tossup.plans import cross_market, market, odds, quality, venues
-from tossup.sources.archive import read_table
+from tossup.sources.archive import read_snapshots, read_table
 from tossup.sources.scratch import materialize, output_folder
 from tossup.sources.sinks import publish
 from tossup.spec import DEFAULT_SPEC, ContestSpec
@@ -18,7 +18,7 @@ def odds_consensus(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Every line of odds as the mean of its venues' implied probabilities."""
-    return odds.consensus(_lines(spark, data_dir, spec))
+    return odds.consensus(read_lines(spark, data_dir, spec))
 
 
 def live_venues(
@@ -57,37 +57,36 @@ def fair_probabilities(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Each venue's pair of quotes with its margin taken out in proportion."""
-    return named_after_sides(venues.fair_probabilities(_lines(spark, data_dir, spec), spec), spec)
+    return named_after_sides(read_fair(spark, data_dir, spec), spec)
 
 
 def power_fair_probabilities(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Each pair of quotes with its margin taken more from the long shot than from the favorite."""
-    fair = venues.fair_probabilities(_lines(spark, data_dir, spec), spec)
-    return venues.power_fair_probabilities(fair)
+    return venues.power_fair_probabilities(read_fair(spark, data_dir, spec))
 
 
 def venue_margins(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """What the venues charge, by week and overall."""
-    return venues.venue_margins(fair_probabilities(spark, data_dir, spec=spec))
+    return venues.venue_margins(read_fair(spark, data_dir, spec))
 
 
 def stale_quotes(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Quotes that stood unchanged for three days or more, and so drag on the consensus."""
-    return venues.stale_quotes(_lines(spark, data_dir, spec), spec)
+    return venues.stale_quotes(read_lines(spark, data_dir, spec), spec)
 
 
 def hedge_opportunities(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The cheapest way to back both sides of each contest, and whether that is a sure profit."""
-    candidates = market.tick_candidates(read_table(spark, data_dir, "market_snapshots"), spec)
-    hedges = cross_market.hedge_opportunities(candidates, _lines(spark, data_dir, spec), spec)
+    candidates = market.tick_candidates(read_snapshots(spark, data_dir, market.BUYING_PRICES), spec)
+    hedges = cross_market.hedge_opportunities(candidates, read_lines(spark, data_dir, spec), spec)
     return named_after_sides(hedges, spec)
 
 
@@ -95,8 +94,8 @@ def odds_market_asof(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Every odds line against the market price of the 24 hours before it was scraped."""
-    ticks = contest_ticks(spark, data_dir, spec=spec)
-    return cross_market.odds_market_asof(_lines(spark, data_dir, spec), ticks, spec)
+    ticks = read_ticks(spark, data_dir, spec)
+    return cross_market.odds_market_asof(read_lines(spark, data_dir, spec), ticks, spec)
 
 
 def gap_quantiles(
@@ -104,7 +103,3 @@ def gap_quantiles(
 ) -> DataFrame:
     """The weekly distribution of the gap between odds and market price."""
     return cross_market.gap_quantiles(odds_market_asof(spark, data_dir, spec=spec))
-
-
-def _lines(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
-    return odds.odds_lines(read_table(spark, data_dir, "odds_scrapes"), spec)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.incremental.poll_table import PollTable, unkeyed
-from tossup.jobs.inputs import load_downloads
-from tossup.jobs.market import contest_ticks
+from tossup.jobs.inputs import load_downloads, read_margins, read_ticks
 from tossup.jobs.naming import named_after_sides
 from tossup.operators.reshape import union_by_name
 from tossup.plans import cross_market, poll_trends, polls, volume
@@ -35,21 +34,21 @@ def poll_margins(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """One row per head-to-head question, with both shares and the challenger's lead."""
-    return named_after_sides(_margins(spark, data_dir, spec), spec)
+    return named_after_sides(read_margins(spark, data_dir, spec), spec)
 
 
 def poll_change(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """How each pollster's result in a contest changed since its previous poll there."""
-    return poll_trends.poll_change(_margins(spark, data_dir, spec))
+    return poll_trends.poll_change(read_margins(spark, data_dir, spec))
 
 
 def rolling_poll_average(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC, days: int = 14
 ) -> DataFrame:
     """A daily average of each contest's recent polls, weighted by sample size."""
-    average = poll_trends.rolling_average(_margins(spark, data_dir, spec), days)
+    average = poll_trends.rolling_average(read_margins(spark, data_dir, spec), days)
     return named_after_sides(average, spec)
 
 
@@ -57,7 +56,7 @@ def poll_trend(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Each contest's lead filtered from its noisy polls, with the remaining uncertainty."""
-    return poll_trends.poll_trend(_margins(spark, data_dir, spec))
+    return poll_trends.poll_trend(read_margins(spark, data_dir, spec))
 
 
 def poll_vs_average(
@@ -65,15 +64,15 @@ def poll_vs_average(
 ) -> DataFrame:
     """How far each poll lies from the published average that came before it."""
     averages = polls.average_margins(read_table(spark, data_dir, "poll_averages"), spec)
-    return poll_trends.poll_vs_average(_margins(spark, data_dir, spec), averages)
+    return poll_trends.poll_vs_average(read_margins(spark, data_dir, spec), averages)
 
 
 def poll_market_reaction(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The market's price in the day before and the day after each poll came out."""
-    ticks = contest_ticks(spark, data_dir, spec=spec)
-    return cross_market.poll_market_reaction(_margins(spark, data_dir, spec), ticks, spec)
+    ticks = read_ticks(spark, data_dir, spec)
+    return cross_market.poll_market_reaction(read_margins(spark, data_dir, spec), ticks, spec)
 
 
 def poll_review_sample(
@@ -85,7 +84,7 @@ def poll_review_sample(
     seed: int = 0,
 ) -> DataFrame:
     """A repeatable random sample of every pollster's questions, for checking by hand."""
-    return poll_trends.review_sample(_margins(spark, data_dir, spec), size, seed)
+    return poll_trends.review_sample(read_margins(spark, data_dir, spec), size, seed)
 
 
 def polling_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +104,3 @@ def polls_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     table.merge_archive(archived)
     table.merge_downloads(downloaded)
     return table.read()
-
-
-def _margins(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
-    return polls.poll_margins(read_table(spark, data_dir, "polls"), spec)

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.incremental.brier_series import BrierSeries
-from tossup.jobs.inputs import load_downloads, read_called, read_cases, read_daily
-from tossup.jobs.market import market_daily_bars
-from tossup.jobs.odds import fair_probabilities
-from tossup.jobs.polls import poll_margins
+from tossup.jobs.inputs import (
+    load_downloads,
+    read_bars,
+    read_called,
+    read_cases,
+    read_daily,
+    read_fair,
+    read_margins,
+)
 from tossup.plans import daily, scoring
 from tossup.sources.archive import read_table, read_tables
 from tossup.sources.feed_store import from_archive
@@ -82,7 +87,7 @@ def pollster_accuracy(
 ) -> DataFrame:
     """Rate each pollster by how far its polls lay from the counted results."""
     outcomes = read_table(spark, data_dir, "outcomes")
-    return scoring.pollster_accuracy(poll_margins(spark, data_dir, spec=spec), outcomes)
+    return scoring.pollster_accuracy(read_margins(spark, data_dir, spec), outcomes)
 
 
 def interval_coverage(
@@ -97,7 +102,7 @@ def venue_accuracy(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Score each venue's closing odds, beside the mean of all venues on the same contests."""
-    fair = fair_probabilities(spark, data_dir, spec=spec)
+    fair = read_fair(spark, data_dir, spec)
     return scoring.venue_accuracy(fair, read_called(spark, data_dir, spec))
 
 
@@ -105,6 +110,6 @@ def edge_returns(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """What it would have paid to buy whenever odds or a model rated a side above its price."""
-    bars = market_daily_bars(spark, data_dir, spec=spec)
+    bars = read_bars(spark, data_dir, spec)
     called = read_called(spark, data_dir, spec)
     return scoring.edge_returns(bars, read_daily(spark, data_dir, spec), called, spec)

@@ -1,17 +1,21 @@
 -- Failures per table and rule.
 -- uses: readable_dates, odds_cells
 WITH distinct_rows AS (
-    SELECT 'polls' AS table_name, copies, state, end_date AS dated, pct BETWEEN 0 AND 100 AS is_fine
+    SELECT 'polls' AS table_name, copies, state, end_date AS dated,
+           isfinite(pct) AND pct BETWEEN 0 AND 100 AS is_fine
     FROM (SELECT *, count(*) AS copies FROM polls GROUP BY ALL)
     UNION ALL
-    SELECT 'poll_averages', copies, state, modeldate, pct_estimate BETWEEN 0 AND 100
+    SELECT 'poll_averages', copies, state, modeldate,
+           isfinite(pct_estimate) AND pct_estimate BETWEEN 0 AND 100
     FROM (SELECT *, count(*) AS copies FROM poll_averages GROUP BY ALL)
     UNION ALL
     SELECT 'model_a_runs', copies, state, modeldate,
-           winstate_inc BETWEEN 0 AND 1 AND winstate_chal BETWEEN 0 AND 1
+           isfinite(winstate_inc + winstate_chal)
+           AND winstate_inc BETWEEN 0 AND 1 AND winstate_chal BETWEEN 0 AND 1
     FROM (SELECT *, count(*) AS copies FROM model_a_runs GROUP BY ALL)
     UNION ALL
-    SELECT 'model_b_runs', copies, state, date, projected_win_prob BETWEEN 0 AND 1
+    SELECT 'model_b_runs', copies, state, date,
+           isfinite(projected_win_prob) AND projected_win_prob BETWEEN 0 AND 1
     FROM (SELECT *, count(*) AS copies FROM model_b_runs GROUP BY ALL)
     UNION ALL
     SELECT 'odds_scrapes', copies, state, NULL, count(quote) = count(exact_prob)

@@ -19,6 +19,7 @@ from tossup.plans import market, models, odds, polls, report
 from tossup.sources import csv_files, json_files, sinks
 from tossup.sources.archive import read_downloads, read_table, read_tables
 from tossup.sources.feed_store import feed_layouts
+from tossup.sources.folders import is_folder
 from tossup.sources.landing import land_files
 from tossup.sources.scratch import materialize, output_folder, scratch_folder
 from tossup.spec import DEFAULT_SPEC, ContestSpec
@@ -338,6 +339,9 @@ def joined_views(
 
 
 def _landed(spark: SparkSession, data_dir: str, feed: str) -> str:
+    """The folder of a feed's files; downloads that are kept in a table are landed first."""
+    if is_folder(spark, f"{data_dir}/feed_files/{feed}"):
+        return f"{data_dir}/feed_files/{feed}"
     folder = scratch_folder(spark)
     downloads = read_downloads(spark, data_dir).where(F.col("feed") == feed)
     materialize(land_files(downloads, folder, [feed]))

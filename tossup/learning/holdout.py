@@ -46,16 +46,17 @@ class Correction:
 
         The folder gets the ``model``, the ``predictions`` made by its saved copy, and ``scores``.
         """
-        error = f"double({self.target}) - {self.baseline}"
+        error = f"(double({self.target}) - {self.baseline})"
+        label = F.expr(f"if(NOT held_out AND abs({error}) < double('Infinity'), {error}, NULL)")
         cases, training = materialize_with(
-            cases.fillna(0.0, subset=list(self.features)),
-            F.expr("approx_count_distinct(if(held_out, NULL, contest)) AS contests"),
-            F.expr(f"stddev_pop(if(held_out, NULL, {error})) AS spread"),
+            cases.fillna(0.0, subset=list(self.features)).withColumn("label", label),
+            F.expr("approx_count_distinct(if(label IS NULL, NULL, contest)) AS contests"),
+            F.expr("stddev_pop(label) AS spread"),
         )
-        held_out = cases.where("held_out")
+        held_out = cases.where("held_out").drop("label")
         with new_version(cases.sparkSession, folder) as path:
             if training["spread"]:
-                examples = cases.where("NOT held_out").withColumn("label", F.expr(error))
+                examples = cases.where("label IS NOT NULL")
                 self._pipeline(**training).fit(examples).save(f"{path}/model")
                 predicted = self.predict(held_out, f"{path}/model")
             else:

@@ -72,6 +72,15 @@ def attach_columns(df: DataFrame, keys: Sequence[str], derived: Mapping[str, Col
     return df.select(*map(quoted, keys), *(value.alias(name) for name, value in derived.items()))
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed exactly once per row.
+
+    Spark pushes a filter on a derived column down by copying its expression, and so computes it
+    twice. It can't do that through a generator, even one that gives a single row.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def fill_nulls(df: DataFrame, value: float | str, names: Sequence[str]) -> DataFrame:
     """Replace null, and NaN in numeric columns, by a constant."""
     return require_columns(df, names).fillna(value, subset=[quoted(name) for name in names])

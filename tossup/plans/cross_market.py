@@ -30,7 +30,7 @@ def odds_market_asof(
     """Each quoted odds line beside the market price that stood when it was scraped."""
     quoted = (
         odds.consensus(odds.main_lines(lines, spec))
-        .where("odds_prob IS NOT NULL")
+        .where("venue_count > 0")
         .select("scrape_id", "row_label", "scraped_at", *SERIES, "odds_prob")
         .distinct()
     )

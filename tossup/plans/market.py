@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tossup.functions.numbers import nan_to_null
 from tossup.functions.text import extract_between, replace_chain, strip_whitespace
-from tossup.operators.columns import fill_nulls, select_columns
+from tossup.operators.columns import fill_nulls, select_columns, with_costly_column
 from tossup.operators.filters import filter_contains
 from tossup.operators.groups import latest_row, latest_rows
 from tossup.operators.reshape import flatten_nested
@@ -15,6 +17,7 @@ from tossup.sources.schemas import PRICE_FIELDS, TABLES
 from tossup.spec import ContestSpec
 
 PRICES = tuple(PRICE_FIELDS)
+BUYING_PRICES = ("buy_yes", "buy_no")
 SERIES = ("contest", "side")
 
 # Among prices for the same moment, the one that is greatest in these columns counts.
@@ -28,11 +31,11 @@ def market_entries(snapshots: DataFrame) -> DataFrame:
     return flatten_nested(pages, "markets", "market_pos", fields)
 
 
-def contract_entries(markets: DataFrame) -> DataFrame:
+def contract_entries(markets: DataFrame, prices: Sequence[str] = PRICES) -> DataFrame:
     """One row per contract of `market_entries`; a missing offer is null."""
-    fields = {"contract_id": "id", "contract_name": "name", **PRICE_FIELDS}
+    fields = {"contract_id": "id", "contract_name": "name", **{p: PRICE_FIELDS[p] for p in prices}}
     contracts = flatten_nested(markets, "contracts", "contract_pos", fields)
-    return contracts.withColumns({price: nan_to_null(price) for price in PRICES})
+    return contracts.withColumns({price: nan_to_null(price) for price in prices})
 
 
 def flatten_markets(snapshots: DataFrame) -> DataFrame:
@@ -50,12 +53,11 @@ def flatten_markets(snapshots: DataFrame) -> DataFrame:
 
 def with_contest(markets: DataFrame, spec: ContestSpec) -> DataFrame:
     """Keep the rows of markets on who wins a contest, and cut the contest out of their name."""
-    contest = extract_between("market_name", spec.contest_start, spec.contest_end)
-    return (
-        filter_contains(markets, "market_name", spec.market_markers)
-        .withColumn("market_name", replace_chain("market_name", spec.market_name_rules))
-        .withColumn("contest", strip_whitespace(contest))
+    repaired = filter_contains(markets, "market_name", spec.market_markers).withColumn(
+        "market_name", replace_chain("market_name", spec.market_name_rules)
     )
+    contest = extract_between("market_name", spec.contest_start, spec.contest_end)
+    return with_costly_column(repaired, "contest", strip_whitespace(contest))
 
 
 def with_side(contracts: DataFrame, spec: ContestSpec) -> DataFrame:
@@ -72,9 +74,11 @@ def with_side(contracts: DataFrame, spec: ContestSpec) -> DataFrame:
     return contracts.withColumn("side", side)
 
 
-def labeled_contracts(snapshots: DataFrame, spec: ContestSpec) -> DataFrame:
+def labeled_contracts(
+    snapshots: DataFrame, spec: ContestSpec, prices: Sequence[str] = PRICES
+) -> DataFrame:
     """The contracts on who wins a contest. Names are read once per market, not per contract."""
-    return with_side(contract_entries(with_contest(market_entries(snapshots), spec)), spec)
+    return with_side(contract_entries(with_contest(market_entries(snapshots), spec), prices), spec)
 
 
 def market_prices(contracts: DataFrame, null_price: float | None = 0.0) -> DataFrame:
@@ -90,11 +94,13 @@ def newest_snapshot(prices: DataFrame) -> DataFrame:
     return latest_rows(prices, ["contest"], ["fetched_at", "snapshot_id"], few_ties=True)
 
 
-def tick_candidates(snapshots: DataFrame, spec: ContestSpec) -> DataFrame:
+def tick_candidates(
+    snapshots: DataFrame, spec: ContestSpec, prices: Sequence[str] = BUYING_PRICES
+) -> DataFrame:
     """All sightings of the main sides' prices, where a price outside (0, 1] is no offer."""
-    offers = [f"if({price} > 0 AND {price} <= 1, {price}, NULL) AS {price}" for price in PRICES]
+    offers = [f"if({price} > 0 AND {price} <= 1, {price}, NULL) AS {price}" for price in prices]
     return (
-        labeled_contracts(snapshots, spec)
+        labeled_contracts(snapshots, spec, prices)
         .where(F.col("side").isin(*spec.sides))
         .selectExpr(*SERIES, "fetched_at", *TICK_ORDER, *offers)
     )
@@ -105,9 +111,12 @@ def winning_ticks(candidates: DataFrame) -> DataFrame:
     return latest_row(candidates, ["fetched_at", *SERIES], TICK_ORDER)
 
 
-def contest_ticks(snapshots: DataFrame, spec: ContestSpec) -> DataFrame:
+def contest_ticks(
+    snapshots: DataFrame, spec: ContestSpec, prices: Sequence[str] = PRICES
+) -> DataFrame:
     """A clean price series for each contest and main side."""
-    return winning_ticks(tick_candidates(snapshots, spec)).drop("market_pos", "contract_pos")
+    candidates = tick_candidates(snapshots, spec, prices)
+    return winning_ticks(candidates).drop("market_pos", "contract_pos")
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tossup.functions.dates import parse_date
 from tossup.functions.numbers import nan_to_null
 from tossup.functions.text import replace_chain
-from tossup.operators.columns import rename_columns, require_columns, select_columns
+from tossup.operators.columns import (
+    rename_columns,
+    require_columns,
+    select_columns,
+    with_costly_column,
+)
 from tossup.operators.groups import latest_by_date, latest_rows
 from tossup.operators.joins import lookup_map
 from tossup.operators.reshape import complement_side, union_by_name, unpivot_sides
@@ -75,27 +80,24 @@ def main_runs(runs: DataFrame, spec: ContestSpec) -> DataFrame:
 
 def decoded_runs(runs: DataFrame, codes: DataFrame) -> DataFrame:
     """Model B's rows with ``code``, ``model_date`` and ``contest``, null for an unknown code."""
-    require_columns(runs, ["state", "date", "projected_win_prob"], "the feed of model B")
-    names = select_columns(codes, ["code", "contest"], "the table of contest codes")
-    decoded = lookup_map(rename_columns(runs, {"state": "code"}), "code", names, "contest")
-    return decoded.withColumn("model_date", parse_date("date"))
+    return _with_contest(_dated_runs(runs), codes)
 
 
 def one_sided_model(runs: DataFrame, codes: DataFrame, spec: ContestSpec) -> DataFrame:
     """Every forecast of model B, for the challenger as given and for the incumbent as the rest."""
-    return complement_side(
-        decoded_runs(runs, codes),
-        ["code", "contest", "model_date"],
-        nan_to_null("projected_win_prob"),
-        spec.sides,
-        "model_b_prob",
-    )
+    return _both_sides(decoded_runs(runs, codes), spec)
 
 
-def newest_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Each contest's rows of `one_sided_model` from its latest readable date."""
-    dated = forecasts.dropna(subset=["contest", "model_date"])
-    return latest_rows(dated, ["contest"], ["model_date"])
+def newest_forecasts(runs: DataFrame, codes: DataFrame, spec: ContestSpec) -> DataFrame:
+    """Each contest's rows of `one_sided_model` from its latest readable date.
+
+    That date is found from one row per code, so the history itself is joined only once.
+    """
+    dated = _dated_runs(runs)
+    last_dates = dated.groupBy("code").agg(F.expr("max(model_date) AS model_date"))
+    decoded = _with_contest(last_dates, codes).dropna()
+    newest = latest_rows(decoded, ["contest"], ["model_date"], few_ties=True)
+    return _both_sides(dated.join(newest, ["code", "model_date"]), spec)
 
 
 def model_history(
@@ -111,3 +113,19 @@ def model_history(
     return stacked.select(
         "source", "contest", "code", "branch", "model_date", "side", "win_prob", "voteshare"
     )
+
+
+def _dated_runs(runs: DataFrame) -> DataFrame:
+    require_columns(runs, ["state", "date", "projected_win_prob"], "the feed of model B")
+    coded = rename_columns(runs, {"state": "code"})
+    return with_costly_column(coded, "model_date", parse_date("date"))
+
+
+def _with_contest(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    names = select_columns(codes, ["code", "contest"], "the table of contest codes")
+    return lookup_map(rows, "code", names, "contest")
+
+
+def _both_sides(decoded: DataFrame, spec: ContestSpec) -> DataFrame:
+    keys, prob = ["code", "contest", "model_date"], nan_to_null("projected_win_prob")
+    return complement_side(decoded, keys, prob, spec.sides, "model_b_prob")

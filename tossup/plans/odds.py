@@ -20,7 +20,12 @@ from tossup.functions.odds import (
     is_valid_quote,
 )
 from tossup.functions.text import replace_chain
-from tossup.operators.columns import attach_columns, columns_between, require_columns
+from tossup.operators.columns import (
+    attach_columns,
+    columns_between,
+    require_columns,
+    with_costly_column,
+)
 from tossup.operators.filters import filter_not_equal
 from tossup.operators.groups import latest_rows
 from tossup.sources.schemas import TABLES
@@ -92,9 +97,7 @@ def newest_scrape(lines: DataFrame) -> DataFrame:
 
 def consensus(lines: DataFrame, coerce_quotes: bool = False) -> DataFrame:
     """Each line's mean probability. Every venue is rounded to cents first, and the mean again."""
-    # A generator keeps later filters from being pushed down and parsing the quotes again.
-    probs = F.explode(F.array(implied_probabilities("quotes", coerce_quotes)))
-    parsed = lines.select(*LINE, probs.alias("probs"))
+    parsed = with_costly_column(lines, "probs", implied_probabilities("quotes", coerce_quotes))
     return parsed.select(
         *LINE,
         F.array_size("probs").alias("venue_count"),

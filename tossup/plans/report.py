@@ -79,13 +79,12 @@ def latest_views(
     feeds: Feeds, spec: ContestSpec, rules: ReportRules = CURRENT_RULES
 ) -> LatestViews:
     """Reduce each feed's history to its latest rows, which is all that gets joined or parsed."""
-    model_b = models.one_sided_model(feeds.model_b_runs, feeds.contest_codes, spec)
     return LatestViews(
         market=market.newest_snapshot(market.market_prices(feeds.contracts)),
         odds=odds.consensus(odds.newest_scrape(feeds.lines), rules.coerce_quotes),
         poll=polls.latest_polls(feeds.polls, spec),
         model_a=models.two_sided_model(feeds.model_a_runs, spec, rules.text_dates),
-        model_b=models.newest_forecasts(model_b),
+        model_b=models.newest_forecasts(feeds.model_b_runs, feeds.contest_codes, spec),
     )
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.session import run_together
 from tossup.sources.folders import hadoop_path, is_folder, parquet_row_groups
 from tossup.sources.landing import read_dropped_files
+from tossup.sources.schemas import TABLES, markets_type
 
 # Tables that cost more to parse than to shuffle. If one is a single file that would leave most
 # cores idle, its rows are first dealt out by this column.
@@ -23,11 +26,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns its files really have, so that a missing one is noticed."""
     path = table_path(data_dir, name)
-    table = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if _SPREAD_BY.get(name) in table.columns and _has_few_splits(spark, path, cores // 2):
-        return table.repartition(cores, _SPREAD_BY[name])
-    return table
+    return _spread(spark.read.parquet(path), path, _SPREAD_BY.get(name))
+
+
+def read_snapshots(spark: SparkSession, data_dir: str, prices: Sequence[str]) -> DataFrame:
+    """The market's archive with only some prices, as Spark can't prune within nested arrays."""
+    name = "market_snapshots"
+    path = table_path(data_dir, name)
+    types = {**TABLES[name], "markets": markets_type(wanted=prices)}
+    schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
+    return _spread(spark.read.schema(schema).parquet(path), path, _SPREAD_BY[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,6 +50,13 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_files")
 
 
+def _spread(table: DataFrame, path: str, column: str | None) -> DataFrame:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if column in table.columns and _has_few_splits(table.sparkSession, path, cores // 2):
+        return table.repartition(cores, column)
+    return table
+
+
 def _has_few_splits(spark: SparkSession, path: str, few: int) -> bool:
     filesystem, location = hadoop_path(spark, path)
     status = filesystem.getFileStatus(location)

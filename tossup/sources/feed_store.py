@@ -105,8 +105,9 @@ class FeedStore:
         with new_version(self._spark, self._folder, "load") as path:
             receipts, volumes = self._land(downloads, path, feeds)
             wanted = self._first_deliveries(receipts, known) if skip_copies else None
+            busy = [feed for feed in feeds if volumes[feed]] or feeds[:1]
             parsed = run_together(
-                self._spark, lambda feed: self._parse(path, feed, volumes[feed], wanted), feeds
+                self._spark, lambda feed: self._parse(path, feed, volumes[feed], wanted), busy
             )
             _manifest(receipts, union_by_name(parsed), wanted).write.parquet(f"{path}/manifest")
             for feed in self._layouts:

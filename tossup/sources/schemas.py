@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 # Our names for a contract's four best prices, and the market feed's.
 PRICE_FIELDS = {
@@ -13,11 +13,16 @@ PRICE_FIELDS = {
 }
 
 
-def markets_type(id_type: str, name_type: str, price_type: str) -> str:
-    """The nested type of the market feed's list of markets, with the given types at its leaves."""
+def markets_type(
+    id_type: str = "bigint",
+    name_type: str = "string",
+    price_type: str = "double",
+    wanted: Iterable[str] = PRICE_FIELDS,
+) -> str:
+    """The nested type of the market feed's list of markets, with the wanted prices."""
     identity = f"id: {id_type}, name: {name_type}"
-    prices = ", ".join(f"{field}: {price_type}" for field in PRICE_FIELDS.values())
-    return f"array<struct<{identity}, contracts: array<struct<{identity}, {prices}>>>>"
+    prices = "".join(f", {PRICE_FIELDS[price]}: {price_type}" for price in wanted)
+    return f"array<struct<{identity}, contracts: array<struct<{identity}{prices}>>>>"
 
 
 TABLES: Mapping[str, Mapping[str, str]] = {
@@ -89,7 +94,7 @@ TABLES: Mapping[str, Mapping[str, str]] = {
     "market_snapshots": {
         "snapshot_id": "bigint",
         "fetched_at": "timestamp_ntz",
-        "markets": markets_type("bigint", "string", "double"),
+        "markets": markets_type(),
     },
     "feed_files": {
         "file_id": "bigint",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.functions.dates import parse_date
+from tossup.operators.groups import latest_rows
 from tossup.operators.reshape import union_by_name
 from tossup.plans import market, models, odds, polls
 from tossup.plans.report import Feeds, LatestViews, comparison_report
@@ -68,7 +69,7 @@ def _latest(rows: LatestViews) -> LatestViews:
         odds=odds.newest_scrape(rows.odds),
         poll=polls.highest_question(rows.poll),
         model_a=models.latest_runs(rows.model_a),
-        model_b=models.newest_forecasts(rows.model_b),
+        model_b=latest_rows(rows.model_b.dropna(subset="model_date"), ["contest"], ["model_date"]),
     )
 
 
