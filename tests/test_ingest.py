@@ -11,8 +11,10 @@ from tests.builders import download, write_tables, zipped
 from tests.plain_files import read_downloads
 from tests.support import assert_same_rows, stopped_before
 from tossup.jobs import ingest, steps
+from tossup.sources import feed_store
 from tossup.sources.archive import read_table
 from tossup.sources.feed_store import FeedStore
+from tossup.sources.landing import read_landed
 from tossup.spec import DEFAULT_SPEC
 
 MODEL_B = "state,date,projected_win_prob\nAZ,2020-11-03,0.74\n"
@@ -173,3 +175,9 @@ def test_files_land_unchanged_and_their_names_cannot_leave_the_folder(load, tmp_
     (landed,) = Path(tmp_path).glob("the store/*/landing/model_b/1_*")
     assert landed.read_bytes() == zipped(MODEL_B)
     assert store.table("model_b").count() == 1
+
+
+def test_a_load_fails_if_a_landed_file_cannot_be_found_again(load, monkeypatch):
+    monkeypatch.setattr(feed_store, "read_landed", lambda *where: read_landed(*where).limit(0))
+    with pytest.raises(Exception, match="a landed file has vanished: model_b/1_"):
+        load("model_b", zipped(MODEL_B))

@@ -8,9 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.builders import deliver, odds_line, write_tables
 from tossup.jobs.catalog import all_jobs
 from tossup.operators.groups import drop_lone_rows, group_count
 from tossup.operators.joins import with_keys_in
+from tossup.sources.archive import read_table
 from tossup.sources.scratch import scratch_folder
 
 # Jobs whose whole work is in the plan of what they return.
@@ -72,6 +74,19 @@ def test_polls_are_filtered_and_pruned_at_the_scan(plan):
     assert all("In(answer, [Belvane,Tarwick])" in scan and "notes" not in scan for scan in scans)
 
 
+def test_prices_that_a_job_does_not_use_are_not_read(plan):
+    assert re.findall(r"best\w+(?=:double)", plan("time_weighted_prices")) == ["bestBuyYesCost"]
+
+
+def test_one_mid_sized_file_is_spread_over_the_cores_and_a_folder_is_not(cluster, tmp_path):
+    lines = [odds_line(number, number / 7, str(number**3)) for number in range(40_000)]
+    one_file = write_tables(tmp_path / "file", odds_scrapes=lines)
+    folder = deliver(tmp_path / "folder", odds_scrapes=lines)
+    several_cores = cluster.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in plan_of(read_table(cluster, one_file, "odds_scrapes"))) == several_cores
+    assert "Exchange" not in plan_of(read_table(cluster, folder, "odds_scrapes"))
+
+
 def test_every_feed_is_cut_to_its_latest_rows_before_it_is_shuffled(plan):
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan("joined_views"))) == 5
 

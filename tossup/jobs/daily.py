@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tossup.incremental.day_folders import DayFolders
 from tossup.jobs.inputs import read_comparison, read_daily
-from tossup.plans import disagreement
+from tossup.plans import disagreement, outlook
 from tossup.sources.archive import read_table
 from tossup.sources.scratch import output_folder
 from tossup.sources.sinks import publish
@@ -85,4 +85,19 @@ def expected_electors(
 ) -> DataFrame:
     """Each source's chances added up into the challenger's expected electors, day by day."""
     outcomes = read_table(spark, data_dir, "outcomes")
-    return disagreement.expected_electors(read_comparison(spark, data_dir, spec), outcomes)
+    return outlook.expected_electors(read_comparison(spark, data_dir, spec), outcomes)
+
+
+def tipping_point(
+    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The contest on which each source saw the whole election turn, day by day."""
+    outcomes = read_table(spark, data_dir, "outcomes")
+    return outlook.tipping_point(read_comparison(spark, data_dir, spec), outcomes)
+
+
+def contest_ratings(
+    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Rate every contest from toss-up to safe by all sources' last views, for coloring a map."""
+    return outlook.contest_ratings(read_daily(spark, data_dir, spec), spec)

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[int], band_width: float
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percentiles: Sequence[int],
+    band_width: float,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group and ``percentile``, with ``observations``, ``lower`` and ``upper``.
 
     ``lower`` is the least value with at least that share of the group at or below it. ``upper``
     is the next row's value where the share falls exactly between two rows, and else the same;
     their mean at percentile 50 is the median. Null values are ignored, and null keys are a group.
+    A ``weight`` column of positive whole numbers makes each row count that many times.
 
     Spark's own ``percentile`` keeps all distinct values of a group in one task's memory. Here
     they are counted in bands of ``band_width``, and only the bands that hold a wanted rank are
@@ -24,7 +30,7 @@ def exact_quantiles(
     counts = (
         df.dropna(subset=[value])
         .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.expr("count(*) AS _rows"))
+        .agg(F.sum(weight or F.lit(1)).alias("_rows"))
         .select(
             F.struct(*keys).alias("_group"),
             F.floor(F.col("_value") / band_width).alias("_band"),

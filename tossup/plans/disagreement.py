@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tossup.operators.groups import first_rows
 from tossup.operators.reshape import unpivot_sides
-from tossup.plans.daily import GAPS, SOURCES, by_source, with_last_day
+from tossup.plans.daily import GAPS, SOURCES, with_last_day
 from tossup.spec import ContestSpec
 
 # Changes that span less than this are rounding noise, which has no correlation.
@@ -123,19 +123,3 @@ def source_lead_lag(daily: DataFrame, max_lag: int = 7) -> DataFrame:
         .groupBy("leader", "follower", "lag_days")
         .agg(F.expr("count(*) AS pairs"), F.expr(correlation))
     )
-
-
-def expected_electors(comparison: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The challenger's expected electors per source and day."""
-    weights = outcomes.select("contest", "electors").dropna()
-    return (
-        by_source(comparison.join(weights, "contest"), ["day", "electors"])
-        .dropna(subset=["prob"])
-        .groupBy("source", "day")
-        .agg(
-            F.expr("count(*) AS contests"),
-            F.expr("sum(electors) AS total_electors"),
-            F.expr("sum(electors * prob) AS expected_electors"),
-            F.expr("sum(if(prob > 0.5, electors, 0)) AS favored_electors"),
-        )
-    )

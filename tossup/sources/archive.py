@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tossup.operators.columns import require_columns
 from tossup.session import run_together
 from tossup.sources.folders import hadoop_path, is_folder, parquet_row_groups
 from tossup.sources.landing import read_dropped_files
-from tossup.sources.schemas import TABLES, markets_type
+from tossup.sources.schemas import PRICE_FIELDS, TABLES, markets_type
 
 # Tables that cost more to parse than to shuffle. If one is a single file that would leave most
 # cores idle, its rows are first dealt out by this column.
@@ -33,6 +34,11 @@ def read_snapshots(spark: SparkSession, data_dir: str, prices: Sequence[str]) ->
     """The market's archive with only some prices, as Spark can't prune within nested arrays."""
     name = "market_snapshots"
     path = table_path(data_dir, name)
+    # A declared column that the files lack would silently be null, so that is checked first.
+    stored = require_columns(spark.read.parquet(path), TABLES[name], "the market feed")
+    contract = stored.selectExpr("inline(markets[0].contracts)")
+    require_columns(contract, [PRICE_FIELDS[price] for price in prices], "the market feed")
+
     types = {**TABLES[name], "markets": markets_type(wanted=prices)}
     schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
     return _spread(spark.read.schema(schema).parquet(path), path, _SPREAD_BY[name])

@@ -22,7 +22,7 @@ from tossup.session import run_together
 from tossup.sources.csv_files import CsvLayout
 from tossup.sources.folders import make_folder
 from tossup.sources.json_files import MarketLayout
-from tossup.sources.landing import land_files, read_landed
+from tossup.sources.landing import OTHER_FEEDS, land_files, read_landed
 from tossup.sources.parsed import BAD_RECORD, COMPLAINT_SCHEMA, FILE, ROW
 from tossup.sources.schemas import TABLES, column_types
 from tossup.sources.scratch import materialize_with, write_and_read
@@ -187,10 +187,11 @@ def _manifest(receipts: DataFrame, parsed: DataFrame, wanted: DataFrame | None)
     return files.selectExpr(
         *receipts.columns,
         "is_wanted IS NOT NULL AS is_loaded",
-        """CASE WHEN is_wanted IS NULL THEN NULL
-                WHEN size_bytes = 0 THEN 'empty file'
-                WHEN rows_loaded IS NULL THEN 'unknown feed'
-                ELSE verdict END AS reason""",
+        f"""CASE WHEN is_wanted IS NULL THEN NULL
+                 WHEN startswith(path, '{OTHER_FEEDS}/') THEN 'unknown feed'
+                 WHEN size_bytes = 0 THEN 'empty file'
+                 WHEN rows_loaded IS NULL THEN raise_error('a landed file has vanished: ' || path)
+                 ELSE verdict END AS reason""",
         "coalesce(rows_loaded, 0) AS rows_loaded",
         "coalesce(records_rejected, 0) AS records_rejected",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tossup.sources.folders import make_folder
 
 # Files of a feed that nothing reads are kept here for inspection.
-_OTHER_FEEDS = "other"
+OTHER_FEEDS = "other"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -26,11 +26,11 @@ def land_files(downloads: DataFrame, folder: str, feeds: Sequence[str]) -> DataF
     """
     spark = downloads.sparkSession
     root = make_folder(spark, folder)
-    for feed in (*feeds, _OTHER_FEEDS):
+    for feed in (*feeds, OTHER_FEEDS):
         make_folder(spark, f"{root}/{feed}")
 
     # Names come from outside, so nothing in them may steer the path.
-    subfolder = F.when(F.col("feed").isin(*feeds), F.col("feed")).otherwise(_OTHER_FEEDS)
+    subfolder = F.when(F.col("feed").isin(*feeds), F.col("feed")).otherwise(OTHER_FEEDS)
     safe_name = "right(regexp_replace(file_name, '[^A-Za-z0-9.]', '-'), 100)"
     name = F.expr(f"concat(file_id, '_', {safe_name})")
     described = downloads.select(
