@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from hashlib import md5
+from math import nan
 from pathlib import Path
 from random import Random
 
@@ -102,6 +103,66 @@ def test_margins_beat_the_latest_poll_and_never_see_held_out_shares(
     assert_same_rows(blind.drop("actual_margin"), learned.drop("actual_margin"))
 
 
+def test_the_margin_model_learns_a_shared_polling_error_despite_odd_rows(spark, tmp_path):
+    draw, rows, outcomes = Random(0), [], []
+    for number in range(400):
+        lead = draw.uniform(-20, 20)
+        share = draw.choice([50 + lead] * 30 + [None, nan])
+        outcomes.append({"contest": f"C{number}", "dem_pct": share, "rep_pct": 50})
+        for poll in range(draw.randint(1, 4)):
+            details = {
+                "state": f"C{number}",
+                "pollster": draw.choice(["Acme", "Bolt", None]),
+                "sample_size": draw.choice([800, 0, None]),
+                "end_date": draw.choice(["10/1/20", "10/20/20", "1/1/1999", "TBD", None]),
+            }
+            rows += make.question(10 * number + poll, 51 + lead + draw.gauss(0, 1), 45, **details)
+    data_dir = make.write_tables(tmp_path, polls=rows, outcomes=outcomes)
+    learned = learning.learned_vote_margin(spark, data_dir)
+    assert_same_rows(learned.drop("predicted_margin"), stated_table("held_out_margins", data_dir))
+    found = learned.toArrow().to_pandas()
+    assert mse(found.predicted_margin, found.actual_margin) < 2
+    assert mse(found.latest_margin, found.actual_margin) > 30
+
+
+def test_the_price_model_learns_that_the_market_follows_a_model(spark, tmp_path):
+    draw, snapshots, runs = Random(0), [], []
+    for contest in map(str, range(40)):
+        price = 0.5
+        for day in range(10, 25):
+            chance = draw.uniform(0.1, 0.9)
+            offer = draw.choice([price] * 12 + [None, nan, 0.0])
+            snapshots.append(make.tick(len(snapshots), 24 * day, offer, contest))
+            runs.append(make.model_a_run(contest, f"10/{day + 1}/20", chance))
+            price = (price + chance) / 2
+    data_dir = make.write_tables(tmp_path, market_snapshots=snapshots, model_a_runs=runs)
+    learned = learning.next_day_price(spark, data_dir)
+    assert_same_rows(learned.drop("predicted_price"), stated_table("held_out_prices", data_dir))
+    found = learned.toArrow().to_pandas()
+    assert mse(found.predicted_price, found.next_price) < 0.1 * mse(found.price, found.next_price)
+
+
+def test_clusters_recover_planted_blocs_despite_odd_rows(spark, tmp_path):
+    slopes = {"rising": 0.04, "falling": -0.04, "flat": 0.0}
+    runs = [
+        make.model_a_run(f"{bloc} {number}", f"10/{day}/20", 0.4 + number / 50 + slope * day)
+        for bloc, slope in slopes.items()
+        for number in range(10)
+        for day in range(1, 9)
+    ]
+    odd = [
+        make.model_a_run("flat once", "10/1/20", 0.9),
+        make.model_a_run("flat 0", "10/2/20", 55.0),
+        make.model_a_run("undated", "TBD", 0.5),
+        make.model_a_run(None, "10/1/20", 0.5),
+    ]
+    data_dir = make.write_tables(tmp_path, model_a_runs=runs + runs[:9] + odd)
+    found = rows_of(learning.contest_clusters(spark, data_dir, clusters=3))
+    blocs = {(contest.split()[0], cluster) for contest, _, cluster, _ in found}
+    assert len(found) == 31 and sorted(cluster for _, cluster in blocs) == [0, 1, 2]
+    assert max(distance for *_, distance in found) < 1e-9
+
+
 def test_tomorrows_price_beats_an_unchanged_one(spark, sample):
     learned = learning.next_day_price(spark, sample)
     assert_same_rows(learned.drop("predicted_price"), stated_table("held_out_prices", sample))

@@ -12,7 +12,7 @@ from tests.builders import deliver, odds_line, write_tables
 from tossup.jobs.catalog import all_jobs
 from tossup.operators.groups import drop_lone_rows, group_count
 from tossup.operators.joins import with_keys_in
-from tossup.sources.archive import read_table
+from tossup.sources.archive import read_scrapes
 from tossup.sources.scratch import scratch_folder
 
 # Jobs whose whole work is in the plan of what they return.
@@ -83,8 +83,8 @@ def test_one_mid_sized_file_is_spread_over_the_cores_and_a_folder_is_not(cluster
     one_file = write_tables(tmp_path / "file", odds_scrapes=lines)
     folder = deliver(tmp_path / "folder", odds_scrapes=lines)
     several_cores = cluster.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in plan_of(read_table(cluster, one_file, "odds_scrapes"))) == several_cores
-    assert "Exchange" not in plan_of(read_table(cluster, folder, "odds_scrapes"))
+    assert ("Exchange" in plan_of(read_scrapes(cluster, one_file))) == several_cores
+    assert "Exchange" not in plan_of(read_scrapes(cluster, folder))
 
 
 def test_every_feed_is_cut_to_its_latest_rows_before_it_is_shuffled(plan):

@@ -121,6 +121,13 @@ def test_rules_and_pollsters_are_settings(spark, archives):
     assert_same_rows(arizona, [(60.0, 0.6), (30.0, 0.4)])
 
 
+def test_a_missing_offer_can_stay_missing(spark, archives):
+    rules = ReportRules(null_price=None)
+    rows = report.comparison_report(spark, archives, spec=US_2020, rules=rules)
+    unoffered = rows.where("market_yes IS NULL").select("contest", "side", "model_a_minus_market")
+    assert_same_rows(unoffered, [("ME-02", "Trump", None)])
+
+
 @pytest.mark.parametrize(
     ("name", "column"),
     [

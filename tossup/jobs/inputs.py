@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.plans import daily, labels, market, odds, polls, prices, report, scoring, venues
-from tossup.sources.archive import read_downloads, read_snapshots, read_table, read_tables
+from tossup.sources.archive import (
+    read_downloads,
+    read_scrapes,
+    read_snapshots,
+    read_table,
+    read_tables,
+)
 from tossup.sources.feed_store import FeedStore
 from tossup.sources.scratch import output_folder
 from tossup.spec import ContestSpec
@@ -36,8 +42,9 @@ def load_downloads(
 
 def read_feeds(spark: SparkSession, data_dir: str, spec: ContestSpec) -> report.Feeds:
     """The archives that the report is built from."""
-    tables = read_tables(spark, data_dir, *report.ARCHIVES, "contest_codes")
-    return report.archived_feeds(*tables, spec)
+    snapshots = read_snapshots(spark, data_dir, market.BUYING_PRICES)
+    others = read_tables(spark, data_dir, *report.ARCHIVES[1:], "contest_codes")
+    return report.archived_feeds(snapshots, *others, spec)
 
 
 def read_ticks(
@@ -54,7 +61,7 @@ def read_bars(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFram
 
 def read_lines(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
     """`odds.odds_lines` of the odds archive."""
-    return odds.odds_lines(read_table(spark, data_dir, "odds_scrapes"), spec)
+    return odds.odds_lines(read_scrapes(spark, data_dir), spec)
 
 
 def read_fair(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:

@@ -31,7 +31,7 @@ from tossup.learning import (
 )
 from tossup.operators.reshape import union_by_name
 from tossup.plans import daily, odds, poll_trends, polls, scoring, venues
-from tossup.sources.archive import read_table, read_tables
+from tossup.sources.archive import read_scrapes, read_table, read_tables
 from tossup.sources.scratch import output_folder
 from tossup.sources.sinks import publish
 from tossup.spec import DEFAULT_SPEC, ContestSpec
@@ -56,7 +56,7 @@ def venue_reliability(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Weight the venues by how closely they agree with a consensus built from those weights."""
-    scrapes = read_table(spark, data_dir, "odds_scrapes")
+    scrapes = read_scrapes(spark, data_dir)
     fair = venues.fair_probabilities(odds.odds_lines(scrapes, spec), spec)
     return reliability.venue_reliability(fair, odds.venue_columns(scrapes))
 

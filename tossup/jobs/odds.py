@@ -8,7 +8,7 @@ from tossup.jobs.inputs import read_fair, read_lines, read_ticks
 from tossup.jobs.naming import named_after_sides
 from tossup.operators.columns import drop_all_null_columns, drop_columns
 from tossup.plans import cross_market, market, odds, quality, venues
-from tossup.sources.archive import read_snapshots, read_table
+from tossup.sources.archive import read_scrapes, read_snapshots, read_table
 from tossup.sources.scratch import materialize, output_folder
 from tossup.sources.sinks import publish
 from tossup.spec import DEFAULT_SPEC, ContestSpec
@@ -44,7 +44,7 @@ def venue_probabilities(
     spec: ContestSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Each valid quote's probability; also written with one column per venue, for charts."""
-    scrapes = odds.without_spacers(read_table(spark, data_dir, "odds_scrapes"), spec)
+    scrapes = odds.without_spacers(read_scrapes(spark, data_dir), spec)
     every_venue = odds.venue_columns(scrapes)
     live = odds.venue_columns(drop_all_null_columns(scrapes, every_venue))
     lines = odds.odds_lines(scrapes, spec).distinct()

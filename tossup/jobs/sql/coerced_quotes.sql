@@ -5,7 +5,8 @@ WITH texts AS (
            list_transform(
                [split_part(quote, '/', 1), regexp_extract(quote, '(?s)/(.*)', 1)],
                lambda half: coalesce(
-                   CASE WHEN regexp_full_match(half, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+                   CASE WHEN regexp_full_match(half,
+                       ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                         THEN try_cast(trunc(try_cast(half AS DOUBLE)) AS BIGINT) END, 0)) AS halves
     FROM odds_cells
     WHERE quote IS NOT NULL

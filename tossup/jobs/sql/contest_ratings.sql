@@ -7,7 +7,8 @@ SELECT contest, market_prob, odds_prob, model_a_prob, model_b_prob, mean_prob,
        list_min(probs) < 0.5 AND list_max(probs) > 0.5 AS sources_split
 FROM (
     SELECT *,
-           list_filter([market_prob, odds_prob, model_a_prob, model_b_prob], lambda p: p IS NOT NULL)
+           list_filter([market_prob, odds_prob, model_a_prob, model_b_prob],
+               lambda p: p IS NOT NULL)
                AS probs,
            (coalesce(market_prob, 0) + coalesce(odds_prob, 0) + coalesce(model_a_prob, 0)
             + coalesce(model_b_prob, 0)) / len(probs) AS mean_prob,

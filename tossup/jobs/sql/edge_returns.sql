@@ -3,7 +3,8 @@
 WITH edges AS (
     SELECT *, round_even((if(side = 'Belvane', prob, 1 - prob) - close_price) * 100, 0) AS edge,
            unnest([2, 5, 10, 20]) AS min_edge
-    FROM market_daily_bars JOIN daily_probabilities USING (contest, day) JOIN outcomes USING (contest)
+    FROM market_daily_bars JOIN daily_probabilities USING (contest,
+        day) JOIN outcomes USING (contest)
     WHERE source <> 'market' AND winner IS NOT NULL
 ), purchases AS (
     SELECT * FROM edges

@@ -1,7 +1,8 @@
 -- The cheapest way to back both sides.
 -- uses: contest_ticks, venue_probabilities
 WITH last_ticks AS (
-    SELECT * FROM contest_ticks QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY contest, side)
+    SELECT * FROM contest_ticks
+    QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY contest, side)
 ), last_quotes AS (
     SELECT * FROM venue_probabilities
     QUALIFY rank() OVER (PARTITION BY contest ORDER BY scraped_at DESC, scrape_id DESC) = 1
@@ -17,7 +18,8 @@ WITH last_ticks AS (
     WHERE cost IS NOT NULL AND side IN ('Belvane', 'Tarwick')
     QUALIFY seen >= max(seen) OVER (PARTITION BY contest) - INTERVAL 24 HOUR
 ), cheapest AS (
-    SELECT * FROM recent QUALIFY row_number() OVER (PARTITION BY contest, side ORDER BY cost, route) = 1
+    SELECT * FROM recent QUALIFY row_number() OVER (PARTITION BY contest, side ORDER BY cost,
+           route) = 1
 )
 SELECT b.contest, b.route AS belvane_route, b.cost AS belvane_cost,
        t.route AS tarwick_route, t.cost AS tarwick_cost, b.cost + t.cost AS total_cost,

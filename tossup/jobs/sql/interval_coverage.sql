@@ -1,7 +1,8 @@
 -- Counted shares against the models' intervals.
 -- uses: model_a_sides
 WITH intervals AS (
-    SELECT 'model_a' AS source, contest, model_date AS day, voteshare_lo AS low, voteshare_hi AS high,
+    SELECT 'model_a' AS source, contest, model_date AS day, voteshare_lo AS low,
+           voteshare_hi AS high,
            dem_pct AS actual
     FROM model_a_sides JOIN outcomes USING (contest)
     WHERE role = 'chal' AND side = 'Belvane' AND branch = 'President' AND model_date IS NOT NULL

@@ -15,8 +15,10 @@ WITH cleaned AS (
     FROM cleaned
 ), ranked AS (
     SELECT *,
-           row_number() OVER (PARTITION BY state, branch ORDER BY model_date DESC, tiebreak) AS by_date,
-           row_number() OVER (PARTITION BY state, branch ORDER BY modeldate DESC, tiebreak) AS by_text
+           row_number() OVER (PARTITION BY state, branch ORDER BY model_date DESC, tiebreak)
+               AS by_date,
+           row_number() OVER (PARTITION BY state, branch ORDER BY modeldate DESC, tiebreak)
+               AS by_text
     FROM tied
 )
 SELECT by_date, by_text, state, branch, 'inc' AS role, contest, candidate_inc AS side, model_date,

@@ -7,7 +7,8 @@ WITH best AS (
         state DESC, pollster DESC, sponsors DESC, grade DESC, sample_size DESC, population DESC,
         methodology DESC, start_date DESC, end_date DESC, created_at DESC) = 1
 )
-SELECT b.question_id, b.contest, b.pollster, if(b.sample_size > 0, b.sample_size, NULL) AS sample_size,
+SELECT b.question_id, b.contest, b.pollster,
+       if(b.sample_size > 0, b.sample_size, NULL) AS sample_size,
        ended.day AS end_day,
        CASE WHEN b.created_at = created.text THEN created.day::TIMESTAMP
             WHEN regexp_full_match(b.created_at, '[^ ]* ([01]?[0-9]|2[0-3]):[0-5][0-9]')

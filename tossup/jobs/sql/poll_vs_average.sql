@@ -9,7 +9,8 @@ WITH days AS (
     HAVING lead_in_average IS NOT NULL
 )
 SELECT question_id, p.contest, end_day, margin, max(d.average_date) AS average_date,
-       arg_max(lead_in_average, d.average_date) AS average_margin, margin - average_margin AS surprise
+       arg_max(lead_in_average, d.average_date) AS average_margin,
+       margin - average_margin AS surprise
 FROM poll_margins p
 LEFT JOIN days d ON d.contest = p.contest AND d.average_date < p.end_day
 GROUP BY question_id, p.contest, end_day, margin

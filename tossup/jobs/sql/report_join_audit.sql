@@ -9,7 +9,8 @@ WITH keyed AS (
     UNION ALL SELECT contest, side, 'report' FROM comparison_report
 )
 SELECT contest, side, count(*) FILTER (source = 'market') AS market_rows,
-       count(*) FILTER (source = 'odds') AS odds_rows, count(*) FILTER (source = 'poll') AS poll_rows,
+       count(*) FILTER (source = 'odds') AS odds_rows,
+       count(*) FILTER (source = 'poll') AS poll_rows,
        count(*) FILTER (source = 'model_a') AS model_a_rows,
        count(*) FILTER (source = 'model_b') AS model_b_rows,
        count(*) FILTER (source = 'report') AS report_rows

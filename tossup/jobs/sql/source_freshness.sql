@@ -4,7 +4,8 @@ WITH expected AS (
     SELECT contest, unnest(['market', 'odds', 'model_a', 'model_b']) AS source
     FROM (SELECT DISTINCT contest FROM daily_probabilities)
 ), gaps AS (
-    SELECT *, coalesce(day - lag(day) OVER (PARTITION BY source, contest ORDER BY day) - 1, 0) AS gap
+    SELECT *, coalesce(day - lag(day) OVER (PARTITION BY source, contest ORDER BY day) - 1, 0)
+        AS gap
     FROM daily_probabilities
 )
 SELECT contest, source, count(day) AS days_seen, min(day) AS first_day, max(day) AS last_day,

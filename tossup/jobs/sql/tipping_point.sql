@@ -1,9 +1,11 @@
 -- The contest that takes the challenger past half of the electors.
 -- uses: daily_comparison
 WITH levels AS (
-    SELECT replace(name, '_prob', '') AS source, day, min(contest) AS contest, prob, count(*) AS tied,
+    SELECT replace(name, '_prob', '') AS source, day, min(contest) AS contest, prob,
+           count(*) AS tied,
            sum(electors) AS electors_here
-    FROM daily_comparison UNPIVOT (prob FOR name IN (market_prob, odds_prob, model_a_prob, model_b_prob))
+    FROM daily_comparison UNPIVOT (prob FOR name
+        IN (market_prob, odds_prob, model_a_prob, model_b_prob))
     JOIN outcomes USING (contest)
     WHERE electors > 0
     GROUP BY ALL

@@ -81,12 +81,13 @@ def labeled_contracts(
     return with_side(contract_entries(with_contest(market_entries(snapshots), spec), prices), spec)
 
 
-def market_prices(contracts: DataFrame, null_price: float | None = 0.0) -> DataFrame:
+def market_prices(
+    contracts: DataFrame, null_price: float | None = 0.0, prices: Sequence[str] = PRICES
+) -> DataFrame:
     """Labeled contracts with ``null_price`` for a missing offer; None leaves it missing."""
-    prices = contracts.select(
-        "snapshot_id", "fetched_at", "market_id", "contract_id", *SERIES, *PRICES
-    )
-    return prices if null_price is None else fill_nulls(prices, null_price, PRICES)
+    ids = ("snapshot_id", "fetched_at", "market_id", "contract_id")
+    priced = contracts.select(*ids, *SERIES, *prices)
+    return priced if null_price is None else fill_nulls(priced, null_price, prices)
 
 
 def newest_snapshot(prices: DataFrame) -> DataFrame:

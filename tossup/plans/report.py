@@ -61,7 +61,8 @@ def archived_feeds(
     spec: ContestSpec,
 ) -> Feeds:
     """The feeds as they lie in the `ARCHIVES`, which may be streams."""
-    contracts, lines = market.labeled_contracts(snapshots, spec), odds.odds_lines(scrapes, spec)
+    contracts = market.labeled_contracts(snapshots, spec, market.BUYING_PRICES)
+    lines = odds.odds_lines(scrapes, spec)
     return Feeds(contracts, lines, poll_rows, model_a_runs, model_b_runs, contest_codes)
 
 
@@ -79,8 +80,9 @@ def latest_views(
     feeds: Feeds, spec: ContestSpec, rules: ReportRules = CURRENT_RULES
 ) -> LatestViews:
     """Reduce each feed's history to its latest rows, which is all that gets joined or parsed."""
+    prices = market.market_prices(feeds.contracts, rules.null_price, market.BUYING_PRICES)
     return LatestViews(
-        market=market.newest_snapshot(market.market_prices(feeds.contracts)),
+        market=market.newest_snapshot(prices),
         odds=odds.consensus(odds.newest_scrape(feeds.lines), rules.coerce_quotes),
         poll=polls.latest_polls(feeds.polls, spec),
         model_a=models.two_sided_model(feeds.model_a_runs, spec, rules.text_dates),

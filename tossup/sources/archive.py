@@ -12,9 +12,6 @@ from tossup.sources.folders import hadoop_path, is_folder, parquet_row_groups
 from tossup.sources.landing import read_dropped_files
 from tossup.sources.schemas import PRICE_FIELDS, TABLES, markets_type
 
-# Tables that cost more to parse than to shuffle. If one is a single file that would leave most
-# cores idle, its rows are first dealt out by this column.
-_SPREAD_BY = {"market_snapshots": "snapshot_id", "odds_scrapes": "scrape_id"}
 _LEAST_SPLIT_BYTES = 4 * 2**20
 _TOO_SMALL_TO_SPREAD = 2**19
 
@@ -26,8 +23,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns its files really have, so that a missing one is noticed."""
-    path = table_path(data_dir, name)
-    return _spread(spark.read.parquet(path), path, _SPREAD_BY.get(name))
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, whose files are listed at the same time."""
+    return run_together(spark, lambda name: read_table(spark, data_dir, name), names)
+
+
+def read_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odds archive, for jobs that parse all its quotes."""
+    path = table_path(data_dir, "odds_scrapes")
+    return _spread(spark.read.parquet(path), path, "scrape_id")
 
 
 def read_snapshots(spark: SparkSession, data_dir: str, prices: Sequence[str]) -> DataFrame:
@@ -41,12 +48,7 @@ def read_snapshots(spark: SparkSession, data_dir: str, prices: Sequence[str]) ->
 
     types = {**TABLES[name], "markets": markets_type(wanted=prices)}
     schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
-    return _spread(spark.read.schema(schema).parquet(path), path, _SPREAD_BY[name])
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables, whose files are listed at the same time."""
-    return run_together(spark, lambda name: read_table(spark, data_dir, name), names)
+    return _spread(spark.read.schema(schema).parquet(path), path, "snapshot_id")
 
 
 def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,8 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_files")
 
 
-def _spread(table: DataFrame, path: str, column: str | None) -> DataFrame:
+def _spread(table: DataFrame, path: str, column: str) -> DataFrame:
+    """Deal out the rows of a single file that would leave most cores idle while it is parsed."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     if column in table.columns and _has_few_splits(table.sparkSession, path, cores // 2):
         return table.repartition(cores, column)

@@ -116,15 +116,18 @@ class ContestSpec:
 
 @dataclass(frozen=True)
 class ReportRules:
-    """Switches that bring back the behavior of older reports, to check a migration.
+    """How the report treats doubtful data.
 
-    ``text_dates`` picks model A's latest run by the date's text, ``coerce_quotes`` reads any
-    quote as a number, and ``match_null_sides`` lets a missing side match a missing side.
+    Three switches bring back the behavior of older reports, to check a migration: ``text_dates``
+    picks model A's latest run by the date's text, ``coerce_quotes`` reads any quote as a number,
+    and ``match_null_sides`` lets a missing side match a missing side. ``null_price`` is what a
+    share without an offer costs; None leaves its price and gaps empty.
     """
 
     text_dates: bool = False
     coerce_quotes: bool = False
     match_null_sides: bool = False
+    null_price: float | None = 0.0
 
 
 def _frozen(value: Any) -> Any:

@@ -14,15 +14,13 @@ from tossup.sources.stored import KeyedTable
 from tossup.spec import ContestSpec
 from tossup.streaming.polls import QuestionMemory
 
-_MARKET_COLUMNS = ("snapshot_id", "fetched_at", "contest", "side", "buy_yes", "buy_no")
-
 
 def arrivals(feeds: Feeds, spec: ContestSpec) -> DataFrame:
     """The labeled rows of all five feeds as one stream, so that one checkpoint covers them."""
     runs = models.labeled_runs(feeds.model_a_runs, spec)
     return _packed(
         LatestViews(
-            market=market.market_prices(feeds.contracts).select(*_MARKET_COLUMNS),
+            market=market.market_prices(feeds.contracts, prices=market.BUYING_PRICES),
             odds=odds.consensus(feeds.lines),
             poll=polls.poll_results(feeds.polls, spec),
             model_a=runs.withColumn("model_date", parse_date("modeldate")),
