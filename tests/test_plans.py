@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.builders import deliver, odds_line, write_tables
 from tossup.jobs.catalog import all_jobs
 from tossup.operators.groups import drop_lone_rows, group_count
-from tossup.operators.joins import with_keys_in
+from tossup.operators.joins import join_on_hot_key, summary_for_join, with_keys_in
 from tossup.sources.archive import read_scrapes
 from tossup.sources.scratch import scratch_folder
 
@@ -113,6 +114,9 @@ def test_no_window_spans_a_whole_series(plan, name):
         lambda rows: drop_lone_rows(rows, "key"),
         lambda rows: group_count(rows, "key", "rows"),
         lambda rows: with_keys_in(rows, rows.select("key").distinct()),
+        lambda rows: join_on_hot_key(
+            rows, summary_for_join(rows, ["key"], F.max("value")), ["key"]
+        ).distinct(),
     ],
 )
 def test_a_key_with_a_third_of_all_rows_is_split_in_joins(cluster, operation):

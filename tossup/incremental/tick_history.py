@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tossup.operators.joins import summary_for_join
+from tossup.operators.joins import join_on_hot_key, summary_for_join
 from tossup.operators.reshape import union_by_name
 from tossup.plans.market import SERIES, winning_ticks
 from tossup.plans.prices import price_moves, price_periods
@@ -41,7 +41,7 @@ class _TickHistory:
         earliest = summary_for_join(fresh, SERIES, F.expr("min(fetched_at) AS earliest"))
         stored = self._rows.read(only=earliest.select(*SERIES)).select(*SERIES, self._time)
         restarts = materialize(self._restarts(earliest, stored))
-        ticks = self._ticks.read().join(restarts, list(SERIES))
+        ticks = join_on_hot_key(self._ticks.read(), restarts, SERIES)
         rest = winning_ticks(ticks.where("restart IS NULL OR fetched_at >= restart"))
         outdated = stored.join(restarts, list(SERIES)).where(f"{self._time} >= earliest")
         self._rows.upsert(self._derive(rest), withdraw=outdated, batch=batch)
@@ -52,7 +52,7 @@ class _TickHistory:
 
     def _restarts(self, earliest: DataFrame, stored: DataFrame) -> DataFrame:
         """Add to each series' ``earliest`` new tick the time of the last stored row before it."""
-        before = stored.join(earliest, list(SERIES)).where(f"{self._time} < earliest")
+        before = join_on_hot_key(stored, earliest, SERIES).where(f"{self._time} < earliest")
         by_series = union_by_name([earliest, before]).groupBy(*SERIES, "earliest")
         return by_series.agg(F.max(self._time).alias("restart"))
 

@@ -93,13 +93,25 @@ def opposite_side_value(
 def summary_for_join(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by key, for joining back to rows among which one key may be hot.
 
-    Spark only splits a skewed join whose two sides both come straight from a shuffle, and an
-    aggregate that is already partitioned by the join key would not get one. Passing the keys
-    through a generator hides that partitioning, at the price of shuffling the summary again.
+    Spark only splits a skewed join whose two sides both come straight from a shuffle, which an
+    aggregate that is known to be partitioned by the join key would not get.
     """
-    summary = df.groupBy(*keys).agg(*aggregates)
+    return _forget_partitioning(df.groupBy(*keys).agg(*aggregates), keys)
+
+
+def join_on_hot_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for rows that are afterwards grouped by the join key and something more.
+
+    Spark would keep the join's partitioning for that grouping, and so would neither split a hot
+    key in the join nor spread it out afterwards.
+    """
+    return _forget_partitioning(rows.join(other, list(keys)), keys)
+
+
+def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys that have passed through a generator are new columns to the planner."""
     key_row = f"inline(array(struct({', '.join(map(quoted, keys))})))"
-    return summary.selectExpr(key_row, *map(quoted, summary.columns[len(keys) :]))
+    return df.selectExpr(key_row, *(quoted(name) for name in df.columns if name not in keys))
 
 
 def _join(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tossup.functions.numbers import to_cents
 from tossup.operators.columns import select_columns
 from tossup.operators.groups import latest_row
+from tossup.operators.joins import join_on_hot_key
 from tossup.operators.reshape import union_by_name
 from tossup.plans import models
 from tossup.plans.daily import PROBS, by_source
@@ -92,8 +93,7 @@ def calibration_table(daily: DataFrame, called: DataFrame, bins: int = 10) -> Da
 def pollster_accuracy(margins: DataFrame, outcomes: DataFrame) -> DataFrame:
     """How far each pollster's margins lay from the counted ones, in points."""
     return (
-        margins.dropna(subset=["pollster"])
-        .join(counted_margins(outcomes), "contest")
+        join_on_hot_key(margins.dropna(subset=["pollster"]), counted_margins(outcomes), ["contest"])
         .selectExpr("pollster", "contest", "margin - actual_margin AS error")
         .groupBy("pollster")
         .agg(
