@@ -176,12 +176,7 @@ FORMATS = (
         _keeping(end=r"\.\p{L}+"),
     ),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}", _keeping(), "-"),
-    Kind(
-        "card",
-        r"[2-6]\d{3}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
-        _draw_card,
-        "[ -]",
-    ),
+    Kind("card", r"\d{4}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _draw_card, "[ -]"),
     Kind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _draw_address),
     Kind(
         "phone",
