@@ -7,7 +7,8 @@ beginning.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from tossup.operators.columns import select_columns
 from tossup.sources.folders import hadoop_path
 
 _RUN_FOLDER = f"tossup-{uuid4().hex}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -47,6 +49,20 @@ def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, dic
     return materialize(df.observe(observation, *aggregates)), observation.get
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection.
+
+    A chain of materialized steps then needs the disk of its largest step rather than of all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this run made. Results that read from it become unusable."""
     filesystem, own_folder = hadoop_path(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
