@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tossup.llm.jaccard_join import JaccardJoin
 from tossup.llm.mixing import cyclic_weights, plan_mix
 from tossup.llm.packing import pack
+from tossup.llm.quality_classifier import fit_quality, score_quality
 from tossup.llm.quality_rules import BASE_RULES, apply_rules
+from tossup.llm.substring_dedup import remove_repeats
 from tossup.llm.surrogates import replace_entities
 from tossup.llm.tokens import token_pieces
+from tossup.llm.toxicity import fit_lexicon, score_toxicity
+from tossup.llm.vector_search import quantize, top_inner_products
 from tossup.sources.archive import read_table
 
+DECISION_THRESHOLD = 0.3
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -33,6 +38,38 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a network fitted on four fifths of the labels."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    network = fit_quality(docs, _labels(spark, data_dir, "quality").where(~is_held_out))
+    return _with_prediction(score_quality(docs, network), is_held_out)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon fitted on three quarters of the labels."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    lexicon = fit_lexicon(docs, _labels(spark, data_dir, "toxic").where(~is_held_out))
+    return _with_prediction(score_toxicity(docs, lexicon), is_held_out)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that the corpus repeats."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten of all others with the highest inner product."""
+    vector = quantize(F.col("embedding"), scale=1024).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that it is similar to."""
     return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
@@ -75,3 +112,17 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_LENGTH)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document belongs to one of some folds. One without an id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def _with_prediction(scores: DataFrame, is_held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted)
