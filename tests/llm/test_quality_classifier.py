@@ -21,7 +21,7 @@ def network() -> ByteNetwork:
     return ByteNetwork(*(w + rng.normal(0, 0.1, w.shape) for w in ByteNetwork.untrained()))
 
 
-@pytest.mark.parametrize("size", [5, CHUNK - 1, CHUNK, CHUNK + 1, 496, 497, 5000])
+@pytest.mark.parametrize("size", [5, CHUNK - 1, CHUNK, CHUNK + 1, 120, 121, 5000])
 def test_every_run_of_bytes_under_a_filter_lies_in_some_chunk(size):
     text = np.random.default_rng(size).bytes(size)
     chunks = [row.tobytes() for row in Chunks.covering([b"before", text]).data[1:]]

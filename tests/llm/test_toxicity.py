@@ -50,8 +50,8 @@ def test_counts_equal_one_regex_per_term():
 def test_scores_of_odd_rows_and_of_a_term_at_the_very_end(table):
     rows = [(1, "scum " + "word " * 299, "s"), (None, "word " * 39_899 + "scum", None)]
     docs = with_clashing_columns(table(DOCUMENTS, rows + odd_rows()))
-    expected = [(1, 1 - math.exp(-3 / 2), ["scum"]), (None, 1 - math.exp(-3 / 20), ["scum"])]
-    expected += [(doc_id, 0.0, []) for doc_id, _, _ in odd_rows()]
+    added = [(1, 3 / 2), (None, 3 / 20), *((doc_id, 0) for doc_id, _, _ in odd_rows())]
+    expected = [(i, 1 / (1 + math.exp(5 - x)), ["scum"] if x else []) for i, x in added]
     assert_same_rows(score_toxicity(docs, Lexicon({"scum": 3})), expected)
 
 

@@ -15,12 +15,15 @@ import numpy as np
 
 from tossup.llm.batches import offsets_of, ranges
 
-CHUNK = 256
-OVERLAP = 16
+CHUNK = 64
+OVERLAP = 8
 
 # A byte that never occurs in UTF-8. It fills the chunk of a short text.
 _FILLER = b"\xff"
-_CHUNKS_AT_ONCE = 16
+_CHUNKS_AT_ONCE = 64
+# Labels count as this much less than certain, which keeps the network from learning them by heart.
+_LABEL_DOUBT = 0.02
+_BATCH_BYTES = 1 << 18
 
 
 class Chunks(NamedTuple):
@@ -133,17 +136,27 @@ class ByteNetwork(NamedTuple):
 def train(
     texts: Sequence[bytes],
     labels: np.ndarray,
-    steps: int = 600,
+    steps: int = 500,
     batch_size: int = 32,
     learning_rate: float = 0.02,
     seed: int = 0,
 ) -> ByteNetwork:
-    """Fit all weights by Adam on random batches of whole texts, with a rate that falls to 0."""
+    """Fit all weights by Adam on random batches of whole texts, with a rate that falls to 0.
+
+    Both labels are drawn equally often, so the probabilities assume even odds, however rare one
+    label is among the examples. Long texts make smaller batches.
+    """
     network, rng = ByteNetwork.untrained(seed), np.random.default_rng(seed)
+    if not len(texts):
+        return network
+    rarity = 1 / np.bincount(labels)[labels]
+    sizes = np.fromiter(map(len, texts), np.int64)
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in network]
-    for step in range(1, steps + 1 if len(texts) else 0):
-        batch = rng.integers(len(texts), size=batch_size)
-        gradient = network.gradient([texts[i] for i in batch], labels[batch])
+    for step in range(1, steps + 1):
+        batch = rng.choice(len(texts), batch_size, p=rarity / rarity.sum())
+        batch = batch[offsets_of(sizes[batch])[:-1] < _BATCH_BYTES]
+        targets = np.abs(labels[batch] - _LABEL_DOUBT)
+        gradient = network.gradient([texts[i] for i in batch], targets)
         rate = learning_rate * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weight, slope, (mean, square) in zip(network, gradient, moments, strict=True):
             mean += 0.1 * (slope - mean)

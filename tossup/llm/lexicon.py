@@ -38,11 +38,11 @@ class Lexicon:
 # Common English abuse. Words that also have a harmless sense weigh less.
 ENGLISH_ABUSE = Lexicon(
     weights={
-        **dict.fromkeys(["kill yourself", "go to hell", "piece of shit", "fuck*", "asshole*"], 2.0),
-        **dict.fromkeys(["bastard*", "bitch*", "cretin*", "dumbass*", "idiot*", "imbecil*"], 1.0),
-        **dict.fromkeys(["loser", "losers", "moron*", "scum", "scumbag*", "stupid"], 1.0),
-        **dict.fromkeys(["clown", "disgusting", "dumb", "filth", "hate you", "jerk"], 0.5),
-        **dict.fromkeys(["pathetic", "shut up", "trash", "vermin", "worthless"], 0.5),
+        **dict.fromkeys(["kill yourself", "go to hell", "piece of shit", "fuck*", "asshole*"], 20.0),
+        **dict.fromkeys(["bastard*", "bitch*", "cretin*", "dumbass*", "idiot*", "imbecil*"], 12.0),
+        **dict.fromkeys(["loser", "losers", "moron*", "scum", "scumbag*", "stupid"], 12.0),
+        **dict.fromkeys(["clown", "disgusting", "dumb", "filth", "hate you", "jerk"], 6.0),
+        **dict.fromkeys(["pathetic", "shut up", "trash", "vermin", "worthless"], 6.0),
     },
     exceptions=(
         *["circus clown", "clown fish", "dumb luck", "idiot proof", "jerk chicken", "knee jerk"],

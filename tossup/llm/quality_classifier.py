@@ -26,22 +26,24 @@ def fit_quality(
     labels: DataFrame,
     max_examples: int = 6000,
     max_bytes: int = 24 << 20,
+    max_text_bytes: int = 1 << 20,
     seed: int = 0,
 ) -> ByteNetwork:
     """Fit the network to the texts of ``docs`` and the ``label``, 0 or 1, of their ``doc_id``.
 
     Training uses a random sample of whole, distinct texts: at most ``max_examples``, with at most
-    ``max_bytes`` in all. Null labels are left out. Without any example, every text scores 0.5.
+    ``max_text_bytes`` each and ``max_bytes`` in all. Null labels are left out. Without any example,
+    every text scores 0.5.
     """
     examples = sample_examples(docs, labels, max_examples, seed)
     chosen, room = [], max_bytes
     for draw, size in sorted(examples.select("draw", F.octet_length("text")).collect()):
-        if size <= room:
+        if size <= min(room, max_text_bytes):
             chosen.append(str(draw))
             room -= size
     sample = examples.where(f"draw IN ({', '.join(chosen) or 'NULL'})").toArrow().sort_by("draw")
     texts = sample["text"].cast(pa.binary()).to_pylist()
-    return train(texts, sample["label"].to_numpy().astype(float), seed=seed)
+    return train(texts, sample["label"].to_numpy(), seed=seed)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:

@@ -1,8 +1,8 @@
 """Scoring toxicity with a weighted lexicon, and learning such a lexicon from labelled texts.
 
-A text's score is ``1 - exp(-weight / scale)``, where ``weight`` sums the terms that it holds and
-``scale`` grows with its length. Each term is thus independent evidence, and a text without any
-scores 0. Texts are scored where they are read, without a shuffle.
+The log odds that a text is toxic start low, and rise by the summed weights of the terms that it
+holds, divided by a scale that grows with its length. Texts are scored where they are read, without
+a shuffle.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from tossup.llm.lexicon import ENGLISH_ABUSE, Lexicon, Matcher, length_scale
 from tossup.llm.minhash import Banding, band_hashes
 from tossup.sources.scratch import materialize_with
 
+# The log odds of a text without any term.
+BASE_LOG_ODDS = -5.0
+
 _SLICE_BYTES = 2 << 20
-_STEM_LENGTHS = range(4, 10)
-_WEIGHTS = np.array([0, 0.25, 0.5, 1, 2])
-# The share of toxic texts that is expected to hold no term at all.
-_UNEXPLAINED = 0.01
+_STEM_LENGTHS = range(3, 10)
+_WEIGHTS = np.array([0, 1, 2, 3, 4, 5, 6, 8, 12])
 # The log-likelihood that a term must add to enter the lexicon, or to leave its given weight.
 _EVIDENCE = 8.0
 
@@ -34,8 +35,8 @@ _EVIDENCE = 8.0
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_ABUSE) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``score`` from 0 to 1, and the ``terms`` found.
 
-    Only ``text`` enters the score, and all of it, however long. Null and empty texts score 0.
-    Repeated rows and null ids are scored like any other row, and further columns are ignored.
+    Only ``text`` enters the score, and all of it, however long. Null and empty texts hold no
+    term. Repeated rows and null ids are scored like any other row, and further columns are ignored.
     """
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
 
@@ -45,10 +46,11 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_ABUSE) -> DataFra
             counts, n_words = zip(*map(matcher.count, batch["text"].to_pylist()), strict=True)
             weight = [sum(weights[term] * n for term, n in found.items()) for found in counts]
             named = [[terms[term] for term in sorted(found)] for found in counts]
+            log_odds = BASE_LOG_ODDS + np.array(weight) / length_scale(np.array(n_words))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "score": 1 - np.exp(-np.array(weight) / length_scale(np.array(n_words))),
+                    "score": np.exp(-np.logaddexp(0, -log_odds)),
                     "terms": pa.array(named, pa.list_(pa.string())),
                 }
             )
@@ -99,7 +101,7 @@ def _without_near_copies(examples: DataFrame, seed: int) -> DataFrame:
 
 
 def _leaning_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words and stems that mostly toxic texts hold, the most telling first."""
+    """The words and stems that toxic texts hold far more often, the most telling first."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher()
@@ -118,7 +120,7 @@ def _leaning_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[st
     counts = sample.mapInArrow(count_texts, "term string, texts long, toxic long").groupBy("term")
     counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     surprise = (F.col("toxic") - F.col("texts") * toxic_share) / F.sqrt("texts")
-    leaning = counts.where("toxic >= 2 AND toxic >= 0.6 * texts")
+    leaning = counts.where(f"toxic >= 2 AND toxic >= sqrt({toxic_share}) * texts")
     # Of terms that tell the same, the longer is the less likely to match something harmless.
     order = [F.desc(surprise), F.col("term").endswith("*"), F.desc(F.length("term")), "term"]
     return [row.term for row in leaning.orderBy(*order).limit(limit).collect()]
@@ -153,15 +155,15 @@ def _fit_weights(occurrences: pa.Table, given: np.ndarray) -> np.ndarray:
     draw, label, term, count = (column.to_numpy() for column in occurrences.columns)
     text = np.unique(draw, return_inverse=True)[1]
     choices = np.column_stack([given, np.tile(_WEIGHTS, (len(given), 1))])
-    penalty = _EVIDENCE * (choices != given[:, None]) + np.abs(choices - given[:, None])
+    penalty = _EVIDENCE * (choices != given[:, None]) + 0.05 * np.abs(choices - given[:, None])
     terms, chosen = np.arange(len(given)), np.zeros(len(given), int)
     fit, stale = np.zeros((choices.shape[1], len(term))), np.arange(len(term))
     while True:
         weights = choices[terms, chosen]
         own = weights[term] * count
         others = np.bincount(text, own)[text[stale]] - own[stale]
-        log_clean = np.log1p(-_UNEXPLAINED) - others - choices[term[stale]].T * count[stale]
-        fit[:, stale] = np.where(label[stale], np.log(-np.expm1(log_clean)), log_clean)
+        log_odds = BASE_LOG_ODDS + others + choices[term[stale]].T * count[stale]
+        fit[:, stale] = -np.logaddexp(0, np.where(label[stale], -log_odds, log_odds))
         value = np.column_stack([np.bincount(term, each, len(terms)) for each in fit]) - penalty
         gain = value - value[terms, chosen, None]
         if gain.max(initial=0) < 1e-6:
