@@ -49,6 +49,17 @@ def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, dic
     return materialize(df.observe(observation, *aggregates)), observation.get
 
 
+@contextmanager
+def materialized_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` a table for one block, and then remove the folder that was made for it."""
+    path = scratch_folder(df.sparkSession)
+    try:
+        yield write_and_read(df, path)
+    finally:
+        filesystem, own_folder = hadoop_path(df.sparkSession, path)
+        filesystem.delete(own_folder, True)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, not at some later collection.
