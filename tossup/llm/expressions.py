@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# The column that `row_key` gives.
+ROW_KEY = "key struct<unnamed: boolean, doc_id: long, digest: binary, bytes: int>"
 
 
 def text_or_empty() -> Column:
@@ -52,3 +54,14 @@ def first_case(cases: Iterable[tuple[Column, Column | str]]) -> Column:
 def whole_row(df: DataFrame) -> Column:
     """All columns as one struct named ``row``, where working columns cannot clash with them."""
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in df.columns)).alias("row")
+
+
+def row_key() -> Column:
+    """What tells rows apart even if ids are null or repeated. Keys order by id, with null last."""
+    text = text_or_empty()
+    return F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest"),
+        F.octet_length(text).alias("bytes"),
+    ).alias("key")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tossup.llm.batches import text_slices
 from tossup.llm.components import component_roots
-from tossup.llm.expressions import text_or_empty, whole_row
+from tossup.llm.expressions import ROW_KEY, row_key, text_or_empty, whole_row
 from tossup.llm.minhash import Banding, band_hashes, jaccard_matrix
 from tossup.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ class JaccardJoin:
         """The row with the least id of each class, with all its columns. Null ids come last."""
         _, nodes = self._nodes(docs)
         leaders = self._labelled(docs, nodes).where("digest = leader.digest")
-        keyed = docs.select(whole_row(docs), _key())
+        keyed = docs.select(whole_row(docs), row_key())
         kept = keyed.join(leaders.select(F.col("leader").alias("key")), "key", "left_semi")
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string")))
         return kept.withColumn("place", place).where("place = 1").select("row.*")
@@ -96,9 +96,8 @@ class JaccardJoin:
                 hashes = band_hashes(batch["text"], self.n, banding, self.seed)
                 yield pa.record_batch({"key": batch["key"], "hashes": list(hashes)})
 
-        texts = docs.select(_key(), text_or_empty().alias("text"))
-        schema = f"key {texts.schema['key'].dataType.simpleString()}, hashes array<long>"
-        rows = materialize(texts.mapInArrow(sign, schema))
+        texts = docs.select(row_key(), text_or_empty().alias("text"))
+        rows = materialize(texts.mapInArrow(sign, f"{ROW_KEY}, hashes array<long>"))
         nodes = rows.groupBy("key.digest").agg(
             F.min("key").alias("key"),
             F.count("*").alias("copies"),
@@ -127,7 +126,7 @@ class JaccardJoin:
             .groupBy("node")
             .agg(F.collect_list(F.struct(*_BUCKET, "blocks")).alias("buckets"))
         )
-        texts = docs.select(_key(), text_or_empty().alias("text"))
+        texts = docs.select(row_key(), text_or_empty().alias("text"))
         candidates = texts.join(materialize(nodes.join(seats, "node")), "key").dropDuplicates(["key"])
         seated = candidates.select(
             "node", "key.doc_id", "copies", "hashes", "text", F.inline("buckets")
@@ -187,17 +186,6 @@ class JaccardJoin:
         )
 
 
-def _key() -> Column:
-    """What tells rows apart even if ids are null or repeated. Keys order by id, with null last."""
-    text = text_or_empty()
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest"),
-        F.octet_length(text).alias("bytes"),
-    ).alias("key")
-
-
 def _least_connected(size: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
     """For each place in a tile, the least place that its edges, given both ways, connect it to."""
     least = np.arange(size)
