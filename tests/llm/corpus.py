@@ -14,8 +14,10 @@ from tests.support import run_sql
 
 DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = """band block copies count cut draw group hash hashes kept key kind label length n_words node
-    number offset parts place position rank row score size slice start target weight a.b""".split()
+CLASHING = """
+    band block copies count cut draw group hash hashes kept key kind label length n_words node
+    number offset parts place position rank row score size slice start target weight a.b
+""".split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 _FUNCTION_WORDS = "the of and to in is that for".split()

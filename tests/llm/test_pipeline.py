@@ -25,7 +25,9 @@ def test_every_stage_takes_effect_on_odd_rows(spark, table):
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
 
     _, clean, unique, private, mixed, packed = results
-    ids = [Counter(i for (i,) in rows_of(r.select("doc_id"))) for r in (clean, unique, private, mixed)]
+    ids = [
+        Counter(i for (i,) in rows_of(r.select("doc_id"))) for r in (clean, unique, private, mixed)
+    ]
     assert ids[0] == Counter([*range(30), 101, 102, 103, 9004, 9005, 9006, 9006, 9006, None])
     assert ids[1] == ids[2] == ids[0] - Counter([101, 102, 9006])
     assert private.where("text RLIKE 'Quill|bob@' OR n_chars != length(text)").count() == 0

@@ -46,7 +46,9 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(table, network):
     rows = [*odd_rows(), (1, prose(30_000, 9004) + " ### ###", "books")]
     expected = [(i, float(network.predict([(text or "").encode()])[0])) for i, text, _ in rows]
     assert dict(expected)[1] != dict(expected)[9004]
-    assert_same_rows(score_quality(with_clashing_columns(table(DOCUMENTS, rows)), network), expected)
+    assert_same_rows(
+        score_quality(with_clashing_columns(table(DOCUMENTS, rows)), network), expected
+    )
 
 
 def test_the_sample_is_bounded_and_skips_nulls_and_repeats(table):
@@ -66,7 +68,9 @@ def test_without_labels_every_text_scores_a_half(table):
 
 def test_the_job_is_accurate_on_held_out_documents(spark, sample):
     scored = rows_of(jobs.quality_classifier(spark, sample))
-    truth = dict(rows_of(spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "quality")))
+    truth = dict(
+        rows_of(spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "quality"))
+    )
     assert all(held_out == (zlib.crc32(b"%d" % i) % 5 == 0) for i, held_out, _, _ in scored)
     for label in (0, 1):
         predicted = [p for i, held_out, _, p in scored if held_out and truth.get(i) == label]

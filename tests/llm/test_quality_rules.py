@@ -25,7 +25,9 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    covered = {
+        i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 

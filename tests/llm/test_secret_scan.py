@@ -16,7 +16,7 @@ FILES = "doc_id long, text string, path string"
 
 
 def labelled_files(seed: int, count: int) -> list[tuple]:
-    """Files with one candidate each, whose id is its label. Each pair differs in one kind of clue."""
+    """Files with one candidate each, whose id is its label. A pair differs in one kind of clue."""
     rng, files = random.Random(seed), []
     for i in range(count):
         digits = "7" + "".join(rng.choices("0123456789abcdef", k=39))
@@ -33,7 +33,8 @@ def labelled_files(seed: int, count: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def findings(table):
-    return find_candidates(table(FILES, labelled_files(1000, 600))).withColumnRenamed("doc_id", "label")
+    candidates = find_candidates(table(FILES, labelled_files(1000, 600)))
+    return candidates.withColumnRenamed("doc_id", "label")
 
 
 def test_every_rule_reports_its_value_and_place(table):
@@ -44,11 +45,17 @@ def test_every_rule_reports_its_value_and_place(table):
         "long_token": "sha1 {}\n",
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----",
     }
-    values = ["AKIA" + "MADEUP23" * 2, "hunter22", "made-up!", "0a1b" * 10, "bWFkZSB1cA\n" * 5 + "=="]
+    values = [
+        "AKIA" + "MADEUP23" * 2, "hunter22", "made-up!", "0a1b" * 10, "bWFkZSB1cA\n" * 5 + "=="
+    ]
     text = f"😀 {prose(30_000, 1)} " + "".join(map(str.format, lines.values(), values))
     files = with_clashing_columns(table(FILES, [(None, text, None)] * 2 + odd_rows()))
-    expected = [(None, rule, text.index(value), value) for rule, value in zip(lines, values, strict=True)]
-    assert_same_rows(find_candidates(files).select("doc_id", "rule", "start", "value"), expected * 2)
+    expected = [
+        (None, rule, text.index(value), value) for rule, value in zip(lines, values, strict=True)
+    ]
+    assert_same_rows(
+        find_candidates(files).select("doc_id", "rule", "start", "value"), expected * 2
+    )
 
 
 def test_the_forest_removes_false_positives_from_held_out_findings(table, findings):

@@ -38,7 +38,9 @@ def test_repeats_around_the_threshold_equal_brute_force(table):
         before, after = (prose(rng.choice([0, 3, 40]), 2 * i + side) for side in (0, 1))
         texts.append(before + source[start : start + size] + after)
     for _ in range(20):
-        texts.append("".join(rng.choice(["to ", "be ", "or "]) * rng.randint(20, 150) for _ in range(4)))
+        texts.append(
+            "".join(rng.choice(["to ", "be ", "or "]) * rng.randint(20, 150) for _ in range(4))
+        )
     texts += [source[5000:5250], source[5250:5500], prose(90, 7) + " again " + prose(90, 7)]
     rows = [*((i, text, "s") for i, text in enumerate(texts)), *odd_rows()]
     docs = with_clashing_columns(table(DOCUMENTS, rows)).repartition(3)

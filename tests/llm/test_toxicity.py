@@ -44,7 +44,9 @@ def test_counts_equal_one_regex_per_term():
         text = " ".join("".join(rng.choices("ab", k=rng.randint(1, 3))) for _ in range(30))
         counts, _ = Matcher(terms).count(text)
         patterns = [r"(?=\b" + term.replace("*", r"\w*") + r"\b)" for term in terms]
-        assert [counts[i] for i in range(len(terms))] == [len(re.findall(p, text)) for p in patterns]
+        assert [counts[i] for i in range(len(terms))] == [
+            len(re.findall(p, text)) for p in patterns
+        ]
 
 
 def test_scores_of_odd_rows_and_of_a_term_at_the_very_end(table):
@@ -72,7 +74,9 @@ def test_empty_tables_and_clean_labels_leave_the_lexicon_as_it_is(table):
 def test_the_job_is_accurate_on_held_out_documents(spark):
     data_dir = sample_dir("sf0.1")
     scored = rows_of(jobs.toxicity(spark, data_dir))
-    truth = dict(rows_of(spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")))
+    truth = dict(
+        rows_of(spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic"))
+    )
     assert all(held_out == (zlib.crc32(b"%d" % i) % 4 == 2) for i, held_out, _, _ in scored)
     for label, least in ((0, 0.99), (1, 0.9)):
         predicted = [p for i, held_out, _, p in scored if held_out and truth.get(i) == label]

@@ -1 +1 @@
-"""Operators that turn a raw text corpus into training data. The rest of tossup never imports them."""
+"""Operators that turn a raw text corpus into training data. Nothing else in tossup imports them."""

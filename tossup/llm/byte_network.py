@@ -27,7 +27,7 @@ _BATCH_BYTES = 1 << 18
 
 
 class Chunks(NamedTuple):
-    """The chunks of some texts, one per row of ``data``. Text ``i`` starts at row ``offsets[i]``."""
+    """The chunks of some texts, one per row of ``data``. Text ``i`` starts at ``offsets[i]``."""
 
     data: np.ndarray
     offsets: np.ndarray
@@ -42,7 +42,8 @@ class Chunks(NamedTuple):
         starts = np.minimum(starts, np.repeat(lengths - CHUNK, counts))
         starts += np.repeat(offsets_of(lengths)[:-1], counts)
         joined = np.frombuffer(b"".join(filled), np.uint8)
-        return cls(np.lib.stride_tricks.sliding_window_view(joined, CHUNK)[starts], offsets_of(counts))
+        every_chunk = np.lib.stride_tricks.sliding_window_view(joined, CHUNK)
+        return cls(every_chunk[starts], offsets_of(counts))
 
 
 class ByteNetwork(NamedTuple):
@@ -82,7 +83,7 @@ class ByteNetwork(NamedTuple):
     def gradient(self, texts: Sequence[bytes], labels: np.ndarray) -> ByteNetwork:
         """The gradient of the mean cross-entropy, in the shape of the weights."""
         chunks = Chunks.covering(texts)
-        places = np.concatenate([responses.argmax(axis=2).T for responses in self._responses(chunks)])
+        places = np.concatenate([some.argmax(axis=2).T for some in self._responses(chunks)])
         rows = np.arange(len(places))[:, None, None]
         strongest = chunks.data[rows, places[:, :, None] + np.arange(self.filters.shape[1])]
         embedded = self.embedding[strongest]

@@ -12,12 +12,16 @@ from tossup.llm.expressions import first_case, let
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elizabeth Emily
-        Emma Fatima Greta Isabel Jane Jennifer Jessica Julia Karen Katharina Linda Lucia Margaret Maria
-        Marie Mary Monika Nancy Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula""".split(),
-    ("Latin", "male"): """Ahmed Andrew Antonio Bob Carlos Charles Daniel David Diego François George
-        Hans Jacques James Javier John Joseph José Juan Jürgen Kevin Klaus Luis Matthew Michael Miguel
-        Mohammed Oliver Paul Peter Pierre Richard Robert Thomas William Wolfgang""".split(),
+    ("Latin", "female"): """
+        Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elizabeth Emily Emma Fatima Greta
+        Isabel Jane Jennifer Jessica Julia Karen Katharina Linda Lucia Margaret Maria Marie Mary
+        Monika Nancy Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula
+    """.split(),
+    ("Latin", "male"): """
+        Ahmed Andrew Antonio Bob Carlos Charles Daniel David Diego François George Hans Jacques
+        James Javier John Joseph José Juan Jürgen Kevin Klaus Luis Matthew Michael Miguel Mohammed
+        Oliver Paul Peter Pierre Richard Robert Thomas William Wolfgang
+    """.split(),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
     ("Greek", "female"): "Αγγελική Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
@@ -63,8 +67,8 @@ PERSON = (
 class Kind:
     """A kind of entity.
 
-    ``pattern`` matches a mention. Without what ``layout`` matches, and in lower case, the mention is
-    its identity. ``draw`` takes the identity, a keyed random function and the attempt's number.
+    ``pattern`` matches a mention. Without what ``layout`` matches, and in lower case, the mention
+    is its identity. ``draw`` takes the identity, a keyed random function and the attempt's number.
     """
 
     name: str
@@ -110,7 +114,9 @@ def _draw_card(identity: Column, random: Callable[[Column], Column], attempt: in
     """A number of the same network with a valid Luhn check digit."""
 
     def checked(body: Column) -> Column:
-        weighted = F.transform(_characters(F.reverse(body)), lambda d, i: d.cast("int") * (2 - i % 2))
+        weighted = F.transform(
+            _characters(F.reverse(body)), lambda d, i: d.cast("int") * (2 - i % 2)
+        )
         total = F.aggregate(weighted, F.lit(0), lambda t, d: t + F.when(d > 9, d - 9).otherwise(d))
         return F.concat(body, F.pmod(-total, F.lit(10)))
 
@@ -128,7 +134,7 @@ def _draw_iban(identity: Column, random: Callable[[Column], Column], attempt: in
             lambda character: F.conv(character, 36, 10).cast("int"),
         )
         rest = F.aggregate(
-            values, F.lit(0), lambda r, value: (r * F.when(value > 9, 100).otherwise(10) + value) % 97
+            values, F.lit(0), lambda r, v: (r * F.when(v > 9, 100).otherwise(10) + v) % 97
         )
         return F.concat(country, F.format_string("%02d", 98 - rest), account)
 
@@ -147,12 +153,13 @@ def _draw_address(identity: Column, random: Callable[[Column], Column], attempt:
 
 
 def _draw_given_name(identity: Column, random: Callable[[Column], Column], attempt: int) -> Column:
-    """The next name of the same script and gender in a keyed order, so no two names get the same."""
+    """The next name of the same script and gender in a keyed order, so no two get the same."""
     pools = [[name.lower() for name in names] for names in GIVEN_NAMES.values()]
     pool = first_case((identity.isin(names), F.lit(names)) for names in pools)
     shuffled = F.sort_array(F.transform(pool, lambda n: F.struct(random(n), n.alias("name"))))
     return let(
-        shuffled["name"], lambda names: names[_below(F.array_position(names, identity), F.size(names))]
+        shuffled["name"],
+        lambda names: names[_below(F.array_position(names, identity), F.size(names))],
     )
 
 
@@ -166,13 +173,12 @@ def _characters(text: Column) -> Column:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_DOMAIN_PART = r"[\p{L}\p{N}-]{1,63}"
 
 # Kinds that are recognized by their format alone. Where two match, the earlier one counts.
 FORMATS = (
     Kind(
         "email",
-        rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,253}}+@(?:{_DOMAIN_PART}\.){{1,8}}\p{{L}}{{2,24}}",
+        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,253}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
         _keeping(end=r"\.\p{L}+"),
     ),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}", _keeping(), "-"),

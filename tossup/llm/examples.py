@@ -13,8 +13,8 @@ def sample_examples(docs: DataFrame, labels: DataFrame, size: int, seed: int) ->
     """A random ``draw``, the ``text`` and the ``label`` of at most ``size`` distinct examples.
 
     ``labels`` has a ``doc_id`` and a ``label``; rows that lack either are left out. The labels are
-    sampled first, so only ``size`` of them are broadcast and the corpus is not shuffled. A null text
-    is empty, and of several texts under one id the least is taken.
+    sampled first, so only ``size`` of them are broadcast and the corpus is not shuffled. A null
+    text is empty, and of several texts under one id the least is taken.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).dropna().distinct()
     drawn = known.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "label"))

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tossup.functions.names import quoted
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 # The column that `row_key` gives.
@@ -53,7 +55,7 @@ def first_case(cases: Iterable[tuple[Column, Column | str]]) -> Column:
 
 def whole_row(df: DataFrame) -> Column:
     """All columns as one struct named ``row``, where working columns cannot clash with them."""
-    return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in df.columns)).alias("row")
+    return F.struct(*map(quoted, df.columns)).alias("row")
 
 
 def row_key() -> Column:

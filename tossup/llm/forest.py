@@ -29,7 +29,9 @@ def fit_forest(
 ) -> Forest:
     """Fit a forest to rows with the features and a ``label``, of which both 0 and 1 must occur."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, minInstancesPerNode=2, seed=seed)
+    learner = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=depth, minInstancesPerNode=2, seed=seed
+    )
     # PySpark shows the nodes of a fitted model only in its saved form.
     path = scratch_folder(examples.sparkSession)
     learner.fit(vectors).write().save(path)
@@ -40,7 +42,8 @@ def fit_forest(
         node = nodes[tree, place]
         if node.leftChild < 0:
             return f"{node.impurityStats[1] / sum(node.impurityStats)!r}D"
-        test = f"`{features[node.split.featureIndex]}` <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-        return f"if({test}, {expression(tree, node.leftChild)}, {expression(tree, node.rightChild)})"
+        feature, limit = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
+        below, above = expression(tree, node.leftChild), expression(tree, node.rightChild)
+        return f"if(`{feature}` <= {limit!r}D, {below}, {above})"
 
     return Forest([expression(tree, 0) for tree in range(n_trees)])

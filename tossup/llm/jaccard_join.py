@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tossup.llm.batches import text_slices
@@ -30,15 +30,16 @@ _BUCKET = ["band", "hash"]
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """Links documents whose sets of ``n``-word sequences have a similarity of ``threshold`` or more.
+    """Links documents whose sets of word ``n``-grams have a similarity of ``threshold`` or more.
 
-    A pair right at the threshold is found with probability ``recall``, and closer pairs more surely.
-    No pair below it is ever linked. A block holds about ``block_texts`` texts or ``block_bytes``
-    bytes, whichever is less; both only size the work.
+    A pair right at the threshold is found with probability ``recall``, and closer pairs more
+    surely. No pair below it is ever linked. A block holds about ``block_texts`` texts or
+    ``block_bytes`` bytes, whichever is less; both only size the work.
 
-    Input needs ``doc_id`` and ``text``. Words are separated by ASCII white space and compared as they
-    are written. A text of fewer than ``n`` words is a single n-gram, so null, empty and blank texts
-    are copies of each other. Every row is a document, also a repeated row or one with a null id.
+    Input needs ``doc_id`` and ``text``. Words are separated by ASCII white space and compared as
+    they are written. A text of fewer than ``n`` words is a single n-gram, so null, empty and blank
+    texts are copies of each other. Every row is a document, also a repeated row or one with a null
+    id.
     """
 
     n: int = 5
@@ -88,7 +89,7 @@ class JaccardJoin:
         return found.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
 
     def _nodes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The key of every row, and for each distinct text its least key, copies and band hashes."""
+        """The key of every row, and per distinct text its least key, copies and band hashes."""
         banding = Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +128,8 @@ class JaccardJoin:
             .agg(F.collect_list(F.struct(*_BUCKET, "blocks")).alias("buckets"))
         )
         texts = docs.select(row_key(), text_or_empty().alias("text"))
-        candidates = texts.join(materialize(nodes.join(seats, "node")), "key").dropDuplicates(["key"])
+        seated_nodes = materialize(nodes.join(seats, "node"))
+        candidates = texts.join(seated_nodes, "key").dropDuplicates(["key"])
         seated = candidates.select(
             "node", "key.doc_id", "copies", "hashes", "text", F.inline("buckets")
         ).select(
@@ -139,7 +141,7 @@ class JaccardJoin:
         return seated.withColumns(tile).groupBy(*_BUCKET, *tile)
 
     def _links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The linked pairs that this tile answers for, as two arrays of places and the similarity."""
+        """The linked pairs that this tile answers for: two arrays of places, and similarities."""
         block = tile["block"].to_numpy()
         band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)

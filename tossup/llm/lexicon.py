@@ -15,7 +15,8 @@ import numpy as np
 
 # Cyrillic and Greek letters that look like Latin ones, and digits that are typed for letters.
 _LOOK_ALIKES = {
-    **dict(zip("аАвВеЕкКмМнНоОрРсСтТуУхХіІјЈѕЅԁһӏԝ", "aabbeekkmmhhooppccttyyxxiijjssdhlw", strict=True)),
+    **dict(zip("аАвВеЕкКмМнНоОрРсС", "aabbeekkmmhhooppcc", strict=True)),
+    **dict(zip("тТуУхХіІјЈѕЅԁһӏԝ", "ttyyxxiijjssdhlw", strict=True)),
     **dict(zip("αΑΒεΕΖΗιΙκΚΜΝνοΟρΡτΤυΥΧıɡ", "aabeezhiikkmnvooppttuyxig", strict=True)),
     **dict(zip("01345789", "oieastbg", strict=True)),
 }
@@ -38,7 +39,8 @@ class Lexicon:
 # Common English abuse. Words that also have a harmless sense weigh less.
 ENGLISH_ABUSE = Lexicon(
     weights={
-        **dict.fromkeys(["kill yourself", "go to hell", "piece of shit", "fuck*", "asshole*"], 20.0),
+        **dict.fromkeys(["asshole*", "fuck*"], 20.0),
+        **dict.fromkeys(["go to hell", "kill yourself", "piece of shit"], 20.0),
         **dict.fromkeys(["bastard*", "bitch*", "cretin*", "dumbass*", "idiot*", "imbecil*"], 12.0),
         **dict.fromkeys(["loser", "losers", "moron*", "scum", "scumbag*", "stupid"], 12.0),
         **dict.fromkeys(["clown", "disgusting", "dumb", "filth", "hate you", "jerk"], 6.0),
@@ -46,7 +48,8 @@ ENGLISH_ABUSE = Lexicon(
     },
     exceptions=(
         *["circus clown", "clown fish", "dumb luck", "idiot proof", "jerk chicken", "knee jerk"],
-        *["pathetic fallacy", "pond scum", "soap scum", "out the trash", "trash bag*", "trash can*"],
+        *["out the trash", "pathetic fallacy", "pond scum", "soap scum"],
+        *["trash bag*", "trash can*"],
     ),
 )
 
@@ -54,8 +57,8 @@ ENGLISH_ABUSE = Lexicon(
 def length_scale(n_words: np.ndarray) -> np.ndarray:
     """What a text's summed weights are divided by.
 
-    It grows as the root of the length: a stray word fades in a long text, but abuse cannot be hidden
-    by padding it.
+    It grows as the root of the length: a stray word fades in a long text, but abuse cannot be
+    hidden by padding it.
     """
     return np.sqrt(1 + n_words / 100)
 

@@ -60,7 +60,7 @@ def band_hashes(texts: pa.Array, n: int, banding: Banding, seed: int) -> np.ndar
 
 
 def jaccard_matrix(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of the texts at places ``left`` to those at ``right``, with no hashing."""
+    """The exact similarity of the texts at places ``left`` to those at ``right``, unhashed."""
     words, codes, starts, offsets = _gram_layout(texts, n)
     grams, kinds = np.zeros(len(starts), np.int64), 1
     for place in range(n):

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by systematic sampling, in built-in functions only.
 
 A source's documents are laid end to end, each as long as its expected number of copies. The line is
-shifted by one random offset, and a document is taken once for every integer that it covers. Documents
-stand in order of size, so the words taken miss the target by about one document at most.
+shifted by one random offset, and a document is taken once for every integer that it covers.
+Documents stand in order of size, so the words taken miss the target by about one document at most.
 
 The prefix sum has three levels (size bands of a source, slices of a band, documents of a slice), so
 a source of any size, or a group of equal copies, is spread over many tasks.
@@ -40,7 +40,7 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> W
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weigher:
-    """Deal out the weights in turn to the sources in code point order, with the null source last."""
+    """Deal out the weights in turn to the sources in code point order, the null source last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
         order = F.asc_nulls_last("source")
@@ -65,10 +65,10 @@ def plan_mix(
 ) -> DataFrame:
     """How often the mix takes each row: ``row``, ``size``, ``source_size``, ``target``, ``copies``.
 
-    Sizes are in words. The sources share ``budget`` times the size of the corpus by weight. No target
-    exceeds ``max_epochs`` times its source, and what that cuts off is shared again among the others.
-    A row's copies are ``target / source_size``, rounded up or down. The same ``seed`` gives the same
-    mix however the input is partitioned.
+    Sizes are in words. The sources share ``budget`` times the size of the corpus by weight. No
+    target exceeds ``max_epochs`` times its source, and what that cuts off is shared again among the
+    others. A row's copies are ``target / source_size``, rounded up or down. The same ``seed`` gives
+    the same mix however the input is partitioned.
 
     ``row`` is the input row as a struct, so any further columns are safe. Null is a source like any
     other. A null or empty text has size 0, and a source without words gets nothing. Repeated rows

@@ -25,8 +25,9 @@ _SEQUENCES_PER_GROUP = 1 << 24
 def pack(pieces: DataFrame, capacity: int, group_size: int = 8192, seed: int = 0) -> DataFrame:
     """The rows of ``pieces``, which have a ``length``, with a ``sequence_id`` and an ``offset``.
 
-    A sequence's pieces follow each other without gaps from offset 0, up to ``capacity`` at most. Ids
-    are unique but not consecutive. A task holds one group, of about ``group_size`` rows, at a time.
+    A sequence's pieces follow each other without gaps from offset 0, up to ``capacity`` at most.
+    Ids are unique but not consecutive. A task holds one group, of about ``group_size`` rows, at a
+    time.
 
     Every row is placed once. Repeated rows are dealt out independently, so copies of a document
     neither crowd one group nor seek each other out, and ties in length are broken at random. Other

@@ -40,7 +40,7 @@ STOP_WORDS = frozenset(
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes if ``count / per`` lies in ``[low, high]``; without ``per``, if ``count`` does.
+    """A document passes if ``count / per``, or without ``per`` its count, lies in ``[low, high]``.
 
     ``count`` and ``per`` name columns of `apply_rules`. A ratio over nothing is 0. Documents with
     fewer than ``from_words`` words always pass, for measures that say little about short texts.
@@ -85,9 +85,9 @@ def apply_rules(
     """One row per row of ``docs``: ``doc_id``, the counts, ``failed_rules`` and ``kept``.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_letter_words``,
-    ``n_stop_words``, ``n_echo_words`` (equal to the word before), ``n_repeat_words`` (in a window of
-    five words that the text holds twice), ``n_lines`` (with a word), ``n_dup_lines`` (equal to an
-    earlier one), ``n_bullet_lines`` and ``n_ellipsis_lines``.
+    ``n_stop_words``, ``n_echo_words`` (equal to the word before), ``n_repeat_words`` (in a window
+    of five words that the text holds twice), ``n_lines`` (with a word), ``n_dup_lines`` (equal to
+    an earlier one), ``n_bullet_lines`` and ``n_ellipsis_lines``.
 
     A null text is an empty one, with all counts 0. Texts are measured whole, however long. Repeated
     rows and null ids are judged like any other row, and further columns are ignored.
@@ -180,5 +180,7 @@ def _repeated_places(values: Column) -> Column:
 
 def _words_covered(starts: Column) -> Column:
     """The words under the windows at some ordered starts: each adds those past the one before."""
-    added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+    added = F.transform(
+        starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
+    )
     return F.aggregate(added, F.lit(0), lambda total, words: total + words)

@@ -26,16 +26,21 @@ from tossup.sources.scratch import materialize_with
 CONTEXT_CHARS = 40
 
 # Words that identifiers and placeholders are made of, and generated secrets are not.
-DICTIONARY = """access account add admin api app auth base bucket build cache change class client cloud
-    code config connect content create data database default demo dev dummy enter env environ error event
-    example factory fake file foo from get handler here host http index input insert internal item key
-    list load local login manager model name new none null object pass password path placeholder private
-    prod project public read redacted replace request response sample secret server service session set
-    settings string table temp test the this todo token type update user value version xxx your""".split()
-# Words that stand beside real credentials, and words that stand beside things that only look like them.
+DICTIONARY = """
+    access account add admin api app auth base bucket build cache change class client cloud code
+    config connect content create data database default demo dev dummy enter env environ error event
+    example factory fake file foo from get handler here host http index input insert internal item
+    key list load local login manager model name new none null object pass password path placeholder
+    private prod project public read redacted replace request response sample secret server service
+    session set settings string table temp test the this todo token type update user value version
+    xxx your
+""".split()
+# Words that stand beside real credentials, and words that stand beside their look-alikes.
 ALARMING_WORDS = "access api auth bearer credential key login pass private pwd secret token".split()
-CALMING_WORDS = """checksum commit digest dummy etag example fake hash integrity md5 placeholder revision
-    sample sha trace uuid version""".split()
+CALMING_WORDS = """
+    checksum commit digest dummy etag example fake hash integrity md5 placeholder revision sample
+    sha trace uuid version
+""".split()
 # Parts of paths where credentials are kept, and of paths where they are only shown.
 ALARMING_PATHS = "conf credential deploy env prod secret settings".split()
 CALMING_PATHS = "doc example fixture lock mock readme sample test vendor".split()
@@ -43,10 +48,13 @@ CALMING_PATHS = "doc example fixture lock mock readme sample test vendor".split(
 _NAMES = "password|passwd|pwd|secret|token|key|credentials?"
 # Each rule is what leads up to a value, and the value. Where two match, the earlier one counts.
 _RULES = {
-    "private_key": (r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+", r"[A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=]"),
+    "private_key": (
+        r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+", r"[A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=]"
+    ),
     "provider_key": (
         "",
-        r"(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza)"
+        r"(?:AKIA|ASIA)[A-Z0-9]{16}\b"
+        r"|(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza)"
         r"[\w-]{16,}|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}",
     ),
     "url_password": (r"[a-z]{2,12}://[^\s:/@]{1,64}:", r"[^\s/@]{4,256}(?=@)"),
@@ -62,10 +70,10 @@ _CANDIDATE = "(?<![A-Za-z0-9])(?:" + "|".join(f"{a}(?:{b})" for a, b in _RULES.v
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate in rows of ``doc_id``, ``path`` and ``text``; nothing else is read.
 
-    The columns are ``doc_id``, ``path``, ``rule``, ``start`` (code points before it), ``value``, and
-    the text just ``before`` and ``after`` it, up to the neighboring candidates. Texts are searched
-    whole, and null or empty ones give no row. Repeated rows give their candidates twice, and a null id
-    or path stays null.
+    The columns are ``doc_id``, ``path``, ``rule``, ``start`` (code points before it), ``value``,
+    and the text just ``before`` and ``after`` it, up to the neighboring candidates. Texts are
+    searched whole, and null or empty ones give no row. Repeated rows give their candidates twice,
+    and a null id or path stays null.
     """
     text, found = text_or_empty(), F.col("found")
     cut = F.struct(F.col("matches"), F.split(text, _CANDIDATE, -1).alias("gaps"))
@@ -89,10 +97,13 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     followed = F.concat(found, "after")
     rule = first_case((followed.rlike(f"^{a}(?:{b})"), name) for name, (a, b) in _RULES.items())
     lead = first_case(
-        (F.col("rule") == name, F.regexp_extract(found, f"^{a}", 0)) for name, (a, _) in _RULES.items()
+        (F.col("rule") == name, F.regexp_extract(found, f"^{a}", 0))
+        for name, (a, _) in _RULES.items()
     )
     # As a generator, the search runs once, and texts without a candidate go no further.
-    nonempty = F.explode(F.filter(F.array(matches(text, _CANDIDATE)), lambda all: F.size(all) > 0))
+    nonempty = F.explode(
+        F.filter(F.array(matches(text, _CANDIDATE)), lambda some: F.size(some) > 0)
+    )
     return (
         docs.select("doc_id", "path", "text", nonempty.alias("matches"))
         .select("doc_id", "path", F.inline_outer(let(cut, placed)))
@@ -111,9 +122,13 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 
 def fit_secret_filter(
-    findings: DataFrame, max_examples: int = 20_000, n_trees: int = 24, depth: int = 8, seed: int = 0
+    findings: DataFrame,
+    max_examples: int = 20_000,
+    n_trees: int = 24,
+    depth: int = 8,
+    seed: int = 0,
 ) -> Forest:
-    """Fit the forest to rows like those of `find_candidates`, with a ``label``: 1 for a real secret.
+    """Fit the forest to rows like those of `find_candidates`, whose ``label`` is 1 if it is real.
 
     Fitting uses a random sample of at most ``max_examples`` distinct labelled findings. If they all
     have the same label, so will every candidate; without any, every candidate counts as real.
@@ -121,9 +136,9 @@ def fit_secret_filter(
     draw = F.xxhash64(F.lit(seed), "path", "value", "before", "after", "label").alias("draw")
     labelled = findings.where(F.col("label").isNotNull())
     distinct = labelled.select(draw, "path", "rule", "value", "before", "after", "label").distinct()
-    features = _features()
+    drawn, features = distinct.orderBy("draw").limit(max_examples), _features()
     sample, seen = materialize_with(
-        distinct.orderBy("draw").limit(max_examples).withColumns(features).select(*features, "label"),
+        drawn.withColumns(features).select(*features, "label"),
         F.avg("label").alias("share"),
     )
     if seen["share"] in (None, 0, 1):
@@ -134,7 +149,9 @@ def fit_secret_filter(
 def judge_candidates(candidates: DataFrame, forest: Forest, threshold: float = 0.5) -> DataFrame:
     """The rows of `find_candidates` with the forest's ``score`` and the verdict ``is_secret``."""
     scored = candidates.withColumns(_features()).withColumn("score", forest.probability())
-    return scored.select(*candidates.columns, "score", (F.col("score") >= threshold).alias("is_secret"))
+    return scored.select(
+        *candidates.columns, "score", (F.col("score") >= threshold).alias("is_secret")
+    )
 
 
 def _features() -> dict[str, Column]:
@@ -173,4 +190,5 @@ def _running_totals(values: Column) -> Column:
         back = F.pow(2, step).cast("int")
         return F.transform(totals, lambda t, i: t + F.coalesce(F.get(totals, i - back), F.lit(0)))
 
-    return let(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(v)))), v, add_earlier))
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
+    return F.aggregate(steps, values, add_earlier)

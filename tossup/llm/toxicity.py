@@ -115,7 +115,9 @@ def _leaning_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[st
                 pairs = np.sort((held * len(batch) + holder)[held >= 0])
                 held, text = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(batch))
                 toxic = np.bincount(held, batch["label"].to_numpy()[text]).astype(np.int64)
-                yield pa.record_batch({"term": terms.dictionary, "texts": np.bincount(held), "toxic": toxic})
+                yield pa.record_batch(
+                    {"term": terms.dictionary, "texts": np.bincount(held), "toxic": toxic}
+                )
 
     counts = sample.mapInArrow(count_texts, "term string, texts long, toxic long").groupBy("term")
     counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))

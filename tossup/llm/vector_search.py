@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, pruned with segment means and deviations.
 
-If two vectors are cut into the same segments of ``l`` components, their squared distance is at least
-the sum over segments of ``l * ((mean_q - mean_x)² + (deviation_q - deviation_x)²)`` (Hwang, Han and
-Ahn, "A Fast Nearest Neighbor Search Algorithm by Nonlinear Embedding", 2012). As an inner product is
-``(|q|² + |x|² - distance²) / 2``, that also bounds the score from above. Candidates are tested with
-few long segments first and then with ever shorter ones, and only the survivors are scored exactly.
+If two vectors are cut into the same segments of ``l`` components, their squared distance is at
+least the sum over segments of ``l * ((mean_q - mean_x)² + (deviation_q - deviation_x)²)`` (Hwang,
+Han and Ahn, "A Fast Nearest Neighbor Search Algorithm by Nonlinear Embedding", 2012). As an inner
+product is ``(|q|² + |x|² - distance²) / 2``, that also bounds the score from above. Candidates are
+tested with few long segments first and then with ever shorter ones, and only the survivors are
+scored exactly.
 
 Queries and candidates are both dealt into blocks of bounded size. A task searches one block of
 candidates for one block of queries, and Spark merges the blocks' best k.
@@ -48,10 +49,11 @@ def top_inner_products(
     """For each query, its ``k`` best candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an integer ``vector``; further columns are ignored. Ties go to
-    the smaller id, and no row with a query's own id is its candidate. Rows take no part if their id,
-    their vector or one of its components is null. A shorter vector counts as filled up with zeros,
-    so an empty one scores 0. A repeated query is answered twice, and a repeated candidate can take
-    two ranks. Scores beyond 64 bits stop at that range. The block sizes only size the work.
+    the smaller id, and no row with a query's own id is its candidate. Rows take no part if their
+    id, their vector or one of its components is null. A shorter vector counts as filled up with
+    zeros, so an empty one scores 0. A repeated query is answered twice, and a repeated candidate
+    can take two ranks. Scores beyond 64 bits stop at that range. The block sizes only size the
+    work.
     """
     (queries, query_blocks), (candidates, candidate_blocks) = (
         _dealt(queries, query_block),
@@ -124,7 +126,8 @@ class Summaries:
             some = slice(start, start + _PAIRS_AT_ONCE)
             left, right = self.vectors[rows[some]], other.vectors[other_rows[some]]
             if may_overflow:
-                scores[some] = (left.astype(object) * right).sum(axis=1).clip(limits.min, limits.max)
+                unbounded = (left.astype(object) * right).sum(axis=1)
+                scores[some] = unbounded.clip(limits.min, limits.max)
             else:
                 scores[some] = np.einsum("ij,ij->i", left, right)
         return scores
@@ -133,7 +136,9 @@ class Summaries:
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not (len(queries) and len(candidates)):
         return _RESULT.empty_table()
-    width = max(1, *(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (queries, candidates)))
+    width = max(
+        1, *(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (queries, candidates))
+    )
     asked, offered = (Summaries(_matrix(table["vector"], width)) for table in (queries, candidates))
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
 
