@@ -25,7 +25,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of exact copies, near copies or repeated rows."""
+    """Keep the row with the least id of each group of exact copies, near copies or repeats."""
     return JaccardJoin().keep_one(docs)
 
 
@@ -40,7 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows so that each source, the null one too, gets its share of the words."""
+    """Repeat or leave out rows so that each source, the null one too, gets its share of words."""
     return repeat_rows(mix_plan(docs))
 
 
