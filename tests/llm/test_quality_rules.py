@@ -41,6 +41,12 @@ def test_counts_equal_brute_force_on_repetitive_and_odd_texts(table):
     assert_same_rows(found, [(doc_id, *plain_counts(text)) for doc_id, text, _ in rows])
 
 
+def test_a_text_of_half_a_million_words_with_one_repeat(table):
+    text = "a b c d e\n" + "\n".join(map(str, range(500_000))) + "\na b c d e"
+    found = apply_rules(table(DOCUMENTS, [(1, text, "s")]))
+    assert rows_of(found.select("n_words", "n_dup_lines", "n_repeat_words")) == [(500_010, 1, 10)]
+
+
 def test_each_rule_catches_its_own_kind_of_junk(table):
     # Texts spoiled on purpose, each in one way.
     words = prose(120, 1).split()

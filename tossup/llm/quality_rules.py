@@ -155,8 +155,12 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
         return F.transform(starts, of_window)
 
+    def window_text(start: Column) -> Column:
+        # Spark's slice would copy the whole array for every window.
+        return F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW)))
+
     hashed = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
-    windows = F.transform(starts, lambda i: F.array_join(F.slice(words, i + 1, REPEAT_WINDOW), " "))
+    windows = F.transform(starts, window_text)
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(hashed)) == n_windows, 0)

@@ -78,7 +78,7 @@ def top_inner_products(
 
 
 def _dealt(rows: DataFrame, block_size: int) -> tuple[DataFrame, int]:
-    """The usable rows, each with a stored ``number`` and a random ``block``, and how many blocks."""
+    """The usable rows, each with a stored ``number`` and a ``block``, and how many blocks."""
     usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     numbered, seen = materialize_with(
         usable.select(
