@@ -48,15 +48,15 @@ def token_pieces(
     A null or empty text gives one piece with just ``end_id``, and a long one gives many. Repeated
     rows each get their own pieces, null ids are kept, and further columns are ignored.
     """
-    encoder = _TextEncoder(Tokenizer.from_str(Path(tokenizer_file).read_text("utf-8")))
-    by_word = _WordEncoder(encoder, cached_words)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        by_word if cached_words and by_word.is_faithful() else encoder
-    )
+    definition = Path(tokenizer_file).read_text("utf-8")
+    # A worker keeps a broadcast between tasks, and with it the encoder that its first task builds.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _encoder(shared.value["definition"], cached_words)
         for batch in text_slices(batches, _SLICE_BYTES):
-            ids, offsets = shared.value.encode(batch["text"])
+            ids, offsets = shared.value["encoder"].encode(batch["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, max_length)
 
@@ -64,6 +64,12 @@ def token_pieces(
     return texts.mapInArrow(cut, _PIECES)
 
 
+def _encoder(definition: str, cached_words: int) -> _TextEncoder | _WordEncoder:
+    whole = _TextEncoder(Tokenizer.from_str(definition))
+    by_word = _WordEncoder(whole, cached_words)
+    return by_word if cached_words and by_word.is_faithful() else whole
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_length: int
 ) -> pa.RecordBatch:
@@ -106,7 +112,7 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Encodes each distinct word once. As a broadcast, its memory lasts as long as its worker.
+    """Encodes each distinct word once, and starts afresh when its memory is full.
 
     A word of Latin-1 letters with marks at its end is remembered as those two parts, in lower case,
     and new letters go straight to the tokenizer's model. Any other word takes the whole way.
