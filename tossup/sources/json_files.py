@@ -1,20 +1,28 @@
-"""Reading market documents, one JSON object per file, entirely inside the JVM."""
+"""Reading documents of one JSON object per file, entirely inside the JVM.
+
+A document is parsed level by level against declared schemas, so one bad entry spoils nothing else
+and no value has a size limit. A file must fit in memory; one that does not fails the job.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tossup.sources.landing import read_files
 from tossup.sources.parsed import FILE, ROW, accepted_rows
-from tossup.sources.schemas import PRICE_FIELDS, markets_type
-
-# Spark stops reading JSON after the first value. Wrapping the text in an array, with this value
-# behind it, shows whether the file really ended there.
-_END = "end of file"
+from tossup.sources.schemas import PRICE_FIELDS
 
-# Leaves stay untyped until they are picked, so that one bad price spoils nothing else.
-_MARKETS = markets_type("variant", "variant", "variant")
+# Spark reads any JSON value as text, where the string "0.5" would look like the number. So every
+# string, keys included, first gets this mark in front.
+_MARK = "_"
+_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 
 class MarketLayout:
@@ -29,62 +37,88 @@ class MarketLayout:
     def parse(self, files: DataFrame) -> DataFrame:
         """Turn files, each an identifier and ``content``, into `tossup.sources.parsed` lines."""
         identifier = files.columns[0]
-        prices = [
-            _number(f"contract.{field}", "double", name) for name, field in PRICE_FIELDS.items()
-        ]
+        markets = F.col(f"document.{_MARK}markets")
+        reason = F.coalesce("_reason", F.when(markets.isNull(), "no array of markets"))
+        # An empty entry in front of the markets becomes the file's verdict.
+        entries = F.concat(F.array(F.lit(None)), F.coalesce(markets, F.array()))
+        market = _object("entry", f"{_texts('id', 'name')}, {_MARK}contracts array<string>")
+        contracts = F.posexplode_outer(f"market.{_MARK}contracts").alias("contract_pos", "entry")
         return (
-            _documents(files)
-            # An empty entry in front of the markets becomes the file's verdict.
-            .selectExpr(
+            _documents(files, f"{_MARK}markets array<string>")
+            .select(identifier, reason.alias("_reason"), entries.alias("entries"))
+            .select(identifier, "_reason", F.posexplode_outer("entries").alias("place", "entry"))
+            .select(identifier, "_reason", "place", market.alias("market"))
+            .select(identifier, "_reason", "place", *_identity("market"), "market")
+            .select("*", contracts)
+            .where("place = 0 OR startswith(entry, '{')")
+            .withColumn("contract", _object("entry", _texts("id", "name", *PRICE_FIELDS.values())))
+            .select(
                 identifier,
+                F.expr(f"if(place = 0, '{FILE}', '{ROW}') AS _kind"),
                 "_reason",
-                "posexplode(concat(array(NULL), coalesce(markets, array()))) AS (place, market)",
-            )
-            .selectExpr("*", "posexplode_outer(market.contracts) AS (contract_pos, contract)")
-            .where("place = 0 OR contract IS NOT NULL")
-            .selectExpr(
-                identifier,
-                f"if(place = 0, '{FILE}', '{ROW}') AS _kind",
-                "_reason",
-                "CAST(NULL AS bigint) AS _record",
-                "CAST(NULL AS array<string>) AS _fields",
-                "place - 1 AS market_pos",
+                F.expr("CAST(NULL AS bigint) AS _record"),
+                F.expr("CAST(NULL AS array<string>) AS _fields"),
+                F.expr("place - 1 AS market_pos"),
                 "contract_pos",
-                _number("market.id", "bigint", "market_id"),
-                "try_cast(market.name AS string) AS market_name",
-                _number("contract.id", "bigint", "contract_id"),
-                "try_cast(contract.name AS string) AS contract_name",
-                *prices,
+                "market_id",
+                "market_name",
+                *_identity("contract"),
+                *(
+                    F.col(f"contract.{_MARK}{field}").try_cast("double").alias(name)
+                    for name, field in PRICE_FIELDS.items()
+                ),
             )
         )
 
 
-def scan_json_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The contracts of all readable market documents at a path, with each row's ``path``."""
-    return accepted_rows(MarketLayout().parse(read_files(spark, path)))
+def scan_json_feed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The readable documents at a path, with each row's ``path``.
+
+    With a ``schema``, such as ``"id bigint, tags array<string>"``, each document gives one row of
+    those fields. Without one they are market documents, and each contract gives a row.
+    """
+    files = read_files(spark, path)
+    if schema is None:
+        return accepted_rows(MarketLayout().parse(files))
+    readable = _documents(files, "unused string").where("_reason IS NULL")
+    return readable.select("path", F.inline(F.array(F.from_json("text", schema, _STRICT_JSON))))
+
 
+def _documents(files: DataFrame, fields: str) -> DataFrame:
+    """Add each file's ``text``, and its ``document`` of marked fields or a ``_reason`` against it.
 
-def _documents(files: DataFrame) -> DataFrame:
-    """Add each file's ``markets``, or else the ``_reason`` why it has none."""
+    Spark stops reading after the first JSON value. So the text is wrapped in an array, before an
+    object whose key lacks the mark and therefore cannot come from the file.
+    """
     text = F.ltrim(F.expr("try_validate_utf8(string(content))"), F.lit("\N{BYTE ORDER MARK}"))
-    markets = f"try_variant_get(wrapped, '$[0].markets', '{_MARKETS}')"
+    marked = F.regexp_replace("text", _STRING, f'"{_MARK}$1')
+    wrapped = F.concat(F.lit("["), marked, F.lit(',{"ended": true}]'))
+    values = F.from_json(wrapped, f"array<struct<{fields}, ended boolean>>", _STRICT_JSON)
     return (
         files.withColumn("text", text)
-        .selectExpr("*", f"""try_parse_json(concat('[', text, ',"{_END}"]')) AS wrapped""")
-        .selectExpr(
-            "*",
-            f"try_variant_get(wrapped, '$[1]', 'string') <=> '{_END}' AS is_whole",
-            f"if(is_whole, {markets}, NULL) AS markets",
-        )
+        .withColumn("values", values)
         .selectExpr(
             "*",
+            "coalesce(size(values) = 2 AND get(values, 1).ended, false) AS is_whole",
+            "if(is_whole, get(values, 0), NULL) AS document",
             """CASE WHEN text IS NULL THEN 'not UTF-8'
-                    WHEN NOT is_whole THEN 'not one JSON value'
-                    WHEN markets IS NULL THEN 'no array of markets' END AS _reason""",
+                    WHEN NOT is_whole THEN 'not one JSON object' END AS _reason""",
         )
     )
 
 
-def _number(variant: str, kind: str, name: str) -> str:
-    """Going through JSON text keeps quoted strings and booleans from passing as numbers."""
-    return f"try_cast(to_json({variant}) AS {kind}) AS {name}"
+def _object(entry: str, fields: str) -> Column:
+    return F.from_json(F.when(F.col(entry).startswith("{"), F.col(entry)), fields, _STRICT_JSON)
+
+
+def _texts(*names: str) -> str:
+    return ", ".join(f"{_MARK}{name} string" for name in names)
+
+
+def _identity(entry: str) -> list[Column]:
+    name = F.col(f"{entry}.{_MARK}name")
+    unmarked = F.when(name.startswith(_MARK), F.substr(name, F.lit(len(_MARK) + 1))).otherwise(name)
+    return [
+        F.col(f"{entry}.{_MARK}id").try_cast("bigint").alias(f"{entry}_id"),
+        unmarked.alias(f"{entry}_name"),
+    ]
