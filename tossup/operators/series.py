@@ -11,8 +11,9 @@ Times must not be null. The width of the slices never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -96,19 +97,33 @@ def asof_join(
     """Give each probe its series' latest observation at or before it, within ``tolerance``.
 
     Probes without one stay, with nulls. Observed times are unique in a series.
+
+    Most probes of a busy series find their match in their own slice. The others meet the closing
+    rows of all slices in their span of time and the one before, where a span covers the tolerance.
     """
-    carried = [name for name in observations.columns if name not in keys]
-    matched = _accumulate(
+    match = F.struct(*(name for name in observations.columns if name not in keys)).alias("_match")
+    events = _events(
         probes.withColumn("_time", F.col(probe_time)),
-        observations.select(
-            *keys, F.col(observed_time).alias("_time"), F.struct(*carried).alias("_match")
-        ),
-        keys,
-        aggregate=lambda name: F.last(name, ignorenulls=True),
-        combine=F.coalesce,
-        same_time_counts=True,
-        width=width,
+        observations.select(*keys, F.col(observed_time).alias("_time"), match),
+        width,
+    )
+    latest = F.last("_match", ignorenulls=True)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy("_time", "_probe")
+    local = events.withColumns(
+        {
+            "_match": latest.over(_so_far(in_slice)),
+            "_closes": F.lead("_slice").over(in_slice).isNull(),
+        }
     )
+
+    span = F.floor(F.col("_slice") / max(ceil(tolerance / width), 1))
+    copies = local.where("_probe OR _closes").withColumn(
+        "_later", F.explode(F.expr("if(_closes AND _match IS NOT NULL, array(0, 1), array(0))"))
+    )
+    edges = _gather_edges(copies, F.expr("_closes OR _match IS NULL"))
+    across = Window.partitionBy(*keys, "_apart", span + F.col("_later")).orderBy("_time", "_probe")
+    matched = edges.withColumn("_match", latest.over(_so_far(across)))
+    matched = matched.where("_probe AND _later = 0")
     is_recent = F.col("_match")[observed_time] >= F.col(probe_time) - interval(tolerance)
     recent = matched.withColumn("_match", F.when(is_recent, F.col("_match")))
     return recent.select(*probes.columns, "_match.*")
@@ -124,18 +139,45 @@ def totals_before(
 ) -> DataFrame:
     """Give each probe the sums of the observations' other columns strictly before its time.
 
-    The difference of two such totals is the sum over a range of time, found without ever pairing
-    a probe with the observations in its range.
+    The difference of two such totals is the sum over a range of time, found without ever pairing a
+    probe with the observations in its range. Each slice starts from a row that carries in the sums
+    of all earlier slices.
     """
-    return _accumulate(
+    names = [name for name in observations.columns if name not in (*keys, observed_time)]
+    events = _events(
         probes.withColumn("_time", F.col(probe_time)),
         observations.withColumnRenamed(observed_time, "_time"),
-        keys,
-        aggregate=F.sum,
-        combine=lambda local, earlier: F.zeroifnull(local) + F.zeroifnull(earlier),
-        same_time_counts=False,
-        width=width,
-    ).drop("_time")
+        width,
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_whole_slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        events.groupBy(F.col("_slice").alias("_whole_slice"), *keys)
+        .agg(F.max("_probe").alias("_is_probed"), *(F.sum(name).alias(name) for name in names))
+        .withColumns({name: F.sum(name).over(earlier) for name in names})
+        .where("_is_probed")
+        .withColumnRenamed("_whole_slice", "_slice")
+    )
+    in_slice = _so_far(Window.partitionBy("_slice", *keys).orderBy("_time", F.desc("_probe")))
+    return (
+        union_by_name([events, carried])
+        .withColumns({name: F.zeroifnull(F.sum(name).over(in_slice)) for name in names})
+        .where("_probe")
+        .select(*probes.columns, *names)
+    )
+
+
+def _events(probes: DataFrame, observations: DataFrame, width: timedelta) -> DataFrame:
+    """Both tables, each with a ``_time``, as one in slices."""
+    kinds = [
+        probes.withColumn("_probe", F.lit(True)),
+        observations.withColumn("_probe", F.lit(False)),
+    ]
+    return _sliced(union_by_name(kinds), "_time", width)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _sliced(df: DataFrame, time: str, width: timedelta) -> DataFrame:
@@ -172,10 +214,9 @@ def _merge_runs(
     parts: DataFrame, partition: Sequence[str], window: WindowSpec, continues: Column
 ) -> DataFrame:
     """Fuse each part with the one before it where it ``continues``; needs no further shuffle."""
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         parts.withColumn("_starts", ~continues)
-        .withColumn("_run", F.count_if("_starts").over(so_far))
+        .withColumn("_run", F.count_if("_starts").over(_so_far(window)))
         .groupBy(*partition, "_run", "_value")
         .agg(
             F.expr("min(run_start) AS run_start"),
@@ -184,48 +225,3 @@ def _merge_runs(
             F.expr("if(count(next_start) = count(*), max(next_start), NULL) AS next_start"),
         )
     )
-
-
-def _accumulate(
-    probes: DataFrame,
-    observations: DataFrame,
-    keys: Sequence[str],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-    same_time_counts: bool,
-    width: timedelta,
-) -> DataFrame:
-    """Give each probe an aggregate of all observations of its series up to its ``_time``.
-
-    The aggregate runs within each slice, then over the closing rows of the earlier slices, and
-    ``combine`` merges the two results.
-    """
-    names = [name for name in observations.columns if name not in (*keys, "_time")]
-    events = union_by_name(
-        [probes.withColumn("_probe", F.lit(True)), observations.withColumn("_probe", F.lit(False))]
-    )
-    slices = Window.partitionBy("_slice", *keys)
-    in_slice = slices.orderBy("_time", F.asc("_probe") if same_time_counts else F.desc("_probe"))
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = _sliced(events, "_time", width).withColumns(
-        {
-            **{name: aggregate(name).over(so_far) for name in names},
-            "_probed": F.max("_probe").over(so_far),
-            "_closes": F.lead("_slice").over(in_slice).isNull(),
-        }
-    )
-
-    closes = F.col("_closes")
-    across = Window.partitionBy(*keys, "_apart").orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = _gather_edges(local.where("_probe OR _closes"), closes).withColumns(
-        {f"_earlier{name}": F.when(closes, aggregate(name).over(earlier)) for name in names}
-    )
-    return (
-        carried.where("_probed")
-        .withColumns(
-            {name: combine(F.col(name), F.max(f"_earlier{name}").over(slices)) for name in names}
-        )
-        .where("_probe")
-        .select(*probes.columns, *names)
-    )

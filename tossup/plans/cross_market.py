@@ -90,11 +90,14 @@ def hedge_opportunities(
     offers = union_by_name([_market_offers(candidates, spec), _venue_offers(lines, spec)])
     newest = F.max("seen_at").over(Window.partitionBy("contest"))
     cheapest = [
-        F.min(F.when(F.col("side") == side, F.struct("cost", "route"))).alias(role)
+        F.min(F.when(F.col("side") == side, F.col("offer"))).alias(role)
         for role, side in zip(("challenger", "incumbent"), spec.sides, strict=True)
     ]
     return (
         offers.dropna(subset=["contest", "cost"])
+        # However often a page is repeated, a contest is left with a handful of offers.
+        .groupBy(*SERIES, "seen_at")
+        .agg(F.expr("min(struct(cost, route)) AS offer"))
         .withColumn("is_current", F.col("seen_at") >= newest - interval(max_age))
         .where("is_current")
         .groupBy("contest")
