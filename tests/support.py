@@ -52,19 +52,19 @@ def stated_frame(name: str, data_dir: str) -> pd.DataFrame:
 
 @contextmanager
 def stopped_before(path_part: str, completing: bool = False) -> Iterator[None]:
-    """Expect the block to die when it has written, but not yet marked, a matching folder.
+    """Expect the block to die when it has written, but not yet pointed to, a matching folder.
 
-    With ``completing`` it dies just after marking the folder instead.
+    With ``completing`` it dies just after switching the pointer instead.
     """
 
-    def make_marker(spark: SparkSession, path: str) -> None:
-        is_fatal = path_part in path
+    def replace_note(spark: SparkSession, path: str, text: str) -> None:
+        is_fatal = path_part in f"{os.path.dirname(path)}/{text.split()[-1]}"
         if completing or not is_fatal:
-            folders.make_marker(spark, path)
+            folders.replace_note(spark, path, text)
         if is_fatal:
             raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(versions, "make_marker", make_marker):
+    with mock.patch.object(versions, "replace_note", replace_note):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
 

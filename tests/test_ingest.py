@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import os
+import tracemalloc
 from datetime import date
 from pathlib import Path
 
@@ -9,12 +12,16 @@ import pytest
 
 from tests.builders import download, write_tables, zipped
 from tests.plain_files import read_downloads
-from tests.support import assert_same_rows, stopped_before
+from tests.support import assert_same_rows, rows_of, stopped_before
 from tossup.jobs import ingest, steps
 from tossup.sources import feed_store
 from tossup.sources.archive import read_table
+from tossup.sources.csv_files import scan_csv
+from tossup.sources.csv_records import BadRecord, CsvFile
 from tossup.sources.feed_store import FeedStore
+from tossup.sources.json_files import scan_json_feed
 from tossup.sources.landing import read_landed
+from tossup.sources.versions import live_versions
 from tossup.spec import DEFAULT_SPEC
 
 MODEL_B = "state,date,projected_win_prob\nAZ,2020-11-03,0.74\n"
@@ -82,7 +89,8 @@ def test_a_folder_can_be_scanned_without_a_store(spark, hostile_tables, scan, fe
     ]
     if feed == "odds":
         rows = [(state, answer, *quote) for state, answer, quotes in rows for quote in quotes]
-    assert_same_rows(scan(spark, hostile_tables).drop("file"), rows)
+    scanned = scan(spark, hostile_tables).drop("file")
+    assert_same_rows(scanned.select(scanned.columns[: len(rows[0])]), rows)
 
 
 def test_csv_columns_bind_by_name_and_text_stays_as_it_is(spark, tmp_path):
@@ -102,6 +110,51 @@ def test_csv_columns_bind_by_name_and_text_stays_as_it_is(spark, tmp_path):
     assert_same_rows(ingest.ingest_averages_csv(spark, data_dir), expected)
 
 
+def test_a_lone_carriage_return_is_text_and_undeclared_columns_pass_through(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'a,n,Note\r\nx\ry,1,"p\r\nq"\r\nz,2,end\r')
+    (tmp_path / "2.csv").write_bytes(b"n,a,path,more\n3,w,elsewhere,m\n")
+    found = scan_csv(spark, str(tmp_path), {"a": "string", "n": "int"}).drop("path")
+    assert found.columns == ["a", "n", "note", "more"]
+    expected = [("x\ry", 1, "p\r\nq", None), ("z", 2, "end\r", None), ("w", 3, None, "m")]
+    assert_same_rows(found, expected)
+
+
+def test_a_record_longer_than_any_block_is_read_once_like_all_others(tmp_path):
+    path, long_field = tmp_path / "file.csv", "long\n" * 1_500_000
+    path.write_text("a,b\nshort\n" + "1,2\n" * 600_000 + f'3,"{long_field}"\n4,5,6\n7,8')
+    found = list(CsvFile(lambda: path.open("rb")).records([1]))
+    bad = [each for each in found if isinstance(each, BadRecord)]
+    good = [field for each in found if each not in bad for field in each[0].to_pylist()]
+    assert good == ["2"] * 600_000 + [long_field, "8"]
+    assert bad == [(1, ["short"]), (600_003, ["4", "5", "6"])]
+
+
+def test_memory_does_not_grow_with_a_csv_file(tmp_path):
+    path = tmp_path / "file.csv"
+    path.write_text("a,b\n" + f"1,{'x' * 1021}\n" * 150 * 1024)
+    tracemalloc.start()
+    count = sum(len(block[0]) for block in CsvFile(lambda: path.open("rb")).records([0, 1]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 150 * 1024 and peak < 50 * 2**20
+
+
+def test_dropped_files_are_all_audited_in_the_order_of_their_arrival(spark, tmp_path):
+    def audit(**files: tuple[bytes, float]) -> list[tuple]:
+        for name, (content, time) in files.items():
+            path = tmp_path / "in 100%" / "feed_files" / "model_b" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content)
+            os.utime(path, (time, time))
+        audited = ingest.feed_file_audit(spark, f"{tmp_path}/in 100%", f"{tmp_path}/out")
+        return sorted(rows_of(audited.select("file_id", "copy_of", "accepted")))
+
+    first, empty, copy = 5 * 10**9 + 1, 5 * 10**9 + 2, 9 * 10**9 + 1
+    known = [(first, None, True), (empty, None, False), (copy, first, True)]
+    assert audit(z=(zipped(MODEL_B), 5), y=(b"", 5.5), a=(zipped(MODEL_B), 9)) == known
+    assert audit(b=(b"late", 5)) == sorted([*known, (empty + 1, None, False)])
+
+
 def test_broken_files_and_records_are_quarantined_with_a_reason(load):
     single_slash = DEFAULT_SPEC.model_b_member.replace("//", "/")
     whole = zipped(MODEL_B * 9)
@@ -138,6 +191,10 @@ def test_a_market_file_must_be_exactly_one_object_with_an_array(load):
         good + good,
         f"{good},{good}",
         good + "]",
+        good + ',"end of file"',
+        good + ',{"ended": true}',
+        good + ',{"ended": true}]',
+        good.replace('"', "'"),
         good[:-1],
         f"[{good}]",
         good.encode("utf-16"),
@@ -148,16 +205,33 @@ def test_a_market_file_must_be_exactly_one_object_with_an_array(load):
         '{"Markets": []}',
         " ",
     ]
-    store = load("market", f"\n {good}\r\n", '{"markets": []}', *bad)
-    assert_same_rows(store.manifest().where("reason IS NULL").select("file_id"), [(1,), (2,)])
-    assert store.table("market").count() == 1
+    repeated_key = '{"note": 1, "note": 2, "markets": [{"x": 1, "x": 2, "contracts": [{}]}]}'
+    store = load("market", f"\n {good}\r\n", '{"markets": []}', repeated_key, *bad)
+    accepted = store.manifest().where("reason IS NULL").select("file_id")
+    assert_same_rows(accepted, [(1,), (2,), (3,)])
+    assert store.table("market").count() == 2
+
+
+def test_a_market_document_of_150_mebibytes_loads_every_contract(spark, tmp_path):
+    contracts = [{"id": n, "name": "c" * 1000, "bestBuyYesCost": 0.5} for n in range(10)]
+    markets = ",".join([json.dumps({"id": 1, "contracts": contracts})] * 15_100)
+    assert (tmp_path / "all.json").write_text(f'{{"markets": [{markets}]}}') > 150 * 2**20
+    found = scan_json_feed(spark, str(tmp_path)).selectExpr("count(*)", "sum(buy_yes)")
+    assert rows_of(found) == [(151_000, 75_500.0)]
+
+
+def test_other_documents_can_be_read_with_a_schema(spark, tmp_path):
+    (tmp_path / "good.json").write_text('{"id": 7, "tags": ["a", "b"], "other": 1}')
+    (tmp_path / "trailing.json").write_text('{"id": 8} x')
+    found = scan_json_feed(spark, str(tmp_path), "id bigint, tags array<string>")
+    assert rows_of(found.drop("path")) == [(7, ["a", "b"])]
 
 
 def test_a_bad_price_or_entry_spoils_nothing_else(load):
     content = """{"markets": [7, {"id": 1, "contracts": 3}, {"name": "m", "new": 1, "contracts": [
-        "x", null, {"id": 9007199254740993, "name": "c", "bestBuyYesCost": "0.5",
+        "{}", null, {"id": 9007199254740993, "name": "_\\"c\\\\", "bestBuyYesCost": "0.5",
                     "bestBuyNoCost": 1, "bestSellYesCost": true, "bestSellNoCost": 25e-2}]}]}"""
-    expected = [(1, 2, 2, None, "m", 9007199254740993, "c", None, 1.0, None, 0.25)]
+    expected = [(1, 2, 2, None, "m", 9007199254740993, '_"c\\', None, 1.0, None, 0.25)]
     assert_same_rows(load("market", content).table("market"), expected)
 
 
@@ -170,6 +244,17 @@ def test_a_file_id_is_loaded_only_once_even_after_a_stop(load):
     assert store.manifest().count() == 2
 
 
+def test_many_loads_are_merged_into_few_versions(spark, tmp_path):
+    files = [download(n, "model_b", zipped(MODEL_B + "short\n")) for n in range(3)]
+    downloads = read_table(spark, write_tables(tmp_path, feed_files=files), "feed_files")
+    store = FeedStore(spark, f"{tmp_path}/store", compact_after=1)
+    for last in range(3):
+        store.load(downloads.where(f"file_id <= {last}"), ["model_b"])
+    assert [version.tier for version in live_versions(spark, f"{tmp_path}/store")] == [1, 0]
+    for part in (store.table("model_b"), store.manifest(), store.quarantine()):
+        assert_same_rows(part.select("file_id"), [(0,), (1,), (2,)])
+
+
 def test_files_land_unchanged_and_their_names_cannot_leave_the_folder(load, tmp_path):
     store = load("model_b", zipped(MODEL_B), file_name="../../_x y.gz._COPYING_")
     (landed,) = Path(tmp_path).glob("the store/*/landing/model_b/1_*")

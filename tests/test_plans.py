@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import deliver, odds_line, write_tables
+from tests.support import sample_dir
 from tossup.jobs.catalog import all_jobs
 from tossup.operators.groups import drop_lone_rows, group_count
 from tossup.operators.joins import join_on_hot_key, summary_for_join, with_keys_in
-from tossup.sources.archive import read_scrapes
 from tossup.sources.scratch import scratch_folder
 
 # Jobs whose whole work is in the plan of what they return.
@@ -79,22 +78,18 @@ def test_prices_that_a_job_does_not_use_are_not_read(plan):
     assert re.findall(r"best\w+(?=:double)", plan("time_weighted_prices")) == ["bestBuyYesCost"]
 
 
-def test_one_mid_sized_file_is_spread_over_the_cores_and_a_folder_is_not(cluster, tmp_path):
-    lines = [odds_line(number, number / 7, str(number**3)) for number in range(40_000)]
-    one_file = write_tables(tmp_path / "file", odds_scrapes=lines)
-    folder = deliver(tmp_path / "folder", odds_scrapes=lines)
-    several_cores = cluster.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in plan_of(read_scrapes(cluster, one_file))) == several_cores
-    assert "Exchange" not in plan_of(read_scrapes(cluster, folder))
-
-
 def test_every_feed_is_cut_to_its_latest_rows_before_it_is_shuffled(plan):
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan("joined_views"))) == 5
 
 
 @pytest.mark.parametrize("name", ["market_prices", "odds_consensus", "flatten_markets"])
-def test_row_by_row_work_needs_no_shuffle(plan, name):
-    assert "Exchange" not in plan(name)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_row_by_row_work_needs_no_shuffle(cluster, scale, name):
+    assert "Exchange" not in plan_of(all_jobs()[name](cluster, sample_dir(scale)))
+
+
+def test_the_as_of_join_adds_two_shuffles_to_those_of_its_inputs(plan):
+    assert plan("odds_market_asof").count("Exchange") == 4
 
 
 @pytest.mark.parametrize(
@@ -103,8 +98,10 @@ def test_row_by_row_work_needs_no_shuffle(plan, name):
 def test_no_window_spans_a_whole_series(plan, name):
     partitions = re.findall(r"windowspecdefinition\((.*?) specifiedwindowframe", plan(name))
     assert partitions
+    one_row_per_slice = "_whole_slice#"
     assert all(
-        re.search(r"(_slice|_apart|fetched_at)#\d+L?,", partition) for partition in partitions
+        re.search(r"(_slice|_apart|fetched_at)#\d+L?,", partition) or one_row_per_slice in partition
+        for partition in partitions
     )
 
 

@@ -15,9 +15,11 @@ from tests import builders as make
 from tests.plain_files import read_downloads
 from tests.support import assert_same_rows, rows_of, stated_table, stopped_before
 from tossup import cli
-from tossup.jobs import report
+from tossup.jobs import odds, report, streams
 from tossup.operators.columns import MissingColumnError
-from tossup.presets import US_2020, us_contest_codes
+from tossup.plans.odds import venue_columns
+from tossup.presets import US_2020
+from tossup.sources.archive import read_table
 from tossup.sources.schemas import PRICE_FIELDS, TABLES
 from tossup.sources.stored import KeyedTable
 from tossup.sources.versions import current_path
@@ -101,7 +103,6 @@ def test_the_same_report_from_plain_files_on_the_command_line(spark, tmp_path):
         path = tmp_path / "feed_files" / name
         path.parent.mkdir(parents=True)
         path.write_bytes(content.encode() if isinstance(content, str) else content)
-    us_contest_codes(spark).write.parquet(f"{tmp_path}/contest_codes.parquet")
 
     command = [
         "comparison_report_from_files",
@@ -146,6 +147,31 @@ def test_a_feed_without_a_needed_column_fails_by_name(spark, archives, name, col
         report.comparison_report(spark, archives)
 
 
+@pytest.mark.parametrize("job", [report.comparison_report, streams.stream_comparison_report])
+@pytest.mark.parametrize("level", ["market", "contract"])
+def test_a_missing_nested_field_fails_by_name(spark, archives, job, level):
+    contract = make.contract("Democratic", 0.5, 0.5)
+    market = make.market("Arizona", contract)
+    del {"market": market, "contract": contract}[level]["name"]
+    snapshots = pa.Table.from_pylist([make.snapshot(1, 0, market)])
+    pq.write_table(snapshots, f"{archives}/market_snapshots.parquet")
+    with pytest.raises(MissingColumnError, match=f"a {level} of the market feed .*: name"):
+        job(spark, archives)
+
+
+def test_a_venue_that_only_a_later_file_has_counts_in_its_place(spark, tmp_path):
+    data_dir = make.deliver(tmp_path / "a + b", odds_scrapes=[make.odds_line(1, 0, "1/1")])
+    later = make.arrow_table("odds_scrapes", [make.odds_line(2, 1, "1/1")])
+    later = later.add_column(5, "newcomer", [["3/1"]]).append_column("remark", [["9/1"]])
+    pq.write_table(later.drop_columns("divider"), f"{data_dir}/odds_scrapes.parquet/1.parquet")
+
+    consensus = odds.odds_consensus(spark, data_dir).select("scrape_id", "venue_count", "odds_prob")
+    assert_same_rows(consensus, [(1, 1, 0.5), (2, 2, 0.38)])
+    venues = venue_columns(read_table(spark, data_dir, "odds_scrapes"))
+    assert venues == [make.VENUES[0], "newcomer", *make.VENUES[1:]]
+    assert rows_of(streams.stream_quote_sessions(spark, data_dir).select("max_venues")) == [(2,)]
+
+
 def pq_rows(folder: str) -> list[tuple]:
     parts = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
     return [row for part in parts for row in rows_of(pq.read_table(part))]
@@ -168,7 +194,9 @@ def test_a_rerun_replaces_the_report_and_a_stopped_one_does_not(
     spark, archives, empty_tables, tmp_path
 ):
     def published() -> list[tuple]:
-        return pq_rows(current_path(spark, f"{tmp_path}/comparison_report") + "/parquet")
+        (mark,) = (tmp_path / "comparison_report").rglob("_*")
+        (name,) = mark.read_text().split()
+        return pq_rows(f"{mark.parent}/{name}/parquet")
 
     report.comparison_report(spark, archives, str(tmp_path), spec=US_2020)
     with stopped_before("comparison_report"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import date
 from math import isnan
@@ -10,7 +11,7 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import poll_row, write_tables
+from tests.builders import poll_row, tick, write_tables
 from tests.plain_files import read_downloads
 from tests.support import assert_same_rows, run_sql, stated_rows, stated_table, stopped_before
 from tossup.incremental.day_folders import DayFolders
@@ -21,8 +22,8 @@ from tossup.jobs.scoring import brier_series_append
 from tossup.plans.market import tick_candidates
 from tossup.sources.archive import read_table
 from tossup.sources.sinks import publish, read_published
-from tossup.sources.stored import AppendTable, KeyedTable
-from tossup.sources.versions import current_path, obsolete_paths
+from tossup.sources.stored import AppendTable, KeyedTable, by_bucket, by_range
+from tossup.sources.versions import current_path, live_versions, obsolete_paths
 from tossup.spec import DEFAULT_SPEC
 
 PAIRS = "k string, v int"
@@ -73,6 +74,59 @@ def test_the_rows_of_a_key_are_replaced_together(spark, table, tmp_path, compact
     assert_same_rows(stored.read(only=table("k string", [(None,), ("b",)])), [(None, 7)])
 
 
+def test_merged_changes_keep_their_withdrawals_and_stay_few(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["k"], compact_after=1, part=by_bucket("k", 2))
+    for step in range(8):
+        stored.upsert(table(PAIRS, [(str(step), step)]), table("k string", [(str(step - 4),)]))
+    assert [version.tier for version in live_versions(spark, str(tmp_path))] == [2, 1, 0, 0]
+    assert_same_rows(stored.read().select("v"), [(4,), (5,), (6,), (7,)])
+
+
+def test_looking_up_keys_reads_only_their_parts_even_without_broadcasts(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    log = AppendTable(session, f"{tmp_path}/log", part=by_range("id", 10))
+    keyed = KeyedTable(session, f"{tmp_path}/keyed", ["id"], part=by_range("id", 10))
+    for rows in (session.range(50), session.range(45, 55)):
+        log.append(rows)
+        keyed.upsert(rows)
+    for found in (log.earlier(session.range(31, 33)), keyed.read(only=session.range(31, 33))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
+        assert filters and all(re.search(r"_part#\d+ = 3", each) for each in filters)
+        assert_same_rows(found, [(31,), (32,)])
+
+
+def test_a_new_tick_is_merged_without_reading_earlier_days(spark, tmp_path):
+    def merge(*ticks: dict) -> None:
+        data_dir = write_tables(tmp_path / "in", market_snapshots=ticks)
+        history.merge(
+            tick_candidates(read_table(spark, data_dir, "market_snapshots"), DEFAULT_SPEC)
+        )
+
+    history = PriceHistory(spark, f"{tmp_path}/out")
+    merge(*(tick(day, 24 * day, 0.1 + day / 10) for day in range(5)))
+    earlier = {
+        path: path.read_bytes()
+        for name in ("ticks", "rows")
+        for path in sorted(tmp_path.glob(f"out/{name}/*/_part=*/*.parquet"))[:4]
+    }
+    # These files are spoiled on purpose for a while, so that reading any of them would fail.
+    for path, content in earlier.items():
+        path.write_bytes(bytes(len(content)))
+    merge(tick(5, 120, 0.5))
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert len(earlier) == 8
+    assert_same_rows(history.read().select("ticks"), [(1,), (1,), (1,), (1,), (2,)])
+
+
+def test_a_stray_old_day_adds_no_write(spark, table, tmp_path):
+    rows = table("day date", [(date(2018, 1, 1),), (date(2020, 10, 1),)])
+    assert_same_rows(DayFolders(spark, str(tmp_path)).backfill(rows), rows)
+    assert len(live_versions(spark, str(tmp_path))) == 1
+
+
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been stored"):
         KeyedTable(spark, str(tmp_path), ["k"]).read()
@@ -83,12 +137,13 @@ def test_a_backfill_resumes_and_reruns_only_the_days_asked_for(spark, table, tmp
         return [(date(2020, 10, number), run) for number in numbers]
 
     folders, schema = DayFolders(spark, str(tmp_path)), "day date, run int"
-    with stopped_before("2020-10-04"):
-        folders.backfill(table(schema, days(1, 1, 2, 3, 4, 5)), days_per_write=2)
+    folders.backfill(table(schema, days(1, 1, 2)))
+    with stopped_before("fill"):
+        folders.backfill(table(schema, days(9, 1, 2, 3, 4, 5)))
     finished = folders.paths()
     assert sorted(day.day for day in finished) == [1, 2]
 
-    resumed = folders.backfill(table(schema, days(2, 1, 2, 3, 4, 5)), days_per_write=2)
+    resumed = folders.backfill(table(schema, days(2, 1, 2, 3, 4, 5)))
     assert_same_rows(resumed, days(1, 1, 2) + days(2, 3, 4, 5))
     assert finished.items() <= folders.paths().items()
 

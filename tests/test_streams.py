@@ -7,12 +7,14 @@ from collections import defaultdict
 import pytest
 
 from tests import hostile
-from tests.builders import at, deliver, odds_line, poll_row, question, tick
+from tests.builders import at, deliver, odds_line, poll_row, question, tick, zipped
 from tests.plain_files import read_downloads
 from tests.support import assert_same_rows, stated_table, stopped_before
 from tossup.jobs import streams
+from tossup.plans.report import ARCHIVES
 from tossup.sources.feed_store import FeedStore
-from tossup.streaming.runner import Pace
+from tossup.spec import ContestSpec
+from tossup.streaming.runner import Pace, StreamRun
 
 ONE_BATCH = Pace(batches=1)
 
@@ -40,7 +42,7 @@ def hostile_deliveries() -> list[dict[str, list[dict]]]:
     [
         (streams.stream_current_prices, "table"),
         (streams.stream_odds_windows, "table"),
-        (streams.stream_price_jumps, "rows"),
+        (streams.stream_price_jumps, "marks"),
         (streams.stream_latest_polls, "latest"),
         (streams.stream_quote_sessions, "sessions"),
         (streams.stream_odds_market_gap, "windows"),
@@ -95,6 +97,35 @@ def test_each_delivery_of_a_file_is_loaded_once(spark, after, tmp_path):
         assert store.table(feed).count() == row_counts[feed]
 
 
+@pytest.mark.parametrize("job", [streams.stream_odds_market_gap, streams.stream_comparison_report])
+def test_a_stream_starts_on_empty_folders_and_catches_up(after, tmp_path, job):
+    for name in ARCHIVES:
+        (tmp_path / "in" / f"{name}.parquet").mkdir(parents=True)
+    assert after(job, contest_codes=[]).count() == 0
+    after(job, market_snapshots=[tick(1, 1, 0.4)])
+    caught_up = after(job, odds_scrapes=[odds_line(1, 2, "1")])
+    assert_same_rows(caught_up.select("market_yes", "odds_prob"), [(0.4, 0.5)])
+
+
+def test_venues_can_be_declared_before_any_file_has_them(spark, tmp_path):
+    (tmp_path / "odds_scrapes.parquet").mkdir()
+    venues = ContestSpec.from_json('{"venues": ["b", "a"]}').venues
+    stream = StreamRun(spark, str(tmp_path), f"{tmp_path}/out").open("odds_scrapes", venues)
+    assert stream.columns[3:] == ["answer", "b", "a", "state"]
+
+
+def test_files_are_loaded_as_they_are_dropped_into_a_folder(after, tmp_path):
+    folder = tmp_path / "in" / "feed_files" / "model_b"
+    folder.mkdir(parents=True)
+    assert after(streams.stream_file_ingest).count() == 0
+    content = zipped("state,date,projected_win_prob\nAZ,2020-11-03,0.74\n")
+    for name in ("first one.zip", "copy.zip"):
+        (folder / name).write_bytes(content)
+    assert_same_rows(after(streams.stream_file_ingest), [("model_b", 2, 1, 0, 1)])
+    (folder / "empty.zip").touch()
+    assert_same_rows(after(streams.stream_file_ingest), [("model_b", 3, 2, 1, 1)])
+
+
 def test_a_late_snapshot_withdraws_one_alert_and_adds_others(after):
     def alerts(*ticks):
         found = after(streams.stream_price_jumps, market_snapshots=ticks)

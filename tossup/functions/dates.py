@@ -5,6 +5,7 @@ Times are clock times without a zone, and nothing here depends on the session's
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -31,14 +32,21 @@ def parse_date(text: ColumnOrName) -> Column:
     return year_first.when(text.rlike(_ISO_DATE), text).try_cast("date")
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """Read a date as `parse_date` does, optionally followed by a space and ``H:mm``."""
+def parse_timestamp(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
+    """Read a date as `parse_date` does, optionally followed by a space and ``H:mm``.
+
+    Other text is tried against ``formats`` in turn, which are Spark's datetime patterns.
+    """
     day, clock = split_once(text, " ")
     midnight = parse_date(day).cast("timestamp_ntz")
     checked_clock = F.when(clock.isNull(), "0:00").when(clock.rlike(_CLOCK_TIME), clock)
     hours = F.substring_index(checked_clock, ":", 1).try_cast("int")
     minutes = F.substring_index(checked_clock, ":", -1).try_cast("int")
-    return midnight + F.make_dt_interval(hours=hours, mins=minutes)
+    by_format = (
+        F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+        for pattern in map(F.lit, formats)
+    )
+    return F.coalesce(midnight + F.make_dt_interval(hours=hours, mins=minutes), *by_format)
 
 
 def week_start(time: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tossup.operators.groups import latest_row
 from tossup.plans import models, scoring
-from tossup.sources.stored import AppendTable, KeyedTable
+from tossup.sources.stored import AppendTable, KeyedTable, by_day
 
 
 class BrierSeries:
@@ -18,7 +18,7 @@ class BrierSeries:
 
     def __init__(self, folder: str, codes: DataFrame, called: DataFrame) -> None:
         spark = codes.sparkSession
-        self._forecasts = AppendTable(spark, f"{folder}/forecasts")
+        self._forecasts = AppendTable(spark, f"{folder}/forecasts", part=by_day("day"))
         self._series = KeyedTable(spark, f"{folder}/series", ["day"])
         self._codes = codes
         self._called = called
@@ -37,9 +37,7 @@ class BrierSeries:
             .where("contest IS NOT NULL AND day IS NOT NULL AND prob BETWEEN 0 AND 1")
         )
         fresh = self._forecasts.append(_counting(usable), batch)
-        # The list is bounded by the calendar, and lets Parquet skip the other days' row groups.
-        days = [row.day for row in fresh.select("day").distinct().collect()]
-        touched = _counting(self._forecasts.read().where(F.col("day").isin(days)))
+        touched = _counting(self._forecasts.read(near=fresh))
         from_files = F.expr("count(file_id) AS from_files")
         self._series.upsert(scoring.brier_by_date(touched, self._called, from_files), batch=batch)
 

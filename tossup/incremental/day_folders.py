@@ -2,77 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date, timedelta
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tossup.sources.folders import matching_paths
-from tossup.sources.scratch import materialize_with
-from tossup.sources.sinks import arranged_for_folders
-from tossup.sources.versions import complete_versions, new_version
+from tossup.sources.versions import Version, live_versions, new_version
 
 DayRange = tuple[date, date]
 
+_FILL = "fill"
+
 
 class DayFolders:
-    """Each write covers a range of days, and a day belongs to the newest write that covers it."""
+    """A write covers the days it has rows for, or a whole range. The newest write owns a day."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
 
-    def backfill(
-        self, rows: DataFrame, redo: DayRange | None = None, days_per_write: int = 32
-    ) -> DataFrame:
+    def backfill(self, rows: DataFrame, redo: DayRange | None = None) -> DataFrame:
         """Store the unfinished days of ``rows``, or exactly the days of ``redo``, and read back.
 
-        Every ``days_per_write`` days are finished for good before the next are begun.
+        That is one write however many days there are, and they are finished together.
         """
-        finished = self._owners()
-        day = F.col("day")
-        wanted = rows.where(day.between(*redo) if redo else ~day.isin(list(finished)))
-        rows, span = materialize_with(wanted, F.min(day).alias("first"), F.max(day).alias("last"))
-        if redo:
-            days = _days_from(*redo)
-        elif span["first"]:
-            days = sorted(set(_days_from(span["first"], span["last"])) - set(finished))
-        else:
-            days = []
-        for first, last in _ranges(days, days_per_write):
-            self.replace(rows, first, last)
+        owners, day = self._owners(), F.col("day")
+        wanted = rows.where(day.between(*redo) if redo else ~day.isin(list(owners)))
+        label = "{}_{}".format(*redo) if redo else _FILL
+        idle = [v for v in live_versions(self._spark, self._folder) if v not in owners.values()]
+        with new_version(self._spark, self._folder, label, replaces=idle) as path:
+            dated = wanted.withColumn("date", day).hint("rebalance", "date")
+            dated.write.partitionBy("date").parquet(path)
         paths = self.paths().values()
         return self._spark.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)
 
-    def replace(self, rows: DataFrame, first: date, last: date) -> None:
-        """Replace the days from ``first`` to ``last`` by the rows that fall on them."""
-        chosen = arranged_for_folders(rows.where(F.col("day").between(first, last)), ["day"])
-        with new_version(self._spark, self._folder, f"{first}_{last}") as path:
-            chosen.withColumn("date", F.col("day")).write.partitionBy("date").parquet(path)
-
     def paths(self) -> dict[date, str]:
         """The current folder of every finished day that has rows."""
-        written = set(matching_paths(self._spark, f"{self._folder}/*/date=*"))
-        folders = {day: f"{path}/date={day}" for day, path in self._owners().items()}
-        return {day: folder for day, folder in folders.items() if folder in written}
-
-    def _owners(self) -> dict[date, str]:
-        return {
-            day: version.path
-            for version in complete_versions(self._spark, self._folder)
-            for day in _days_from(*map(date.fromisoformat, version.label.split("_")))
-        }
-
-
-def _days_from(first: date, last: date) -> list[date]:
-    return [first + timedelta(days=later) for later in range((last - first).days + 1)]
-
-
-def _ranges(days: list[date], longest: int) -> Iterator[DayRange]:
-    """Cut sorted days into ranges of consecutive ones."""
-    for _, numbered in groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0]):
-        stretch = [day for _, day in numbered]
-        for start in range(0, len(stretch), longest):
-            yield stretch[start], stretch[start : start + longest][-1]
+        owners = self._owners()
+        written = {version: self._days_with_rows(version) for version in set(owners.values())}
+        return {day: f"{v.path}/date={day}" for day, v in owners.items() if day in written[v]}
+
+    def _owners(self) -> dict[date, Version]:
+        versions = live_versions(self._spark, self._folder)
+        return {day: version for version in versions for day in self._covered_days(version)}
+
+    def _covered_days(self, version: Version) -> list[date]:
+        if version.label == _FILL:
+            return self._days_with_rows(version)
+        first, last = map(date.fromisoformat, version.label.split("_"))
+        return [first + timedelta(days=later) for later in range((last - first).days + 1)]
+
+    def _days_with_rows(self, version: Version) -> list[date]:
+        folders = matching_paths(self._spark, f"{version.path}/date=*")
+        return [date.fromisoformat(folder.rsplit("=", 1)[1]) for folder in folders]

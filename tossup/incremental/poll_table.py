@@ -10,7 +10,7 @@ from tossup.operators.columns import select_columns
 from tossup.operators.groups import latest_row
 from tossup.sources.feed_store import from_archive
 from tossup.sources.scratch import materialize
-from tossup.sources.stored import KeyedTable
+from tossup.sources.stored import KeyedTable, by_range
 
 KEY = ("question_id", "candidate_name")
 
@@ -32,7 +32,7 @@ class PollTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, KEY)
+        self._table = KeyedTable(spark, folder, KEY, part=by_range("question_id"))
 
     def merge_archive(self, polls: DataFrame) -> None:
         """Take in archived poll rows."""

@@ -12,49 +12,67 @@ from tossup.operators.joins import join_on_hot_key, summary_for_join
 from tossup.operators.reshape import union_by_name
 from tossup.plans.market import SERIES, winning_ticks
 from tossup.plans.prices import price_moves, price_periods
-from tossup.sources.scratch import materialize
-from tossup.sources.stored import AppendTable, KeyedTable
+from tossup.sources.scratch import materialize_with
+from tossup.sources.stored import AppendTable, KeyedTable, by_bucket, by_day
 
 
 class _TickHistory:
     """Rows derived from ticks, where the derivation can start afresh at any stored row's time.
 
-    A merge logs the new ticks, finds for each touched series the last stored row that lies before
-    all of them, and derives only the rest of that series again.
+    Ticks and rows are stored by day. A third, small table marks for each series its first tick and
+    up to two of its rows per day. A merge finds there the last mark before a series' new ticks, and
+    reads and derives again only the days from that mark on.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, time: str, derive: Callable[[DataFrame], DataFrame]
     ) -> None:
-        self._ticks = AppendTable(spark, f"{folder}/ticks")
-        self._rows = KeyedTable(spark, f"{folder}/rows", [time, *SERIES])
+        self._ticks = AppendTable(spark, f"{folder}/ticks", part=by_day("fetched_at"))
+        self._rows = KeyedTable(spark, f"{folder}/rows", [time, *SERIES], part=by_day(time))
+        self._marks = KeyedTable(spark, f"{folder}/marks", SERIES, part=by_bucket("contest"))
         self._time = time
         self._derive = derive
 
     def merge(self, candidates: DataFrame, batch: int | None = None) -> None:
         """Take in `market.tick_candidates`. Merging the same ones again changes nothing."""
         fresh = self._ticks.append(winning_ticks(candidates), batch)
-        if not self._rows.exists():
-            self._rows.upsert(self._derive(fresh), batch=batch)
+        earliest = summary_for_join(fresh, SERIES, F.expr("min(fetched_at) AS earliest"))
+        if not self._marks.exists():
+            rows = self._rows.upsert(self._derive(fresh), batch=batch)
+            self._mark(earliest.withColumnRenamed("earliest", "mark"), rows, batch)
             return
 
-        earliest = summary_for_join(fresh, SERIES, F.expr("min(fetched_at) AS earliest"))
-        stored = self._rows.read(only=earliest.select(*SERIES)).select(*SERIES, self._time)
-        restarts = materialize(self._restarts(earliest, stored))
-        ticks = join_on_hot_key(self._ticks.read(), restarts, SERIES)
-        rest = winning_ticks(ticks.where("restart IS NULL OR fetched_at >= restart"))
-        outdated = stored.join(restarts, list(SERIES)).where(f"{self._time} >= earliest")
-        self._rows.upsert(self._derive(rest), withdraw=outdated, batch=batch)
+        marks = self._marks.read(near=fresh)
+        restarts, seen = materialize_with(
+            earliest.join(marks, list(SERIES), "left").selectExpr(
+                *SERIES,
+                "earliest",
+                "filter(marks, mark -> mark < earliest) AS kept",
+                "coalesce(array_max(kept), earliest) AS restart",
+            ),
+            F.min(by_day("restart")).alias("restart_day"),
+            F.min(by_day("earliest")).alias("earliest_day"),
+        )
+        if seen["restart_day"] is None:
+            return
+        ticks = join_on_hot_key(self._ticks.read_from(seen["restart_day"]), restarts, SERIES)
+        rest = winning_ticks(ticks.where("fetched_at >= restart").select(*fresh.columns))
+        recent = self._rows.read_from(seen["earliest_day"]).join(restarts, list(SERIES))
+        outdated = recent.where(f"{self._time} >= earliest")
+        rows = self._rows.upsert(self._derive(rest), withdraw=outdated, batch=batch)
+        still_valid = "explode(array_append(coalesce(kept, array()), restart)) AS mark"
+        self._mark(restarts.selectExpr(*SERIES, still_valid), rows, batch)
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self._rows.read()
 
-    def _restarts(self, earliest: DataFrame, stored: DataFrame) -> DataFrame:
-        """Add to each series' ``earliest`` new tick the time of the last stored row before it."""
-        before = join_on_hot_key(stored, earliest, SERIES).where(f"{self._time} < earliest")
-        by_series = union_by_name([earliest, before]).groupBy(*SERIES, "earliest")
-        return by_series.agg(F.max(self._time).alias("restart"))
+    def _mark(self, marks: DataFrame, rows: DataFrame, batch: int | None) -> None:
+        times = union_by_name([marks, rows.selectExpr(*SERIES, f"{self._time} AS mark")])
+        days = times.groupBy(*SERIES, F.to_date("mark"))
+        ends = days.agg(F.expr("array_distinct(array(min(mark), max(mark))) AS marks"))
+        by_series = ends.groupBy(*SERIES).agg(F.expr("flatten(collect_list(marks)) AS marks"))
+        self._marks.upsert(by_series, batch=batch)
 
 
 class PriceHistory(_TickHistory):

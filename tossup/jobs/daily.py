@@ -1,4 +1,8 @@
-"""Jobs that line up all four sources day by day and study where they differ."""
+"""Jobs that line up all four sources day by day and study where they differ.
+
+Each builds the daily table from the archives, unless ``published`` names the folder to which
+`daily_probabilities` wrote it.
+"""
 
 from __future__ import annotations
 
@@ -34,6 +38,7 @@ def daily_comparison(
     *,
     spec: ContestSpec = DEFAULT_SPEC,
     redo: tuple[str, str] | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Backfill the comparison as it stood at the end of every past day, one folder per day.
 
@@ -42,62 +47,98 @@ def daily_comparison(
     """
     folders = DayFolders(spark, output_folder(spark, output_dir, "daily_comparison"))
     days = (date.fromisoformat(redo[0]), date.fromisoformat(redo[1])) if redo else None
-    return folders.backfill(read_comparison(spark, data_dir, spec), days)
+    return folders.backfill(read_comparison(spark, data_dir, spec, published), days)
 
 
 def top_disagreements(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    count: int = 10,
+    published: str | None = None,
 ) -> DataFrame:
     """For each day and pair of sources, the contests where they disagree most."""
-    return disagreement.top_disagreements(read_comparison(spark, data_dir, spec), count)
+    return disagreement.top_disagreements(read_comparison(spark, data_dir, spec, published), count)
 
 
 def disagreement_spells(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC, least_gap: float = 0.10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    least_gap: float = 0.10,
+    published: str | None = None,
 ) -> DataFrame:
     """The stretches of days in which model A and the market stay far apart."""
-    return disagreement.disagreement_spells(read_comparison(spark, data_dir, spec), least_gap)
+    comparison = read_comparison(spark, data_dir, spec, published)
+    return disagreement.disagreement_spells(comparison, least_gap)
 
 
 def favorite_flips(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """Every day on which a source changed its favorite in a contest."""
-    return disagreement.favorite_flips(read_daily(spark, data_dir, spec), spec)
+    return disagreement.favorite_flips(read_daily(spark, data_dir, spec, published), spec)
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """For each contest, which sources are missing, patchy or out of date."""
-    return disagreement.source_freshness(read_daily(spark, data_dir, spec))
+    return disagreement.source_freshness(read_daily(spark, data_dir, spec, published))
 
 
 def source_lead_lag(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC, max_lag: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    max_lag: int = 7,
+    published: str | None = None,
 ) -> DataFrame:
     """Which sources move first, from the correlation of their daily changes at several lags."""
-    return disagreement.source_lead_lag(read_daily(spark, data_dir, spec), max_lag)
+    return disagreement.source_lead_lag(read_daily(spark, data_dir, spec, published), max_lag)
 
 
 def expected_electors(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """Each source's chances added up into the challenger's expected electors, day by day."""
     outcomes = read_table(spark, data_dir, "outcomes")
-    return outlook.expected_electors(read_comparison(spark, data_dir, spec), outcomes)
+    return outlook.expected_electors(read_comparison(spark, data_dir, spec, published), outcomes)
 
 
 def tipping_point(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """The contest on which each source saw the whole election turn, day by day."""
     outcomes = read_table(spark, data_dir, "outcomes")
-    return outlook.tipping_point(read_comparison(spark, data_dir, spec), outcomes)
+    return outlook.tipping_point(read_comparison(spark, data_dir, spec, published), outcomes)
 
 
 def contest_ratings(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """Rate every contest from toss-up to safe by all sources' last views, for coloring a map."""
-    return outlook.contest_ratings(read_daily(spark, data_dir, spec), spec)
+    return outlook.contest_ratings(read_daily(spark, data_dir, spec, published), spec)

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tossup.plans import daily, labels, market, odds, polls, prices, report, scoring, venues
 from tossup.sources.archive import (
+    read_codes,
     read_downloads,
-    read_scrapes,
     read_snapshots,
     read_table,
     read_tables,
 )
 from tossup.sources.feed_store import FeedStore
 from tossup.sources.scratch import output_folder
+from tossup.sources.sinks import read_published
 from tossup.spec import ContestSpec
 
 _ARCHIVE_BY_FEED = {
@@ -36,15 +37,15 @@ def load_downloads(
 ) -> FeedStore:
     """Load new downloads into the store that all jobs with the same ``output_dir`` share."""
     store = FeedStore(spark, output_folder(spark, output_dir, "downloads"), spec)
-    store.load(read_downloads(spark, data_dir), feeds)
+    store.load(read_downloads(spark, data_dir, store.known_files()), feeds)
     return store
 
 
 def read_feeds(spark: SparkSession, data_dir: str, spec: ContestSpec) -> report.Feeds:
     """The archives that the report is built from."""
     snapshots = read_snapshots(spark, data_dir, market.BUYING_PRICES)
-    others = read_tables(spark, data_dir, *report.ARCHIVES[1:], "contest_codes")
-    return report.archived_feeds(snapshots, *others, spec)
+    others = read_tables(spark, data_dir, *report.ARCHIVES[1:])
+    return report.archived_feeds(snapshots, *others, read_codes(spark, data_dir, spec), spec)
 
 
 def read_ticks(
@@ -61,7 +62,7 @@ def read_bars(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFram
 
 def read_lines(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
     """`odds.odds_lines` of the odds archive."""
-    return odds.odds_lines(read_scrapes(spark, data_dir), spec)
+    return odds.odds_lines(read_table(spark, data_dir, "odds_scrapes"), spec)
 
 
 def read_fair(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
@@ -75,19 +76,30 @@ def read_margins(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataF
 
 
 def read_daily(
-    spark: SparkSession, data_dir: str, spec: ContestSpec, codes: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    spec: ContestSpec,
+    published: str | None = None,
+    codes: DataFrame | None = None,
 ) -> DataFrame:
-    """`daily.daily_probabilities` of the archives; ``codes`` stands in for the contest codes."""
-    names = ("odds_scrapes", "model_a_runs", "model_b_runs", "contest_codes")
-    scrapes, model_a, model_b, stored_codes = read_tables(spark, data_dir, *names)
+    """`daily.daily_probabilities` as ``published`` in a folder, or else built from the archives.
+
+    ``codes`` stands in for the contest codes.
+    """
+    if published:
+        return read_published(spark, published)
+    names = ("odds_scrapes", "model_a_runs", "model_b_runs")
+    scrapes, model_a, model_b = read_tables(spark, data_dir, *names)
     ticks, lines = read_ticks(spark, data_dir, spec), odds.odds_lines(scrapes, spec)
-    codes = stored_codes if codes is None else codes
+    codes = read_codes(spark, data_dir, spec) if codes is None else codes
     return daily.daily_probabilities(ticks, lines, model_a, model_b, codes, spec)
 
 
-def read_comparison(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
-    """`daily.daily_comparison` of the archives."""
-    return daily.daily_comparison(read_daily(spark, data_dir, spec))
+def read_comparison(
+    spark: SparkSession, data_dir: str, spec: ContestSpec, published: str | None = None
+) -> DataFrame:
+    """`daily.daily_comparison` of `read_daily`."""
+    return daily.daily_comparison(read_daily(spark, data_dir, spec, published))
 
 
 def read_called(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
@@ -95,9 +107,11 @@ def read_called(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFr
     return scoring.called_contests(read_table(spark, data_dir, "outcomes"), spec)
 
 
-def read_cases(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
-    """`scoring.common_cases` of the archives."""
-    comparison = read_comparison(spark, data_dir, spec)
+def read_cases(
+    spark: SparkSession, data_dir: str, spec: ContestSpec, published: str | None = None
+) -> DataFrame:
+    """`scoring.common_cases` of `read_daily`."""
+    comparison = read_comparison(spark, data_dir, spec, published)
     return scoring.common_cases(comparison, read_called(spark, data_dir, spec))
 
 
@@ -105,7 +119,8 @@ def read_labels(
     spark: SparkSession, data_dir: str, spec: ContestSpec
 ) -> tuple[DataFrame, DataFrame]:
     """`labels.repaired_labels` of the archives, and the market's distinct contests."""
-    codes, *archives = read_tables(spark, data_dir, "contest_codes", *_ARCHIVE_BY_FEED.values())
+    codes = read_codes(spark, data_dir, spec)
+    archives = read_tables(spark, data_dir, *_ARCHIVE_BY_FEED.values())
     feeds = dict(zip(_ARCHIVE_BY_FEED, archives, strict=True))
     contracts = market.labeled_contracts(read_snapshots(spark, data_dir, ()), spec, ())
     return labels.repaired_labels(feeds, codes, spec), contracts.select("contest").distinct()

@@ -6,7 +6,9 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tossup.functions.dates import parse_date
 from tossup.jobs.inputs import (
     read_bars,
     read_called,
@@ -31,8 +33,8 @@ from tossup.learning import (
 )
 from tossup.operators.reshape import union_by_name
 from tossup.plans import daily, odds, poll_trends, polls, scoring, venues
-from tossup.sources.archive import read_scrapes, read_table, read_tables
-from tossup.sources.scratch import output_folder
+from tossup.sources.archive import read_table, read_tables
+from tossup.sources.scratch import materialize_with, output_folder
 from tossup.sources.sinks import publish
 from tossup.spec import DEFAULT_SPEC, ContestSpec
 
@@ -56,7 +58,7 @@ def venue_reliability(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Weight the venues by how closely they agree with a consensus built from those weights."""
-    scrapes = read_scrapes(spark, data_dir)
+    scrapes = read_table(spark, data_dir, "odds_scrapes")
     fair = venues.fair_probabilities(odds.odds_lines(scrapes, spec), spec)
     return reliability.venue_reliability(fair, odds.venue_columns(scrapes))
 
@@ -70,17 +72,26 @@ def price_regimes(
 
 
 def brier_intervals(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    seed: int = 0,
+    published: str | None = None,
 ) -> DataFrame:
     """Put a 95% confidence interval on each source's Brier score by resampling contests."""
-    return bootstrap.brier_intervals(read_cases(spark, data_dir, spec), seed=seed)
+    return bootstrap.brier_intervals(read_cases(spark, data_dir, spec, published), seed=seed)
 
 
 def blend_weights(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """Learn the mix of market, odds and both models that would have scored best."""
-    return blend.blend_weights(read_cases(spark, data_dir, spec))
+    return blend.blend_weights(read_cases(spark, data_dir, spec, published))
 
 
 def market_recalibration(
@@ -129,9 +140,10 @@ def learned_win_probability(
     output_dir: str | None = None,
     *,
     spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """Learn one win probability from all four sources, and test it on contests held out."""
-    comparison = read_comparison(spark, data_dir, spec)
+    comparison = read_comparison(spark, data_dir, spec, published)
     cases = forecasts.win_cases(comparison, read_called(spark, data_dir, spec))
     folder = output_folder(spark, output_dir, "learned_win_probability")
     return forecasts.WIN_PROBABILITY.fit_and_score(cases, folder).select(
@@ -162,10 +174,11 @@ def next_day_price(
     *,
     spec: ContestSpec = DEFAULT_SPEC,
     held_out_from: str = "2020-10-20",
+    published: str | None = None,
 ) -> DataFrame:
     """Learn whether recent moves and today's gaps between sources predict tomorrow's price."""
     first_day = date.fromisoformat(held_out_from)
-    cases = forecasts.price_cases(read_daily(spark, data_dir, spec), first_day)
+    cases = forecasts.price_cases(read_daily(spark, data_dir, spec, published), first_day)
     folder = output_folder(spark, output_dir, "next_day_price")
     return forecasts.NEXT_PRICE.fit_and_score(cases, folder).select(
         "contest", "day", "price", "next_price", "predicted_price"
@@ -179,7 +192,8 @@ def suspect_polls(
     poll_rows, averages = read_tables(spark, data_dir, "polls", "poll_averages")
     questions = polls.poll_margins(poll_rows, spec, check_shares=False)
     compared = poll_trends.with_prior_average(questions, polls.average_margins(averages, spec))
-    return named_after_sides(suspects.suspect_polls(compared), spec)
+    everything = union_by_name([compared, polls.unpaired_questions(poll_rows, questions, spec)])
+    return named_after_sides(suspects.suspect_polls(everything), spec)
 
 
 def learned_contest_linking(
@@ -203,14 +217,29 @@ def _model_a_paths(spark: SparkSession, data_dir: str, spec: ContestSpec) -> Dat
 
 
 def _leads_by_label(spark: SparkSession, data_dir: str, raw: ContestSpec) -> DataFrame:
-    """Every feed's view of the challenger per raw label and day: a margin, or else log odds."""
-    model_b, averages = read_tables(spark, data_dir, "model_b_runs", "poll_averages")
+    """Every feed's view of the challenger per raw label and day: a margin, or else log odds.
+
+    A chance hardly moves in a lopsided contest, so a model's counts only if it has no margins.
+    """
+    names = ("model_a_runs", "model_b_runs", "poll_averages")
+    model_a, model_b, averages = read_tables(spark, data_dir, *names)
     own_codes = model_b.selectExpr("state AS code", "state AS contest").distinct()
-    chances = read_daily(spark, data_dir, raw, own_codes)
-    margins = read_margins(spark, data_dir, raw)
-    leads = [
-        chances.selectExpr("source", "contest", "day", "ln((prob + 0.002) / (1.002 - prob))"),
-        margins.selectExpr("'polls'", "contest", "end_day", "margin"),
-        polls.average_margins(averages, raw).selectExpr("'averages'", "*"),
-    ]
-    return union_by_name(lead.toDF("feed", "raw_label", "day", "value") for lead in leads)
+    chances = read_daily(spark, data_dir, raw, codes=own_codes)
+    main_runs = model_a.where(F.col("branch") == raw.model_a_branch)
+    margins = {
+        "model_a": main_runs.select(
+            "state", parse_date("modeldate"), F.expr("voteshare_chal - voteshare_inc")
+        ),
+        "model_b": model_b.select(
+            "state", parse_date("date"), F.expr("200 * projected_vote_mean - 100")
+        ),
+        "polls": read_margins(spark, data_dir, raw).select("contest", "end_day", "margin"),
+        "averages": polls.average_margins(averages, raw),
+    }
+    columns = ("feed", "raw_label", "day", "value")
+    leads = union_by_name(rows.select(F.lit(f), "*").toDF(*columns) for f, rows in margins.items())
+    leads, found = materialize_with(
+        leads.where("abs(value) <= 100"), F.expr("collect_set(feed) AS feeds")
+    )
+    log_odds = chances.selectExpr("source", "contest", "day", "ln((prob + 0.002) / (1.002 - prob))")
+    return leads.union(log_odds.where(~F.col("source").isin(found["feeds"])))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.plans import models
-from tossup.sources.archive import read_table, read_tables
+from tossup.sources.archive import read_codes, read_table, read_tables
 from tossup.sources.scratch import output_folder
 from tossup.sources.sinks import publish
 from tossup.spec import DEFAULT_SPEC, ContestSpec
@@ -22,7 +22,7 @@ def one_sided_model(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Model B's forecasts with their complementary side and full contest names."""
-    runs, codes = read_tables(spark, data_dir, "model_b_runs", "contest_codes")
+    runs, codes = read_table(spark, data_dir, "model_b_runs"), read_codes(spark, data_dir, spec)
     return models.one_sided_model(runs, codes, spec)
 
 
@@ -34,6 +34,6 @@ def model_history(
     spec: ContestSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Write every run of both models as one long table."""
-    tables = read_tables(spark, data_dir, "model_a_runs", "model_b_runs", "contest_codes")
-    history = models.model_history(*tables, spec)
+    tables = read_tables(spark, data_dir, "model_a_runs", "model_b_runs")
+    history = models.model_history(*tables, read_codes(spark, data_dir, spec), spec)
     return publish(history, output_folder(spark, output_dir, "model_history"))

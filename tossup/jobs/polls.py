@@ -87,9 +87,15 @@ def poll_review_sample(
     return poll_trends.review_sample(read_margins(spark, data_dir, spec), size, seed)
 
 
-def polling_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def polling_volume(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+) -> DataFrame:
     """Store a summary per pollster and week, and estimate distinct counts from those alone."""
-    summaries = volume.weekly_summaries(read_table(spark, data_dir, "polls"))
+    summaries = volume.weekly_summaries(read_table(spark, data_dir, "polls"), spec.time_formats)
     stored = publish(summaries, output_folder(spark, output_dir, "polling_volume"))
     return volume.polling_volume(stored)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tossup.jobs.inputs import load_downloads, read_feeds
 from tossup.plans import market, odds, report
-from tossup.sources.archive import read_downloads, read_table
+from tossup.sources.archive import read_codes, read_downloads
 from tossup.sources.feed_store import originals
 from tossup.sources.scratch import materialize, output_folder
 from tossup.sources.sinks import sink_report
@@ -96,7 +96,8 @@ def _downloaded_feeds(
 ) -> report.Feeds:
     """Load the downloads. A file then stands for a snapshot or scrape, and copies are left out."""
     store = load_downloads(spark, data_dir, output_dir, spec)
-    given = store.manifest().join(read_downloads(spark, data_dir), "file_id", "left_semi")
+    known = store.manifest()
+    given = known.join(read_downloads(spark, data_dir, known), "file_id", "left_semi")
     files = materialize(originals(given))
 
     contracts = store.dated_table("market", files).selectExpr(
@@ -117,5 +118,5 @@ def _downloaded_feeds(
         polls=store.dated_table("polls", files),
         model_a_runs=store.dated_table("model_a", files),
         model_b_runs=store.dated_table("model_b", files),
-        contest_codes=read_table(spark, data_dir, "contest_codes"),
+        contest_codes=read_codes(spark, data_dir, spec),
     )

@@ -15,7 +15,7 @@ from tossup.jobs.inputs import (
     read_margins,
 )
 from tossup.plans import daily, scoring
-from tossup.sources.archive import read_table, read_tables
+from tossup.sources.archive import read_codes, read_table, read_tables
 from tossup.sources.feed_store import from_archive
 from tossup.sources.scratch import output_folder
 from tossup.sources.sinks import sink_report
@@ -30,7 +30,8 @@ def brier_by_date(
     spec: ContestSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Score model B day by day, and publish the series as Parquet and CSV."""
-    days = daily.model_b_days(*read_tables(spark, data_dir, "model_b_runs", "contest_codes"))
+    runs, codes = read_table(spark, data_dir, "model_b_runs"), read_codes(spark, data_dir, spec)
+    days = daily.model_b_days(runs, codes)
     return sink_report(
         scoring.brier_by_date(days, read_called(spark, data_dir, spec)),
         output_folder(spark, output_dir, "brier_by_date"),
@@ -50,7 +51,7 @@ def brier_series_append(
 
     If no series is stored yet, it is first built from the archived runs.
     """
-    runs, codes = read_tables(spark, data_dir, "model_b_runs", "contest_codes")
+    runs, codes = read_table(spark, data_dir, "model_b_runs"), read_codes(spark, data_dir, spec)
     folder = output_folder(spark, output_dir, "brier_series_append")
     series = BrierSeries(folder, codes, read_called(spark, data_dir, spec))
     if not series.exists():
@@ -61,25 +62,37 @@ def brier_series_append(
 
 
 def brier_by_source(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """Score market, odds and both models day by day, all on the same contests."""
-    return scoring.brier_by_source(read_cases(spark, data_dir, spec))
+    return scoring.brier_by_source(read_cases(spark, data_dir, spec, published))
 
 
 def source_leaderboard(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """Judge the four sources and their mean over the whole campaign."""
-    return scoring.source_leaderboard(read_cases(spark, data_dir, spec))
+    return scoring.source_leaderboard(read_cases(spark, data_dir, spec, published))
 
 
 def calibration_table(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """Whether what a source calls 70% likely happens 70% of the time, in ten bands."""
     called = read_called(spark, data_dir, spec)
-    return scoring.calibration_table(read_daily(spark, data_dir, spec), called)
+    return scoring.calibration_table(read_daily(spark, data_dir, spec, published), called)
 
 
 def pollster_accuracy(
@@ -94,8 +107,8 @@ def interval_coverage(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """How often the counted share fell inside each model's forecast interval."""
-    names = ("model_a_runs", "model_b_runs", "contest_codes", "outcomes")
-    return scoring.interval_coverage(*read_tables(spark, data_dir, *names), spec)
+    *runs, outcomes = read_tables(spark, data_dir, "model_a_runs", "model_b_runs", "outcomes")
+    return scoring.interval_coverage(*runs, read_codes(spark, data_dir, spec), outcomes, spec)
 
 
 def venue_accuracy(
@@ -107,9 +120,13 @@ def venue_accuracy(
 
 
 def edge_returns(
-    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
 ) -> DataFrame:
     """What it would have paid to buy whenever odds or a model rated a side above its price."""
     bars = read_bars(spark, data_dir, spec)
     called = read_called(spark, data_dir, spec)
-    return scoring.edge_returns(bars, read_daily(spark, data_dir, spec), called, spec)
+    return scoring.edge_returns(bars, read_daily(spark, data_dir, spec, published), called, spec)

@@ -17,7 +17,7 @@ from tossup.jobs.market import flatten_markets, market_prices
 from tossup.operators import columns, filters, groups, joins, reshape
 from tossup.plans import market, models, odds, polls, report
 from tossup.sources import csv_files, json_files, sinks
-from tossup.sources.archive import read_downloads, read_table, read_tables
+from tossup.sources.archive import read_codes, read_downloads, read_table, read_tables
 from tossup.sources.feed_store import feed_layouts
 from tossup.sources.folders import is_folder
 from tossup.sources.landing import land_files
@@ -181,9 +181,11 @@ def highest_questions(
     return polls.highest_question(polls.poll_results(read_table(spark, data_dir, "polls"), spec))
 
 
-def publication_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def publication_times(
+    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Each poll row's time of publication, as text and as it is read."""
-    published_at = parse_timestamp("created_at").alias("published_at")
+    published_at = parse_timestamp("created_at", spec.time_formats).alias("published_at")
     return read_table(spark, data_dir, "polls").select("question_id", "created_at", published_at)
 
 
@@ -237,9 +239,11 @@ def challenger_chances(
     return model_b_chances(spark, data_dir).withColumn("side", F.lit(spec.challenger.name))
 
 
-def model_b_by_contest(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_b_by_contest(
+    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Model B's chances with the contest that each code stands for."""
-    codes = read_table(spark, data_dir, "contest_codes").select("code", "contest")
+    codes = read_codes(spark, data_dir, spec).select("code", "contest")
     return joins.lookup_map(model_b_chances(spark, data_dir), "code", codes, "contest")
 
 

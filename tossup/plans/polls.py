@@ -78,6 +78,20 @@ def latest_polls(polls: DataFrame, spec: ContestSpec) -> DataFrame:
     return highest_question(drop_lone_rows(poll_results(polls, spec), "question_id"))
 
 
+def unpaired_questions(polls: DataFrame, margins: DataFrame, spec: ContestSpec) -> DataFrame:
+    """The questions that can reach `latest_polls` although they are not among the ``margins``."""
+    results = drop_lone_rows(poll_results(polls, spec), "question_id")
+    shares = (
+        F.max(F.when(F.col("side") == side, F.col("latest_poll_pct"))).alias(f"{role}_pct")
+        for role, side in zip(("challenger", "incumbent"), spec.sides, strict=True)
+    )
+    return (
+        results.join(margins, "question_id", "left_anti")
+        .groupBy("question_id")
+        .agg(F.expr("max(contest) AS contest"), F.expr("max(pollster) AS pollster"), *shares)
+    )
+
+
 def labeled_averages(averages: DataFrame, spec: ContestSpec) -> DataFrame:
     """The published averages of the two main sides."""
     needed = ["state", "modeldate", "candidate_name", *AVERAGE_MEASURES]
@@ -153,7 +167,7 @@ def poll_margins(polls: DataFrame, spec: ContestSpec, check_shares: bool = True)
             "pollster",
             F.expr("if(sample_size > 0, sample_size, NULL) AS sample_size"),
             parse_date("end_date").alias("end_day"),
-            parse_timestamp("created_at").alias("published_at"),
+            parse_timestamp("created_at", spec.time_formats).alias("published_at"),
             F.expr("pct AS challenger_pct"),
             "incumbent_pct",
             F.expr("pct - incumbent_pct AS margin"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ from tossup.functions.dates import parse_timestamp, week_start
 _REGISTER_BITS = 14
 
 
-def weekly_summaries(polls: DataFrame) -> DataFrame:
+def weekly_summaries(polls: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Per pollster and week of publication: the row count and sketches of questions and states."""
     return (
         polls.dropna(subset=["pollster"])
-        .groupBy("pollster", week_start(parse_timestamp("created_at")).alias("week"))
+        .groupBy("pollster", week_start(parse_timestamp("created_at", time_formats)).alias("week"))
         .agg(
             F.expr("count(*) AS row_count"),
             F.hll_sketch_agg("question_id", _REGISTER_BITS).alias("questions"),

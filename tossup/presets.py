@@ -2,31 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tossup.operators.reshape import parameter_table
 from tossup.spec import ContestSpec, Side
 
-# The 2020 presidential election of the United States. Market wording and contest spellings are
-# the defaults.
-US_2020 = ContestSpec(
-    challenger=Side(
-        "Biden",
-        market_labels=("Democratic",),
-        odds_labels=("Democratic", "Democrats", "Democrat"),
-        full_names=("Joseph R. Biden Jr.",),
-    ),
-    incumbent=Side(
-        "Trump",
-        market_labels=("Republican",),
-        odds_labels=("Republicans",),
-        full_names=("Donald Trump",),
-    ),
-    excluded_pollsters=("SurveyMonkey",),
-)
-
-PRESETS = {"us_2020": US_2020}
-
 # The postal codes of the states and the District of Columbia, with the market's name for each.
 US_POSTAL_CODES = {
     "AL": "Alabama",
@@ -82,8 +59,23 @@ US_POSTAL_CODES = {
     "WY": "Wyoming",
 }
 
+# The 2020 presidential election of the United States. Market wording and contest spellings are
+# the defaults.
+US_2020 = ContestSpec(
+    challenger=Side(
+        "Biden",
+        market_labels=("Democratic",),
+        odds_labels=("Democratic", "Democrats", "Democrat"),
+        full_names=("Joseph R. Biden Jr.",),
+    ),
+    incumbent=Side(
+        "Trump",
+        market_labels=("Republican",),
+        odds_labels=("Republicans",),
+        full_names=("Donald Trump",),
+    ),
+    excluded_pollsters=("SurveyMonkey",),
+    contest_codes=tuple(US_POSTAL_CODES.items()),
+)
 
-def us_contest_codes(spark: SparkSession) -> DataFrame:
-    """The ``contest_codes`` table for a model that names the states by their postal codes."""
-    rows = [{"code": code, "contest": name} for code, name in US_POSTAL_CODES.items()]
-    return parameter_table(spark, rows, "code string, contest string")
+PRESETS = {"us_2020": US_2020}

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tossup.functions.names import quoted
 from tossup.operators.columns import require_columns
+from tossup.operators.reshape import parameter_table
 from tossup.session import run_together
-from tossup.sources.folders import hadoop_path, is_folder, parquet_row_groups
-from tossup.sources.landing import read_dropped_files
+from tossup.sources.folders import is_folder
+from tossup.sources.landing import list_dropped_files, with_file_ids
 from tossup.sources.schemas import PRICE_FIELDS, TABLES, markets_type
-
-_LEAST_SPLIT_BYTES = 4 * 2**20
-_TOO_SMALL_TO_SPREAD = 2**19
+from tossup.spec import ContestSpec
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,9 +22,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def drop_folder(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder ``feed_files``, if downloads are saved there rather than in a table."""
+    folder = f"{data_dir}/feed_files"
+    return folder if is_folder(spark, folder) else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns its files really have, so that a missing one is noticed."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _with_all_venues(spark, path) if name == "odds_scrapes" else spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -31,45 +39,62 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
-def read_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The odds archive, for jobs that parse all its quotes."""
-    path = table_path(data_dir, "odds_scrapes")
-    return _spread(spark.read.parquet(path), path, "scrape_id")
+def read_codes(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFrame:
+    """Model B's codes: those of the settings if they have any, and else the table of them."""
+    if not spec.contest_codes:
+        return read_table(spark, data_dir, "contest_codes")
+    rows = [{"code": code, "contest": contest} for code, contest in spec.contest_codes]
+    return parameter_table(spark, rows, "code string, contest string")
 
 
 def read_snapshots(spark: SparkSession, data_dir: str, prices: Sequence[str]) -> DataFrame:
     """The market's archive with only some prices, as Spark can't prune within nested arrays."""
     name = "market_snapshots"
-    path = table_path(data_dir, name)
-    # A declared column that the files lack would silently be null, so that is checked first.
-    stored = require_columns(spark.read.parquet(path), TABLES[name], "the market feed")
-    contract = stored.selectExpr("inline(markets[0].contracts)")
-    require_columns(contract, [PRICE_FIELDS[price] for price in prices], "the market feed")
-
-    types = {**TABLES[name], "markets": markets_type(wanted=prices)}
+    require_market_fields(read_table(spark, data_dir, name), prices)
+    types = {**TABLES[name], "markets": markets_type(prices)}
     schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
-    return _spread(spark.read.schema(schema).parquet(path), path, "snapshot_id")
-
-
-def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files in the folder ``feed_files``, if there is one, and else the table of that name."""
-    if is_folder(spark, f"{data_dir}/feed_files"):
-        return read_dropped_files(spark, f"{data_dir}/feed_files")
-    return read_table(spark, data_dir, "feed_files")
-
-
-def _spread(table: DataFrame, path: str, column: str) -> DataFrame:
-    """Deal out the rows of a single file that would leave most cores idle while it is parsed."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if column in table.columns and _has_few_splits(table.sparkSession, path, cores // 2):
-        return table.repartition(cores, column)
-    return table
-
-
-def _has_few_splits(spark: SparkSession, path: str, few: int) -> bool:
-    filesystem, location = hadoop_path(spark, path)
-    status = filesystem.getFileStatus(location)
-    size = status.getLen() if status.isFile() else 0
-    if size < _TOO_SMALL_TO_SPREAD:
-        return False
-    return size <= few * _LEAST_SPLIT_BYTES or parquet_row_groups(spark, path) <= few
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def require_market_fields(snapshots: DataFrame, prices: Iterable[str]) -> None:
+    """Fail on any missing field, which under a declared schema would silently be null."""
+    require_columns(snapshots, TABLES["market_snapshots"], "the market feed")
+    market = snapshots.selectExpr("inline(markets)")
+    require_columns(market, ["id", "name", "contracts"], "a market of the market feed")
+    needed = ["id", "name", *(PRICE_FIELDS[price] for price in prices)]
+    require_columns(market.selectExpr("inline(contracts)"), needed, "a contract of the market feed")
+
+
+def read_downloads(spark: SparkSession, data_dir: str, known: DataFrame | None = None) -> DataFrame:
+    """The downloads in `drop_folder`, of which the ``known`` keep their id, or else the table."""
+    if folder := drop_folder(spark, data_dir):
+        return with_file_ids(list_dropped_files(spark, folder), known)
+    downloads = read_table(spark, data_dir, "feed_files")
+    return require_columns(downloads, TABLES["feed_files"], "the downloads")
+
+
+def _with_all_venues(spark: SparkSession, path: str) -> DataFrame:
+    """The odds with the columns of all their files, each placed as in a file that has it.
+
+    Spark goes by one file, or puts the others' columns at the end, where they would not be venues.
+    """
+    first = spark.read.parquet(path)
+    if not is_folder(spark, path):
+        return first
+    merged = spark.read.option("mergeSchema", True).parquet(path)
+    order = list(first.columns)
+    added = [name for name in merged.columns if name not in order]
+    if not added:
+        return first
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    holders = merged.agg(*(F.min(F.when(F.isnotnull(quoted(name)), file)) for name in added))
+    for holder in sorted(set(holders.first()) - {None}):
+        place = 0
+        for name in spark.read.parquet(holder).columns:
+            names = [known.lower() for known in order]
+            if name.lower() in names:
+                place = names.index(name.lower())
+            else:
+                order.insert(place, name)
+            place += 1
+    return merged.select(*map(quoted, order))

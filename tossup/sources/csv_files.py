@@ -1,26 +1,29 @@
 """Reading CSV files, plain or inside ZIP archives, whose layout differs from file to file.
 
 Spark's own CSV reader binds one schema to all files by position and repairs bad bytes silently,
-so it can neither follow a reordered header nor reject a file. Here a task only splits its files
-into fields; null markers and types are then applied by Spark. One file must fit in memory.
+so it can neither follow a reordered header nor reject a file. Here a task streams its files through
+Arrow's parser, whatever their size; null markers and types are then applied by Spark.
 
-A file is UTF-8 with an optional byte order mark and a header; blank lines are ignored. Quoted
-fields may hold commas, line feeds and doubled quotes. Columns bind by name, whatever their case.
+A file is UTF-8 with an optional byte order mark and a header; blank lines are ignored. Records end
+in LF or CRLF. Quoted fields may hold commas, line feeds and doubled quotes. Columns bind by name,
+whatever their case.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,13 +31,15 @@ from pyspark.sql.types import StructType
 
 from tossup.functions.names import quoted
 from tossup.functions.numbers import parse_double
+from tossup.sources.csv_records import BadRecord, CsvFile
 from tossup.sources.landing import read_files
 from tossup.sources.parsed import BAD_RECORD, COMPLAINT_SCHEMA, FILE, ROW, accepted_rows
+from tossup.sources.task_files import TaskFiles
 
 NULL_MARKERS = ("", "NA", "N/A", "NaN")
 
 _EXTRAS_TYPE = "array<struct<name: string, value: string>>"
-_LINES_PER_BATCH = 20_000
+_BAD_RECORDS_PER_BATCH = 10_000
 _DAMAGED_ARCHIVE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -50,57 +55,79 @@ _DAMAGED_ARCHIVE = (
 class CsvLayout:
     """What to take from the files of one feed.
 
-    ``columns`` gives the type of each needed column; a file that lacks one is rejected. With
-    ``zip_member``, each file is an archive from which exactly that member is read. With
-    ``indexed``, the first column is a row label and is dropped, and the non-null fields of all
-    further columns are kept in ``extras`` as ``(name, value)`` pairs in header order.
+    ``columns`` gives the type of each needed column; a file that lacks one is rejected.
+    ``optional`` columns are text, and null where a file lacks them. With ``zip_member``, each file
+    is an archive from which exactly that member is read. With ``indexed``, the first column is a
+    row label and is dropped, and the non-null fields of all further columns are kept in ``extras``
+    as ``(name, value)`` pairs in header order.
     """
 
     columns: Mapping[str, str]
     zip_member: str | None = None
     indexed: bool = False
+    optional: Sequence[str] = ()
+
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of each needed and optional column."""
+        return {**self.columns, **dict.fromkeys(self.optional, "string")}
 
     @property
     def schema(self) -> str:
         """The data columns of `parse`."""
-        types = {**self.columns, "extras": _EXTRAS_TYPE} if self.indexed else self.columns
+        types = {**self.types, "extras": _EXTRAS_TYPE} if self.indexed else self.types
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
     def parse(self, files: DataFrame) -> DataFrame:
-        """Turn files, each an identifier and ``content``, into `tossup.sources.parsed` lines."""
+        """Turn files, each an identifier and a ``path``, into `tossup.sources.parsed` lines."""
         identifier = files.schema[0]
-        line = f"_kind string, {COMPLAINT_SCHEMA}, _values array<string>, extras {_EXTRAS_TYPE}"
+        texts = "".join(f", _{place} string" for place in range(len(self.types)))
+        line = f"_kind string, {COMPLAINT_SCHEMA}, extras {_EXTRAS_TYPE}{texts}"
         schema = StructType([identifier, *StructType.fromDDL(line)])
-        split = files.mapInArrow(partial(_split_files, self, to_arrow_schema(schema)), schema)
+        located = files.select(identifier.name, F.col("path").alias("_path"))
+        split = located.mapInArrow(partial(_split_files, self, to_arrow_schema(schema)), schema)
         data = [
-            _typed(F.get("_values", place), kind).alias(name)
-            for place, (name, kind) in enumerate(self.columns.items())
+            _typed(F.col(f"_{place}"), kind).alias(name)
+            for place, (name, kind) in enumerate(self.types.items())
         ]
-        if self.indexed:
-            extras = F.filter("extras", lambda field: ~field["value"].isin(*NULL_MARKERS))
-            data.append(extras.alias("extras"))
-        return split.select(identifier.name, "_kind", "_reason", "_record", "_fields", *data)
+        extras = ["extras"] if self.indexed else []
+        return split.select(
+            identifier.name, "_kind", "_reason", "_record", "_fields", *data, *extras
+        )
 
 
-def scan_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """The named columns of all readable CSV files at a path, with each row's ``path``."""
-    return _scan(spark, path, CsvLayout(types))
+def scan_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], keep_others: bool = True
+) -> DataFrame:
+    """The records of all readable CSV files at a path, with each row's ``path``.
+
+    The columns in ``types`` are needed. With ``keep_others``, every other column that any file
+    names follows as text, in lower case, unless its name is ``path`` or starts with an underscore.
+    """
+    return _scan(spark, path, CsvLayout(types), keep_others)
 
 
 def scan_csv_indexed(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Like `scan_csv` for files that start with a row label; other columns go to ``extras``."""
-    return _scan(spark, path, CsvLayout(types, indexed=True))
+    return _scan(spark, path, CsvLayout(types, indexed=True), keep_others=False)
 
 
 def scan_zip_csv(
-    spark: SparkSession, path: str, member: str, types: Mapping[str, str]
+    spark: SparkSession, path: str, member: str, types: Mapping[str, str], keep_others: bool = True
 ) -> DataFrame:
     """Like `scan_csv` for one member of every ZIP archive at a path."""
-    return _scan(spark, path, CsvLayout(types, zip_member=member))
+    return _scan(spark, path, CsvLayout(types, zip_member=member), keep_others)
 
 
-def _scan(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    return accepted_rows(layout.parse(read_files(spark, path)))
+def _scan(spark: SparkSession, path: str, layout: CsvLayout, keep_others: bool) -> DataFrame:
+    files = read_files(spark, path).select("path")
+    if keep_others:
+        headers = files.mapInArrow(partial(_header_names, layout), "name string, place long")
+        in_order = headers.groupBy("name").agg(F.min("place")).collect()
+        taken = {"", "path", *map(str.lower, layout.columns)}
+        names = (name for name, _ in sorted(in_order, key=lambda row: row[::-1]))
+        layout = replace(layout, optional=[n for n in names if n not in taken and n[0] != "_"])
+    return accepted_rows(layout.parse(files))
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -113,61 +140,98 @@ class _RejectedFile(Exception):
     """A file of which nothing can be used; the message says why."""
 
 
+def _header_names(layout: CsvLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            try:
+                with _opened(partial(files.open, path), layout) as file:
+                    names = [name.lower() for name in file.header]
+            except _RejectedFile:
+                continue
+            yield pa.record_batch({"name": names, "place": np.arange(len(names))})
+
+
 def _split_files(
     layout: CsvLayout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
-    lines = (
-        (identifier, *line)
-        for batch in batches
-        for identifier, content in zip(batch.column(0).to_pylist(), batch["content"], strict=True)
-        for line in _split_file(content.as_py(), layout)
-    )
-    while chunk := list(islice(lines, _LINES_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
-
-
-def _split_file(content: bytes, layout: CsvLayout) -> Iterator[tuple]:
-    """Yield ``(kind, reason, record number, rejected fields, needed fields, extras)``."""
+    files = TaskFiles()
+    for batch in batches:
+        for identifier, path in zip(batch.column(0), batch["_path"].to_pylist(), strict=True):
+            for kind, columns in _split_file(partial(files.open, path), layout):
+                count = len(next(iter(columns.values())))
+                columns[schema.names[0]] = pa.repeat(identifier, count)
+                columns["_kind"] = pa.repeat(kind, count)
+                absent = {f.name: pa.nulls(count, f.type) for f in schema if f.name not in columns}
+                yield pa.record_batch(columns | absent, schema=schema)
+
+
+def _split_file(open_file: Callable[[], BinaryIO], layout: CsvLayout) -> Iterator[tuple[str, dict]]:
+    """Runs of lines of one kind, each with the columns that are not null throughout."""
     try:
-        records = filter(None, csv.reader(io.StringIO(_text_of(content, layout), newline="")))
-        header = next(records, [])
-        needed, further = _bind_header(header, layout)
+        with _opened(open_file, layout) as file:
+            yield FILE, {"_reason": [None]}
+            yield from _split_records(file, layout)
     except _RejectedFile as rejection:
-        yield FILE, str(rejection), None, None, None, None
+        yield FILE, {"_reason": [str(rejection)]}
+
+
+def _split_records(file: CsvFile, layout: CsvLayout) -> Iterator[tuple[str, dict]]:
+    width, places = len(file.header), _places(file.header, layout)
+    named = {f"_{i}": places[n] for i, n in enumerate(map(str.lower, layout.types)) if n in places}
+    further = [place for place in range(1, width) if layout.indexed and place not in named.values()]
+    records = file.records([*named.values(), *further])
+    for is_bad, run in groupby(records, lambda found: isinstance(found, BadRecord)):
+        while is_bad and (bad := list(islice(run, _BAD_RECORDS_PER_BATCH))):
+            numbers, fields = zip(*bad, strict=True)
+            reasons = [f"{len(found)} fields where the header has {width}" for found in fields]
+            yield BAD_RECORD, {"_reason": reasons, "_record": numbers, "_fields": fields}
+        for block in run:
+            columns = dict(zip(named, block, strict=False))
+            if layout.indexed:
+                names = [file.header[place] for place in further]
+                columns["extras"] = _extras(names, block[len(named) :], len(block[0]))
+            yield ROW, columns
+
+
+def _extras(names: list[str], columns: list[pa.Array], count: int) -> pa.Array:
+    """For each of ``count`` records, the names and values of its non-null fields."""
+    values = pa.concat_arrays([pa.array([], pa.string()), *columns])
+    is_null = pc.is_in(values, pa.array(NULL_MARKERS)).to_numpy(zero_copy_only=False)
+    record, column = np.nonzero(~is_null.reshape(len(names), count).T)
+    pairs = [pa.array(names, pa.string()).take(column), values.take(column * count + record)]
+    offsets = record.searchsorted(np.arange(count + 1))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(pairs, ["name", "value"]))
+
+
+@contextmanager
+def _opened(open_file: Callable[[], BinaryIO], layout: CsvLayout) -> Iterator[CsvFile]:
+    """A file that is known to be readable to its end and to have the needed columns."""
+    if layout.zip_member is None:
+        yield _checked(open_file, layout)
         return
-
-    yield FILE, None, None, None, None, None
-    for number, fields in enumerate(records, start=1):
-        if len(fields) == len(header):
-            extras = [(header[place], fields[place]) for place in further if fields[place]]
-            yield ROW, None, None, None, [fields[place] for place in needed], extras
-        else:
-            reason = f"{len(fields)} fields where the header has {len(header)}"
-            yield BAD_RECORD, reason, number, fields, None, None
-
-
-def _text_of(content: bytes, layout: CsvLayout) -> str:
-    if layout.zip_member is not None:
+    with open_file() as archive:
         try:
-            content = zipfile.ZipFile(io.BytesIO(content)).read(layout.zip_member)
+            file = _checked(partial(zipfile.ZipFile(archive).open, layout.zip_member), layout)
         except KeyError as error:
             raise _RejectedFile(f"the archive lacks {layout.zip_member}") from error
         except _DAMAGED_ARCHIVE as error:
             raise _RejectedFile("not a readable ZIP archive") from error
+        yield file
+
+
+def _checked(open_file: Callable[[], BinaryIO], layout: CsvLayout) -> CsvFile:
     try:
-        return content.decode("utf-8-sig")
+        file = CsvFile(open_file)
     except UnicodeDecodeError as error:
         raise _RejectedFile("not UTF-8") from error
+    places = _places(file.header, layout)
+    if missing := [name for name in layout.columns if name.lower() not in places]:
+        raise _RejectedFile(f"the header lacks {', '.join(missing)}")
+    return file
 
 
-def _bind_header(header: list[str], layout: CsvLayout) -> tuple[list[int], list[int]]:
-    """The places of the needed columns, and of those that go to ``extras``."""
-    first = 1 if layout.indexed else 0
-    names = [name.lower() for name in header]
-    missing = [name for name in layout.columns if name.lower() not in names[first:]]
-    if missing:
-        raise _RejectedFile(f"the header lacks {', '.join(missing)}")
-    needed = [names.index(name.lower(), first) for name in layout.columns]
-    further = [place for place in range(first, len(header)) if place not in needed]
-    return needed, further if layout.indexed else []
+def _places(header: list[str], layout: CsvLayout) -> dict[str, int]:
+    """Where each name, in lower case, first stands among the columns that hold data."""
+    numbered = list(enumerate(header))[1 if layout.indexed else 0 :]
+    return {name.lower(): place for place, name in reversed(numbered)}

@@ -6,6 +6,8 @@ Each load is one version of the store's folder, so its parts appear together or
     <feed>/_kind=row/          the feed's typed rows
     <feed>/_kind=bad_record/   rejected records, with a reason
     manifest/                  one row per file, with the reason if it was rejected
+
+The tables of many loads are merged into one version, without the landed files.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tossup.operators.columns import require_columns
 from tossup.operators.groups import first_rows
 from tossup.operators.reshape import union_by_name
 from tossup.session import run_together
@@ -26,7 +27,7 @@ from tossup.sources.landing import OTHER_FEEDS, land_files, read_landed
 from tossup.sources.parsed import BAD_RECORD, COMPLAINT_SCHEMA, FILE, ROW
 from tossup.sources.schemas import TABLES, column_types
 from tossup.sources.scratch import materialize_with, write_and_read
-from tossup.sources.versions import complete_versions, new_version
+from tossup.sources.versions import Version, compact, live_versions, new_version
 from tossup.spec import DEFAULT_SPEC, ContestSpec
 
 _POLL_COLUMNS = (
@@ -81,10 +82,21 @@ def from_archive(rows: DataFrame) -> DataFrame:
 class FeedStore:
     """One typed table per feed, filled from downloads of which each is loaded only once."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: ContestSpec = DEFAULT_SPEC) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        spec: ContestSpec = DEFAULT_SPEC,
+        compact_after: int = 16,
+    ) -> None:
+        self._compact_after = compact_after
         self._spark = spark
         self._folder = folder
         self._layouts = feed_layouts(spec)
+        self._schemas = {"manifest": _MANIFEST_SCHEMA}
+        for feed, layout in self._layouts.items():
+            self._schemas[f"{feed}/_kind={ROW}"] = f"file_id bigint, {layout.schema}"
+            self._schemas[f"{feed}/_kind={BAD_RECORD}"] = f"file_id bigint, {COMPLAINT_SCHEMA}"
 
     def load(
         self, downloads: DataFrame, feeds: Sequence[str] | None = None, skip_copies: bool = False
@@ -94,11 +106,11 @@ class FeedStore:
         With ``skip_copies``, a file whose feed and bytes have been seen before is entered in the
         manifest but not parsed. Broken files and records never stop a load.
         """
-        require_columns(downloads, TABLES["feed_files"], "the downloads")
+        compact(self._spark, self._folder, self._compact_after, self._merge)
         if feeds is not None:
             downloads = downloads.where(F.col("feed").isin(*feeds))
         feeds = list(feeds or self._layouts)
-        known = self.manifest() if self._loads() else None
+        known = self.known_files()
         if known is not None:
             downloads = downloads.join(known, "file_id", "left_anti")
 
@@ -110,13 +122,12 @@ class FeedStore:
                 self._spark, lambda feed: self._parse(path, feed, volumes[feed], wanted), busy
             )
             _manifest(receipts, union_by_name(parsed), wanted).write.parquet(f"{path}/manifest")
-            for feed in self._layouts:
-                for kind in (ROW, BAD_RECORD):
-                    make_folder(self._spark, f"{path}/{feed}/_kind={kind}")
+            for part in self._schemas:
+                make_folder(self._spark, f"{path}/{part}")
 
     def table(self, feed: str) -> DataFrame:
         """All rows of a feed, each with the ``file_id`` it came from."""
-        return self._read(f"{feed}/_kind={ROW}", f"file_id bigint, {self._layouts[feed].schema}")
+        return self._read(f"{feed}/_kind={ROW}")
 
     def dated_table(self, feed: str, files: DataFrame | None = None) -> DataFrame:
         """The rows of the given manifest ``files``, or of all, with their file's ``landed_at``."""
@@ -125,25 +136,33 @@ class FeedStore:
 
     def manifest(self) -> DataFrame:
         """One row per download. ``is_loaded`` is false for skipped copies."""
-        return self._read("manifest", _MANIFEST_SCHEMA)
+        return self._read("manifest")
+
+    def known_files(self) -> DataFrame | None:
+        """The manifest, or None before the first load."""
+        return self.manifest() if live_versions(self._spark, self._folder) else None
 
     def quarantine(self) -> DataFrame:
         """Every rejected file and record with its reason; ``record`` is null for a whole file."""
         files = self.manifest().where("reason IS NOT NULL").select("file_id", "feed", "reason")
         records = [
-            self._read(f"{feed}/_kind={BAD_RECORD}", f"file_id bigint, {COMPLAINT_SCHEMA}")
+            self._read(f"{feed}/_kind={BAD_RECORD}")
             .toDF("file_id", "reason", "record", "fields")
             .withColumn("feed", F.lit(feed))
             for feed in self._layouts
         ]
         return union_by_name([files, *records])
 
-    def _loads(self) -> list[str]:
-        return [version.path for version in complete_versions(self._spark, self._folder)]
+    def _read(self, part: str, versions: Sequence[Version] = ()) -> DataFrame:
+        versions = versions or live_versions(self._spark, self._folder)
+        paths = [f"{version.path}/{part}" for version in versions]
+        return self._spark.read.schema(self._schemas[part]).parquet(*paths)
+
+    def _merge(self, versions: list[Version], path: str) -> None:
+        def rewrite(part: str) -> None:
+            self._read(part, versions).hint("rebalance").write.parquet(f"{path}/{part}")
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        paths = [f"{load}/{part}" for load in self._loads()]
-        return self._spark.read.schema(schema).parquet(*paths)
+        run_together(self._spark, rewrite, self._schemas)
 
     def _land(
         self, downloads: DataFrame, path: str, feeds: Sequence[str]

@@ -1,8 +1,10 @@
-"""File listings and markers through Hadoop, so that any path Spark can read will do."""
+"""File listings and short notes through Hadoop, so that any path Spark can read will do."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -25,24 +27,52 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is missing, and return its path with the file system's scheme."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system's scheme."""
     filesystem, location = hadoop_path(spark, path)
-    filesystem.mkdirs(location)
     return filesystem.makeQualified(location).toString()
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its `full_path`."""
     filesystem, location = hadoop_path(spark, path)
-    filesystem.create(location, False).close()
+    filesystem.mkdirs(location)
+    return filesystem.makeQualified(location).toString()
 
 
-def parquet_row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file, which is the most tasks that can share it."""
-    filesystem, location = hadoop_path(spark, path)
-    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(filesystem.getConf(), location).getBlocks().size()
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that `replace_note` last stored, or the empty text."""
+    filesystem, note, ready, _ = _note_paths(spark, path)
+    for location in (note, ready):
+        if filesystem.exists(location):
+            with closing(filesystem.open(location)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+    return ""
+
+
+def replace_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text so that, wherever this stops, a reader gets the old one or the new."""
+    filesystem, note, ready, draft = _note_paths(spark, path)
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if filesystem.rename(draft, note):
+        return
+    # This store won't rename onto a file. If it can't swap at once either, ``ready`` stands in.
+    rename = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    files = _java_class(spark, "org.apache.hadoop.fs.FileContext")
+    files = files.getFileContext(filesystem.getUri(), filesystem.getConf())
+    files.rename(draft, ready, overwrite)
+    files.rename(ready, note, overwrite)
+
+
+def _note_paths(spark: SparkSession, path: str) -> tuple[Any, Any, Any, Any]:
+    """The file system, without checksum files that would need a second rename, and three paths."""
+    filesystem, note = hadoop_path(spark, path)
+    if filesystem.getUri().getScheme() == "file":
+        filesystem = filesystem.getRawFileSystem()
+    return filesystem, note, note.suffix(".ready"), note.suffix(f".{uuid4().hex}")
 
 
 def _java_class(spark: SparkSession, name: str) -> Any:

@@ -1,21 +1,31 @@
-"""Putting downloaded bytes into files, one folder per feed, and reading whole files back."""
+"""Putting downloads into files, one folder per feed, and finding files in such folders.
+
+A download is a row that holds either its bytes as ``content``, or the path of a file as ``origin``.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tossup.sources.folders import make_folder
+from tossup.functions.names import constant
+from tossup.sources.folders import make_folder, matching_paths
+from tossup.sources.task_files import TaskFiles
 
 # Files of a feed that nothing reads are kept here for inspection.
 OTHER_FEEDS = "other"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+_DROPPED_FILE = ("feed", "file_name", "landed_at")
+_IDS_PER_SECOND = 10**9
+_BLOCK_BYTES = 1 << 20
 
 
 def land_files(downloads: DataFrame, folder: str, feeds: Sequence[str]) -> DataFrame:
@@ -32,64 +42,101 @@ def land_files(downloads: DataFrame, folder: str, feeds: Sequence[str]) -> DataF
     # Names come from outside, so nothing in them may steer the path.
     subfolder = F.when(F.col("feed").isin(*feeds), F.col("feed")).otherwise(OTHER_FEEDS)
     safe_name = "right(regexp_replace(file_name, '[^A-Za-z0-9.]', '-'), 100)"
-    name = F.expr(f"concat(file_id, '_', {safe_name})")
-    described = downloads.select(
-        "file_id",
-        "feed",
-        "file_name",
-        "landed_at",
-        F.expr("bigint(length(content)) AS size_bytes"),
-        F.expr("sha2(content, 256) AS digest"),
-        F.concat_ws("/", subfolder, name).alias("path"),
-        "content",
-    )
-    return described.mapInArrow(partial(_write_files, root), described.drop("content").schema)
+    path = F.concat_ws("/", subfolder, F.expr(f"concat(file_id, '_', {safe_name})"))
+    source = "content" if "content" in downloads.columns else "origin"
+    placed = downloads.select("file_id", *_DROPPED_FILE, path.alias("path"), source)
+    schema = placed.drop(source).schema.add("size_bytes", "long").add("digest", "string")
+    return placed.mapInArrow(partial(_write_files, root, source), schema)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``content`` of every non-empty file at a path or glob."""
-    return _scan_files(spark, path).select("path", "content")
+    """The ``path`` and, read only if used, the ``content`` of every non-empty file at a glob."""
+    return spark.read.format("binaryFile").schema(FILE_SCHEMA).load(path).select("path", "content")
+
 
+def read_landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """`read_files` of what was landed for a feed, behind each file's ``file_id``."""
+    file_id = "bigint(substring_index(substring_index(path, '/', -1), '_', 1)) AS file_id"
+    return read_files(spark, f"{folder}/{feed}").selectExpr(file_id, "*")
 
-def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files that were saved as ``<folder>/<feed>/<name>``, as a table of downloads.
 
-    A file landed when it was last changed, and gets a new ``file_id`` if it is changed again.
+def list_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that were saved as ``<folder>/<feed>/<name>``, as downloads that lack a ``file_id``.
+
+    A file landed when it was last changed. Unlike Spark's own listing, this has empty files too.
     """
-    return _scan_files(spark, f"{folder}/*").selectExpr(
-        "xxhash64(substring_index(path, '/', -2), modificationTime) AS file_id",
-        "substring_index(substring_index(path, '/', -2), '/', 1) AS feed",
-        "substring_index(path, '/', -1) AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime)"
-        " AS landed_at",
-        "content",
-    )
+    feeds = matching_paths(spark, f"{folder}/[^._]*")
+    one_each = spark.range(len(feeds), numPartitions=max(len(feeds), 1))
+    folders = one_each.select(constant(feeds, "array<string>")[F.col("id")].alias("folder"))
+    schema = "feed string, file_name string, landed_at timestamp_ntz, size long, origin string"
+    return folders.mapInArrow(_list_folders, schema)
 
 
-def read_landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The ``file_id`` and ``content`` of every non-empty file that was landed for a feed."""
-    file_id = "bigint(substring_index(substring_index(path, '/', -1), '_', 1)) AS file_id"
-    return read_files(spark, f"{folder}/{feed}").selectExpr(file_id, "content")
+def arrived_files(folder: str, paths: DataFrame) -> DataFrame:
+    """The dropped files at the ``paths`` of a stream's batch, and the empty ones that it omits."""
+    listed = list_dropped_files(paths.sparkSession, folder)
+    found = listed.join(paths, F.col("origin") == F.col("path"), "left")
+    return found.where("path IS NOT NULL OR size = 0").drop("path")
 
 
-def _scan_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path)
+def with_file_ids(dropped: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Give dropped files ids that rise with their arrival: the second, and the place within it.
+
+    Files that are ``known`` keep their id, and a file gets a new one if it is changed.
+    """
+    files = dropped.withColumn("file_id", F.lit(None).cast("long"))
+    if known is not None:
+        files = dropped.join(known.select(*_DROPPED_FILE, "file_id"), list(_DROPPED_FILE), "full")
+    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', landed_at)")
+    in_second = Window.partitionBy(second).orderBy(
+        F.asc_nulls_last("file_id"), "landed_at", "origin"
+    )
+    file_id = F.coalesce("file_id", second * _IDS_PER_SECOND + F.row_number().over(in_second))
+    numbered = files.withColumn("file_id", file_id).where("origin IS NOT NULL")
+    return numbered.repartition(dropped.sparkSession.sparkContext.defaultParallelism, "origin")
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _arrow_filesystem(root)
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            filesystem, base = TaskFiles().locate(folder)
+            if filesystem.get_file_info(base).is_file:
+                continue
+            listed = filesystem.get_file_info(fs.FileSelector(base))
+            if files := [file for file in listed if file.is_file and file.base_name[0] not in "._"]:
+                changed = [file.mtime_ns // 1000 for file in files]
+                yield pa.record_batch(
+                    {
+                        "feed": [folder.rsplit("/", 1)[1]] * len(files),
+                        "file_name": [file.base_name for file in files],
+                        "landed_at": pa.array(changed, pa.timestamp("us")),
+                        "size": [file.size for file in files],
+                        "origin": [f"{folder}/{file.base_name}" for file in files],
+                    }
+                )
+
+
+def _write_files(
+    root: str, source: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
+    filesystem, base = files.locate(root)
+    open_source = pa.BufferReader if source == "content" else files.open
     # A file gets its name only when it is whole, so a repeated task can't expose half of one.
     unfinished = f"{base}/.{uuid4().hex}"
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            with filesystem.open_output_stream(unfinished, compression=None) as file:
-                file.write(content.as_buffer())
+        sizes, digests = [], []
+        for path, given in zip(batch["path"].to_pylist(), batch[source], strict=True):
+            digest = hashlib.sha256()
+            with (
+                open_source(given.as_py()) as download,
+                filesystem.open_output_stream(unfinished, compression=None) as file,
+            ):
+                while block := download.read(_BLOCK_BYTES):
+                    digest.update(block)
+                    file.write(block)
+                sizes.append(file.tell())
+            digests.append(digest.hexdigest())
             filesystem.move(unfinished, f"{base}/{path}")
-        yield batch.drop_columns("content")
-
-
-def _arrow_filesystem(hadoop_uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, location = hadoop_uri.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{location}")
+        receipts = batch.drop_columns(source).append_column("size_bytes", pa.array(sizes))
+        yield receipts.append_column("digest", pa.array(digests))

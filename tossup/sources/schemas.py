@@ -13,15 +13,10 @@ PRICE_FIELDS = {
 }
 
 
-def markets_type(
-    id_type: str = "bigint",
-    name_type: str = "string",
-    price_type: str = "double",
-    wanted: Iterable[str] = PRICE_FIELDS,
-) -> str:
+def markets_type(wanted: Iterable[str] = PRICE_FIELDS) -> str:
     """The nested type of the market feed's list of markets, with the wanted prices."""
-    identity = f"id: {id_type}, name: {name_type}"
-    prices = "".join(f", {PRICE_FIELDS[price]}: {price_type}" for price in wanted)
+    identity = "id: bigint, name: string"
+    prices = "".join(f", {PRICE_FIELDS[price]}: double" for price in wanted)
     return f"array<struct<{identity}, contracts: array<struct<{identity}{prices}>>>>"
 
 

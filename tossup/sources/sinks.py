@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tossup.functions.names import quoted
 from tossup.sources.scratch import write_and_read
 from tossup.sources.versions import current_path, new_version
 
@@ -18,21 +17,18 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark's own success markers would make a replaced or half-written report look complete.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make a table the folder's current Parquet result, and return it as stored."""
-    arranged = arranged_for_folders(df, partition_by) if partition_by else df
+    # A folder gets few files, yet a large one is written by many tasks.
+    arranged = df.hint("rebalance", *partition_by) if partition_by else df
     with new_version(df.sparkSession, folder) as path:
         return write_and_read(arranged, path, partition_by)
 
 
-def arranged_for_folders(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Deal out rows so that a folder gets few files, yet a large one is written by many tasks."""
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(tasks, *partition_by, F.xxhash64(*map(quoted, df.columns)))
-
-
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The current result that `publish` wrote to a folder."""
     return spark.read.parquet(current_path(spark, folder))
@@ -52,7 +48,8 @@ def sink_report(
     ``csv_columns`` are SQL expressions for the columns of the CSV copy.
     """
     with new_version(df.sparkSession, folder) as path:
-        stored = write_and_read(sort_rows(df, sort_by), f"{path}/parquet")
+        sort_rows(df, sort_by).write.options(**_UNMARKED).parquet(f"{path}/parquet")
+        stored = df.sparkSession.read.schema(df.schema).parquet(f"{path}/parquet")
         as_text = sort_rows(stored, sort_by).selectExpr(*csv_columns)
-        as_text.write.options(**_CSV_OPTIONS).csv(f"{path}/csv")
+        as_text.write.options(**_CSV_OPTIONS, **_UNMARKED).csv(f"{path}/csv")
     return stored

@@ -1,30 +1,55 @@
 """Parquet tables that grow by appends and upserts, each of which is all or nothing.
 
 A change writes only the rows that it brings. It may carry a ``batch`` number, and is skipped if it
-repeats the last change's, so a replayed micro-batch is applied exactly once. After
-``compact_after`` changes the table is written out whole, which bounds what a reader has to open.
+repeats the last change's, so a replayed micro-batch is applied exactly once. More than
+``compact_after`` changes are merged into one, which bounds what a reader has to open.
+
+With ``part``, one of the functions below, a table has a subfolder per day, key range or key bucket.
+Looking up some keys then reads only the subfolders that can hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tossup.operators.groups import latest_rows
 from tossup.operators.joins import with_keys_in, without_keys_in
 from tossup.operators.reshape import union_by_name
-from tossup.sources.versions import WHOLE, Version, live_versions, new_version
+from tossup.sources.folders import read_note, replace_note
+from tossup.sources.versions import Version, compact, live_versions, new_version
+
+_SCHEMA_NOTE = "_SCHEMA"
+_ALL_PARTS = "true"
+
+
+def by_day(time: str) -> Column:
+    """One part per day of a date or time."""
+    return F.unix_date(F.col(time).cast("date"))
+
+
+def by_range(number: str, width: int = 1 << 16, parts: int = 1024) -> Column:
+    """One part per range of an id that tends to rise with arrival. Far ranges share a part."""
+    return F.pmod(F.expr(f"{number} DIV {width}"), F.lit(parts))
+
+
+def by_bucket(key: str, parts: int = 16) -> Column:
+    """Parts by a hash, for tables that hold the present state of each key and no history."""
+    return F.pmod(F.xxhash64(key), F.lit(parts))
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 30) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, compact_after: int = 8, part: Column | None = None
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._compact_after = compact_after
-        self._schema: StructType | None = None
+        self._part = None if part is None else F.zeroifnull(part).cast("int")
+        self._opened: dict[Version, DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -37,26 +62,46 @@ class _StoredTable:
         """Store one more change unless it is a replay, and return the change as stored."""
         label = "change" if batch is None else f"batch-{batch}"
         versions = self._versions()
-        if batch is not None and versions and versions[-1].label == label:
-            return self._scan([versions[-1].path])
-        if len(versions) > self._compact_after:
-            self._write(self._combined([version.path for version in versions]), WHOLE)
-        return self._write(rows, label)
+        if batch is None or not versions or versions[-1].label != label:
+            compact(self._spark, self._folder, self._compact_after, self._merge)
+            with new_version(self._spark, self._folder, label) as path:
+                self._write(rows, path)
+        return self._scan(self._versions()[-1:])
 
-    def _combined(self, paths: Sequence[str]) -> DataFrame:
-        return self._scan(paths)
+    def _merge(self, versions: list[Version], path: str) -> None:
+        self._write(self._combined(versions), path)
+        self._opened.clear()
 
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        with new_version(self._spark, self._folder, label) as path:
-            rows.write.parquet(path)
-        self._schema = rows.schema
-        return self._scan([path])
+    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+        return self._scan(versions)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self._part is None:
+            rows.write.parquet(path)
+        else:
+            parted = rows.withColumn("_part", self._part).hint("rebalance", "_part")
+            parted.write.partitionBy("_part").parquet(path)
+        replace_note(self._spark, f"{path}/{_SCHEMA_NOTE}", rows.schema.toNullable().toDDL())
+
+    def _holding(self, keys: DataFrame | None) -> str:
+        """A filter for the parts that can hold some keys. Parts are few, however many the keys."""
+        if self._part is None or keys is None:
+            return _ALL_PARTS
+        parts = keys.agg(F.collect_set(self._part)).first()[0]
+        return f"_part IN ({', '.join(map(str, parts)) or 'NULL'})"
+
+    def _scan(self, versions: Sequence[Version], parts: str = _ALL_PARTS) -> DataFrame:
+        if not versions:
             raise FileNotFoundError(f"nothing has been stored in {self._folder}")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*paths)
+        return union_by_name(map(self._open, versions)).where(parts).drop("_part")
+
+    def _open(self, version: Version) -> DataFrame:
+        """A version never changes, so its files are listed only once."""
+        if version not in self._opened:
+            schema = StructType.fromDDL(read_note(self._spark, f"{version.path}/{_SCHEMA_NOTE}"))
+            reader = self._spark.read.schema(schema.add("_part", "integer"))
+            self._opened[version] = reader.parquet(version.path)
+        return self._opened[version]
 
 
 class AppendTable(_StoredTable):
@@ -66,31 +111,37 @@ class AppendTable(_StoredTable):
         """Add rows, and return them as stored."""
         return self._add(rows, batch)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan([version.path for version in self._versions()])
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that share a part with some row of ``near``."""
+        return self._scan(self._versions(), self._holding(near))
 
-    def earlier(self, keys: DataFrame) -> DataFrame:
-        """The rows from before the last append that match a table of keys.
+    def read_from(self, part: int) -> DataFrame:
+        """The rows from one part on."""
+        return self._scan(self._versions(), f"_part >= {part}")
 
-        The first key column must not be null. If it tends to rise with arrival, Parquet's
-        statistics let the scan skip all history that is older than the oldest key.
-        """
-        *before, last = (version.path for version in self._versions())
+    def earlier(self, keys: DataFrame) -> DataFrame:
+        """The rows from before the last append that match a table of keys."""
+        *before, last = self._versions()
         if not before:
             return self._scan([last]).limit(0)
-        rising = keys.columns[0]
-        oldest = keys.select(F.min(rising)).scalar()
-        return with_keys_in(self._scan(before).where(F.col(rising) >= oldest), keys)
+        return with_keys_in(self._scan(before, self._holding(keys)), keys)
 
 
 class KeyedTable(_StoredTable):
-    """A table in which the rows of a key, however many, are always replaced together."""
+    """A table in which the rows of a key, however many, are always replaced together.
+
+    Its ``part`` must depend on the keys alone.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 30
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        compact_after: int = 8,
+        part: Column | None = None,
     ) -> None:
-        super().__init__(spark, folder, compact_after)
+        super().__init__(spark, folder, compact_after, part)
         self._keys = list(keys)
 
     def upsert(
@@ -106,23 +157,36 @@ class KeyedTable(_StoredTable):
         change = max((version.number for version in self._versions()), default=0) + 1
         return _visible(self._add(union_by_name(parts).withColumn("_change", F.lit(change)), batch))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The rows of each key's newest change, or just those that match ``only`` in its keys."""
-        return _visible(self._combined([version.path for version in self._versions()], only))
+    def read(self, only: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of each key's newest change.
+
+        With ``only``, just those that match it in its columns, which are keys and decide the part.
+        With ``near``, just those that share a part with one of its rows.
+        """
+        parts = self._holding(only if near is None else near)
+        return _visible(self._combined(self._versions(), parts, only))
 
-    def _combined(self, paths: Sequence[str], only: DataFrame | None = None) -> DataFrame:
-        def scan(some: Sequence[str]) -> DataFrame:
-            return self._scan(some) if only is None else with_keys_in(self._scan(some), only)
+    def read_from(self, part: int) -> DataFrame:
+        """The rows of each key's newest change, from one part on."""
+        return _visible(self._combined(self._versions(), f"_part >= {part}"))
+
+    def _combined(
+        self, versions: Sequence[Version], parts: str = _ALL_PARTS, only: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(some: Sequence[Version]) -> DataFrame:
+            rows = self._scan(some, parts)
+            return rows if only is None else with_keys_in(rows, only)
 
         # The oldest version is the bulk of the table, so it is only filtered and never ranked.
-        rows = scan(paths[:1])
-        if len(paths) > 1:
-            changes = scan(paths[1:])
+        rows = scan(versions[:1])
+        if len(versions) > 1:
+            changes = scan(versions[1:])
             rows = without_keys_in(rows, changes.select(*self._keys))
-            if len(paths) > 2:
+            if len(versions) > 2:
                 changes = latest_rows(changes, self._keys, ["_change"], few_ties=True)
             rows = rows.unionByName(changes)
-        return rows.where("NOT _withdrawn")
+        # A withdrawal is needed for as long as an older version may hold its key.
+        return rows.where("NOT _withdrawn") if versions[0] == self._versions()[0] else rows
 
 
 def _visible(rows: DataFrame) -> DataFrame:

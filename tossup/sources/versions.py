@@ -1,26 +1,28 @@
 """Output folders that change all at once or not at all.
 
-Every write goes to a new numbered subfolder, and counts only once a marker file stands in it.
-A job that stops halfway leaves an unmarked subfolder, which readers never look at. Nothing is
-overwritten or deleted, so a reader is never pulled out from under either. One job at a time may
-write to a folder.
+Every write goes to a new numbered subfolder. The file ``_CURRENT`` names the subfolders that make
+up the result, one per line, and is the only mark that anything is complete. It is switched in one
+step, so a job that stops halfway changes nothing. No data is overwritten or deleted, so a reader is
+never pulled out from under either. One job at a time may write to a folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from tossup.sources.folders import make_marker, matching_paths
+from tossup.sources.folders import full_path, matching_paths, read_note, replace_note
 
+POINTER = "_CURRENT"
 # The label of a version that replaces all earlier ones; any other label adds to them.
 WHOLE = "whole"
 
-_MARKER = "_COMPLETE"
+_MERGED = "merged-"
 
 
 class Version(NamedTuple):
@@ -30,22 +32,18 @@ class Version(NamedTuple):
     label: str
     path: str
 
-
-def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The completed writes to a folder, oldest first."""
-    versions = []
-    for marker in matching_paths(spark, f"{folder}/*/{_MARKER}"):
-        path = marker.removesuffix(f"/{_MARKER}")
-        number, _, label = path.rsplit("/", 1)[1].split("_", 2)
-        versions.append(Version(int(number), label, path))
-    return sorted(versions)
+    @property
+    def tier(self) -> int:
+        """How many merges its rows have been through."""
+        return int(self.label.removeprefix(_MERGED)) if self.label.startswith(_MERGED) else 0
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The completed writes that nothing has replaced, oldest first."""
-    versions = complete_versions(spark, folder)
-    start = max((version.number for version in versions if version.label == WHOLE), default=0)
-    return [version for version in versions if version.number >= start]
+    """The completed writes that nothing has replaced, oldest first, without listing a folder."""
+    folder = full_path(spark, folder)
+    names = read_note(spark, f"{folder}/{POINTER}").split()
+    parts = [(name, *name.split("_", 2)) for name in names]
+    return [Version(int(number), label, f"{folder}/{name}") for name, number, _, label in parts]
 
 
 def obsolete_paths(spark: SparkSession, folder: str) -> list[str]:
@@ -57,17 +55,36 @@ def obsolete_paths(spark: SparkSession, folder: str) -> list[str]:
 
 def current_path(spark: SparkSession, folder: str) -> str:
     """The path of the newest completed write to a folder."""
-    versions = complete_versions(spark, folder)
+    versions = live_versions(spark, folder)
     if not versions:
         raise FileNotFoundError(f"nothing has been written completely to {folder}")
     return versions[-1].path
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, label: str = WHOLE) -> Iterator[str]:
+def new_version(
+    spark: SparkSession, folder: str, label: str = WHOLE, replaces: Sequence[Version] = ()
+) -> Iterator[str]:
     """Yield a fresh path to write to, which becomes the newest version if the block succeeds."""
-    versions = complete_versions(spark, folder)
-    number = versions[-1].number + 1 if versions else 1
+    live = live_versions(spark, folder)
+    number = live[-1].number + 1 if live else 1
     path = f"{folder}/{number:08d}_{uuid4().hex[:8]}_{label}"
     yield path
-    make_marker(spark, f"{path}/{_MARKER}")
+    kept = [version.path for version in live if label != WHOLE and version not in replaces]
+    names = "".join(f"{each.rsplit('/', 1)[1]}\n" for each in [*kept, path])
+    replace_note(spark, f"{folder}/{POINTER}", names)
+
+
+def compact(
+    spark: SparkSession, folder: str, limit: int, merge: Callable[[list[Version], str], None]
+) -> None:
+    """Have ``merge`` write the newest versions to one path while over ``limit`` are of one tier.
+
+    A reader thus opens, and a row is rewritten, only logarithmically often in the number of writes.
+    """
+    while live := live_versions(spark, folder):
+        newest = [*takewhile(lambda version: version.tier == live[-1].tier, reversed(live))][::-1]
+        if len(newest) <= limit:
+            return
+        with new_version(spark, folder, f"{_MERGED}{live[-1].tier + 1}", newest) as path:
+            merge(newest, path)

@@ -77,6 +77,13 @@ class ContestSpec:
     model_a_branch: str = "President"
     model_b_member: str = "output/site_data//state_averages_and_predictions_topline.csv"
 
+    # Model B's codes with their contests. If given, they stand in for the table of codes.
+    contest_codes: Replacements = ()
+    # Venues that a stream of odds reads even if no file has them when it starts.
+    venues: tuple[str, ...] = ()
+    # Spark datetime patterns for publication times that are not a date and ``H:mm``.
+    time_formats: tuple[str, ...] = ()
+
     def __post_init__(self) -> None:
         if self.challenger.name == self.incumbent.name:
             raise ValueError(f"both sides are named {self.challenger.name!r}")

@@ -12,7 +12,7 @@ from tossup.operators.columns import spreads
 from tossup.operators.groups import latest_row
 from tossup.operators.reshape import union_by_name
 from tossup.plans.market import PRICES, SERIES, TICK_ORDER
-from tossup.sources.stored import AppendTable, KeyedTable
+from tossup.sources.stored import AppendTable, KeyedTable, by_day
 
 GAP_WINDOW = timedelta(hours=6)
 
@@ -67,7 +67,7 @@ class GapWindows:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._sightings = AppendTable(spark, f"{folder}/sightings")
+        self._sightings = AppendTable(spark, f"{folder}/sightings", part=by_day("window_start"))
         self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOW_KEY)
 
     def merge(self, arrived: DataFrame, batch: int) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tossup.functions.dates import interval, window_start
 from tossup.operators.reshape import union_by_name
-from tossup.sources.stored import AppendTable, KeyedTable
+from tossup.sources.stored import AppendTable, KeyedTable, by_bucket, by_range
 
 WINDOW_STEP = timedelta(hours=6)
 STEPS_PER_WINDOW = 4
@@ -48,8 +48,8 @@ class QuoteSessions:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._visits = AppendTable(spark, f"{folder}/visits")
-        self._days = KeyedTable(spark, f"{folder}/days", ["contest"])
+        self._visits = AppendTable(spark, f"{folder}/visits", part=by_range("scrape_id"))
+        self._days = KeyedTable(spark, f"{folder}/days", ["contest"], part=by_bucket("contest"))
         self._sessions = KeyedTable(spark, f"{folder}/sessions", ["contest"])
 
     def merge(self, quoted: DataFrame, batch: int) -> None:

@@ -8,7 +8,7 @@ from tossup.operators.groups import drop_lone_rows
 from tossup.operators.reshape import union_by_name
 from tossup.plans.polls import CANDIDATE, highest_question
 from tossup.sources.scratch import materialize
-from tossup.sources.stored import AppendTable, KeyedTable
+from tossup.sources.stored import AppendTable, KeyedTable, by_bucket, by_range
 
 
 class QuestionMemory:
@@ -19,7 +19,7 @@ class QuestionMemory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._rows = AppendTable(spark, folder)
+        self._rows = AppendTable(spark, folder, part=by_range("question_id"))
 
     def qualify(self, results: DataFrame, batch: int) -> DataFrame:
         """The batch's `polls.poll_results` that count, with the held-back rows they release."""
@@ -34,7 +34,7 @@ class LatestPolls:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._questions = QuestionMemory(spark, f"{folder}/questions")
-        self._latest = KeyedTable(spark, f"{folder}/latest", CANDIDATE)
+        self._latest = KeyedTable(spark, f"{folder}/latest", CANDIDATE, part=by_bucket("contest"))
 
     def merge(self, results: DataFrame, batch: int) -> None:
         """Take in a batch of `polls.poll_results`."""

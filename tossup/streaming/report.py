@@ -10,7 +10,7 @@ from tossup.operators.reshape import union_by_name
 from tossup.plans import market, models, odds, polls
 from tossup.plans.report import Feeds, LatestViews, comparison_report
 from tossup.sources.scratch import materialize
-from tossup.sources.stored import KeyedTable
+from tossup.sources.stored import KeyedTable, by_bucket
 from tossup.spec import ContestSpec
 from tossup.streaming.polls import QuestionMemory
 
@@ -38,7 +38,9 @@ class LiveReport:
 
     def __init__(self, spark: SparkSession, folder: str, spec: ContestSpec) -> None:
         self._questions = QuestionMemory(spark, f"{folder}/questions")
-        self._standing = KeyedTable(spark, f"{folder}/standing", ["contest"])
+        self._standing = KeyedTable(
+            spark, f"{folder}/standing", ["contest"], part=by_bucket("contest")
+        )
         self._report = KeyedTable(spark, f"{folder}/report", ["contest"])
         self._spec = spec
 

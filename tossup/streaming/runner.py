@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tossup.functions.names import quoted
 from tossup.operators.columns import require_columns
-from tossup.sources.archive import table_path
-from tossup.sources.folders import is_folder
-from tossup.sources.schemas import TABLES
+from tossup.sources.archive import read_table, require_market_fields, table_path
+from tossup.sources.folders import is_folder, matching_paths
+from tossup.sources.landing import FILE_SCHEMA
+from tossup.sources.schemas import PRICE_FIELDS, TABLES
 from tossup.sources.stored import KeyedTable
-from tossup.sources.versions import complete_versions, current_path, new_version
+from tossup.sources.versions import current_path, live_versions, new_version
 
 # State grows with the number of keys, so unless the session says otherwise it is kept on disk.
 _STATE_SETTINGS = {
@@ -57,30 +58,46 @@ class StreamRun:
         self._data_dir = data_dir
         self._pace = pace
 
-    def open(self, name: str) -> DataFrame:
+    def open(
+        self, name: str, venues: Sequence[str] = (), prices: Iterable[str] = PRICE_FIELDS
+    ) -> DataFrame:
         """An input table as a stream with its declared types; further columns are text.
 
-        A folder is watched in place, so files added later are picked up. A single file is cut
-        into several once, and replayed from there.
+        A folder is watched in place, and may still be empty. A single file is cut into several
+        once, and replayed from there. The odds get ``venues`` beside those that their files have at
+        the start, and the market's files must have ``prices``.
         """
-        path = table_path(self._data_dir, name)
-        table = require_columns(self.spark.read.parquet(path), TABLES[name], name)
-        if not is_folder(self.spark, path):
-            path = self._cut_into_files(table, f"{self.folder}/inbox/{name}")
-        schema = ", ".join(
-            f"{quoted(column)} {TABLES[name].get(column.lower(), 'string')}"
-            for column in table.columns
-        )
-        files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
-        per_batch = min(max(ceil(files / self._pace.batches), 1), self._pace.max_files)
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(path)
+        path, types = table_path(self._data_dir, name), TABLES[name]
+        columns = list(types)
+        if self._count_files(path):
+            table = require_columns(read_table(self.spark, self._data_dir, name), types, name)
+            columns = list(table.columns)
+            if name == "market_snapshots":
+                require_market_fields(table, prices)
+            if not is_folder(self.spark, path):
+                path = self._cut_into_files(table, f"{self.folder}/inbox/{name}")
+        if name == "odds_scrapes":
+            known = [column.lower() for column in columns]
+            end = known.index("state")
+            columns[end:end] = [venue for venue in venues if venue.lower() not in known]
+        schema = ", ".join(f"{quoted(c)} {types.get(c.lower(), 'string')}" for c in columns)
+        return self._reader(path).schema(schema).parquet(path)
+
+    def open_files(self, pattern: str) -> DataFrame:
+        """The ``path`` of each non-empty file that appears at a glob pattern."""
+        files = self._reader(pattern).format("binaryFile").schema(FILE_SCHEMA).load(pattern)
+        return files.select("path")
 
     def drain(
         self, stream: DataFrame, take: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> None:
-        """Hand each micro-batch and its number to ``take``, from the first unfinished one on."""
+        """Hand each micro-batch and its number to ``take``, from the first unfinished one on.
+
+        Before the first file has come, that is one empty batch, so that the results exist.
+        """
         self._run(stream.writeStream.outputMode(mode).foreachBatch(take))
+        if not matching_paths(self.spark, f"{self.folder}/checkpoint/commits/[0-9]*"):
+            take(self.spark.createDataFrame([], stream.schema), -1)
 
     def append(self, stream: DataFrame) -> DataFrame:
         """Append every batch to a Parquet table exactly once, and return the table."""
@@ -95,6 +112,18 @@ class StreamRun:
         self.drain(aggregate, lambda changed, _: table.upsert(changed), mode="update")
         return table.read()
 
+    def _count_files(self, path: str) -> int:
+        """The listing stays in the JVM, where the stream's own is too."""
+        if "*" in path and not matching_paths(self.spark, path):
+            return 0
+        return len(self.spark.read.format("binaryFile").load(path)._jdf.inputFiles())
+
+    def _reader(self, path: str) -> DataStreamReader:
+        per_batch = ceil(self._count_files(path) / self._pace.batches) or self._pace.max_files
+        per_batch = min(per_batch, self._pace.max_files)
+        # Spark would pass over a file that arrives with a time a week behind the newest one's.
+        return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -107,7 +136,7 @@ class StreamRun:
             query.stop()
 
     def _cut_into_files(self, table: DataFrame, inbox: str) -> str:
-        if not complete_versions(self.spark, inbox):
+        if not live_versions(self.spark, inbox):
             per_batch = max(ceil(table.count() / self._pace.batches), 1)
             cores = self.spark.sparkContext.defaultParallelism
             files = min(ceil(per_batch / _LEAST_ROWS_PER_FILE), cores)
