@@ -10,6 +10,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,6 +36,15 @@ def written_scores(spark, folder: Path) -> dict[str, float]:
     return dict(rows_of(scores.select("predictor", "mse")))
 
 
+def with_table(data_dir: str, folder: Path, name: str, replacement: pa.Table) -> str:
+    """A folder like ``data_dir`` in which one table is replaced."""
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem != name:
+            (folder / path.name).symlink_to(path)
+    pq.write_table(replacement, folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def other_outcomes(sample, tmp_path) -> str:
     """The sample tables, but with the results of the held-out contests turned around."""
@@ -213,6 +223,43 @@ def test_planted_mistakes_are_flagged_and_honest_polls_are_not(spark, tmp_path):
     assert not found.is_suspect[found.question_id == 9_999].any()
 
 
+def test_mistakes_planted_in_the_sample_are_found_wherever_they_show(spark, sample, tmp_path):
+    # Spoiled on purpose: one question in 53 has its sides swapped, and one is shifted by 18 points.
+    spoiled = """
+        SELECT * REPLACE (
+            if(question_id % 53 = 0,
+               MAP {'Belvane': 'Tarwick', 'Tarwick': 'Belvane'}[answer], answer)
+                AS answer,
+            pct + if(question_id % 53 = 1, if(answer = 'Belvane', 9, -9), 0) AS pct)
+        FROM polls"""
+    data_dir = with_table(sample, tmp_path, "polls", run_sql(spoiled, sample))
+    found = learning.suspect_polls(spark, data_dir).toArrow().to_pandas()
+    assert set(stated_frame("latest_polls", data_dir).question_id) <= set(found.question_id)
+
+    found = found[found.verdict != "incomplete"].dropna(subset="expected_margin")
+    kind, lead = found.question_id % 53, found.expected_margin.abs()
+    assert found.is_suspect[(kind == 0) & (lead >= 10)].mean() >= 0.9
+    assert found.is_suspect[(kind == 0) & lead.between(6, 10)].mean() >= 0.5
+    # 18 points are five standard errors only for a thousand respondents.
+    large = stated_frame("poll_margins", sample).query("sample_size >= 1000").question_id
+    assert found.is_suspect[(kind == 1) & found.question_id.isin(large)].mean() >= 0.85
+    assert found.is_suspect[kind == 1].mean() >= 0.5
+    assert found.is_suspect[(kind > 1) & (found.verdict != "implausible")].mean() < 0.015
+
+
+def test_hidden_codes_are_recovered_from_their_numbers_alone(spark, sample, tmp_path):
+    codes = pq.read_table(f"{sample}/contest_codes.parquet")
+    is_hidden = np.arange(len(codes)) % 4 == 0
+    data_dir = with_table(sample, tmp_path, "contest_codes", codes.filter(~is_hidden))
+    links = learning.learned_contest_linking(spark, data_dir).where("feed = 'model_b'")
+    links = dict(rows_of(links.select("raw_label", "contest")))
+    hidden = rows_of(codes.filter(is_hidden).select(["code", "contest"]))
+    right = sum(links.get(code) == contest for code, contest in hidden)
+    assert right >= 0.95 * sum(links.get(code) is not None for code, _ in hidden)
+    in_market = set(stated_frame("market_prices", sample).contest)
+    assert right >= 0.8 * sum(contest in in_market for _, contest in hidden)
+
+
 def test_labels_are_linked_by_spelling_and_numbers_together(spark, tmp_path):
     draw = np.random.default_rng(0)
     fillers = ["".join(draw.choice(list("bcdfghklmnprstvz"), 9)).title() for _ in range(60)]

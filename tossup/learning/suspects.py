@@ -8,13 +8,17 @@ then explained by a mixture, fitted by expectation-maximization (Dempster and ot
 ``swapped``
     as near, but to the opposite of the expected margin;
 ``wrong_contest``
-    like the margin of any contest at all.
+    like the margin of any contest at all, or as far from the expected as two contests lie apart.
 
-Shares that no real poll could have, or whose sum is far from usual, are ``implausible`` outright.
+Shares that no real poll could have, or whose sum is far from usual, are ``implausible`` outright. A
+question that lacks a side's share has no margin to judge, and is ``incomplete``.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +28,16 @@ from tossup.operators.joins import left_join, summary_for_join
 from tossup.plans.poll_trends import RESPONDENT_VARIANCE
 from tossup.sources.scratch import materialize, materialize_with
 
-KINDS = ("ordinary", "swapped", "wrong_contest")
-
-_FIRST_GUESS = {"ordinary": 0.98, "swapped": 0.01, "wrong_contest": 0.01, "noise_factor": 1.5}
-_PASSES = 5
+KINDS = ("ordinary", "swapped", "wrong_contest", "displaced")
+_FIRST_SHARES = np.array([0.97, 0.01, 0.01, 0.01])
 
-# Honest polls miss widely more often than a normal curve allows, so noise follows Student's t.
-_FREEDOM = 8
+# The variance of a margin is a learned mix of these columns.
+_NOISES = ("sampling_noise", "level_noise", "steady_noise")
+# Honest polls may miss widely more often than a normal curve allows, so noise follows Student's t,
+# with whichever of these degrees of freedom fits best.
+_FREEDOMS = (4, 8, 16, 32, 128)
+# Fitting stops when a pass adds less than this to the log-likelihood of a question.
+_CONVERGED = 1e-8
 
 # A published average no older than this counts like this many polls.
 _AVERAGE_DAYS = 7
@@ -47,7 +54,8 @@ _TOTAL_RANGES = 5
 def suspect_polls(questions: DataFrame) -> DataFrame:
     """Each question's ``expected_margin``, its ``suspicion`` from 0 to 1 and a ``verdict``.
 
-    Takes `poll_trends.with_prior_average` of questions whose shares have not been checked.
+    Takes `poll_trends.with_prior_average` of questions whose shares have not been checked, and
+    may be missing.
     """
     questions, usual = materialize_with(
         _with_expectation(materialize(questions)),
@@ -56,11 +64,7 @@ def suspect_polls(questions: DataFrame) -> DataFrame:
         F.expr("percentile_approx(total, 0.5) AS usual_total"),
         F.expr("percentile_approx(total, 0.75) - percentile_approx(total, 0.25) AS total_range"),
     )
-    model = {**usual, **_FIRST_GUESS}
-    evidence = questions.where("is_possible AND expected_margin IS NOT NULL")
-    for _ in range(_PASSES):
-        model.update(_refit(_explained(evidence, model)))
-
+    model = usual | _fit(questions.where("is_possible AND expected_margin IS NOT NULL"), usual)
     return _explained(questions, model).selectExpr(
         "question_id",
         "contest",
@@ -70,16 +74,17 @@ def suspect_polls(questions: DataFrame) -> DataFrame:
         "margin",
         "expected_margin",
         "if(is_plausible, coalesce(1 - ordinary, 1 - model.ordinary), 1) AS suspicion",
-        """CASE WHEN NOT is_plausible THEN 'implausible'
+        """CASE WHEN margin IS NULL THEN 'incomplete'
+                WHEN NOT is_plausible THEN 'implausible'
                 WHEN suspicion <= 0.5 THEN 'ordinary'
-                WHEN swapped > wrong_contest THEN 'swapped'
+                WHEN swapped > wrong_contest + displaced THEN 'swapped'
                 ELSE 'wrong_contest' END AS verdict""",
         "suspicion > 0.5 AS is_suspect",
     )
 
 
 def _with_expectation(questions: DataFrame) -> DataFrame:
-    """Add ``expected_margin``, and the ``noise`` around it that sampling alone would explain."""
+    """Add ``expected_margin``, and the kinds of noise around it."""
     questions = questions.selectExpr(
         "*",
         "challenger_pct + incumbent_pct AS total",
@@ -110,24 +115,27 @@ def _with_expectation(questions: DataFrame) -> DataFrame:
     return left_join(leveled, pollsters, ["pollster"]).selectExpr(
         *questions.columns,
         "level + coalesce(lean, 0) AS expected_margin",
-        f"""{RESPONDENT_VARIANCE}D * (1 / coalesce(sample_size, {TYPICAL_SAMPLE})
-            + (1 + 1 / greatest(worth, 1)) / {TYPICAL_SAMPLE} / 2) AS noise""",
+        f"{RESPONDENT_VARIANCE}D / coalesce(sample_size, {TYPICAL_SAMPLE}) AS sampling_noise",
+        f"{RESPONDENT_VARIANCE / TYPICAL_SAMPLE}D / greatest(worth, 1) AS level_noise",
+        "1D AS steady_noise",
     )
 
 
 def _explained(questions: DataFrame, model: dict[str, float]) -> DataFrame:
     """Add, for each kind, the probability that it is the explanation of the question."""
     fields = ", ".join(f"{name}: double" for name in model)
+    noise = " + ".join(f"model.{name} * {name}" for name in _NOISES)
     shapes = {
-        "ordinary": ("expected_margin", "(model.noise_factor * noise)"),
-        "swapped": ("(-expected_margin)", "(model.noise_factor * noise)"),
+        "ordinary": ("expected_margin", f"({noise})"),
+        "swapped": ("(-expected_margin)", f"({noise})"),
         "wrong_contest": ("model.any_mean", "model.any_variance"),
+        "displaced": ("expected_margin", "(2 * model.any_variance)"),
     }
     densities = []
     for kind, (mean, scale) in shapes.items():
         densities += [
-            f"pow(margin - {mean}, 2) / {scale} / {_FREEDOM} AS {kind}_miss",
-            f"model.{kind} / sqrt({scale} * pow(1 + {kind}_miss, {_FREEDOM + 1})) AS if_{kind}",
+            f"pow(margin - {mean}, 2) / {scale} / model.freedom AS {kind}_miss",
+            f"model.{kind} / sqrt({scale} * pow(1 + {kind}_miss, model.freedom + 1)) AS if_{kind}",
         ]
     any_kind = " + ".join(f"if_{kind}" for kind in KINDS)
     allowed = f"{_TOTAL_RANGES} * greatest(model.total_range, 1)"
@@ -142,12 +150,49 @@ def _explained(questions: DataFrame, model: dict[str, float]) -> DataFrame:
     )
 
 
-def _refit(explained: DataFrame) -> dict[str, float]:
-    """The shares of the kinds and the noise factor that fit the current explanations best."""
-    misses = " + ".join(f"{kind} * {kind}_miss / (1 + {kind}_miss)" for kind in KINDS[:2])
-    growth = f"try_divide({_FREEDOM + 1} * sum({misses}), sum(ordinary + swapped))"
-    fitted = explained.selectExpr(
-        *(f"avg({kind}) AS {kind}" for kind in KINDS),
-        f"greatest(max(model.noise_factor) * {growth}, 0.1) AS noise_factor",
-    ).first()
-    return {name: value for name, value in fitted.asDict().items() if value is not None}
+def _fit(questions: DataFrame, usual: dict[str, float]) -> dict[str, float]:
+    """The shares of the kinds, the mix of noises and the ``freedom`` that fit all questions best.
+
+    Spark counts the questions on a grid, which the range of margins and of sample sizes bounds, so
+    that the passes need not read them again.
+    """
+    cells = (
+        questions.groupBy(
+            F.expr("rint(2 * (margin - expected_margin)) / 2"),
+            F.expr("rint(expected_margin / 2) * 2"),
+            *(F.expr(f"pow(2, rint(2 * log2({name})) / 2)") for name in _NOISES),
+        )
+        .count()
+        .toArrow()
+    )
+    miss, expected, *noises, counts = (column.to_numpy() for column in cells.columns)
+    misses = np.stack([miss, miss + 2 * expected, miss + expected - usual["any_mean"], miss])
+    fits = [
+        _fit_cells(misses**2, np.stack(noises), usual["any_variance"], counts, freedom)
+        for freedom in _FREEDOMS
+    ]
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def _fit_cells(
+    squares: np.ndarray, noises: np.ndarray, any_variance: float, counts: np.ndarray, freedom: int
+) -> tuple[float, dict[str, float]]:
+    """The log-likelihood and the model. ``squares`` has each kind's squared miss per cell."""
+    shares, mix, likelihood = _FIRST_SHARES, np.ones(len(noises)), -math.inf
+    height = math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2) - math.log(freedom) / 2
+    while counts.size:
+        variance = mix @ noises
+        scales = np.stack(np.broadcast_arrays(variance, variance, any_variance, 2 * any_variance))
+        tails = (freedom + 1) * np.log1p(squares / scales / freedom)
+        densities = shares[:, None] * np.exp(height - (np.log(scales) + tails) / 2)
+        before, likelihood = likelihood, np.average(np.log(densities.sum(axis=0)), weights=counts)
+        if likelihood - before < _CONVERGED:
+            break
+        explained = counts * densities / densities.sum(axis=0)
+        # One imagined question keeps a small feed from ruling out any kind or noise.
+        shares = (explained.sum(axis=1) + _FIRST_SHARES) / (counts.sum() + 1)
+        seen = (explained * squares * (freedom + 1) / (freedom * scales + squares))[:2].sum(axis=0)
+        parts = mix[:, None] * noises / variance
+        mix = (mix * (parts @ seen) + 1) / (parts @ explained[:2].sum(axis=0) + 1)
+    values = [*shares.tolist(), *mix.tolist(), freedom]
+    return likelihood, dict(zip([*KINDS, *_NOISES, "freedom"], values, strict=True))

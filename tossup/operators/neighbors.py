@@ -27,7 +27,6 @@ from tossup.operators.reshape import union_by_name
 from tossup.sources.scratch import materialize, materialize_with
 
 _MAX_CELLS = 32_768
-_SAMPLE_QUERIES = 500
 _DISTANCES_AT_ONCE = 1_000_000
 _MATCH_SCHEMA = "id string, neighbor string, distance double"
 
@@ -42,12 +41,14 @@ def nearest_neighbors(
     recall: float = 0.98,
     tile_rows: int = 8_000,
     seed: int = 0,
+    sample_queries: int = 500,
 ) -> DataFrame:
     """Each query's ``count`` nearest members: ``id``, ``place``, ``neighbor`` and ``distance``.
 
     Both tables have a unique text ``id`` and a ``vector``, and should be cheap to read again. A
     member is never its own neighbor. Distances are exact and Euclidean; about the share ``recall``
-    of the neighbors are truly among the nearest, and all are if it is 1.
+    of the neighbors are truly among the nearest, and all are if it is 1. That share is measured
+    on ``sample_queries`` of the queries.
     """
     members = _without_spare_copies(members, count)
     members, found = materialize_with(members, F.expr("count(*) AS n"))
@@ -62,7 +63,7 @@ def nearest_neighbors(
 
     depth = len(centers)
     if recall < 1:
-        sample = queries.orderBy(F.xxhash64(F.lit(seed), "id")).limit(_SAMPLE_QUERIES).toArrow()
+        sample = queries.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample_queries).toArrow()
         depth = _depth_for(recall, sample, members, centers, count)
     visits = queries.withColumn("cells", _nearest_cells(centers, depth, sizes, count + 1))
     tiles = _tiles(materialize(visits), members, tile_rows)
