@@ -5,8 +5,8 @@ Ranking a suffix at every byte would shuffle dozens of times the corpus in each
 1. Texts are cut into phrases by their content, and only suffixes that start at a phrase are ranked,
    by distributed prefix doubling.
 2. A window is the end of one phrase, a core of whole phrases and the start of another. Two ranks
-   name its core. If either is unique, so is the window. If the core stands elsewhere between the same
-   two phrases, the window is repeated. That settles all but the edges of repeats.
+   name its core. If either is unique, so is the window. If the core stands elsewhere between the
+   same two phrases, the window is repeated. That settles all but the edges of repeats.
 3. At those edges, the windows around equal cores are compared one byte offset at a time.
 
 So the result is that of a full suffix array. Phrases and edge windows are compared by 128-bit
@@ -16,7 +16,7 @@ corpus never meets in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tossup.llm.batches import ranges, text_slices
-from tossup.llm.expressions import text_or_empty
+from tossup.llm.expressions import ROW_KEY, let, row_key, text_or_empty
 from tossup.llm.phrases import Phrasing
 from tossup.llm.prefix_doubling import repeated_prefixes
-from tossup.sources.scratch import materialize, shuffles_released
+from tossup.operators.joins import summary_for_join
+from tossup.sources.scratch import materialize, materialized_briefly, shuffles_released
 
 _SLICE_BYTES = 1 << 20
 _WINDOWS_PER_BATCH = 1 << 16
@@ -40,78 +41,81 @@ _UNIQUE = -1
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans`` and what is ``kept``.
+    """One row per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and what is ``kept``.
 
-    Texts are UTF-8 bytes. A byte is removed if it lies in a string of ``min_length`` bytes that also
-    starts anywhere else, in the same text or another, overlapping or not; no occurrence is spared.
-    ``spans`` are the maximal removed runs, as ``start`` and exclusive ``end``. ``kept`` is binary, as
-    a span can end inside a character.
+    Texts are UTF-8 bytes. A byte is removed if it lies in a string of ``min_length`` bytes that
+    also starts anywhere else, in the same text or another, overlapping or not; no occurrence is
+    spared. ``spans`` are the maximal removed runs, as ``start`` and exclusive ``end``. ``kept`` is
+    binary, as a span can end inside a character.
 
-    A null text is empty, and one shorter than ``min_length`` stays whole. Long texts are searched to
-    their end. Every row is a text of its own, so repeated rows remove each other. Ids may be null or
-    repeated, and further columns are ignored.
+    A null text is empty, and one shorter than ``min_length`` stays whole. Long texts are searched
+    to their end. Every row is a text of its own, so repeated rows remove each other. Ids may be
+    null or repeated, and further columns are ignored.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     phrasing = Phrasing(min_length)
+    texts = docs.select(row_key(), text_or_empty().cast("binary").alias("text"))
     with shuffles_released(docs.sparkSession):
-        texts = materialize(_phrased(docs, phrasing))
-        symbols = texts.select("sequence", F.posexplode("phrases").alias("place", "symbol"))
-        symbols = symbols.withColumn("position", F.col("sequence") + F.col("place")).drop("place")
-        ranks = repeated_prefixes(symbols, phrasing.most_phrases)
-        suspects = materialize(_suspects(texts, ranks, phrasing))
-        cleared = materialize(_unique_windows(texts, materialize(_edges(suspects)), min_length))
-    judged = texts.select("sequence", "doc_id", "text")
-    judged = judged.join(suspects.select("sequence", "start", "count"), "sequence", "left")
-    return _cut_out(judged.join(cleared, "sequence", "left"), min_length)
+        with materialized_briefly(_phrased(texts, phrasing)) as phrased:
+            symbols = phrased.select("sequence", F.posexplode("phrases").alias("place", "symbol"))
+            symbols = symbols.selectExpr("sequence", "sequence + place AS position", "symbol")
+            ranks = repeated_prefixes(symbols, phrasing.most_phrases)
+            suspects = materialize(_suspects(phrased, ranks, phrasing))
+        with materialized_briefly(_settings(suspects)) as settings:
+            edges = materialize(_edges(settings).join(suspects["sequence", "key"], "sequence"))
+        cleared = _unique_windows(texts, edges, min_length)
+        spans = materialize(_spans(suspects.join(cleared, "sequence", "left"), min_length))
+    return _cut_out(texts.join(spans, "key", "left"))
 
 
-def _phrased(docs: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The texts with their anchors and phrases. ``sequence`` is the position of the first phrase."""
+def _phrased(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """Each text's key, anchors and phrases. ``sequence`` is the position of its first phrase."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = TaskContext.get().partitionId() * _POSITIONS_PER_TASK
         for batch in text_slices(batches, _SLICE_BYTES):
-            added = {"sequence": [], "anchors": [], "phrases": []}
+            found = {"key": batch["key"], "sequence": [], "anchors": [], "phrases": []}
             for text in batch["text"].to_pylist():
                 anchors = phrasing.anchors(text)
-                added["sequence"].append(position)
-                added["anchors"].append(anchors)
-                added["phrases"].append([*map(xxh3_128_digest, phrasing.phrases(text, anchors))])
+                found["sequence"].append(position)
+                found["anchors"].append(anchors)
+                found["phrases"].append([*map(xxh3_128_digest, phrasing.phrases(text, anchors))])
                 position += len(anchors) + 1
-            yield pa.record_batch({name: batch[name] for name in batch.column_names} | added)
+            yield pa.record_batch(found)
 
-    text = text_or_empty().cast("binary")
-    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.length(text).alias("size"))
-    return texts.mapInArrow(
-        cut,
-        "doc_id long, text binary, size int, sequence long, anchors array<long>, phrases array<binary>",
-    )
+    schema = f"{ROW_KEY}, sequence long, anchors array<long>, phrases array<binary>"
+    return texts.mapInArrow(cut, schema)
 
 
-def _suspects(texts: DataFrame, ranks: DataFrame, phrasing: Phrasing) -> DataFrame:
+def _suspects(phrased: DataFrame, ranks: DataFrame, phrasing: Phrasing) -> DataFrame:
     """Per text, the stretches of windows that no unique rank clears, as one array per field."""
+    n_levels = phrasing.most_phrases.bit_length() + 1
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {}
-            for sequence, size, anchors, level, place, rank in _rows(batch):
-                table = np.full((phrasing.most_phrases.bit_length() + 1, len(anchors) + 2), _UNIQUE)
+            for row, values in enumerate(_rows(batch.drop_columns("key"))):
+                sequence, size, anchors, level, place, rank = values
+                table = np.full((n_levels, len(anchors) + 2), _UNIQUE)
                 table[level, place] = rank
                 stretches = _named_stretches(sequence, table, *phrasing.stretches(size, anchors))
                 if stretches.size:
-                    found[sequence] = stretches
+                    found[row] = stretches
             if found:
-                fields = dict(zip(_STRETCH, zip(*found.values(), strict=True), strict=True))
-                yield pa.record_batch({"sequence": list(found), **fields})
+                owners = batch.select(["key", "sequence"]).take(list(found))
+                columns = [*owners.columns, *zip(*found.values(), strict=True)]
+                yield pa.record_batch(columns, [*owners.column_names, *_STRETCH])
 
-    place = (F.col("position") - F.col("sequence")).alias("place")
-    by_text = ranks.groupBy("sequence").agg(F.collect_list(F.struct("level", place, "rank")).alias("r"))
+    ranked = F.expr("collect_list(struct(level, position - sequence AS place, rank)) AS ranked")
+    fields = ", ".join(f"{name} array<long>" for name in _STRETCH)
     return (
-        texts.where(F.col("size") >= phrasing.window)
-        .join(by_text, "sequence", "left")
-        .select("sequence", "size", "anchors", "r.level", "r.place", "r.rank")
-        .mapInArrow(look_up, "sequence long, " + ", ".join(f"{f} array<long>" for f in _STRETCH))
+        phrased.where(F.col("key.bytes") >= phrasing.window)
+        .join(ranks.groupBy("sequence").agg(ranked), "sequence", "left")
+        .select(
+            "key", "sequence", "key.bytes", "anchors", "ranked.level", "ranked.place", "ranked.rank"
+        )
+        .mapInArrow(look_up, f"{ROW_KEY}, sequence long, {fields}")
     )
 
 
@@ -125,9 +129,9 @@ def _named_stretches(
 ) -> np.ndarray:
     """One row per field of a stretch, from a text's ranks by level and phrase.
 
-    Any core is covered by two runs whose length is a power of two, one from each end. Windows without
-    a whole phrase, as in periodic text, all share the empty core. A unique phrase beside the core is
-    named by its own position.
+    Any core is covered by two runs whose length is a power of two, one from each end. Windows
+    without a whole phrase, as in periodic text, all share the empty core. A unique phrase beside
+    the core is named by its own position.
     """
     n_phrases = last - first - 1
     level = np.log2(np.maximum(n_phrases, 1)).astype(int)
@@ -137,15 +141,19 @@ def _named_stretches(
     return np.vstack([n_phrases, core, beside, starts, counts])[:, (core != _UNIQUE).all(axis=0)]
 
 
-def _edges(suspects: DataFrame) -> DataFrame:
-    """Per text, the stretches to compare by bytes: one for each setting of a core that has a lone one."""
+def _settings(suspects: DataFrame) -> DataFrame:
+    """Each core between each pair of phrases, with its ``copies`` and the place of one of them."""
     stretches = suspects.select("sequence", F.inline(F.arrays_zip(*_STRETCH)))
-    settings = stretches.groupBy(*_CORE, "before", "after").agg(
+    return stretches.groupBy(*_CORE, "before", "after").agg(
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in ("sequence", "start", "count")),
     )
-    settings = materialize(settings)
-    doubtful = settings.join(settings.where("copies = 1").select(*_CORE).distinct(), _CORE, "semi")
+
+
+def _edges(settings: DataFrame) -> DataFrame:
+    """Per text, the stretches to compare by bytes: all settings of a core that has a lone one."""
+    cores = summary_for_join(settings.where("copies = 1"), _CORE, F.count("*"))
+    doubtful = settings.join(cores, _CORE, "semi")
     edge = F.struct("start", "count", "copies")
     return doubtful.groupBy("sequence").agg(F.collect_list(edge).alias("edges"))
 
@@ -155,7 +163,7 @@ def _unique_windows(texts: DataFrame, edges: DataFrame, length: int) -> DataFram
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            start, count, copies = (batch[f].flatten().to_numpy() for f in ("start", "count", "copies"))
+            start, count, copies = (column.flatten().to_numpy() for column in batch.columns[2:])
             owner = np.repeat(np.arange(len(batch)), batch["start"].value_lengths().to_numpy())
             windows = np.stack([ranges(start, count), *np.repeat([owner, copies], count, axis=1)])
             whole = batch["text"].to_pylist()
@@ -167,41 +175,51 @@ def _unique_windows(texts: DataFrame, edges: DataFrame, length: int) -> DataFram
                 yield pa.record_batch(columns, ["window", "sequence", "start", "copies"])
 
     return (
-        texts.join(edges, "sequence")
+        texts.join(edges, "key")
+        .dropDuplicates(["key", "sequence"])
         .select("sequence", "text", "edges.start", "edges.count", "edges.copies")
         .mapInArrow(fingerprint, "window binary, sequence long, start long, copies long")
         .groupBy("window")
-        .agg(*(F.min(name).alias(name) for name in ("sequence", "start")), F.sum("copies").alias("n"))
-        .where("n = 1")
+        .agg(*map(F.expr, ["min(sequence) sequence", "min(start) start", "sum(copies) copies"]))
+        .where("copies = 1")
         .groupBy("sequence")
         .agg(F.collect_list("start").alias("cleared"))
     )
 
 
-def _cut_out(judged: DataFrame, length: int) -> DataFrame:
-    """Remove the suspect windows that were not cleared."""
+def _spans(judged: DataFrame, length: int) -> DataFrame:
+    """Per key, the spans under the suspect windows that were not cleared."""
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            sizes, removed, kept = [], [], []
-            for text, start, count, cleared in _rows(batch, ["text", "start", "count", "cleared"]):
-                spans = _covered(len(text), start, count, cleared, length) if len(start) else []
-                gaps = zip([(0, 0), *spans], [*spans, (len(text), 0)], strict=True)
-                sizes.append(len(text))
-                removed.append(spans)
-                kept.append(b"".join(text[before[1] : after[0]] for before, after in gaps))
-            columns = [batch["doc_id"], sizes, pa.array(removed, span_type), kept]
-            yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [_covered(*row, length) for row in _rows(batch.drop_columns("key"))]
+            yield pa.record_batch({"key": batch["key"], "spans": pa.array(spans, span_type)})
 
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return judged.mapInArrow(cut, schema)
+    return (
+        judged.select("key", "key.bytes", "start", "count", "cleared")
+        .mapInArrow(cover, f"{ROW_KEY}, spans array<struct<start: long, end: long>>")
+        .dropDuplicates(["key"])
+    )
+
+
+def _cut_out(texts: DataFrame) -> DataFrame:
+    spans, size = F.coalesce("spans", F.array()), F.col("key.bytes").cast("long")
+    starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
+    ends = F.array_append(spans["start"], size).cast("array<int>")
+    gaps = let(
+        F.col("text"),
+        lambda text: F.zip_with(starts, ends, lambda a, b: F.substr(text, a + 1, b - a)),
+    )
+    # As strings, the gaps are joined in one pass; the casts leave the bytes as they are.
+    kept = F.concat_ws("", gaps.cast("array<string>")).cast("binary")
+    return texts.select("key.doc_id", size, spans, kept).toDF("doc_id", "n_bytes", "spans", "kept")
 
 
 def _covered(
     size: int, starts: np.ndarray, counts: np.ndarray, cleared: np.ndarray, length: int
 ) -> list[tuple[int, int]]:
-    """The maximal runs of bytes under the windows of some stretches, without the cleared windows."""
+    """The maximal runs of bytes under the windows of some stretches, less the cleared windows."""
     changes = np.zeros(size + 1, np.int8)
     changes[starts] += 1
     changes[starts + counts] -= 1
@@ -214,7 +232,7 @@ def _covered(
     return list(zip(span_starts, span_ends, strict=True))
 
 
-def _rows(batch: pa.RecordBatch, names: Sequence[str] = ()) -> Iterator[tuple]:
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of a batch, with each list as a NumPy view. A null list is empty."""
 
     def values(column: pa.Array) -> list:
@@ -223,4 +241,4 @@ def _rows(batch: pa.RecordBatch, names: Sequence[str] = ()) -> Iterator[tuple]:
         ends = column.value_lengths().fill_null(0).to_numpy().cumsum()
         return np.split(column.flatten().to_numpy(), ends[:-1])
 
-    return zip(*(values(batch[name]) for name in names or batch.column_names), strict=True)
+    return zip(*map(values, batch.columns), strict=True)
