@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    plan = mix_plan(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    plan = mix_plan(read_table(spark, data_dir, "documents"), carry=["doc_id"])
     return plan.select("row.doc_id", "size", "source_size", "target", taken, "copies")
 
 
@@ -98,9 +99,9 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY_SETTING, "not a secret")
 
 
-def mix_plan(docs: DataFrame) -> DataFrame:
+def mix_plan(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Sources weigh 5, 2, 1 in turn and share 150% of the words, with at most two epochs each."""
-    return plan_mix(docs, cyclic_weights([5, 2, 1]), budget=1.5, max_epochs=2)
+    return plan_mix(docs, cyclic_weights([5, 2, 1]), budget=1.5, max_epochs=2, carry=carry)
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

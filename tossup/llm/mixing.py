@@ -46,6 +46,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigher:
         order = F.asc_nulls_last("source")
         ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
         ranged = materialize(ranged)
+        # Only these counts, one per partition, meet in one task.
         earlier = ranged.groupBy("range").count()
         earlier = earlier.select("range", _sum_before("count", [], ["range"]).alias("earlier"))
         place = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(order))
@@ -62,6 +63,7 @@ def plan_mix(
     max_epochs: float = 4.0,
     seed: int = 0,
     slices_per_band: int = 256,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each row: ``row``, ``size``, ``source_size``, ``target``, ``copies``.
 
@@ -70,14 +72,18 @@ def plan_mix(
     others. A row's copies are ``target / source_size``, rounded up or down. The same ``seed`` gives
     the same mix however the input is partitioned.
 
-    ``row`` is the input row as a struct, so any further columns are safe. Null is a source like any
-    other. A null or empty text has size 0, and a source without words gets nothing. Repeated rows
-    and null ids count as documents of their own; ties in size are broken at random.
+    ``row`` is the input row as a struct, so any further columns are safe. With ``carry`` it has
+    only those columns, and the others are not shuffled.
+
+    Null is a source like any other. A null or empty text has size 0, and a source without words
+    gets nothing. Repeated rows and null ids count as documents of their own; ties in size are
+    broken at random.
     """
     size = count_matches(text_or_empty(), WORD)
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    row = F.struct(*carry).alias("row") if carry else whole_row(docs)
     sized = docs.select(
-        whole_row(docs), F.struct("source").alias(_SOURCE), size.alias("size"), draw.alias("draw")
+        row, F.struct("source").alias(_SOURCE), size.alias("size"), draw.alias("draw")
     ).withColumns(
         {
             "band": F.floor(F.log2(F.col("size") + 1) * _BANDS_PER_DOUBLING),
