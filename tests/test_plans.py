@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tests.support import sample_dir
 from tossup.jobs.catalog import all_jobs
 from tossup.operators.groups import drop_lone_rows, group_count
-from tossup.operators.joins import join_on_hot_key, summary_for_join, with_keys_in
+from tossup.operators.joins import (
+    join_on_hot_key,
+    multi_source_join,
+    summary_for_join,
+    with_keys_in,
+)
 from tossup.sources.scratch import scratch_folder
 
 # Jobs whose whole work is in the plan of what they return.
@@ -111,6 +116,9 @@ def test_no_window_spans_a_whole_series(plan, name):
         lambda rows: drop_lone_rows(rows, "key"),
         lambda rows: group_count(rows, "key", "rows"),
         lambda rows: with_keys_in(rows, rows.select("key").distinct()),
+        lambda rows: multi_source_join(
+            rows, [summary_for_join(rows, ["key"], f("value")) for f in (F.min, F.max)], ["key"]
+        ),
         lambda rows: join_on_hot_key(
             rows, summary_for_join(rows, ["key"], F.max("value")), ["key"]
         ).distinct(),

@@ -36,9 +36,13 @@ def multi_source_join(
     keys: Sequence[str],
     null_safe: Sequence[str] = (),
 ) -> DataFrame:
-    """Left-join each source onto the spine. All share one key, so the spine is shuffled once."""
+    """Left-join each source onto the spine.
+
+    Every join gets a shuffle of its own, so that Spark can split a key that one source repeats.
+    """
     for source in sources:
-        spine = left_join(spine, source, keys, null_safe)
+        joined = left_join(spine, source, keys, null_safe)
+        spine = _forget_partitioning(joined, keys).select(*map(quoted, joined.columns))
     return spine
 
 
