@@ -22,7 +22,7 @@ from tossup.llm.batches import text_slices
 from tossup.llm.components import component_roots
 from tossup.llm.expressions import ROW_KEY, row_key, text_or_empty, whole_row
 from tossup.llm.minhash import Banding, band_hashes, jaccard_matrix
-from tossup.sources.scratch import materialize
+from tossup.sources.scratch import materialize, shuffles_released
 
 _SLICE_BYTES = 1 << 20
 _BUCKET = ["band", "hash"]
@@ -56,18 +56,20 @@ class JaccardJoin:
         A class is a connected component of the links, named by its least id. ``n_links`` counts the
         other documents that are similar to this one, exact copies included.
         """
-        rows, nodes = self._nodes(docs)
-        labelled = materialize(self._labelled(docs, nodes))
+        with shuffles_released(docs.sparkSession):
+            rows, nodes = self._nodes(docs)
+            labelled = materialize(self._labelled(docs, nodes))
         return rows.select("key.*").join(labelled, "digest").select(
             "doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"
         )
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """The row with the least id of each class, with all its columns. Null ids come last."""
-        _, nodes = self._nodes(docs)
-        leaders = self._labelled(docs, nodes).where("digest = leader.digest")
+        with shuffles_released(docs.sparkSession):
+            leading = self._labelled(docs, self._nodes(docs)[1]).where("digest = leader.digest")
+            leaders = materialize(leading.selectExpr("leader AS key"))
         keyed = docs.select(whole_row(docs), row_key())
-        kept = keyed.join(leaders.select(F.col("leader").alias("key")), "key", "left_semi")
+        kept = keyed.join(leaders, "key", "left_semi")
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string")))
         return kept.withColumn("place", place).where("place = 1").select("row.*")
 
