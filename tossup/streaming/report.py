@@ -48,11 +48,12 @@ class LiveReport:
         """Take in a batch of `arrivals`."""
         arrived = materialize(arrived)
         qualified = self._questions.qualify(_unpacked(arrived).poll, batch)
-        known = [_in_column("poll", qualified)]
+        leading = materialize(polls.highest_question(qualified))
+        parts = [arrived.where("poll IS NULL"), _in_column("poll", leading)]
         if self._standing.exists():
-            mentioned = arrived.select("contest").union(qualified.select("contest")).distinct()
-            known.append(self._standing.read(only=mentioned))
-        pool = union_by_name([arrived.where("poll IS NULL"), materialize(union_by_name(known))])
+            mentioned = arrived.select("contest").union(leading.select("contest")).distinct()
+            parts.append(materialize(self._standing.read(only=mentioned)))
+        pool = union_by_name(parts)
 
         standing = _unpacked(self._standing.upsert(_packed(_latest(_unpacked(pool))), batch=batch))
         views = standing._replace(model_a=models.split_sides(standing.model_a))
