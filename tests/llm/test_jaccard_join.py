@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, DOCUMENTS, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
@@ -66,6 +67,19 @@ def test_classes_and_links_equal_brute_force(table, rows, join):
     assert_same_rows(join.classes(with_clashing_columns(table(DOCUMENTS, rows))), expected)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, table):
+    base = prose(100, 1)
+    crowd = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(base), "id").alias("text")
+    )
+    # 96 of 117 n-grams are shared with each of the crowd, and 96 of 122.
+    outsiders = [(-1, f"{base} {prose(20, 2)}", "s"), (-2, f"{base} {prose(25, 3)}", "s")]
+    found = JaccardJoin().classes(crowd.union(table(DOCUMENTS, outsiders).drop("source")))
+    assert_same_rows(
+        found.groupBy("class_id", "n_links").count(), [(-1, 30_000, 30_001), (-2, 0, 1)]
+    )
+
+
 def test_pairs_equal_brute_force(table, rows):
     distinct = list({row[1]: row for row in rows if row[0] is not None and row[1]}.values())
     expected = [

@@ -6,6 +6,10 @@
    group of near copies of any size is spread over many tasks and nothing is capped.
 4. A tile verifies, on the full n-gram sets, the pairs that share no earlier band. It reports only
    each node's number of links and a spanning forest, so pairs never become rows unless asked for.
+
+A large group of near copies would still cost its size squared. But Jaccard distance is a metric, so
+texts within half the allowed distance of the same consensus set are all linked. Such a *clique* is
+found in one pass over the crowded buckets, and its own pairs need no tile.
 """
 
 from __future__ import annotations
@@ -15,13 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tossup.llm.batches import text_slices
 from tossup.llm.components import component_roots
 from tossup.llm.expressions import ROW_KEY, row_key, text_or_empty, whole_row
-from tossup.llm.minhash import Banding, band_hashes, jaccard_matrix
+from tossup.llm.minhash import Banding, band_hashes, jaccard_matrix, likeness_to_consensus
+from tossup.operators.joins import summary_for_join
 from tossup.sources.scratch import materialize, shuffles_released
 
 _SLICE_BYTES = 1 << 20
@@ -85,7 +90,8 @@ class JaccardJoin:
             ids = tile["doc_id"]
             return pa.table({"a": ids.take(left), "b": ids.take(right), "similarity": similarity})
 
-        tiles = self._tiles(docs, self._nodes(docs)[1])
+        candidates = self._candidates(docs, self._nodes(docs)[1])
+        tiles = self._tiles(candidates.withColumn("clique", F.lit(None).cast("binary")))
         found = tiles.applyInArrow(listed, "a long, b long, similarity double")
         ids = F.array_sort(F.array("a", "b"))
         return found.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
@@ -108,16 +114,19 @@ class JaccardJoin:
         )
         return rows, materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    def _tiles(self, docs: DataFrame, nodes: DataFrame) -> GroupedData:
-        """The nodes that share a bucket, with their texts, grouped by bucket and pair of blocks."""
+    def _blocks(self, texts: Column, size: Column) -> Column:
+        """How many blocks so many texts of ``size`` bytes in all need."""
+        return F.least(F.ceil(F.greatest(texts / self.block_texts, size / self.block_bytes)), texts)
+
+    def _candidates(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The nodes that share a bucket, with their ``text`` and those ``buckets``."""
         entries = nodes.select("node", "key.bytes", F.posexplode("hashes").alias(*_BUCKET))
-        load = F.greatest(F.count("*") / self.block_texts, F.sum("bytes") / self.block_bytes)
         members = [F.bit_xor(F.xxhash64("node", F.lit(half))) for half in range(2)]
         buckets = (
             entries.groupBy(*_BUCKET)
             .agg(
                 F.count("*").alias("size"),
-                F.least(F.ceil(load), F.count("*")).alias("blocks"),
+                self._blocks(F.count("*"), F.sum("bytes")).alias("blocks"),
                 F.array(*members).alias("members"),
             )
             .where("size > 1")
@@ -127,21 +136,65 @@ class JaccardJoin:
         seats = (
             entries.join(buckets, _BUCKET)
             .groupBy("node")
-            .agg(F.collect_list(F.struct(*_BUCKET, "blocks")).alias("buckets"))
+            .agg(F.collect_list(F.struct("blocks", *_BUCKET)).alias("buckets"))
         )
         texts = docs.select(row_key(), text_or_empty().alias("text"))
         seated_nodes = materialize(nodes.join(seats, "node"))
         candidates = texts.join(seated_nodes, "key").dropDuplicates(["key"])
-        seated = candidates.select(
-            "node", "key.doc_id", "copies", "hashes", "text", F.inline("buckets")
-        ).select(
-            "*",
-            F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+        columns = ["node", "key.doc_id", "key.bytes", "copies", "hashes", "text", "buckets"]
+        return materialize(candidates.select(columns))
+
+    def _cliques(self, candidates: DataFrame) -> DataFrame:
+        """``node``, ``copies`` and ``clique`` of those close to the consensus of their block."""
+
+        def gather(block: pa.Table) -> pa.Table:
+            clique, similarity = likeness_to_consensus(block["text"].combine_chunks(), self.n)
+            close = block.filter(similarity > (1 + self.threshold) / 2).select(["node", "copies"])
+            return close.append_column("clique", pa.repeat(clique, len(close)))
+
+        fullest = candidates.select(
+            "node", "copies", "text", F.array_max("buckets").alias("bucket")
+        )
+        blocks = (
+            fullest.where("bucket.blocks > 1")
+            .withColumn("block", F.pmod(F.xxhash64("node"), "bucket.blocks"))
+            .groupBy("bucket", "block")
+        )
+        return materialize(blocks.applyInArrow(gather, "node long, copies long, clique binary"))
+
+    def _tiles(self, candidates: DataFrame) -> GroupedData:
+        """The candidates grouped by bucket and pair of blocks.
+
+        A bucket's largest clique fills its last blocks, which meet only the ``open`` ones before.
+        """
+        seated = candidates.select("*", F.inline("buckets")).drop("buckets")
+        seated = seated.join(self._layouts(seated.where("blocks > 1")), _BUCKET, "left")
+        n_open, n_main = F.coalesce("open", F.lit(1)), F.zeroifnull("main_blocks")
+        is_main, lot = F.col("clique") == F.col("main"), F.xxhash64("node")
+        block = F.when(is_main, n_open + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_open))
+        n_met = F.when(is_main, n_open).otherwise(n_open + n_main)
+        seated = seated.select(
+            *[*_BUCKET, "node", "doc_id", "copies", "clique", "hashes", "text"],
+            block.alias("block"),
+            F.explode(F.when(n_met > 0, F.sequence(F.lit(0), n_met - 1))).alias("other"),
         )
         tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         return seated.withColumns(tile).groupBy(*_BUCKET, *tile)
 
+    def _layouts(self, crowded: DataFrame) -> DataFrame:
+        """Per bucket, its largest clique as ``main``, that one's blocks and the ``open`` others."""
+        parts = crowded.groupBy(*_BUCKET, "clique").agg(
+            F.expr("count(*) AS texts"), F.expr("sum(bytes) AS bytes")
+        )
+        main = F.max(F.when(F.isnotnull("clique"), F.struct("texts", "bytes", "clique")))
+        others = (F.sum(name) - F.zeroifnull(main[name]) for name in ("texts", "bytes"))
+        layouts = parts.groupBy(*_BUCKET).agg(
+            main["clique"].alias("main"),
+            self._blocks(main["texts"], main["bytes"]).alias("main_blocks"),
+            self._blocks(*others).alias("open"),
+        )
+        return materialize(layouts)
+
     def _links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The linked pairs that this tile answers for: two arrays of places, and similarities."""
         block = tile["block"].to_numpy()
@@ -151,6 +204,10 @@ class JaccardJoin:
         hashes = tile["hashes"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         for earlier in hashes.T[:band]:
             is_own &= earlier[left, None] != earlier[right]
+        clique = tile[
+            "clique"
+        ].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        is_own &= (clique[left, None] != clique[right]) | (clique[right] < 0)
         in_left, in_right = is_own.any(axis=1), is_own.any(axis=0)
         left, right, is_own = left[in_left], right[in_right], is_own[np.ix_(in_left, in_right)]
         if not is_own.size:
@@ -173,8 +230,15 @@ class JaccardJoin:
             root = node[_least_connected(len(tile), ends, partners)]
             return pa.table({"node": node, "root": root, "links": links}).filter(links > 0)
 
-        tiles = self._tiles(docs, nodes)
-        found = materialize(tiles.applyInArrow(summarize, "node long, root long, links long"))
+        candidates = self._candidates(docs, nodes)
+        cliques = self._cliques(candidates)
+        tiles = self._tiles(candidates.join(cliques.drop("copies"), "node", "left"))
+        totals = summary_for_join(
+            cliques, ["clique"], F.expr("min(node) AS root"), F.expr("sum(copies) AS total")
+        )
+        in_cliques = cliques.join(totals, "clique").selectExpr("node", "root", "total - copies")
+        in_tiles = tiles.applyInArrow(summarize, "node long, root long, links long")
+        found = materialize(in_tiles.union(in_cliques))
         linked = (
             found.groupBy("node")
             .agg(F.sum("links").alias("links"))

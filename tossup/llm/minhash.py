@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tossup.llm.batches import offsets_of, ranges, split_words
 
@@ -40,12 +40,7 @@ class Banding:
 
 def band_hashes(texts: pa.Array, n: int, banding: Banding, seed: int) -> np.ndarray:
     """One row per text, with one 64-bit hash per band of its n-grams' MinHash signature."""
-    words, codes, starts, offsets = _gram_layout(texts, n)
-    spelled = [b"", *words.cast(pa.binary()).to_pylist()]
-    hashed = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))[codes]
-    grams = np.zeros(len(starts), np.uint64)
-    for place in range(n):
-        grams = _mix(grams + hashed[starts + place])
+    grams, offsets = _gram_hashes(texts, n)
     # Multiplying by an odd number permutes the odd 32-bit integers.
     grams = grams.astype(np.uint32) | 1
     shape = (banding.bands, banding.rows)
@@ -67,8 +62,7 @@ def jaccard_matrix(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray)
         if kinds * (len(words) + 1) * len(texts) >= 2**63:
             grams, kinds = np.unique(grams, return_inverse=True)[1], len(starts)
         grams, kinds = grams * (len(words) + 1) + codes[starts + place], kinds * (len(words) + 1)
-    held = np.sort(grams * len(texts) + np.repeat(np.arange(len(texts)), np.diff(offsets)))
-    grams, holders = np.divmod(held[np.diff(held, prepend=-1) != 0], len(texts))
+    grams, holders = _distinct_per_text(grams, offsets)
     sizes = np.bincount(holders, minlength=len(texts))
 
     # Only n-grams that several texts hold add to an overlap; each is a column of a 0/1 matrix.
@@ -87,6 +81,35 @@ def jaccard_matrix(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray)
     return np.where(left[:, None] == right, 1.0, similarity)
 
 
+def likeness_to_consensus(texts: pa.Array, n: int) -> tuple[bytes, np.ndarray]:
+    """A fingerprint of the n-grams that most texts hold, and each text's similarity to that set."""
+    grams, offsets = _gram_hashes(texts, n)
+    distinct, codes = np.unique(grams, return_inverse=True)
+    codes, holders = _distinct_per_text(codes, offsets)
+    is_common = np.bincount(codes) > len(texts) / 2
+    overlap = np.bincount(holders, is_common[codes])
+    similarity = overlap / (np.bincount(holders) + is_common.sum() - overlap)
+    return xxh3_128_digest(distinct[is_common]), similarity
+
+
+def _distinct_per_text(grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of an n-gram's number and a text that holds it, ordered by n-gram."""
+    n_texts = len(offsets) - 1
+    held = np.sort(grams * n_texts + np.repeat(np.arange(n_texts), np.diff(offsets)))
+    return np.divmod(held[np.diff(held, prepend=-1) != 0], n_texts)
+
+
+def _gram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every n-gram, and where each text's start."""
+    words, codes, starts, offsets = _gram_layout(texts, n)
+    spelled = [b"", *words.cast(pa.binary()).to_pylist()]
+    hashed = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))[codes]
+    grams = np.zeros(len(starts), np.uint64)
+    for place in range(n):
+        grams = _mix(grams + hashed[starts + place])
+    return grams, offsets
+
+
 def _gram_layout(texts: pa.Array, n: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words, all words as codes from 1, each n-gram's start, each text's first n-gram.
 
