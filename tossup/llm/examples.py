@@ -1,4 +1,4 @@
-"""Drawing a bounded sample of labelled texts for fitting."""
+"""Drawing a bounded sample of labelled rows for fitting."""
 
 from __future__ import annotations
 
@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tossup.llm.expressions import text_or_empty
-from tossup.sources.scratch import materialize
+from tossup.sources.scratch import materialize, materialize_with
+
+
+def least_draws(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the least ``draw``, a 64-bit hash.
+
+    Rows are first thinned to about twice that many. A bare limit would send up to ``size`` rows of
+    every partition to one task.
+    """
+    rows, seen = materialize_with(rows, F.count("*").alias("rows"))
+    share = (2 * size + 50) / max(seen["rows"], 1)
+    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
@@ -18,7 +29,7 @@ def sample_examples(docs: DataFrame, labels: DataFrame, size: int, seed: int) ->
     """
     known = labels.select("doc_id", F.col("label").cast("int")).dropna().distinct()
     drawn = known.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "label"))
-    chosen = F.broadcast(drawn.orderBy("draw").limit(size))
+    chosen = F.broadcast(least_draws(drawn, size))
     found = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
     by_id = found.groupBy("draw", "label").agg(F.min("text").alias("text"))
     return materialize(by_id.groupBy("text", "label").agg(F.min("draw").alias("draw")))

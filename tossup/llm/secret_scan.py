@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tossup.llm.examples import least_draws
 from tossup.llm.expressions import (
     count_characters,
     count_matches,
@@ -136,7 +137,7 @@ def fit_secret_filter(
     draw = F.xxhash64(F.lit(seed), "path", "value", "before", "after", "label").alias("draw")
     labelled = findings.where(F.col("label").isNotNull())
     distinct = labelled.select(draw, "path", "rule", "value", "before", "after", "label").distinct()
-    drawn, features = distinct.orderBy("draw").limit(max_examples), _features()
+    drawn, features = least_draws(distinct, max_examples), _features()
     sample, seen = materialize_with(
         drawn.withColumns(features).select(*features, "label"),
         F.avg("label").alias("share"),
