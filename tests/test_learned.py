@@ -240,10 +240,7 @@ def test_mistakes_planted_in_the_sample_are_found_wherever_they_show(spark, samp
     kind, lead = found.question_id % 53, found.expected_margin.abs()
     assert found.is_suspect[(kind == 0) & (lead >= 10)].mean() >= 0.9
     assert found.is_suspect[(kind == 0) & lead.between(6, 10)].mean() >= 0.5
-    # 18 points are five standard errors only for a thousand respondents.
-    large = stated_frame("poll_margins", sample).query("sample_size >= 1000").question_id
-    assert found.is_suspect[(kind == 1) & found.question_id.isin(large)].mean() >= 0.85
-    assert found.is_suspect[kind == 1].mean() >= 0.5
+    assert found.is_suspect[kind == 1].mean() >= 0.85
     assert found.is_suspect[(kind > 1) & (found.verdict != "implausible")].mean() < 0.015
 
 
