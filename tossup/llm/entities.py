@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -29,6 +29,8 @@ GIVEN_NAMES = {
 }
 # Forms of address, after which a capitalized word is a name.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# What may stand before a surname.
+PARTICLES = ["bin", "da", "de", "de la", "del", "di", "van", "van de", "van den", "van der", "von"]
 
 # Letters that may stand for each other: digits, and each alphabet's vowels and consonants.
 _ALPHABETS = (
@@ -50,16 +52,29 @@ _SCRIPT_RANGES = {
     "Hiragana": (0x3041, 0x3093),
     "Katakana": (0x30A1, 0x30F3),
 }
+_ALL_CLASSES = (
+    *_ALPHABETS,
+    *(
+        (rf"\p{{Is{script}}}", "".join(map(chr, range(first, last + 1))))
+        for script, (first, last) in _SCRIPT_RANGES.items()
+    ),
+    (r"[\p{L}\p{N}]", "abcdefghijklmnopqrstuvwxyz"),
+)
+_HEX_CLASSES = (("[0-9]", "0123456789"), ("[a-f]", "abcdef"))
 # From this attempt on, a format counts as crowded, and replacements may be longer than it allows.
 CROWDED = 8
 
 _ALL_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 _NAME = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
-# A title or a known given name, then more of the name. The lookahead only saves time.
+_PARTICLE = f"(?:{'|'.join(PARTICLES)})"
+# A name ends where the next person or an e-mail address begins.
+_GOES_ON = rf"(?!(?:{_TITLE}|{_ALL_GIVEN}) \p{{Lu}}|[^\s@]{{1,64}}+@)"
+# A title or a known given name, then up to three more names. The lookahead only saves time.
 PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}})(?:{_TITLE}|{_ALL_GIVEN})"
-    rf"(?: (?:{_TITLE}|{_ALL_GIVEN}|\p{{Lu}}\.)){{0,3}} {_NAME}"
+    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? (?:{_PARTICLE} )?\p{{Lu}})(?:{_TITLE}|{_ALL_GIVEN})"
+    rf"(?: (?:{_TITLE}|{_ALL_GIVEN}|\p{{Lu}}\.)){{0,3}}(?: {_PARTICLE})? {_NAME}"
+    rf"(?:(?: \p{{Lu}}\.| {_PARTICLE})? {_GOES_ON}{_NAME}){{0,2}}"
 )
 
 
@@ -77,13 +92,10 @@ class Kind:
     layout: str = "^$"
 
 
-def _scrambled(text: Column, seed: Column, attempt: int) -> Column:
+def _scrambled(
+    text: Column, seed: Column, attempt: int, classes: Sequence[tuple[str, str]] = _ALL_CLASSES
+) -> Column:
     """Each letter or digit replaced by a random one of its class; anything else stays."""
-    scripts = [
-        (rf"\p{{Is{script}}}", "".join(map(chr, range(first, last + 1))))
-        for script, (first, last) in _SCRIPT_RANGES.items()
-    ]
-    classes = [*_ALPHABETS, *scripts, (r"[\p{L}\p{N}]", "abcdefghijklmnopqrstuvwxyz")]
 
     def scramble(seed: Column) -> Column:
         def replaced(character: Column, i: Column) -> Column:
@@ -98,14 +110,16 @@ def _scrambled(text: Column, seed: Column, attempt: int) -> Column:
     return let(seed, scramble)
 
 
-def _keeping(start: str = "", end: str = "") -> Callable:
+def _keeping(
+    start: str = "", end: str = "", classes: Sequence[tuple[str, str]] = _ALL_CLASSES
+) -> Callable:
     """Draws that keep the start and end of an identity, and depend only on what lies between."""
 
     def draw(identity: Column, random: Callable[[Column], Column], attempt: int) -> Column:
         before, stem, after = (
             F.regexp_extract(identity, f"^({start})(.+?)({end})$", group) for group in (1, 2, 3)
         )
-        return F.concat(before, _scrambled(stem, random(stem), attempt), after)
+        return F.concat(before, _scrambled(stem, random(stem), attempt, classes), after)
 
     return draw
 
@@ -173,6 +187,12 @@ def _characters(text: Column) -> Column:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_GROUP = r"(?::\p{XDigit}{1,4})"
+# A public or local IPv6 address, in full or with a gap.
+_IPV6 = (
+    r"(?:[23]\p{XDigit}|[fF][c-eC-E])\p{XDigit}{2}"
+    rf"(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})"
+)
 
 # Kinds that are recognized by their format alone. Where two match, the earlier one counts.
 FORMATS = (
@@ -184,6 +204,13 @@ FORMATS = (
     Kind("ssn", r"\d{3}-\d{2}-\d{4}", _keeping(), "-"),
     Kind("card", r"\d{4}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _draw_card, "[ -]"),
     Kind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _draw_address),
+    Kind("ipv6_address", _IPV6, _keeping(start="[^:]+", classes=_HEX_CLASSES)),
+    Kind(
+        "mac_address",
+        r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?![-\d]{15})(?:-\p{XDigit}{2}){5})",
+        _keeping(classes=_HEX_CLASSES),
+        "[:-]",
+    ),
     Kind(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
@@ -197,9 +224,11 @@ FORMATS = (
         " ",
     ),
 )
-# The words of a person's name. A surname keeps an ending that shows gender or descent.
+_KEPT_WORD = "|".join([_TITLE, *sorted({*" ".join(PARTICLES).split()})])
+# The words of a person's name. Titles and particles stay, and so does an ending of a surname that
+# shows gender or descent.
 NAME_PARTS = (
-    Kind("title", _TITLE, lambda identity, random, attempt: identity),
+    Kind("title", _KEPT_WORD, lambda identity, random, attempt: identity),
     Kind("given_name", _ALL_GIVEN, _draw_given_name),
     Kind("surname", ".+", _keeping(end="[оеё]ва?|ина?|ский|ская|ος|ου|ης|ski|ska|")),
 )

@@ -34,12 +34,12 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     ``row`` is the input row as a struct, so further columns are safe. ``replacements`` lists the
     ``kind`` and ``surrogate`` of all that was replaced, in order; the real values appear nowhere.
 
-    E-mail addresses, phone, card, social security and bank account numbers and IPv4 addresses are
-    found by their format. People are found by a title or a common given name, and the words of
-    their names are then replaced wherever that document repeats them. Surrogates keep gender,
-    script, capitals, separators and check digits, and keep their length unless the format is
-    crowded. Whoever has ``key`` can test guesses about the real values, and it shows in query
-    plans.
+    E-mail, IP and MAC addresses and phone, card, social security and bank account numbers are found
+    by their format; the short and the full form of an IPv6 address count as two. People are found
+    by a title or a common given name, and the words of their names are then replaced wherever that
+    document repeats them. Surrogates keep gender, script, capitals, separators and check digits,
+    and keep their length unless the format is crowded. Whoever has ``key`` can test guesses about
+    the real values, and it shows in query plans.
 
     Null and empty texts, and those without a mention, come back unchanged with no replacements.
     Texts are searched whole. Repeated rows stay repeated, and ids play no part.
