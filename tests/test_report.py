@@ -159,6 +159,28 @@ def test_a_missing_nested_field_fails_by_name(spark, archives, job, level):
         job(spark, archives)
 
 
+@pytest.mark.parametrize("job", [report.comparison_report, streams.stream_comparison_report])
+@pytest.mark.parametrize(("name", "field"), [("polls", "pollster"), ("market_snapshots", "name")])
+def test_a_field_that_only_a_later_file_lacks_fails_by_name(spark, tmp_path, job, name, field):
+    data_dir = make.deliver(tmp_path, **dict.fromkeys(ARCHIVES, ()))
+    market = make.market("Arizona", make.contract("Democratic", 0.5, 0.5))
+    del market["name"]
+    later = {
+        "polls": make.arrow_table("polls", []).drop_columns("pollster"),
+        "market_snapshots": pa.Table.from_pylist([make.snapshot(1, 0, market)]),
+    }
+    pq.write_table(later[name], f"{data_dir}/{name}.parquet/1.parquet")
+    with pytest.raises(MissingColumnError, match=f": {field}$"):
+        job(spark, data_dir)
+
+
+def test_partition_columns_count_as_present_in_every_file(spark, tmp_path):
+    codes = make.arrow_table("contest_codes", [{"code": "AZ", "contest": "Arizona"}])
+    pq.write_to_dataset(codes, tmp_path / "contest_codes.parquet", partition_cols=["code"])
+    stored = read_table(spark, str(tmp_path), "contest_codes")
+    assert rows_of(stored.select("code", "contest")) == [("AZ", "Arizona")]
+
+
 def test_a_venue_that_only_a_later_file_has_counts_in_its_place(spark, tmp_path):
     data_dir = make.deliver(tmp_path / "a + b", odds_scrapes=[make.odds_line(1, 0, "1/1")])
     later = make.arrow_table("odds_scrapes", [make.odds_line(2, 1, "1/1")])

@@ -13,6 +13,7 @@ from tossup.operators.reshape import parameter_table
 from tossup.session import run_together
 from tossup.sources.folders import is_folder
 from tossup.sources.landing import list_dropped_files, with_file_ids
+from tossup.sources.layouts import one_file_per_layout
 from tossup.sources.schemas import PRICE_FIELDS, TABLES, markets_type
 from tossup.spec import ContestSpec
 
@@ -29,9 +30,16 @@ def drop_folder(spark: SparkSession, data_dir: str) -> str | None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns its files really have, so that a missing one is noticed."""
+    """A table with the columns its files really have, so that a missing one is noticed.
+
+    A feed's declared column is left out if any one of its files lacks it.
+    """
     path = table_path(data_dir, name)
-    return _with_all_venues(spark, path) if name == "odds_scrapes" else spark.read.parquet(path)
+    table = _with_all_venues(spark, path) if name == "odds_scrapes" else spark.read.parquet(path)
+    if name in TABLES and is_folder(spark, path):
+        for file in one_file_per_layout(spark, path):
+            table = table.drop(*set(TABLES[name]).difference(map(str.lower, file.columns)))
+    return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -50,19 +58,23 @@ def read_codes(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFra
 def read_snapshots(spark: SparkSession, data_dir: str, prices: Sequence[str]) -> DataFrame:
     """The market's archive with only some prices, as Spark can't prune within nested arrays."""
     name = "market_snapshots"
-    require_market_fields(read_table(spark, data_dir, name), prices)
+    require_market_fields(spark, data_dir, prices)
     types = {**TABLES[name], "markets": markets_type(prices)}
     schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def require_market_fields(snapshots: DataFrame, prices: Iterable[str]) -> None:
-    """Fail on any missing field, which under a declared schema would silently be null."""
-    require_columns(snapshots, TABLES["market_snapshots"], "the market feed")
-    market = snapshots.selectExpr("inline(markets)")
-    require_columns(market, ["id", "name", "contracts"], "a market of the market feed")
+def require_market_fields(spark: SparkSession, data_dir: str, prices: Iterable[str]) -> None:
+    """Fail on a field that any file lacks, which under a declared schema would silently be null."""
+    path = table_path(data_dir, "market_snapshots")
     needed = ["id", "name", *(PRICE_FIELDS[price] for price in prices)]
-    require_columns(market.selectExpr("inline(contracts)"), needed, "a contract of the market feed")
+    is_one_file = not is_folder(spark, path)
+    for file in [spark.read.parquet(path)] if is_one_file else one_file_per_layout(spark, path):
+        require_columns(file, TABLES["market_snapshots"], "the market feed")
+        market = file.selectExpr("inline(markets)")
+        require_columns(market, ["id", "name", "contracts"], "a market of the market feed")
+        contract = market.selectExpr("inline(contracts)")
+        require_columns(contract, needed, "a contract of the market feed")
 
 
 def read_downloads(spark: SparkSession, data_dir: str, known: DataFrame | None = None) -> DataFrame:

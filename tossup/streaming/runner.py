@@ -73,7 +73,7 @@ class StreamRun:
             table = require_columns(read_table(self.spark, self._data_dir, name), types, name)
             columns = list(table.columns)
             if name == "market_snapshots":
-                require_market_fields(table, prices)
+                require_market_fields(self.spark, self._data_dir, prices)
             if not is_folder(self.spark, path):
                 path = self._cut_into_files(table, f"{self.folder}/inbox/{name}")
         if name == "odds_scrapes":
