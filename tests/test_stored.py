@@ -97,6 +97,15 @@ def test_looking_up_keys_reads_only_their_parts_even_without_broadcasts(spark, t
         assert_same_rows(found, [(31,), (32,)])
 
 
+def test_rows_are_still_found_after_the_parts_are_resized(spark, tmp_path):
+    def stored(width: int) -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), ["id"], part=by_range("id", width))
+
+    stored(10).upsert(spark.range(40))
+    stored(100).upsert(spark.range(35, 45))
+    assert_same_rows(stored(100).read(only=spark.range(30, 42)), [(i,) for i in range(30, 42)])
+
+
 def test_a_new_tick_is_merged_without_reading_earlier_days(spark, tmp_path):
     def merge(*ticks: dict) -> None:
         data_dir = write_tables(tmp_path / "in", market_snapshots=ticks)

@@ -5,7 +5,8 @@ repeats the last change's, so a replayed micro-batch is applied exactly once. Mo
 ``compact_after`` changes are merged into one, which bounds what a reader has to open.
 
 With ``part``, one of the functions below, a table has a subfolder per day, key range or key bucket.
-Looking up some keys then reads only the subfolders that can hold them.
+Looking up some keys then reads only the subfolders that can hold them. What was stored under
+another ``part`` is read in full until it is next merged.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tossup.sources.folders import read_note, replace_note
 from tossup.sources.versions import Version, compact, live_versions, new_version
 
 _SCHEMA_NOTE = "_SCHEMA"
+_PARTS_NOTE = "_PARTS"
 _ALL_PARTS = "true"
 
 
@@ -31,7 +33,7 @@ def by_day(time: str) -> Column:
     return F.unix_date(F.col(time).cast("date"))
 
 
-def by_range(number: str, width: int = 1 << 16, parts: int = 1024) -> Column:
+def by_range(number: str, width: int = 1 << 20, parts: int = 1024) -> Column:
     """One part per range of an id that tends to rise with arrival. Far ranges share a part."""
     return F.pmod(F.expr(f"{number} DIV {width}"), F.lit(parts))
 
@@ -81,6 +83,7 @@ class _StoredTable:
         else:
             parted = rows.withColumn("_part", self._part).hint("rebalance", "_part")
             parted.write.partitionBy("_part").parquet(path)
+            replace_note(self._spark, f"{path}/{_PARTS_NOTE}", str(self._part))
         replace_note(self._spark, f"{path}/{_SCHEMA_NOTE}", rows.schema.toNullable().toDDL())
 
     def _holding(self, keys: DataFrame | None) -> str:
@@ -99,8 +102,11 @@ class _StoredTable:
         """A version never changes, so its files are listed only once."""
         if version not in self._opened:
             schema = StructType.fromDDL(read_note(self._spark, f"{version.path}/{_SCHEMA_NOTE}"))
-            reader = self._spark.read.schema(schema.add("_part", "integer"))
-            self._opened[version] = reader.parquet(version.path)
+            rows = self._spark.read.schema(schema.add("_part", "integer")).parquet(version.path)
+            stored_by = read_note(self._spark, f"{version.path}/{_PARTS_NOTE}")
+            if self._part is not None and stored_by != str(self._part):
+                rows = rows.withColumn("_part", self._part)
+            self._opened[version] = rows
         return self._opened[version]
 
 
