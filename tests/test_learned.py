@@ -18,7 +18,7 @@ from tests import builders as make
 from tests.support import assert_same_rows, rows_of, run_sql, stated_frame, stated_table
 from tossup.jobs import learning
 from tossup.jobs.inputs import read_daily
-from tossup.learning import forecasts
+from tossup.learning import forecasts, linking
 from tossup.sources.scratch import materialize
 from tossup.sources.versions import current_path
 from tossup.spec import DEFAULT_SPEC
@@ -257,6 +257,31 @@ def test_hidden_codes_are_recovered_from_their_numbers_alone(spark, sample, tmp_
     assert right >= 0.8 * sum(contest in in_market for _, contest in hidden)
 
 
+def test_hidden_codes_are_recovered_among_over_a_thousand_rivals(table):
+    draw = np.random.default_rng(0)
+    contests = ["".join(draw.choice(list("bcdfghklmnprstvz"), 12)).title() for _ in range(1400)]
+    named = {contest: contest for contest in contests[:200]}
+    hidden = {f"Q{number}": contest for number, contest in enumerate(contests[200:500])}
+    paths = {contest: draw.uniform(-2, 2) + draw.normal(0, 0.04, 24) for contest in contests}
+    series = {("market", contest, contest): path for contest, path in paths.items()}
+    for number, (label, contest) in enumerate({**named, **hidden}.items()):
+        # Every fifth label is so far off in level that hundreds of rivals lie nearer than its own.
+        offset = 0 if number % 5 else -np.sign(paths[contest][0])
+        noise = draw.normal(0, 0.002, 24)
+        series["model_b", label, named.get(label)] = paths[contest] + offset + noise
+    observations = [
+        (feed, label, date(2020, 10, day), float(value))
+        for (feed, label, _), path in series.items()
+        for day, value in enumerate(path, start=1)
+    ]
+    links = linking.link_labels(
+        table("feed string, raw_label string, spelled string", series),
+        table("feed string, raw_label string, day date, value double", observations),
+    )
+    links = dict(rows_of(links.select("raw_label", "contest")))
+    assert sum(links[code] == contest for code, contest in hidden.items()) == len(hidden)
+
+
 def test_labels_are_linked_by_spelling_and_numbers_together(spark, tmp_path):
     draw = np.random.default_rng(0)
     fillers = ["".join(draw.choice(list("bcdfghklmnprstvz"), 9)).title() for _ in range(60)]
