@@ -22,6 +22,8 @@ from tossup.sources.scratch import materialize, materialize_with
 _KINDS = (*FORMATS, *NAME_PARTS)
 _MENTION = "|".join([*(kind.pattern for kind in FORMATS), PERSON])
 _EDGES = (r"(?<![\p{L}\p{N}])(?:", r")(?![\p{L}\p{N}])")
+# Titles, particles and initials, which point to no one when they stand alone.
+_NAMES_NOBODY = rf"{NAME_PARTS[0].pattern}|\p{{Lu}}\."
 _ENTITY = ["kind", "identity"]
 # These draw from a fixed list in a way that cannot collide.
 _LISTED_KINDS = ["title", "given_name"]
@@ -36,10 +38,11 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     E-mail, IP and MAC addresses and phone, card, social security and bank account numbers are found
     by their format; the short and the full form of an IPv6 address count as two. People are found
-    by a title or a common given name, and the words of their names are then replaced wherever that
-    document repeats them. Surrogates keep gender, script, capitals, separators and check digits,
-    and keep their length unless the format is crowded. Whoever has ``key`` can test guesses about
-    the real values, and it shows in query plans.
+    by a title or a common given name, and the words of their names, other than titles, particles
+    and initials, are then replaced wherever that document repeats them. Surrogates keep gender,
+    script, capitals, separators and check digits, and keep their length unless the format is
+    crowded. Whoever has ``key`` can test guesses about the real values, and it shows in query
+    plans.
 
     Null and empty texts, and those without a mention, come back unchanged with no replacements.
     Texts are searched whole. Repeated rows stay repeated, and ids play no part.
@@ -83,8 +86,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
 def _mentions_in(text: Column) -> Column:
     """A regex for one text: any mention, or a word from the name of a person whom it mentions."""
-    words = matches(F.concat_ws(" ", matches(text, PERSON.join(_EDGES))), "[^ ]{3,}")
-    names = F.filter(F.array_distinct(words), lambda word: ~_is(NAME_PARTS[0].pattern, word))
+    words = matches(F.concat_ws(" ", matches(text, PERSON.join(_EDGES))), "[^ ]+")
+    names = F.filter(F.array_distinct(words), lambda word: ~_is(_NAMES_NOBODY, word))
     choices = F.concat_ws("|", F.lit(_MENTION), F.sort_array(names, asc=False))
     return F.concat(F.lit(_EDGES[0]), choices, F.lit(_EDGES[1]))
 
