@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import tracemalloc
 from datetime import date
+from functools import partial
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -16,11 +19,11 @@ from tests.support import assert_same_rows, rows_of, stopped_before
 from tossup.jobs import ingest, steps
 from tossup.sources import feed_store
 from tossup.sources.archive import read_table
-from tossup.sources.csv_files import scan_csv
-from tossup.sources.csv_records import BadRecord, CsvFile
+from tossup.sources.csv_files import CsvLayout, scan_csv
+from tossup.sources.csv_records import BadRecord, CsvFile, cut_into_parts
 from tossup.sources.feed_store import FeedStore
 from tossup.sources.json_files import scan_json_feed
-from tossup.sources.landing import read_landed
+from tossup.sources.landing import read_files, read_landed
 from tossup.sources.versions import live_versions
 from tossup.spec import DEFAULT_SPEC
 
@@ -139,6 +142,54 @@ def test_memory_does_not_grow_with_a_csv_file(tmp_path):
     assert count == 150 * 1024 and peak < 50 * 2**20
 
 
+def test_one_large_csv_file_is_shared_among_tasks(spark, tmp_path):
+    records = (f'{number},"{"x" * 500}\n{"y" * 500}"\n' for number in range(40_000))
+    (tmp_path / "file.csv").write_text("n,note\n" + "".join(records))
+    found = scan_csv(spark, str(tmp_path), {"n": "int"}).where("length(note) = 1001")
+    numbers, tasks = zip(*rows_of(found.selectExpr("n", "spark_partition_id()")), strict=True)
+    assert sorted(numbers) == list(range(40_000))
+    assert len(set(tasks)) == min(3, spark.sparkContext.defaultParallelism)
+
+
+def test_the_parts_of_a_file_hold_its_records_however_it_is_quoted():
+    def read(content: bytes, part_bytes: int) -> tuple[list, list]:
+        open_file, good, bad = partial(io.BytesIO, content), [], []
+        for part in cut_into_parts(open_file, part_bytes):
+            for found in CsvFile(partial(part.open, open_file)).records([0, 1]):
+                if isinstance(found, BadRecord):
+                    bad.append((part.before + found.number, found.fields))
+                else:
+                    good += zip(*(column.to_pylist() for column in found), strict=True)
+        return good, bad
+
+    # Made-up text, corrupted on purpose with stray quotes, returns and byte order marks.
+    draw, mark = Random(0), "\N{BYTE ORDER MARK}"
+    pieces = [*'""",,,\n\n\raé', "\r\n", mark]
+    for _ in range(300):
+        header = draw.choice(["a,b\n", f'{mark}"a\n",b\r\n', f"{mark}\n\r\na,b\n"])
+        content = (header + "".join(draw.choices(pieces, k=80))).encode()
+        assert read(content, draw.randint(1, 30)) == read(content, len(content))
+
+
+def test_a_file_in_parts_has_one_verdict_and_its_records_keep_their_numbers(spark, tmp_path):
+    # Made-up files, corrupted on purpose.
+    records = b"1,2\n" * 50
+    (tmp_path / "good").write_bytes(b"a,b\n" + records + b"\nshort\n" + records)
+    (tmp_path / "latin").write_bytes(b"a,b\n" + records + b"\xe9,2\n")
+    (tmp_path / "other").write_bytes(b"c,b\n" + records)
+    parsed = CsvLayout({"a": "int"}, part_bytes=40).parse(read_files(spark, str(tmp_path)))
+    assert_same_rows(
+        parsed.selectExpr("substring_index(path, '/', -1)", "_kind", "_reason", "_record"),
+        [
+            *[("good", "row", None, None)] * 100,
+            ("good", "bad_record", "1 fields where the header has 2", 51),
+            ("good", "file", None, None),
+            ("latin", "file", "not UTF-8", None),
+            ("other", "file", "the header lacks a", None),
+        ],
+    )
+
+
 def test_dropped_files_are_all_audited_in_the_order_of_their_arrival(spark, tmp_path):
     def audit(**files: tuple[bytes, float]) -> list[tuple]:
         for name, (content, time) in files.items():

@@ -2,7 +2,8 @@
 
 Spark's own CSV reader binds one schema to all files by position and repairs bad bytes silently,
 so it can neither follow a reordered header nor reject a file. Here a task streams its files through
-Arrow's parser, whatever their size; null markers and types are then applied by Spark.
+Arrow's parser, whatever their size; null markers and types are then applied by Spark. A large plain
+file is first scanned for its encoding and the ends of its records, and then parsed by many tasks.
 
 A file is UTF-8 with an optional byte order mark and a header; blank lines are ignored. Records end
 in LF or CRLF. Quoted fields may hold commas, line feeds and doubled quotes. Columns bind by name,
@@ -31,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from tossup.functions.names import quoted
 from tossup.functions.numbers import parse_double
-from tossup.sources.csv_records import BadRecord, CsvFile
+from tossup.sources.csv_records import BadRecord, CsvFile, Part, cut_into_parts
 from tossup.sources.landing import read_files
 from tossup.sources.parsed import BAD_RECORD, COMPLAINT_SCHEMA, FILE, ROW, accepted_rows
 from tossup.sources.task_files import TaskFiles
@@ -39,6 +40,7 @@ from tossup.sources.task_files import TaskFiles
 NULL_MARKERS = ("", "NA", "N/A", "NaN")
 
 _EXTRAS_TYPE = "array<struct<name: string, value: string>>"
+_PART_TYPE = "struct<head: long, start: long, end: long, before: long>"
 _BAD_RECORDS_PER_BATCH = 10_000
 _DAMAGED_ARCHIVE = (
     zipfile.BadZipFile,
@@ -59,13 +61,14 @@ class CsvLayout:
     ``optional`` columns are text, and null where a file lacks them. With ``zip_member``, each file
     is an archive from which exactly that member is read. With ``indexed``, the first column is a
     row label and is dropped, and the non-null fields of all further columns are kept in ``extras``
-    as ``(name, value)`` pairs in header order.
+    as ``(name, value)`` pairs in header order. Plain files are read in parts of ``part_bytes``.
     """
 
     columns: Mapping[str, str]
     zip_member: str | None = None
     indexed: bool = False
     optional: Sequence[str] = ()
+    part_bytes: int = 16 * 2**20
 
     @property
     def types(self) -> dict[str, str]:
@@ -78,13 +81,20 @@ class CsvLayout:
         types = {**self.types, "extras": _EXTRAS_TYPE} if self.indexed else self.types
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
-    def parse(self, files: DataFrame) -> DataFrame:
-        """Turn files, each an identifier and a ``path``, into `tossup.sources.parsed` lines."""
+    def parse(self, files: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Turn files, each an identifier and a ``path``, into `tossup.sources.parsed` lines.
+
+        The parts of plain files are dealt out to ``tasks`` tasks, or else to one per core.
+        """
         identifier = files.schema[0]
         texts = "".join(f", _{place} string" for place in range(len(self.types)))
         line = f"_kind string, {COMPLAINT_SCHEMA}, extras {_EXTRAS_TYPE}{texts}"
         schema = StructType([identifier, *StructType.fromDDL(line)])
         located = files.select(identifier.name, F.col("path").alias("_path"))
+        located = located.withColumn("_part", F.lit(None).cast(_PART_TYPE))
+        if self.zip_member is None:
+            cut = located.mapInArrow(partial(_cut_files, self.part_bytes), located.schema)
+            located = cut.repartition(tasks or files.sparkSession.sparkContext.defaultParallelism)
         split = located.mapInArrow(partial(_split_files, self, to_arrow_schema(schema)), schema)
         data = [
             _typed(F.col(f"_{place}"), kind).alias(name)
@@ -127,7 +137,8 @@ def _scan(spark: SparkSession, path: str, layout: CsvLayout, keep_others: bool)
         taken = {"", "path", *map(str.lower, layout.columns)}
         names = (name for name, _ in sorted(in_order, key=lambda row: row[::-1]))
         layout = replace(layout, optional=[n for n in names if n not in taken and n[0] != "_"])
-    return accepted_rows(layout.parse(files))
+    tasks = max(files.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return accepted_rows(layout.parse(files, tasks))
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -152,13 +163,25 @@ def _header_names(layout: CsvLayout, batches: Iterator[pa.RecordBatch]) -> Itera
             yield pa.record_batch({"name": names, "place": np.arange(len(names))})
 
 
+def _cut_files(part_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
+    for batch in batches:
+        rows = [
+            row | {"_part": part._asdict()}
+            for row in batch.to_pylist()
+            for part in cut_into_parts(partial(files.open, row["_path"]), part_bytes)
+        ]
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
 def _split_files(
     layout: CsvLayout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
     for batch in batches:
-        for identifier, path in zip(batch.column(0), batch["_path"].to_pylist(), strict=True):
-            for kind, columns in _split_file(partial(files.open, path), layout):
+        for identifier, row in zip(batch.column(0), batch.to_pylist(), strict=True):
+            part = row["_part"] and Part(**row["_part"])
+            for kind, columns in _split_file(partial(files.open, row["_path"]), part, layout):
                 count = len(next(iter(columns.values())))
                 columns[schema.names[0]] = pa.repeat(identifier, count)
                 columns["_kind"] = pa.repeat(kind, count)
@@ -166,24 +189,29 @@ def _split_files(
                 yield pa.record_batch(columns | absent, schema=schema)
 
 
-def _split_file(open_file: Callable[[], BinaryIO], layout: CsvLayout) -> Iterator[tuple[str, dict]]:
+def _split_file(
+    open_file: Callable[[], BinaryIO], part: Part | None, layout: CsvLayout
+) -> Iterator[tuple[str, dict]]:
     """Runs of lines of one kind, each with the columns that are not null throughout."""
+    reason = None
     try:
-        with _opened(open_file, layout) as file:
-            yield FILE, {"_reason": [None]}
-            yield from _split_records(file, layout)
+        with _opened(partial(part.open, open_file) if part else open_file, layout) as file:
+            yield from _split_records(file, layout, part.before if part else 0)
     except _RejectedFile as rejection:
-        yield FILE, {"_reason": [str(rejection)]}
+        reason = str(rejection)
+    # All parts of a file come to the same verdict, and the first one reports it.
+    if not part or not part.start:
+        yield FILE, {"_reason": [reason]}
 
 
-def _split_records(file: CsvFile, layout: CsvLayout) -> Iterator[tuple[str, dict]]:
+def _split_records(file: CsvFile, layout: CsvLayout, before: int) -> Iterator[tuple[str, dict]]:
     width, places = len(file.header), _places(file.header, layout)
     named = {f"_{i}": places[n] for i, n in enumerate(map(str.lower, layout.types)) if n in places}
     further = [place for place in range(1, width) if layout.indexed and place not in named.values()]
     records = file.records([*named.values(), *further])
     for is_bad, run in groupby(records, lambda found: isinstance(found, BadRecord)):
         while is_bad and (bad := list(islice(run, _BAD_RECORDS_PER_BATCH))):
-            numbers, fields = zip(*bad, strict=True)
+            numbers, fields = [before + each.number for each in bad], [each.fields for each in bad]
             reasons = [f"{len(found)} fields where the header has {width}" for found in fields]
             yield BAD_RECORD, {"_reason": reasons, "_record": numbers, "_fields": fields}
         for block in run:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
@@ -23,6 +24,67 @@ class BadRecord(NamedTuple):
     fields: list[str]
 
 
+class Part(NamedTuple):
+    """The whole records from byte ``start`` to ``end`` of a file, with so many ``before`` them.
+
+    Behind the file's first ``head`` bytes, which hold the header, they are a CSV file of their own.
+    """
+
+    head: int
+    start: int
+    end: int
+    before: int
+
+    def open(self, open_file: Callable[[], BinaryIO]) -> BinaryIO:
+        """The header and these records as one stream."""
+        return io.BufferedReader(_Ranges(open_file(), [(0, self.head), (self.start, self.end)]))
+
+
+def cut_into_parts(open_file: Callable[[], BinaryIO], part_bytes: int) -> list[Part]:
+    """Parts of about ``part_bytes`` that hold every record once. A smaller file is not even read.
+
+    A file that is not UTF-8 stays in one part, so that all of it is rejected.
+    """
+    with open_file() as file:
+        whole = Part(0, 0, file.seek(0, io.SEEK_END), 0)
+    if whole.end <= part_bytes:
+        return [whole]
+    parts, head, position, records, in_quotes = [whole], 0, 0, 0, False
+    with whole.open(open_file) as stream:
+        while lines := stream.read(min(part_bytes, _BLOCK_BYTES)) + stream.readline():
+            try:
+                lines.decode()
+            except UnicodeDecodeError:
+                return [whole]
+            if not position and lines.startswith(codecs.BOM_UTF8):
+                position, lines = len(codecs.BOM_UTF8), lines.removeprefix(codecs.BOM_UTF8)
+            ends, in_quotes = _record_ends(lines, in_quotes)
+            if len(ends):
+                head, cut = head or position + int(ends[0]), position + int(ends[-1])
+                records += len(ends)
+                if parts[-1].start + part_bytes <= cut < whole.end:
+                    parts[-1] = parts[-1]._replace(end=cut)
+                    parts.append(Part(head, cut, whole.end, records - 1))
+            position += len(lines)
+    return parts
+
+
+def _record_ends(lines: bytes, in_quotes: bool) -> tuple[np.ndarray, bool]:
+    """The offsets past each record in some whole lines, and whether a quoted field stays open."""
+    data = np.frombuffer(b"\n" + lines + b" ", np.uint8)
+    is_quote, is_feed = data == ord('"'), data == ord("\n")
+    before_run, run_end = np.flatnonzero(is_quote[1:] != is_quote[:-1]).reshape(-1, 2).T
+    # An even run of quotes changes nothing. An odd one opens or closes a field if it follows a
+    # separator; elsewhere it closes one or is plain text, and leaves none open either way.
+    odd = before_run[(run_end - before_run) % 2 == 1]
+    flips = is_feed[odd] | (data[odd] == ord(","))
+    flipped = in_quotes + flips.cumsum()
+    is_open = np.append(in_quotes, (flipped - np.maximum.accumulate(flipped * ~flips)) % 2 == 1)
+    feeds = np.flatnonzero(is_feed)[1:]
+    is_blank = is_feed[feeds - 1] | ((data[feeds - 1] == ord("\r")) & is_feed[feeds - 2])
+    return feeds[~is_open[odd.searchsorted(feeds)] & ~is_blank], bool(is_open[-1])
+
+
 class CsvFile:
     """A file that ``open_file`` can open again and again. Only a few blocks of it are ever held.
 
@@ -99,6 +161,30 @@ class CsvFile:
         return pc.replace_substring(fields, self._stand_in, "\r") if self._has_stand_ins else fields
 
 
+class _Ranges(io.RawIOBase):
+    """Some ranges of a file's bytes, one after the other."""
+
+    def __init__(self, source: BinaryIO, ranges: list[tuple[int, int]]) -> None:
+        self._source, self._ranges = source, ranges
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        for place, (start, end) in enumerate(self._ranges):
+            if start < end:
+                self._source.seek(start)
+                block = self._source.read(min(len(buffer), end - start))
+                buffer[: len(block)] = block
+                self._ranges[place] = (start + len(block), end)
+                return len(block)
+        return 0
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
+
 class _WithoutLoneReturns(io.RawIOBase):
     """A stream with a stand-in for every CR that no LF follows."""
 

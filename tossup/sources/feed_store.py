@@ -188,7 +188,9 @@ class FeedStore:
         files = read_landed(self._spark, f"{path}/landing", feed).coalesce(tasks)
         if wanted is not None:
             files = files.join(wanted, "file_id", "left_semi")
-        parsed = write_and_read(self._layouts[feed].parse(files), f"{path}/{feed}", ["_kind"])
+        layout = self._layouts[feed]
+        lines = layout.parse(files, tasks) if isinstance(layout, CsvLayout) else layout.parse(files)
+        parsed = write_and_read(lines, f"{path}/{feed}", ["_kind"])
         return parsed.select("file_id", "_kind", "_reason")
 
 
