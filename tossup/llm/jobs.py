@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tossup.llm.importance import fit_gains, resample, weigh
 from tossup.llm.jaccard_join import JaccardJoin
+from tossup.llm.language_id import fit_languages, identify_languages
 from tossup.llm.mixing import cyclic_weights, plan_mix
 from tossup.llm.packing import pack
 from tossup.llm.quality_classifier import fit_quality, score_quality
 from tossup.llm.quality_rules import BASE_RULES, apply_rules
 from tossup.llm.substring_dedup import remove_repeats
 from tossup.llm.surrogates import replace_entities
+from tossup.llm.token_alignment import align_tokens
 from tossup.llm.tokens import token_pieces
 from tossup.llm.toxicity import fit_lexicon, score_toxicity
 from tossup.llm.vector_search import quantize, top_inner_products
@@ -24,6 +27,7 @@ DECISION_THRESHOLD = 0.3
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SURROGATE_KEY_SETTING = "spark.tossup.surrogates.secret"
 
 
@@ -94,6 +98,41 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' cuts of each document match, and how usual its links are in the corpus.
+
+    The tokenizers lie in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    files = [_tokenizer_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZER_FILES]
+    digest = F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    alignment = align_tokens(read_table(spark, data_dir, "documents"), *files, keep=[digest])
+    return alignment.documents.selectExpr(
+        "doc_id", "n_a", "n_b", "n_groups", "n_groups AS n_links", "n_best", "count_sum", "kept.*"
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, by a word labeller fitted on two thirds of the documents."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    return identify_languages(docs, fit_languages(docs.where(~is_held_out))).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        "score",
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its place in a draw of a quarter of them."""
+    docs = read_table(spark, data_dir, "documents")
+    gains = fit_gains(docs, read_table(spark, data_dir, "benchmark"))
+    drawn = resample(weigh(docs, gains), share=0.25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. The default is public, so set your own for real data."""
     return spark.conf.get(SURROGATE_KEY_SETTING, "not a secret")
@@ -109,12 +148,16 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     The tokenizer lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_LENGTH)
 
 
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document belongs to one of some folds. One without an id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
