@@ -69,6 +69,21 @@ def stopped_before(path_part: str, completing: bool = False) -> Iterator[None]:
             yield
 
 
+def shuffles_of(df: DataFrame) -> list[tuple[str, int]]:
+    """The columns and the number of rows of each shuffle that collecting a table has run."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((node.output().toString(), rows))
+        children = node.children()
+        nodes += [children.apply(place) for place in range(children.size())]
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+    return found
+
+
 def rows_of(table: Table) -> list[tuple]:
     """The rows as plain tuples, in the table's order."""
     if isinstance(table, DataFrame):

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir
+from tests.support import sample_dir, shuffles_of
 from tossup.jobs.catalog import all_jobs
+from tossup.jobs.inputs import read_lines
 from tossup.operators.groups import drop_lone_rows, group_count
 from tossup.operators.joins import (
     join_on_hot_key,
@@ -18,7 +19,9 @@ from tossup.operators.joins import (
     summary_for_join,
     with_keys_in,
 )
+from tossup.plans.odds import newest_scrape
 from tossup.sources.scratch import scratch_folder
+from tossup.spec import DEFAULT_SPEC
 
 # Jobs whose whole work is in the plan of what they return.
 SINGLE_PLAN_JOBS = [
@@ -68,9 +71,12 @@ def plan(cluster, sample):
 
 @pytest.mark.parametrize("name", SINGLE_PLAN_JOBS)
 def test_work_stays_in_the_jvm_and_is_never_gathered_or_crossed(plan, name):
-    assert not re.findall(
-        "Python|InArrow|Cartesian|NestedLoop|Broadcast|SinglePartition", plan(name)
-    )
+    text = plan(name)
+    assert not re.findall("Python|InArrow|Cartesian|NestedLoop|Broadcast", text)
+    # A Bloom filter gathers the number of its keys, and its own bounded words.
+    gathered = re.findall(r"SinglePartition.*\n(.*)", text)
+    of_filter = r"functions=\[partial_(count\(1\)\]|collect_list\(struct\(block,)"
+    assert all("Subquery" in text and re.search(of_filter, source) for source in gathered)
 
 
 def test_polls_are_filtered_and_pruned_at_the_scan(plan):
@@ -84,7 +90,16 @@ def test_prices_that_a_job_does_not_use_are_not_read(plan):
 
 
 def test_every_feed_is_cut_to_its_latest_rows_before_it_is_shuffled(plan):
-    assert len(re.findall(r"WindowGroupLimit .* Partial", plan("joined_views"))) == 5
+    limits = re.findall(r"WindowGroupLimit .* Partial", plan("joined_views"))
+    assert len({re.sub(r"#\d+", "", limit) for limit in limits}) == 5
+
+
+def test_superseded_quotes_are_hardly_shuffled(cluster, sample):
+    lines = read_lines(cluster, sample, DEFAULT_SPEC)
+    newest = newest_scrape(lines)
+    n_newest = len(newest.collect())
+    (shuffled,) = [rows for columns, rows in shuffles_of(newest) if "quotes" in columns]
+    assert n_newest <= shuffled < n_newest + lines.count() / 100
 
 
 @pytest.mark.parametrize("name", ["market_prices", "odds_consensus", "flatten_markets"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tossup.functions.dates import parse_date
 from tossup.functions.names import ColumnOrName
+from tossup.operators.bloom import might_match
 from tossup.operators.joins import left_join, summary_for_join, with_keys_in
 
 
@@ -25,16 +26,23 @@ def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 
 
 def latest_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], few_ties: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    few_ties: bool = False,
+    sieve: Sequence[str] = (),
 ) -> DataFrame:
     """All rows that tie for the greatest ``order`` in their group, repeats included.
 
     A group limit lets every tie through, so it is used only if the caller knows of ``few_ties``.
-    Otherwise the winning values are found first and joined back, which reads the table twice.
+    Otherwise the winning values are found first, from just their columns, and joined back. For a
+    long history, name some of those columns as the ``sieve``: rows that differ from every winner
+    there are then dropped where they are read, before the join can shuffle them.
     """
     if few_ties:
         return _leaders(df, keys, order, F.rank())
-    return with_keys_in(df, latest_row(df.select(*keys, *order), keys, order))
+    winners = latest_row(df.select(*keys, *order), keys, order)
+    return with_keys_in(df.where(might_match(winners.select(*sieve))) if sieve else df, winners)
 
 
 def latest_by_date(

@@ -34,8 +34,9 @@ from tossup.spec import ContestSpec
 LINE = ("scrape_id", "scraped_at", "row_label", "contest", "side")
 PAGE = ("scrape_id", "scraped_at", "contest")
 
-# Among lines for one contest and side, the one that is greatest in these columns is the last.
-LINE_ORDER = ("scraped_at", "scrape_id", "row_label")
+# Among scrapes, and among lines for one contest and side, the greatest in these is the last.
+SCRAPE_ORDER = ("scraped_at", "scrape_id")
+LINE_ORDER = (*SCRAPE_ORDER, "row_label")
 
 
 def venue_columns(scrapes: DataFrame) -> list[str]:
@@ -91,8 +92,8 @@ def quoted_lines(lines: DataFrame) -> DataFrame:
 
 
 def newest_scrape(lines: DataFrame) -> DataFrame:
-    """Each contest's rows from the newest scrape that has any."""
-    return latest_rows(lines, ["contest"], ["scraped_at", "scrape_id"])
+    """Each contest's rows from the newest scrape that has any. Older ones are not shuffled."""
+    return latest_rows(lines, ["contest"], SCRAPE_ORDER, sieve=SCRAPE_ORDER)
 
 
 def consensus(lines: DataFrame, coerce_quotes: bool = False) -> DataFrame:

@@ -67,7 +67,7 @@ class LiveReport:
 def _latest(rows: LatestViews) -> LatestViews:
     return LatestViews(
         market=market.newest_snapshot(rows.market),
-        odds=odds.newest_scrape(rows.odds),
+        odds=latest_rows(rows.odds, ["contest"], odds.SCRAPE_ORDER),
         poll=polls.highest_question(rows.poll),
         model_a=models.latest_runs(rows.model_a),
         model_b=latest_rows(rows.model_b.dropna(subset="model_date"), ["contest"], ["model_date"]),
