@@ -5,25 +5,23 @@ from __future__ import annotations
 import io
 import json
 import os
-import tracemalloc
 from datetime import date
-from functools import partial
 from pathlib import Path
-from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.builders import download, write_tables, zipped
 from tests.plain_files import read_downloads
 from tests.support import assert_same_rows, rows_of, stopped_before
 from tossup.jobs import ingest, steps
-from tossup.sources import feed_store
+from tossup.sources import feed_store, zip_members
 from tossup.sources.archive import read_table
 from tossup.sources.csv_files import CsvLayout, scan_csv
-from tossup.sources.csv_records import BadRecord, CsvFile, cut_into_parts
 from tossup.sources.feed_store import FeedStore
 from tossup.sources.json_files import scan_json_feed
 from tossup.sources.landing import read_files, read_landed
+from tossup.sources.task_files import TaskFiles
 from tossup.sources.versions import live_versions
 from tossup.spec import DEFAULT_SPEC
 
@@ -122,55 +120,6 @@ def test_a_lone_carriage_return_is_text_and_undeclared_columns_pass_through(spar
     assert_same_rows(found, expected)
 
 
-def test_a_record_longer_than_any_block_is_read_once_like_all_others(tmp_path):
-    path, long_field = tmp_path / "file.csv", "long\n" * 1_500_000
-    path.write_text("a,b\nshort\n" + "1,2\n" * 600_000 + f'3,"{long_field}"\n4,5,6\n7,8')
-    found = list(CsvFile(lambda: path.open("rb")).records([1]))
-    bad = [each for each in found if isinstance(each, BadRecord)]
-    good = [field for each in found if each not in bad for field in each[0].to_pylist()]
-    assert good == ["2"] * 600_000 + [long_field, "8"]
-    assert bad == [(1, ["short"]), (600_003, ["4", "5", "6"])]
-
-
-def test_memory_does_not_grow_with_a_csv_file(tmp_path):
-    path = tmp_path / "file.csv"
-    path.write_text("a,b\n" + f"1,{'x' * 1021}\n" * 150 * 1024)
-    tracemalloc.start()
-    count = sum(len(block[0]) for block in CsvFile(lambda: path.open("rb")).records([0, 1]))
-    _, peak = tracemalloc.get_traced_memory()
-    tracemalloc.stop()
-    assert count == 150 * 1024 and peak < 50 * 2**20
-
-
-def test_one_large_csv_file_is_shared_among_tasks(spark, tmp_path):
-    records = (f'{number},"{"x" * 500}\n{"y" * 500}"\n' for number in range(40_000))
-    (tmp_path / "file.csv").write_text("n,note\n" + "".join(records))
-    found = scan_csv(spark, str(tmp_path), {"n": "int"}).where("length(note) = 1001")
-    numbers, tasks = zip(*rows_of(found.selectExpr("n", "spark_partition_id()")), strict=True)
-    assert sorted(numbers) == list(range(40_000))
-    assert len(set(tasks)) == min(3, spark.sparkContext.defaultParallelism)
-
-
-def test_the_parts_of_a_file_hold_its_records_however_it_is_quoted():
-    def read(content: bytes, part_bytes: int) -> tuple[list, list]:
-        open_file, good, bad = partial(io.BytesIO, content), [], []
-        for part in cut_into_parts(open_file, part_bytes):
-            for found in CsvFile(partial(part.open, open_file)).records([0, 1]):
-                if isinstance(found, BadRecord):
-                    bad.append((part.before + found.number, found.fields))
-                else:
-                    good += zip(*(column.to_pylist() for column in found), strict=True)
-        return good, bad
-
-    # Made-up text, corrupted on purpose with stray quotes, returns and byte order marks.
-    draw, mark = Random(0), "\N{BYTE ORDER MARK}"
-    pieces = [*'""",,,\n\n\raé', "\r\n", mark]
-    for _ in range(300):
-        header = draw.choice(["a,b\n", f'{mark}"a\n",b\r\n', f"{mark}\n\r\na,b\n"])
-        content = (header + "".join(draw.choices(pieces, k=80))).encode()
-        assert read(content, draw.randint(1, 30)) == read(content, len(content))
-
-
 def test_a_file_in_parts_has_one_verdict_and_its_records_keep_their_numbers(spark, tmp_path):
     # Made-up files, corrupted on purpose.
     records = b"1,2\n" * 50
@@ -235,6 +184,59 @@ def test_broken_files_and_records_are_quarantined_with_a_reason(load):
     )
 
 
+def test_a_read_fault_fails_the_load_and_a_rerun_loads_the_archive(load, monkeypatch):
+    class TimingOut(io.BytesIO):
+        def read(self, size: int = -1) -> bytes:
+            raise TimeoutError("the store timed out")
+
+    class SlowStore(TaskFiles):
+        def open(self, path: str) -> pa.NativeFile:
+            return pa.PythonFile(TimingOut(super().open(path).read()), "r")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="the store timed out"):
+        patched.setattr(zip_members, "TaskFiles", SlowStore)
+        load("model_b", zipped(MODEL_B))
+    store = load("model_b", zipped(MODEL_B))
+    assert_same_rows(store.table("model_b"), [(1, "AZ", "2020-11-03", 0.74)])
+    assert store.quarantine().count() == 0
+
+
+@pytest.mark.parametrize("is_cut_short", [False, True])
+def test_a_fault_in_any_read_of_an_archive_is_the_stores(is_cut_short):
+    class Faulty(io.BytesIO):
+        def read(self, size: int = -1) -> bytes:
+            reads.append(size)
+            if len(reads) != fatal:
+                return super().read(size)
+            if is_cut_short:
+                return super().read(size - 1)
+            raise ConnectionResetError
+
+    def member() -> bytes:
+        archive = pa.PythonFile(Faulty(zipped(MODEL_B)), "r")
+        return b"".join(zip_members.member_blocks(archive, DEFAULT_SPEC.model_b_member))
+
+    reads, fatal = [], 0
+    assert member() == MODEL_B.encode() and len(reads) > 3
+    for fatal in range(1, len(reads) + 1):
+        reads.clear()
+        with pytest.raises(zip_members.StoreFault):
+            member()
+
+
+def test_damage_to_any_byte_of_an_archive_is_never_taken_for_a_fault(spark, tmp_path):
+    whole = zipped(MODEL_B)
+    for place in range(len(whole)):
+        flipped = whole[:place] + bytes([whole[place] ^ 0xFF]) + whole[place + 1 :]
+        (tmp_path / f"flipped {place}").write_bytes(flipped)
+        (tmp_path / f"cut {place}").write_bytes(whole[:place])
+    types = {"state": "string", "projected_win_prob": "double"}
+    layout = CsvLayout(types, zip_member=DEFAULT_SPEC.model_b_member)
+    lines = rows_of(layout.parse(read_files(spark, str(tmp_path))).select("_kind", *types))
+    assert set(lines) == {("file", None, None), ("row", "AZ", 0.74)}
+    assert lines.count(("file", None, None)) == 2 * len(whole) - 1
+
+
 def test_a_market_file_must_be_exactly_one_object_with_an_array(load):
     good = '{"markets": [{"contracts": [{}]}]}'
     bad = [

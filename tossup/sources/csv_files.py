@@ -1,9 +1,8 @@
 """Reading CSV files, plain or inside ZIP archives, whose layout differs from file to file.
 
-Spark's own CSV reader binds one schema to all files by position and repairs bad bytes silently,
-so it can neither follow a reordered header nor reject a file. Here a task streams its files through
-Arrow's parser, whatever their size; null markers and types are then applied by Spark. A large plain
-file is first scanned for its encoding and the ends of its records, and then parsed by many tasks.
+Spark's own CSV reader binds one schema to all files by position, repairs bad bytes silently, and
+gives a file with quoted line feeds to one task. Here files of any size are cut into parts of whole
+records, tasks split the parts into fields, and Spark applies null markers and types.
 
 A file is UTF-8 with an optional byte order mark and a header; blank lines are ignored. Records end
 in LF or CRLF. Quoted fields may hold commas, line feeds and doubled quotes. Columns bind by name,
@@ -12,15 +11,9 @@ whatever their case.
 
 from __future__ import annotations
 
-import lzma
-import zipfile
-import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import groupby, islice
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -32,25 +25,19 @@ from pyspark.sql.types import StructType
 
 from tossup.functions.names import quoted
 from tossup.functions.numbers import parse_double
-from tossup.sources.csv_records import BadRecord, CsvFile, Part, cut_into_parts
+from tossup.sources.csv_parts import cut_into_parts
+from tossup.sources.csv_records import fields_of, split_records
 from tossup.sources.landing import read_files
 from tossup.sources.parsed import BAD_RECORD, COMPLAINT_SCHEMA, FILE, ROW, accepted_rows
+from tossup.sources.scratch import materialize
 from tossup.sources.task_files import TaskFiles
+from tossup.sources.zip_members import unpack_member
 
 NULL_MARKERS = ("", "NA", "N/A", "NaN")
 
 _EXTRAS_TYPE = "array<struct<name: string, value: string>>"
-_PART_TYPE = "struct<head: long, start: long, end: long, before: long>"
 _BAD_RECORDS_PER_BATCH = 10_000
-_DAMAGED_ARCHIVE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+_PARTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -58,22 +45,22 @@ class CsvLayout:
     """What to take from the files of one feed.
 
     ``columns`` gives the type of each needed column; a file that lacks one is rejected.
-    ``optional`` columns are text, and null where a file lacks them. With ``zip_member``, each file
-    is an archive from which exactly that member is read. With ``indexed``, the first column is a
-    row label and is dropped, and the non-null fields of all further columns are kept in ``extras``
-    as ``(name, value)`` pairs in header order. Plain files are read in parts of ``part_bytes``.
+    ``optional`` columns are null where a file lacks them. With ``zip_member``, each file is an
+    archive from which exactly that member is read. With ``indexed``, the first column is a row
+    label and is dropped, and the non-null fields of all further columns are kept in ``extras`` as
+    ``(name, value)`` pairs in header order. A task holds about ``part_bytes`` of a file at a time.
     """
 
     columns: Mapping[str, str]
     zip_member: str | None = None
     indexed: bool = False
-    optional: Sequence[str] = ()
+    optional: Mapping[str, str] = field(default_factory=dict)
     part_bytes: int = 16 * 2**20
 
     @property
     def types(self) -> dict[str, str]:
         """The type of each needed and optional column."""
-        return {**self.columns, **dict.fromkeys(self.optional, "string")}
+        return {**self.columns, **self.optional}
 
     @property
     def schema(self) -> str:
@@ -82,28 +69,46 @@ class CsvLayout:
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
     def parse(self, files: DataFrame, tasks: int | None = None) -> DataFrame:
-        """Turn files, each an identifier and a ``path``, into `tossup.sources.parsed` lines.
+        """Turn files into `tossup.sources.parsed` lines, in ``tasks`` tasks or one per core.
 
-        The parts of plain files are dealt out to ``tasks`` tasks, or else to one per core.
+        A file is its first column, which identifies it, with a ``path`` and a ``length``.
         """
-        identifier = files.schema[0]
+        tasks = tasks or files.sparkSession.sparkContext.defaultParallelism
+        return self.parse_parts(self.parts(files, tasks), files.columns[0], tasks)
+
+    def parts(self, files: DataFrame, tasks: int) -> DataFrame:
+        """`cut_into_parts` of the files, or of their members."""
+        identifier, no_reason = f"{quoted(files.columns[0])} AS file", "string(NULL) AS reason"
+        files = files.selectExpr(identifier, "path", "length", no_reason)
+        if self.zip_member is not None:
+            files = unpack_member(files, self.zip_member)
+        return cut_into_parts(files, self.part_bytes, tasks)
+
+    def parse_parts(self, parts: DataFrame, identifier: str, tasks: int) -> DataFrame:
+        """The lines of some `parts`, with the name ``identifier`` for their file."""
         texts = "".join(f", _{place} string" for place in range(len(self.types)))
         line = f"_kind string, {COMPLAINT_SCHEMA}, extras {_EXTRAS_TYPE}{texts}"
-        schema = StructType([identifier, *StructType.fromDDL(line)])
-        located = files.select(identifier.name, F.col("path").alias("_path"))
-        located = located.withColumn("_part", F.lit(None).cast(_PART_TYPE))
-        if self.zip_member is None:
-            cut = located.mapInArrow(partial(_cut_files, self.part_bytes), located.schema)
-            located = cut.repartition(tasks or files.sparkSession.sparkContext.defaultParallelism)
-        split = located.mapInArrow(partial(_split_files, self, to_arrow_schema(schema)), schema)
+        schema = StructType([parts.schema["file"], *StructType.fromDDL(line)])
+        split = partial(_split_parts, self, to_arrow_schema(schema))
         data = [
             _typed(F.col(f"_{place}"), kind).alias(name)
             for place, (name, kind) in enumerate(self.types.items())
         ]
         extras = ["extras"] if self.indexed else []
-        return split.select(
-            identifier.name, "_kind", "_reason", "_record", "_fields", *data, *extras
-        )
+        lines = parts.repartition(tasks).mapInArrow(split, schema)
+        file = F.col("file").alias(identifier)
+        return lines.select(file, "_kind", "_reason", "_record", "_fields", *data, *extras)
+
+    def places(self, header: list[str]) -> dict[str, int]:
+        """Where each name, in lower case, first stands among the columns that hold data."""
+        numbered = list(enumerate(header))[1 if self.indexed else 0 :]
+        return {name.lower(): place for place, name in reversed(numbered)}
+
+    def complaint(self, header: list[str]) -> str | None:
+        """Why a file with this header is rejected, if it is."""
+        places = self.places(header)
+        missing = [name for name in self.columns if name.lower() not in places]
+        return f"the header lacks {', '.join(missing)}" if missing else None
 
 
 def scan_csv(
@@ -130,15 +135,27 @@ def scan_zip_csv(
 
 
 def _scan(spark: SparkSession, path: str, layout: CsvLayout, keep_others: bool) -> DataFrame:
-    files = read_files(spark, path).select("path")
+    files = read_files(spark, path)
+    volume = files.agg(F.sum("length")).first()[0] or 0
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(volume // (_PARTS_PER_TASK * layout.part_bytes), cores)
+    parts = materialize(layout.parts(files, tasks).where("reason IS NULL"))
     if keep_others:
-        headers = files.mapInArrow(partial(_header_names, layout), "name string, place long")
-        in_order = headers.groupBy("name").agg(F.min("place")).collect()
-        taken = {"", "path", *map(str.lower, layout.columns)}
-        names = (name for name, _ in sorted(in_order, key=lambda row: row[::-1]))
-        layout = replace(layout, optional=[n for n in names if n not in taken and n[0] != "_"])
-    tasks = max(files.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return accepted_rows(layout.parse(files, tasks))
+        layout = replace(layout, optional=dict.fromkeys(_other_names(parts, layout), "string"))
+    return accepted_rows(layout.parse_parts(parts, "path", tasks))
+
+
+def _other_names(parts: DataFrame, layout: CsvLayout) -> list[str]:
+    """The further names in the headers of usable files, by the first place that each ever has."""
+    headers = [row.header for row in parts.select("header").distinct().collect()]
+    placed = sorted(
+        (place, name)
+        for header in headers
+        if not layout.complaint(header)
+        for name, place in layout.places(header).items()
+    )
+    taken = {"", "path", *map(str.lower, layout.columns)}
+    return [name for _, name in placed if name not in taken and name[0] != "_"]
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -147,79 +164,49 @@ def _typed(text: Column, kind: str) -> Column:
     return F.when(~text.isin(*NULL_MARKERS), text).try_cast(kind)
 
 
-class _RejectedFile(Exception):
-    """A file of which nothing can be used; the message says why."""
-
-
-def _header_names(layout: CsvLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = TaskFiles()
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            try:
-                with _opened(partial(files.open, path), layout) as file:
-                    names = [name.lower() for name in file.header]
-            except _RejectedFile:
-                continue
-            yield pa.record_batch({"name": names, "place": np.arange(len(names))})
-
-
-def _cut_files(part_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = TaskFiles()
-    for batch in batches:
-        rows = [
-            row | {"_part": part._asdict()}
-            for row in batch.to_pylist()
-            for part in cut_into_parts(partial(files.open, row["_path"]), part_bytes)
-        ]
-        yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-
-def _split_files(
+def _split_parts(
     layout: CsvLayout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
+
+    def lines(kind: str, file: pa.Array, **columns: object) -> pa.RecordBatch:
+        columns |= {"file": file, "_kind": pa.repeat(kind, len(file))}
+        absent = {f.name: pa.nulls(len(file), f.type) for f in schema if f.name not in columns}
+        return pa.record_batch(columns | absent, schema=schema)
+
     for batch in batches:
-        for identifier, row in zip(batch.column(0), batch.to_pylist(), strict=True):
-            part = row["_part"] and Part(**row["_part"])
-            for kind, columns in _split_file(partial(files.open, row["_path"]), part, layout):
-                count = len(next(iter(columns.values())))
-                columns[schema.names[0]] = pa.repeat(identifier, count)
-                columns["_kind"] = pa.repeat(kind, count)
-                absent = {f.name: pa.nulls(count, f.type) for f in schema if f.name not in columns}
-                yield pa.record_batch(columns | absent, schema=schema)
-
-
-def _split_file(
-    open_file: Callable[[], BinaryIO], part: Part | None, layout: CsvLayout
+        parts = batch.to_pylist()
+        reasons = [part["reason"] or layout.complaint(part["header"]) for part in parts]
+        verdicts = lines(FILE, batch["file"], _reason=reasons, _fields=batch["header"])
+        yield verdicts.filter(batch["is_first"])
+        for file, part, reason in zip(batch["file"], parts, reasons, strict=True):
+            if not reason and part["start"] < (part["end"] or 0):
+                with files.open(part["path"]) as source:
+                    records = source.read_at(part["end"] - part["start"], part["start"])
+                for kind, columns in _split_part(records, part["header"], part["before"], layout):
+                    yield lines(kind, pa.repeat(file, len(next(iter(columns.values())))), **columns)
+
+
+def _split_part(
+    records: bytes, header: list[str], before: int, layout: CsvLayout
 ) -> Iterator[tuple[str, dict]]:
     """Runs of lines of one kind, each with the columns that are not null throughout."""
-    reason = None
-    try:
-        with _opened(partial(part.open, open_file) if part else open_file, layout) as file:
-            yield from _split_records(file, layout, part.before if part else 0)
-    except _RejectedFile as rejection:
-        reason = str(rejection)
-    # All parts of a file come to the same verdict, and the first one reports it.
-    if not part or not part.start:
-        yield FILE, {"_reason": [reason]}
-
-
-def _split_records(file: CsvFile, layout: CsvLayout, before: int) -> Iterator[tuple[str, dict]]:
-    width, places = len(file.header), _places(file.header, layout)
+    width, places = len(header), layout.places(header)
     named = {f"_{i}": places[n] for i, n in enumerate(map(str.lower, layout.types)) if n in places}
     further = [place for place in range(1, width) if layout.indexed and place not in named.values()]
-    records = file.records([*named.values(), *further])
-    for is_bad, run in groupby(records, lambda found: isinstance(found, BadRecord)):
-        while is_bad and (bad := list(islice(run, _BAD_RECORDS_PER_BATCH))):
-            numbers, fields = [before + each.number for each in bad], [each.fields for each in bad]
-            reasons = [f"{len(found)} fields where the header has {width}" for found in fields]
-            yield BAD_RECORD, {"_reason": reasons, "_record": numbers, "_fields": fields}
-        for block in run:
-            columns = dict(zip(named, block, strict=False))
-            if layout.indexed:
-                names = [file.header[place] for place in further]
-                columns["extras"] = _extras(names, block[len(named) :], len(block[0]))
-            yield ROW, columns
+    fields, misfits = split_records(records, width, [*named.values(), *further])
+    columns = dict(zip(named, fields, strict=False))
+    if layout.indexed:
+        names = [header[place] for place in further]
+        columns["extras"] = _extras(names, fields[len(named) :], len(fields[0]))
+    yield ROW, columns
+
+    for start in range(0, len(misfits), _BAD_RECORDS_PER_BATCH):
+        some = misfits[start : start + _BAD_RECORDS_PER_BATCH]
+        found = [fields_of(text.encode()) for _, text in some]
+        reasons = [f"{len(each)} fields where the header has {width}" for each in found]
+        numbers = [before + number for number, _ in some]
+        yield BAD_RECORD, {"_reason": reasons, "_record": numbers, "_fields": found}
 
 
 def _extras(names: list[str], columns: list[pa.Array], count: int) -> pa.Array:
@@ -230,36 +217,3 @@ def _extras(names: list[str], columns: list[pa.Array], count: int) -> pa.Array:
     pairs = [pa.array(names, pa.string()).take(column), values.take(column * count + record)]
     offsets = record.searchsorted(np.arange(count + 1))
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(pairs, ["name", "value"]))
-
-
-@contextmanager
-def _opened(open_file: Callable[[], BinaryIO], layout: CsvLayout) -> Iterator[CsvFile]:
-    """A file that is known to be readable to its end and to have the needed columns."""
-    if layout.zip_member is None:
-        yield _checked(open_file, layout)
-        return
-    with open_file() as archive:
-        try:
-            file = _checked(partial(zipfile.ZipFile(archive).open, layout.zip_member), layout)
-        except KeyError as error:
-            raise _RejectedFile(f"the archive lacks {layout.zip_member}") from error
-        except _DAMAGED_ARCHIVE as error:
-            raise _RejectedFile("not a readable ZIP archive") from error
-        yield file
-
-
-def _checked(open_file: Callable[[], BinaryIO], layout: CsvLayout) -> CsvFile:
-    try:
-        file = CsvFile(open_file)
-    except UnicodeDecodeError as error:
-        raise _RejectedFile("not UTF-8") from error
-    places = _places(file.header, layout)
-    if missing := [name for name in layout.columns if name.lower() not in places]:
-        raise _RejectedFile(f"the header lacks {', '.join(missing)}")
-    return file
-
-
-def _places(header: list[str], layout: CsvLayout) -> dict[str, int]:
-    """Where each name, in lower case, first stands among the columns that hold data."""
-    numbered = list(enumerate(header))[1 if layout.indexed else 0 :]
-    return {name.lower(): place for place, name in reversed(numbered)}

@@ -1,12 +1,10 @@
-"""Splitting one CSV file into fields inside a task, block by block, with Arrow's parser."""
+"""What a task does with some bytes of a CSV file: find where records end, and split them."""
 
 from __future__ import annotations
 
-import codecs
 import csv
 import io
-from collections.abc import Callable, Iterator, Sequence
-from typing import BinaryIO, NamedTuple
+from collections.abc import Sequence
 from uuid import uuid4
 
 import numpy as np
@@ -14,63 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 
-_BLOCK_BYTES = 1 << 20
+# Parsers end a record at a lone CR, so it goes through them as a text that no file holds.
+_LONE_RETURN = uuid4().hex
 
 
-class BadRecord(NamedTuple):
-    """A record with another number of fields than the header, counted from 1 after it."""
+def record_ends(lines: bytes) -> list[tuple[np.ndarray, bool]]:
+    """The offsets past each record in some whole lines, and whether a quoted field stays open.
 
-    number: int
-    fields: list[str]
-
-
-class Part(NamedTuple):
-    """The whole records from byte ``start`` to ``end`` of a file, with so many ``before`` them.
-
-    Behind the file's first ``head`` bytes, which hold the header, they are a CSV file of their own.
-    """
-
-    head: int
-    start: int
-    end: int
-    before: int
-
-    def open(self, open_file: Callable[[], BinaryIO]) -> BinaryIO:
-        """The header and these records as one stream."""
-        return io.BufferedReader(_Ranges(open_file(), [(0, self.head), (self.start, self.end)]))
-
-
-def cut_into_parts(open_file: Callable[[], BinaryIO], part_bytes: int) -> list[Part]:
-    """Parts of about ``part_bytes`` that hold every record once. A smaller file is not even read.
-
-    A file that is not UTF-8 stays in one part, so that all of it is rejected.
+    There are two answers: if the lines start outside a quoted field, and if they start inside one.
     """
-    with open_file() as file:
-        whole = Part(0, 0, file.seek(0, io.SEEK_END), 0)
-    if whole.end <= part_bytes:
-        return [whole]
-    parts, head, position, records, in_quotes = [whole], 0, 0, 0, False
-    with whole.open(open_file) as stream:
-        while lines := stream.read(min(part_bytes, _BLOCK_BYTES)) + stream.readline():
-            try:
-                lines.decode()
-            except UnicodeDecodeError:
-                return [whole]
-            if not position and lines.startswith(codecs.BOM_UTF8):
-                position, lines = len(codecs.BOM_UTF8), lines.removeprefix(codecs.BOM_UTF8)
-            ends, in_quotes = _record_ends(lines, in_quotes)
-            if len(ends):
-                head, cut = head or position + int(ends[0]), position + int(ends[-1])
-                records += len(ends)
-                if parts[-1].start + part_bytes <= cut < whole.end:
-                    parts[-1] = parts[-1]._replace(end=cut)
-                    parts.append(Part(head, cut, whole.end, records - 1))
-            position += len(lines)
-    return parts
-
-
-def _record_ends(lines: bytes, in_quotes: bool) -> tuple[np.ndarray, bool]:
-    """The offsets past each record in some whole lines, and whether a quoted field stays open."""
     data = np.frombuffer(b"\n" + lines + b" ", np.uint8)
     is_quote, is_feed = data == ord('"'), data == ord("\n")
     before_run, run_end = np.flatnonzero(is_quote[1:] != is_quote[:-1]).reshape(-1, 2).T
@@ -78,146 +28,54 @@ def _record_ends(lines: bytes, in_quotes: bool) -> tuple[np.ndarray, bool]:
     # separator; elsewhere it closes one or is plain text, and leaves none open either way.
     odd = before_run[(run_end - before_run) % 2 == 1]
     flips = is_feed[odd] | (data[odd] == ord(","))
-    flipped = in_quotes + flips.cumsum()
-    is_open = np.append(in_quotes, (flipped - np.maximum.accumulate(flipped * ~flips)) % 2 == 1)
     feeds = np.flatnonzero(is_feed)[1:]
-    is_blank = is_feed[feeds - 1] | ((data[feeds - 1] == ord("\r")) & is_feed[feeds - 2])
-    return feeds[~is_open[odd.searchsorted(feeds)] & ~is_blank], bool(is_open[-1])
+    feeds = feeds[~(is_feed[feeds - 1] | ((data[feeds - 1] == ord("\r")) & is_feed[feeds - 2]))]
+    runs_before, answers = odd.searchsorted(feeds), []
+    for in_quotes in (False, True):
+        flipped = in_quotes + flips.cumsum()
+        is_open = np.append(in_quotes, (flipped - np.maximum.accumulate(flipped * ~flips)) % 2 == 1)
+        answers.append((feeds[~is_open[runs_before]], bool(is_open[-1])))
+    return answers
 
 
-class CsvFile:
-    """A file that ``open_file`` can open again and again. Only a few blocks of it are ever held.
+def split_records(
+    records: bytes, width: int, places: Sequence[int]
+) -> tuple[list[pa.Array], list[tuple[int, str]]]:
+    """The fields at some places of all records with ``width`` fields, and the other records.
 
-    It is read once on creation, which raises UnicodeDecodeError unless all of it is UTF-8.
+    Those come as their number, counted from 1, and their text.
     """
-
-    def __init__(self, open_file: Callable[[], BinaryIO]) -> None:
-        csv.field_size_limit(2**31 - 1)
-        self._open_file = open_file
-        # Parsers end a record at a lone CR, so it goes through them as a text that no file holds.
-        self._stand_in = uuid4().hex
-        decoder = codecs.getincrementaldecoder("utf-8")()
-        with self._open() as stream:
-            while block := stream.read(_BLOCK_BYTES):
-                decoder.decode(block)
-            decoder.decode(b"", final=True)
-            self._has_stand_ins = stream.raw.has_replaced
-        with io.TextIOWrapper(self._open(), "utf-8-sig", newline="") as lines:
-            self.header = self._first_record(lines)
-
-    def records(self, places: Sequence[int]) -> Iterator[list[pa.Array] | BadRecord]:
-        """Blocks of records, as one array for each of some distinct places, and the bad records."""
-        block_bytes, good_done, bad_done = _BLOCK_BYTES, 1, 0
-        while True:
-            good_seen = 0
-            try:
-                for found in self._parsed(places, block_bytes):
-                    if isinstance(found, pa.RecordBatch):
-                        fresh = found.slice(min(good_done - good_seen, len(found)))
-                        good_seen, good_done = good_seen + len(found), good_done + len(fresh)
-                        yield [self._restored(column) for column in fresh.columns]
-                    elif found.number > bad_done:
-                        bad_done = found.number
-                        yield found
-                return
-            except pa.ArrowInvalid as error:
-                if "block size" not in str(error):
-                    raise
-                # A record is longer than a block: start again with larger ones, past what is done.
-                block_bytes *= 4
-
-    def _parsed(
-        self, places: Sequence[int], block_bytes: int
-    ) -> Iterator[pa.RecordBatch | BadRecord]:
-        bad: list[BadRecord] = []
-
-        def set_aside(row: arrow_csv.InvalidRow) -> str:
-            bad.append(BadRecord(row.number - 1, self._first_record(io.StringIO(row.text, ""))))
-            return "skip"
-
-        names = [str(place) for place in range(len(self.header))]
-        wanted = {names[place]: pa.string() for place in places}
-        with self._open() as stream:
-            for block in arrow_csv.open_csv(
-                stream,
-                arrow_csv.ReadOptions(
-                    use_threads=False, block_size=block_bytes, column_names=names
-                ),
-                arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-                arrow_csv.ConvertOptions(column_types=wanted, include_columns=list(wanted)),
-            ):
-                yield block
-                yield from _taken(bad)
-        yield from _taken(bad)
-
-    def _open(self) -> io.BufferedReader:
-        return io.BufferedReader(_WithoutLoneReturns(self._open_file(), self._stand_in.encode()))
-
-    def _first_record(self, lines: Iterator[str]) -> list[str]:
-        fields = next(filter(None, csv.reader(lines)), [])
-        return [field.replace(self._stand_in, "\r") for field in fields]
-
-    def _restored(self, fields: pa.Array) -> pa.Array:
-        return pc.replace_substring(fields, self._stand_in, "\r") if self._has_stand_ins else fields
-
-
-class _Ranges(io.RawIOBase):
-    """Some ranges of a file's bytes, one after the other."""
-
-    def __init__(self, source: BinaryIO, ranges: list[tuple[int, int]]) -> None:
-        self._source, self._ranges = source, ranges
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        for place, (start, end) in enumerate(self._ranges):
-            if start < end:
-                self._source.seek(start)
-                block = self._source.read(min(len(buffer), end - start))
-                buffer[: len(block)] = block
-                self._ranges[place] = (start + len(block), end)
-                return len(block)
-        return 0
-
-    def close(self) -> None:
-        self._source.close()
-        super().close()
-
-
-class _WithoutLoneReturns(io.RawIOBase):
-    """A stream with a stand-in for every CR that no LF follows."""
-
-    def __init__(self, source: BinaryIO, stand_in: bytes) -> None:
-        self._source, self._stand_in = source, stand_in
-        self._ready, self._undecided = io.BytesIO(), b""
-        self.has_replaced = False
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        while not (count := self._ready.readinto(buffer)):
-            more = self._source.read(_BLOCK_BYTES)
-            block = self._undecided + more
-            if not block:
-                break
-            self._undecided = b"\r" if more.endswith(b"\r") else b""
-            block = block.removesuffix(self._undecided)
-            if b"\r" in block and block.count(b"\r") > block.count(b"\r\n"):
-                self.has_replaced = True
-                block = block.replace(b"\r", self._stand_in)
-                block = block.replace(self._stand_in + b"\n", b"\r\n")
-            self._ready = io.BytesIO(block)
-        return count
-
-    def close(self) -> None:
-        self._source.close()
-        super().close()
-
-
-def _taken(items: list) -> list:
-    """Empty a list that the parser's thread may be adding to."""
-    taken = items[:]
-    del items[: len(taken)]
-    return taken
+    misfits = []
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        misfits.append((row.number, row.text))
+        return "skip"
+
+    names = [str(place) for place in range(width)]
+    wanted = {names[place]: pa.string() for place in places}
+    masked = _mask_lone_returns(records)
+    # Behind a blank line, a first character that looks like a byte order mark is left alone.
+    table = arrow_csv.read_csv(
+        pa.BufferReader(b"\n" + masked),
+        arrow_csv.ReadOptions(use_threads=False, block_size=len(masked) + 2, column_names=names),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=wanted, include_columns=list(wanted)),
+    )
+    columns = [table[names[place]].combine_chunks() for place in places]
+    if masked is not records:
+        columns = [pc.replace_substring(column, _LONE_RETURN, "\r") for column in columns]
+    return columns, misfits
+
+
+def fields_of(record: bytes) -> list[str]:
+    """The fields of one record."""
+    csv.field_size_limit(2**31 - 1)
+    text = io.StringIO(_mask_lone_returns(record).decode(errors="replace"), newline="")
+    return [field.replace(_LONE_RETURN, "\r") for field in next(csv.reader(text), [])]
+
+
+def _mask_lone_returns(data: bytes) -> bytes:
+    if b"\r" not in data or data.count(b"\r") == data.count(b"\r\n"):
+        return data
+    mask = _LONE_RETURN.encode()
+    return data.replace(b"\r", mask).replace(mask + b"\n", b"\r\n")

@@ -8,7 +8,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Sequence
 from functools import partial
-from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -50,8 +49,8 @@ def land_files(downloads: DataFrame, folder: str, feeds: Sequence[str]) -> DataF
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and, read only if used, the ``content`` of every non-empty file at a glob."""
-    return spark.read.format("binaryFile").schema(FILE_SCHEMA).load(path).select("path", "content")
+    """The ``path``, ``length`` and, read only if used, ``content`` of each non-empty file."""
+    return spark.read.format("binaryFile").schema(FILE_SCHEMA).load(path).drop("modificationTime")
 
 
 def read_landed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -120,23 +119,16 @@ def _write_files(
     root: str, source: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
-    filesystem, base = files.locate(root)
     open_source = pa.BufferReader if source == "content" else files.open
-    # A file gets its name only when it is whole, so a repeated task can't expose half of one.
-    unfinished = f"{base}/.{uuid4().hex}"
     for batch in batches:
         sizes, digests = [], []
         for path, given in zip(batch["path"].to_pylist(), batch[source], strict=True):
             digest = hashlib.sha256()
-            with (
-                open_source(given.as_py()) as download,
-                filesystem.open_output_stream(unfinished, compression=None) as file,
-            ):
+            with open_source(given.as_py()) as download, files.create(f"{root}/{path}") as file:
                 while block := download.read(_BLOCK_BYTES):
                     digest.update(block)
                     file.write(block)
                 sizes.append(file.tell())
             digests.append(digest.hexdigest())
-            filesystem.move(unfinished, f"{base}/{path}")
         receipts = batch.drop_columns(source).append_column("size_bytes", pa.array(sizes))
         yield receipts.append_column("digest", pa.array(digests))

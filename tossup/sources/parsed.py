@@ -7,7 +7,8 @@ Beside the file's identifier and the data columns, every line of a parser's resu
 ``_reason``
     Why the record or file was rejected; null if it was accepted.
 ``_record``, ``_fields``
-    A rejected record's number, counted from 1 after the header, and its fields.
+    A rejected record's number, counted from 1 after the header, and its fields. The verdict on a
+    CSV file has the header's fields.
 """
 
 from __future__ import annotations

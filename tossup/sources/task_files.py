@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,3 +30,13 @@ class TaskFiles:
         folder, name = path.rsplit("/", 1)
         filesystem, base = self.locate(folder)
         return filesystem.open_input_file(f"{base}/{name}")
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """A file to write. It gets its name only when whole, so a retry can't expose half of it."""
+        folder, name = path.rsplit("/", 1)
+        filesystem, base = self.locate(folder)
+        unfinished = f"{base}/.{uuid4().hex}"
+        with filesystem.open_output_stream(unfinished, compression=None) as file:
+            yield file
+        filesystem.move(unfinished, f"{base}/{name}")
