@@ -101,6 +101,9 @@ def test_opponents_are_paired_by_key_and_not_by_position(table):
     ]
     prices = table("k string, side string, v int", [row[:3] for row in expected])
     assert_same_rows(joins.opposite_side_value(prices, ["k"], ("A", "B"), "v", "out"), expected)
+    teams = prices.withColumnRenamed("side", "team")
+    paired = joins.opposite_side_value(teams, ["k"], ("A", "B"), "v", "out", side="team")
+    assert_same_rows(paired, expected)
 
 
 def test_latest_ranks_nulls_lowest_and_can_keep_ties(table):

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import read_csv
 
 from tests import builders as make
 from tests.plain_files import read_downloads
@@ -21,6 +22,7 @@ from tossup.plans.odds import venue_columns
 from tossup.presets import US_2020
 from tossup.sources.archive import read_table
 from tossup.sources.schemas import PRICE_FIELDS, TABLES
+from tossup.sources.sinks import sink_report
 from tossup.sources.stored import KeyedTable
 from tossup.sources.versions import current_path
 from tossup.spec import ReportRules
@@ -174,6 +176,17 @@ def test_a_field_that_only_a_later_file_lacks_fails_by_name(spark, tmp_path, job
         job(spark, data_dir)
 
 
+def test_every_file_is_checked_on_a_store_that_only_spark_can_read(spark, tmp_path):
+    data_dir = make.deliver(tmp_path, polls=[])
+    for number in (1, 2):
+        polls = make.arrow_table("polls", []).drop_columns(["pollster"][: 2 - number])
+        pq.write_table(polls, f"{data_dir}/polls.parquet/{number}.parquet")
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.feeds.link./data", tmp_path.as_uri())
+    columns = read_table(spark, "viewfs://feeds/data", "polls").columns
+    assert set(TABLES["polls"]) - set(columns) == {"pollster"}
+
+
 def test_partition_columns_count_as_present_in_every_file(spark, tmp_path):
     codes = make.arrow_table("contest_codes", [{"code": "AZ", "contest": "Arizona"}])
     pq.write_to_dataset(codes, tmp_path / "contest_codes.parquet", partition_cols=["code"])
@@ -212,6 +225,19 @@ def test_both_formats_hold_the_report_in_order(spark, hostile_tables, tmp_path):
     assert [(line["contest"], line["side"] or None) for line in lines] == keys
 
 
+def test_one_sort_serves_both_formats_and_splits_a_frequent_key(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(9000).selectExpr("if(id % 3 = 0, 4000, id * 7 % 9000) AS key", "id")
+    sink_report(rows, str(tmp_path), ["key"])
+    folder = Path(current_path(spark, str(tmp_path)).removeprefix("file:"))
+
+    as_parquet = [rows_of(pq.read_table(part)) for part in sorted(folder.glob("parquet/part-*"))]
+    as_csv = [rows_of(read_csv(part)) for part in sorted(folder.glob("csv/part-*"))]
+    assert as_csv == as_parquet and max(map(len, as_csv)) < 2000
+    assert [key for part in as_csv for key, _ in part] == sorted(key for key, _ in rows_of(rows))
+
+
 def test_a_rerun_replaces_the_report_and_a_stopped_one_does_not(
     spark, archives, empty_tables, tmp_path
 ):

@@ -80,14 +80,19 @@ def lookup_map(
 
 
 def opposite_side_value(
-    df: DataFrame, keys: Sequence[str], sides: tuple[str, str], value: str, out: str
+    df: DataFrame,
+    keys: Sequence[str],
+    sides: tuple[str, str],
+    value: str,
+    out: str,
+    side: str = "side",
 ) -> DataFrame:
     """Give each row of one of two sides the other side's greatest value within the same keys.
 
-    Rows of any further side, and rows without an opponent, get null.
+    The column ``side`` tells them apart. Rows of a further side, or without an opponent, get null.
     """
     group = Window.partitionBy(*keys)
-    is_first, is_second = (F.col("side") == side for side in sides)
+    is_first, is_second = (F.col(quoted(side)) == name for name in sides)
     of_first, of_second = (
         F.max(F.when(is_side, F.col(value))).over(group) for is_side in (is_first, is_second)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,25 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The full paths of the files that Spark's readers find at a path or glob pattern."""
+    if "*" in path and not matching_paths(spark, path):
+        return []
+    listed = spark.read.format("binaryFile").load(path)._jdf.inputFiles()
+    # As one text, they leave the JVM in one call rather than in one each.
+    uris = _java_class(spark, "scala.Predef").genericWrapArray(listed).mkString(" ")
+    return [unquote(uri) for uri in uris.split(" ") if uri]
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """The schema in a Parquet file's footer, as text."""
+    filesystem, location = hadoop_path(spark, path)
+    inputs = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(inputs.fromPath(location, filesystem.getConf()))) as reader:
+        return reader.getFileMetaData().getSchema().toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
     filesystem, location = hadoop_path(spark, path)

@@ -1,37 +1,49 @@
 """Telling apart the files of a Parquet folder that differ in their columns.
 
 Spark reads a folder by one file's schema, or by the union of all, and fills what a file lacks with
-nulls. Neither shows that a feed stopped sending a field, so tasks look at every file's footer.
+nulls. Neither shows that a feed stopped sending a field, so every file's footer is looked at.
 """
 
 from __future__ import annotations
 
-import warnings
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tossup.sources.folders import full_path
+from tossup.session import run_together
+from tossup.sources.folders import data_files, full_path, parquet_schema
 from tossup.sources.task_files import TaskFiles
 
 
-def one_file_per_layout(spark: SparkSession, folder: str) -> list[DataFrame]:
+def one_file_per_layout(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None
+) -> list[DataFrame]:
     """One file of each distinct schema in a folder, with the folder's partition columns.
 
-    No rows are read. On a store that PyArrow cannot reach, this warns and gives the whole folder.
+    No rows are read. Tasks read the footers with PyArrow. Those of ``only`` some of the folder's
+    `data_files`, and all on a store that PyArrow cannot reach, are read by threads through Hadoop.
     """
+    if only is None and _is_in_reach(full_path(spark, folder)):
+        paths = spark.read.format("binaryFile").load(folder).select("path")
+        layouts = paths.mapInArrow(_with_layout, "path string, layout string")
+        examples = [path for _, path in layouts.groupBy("layout").agg(F.min("path")).collect()]
+    else:
+        paths = sorted(data_files(spark, folder) if only is None else only, reverse=True)
+        layouts = run_together(spark, partial(parquet_schema, spark), paths)
+        examples = dict(zip(layouts, paths, strict=True)).values()
+    return [spark.read.option("basePath", folder).parquet(path) for path in sorted(examples)]
+
+
+def _is_in_reach(folder: str) -> bool:
     try:
-        TaskFiles().locate(full_path(spark, folder))
-    except (pa.ArrowException, OSError) as error:
-        warnings.warn(f"only one file of {folder} has its columns checked: {error}", stacklevel=2)
-        return [spark.read.parquet(folder)]
-    paths = spark.read.format("binaryFile").load(folder).select("path")
-    layouts = paths.mapInArrow(_with_layout, "path string, layout string")
-    examples = layouts.groupBy("layout").agg(F.min("path").alias("path")).drop("layout").collect()
-    return [spark.read.option("basePath", folder).parquet(row.path) for row in sorted(examples)]
+        TaskFiles().locate(folder)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
 
 
 def _with_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tossup.functions.names import ColumnOrName, quoted
+from tossup.session import default_settings
 from tossup.sources.scratch import write_and_read
 from tossup.sources.versions import current_path, new_version
 
@@ -19,6 +22,8 @@ _CSV_OPTIONS = {
 }
 # Spark's own success markers would make a replaced or half-written report look complete.
 _UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+# Lets Spark merge the ranges of a small table even though they are kept.
+_FEW_RANGES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +39,7 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, folder))
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str], ascending: bool = True) -> DataFrame:
+def sort_rows(df: DataFrame, keys: Sequence[ColumnOrName], ascending: bool = True) -> DataFrame:
     """Sort across all partitions: text by code point, and nulls last in either direction."""
     return df.orderBy(*map(F.asc_nulls_last if ascending else F.desc_nulls_last, keys))
 
@@ -46,10 +51,20 @@ def sink_report(
 
     In both formats the files, taken in the order of their names, hold the rows in order.
     ``csv_columns`` are SQL expressions for the columns of the CSV copy.
+
+    The table is sorted once. Each sorted range is kept on its executor's disk until it has been
+    written twice, so files of the same number hold the same rows. Rows that tie in ``sort_by`` are
+    ordered by a hash, which lets a frequent key span several ranges.
     """
-    with new_version(df.sparkSession, folder) as path:
-        sort_rows(df, sort_by).write.options(**_UNMARKED).parquet(f"{path}/parquet")
-        stored = df.sparkSession.read.schema(df.schema).parquet(f"{path}/parquet")
-        as_text = sort_rows(stored, sort_by).selectExpr(*csv_columns)
-        as_text.write.options(**_CSV_OPTIONS, **_UNMARKED).csv(f"{path}/csv")
-    return stored
+    spark = df.sparkSession
+    ordered = sort_rows(df, [*sort_by, F.xxhash64(*map(quoted, df.columns))])
+    with default_settings(spark, _FEW_RANGES):
+        ordered.persist(StorageLevel.DISK_ONLY)
+    try:
+        with new_version(spark, folder) as path:
+            ordered.write.options(**_UNMARKED).parquet(f"{path}/parquet")
+            as_text = ordered.selectExpr(*csv_columns)
+            as_text.write.options(**_CSV_OPTIONS, **_UNMARKED).csv(f"{path}/csv")
+    finally:
+        ordered.unpersist()
+    return spark.read.schema(df.schema).parquet(f"{path}/parquet")
