@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import hostile
-from tests.builders import at, deliver, odds_line, poll_row, question, tick, zipped
+from tests.builders import arrow_table, at, deliver, odds_line, poll_row, question, tick, zipped
 from tests.plain_files import read_downloads
-from tests.support import assert_same_rows, stated_table, stopped_before
+from tests.support import assert_same_rows, sample_dir, stated_table, stopped_before
 from tossup.jobs import streams
 from tossup.plans.report import ARCHIVES
 from tossup.sources.feed_store import FeedStore
+from tossup.sources.stored import KeyedTable
 from tossup.spec import ContestSpec
 from tossup.streaming.runner import Pace, StreamRun
 
@@ -114,6 +118,40 @@ def test_venues_can_be_declared_before_any_file_has_them(spark, tmp_path):
     assert stream.columns[3:] == ["answer", "b", "a", "state"]
 
 
+def test_a_running_stream_takes_in_new_venues_and_stops_at_a_missing_column(spark, tmp_path):
+    folder, output = tmp_path / "odds_scrapes.parquet", tmp_path / "stream_odds_windows"
+    folder.mkdir()
+    windows = KeyedTable(spark, f"{output}/table", ["window_start", "contest", "side"])
+
+    def send(batch: int, rows) -> None:
+        pq.write_table(rows, folder / ".unfinished")
+        (folder / ".unfinished").rename(folder / f"{batch} of 100%.parquet")
+        deadline = time.monotonic() + 120
+        while not (output / "checkpoint" / "commits" / str(batch)).exists() and not job.done():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        where, pace = [str(tmp_path)] * 2, Pace(every="100 milliseconds")
+        job = pool.submit(streams.stream_odds_windows, spark, *where, pace=pace)
+        try:
+            while not spark.streams.active and not job.done():
+                time.sleep(0.1)
+            send(0, pq.read_table(f"{sample_dir('sf0.001')}/odds_scrapes.parquet"))
+            assert_same_rows(windows.read(), stated_table("stream_odds_windows", str(tmp_path)))
+
+            line = arrow_table("odds_scrapes", [odds_line(-1, 0, "3", "1", state="Newhaven")])
+            send(1, line.rename_columns({"book_a": "BOOK_01"}))
+            of_line = windows.read().where("contest = 'Newhaven'").select("mean_prob")
+            assert_same_rows(of_line, [(0.38,)] * 4)
+
+            send(2, line.drop_columns("scraped_at"))
+            assert "lacks the column(s): scraped_at" in str(job.exception(timeout=60))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_files_are_loaded_as_they_are_dropped_into_a_folder(after, tmp_path):
     folder = tmp_path / "in" / "feed_files" / "model_b"
     folder.mkdir(parents=True)

@@ -65,16 +65,20 @@ def read_snapshots(spark: SparkSession, data_dir: str, prices: Sequence[str]) ->
 
 
 def require_market_fields(spark: SparkSession, data_dir: str, prices: Iterable[str]) -> None:
-    """Fail on a field that any file lacks, which under a declared schema would silently be null."""
+    """`require_market_layout` of every file of the market's archive."""
     path = table_path(data_dir, "market_snapshots")
-    needed = ["id", "name", *(PRICE_FIELDS[price] for price in prices)]
     is_one_file = not is_folder(spark, path)
     for file in [spark.read.parquet(path)] if is_one_file else one_file_per_layout(spark, path):
-        require_columns(file, TABLES["market_snapshots"], "the market feed")
-        market = file.selectExpr("inline(markets)")
-        require_columns(market, ["id", "name", "contracts"], "a market of the market feed")
-        contract = market.selectExpr("inline(contracts)")
-        require_columns(contract, needed, "a contract of the market feed")
+        require_market_layout(file, prices)
+
+
+def require_market_layout(file: DataFrame, prices: Iterable[str]) -> None:
+    """Fail on a field that a file lacks, which under a declared schema would silently be null."""
+    require_columns(file, TABLES["market_snapshots"], "the market feed")
+    market = file.selectExpr("inline(markets)")
+    require_columns(market, ["id", "name", "contracts"], "a market of the market feed")
+    needed = ["id", "name", *(PRICE_FIELDS[price] for price in prices)]
+    require_columns(market.selectExpr("inline(contracts)"), needed, "a contract of the market feed")
 
 
 def read_downloads(spark: SparkSession, data_dir: str, known: DataFrame | None = None) -> DataFrame:

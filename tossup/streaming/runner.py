@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tossup.functions.names import quoted
 from tossup.operators.columns import require_columns
-from tossup.sources.archive import read_table, require_market_fields, table_path
-from tossup.sources.folders import is_folder, matching_paths
+from tossup.plans.odds import venue_columns
+from tossup.session import default_settings
+from tossup.sources.archive import (
+    read_table,
+    require_market_fields,
+    require_market_layout,
+    table_path,
+)
+from tossup.sources.folders import data_files, is_folder, matching_paths
 from tossup.sources.landing import FILE_SCHEMA
+from tossup.sources.layouts import one_file_per_layout
 from tossup.sources.schemas import PRICE_FIELDS, TABLES
 from tossup.sources.stored import KeyedTable
 from tossup.sources.versions import current_path, live_versions, new_version
 
+# Makes a stream from `StreamRun.open`. It is called again whenever an input has gained a column.
+Build = Callable[[], DataFrame]
+
 # State grows with the number of keys, so unless the session says otherwise it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,6 +58,31 @@ class Pace:
 DEFAULT_PACE = Pace()
 
 
+@dataclass
+class _WatchedFolder:
+    """A table's folder, the columns that its stream reads, and the files known to fit them."""
+
+    spark: SparkSession
+    name: str
+    path: str
+    columns: Sequence[str]
+    prices: Iterable[str]
+    inspected: set[str]
+
+    def unread_venues(self) -> list[str]:
+        """Check the files that have come since the last call, and name the venues new in them."""
+        arrived = set(data_files(self.spark, self.path)) - self.inspected
+        self.inspected |= arrived
+        venues = []
+        for file in one_file_per_layout(self.spark, self.path, only=list(arrived)):
+            require_columns(file, TABLES[self.name], self.name)
+            if self.name == "market_snapshots":
+                require_market_layout(file, self.prices)
+            elif self.name == "odds_scrapes":
+                venues += venue_columns(file)
+        return _not_among(venues, self.columns)
+
+
 class StreamRun:
     """One streaming job: its inputs in ``data_dir``, its checkpoint and tables in ``folder``."""
 
@@ -54,9 +90,11 @@ class StreamRun:
         self, spark: SparkSession, data_dir: str, folder: str, pace: Pace = DEFAULT_PACE
     ) -> None:
         self.spark = spark
+        self.data_dir = data_dir
         self.folder = folder
-        self._data_dir = data_dir
         self._pace = pace
+        self._watched: dict[str, _WatchedFolder] = {}
+        self._found_venues: list[str] = []
 
     def open(
         self, name: str, venues: Sequence[str] = (), prices: Iterable[str] = PRICE_FIELDS
@@ -64,22 +102,23 @@ class StreamRun:
         """An input table as a stream with its declared types; further columns are text.
 
         A folder is watched in place, and may still be empty. A single file is cut into several
-        once, and replayed from there. The odds get ``venues`` beside those that their files have at
-        the start, and the market's files must have ``prices``.
+        once, and replayed from there. The odds get ``venues`` beside those that their files have,
+        and the market's files must have ``prices``.
         """
-        path, types = table_path(self._data_dir, name), TABLES[name]
-        columns = list(types)
-        if self._count_files(path):
-            table = require_columns(read_table(self.spark, self._data_dir, name), types, name)
+        path, types = table_path(self.data_dir, name), TABLES[name]
+        columns, files = list(types), data_files(self.spark, path)
+        if files:
+            table = require_columns(read_table(self.spark, self.data_dir, name), types, name)
             columns = list(table.columns)
             if name == "market_snapshots":
-                require_market_fields(self.spark, self._data_dir, prices)
-            if not is_folder(self.spark, path):
-                path = self._cut_into_files(table, f"{self.folder}/inbox/{name}")
+                require_market_fields(self.spark, self.data_dir, prices)
         if name == "odds_scrapes":
-            known = [column.lower() for column in columns]
-            end = known.index("state")
-            columns[end:end] = [venue for venue in venues if venue.lower() not in known]
+            end = [column.lower() for column in columns].index("state")
+            columns[end:end] = _not_among([*venues, *self._found_venues], columns)
+        if files and not is_folder(self.spark, path):
+            path = self._cut_into_files(table, f"{self.folder}/inbox/{name}")
+        else:
+            self._watched[name] = _WatchedFolder(self.spark, name, path, columns, prices, {*files})
         schema = ", ".join(f"{quoted(c)} {types.get(c.lower(), 'string')}" for c in columns)
         return self._reader(path).schema(schema).parquet(path)
 
@@ -89,13 +128,34 @@ class StreamRun:
         return files.select("path")
 
     def drain(
-        self, stream: DataFrame, take: Callable[[DataFrame, int], object], mode: str = "append"
+        self, build: Build, take: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> None:
         """Hand each micro-batch and its number to ``take``, from the first unfinished one on.
 
         Before the first file has come, that is one empty batch, so that the results exist.
+
+        Spark fixes a stream's columns when it starts. So before each batch the footers of new files
+        are read. One that lacks a needed column stops the job. One with a new venue has the batch
+        given up before anything of it is stored, and run again by a stream that reads the venue.
         """
-        self._run(stream.writeStream.outputMode(mode).foreachBatch(take))
+        n_venues = len(self._found_venues)
+
+        def inspect_and_take(batch: DataFrame, number: int) -> None:
+            for folder in self._watched.values():
+                self._found_venues += folder.unread_venues()
+            if new := self._found_venues[n_venues:]:
+                raise RuntimeError(f"the stream starts again to read {', '.join(new)}")
+            take(batch, number)
+
+        stream = build()
+        while True:
+            try:
+                self._run(stream.writeStream.outputMode(mode).foreachBatch(inspect_and_take))
+                break
+            except StreamingQueryException:
+                if len(self._found_venues) == n_venues:
+                    raise
+            stream, n_venues = build(), len(self._found_venues)
         if not matching_paths(self.spark, f"{self.folder}/checkpoint/commits/[0-9]*"):
             take(self.spark.createDataFrame([], stream.schema), -1)
 
@@ -105,21 +165,16 @@ class StreamRun:
         self._run(stream.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(stream.schema).parquet(path)
 
-    def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, aggregate: Build, keys: Sequence[str]) -> DataFrame:
         """Upsert the rows of an aggregate that each batch changes, and return the table."""
         table = KeyedTable(self.spark, f"{self.folder}/table", keys)
         # A replayed batch is written again: that is harmless, and the state store needs it run.
         self.drain(aggregate, lambda changed, _: table.upsert(changed), mode="update")
         return table.read()
 
-    def _count_files(self, path: str) -> int:
-        """The listing stays in the JVM, where the stream's own is too."""
-        if "*" in path and not matching_paths(self.spark, path):
-            return 0
-        return len(self.spark.read.format("binaryFile").load(path)._jdf.inputFiles())
-
     def _reader(self, path: str) -> DataStreamReader:
-        per_batch = ceil(self._count_files(path) / self._pace.batches) or self._pace.max_files
+        waiting = len(data_files(self.spark, path))
+        per_batch = ceil(waiting / self._pace.batches) or self._pace.max_files
         per_batch = min(per_batch, self._pace.max_files)
         # Spark would pass over a file that arrives with a time a week behind the newest one's.
         return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
@@ -128,7 +183,7 @@ class StreamRun:
         every = self._pace.every
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        with _state_on_disk(self.spark):
+        with default_settings(self.spark, _STATE_SETTINGS):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -160,14 +215,7 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from grouped.aggregate([]).to_batches()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are put back right after."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _not_among(names: Iterable[str], known: Iterable[str]) -> list[str]:
+    """The distinct names that are not known, whatever their case."""
+    taken = {name.lower() for name in known}
+    return list({name.lower(): name for name in names if name.lower() not in taken}.values())
