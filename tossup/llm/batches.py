@@ -12,10 +12,14 @@ import pyarrow.compute as pc
 def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``size`` bytes of ``text``, which must not be null."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
-        _, starts = np.unique(offsets_of(lengths)[:-1] // size, return_index=True)
-        for start, count in zip(starts, np.diff(starts, append=len(batch)), strict=True):
-            yield batch.slice(start, count)
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), size)
+
+
+def slices(batch: pa.RecordBatch, weights: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose ``weights`` add up to about ``size``."""
+    _, starts = np.unique(offsets_of(weights)[:-1] // size, return_index=True)
+    for start, count in zip(starts, np.diff(starts, append=len(batch)), strict=True):
+        yield batch.slice(start, count)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

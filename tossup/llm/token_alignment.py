@@ -10,6 +10,7 @@ text is tokenized once however often it occurs. Its links count once for each co
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,16 +21,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tossup.functions.names import ColumnOrName
-from tossup.llm.batches import offsets_of, text_slices
+from tossup.llm.batches import offsets_of, slices, text_slices
 from tossup.llm.expressions import text_or_empty
 from tossup.llm.tokenizer_pair import LINK_BITS, TokenizerPair
+from tossup.session import default_settings
 from tossup.sources.scratch import materialize, shuffles_released
 
 _ALIGNED = (
     "digest binary, copies long, a_ids array<int>, b_ids array<int>, links array<long>, "
     "groups string"
 )
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+_SLICE_LINKS = 1 << 20
+# An Arrow batch is held several times outside the heap, by both the executor and its worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # The ids of one text's copies are spread over this many join keys.
 _SALTS = 4096
 
@@ -79,10 +84,11 @@ def align_tokens(
         F.size("links").cast("long").alias("n_groups"),
         F.struct(*keep).alias("kept"),
     )
-    with shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession), default_settings(docs.sparkSession, _SMALL_BATCHES):
         aligned = materialize(aligned)
-    pairs = materialize(_pair_counts(aligned))
-    documents = _for_each_copy(texts, _measured(aligned.drop("copies"), pairs))
+        pairs = materialize(_pair_counts(aligned))
+        measured = materialize(_measured(aligned.drop("copies"), pairs))
+    documents = _for_each_copy(texts, measured)
     return Alignment(
         documents.select("doc_id", "n_a", "n_b", "n_groups", "n_best", "count_sum", "kept"),
         pairs.drop("link"),
@@ -105,6 +111,7 @@ def _aligned(texts: DataFrame, definition_a: str, model_b: bytes, cached_words:
             found = shared.value["pair"].align(batch["text"])
             columns = [batch["digest"], batch["copies"], *found.columns]
             yield pa.record_batch(columns, ["digest", "copies", *found.column_names])
+            pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(align, _ALIGNED)
 
@@ -132,9 +139,10 @@ def _measured(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, is_best, counts = (column.combine_chunks() for column in shared.value.columns)
-        for batch in batches:
+        cut = (slices(rows, rows["n_groups"].to_numpy(), _SLICE_LINKS) for rows in batches)
+        for batch in chain.from_iterable(cut):
             pair = pc.index_in(batch["links"].flatten(), known).to_numpy()
-            bounds = offsets_of(batch["links"].value_lengths().to_numpy())
+            bounds = offsets_of(batch["n_groups"].to_numpy())
             measured = batch.drop_columns("links")
             for name, values in (("n_best", is_best), ("count_sum", counts)):
                 sums = np.diff(offsets_of(np.asarray(values)[pair])[bounds])

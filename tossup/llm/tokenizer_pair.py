@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +16,7 @@ LINK_BITS = 32
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
 _TEXTS_PER_CALL = 1024
+_PAGE_WORDS = 30_000
 # The bytes that start a character which is surely not white space.
 _STARTS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _PROBE = [
@@ -41,7 +40,7 @@ class TokenizerPair:
         self._b = SentencePieceProcessor(model_proto=model_b)
         self._spellings = _byte_level_spellings(self._a), _piece_spellings(self._b)
         self._cached_words = cached_words
-        self._forget()
+        self._pages: list[tuple[pa.Array, pa.RecordBatch]] = []
         probe = _with_space(pa.array(_PROBE))
         self.goes_by_word = cached_words > 0 and self._by_word(probe).equals(self._whole(probe))
 
@@ -62,15 +61,11 @@ class TokenizerPair:
         )
 
     def _whole(self, spaced: pa.Array) -> pa.RecordBatch:
-        texts = spaced.to_numpy(zero_copy_only=False).tolist()
-        encodings = chain.from_iterable(
-            self._a.encode_batch_fast(texts[i : i + _TEXTS_PER_CALL], add_special_tokens=False)
-            for i in range(0, len(texts), _TEXTS_PER_CALL)
-        )
-        a_ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        b_ids = pa.array(self._b.encode([text[1:] for text in texts], num_threads=1), a_ids.type)
+        starts = range(0, len(spaced), _TEXTS_PER_CALL)
+        encoded = [self._encoded(spaced.slice(start, _TEXTS_PER_CALL)) for start in starts]
+        a_ids, b_ids = map(pa.concat_arrays, zip(*encoded, strict=True))
 
-        is_exact = np.ones(len(texts), bool)
+        is_exact = np.ones(len(spaced), bool)
         for ids, spellings in zip((a_ids, b_ids), self._spellings, strict=True):
             spelled = _joined(spellings.take(ids.flatten()), ids.offsets, b"")
             is_exact &= np.asarray(pc.equal(spelled, spaced.cast(pa.binary())))
@@ -81,6 +76,12 @@ class TokenizerPair:
             {"is_exact": is_exact, "a_ids": a_ids, "b_ids": b_ids, "links": links, "groups": groups}
         )
 
+    def _encoded(self, spaced: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+        texts = spaced.to_numpy(zero_copy_only=False).tolist()
+        of_a = [each.ids for each in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+        of_b = self._b.encode([text[1:] for text in texts], num_threads=1)
+        return pa.array(of_a, pa.list_(pa.int32())), pa.array(of_b, pa.list_(pa.int32()))
+
     def _grouped(self, a_ids: pa.ListArray, b_ids: pa.ListArray) -> tuple[pa.Array, pa.Array]:
         """Both lists spell the same bytes, so all texts can be matched as one long one."""
         a, b = a_ids.flatten(), b_ids.flatten()
@@ -101,8 +102,7 @@ class TokenizerPair:
     def _by_word(self, spaced: pa.Array) -> pa.RecordBatch:
         words, per_text = _cut_before_words(spaced)
         distinct = words.dictionary_encode()
-        entries = self._entries(distinct.dictionary)
-        found = self._memory.take(entries).take(distinct.indices)
+        found = self._recalled(distinct.dictionary).take(distinct.indices)
         is_exact = np.logical_and.reduceat(np.asarray(found["is_exact"]), per_text[:-1])
         lists = {
             name: pa.ListArray.from_arrays(found[name].offsets.take(per_text), found[name].values)
@@ -111,22 +111,31 @@ class TokenizerPair:
         groups = _joined(found["groups"], per_text, ";")
         return pa.record_batch({"is_exact": is_exact, **lists, "groups": groups})
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words in the memory, after adding those that it lacks."""
-        if len(self._words) > self._cached_words:
-            self._forget()
-        asked = pc.index_in(self._words, words)
-        entries = np.full(len(words), -1)
-        entries[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._memory = pa.concat_batches([self._memory, self._whole(words.take(new))])
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        return entries
-
-    def _forget(self) -> None:
-        self._words = pa.array([" a"])
-        self._memory = self._whole(self._words)
+    def _recalled(self, words: pa.Array) -> pa.RecordBatch:
+        """The alignments of distinct words. Those that are new become a page of the memory."""
+        # The oldest pages have the commonest words, so a full memory gives up its newest.
+        if sum(len(known) for known, _ in self._pages) > self._cached_words:
+            del self._pages[len(self._pages) // 2 :]
+        places, found = [np.empty(0, np.int32)], []
+        remembered = pa.chunked_array([known for known, _ in self._pages], words.type)
+        asked = pc.index_in(remembered, words)
+        for known, aligned in self._pages:
+            of_page, asked = asked[: len(known)].combine_chunks(), asked[len(known) :]
+            places.append(of_page.drop_null().to_numpy())
+            found.append(aligned.filter(of_page.is_valid()))
+
+        new = np.delete(np.arange(len(words)), np.concatenate(places))
+        if len(new):
+            self._remember(words.take(new))
+            found.append(self._pages[-1][1][-len(new) :])
+        return pa.concat_batches(found).take(np.argsort(np.concatenate([*places, new])))
+
+    def _remember(self, words: pa.Array) -> None:
+        aligned = self._whole(words)
+        if self._pages and len(self._pages[-1][0]) < _PAGE_WORDS:
+            known, earlier = self._pages.pop()
+            words, aligned = pa.concat_arrays([known, words]), pa.concat_batches([earlier, aligned])
+        self._pages.append((words, aligned))
 
 
 def _with_space(texts: pa.Array) -> pa.Array:
