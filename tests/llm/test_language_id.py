@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, rows_of, sample_dir
 from tossup.llm import jobs
 from tossup.llm.language_id import fit_languages, identify_languages
 from tossup.llm.word_crf import Training, forward_backward
-from tossup.llm.word_features import words_of
+from tossup.llm.word_features import unicode_alphabet, words_of
 
 LABELLED = "text string, lang string"
 SYLLABLES = {
@@ -57,7 +57,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
 
 
 def test_words_are_runs_of_letters_and_marks_in_any_case():
-    words = words_of(["Été, 1été", "", "\u0301 2", "😀 हिन्दी x"])
+    words = words_of(["Été, 1été", "", "\u0301 2", "😀 हिन्दी x"], unicode_alphabet())
     assert words.offsets.tolist() == [0, 2, 2, 2, 4]
     assert words.entries.tolist() == [0, 0, 1, 2]
     assert words.starts.tolist() == [0, 6, 2, 9]

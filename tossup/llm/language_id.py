@@ -101,7 +101,7 @@ def _least_draws_per_language(draws: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _verdicts(model: WordCrf, texts: list[str]) -> dict[str, pa.Array]:
-    words = words_of(texts)
+    words = words_of(texts, model.alphabet)
     names = pa.array([UNDETERMINED, *model.languages])
     # No word is undetermined, so that first column wins only in a text without words.
     chances = np.pad(model.label(words), ((0, 0), (1, 0)))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tossup.llm.batches import offsets_of, ranges
-from tossup.llm.word_features import Vocabulary, Words, words_of
+from tossup.llm.word_features import Alphabet, Vocabulary, Words, unicode_alphabet, words_of
 
 
 class Posterior(NamedTuple):
@@ -83,6 +83,7 @@ DEFAULT_TRAINING = Training()
 class WordCrf:
     """A fitted field. ``weights`` has a line per language: hashed spellings, then the lexicons."""
 
+    alphabet: Alphabet
     languages: tuple[str, ...]
     lexicons: tuple[np.ndarray, ...]
     weights: np.ndarray
@@ -116,12 +117,14 @@ def train(
     No text needs to switch language, as the training sequences are spliced from several. Languages
     are drawn equally often, and one whose texts have no words is not learned.
     """
-    words = words_of(texts)
+    alphabet = unicode_alphabet()
+    words = words_of(texts, alphabet)
     sizes = np.diff(words.offsets)
     languages = tuple(sorted({label for label, size in zip(labels, sizes, strict=True) if size}))
     number_of = {language: number for number, language in enumerate(languages)}
     truth = np.repeat(np.array([number_of.get(label, 0) for label in labels], np.int64), sizes)
     model = WordCrf(
+        alphabet,
         languages,
         _lexicons(words, truth, len(languages), plan.lexicon_texts),
         np.zeros((len(languages), (1 << plan.feature_bits) + len(languages)), np.float32),

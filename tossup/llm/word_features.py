@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +20,24 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROLES = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
 
 
+class Alphabet(NamedTuple):
+    """By code point, whether it is a letter or a combining mark, and its lower case."""
+
+    kinds: np.ndarray
+    lower: np.ndarray
+
+
+def unicode_alphabet() -> Alphabet:
+    """The alphabet of this interpreter. A model keeps it, so that all machines read alike."""
+    kind_of = {"L": _LETTER, "M": _MARK}
+    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    kinds = np.fromiter((kind_of.get(category[0], 0) for category in categories), np.uint8)
+    lower = np.arange(len(kinds), dtype=np.uint32)
+    letters = np.flatnonzero(kinds == _LETTER)
+    lower[letters] = [ord(chr(point).lower()[0]) for point in letters.tolist()]
+    return Alphabet(kinds, lower)
+
+
 class Vocabulary(NamedTuple):
     """Words in lower case: their code points in a row, and each word's length and 64-bit hash."""
 
@@ -61,9 +78,9 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def words_of(texts: Sequence[str]) -> Words:
+def words_of(texts: Sequence[str], alphabet: Alphabet) -> Words:
     """A word is a run of letters and combining marks that has at least one letter."""
-    kinds, lower = _character_tables()
+    kinds, lower = alphabet
     points = np.frombuffer(" ".join(texts).encode("utf-32-le"), np.uint32)
     kind = kinds[points]
     edges = np.flatnonzero(np.diff(kind > 0, prepend=False, append=False))
@@ -85,15 +102,3 @@ def words_of(texts: Sequence[str]) -> Words:
     offsets = starts.searchsorted(text_starts)
     within = starts - np.repeat(text_starts[:-1], np.diff(offsets))
     return Words(Vocabulary(letters, lengths, hashes).take(examples), entries, within, offsets)
-
-
-@cache
-def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """By code point, whether it is a letter or a mark, and its lower case."""
-    kind_of = {"L": _LETTER, "M": _MARK}
-    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-    kinds = np.fromiter((kind_of.get(category[0], 0) for category in categories), np.uint8)
-    lower = np.arange(len(kinds), dtype=np.uint32)
-    letters = np.flatnonzero(kinds == _LETTER)
-    lower[letters] = [ord(chr(point).lower()[0]) for point in letters.tolist()]
-    return kinds, lower
