@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
-from tests.llm.corpus import odd_rows, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, odd_rows, plan_of, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
-from tossup.llm.forest import fit_forest
+from tossup.llm import jobs
+from tossup.llm.forest import Forest, fit_forest
 from tossup.llm.secret_scan import DICTIONARY, find_candidates, fit_secret_filter, judge_candidates
 
 FILES = "doc_id long, text string, path string"
@@ -73,6 +77,42 @@ def test_the_compiled_forest_gives_the_shares_in_its_leaves(table):
     assert_same_rows(found, [(0.0, 0.0), (1.0, 1.0), (2.0, 0.0)])
 
 
+def test_the_compiled_forest_gives_the_probabilities_of_the_fitted_one(table):
+    rng = random.Random(3)
+    points = [(rng.random(), rng.gauss(0, 1e-6)) for _ in range(300)]
+    rows = [(x, y, int(rng.random() < x * (y > 0))) for x, y in points]
+    examples = table("x double, y double, label int", rows).coalesce(1)
+    forest = fit_forest(examples, ["x", "y"], n_trees=5, depth=4, seed=1)
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(examples)
+    learner = RandomForestClassifier(numTrees=5, maxDepth=4, minInstancesPerNode=2, seed=1)
+    fitted, compiled = learner.fit(vectors), vectors.select(forest.probability(), "features")
+    both = [(own, fitted.predictProbability(point)[1]) for own, point in compiled.head(100)]
+    assert len(set(both)) > 10 and all(own == pytest.approx(other) for own, other in both)
+
+
+def test_the_job_finds_assignments_in_forms_it_was_not_taught(spark, table, findings, tmp_path):
+    forms = ['password  =  "{}"', "password\t= {}", 'password := "{}"', "'password' => '{}'"]
+    forms += ['config["token"] = "{}"', '"secret"   :   "{}"', "pwd <- '{}'"]
+    rng = random.Random(4)
+    values = ["".join(rng.choices(string.ascii_letters + string.digits, k=18)) for _ in forms]
+    rows = [(i, f"{prose(9, i)} {forms[i].format(value)}", None) for i, value in enumerate(values)]
+    table(DOCUMENTS, rows + odd_rows(100)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secret_scan(spark, str(tmp_path), findings)
+    expected = [
+        (i, "assignment", text.index(value), 18, hashlib.sha256(value.encode()).hexdigest(), True)
+        for (i, text, _), value in zip(rows, values, strict=True)
+    ]
+    assert_same_rows(found.drop("score"), expected)
+
+
+def test_further_columns_pass_through_the_verdict(table):
+    candidates = find_candidates(table(FILES, [(1, "token=made-up", None)]))
+    more = candidates.selectExpr("*", "'mine' AS digits", "'old' AS score", "1 AS `a.b`")
+    judged = judge_candidates(more, Forest(["if(digits <= 0, 0.25D, 1D)"]))
+    assert judged.columns == [*candidates.columns, "digits", "a.b", "score", "is_secret"]
+    assert [row[-4:] for row in rows_of(judged)] == [("mine", 1, 0.25, False)]
+
+
 @pytest.mark.parametrize("condition, verdict", [("false", True), ("label = 0", False)])
 def test_findings_without_both_labels_give_a_constant_verdict(table, findings, condition, verdict):
     forest = fit_secret_filter(findings.where(condition))

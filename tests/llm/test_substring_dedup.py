@@ -7,11 +7,11 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of, sample_dir
 from tossup.llm import jobs
 from tossup.llm.prefix_doubling import repeated_prefixes
-from tossup.llm.substring_dedup import remove_repeats
+from tossup.llm.substring_dedup import remove_repeats, shared_passages
 
 
 def plain_removal(rows: list[tuple], length: int) -> list[tuple]:
@@ -29,6 +29,20 @@ def plain_removal(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def plain_passages(rows: list[tuple], length: int) -> list[list[dict]]:
+    texts = [tuple(words_of(row[1])) for row in rows]
+    windows = [[text[i : i + length] for i in range(len(text) - length + 1)] for text in texts]
+    holders = Counter(window for own in windows for window in set(own))
+    found = []
+    for text, own in zip(texts, windows, strict=True):
+        shared = bytearray(len(text))
+        for i, window in enumerate(own):
+            if holders[window] > 1:
+                shared[i : i + length] = b"\x01" * length
+        found.append([{"start": r.start(), "end": r.end()} for r in re.finditer(b"\x01+", shared)])
+    return found
+
+
 def test_repeats_around_the_threshold_equal_brute_force(table):
     rng = random.Random(1)
     source = prose(30_000, 9004)
@@ -44,7 +58,7 @@ def test_repeats_around_the_threshold_equal_brute_force(table):
     texts += [source[5000:5250], source[5250:5500], prose(90, 7) + " again " + prose(90, 7)]
     rows = [*((i, text, "s") for i, text in enumerate(texts)), *odd_rows()]
     docs = with_clashing_columns(table(DOCUMENTS, rows)).repartition(3)
-    assert_same_rows(remove_repeats(docs), plain_removal(rows, 400))
+    assert_same_rows(remove_repeats(docs).drop("key"), plain_removal(rows, 400))
 
 
 @pytest.mark.parametrize("length", [1, 13, 21])
@@ -53,7 +67,25 @@ def test_short_thresholds_on_two_letters_equal_brute_force(table, length):
     size = 2 ** (length // 3 + 2)
     rows = [(i, "".join(rng.choices("ab", k=rng.randrange(size))), "s") for i in range(30)]
     rows.append((30, "c", "s"))
-    assert_same_rows(remove_repeats(table(DOCUMENTS, rows), length), plain_removal(rows, length))
+    found = remove_repeats(table(DOCUMENTS, rows), length)
+    assert_same_rows(found.drop("key"), plain_removal(rows, length))
+
+
+def test_passages_in_several_documents_equal_brute_force(table):
+    rng = random.Random(2)
+    source, own = words_of(prose(3000, 1)), prose(70, 2)
+    texts = [f"{own} {own} {own}", f"{prose(60, 3)} {prose(60, 3)} x", prose(55, 3)]
+    texts += ["no " * 60, "yes " * 200, "yes\n" * 51, " ".join(words_of(prose(30_000, 9004))[-51:])]
+    for i in range(150):
+        start, size = rng.randrange(1500), rng.choice([50, 51, 52, rng.randint(30, 150)])
+        passage = rng.choice([" ", "\n", " \t"]).join(source[start : start + size])
+        texts.append(" ".join([prose(rng.choice([0, 3, 40]), 100 + i), *[passage] * (1 + i % 3)]))
+    texts += [" ".join(rng.choices("ab", [15, 1], k=300)) for _ in range(10)]
+    rows = [*((i, text, "s") for i, text in enumerate(texts)), *odd_rows()]
+    found = shared_passages(with_clashing_columns(table(DOCUMENTS, rows)).repartition(3))
+    distinct = dict(zip(rows, plain_passages(rows, 51), strict=True))
+    expected = [(row[0], spans) for row, spans in distinct.items() if spans]
+    assert_same_rows(found.select("key.doc_id", "spans"), expected)
 
 
 def test_ranks_name_equal_prefixes_and_never_cross_sequences(table):
@@ -68,15 +100,24 @@ def test_ranks_name_equal_prefixes_and_never_cross_sequences(table):
     assert_same_rows(ranks.select("level", "position", "rank"), expected)
 
 
+def test_ranks_across_sequences_leave_once_only_one_holds_them(table):
+    rows = [(0, i, symbol) for i, symbol in enumerate("banana")] + [(6, 6, "n"), (6, 7, "a")]
+    symbols = table("sequence long, position long, symbol string", rows)
+    ranks = repeated_prefixes(symbols, 7, across=True).where("level > 0")
+    assert_same_rows(ranks.select("level", "position", "rank"), [(1, 2, 2), (1, 4, 2), (1, 6, 2)])
+
+
 def test_no_documents_give_no_rows(table):
     assert remove_repeats(table(DOCUMENTS, [])).count() == 0
+    assert shared_passages(table(DOCUMENTS, [])).count() == 0
 
 
 def test_the_job_equals_brute_force(spark):
     data_dir = sample_dir("sf0.001")
     rows = rows_of(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    shared = [sum(s["end"] - s["start"] for s in spans) for spans in plain_passages(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in plain_removal(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for (doc_id, size, spans, kept), words in zip(plain_removal(rows, 400), shared, strict=True)
     ]
     assert_same_rows(jobs.substring_dedup(spark, data_dir), expected)

@@ -15,7 +15,8 @@ from tossup.llm.mixing import cyclic_weights, plan_mix
 from tossup.llm.packing import pack
 from tossup.llm.quality_classifier import fit_quality, score_quality
 from tossup.llm.quality_rules import BASE_RULES, apply_rules
-from tossup.llm.substring_dedup import remove_repeats
+from tossup.llm.secret_scan import find_candidates, fit_secret_filter, judge_candidates
+from tossup.llm.substring_dedup import remove_repeats, shared_passages
 from tossup.llm.surrogates import replace_entities
 from tossup.llm.token_alignment import align_tokens
 from tossup.llm.tokens import token_pieces
@@ -57,15 +58,41 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(score_toxicity(docs, lexicon), is_held_out)
 
 
+def secret_scan(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Every possible credential, with the verdict of a forest fitted to ``labelled`` findings.
+
+    A document's source stands in for its path. Values appear only as a fingerprint.
+    """
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "source AS path", "text")
+    return judge_candidates(find_candidates(docs), fit_secret_filter(labelled)).select(
+        "doc_id",
+        "rule",
+        "start",
+        F.length("value").cast("long").alias("length"),
+        F.sha2("value", 256).alias("value_sha256"),
+        "score",
+        "is_secret",
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that the corpus repeats."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_length=400).select(
+    """What is left of each document without the strings of 400 bytes that the corpus repeats.
+
+    A passage of short words can be copied and still stay below that length. So ``n_shared_words``
+    also counts the words in passages of over 50 that stand in another document too.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    n_shared = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
+    shared = shared_passages(docs, min_words=51).select("key", n_shared.alias("n_shared_words"))
+    left = remove_repeats(docs, min_length=400).select(
+        "key",
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return left.join(shared, "key", "left").drop("key").fillna(0, "n_shared_words")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +108,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with its personal data replaced, and how much was replaced."""
+    """Each document's text with personal data and credentials replaced, and how many they were."""
     replaced = replace_entities(read_table(spark, data_dir, "documents"), surrogate_key(spark))
     return replaced.select("row.doc_id", "row.text", F.size("replacements").alias("n_replaced"))
 

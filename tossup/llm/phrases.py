@@ -1,18 +1,24 @@
 """Cutting a text into phrases at places that its content alone decides.
 
-An anchor is a short stretch of bytes whose middle hashes lower than everything else in it, so equal
-strings have their anchors at the same places, wherever they stand. A phrase reaches from the start
-of one anchor to the end of the next, or to an end of the text.
+A text is a row of symbols, which are its bytes or its words. An anchor is a short stretch whose
+middle hashes lower than everything else in it, so equal strings have their anchors at the same
+places, wherever they stand. A phrase reaches from the start of one anchor to the end of the next,
+or to an end of the text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+from xxhash import xxh3_64_intdigest
+
+from tossup.llm.batches import split_words
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BYTES_AT_ONCE = 1 << 16
+_SYMBOLS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -20,6 +26,7 @@ class Phrasing:
     """How to cut texts so that a window of ``window`` bytes holds about six whole phrases."""
 
     window: int
+    symbol_bytes = 1
 
     @property
     def radius(self) -> int:
@@ -28,8 +35,8 @@ class Phrasing:
 
     @property
     def anchor_length(self) -> int:
-        """The bytes that decide whether there is an anchor."""
-        return 2 * self.radius + self._hashed_bytes
+        """The symbols that decide whether there is an anchor."""
+        return 2 * self.radius + self._hashed_symbols
 
     @property
     def most_phrases(self) -> int:
@@ -37,21 +44,31 @@ class Phrasing:
         return (self.window - self.anchor_length) // (self.radius + 1)
 
     @property
-    def _hashed_bytes(self) -> int:
+    def _hashed_symbols(self) -> int:
         return min(8, max(1, self.window // 4))
 
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        """Each text's symbols, of ``symbol_bytes`` each. All places and lengths count symbols."""
+        return texts.to_pylist()
+
     def anchors(self, text: bytes) -> np.ndarray:
         """Where the anchors start."""
-        reach = _BYTES_AT_ONCE + self.anchor_length - 1
-        starts = range(0, len(text) - self.anchor_length + 1, _BYTES_AT_ONCE)
-        found = [start + self._anchors_in(text[start : start + reach]) for start in starts]
+        width, reach = self.symbol_bytes, _SYMBOLS_AT_ONCE + self.anchor_length - 1
+        starts = range(0, len(text) // width - self.anchor_length + 1, _SYMBOLS_AT_ONCE)
+        found = [at + self._anchors_in(text[at * width : (at + reach) * width]) for at in starts]
         return np.concatenate([np.empty(0, np.int64), *found])
 
     def phrases(self, text: bytes, anchors: np.ndarray) -> list[bytes]:
         """The phrases in order; there is one more than there are anchors."""
-        starts, ends = [0, *anchors.tolist()], [*(anchors + self.anchor_length).tolist(), len(text)]
+        starts = [0, *(anchors * self.symbol_bytes).tolist()]
+        ends = [*((anchors + self.anchor_length) * self.symbol_bytes).tolist(), len(text)]
         return [text[start:end] for start, end in zip(starts, ends, strict=True)]
 
+    def is_sparse(self, length: int, anchors: np.ndarray) -> bool:
+        """Whether some window holds no whole phrase, so that no rank can clear it."""
+        fences = np.concatenate([[-1], anchors, [length - self.anchor_length + 1] * 2])
+        return bool((fences[2:] - fences[:-2]).max() > self.window - self.anchor_length + 1)
+
     def stretches(self, length: int, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
         """All windows of a text, in runs that start in the same phrase and end in the same phrase.
 
@@ -66,15 +83,44 @@ class Phrasing:
         return starts, counts, first, last
 
     def _anchors_in(self, text: bytes) -> np.ndarray:
-        radius, n_places = self.radius, len(text) - self.anchor_length + 1
+        radius, n_places = self.radius, len(text) // self.symbol_bytes - self.anchor_length + 1
         if not radius:
             return np.arange(n_places)
-        grams = np.ndarray(len(text) - self._hashed_bytes + 1, "<u8", text + bytes(7), strides=(1,))
-        multiplier = _ODD_MULTIPLIER << np.uint64(64 - 8 * self._hashed_bytes)
-        hashes = (grams * multiplier >> np.uint64(32)).astype(np.uint32)
+        hashes = (self._hashes(text) >> np.uint64(32)).astype(np.uint32)
         lowest, width = hashes, 1
         while width < radius:
             step = min(width, radius - width)
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
         around = np.minimum(lowest[:n_places], lowest[radius + 1 :])
         return np.flatnonzero(hashes[radius:-radius] < around)
+
+    def _hashes(self, text: bytes) -> np.ndarray:
+        n_grams = len(text) - self._hashed_symbols + 1
+        grams = np.ndarray(n_grams, "<u8", text + bytes(7), strides=(1,))
+        return grams * (_ODD_MULTIPLIER << np.uint64(64 - 8 * self._hashed_symbols))
+
+
+class WordPhrasing(Phrasing):
+    """The same for windows of ``window`` words, each of which is known by a 64-bit hash."""
+
+    symbol_bytes = 8
+
+    @property
+    def radius(self) -> int:
+        """Phrases are longer than with bytes, as their edges have fewer windows to compare."""
+        return self.window // 10
+
+    @property
+    def _hashed_symbols(self) -> int:
+        return min(2, self.window)
+
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        """The hashes of each text's words, which are separated by ASCII white space."""
+        words, codes, offsets = split_words(texts.cast(pa.binary()).view(pa.string()))
+        spelled = words.view(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spelled), "<u8", len(spelled))[codes]
+        return [hashes[start:end].tobytes() for start, end in pairwise(offsets.tolist())]
+
+    def _hashes(self, text: bytes) -> np.ndarray:
+        words = np.frombuffer(text, "<u8")
+        return words[:-1] * _ODD_MULTIPLIER + words[1:]

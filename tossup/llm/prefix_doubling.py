@@ -14,7 +14,7 @@ from tossup.operators.joins import summary_for_join
 from tossup.sources.scratch import materialize_with
 
 
-def repeated_prefixes(symbols: DataFrame, threshold: int) -> DataFrame:
+def repeated_prefixes(symbols: DataFrame, threshold: int, across: bool = False) -> DataFrame:
     """Rank each suffix by its first 1, 2, 4, ... symbols, until unique or past ``threshold``.
 
     ``symbols`` has a ``sequence``, a ``symbol`` and a ``position`` that is unique in the table and
@@ -22,11 +22,14 @@ def repeated_prefixes(symbols: DataFrame, threshold: int) -> DataFrame:
     ``rank`` for every suffix whose first ``2 ** level`` symbols also stand somewhere else. Suffixes
     have the same rank exactly if those symbols are the same. It is the least position among them,
     which unlike a place in the sorted order needs no sum across partitions.
+
+    With ``across``, somewhere else means in another sequence. A rank then also tracks the first and
+    last sequence that hold it, and its suffixes leave as soon as those are the same.
     """
-    ranks, n_repeated = _ranked(symbols, ["symbol"])
+    ranks, n_repeated = _ranked(symbols, ["symbol"], across)
     levels, level = ranks.withColumn("level", F.lit(0)), 0
     while n_repeated and 2 ** (level + 1) <= threshold:
-        ranks, n_repeated = _ranked(_paired(ranks, 2**level), ["own", "ahead"])
+        ranks, n_repeated = _ranked(_paired(ranks, 2**level), ["own", "ahead"], across)
         level += 1
         levels = levels.union(ranks.withColumn("level", F.lit(level)))
     return levels
@@ -48,11 +51,11 @@ def _paired(ranks: DataFrame, offset: int) -> DataFrame:
     return paired.where(F.col("reached") == F.col("position") + offset)
 
 
-def _ranked(suffixes: DataFrame, prefix: list[str]) -> tuple[DataFrame, int]:
+def _ranked(suffixes: DataFrame, prefix: list[str], across: bool) -> tuple[DataFrame, int]:
     """The suffixes whose prefix is not unique, with their new rank, and how many they are."""
-    groups = summary_for_join(
-        suffixes, prefix, F.min("position").alias("rank"), F.count("*").alias("size")
-    )
-    ranked = suffixes.join(groups.where("size > 1"), prefix).select("sequence", "position", "rank")
+    repeats = F.min("sequence") < F.max("sequence") if across else F.count("*") > 1
+    rank = F.min("position").alias("rank")
+    groups = summary_for_join(suffixes, prefix, rank, repeats.alias("repeats"))
+    ranked = suffixes.join(groups.where("repeats"), prefix).select("sequence", "position", "rank")
     ranks, seen = materialize_with(ranked, F.count("*").alias("rows"))
     return ranks, seen["rows"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tossup.llm import credentials
 from tossup.llm.examples import least_draws
 from tossup.llm.expressions import (
     count_characters,
@@ -20,6 +21,7 @@ from tossup.llm.expressions import (
     let,
     matches,
     text_or_empty,
+    whole_row,
 )
 from tossup.llm.forest import Forest, fit_forest
 from tossup.sources.scratch import materialize_with
@@ -46,22 +48,15 @@ CALMING_WORDS = """
 ALARMING_PATHS = "conf credential deploy env prod secret settings".split()
 CALMING_PATHS = "doc example fixture lock mock readme sample test vendor".split()
 
-_NAMES = "password|passwd|pwd|secret|token|key|credentials?"
 # Each rule is what leads up to a value, and the value. Where two match, the earlier one counts.
 _RULES = {
-    "private_key": (
-        r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+", r"[A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=]"
-    ),
-    "provider_key": (
-        "",
-        r"(?:AKIA|ASIA)[A-Z0-9]{16}\b"
-        r"|(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza)"
-        r"[\w-]{16,}|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}",
-    ),
-    "url_password": (r"[a-z]{2,12}://[^\s:/@]{1,64}:", r"[^\s/@]{4,256}(?=@)"),
+    "private_key": (credentials.BEFORE_PRIVATE_KEY, credentials.PRIVATE_KEY),
+    "provider_key": ("", credentials.PROVIDER_KEY),
+    "url_password": (credentials.BEFORE_URL_PASSWORD, credentials.URL_PASSWORD),
     "assignment": (
-        rf"(?=[A-Za-z0-9]{{1,64}}+[\"']? ?[:=])[A-Za-z0-9]*(?i:{_NAMES})[\"']? ?[:=] ?[\"']?",
-        r"[^\s\"',;]{6,}",
+        rf"(?=[A-Za-z0-9]{{1,64}}+{credentials.ASSIGNS})"
+        rf"[A-Za-z0-9]*(?i:{credentials.SENSITIVE_NAMES}){credentials.ASSIGNS}[\"']?",
+        credentials.ASSIGNED_VALUE,
     ),
     "long_token": ("", r"(?=[A-Za-z+/_-]{0,64}+\d)[\w+/-]{20,}={0,2}"),
 }
@@ -74,7 +69,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     The columns are ``doc_id``, ``path``, ``rule``, ``start`` (code points before it), ``value``,
     and the text just ``before`` and ``after`` it, up to the neighboring candidates. Texts are
     searched whole, and null or empty ones give no row. Repeated rows give their candidates twice,
-    and a null id or path stays null.
+    a null id or path stays null, and an empty table gives no rows.
     """
     text, found = text_or_empty(), F.col("found")
     cut = F.struct(F.col("matches"), F.split(text, _CANDIDATE, -1).alias("gaps"))
@@ -148,11 +143,15 @@ def fit_secret_filter(
 
 
 def judge_candidates(candidates: DataFrame, forest: Forest, threshold: float = 0.5) -> DataFrame:
-    """The rows of `find_candidates` with the forest's ``score`` and the verdict ``is_secret``."""
-    scored = candidates.withColumns(_features()).withColumn("score", forest.probability())
-    return scored.select(
-        *candidates.columns, "score", (F.col("score") >= threshold).alias("is_secret")
-    )
+    """The rows of `find_candidates` with the forest's ``score`` and the verdict ``is_secret``.
+
+    Further columns pass through unchanged, but for those of these two names, which are replaced. A
+    null counts as empty text, repeated rows stay repeated, and an empty table gives no rows.
+    """
+    given = candidates.drop("score", "is_secret")
+    features = [feature.alias(name) for name, feature in _features().items()]
+    scored = given.select(whole_row(given), *features).withColumn("score", forest.probability())
+    return scored.select("row.*", "score", (F.col("score") >= threshold).alias("is_secret"))
 
 
 def _features() -> dict[str, Column]:

@@ -11,7 +11,10 @@ Ranking a suffix at every byte would shuffle dozens of times the corpus in each
 
 So the result is that of a full suffix array. Phrases and edge windows are compared by 128-bit
 fingerprints. Every count is a partial aggregate, so a passage or a text that makes up much of the
-corpus never meets in one task.
+corpus never meets in one task, and only texts that hold a repeat or its edge are shuffled.
+
+The same steps, on words and with ranks that know which texts hold them, find the passages that
+documents share with each other.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from xxhash import xxh3_128_digest
 
 from tossup.llm.batches import ranges, text_slices
 from tossup.llm.expressions import ROW_KEY, let, row_key, text_or_empty
-from tossup.llm.phrases import Phrasing
+from tossup.llm.phrases import Phrasing, WordPhrasing
 from tossup.llm.prefix_doubling import repeated_prefixes
+from tossup.operators.bloom import might_match
+from tossup.operators.columns import with_costly_column
 from tossup.operators.joins import summary_for_join
 from tossup.sources.scratch import materialize, materialized_briefly, shuffles_released
 
@@ -41,7 +46,7 @@ _UNIQUE = -1
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and what is ``kept``.
+    """Per row: its `row_key`, ``doc_id``, ``n_bytes``, the removed ``spans`` and what is ``kept``.
 
     Texts are UTF-8 bytes. A byte is removed if it lies in a string of ``min_length`` bytes that
     also starts anywhere else, in the same text or another, overlapping or not; no occurrence is
@@ -50,45 +55,73 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
 
     A null text is empty, and one shorter than ``min_length`` stays whole. Long texts are searched
     to their end. Every row is a text of its own, so repeated rows remove each other. Ids may be
-    null or repeated, and further columns are ignored.
+    null or repeated, further columns are ignored, and an empty table gives no rows.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be at least 1")
-    phrasing = Phrasing(min_length)
-    texts = docs.select(row_key(), text_or_empty().cast("binary").alias("text"))
-    with shuffles_released(docs.sparkSession):
+    texts = _keyed_texts(docs)
+    spans = _repeated_spans(texts, Phrasing(min_length), across=False)
+    is_hit = might_match(spans.select("key"))
+    hit = texts.where(is_hit).join(spans, "key", "left")
+    return _cut_out(hit.unionByName(texts.where(~is_hit), allowMissingColumns=True))
+
+
+def shared_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
+    """The `row_key` of each text that shares ``min_words`` words in a row with another document.
+
+    ``spans`` are the maximal runs of words in such passages, as ``start`` and exclusive ``end``.
+    Words are separated by ASCII white space of any kind and length, so a passage is found however
+    its lines are broken. What a text repeats only within itself does not count.
+
+    Null and empty texts share nothing, and long ones are searched to their end. Repeated rows share
+    everything with each other, under one key. Further columns are ignored, and an empty table gives
+    no rows.
+    """
+    return _repeated_spans(_keyed_texts(docs), WordPhrasing(min_words), across=True)
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    keyed = with_costly_column(docs.select("doc_id", "text"), "key", row_key())
+    return keyed.select("key", text_or_empty().cast("binary").alias("text"))
+
+
+def _repeated_spans(texts: DataFrame, phrasing: Phrasing, across: bool) -> DataFrame:
+    """Per key, the spans under windows that stand elsewhere: with ``across``, in another row."""
+    if phrasing.window < 1:
+        raise ValueError("a repeat must be at least one symbol long")
+    with shuffles_released(texts.sparkSession):
         with materialized_briefly(_phrased(texts, phrasing)) as phrased:
             symbols = phrased.select("sequence", F.posexplode("phrases").alias("place", "symbol"))
             symbols = symbols.selectExpr("sequence", "sequence + place AS position", "symbol")
-            ranks = repeated_prefixes(symbols, phrasing.most_phrases)
-            suspects = materialize(_suspects(phrased, ranks, phrasing))
+            ranks = repeated_prefixes(symbols, phrasing.most_phrases, across)
+            suspects = materialize(_suspects(phrased, ranks, phrasing, across))
         with materialized_briefly(_settings(suspects)) as settings:
             edges = materialize(_edges(settings).join(suspects["sequence", "key"], "sequence"))
-        cleared = _unique_windows(texts, edges, min_length)
-        spans = materialize(_spans(suspects.join(cleared, "sequence", "left"), min_length))
-    return _cut_out(texts.join(spans, "key", "left"))
+        windows = _edge_windows(texts, edges, phrasing)
+        unique = _in_one_text(materialize(windows)) if across else _seen_once(windows)
+        cleared = unique.groupBy("sequence").agg(F.collect_list("start").alias("cleared"))
+        return materialize(_spans(suspects.join(cleared, "sequence", "left"), phrasing.window))
 
 
 def _phrased(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Each text's key, anchors and phrases. ``sequence`` is the position of its first phrase."""
+    """Each text's key, size, anchors and phrases. ``sequence`` is its first phrase's position."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = TaskContext.get().partitionId() * _POSITIONS_PER_TASK
         for batch in text_slices(batches, _SLICE_BYTES):
-            found = {"key": batch["key"], "sequence": [], "anchors": [], "phrases": []}
-            for text in batch["text"].to_pylist():
-                anchors = phrasing.anchors(text)
-                found["sequence"].append(position)
-                found["anchors"].append(anchors)
-                found["phrases"].append([*map(xxh3_128_digest, phrasing.phrases(text, anchors))])
-                position += len(anchors) + 1
-            yield pa.record_batch(found)
+            rows = []
+            for text in phrasing.encode(batch["text"]):
+                size, anchors = len(text) // phrasing.symbol_bytes, phrasing.anchors(text)
+                phrases = [*map(xxh3_128_digest, phrasing.phrases(text, anchors))]
+                rows.append((position, size, phrasing.is_sparse(size, anchors), anchors, phrases))
+                position += len(phrases)
+            names = ["key", "sequence", "size", "is_sparse", "anchors", "phrases"]
+            yield pa.record_batch([batch["key"], *zip(*rows, strict=True)], names)
 
-    schema = f"{ROW_KEY}, sequence long, anchors array<long>, phrases array<binary>"
-    return texts.mapInArrow(cut, schema)
+    cuts = "size long, is_sparse boolean, anchors array<long>, phrases array<binary>"
+    phrased = texts.mapInArrow(cut, f"{ROW_KEY}, sequence long, {cuts}")
+    return phrased.where(F.col("size") >= phrasing.window)
 
 
-def _suspects(phrased: DataFrame, ranks: DataFrame, phrasing: Phrasing) -> DataFrame:
+def _suspects(phrased: DataFrame, ranks: DataFrame, phrasing: Phrasing, across: bool) -> DataFrame:
     """Per text, the stretches of windows that no unique rank clears, as one array per field."""
     n_levels = phrasing.most_phrases.bit_length() + 1
 
@@ -99,45 +132,45 @@ def _suspects(phrased: DataFrame, ranks: DataFrame, phrasing: Phrasing) -> DataF
                 sequence, size, anchors, level, place, rank = values
                 table = np.full((n_levels, len(anchors) + 2), _UNIQUE)
                 table[level, place] = rank
-                stretches = _named_stretches(sequence, table, *phrasing.stretches(size, anchors))
-                if stretches.size:
-                    found[row] = stretches
+                named = _named_stretches(sequence, table, phrasing.stretches(size, anchors), across)
+                if named.size:
+                    found[row] = named
             if found:
-                owners = batch.select(["key", "sequence"]).take(list(found))
+                owners = batch.select(["key", "sequence", "size"]).take(list(found))
                 columns = [*owners.columns, *zip(*found.values(), strict=True)]
                 yield pa.record_batch(columns, [*owners.column_names, *_STRETCH])
 
     ranked = F.expr("collect_list(struct(level, position - sequence AS place, rank)) AS ranked")
     fields = ", ".join(f"{name} array<long>" for name in _STRETCH)
     return (
-        phrased.where(F.col("key.bytes") >= phrasing.window)
-        .join(ranks.groupBy("sequence").agg(ranked), "sequence", "left")
-        .select(
-            "key", "sequence", "key.bytes", "anchors", "ranked.level", "ranked.place", "ranked.rank"
-        )
-        .mapInArrow(look_up, f"{ROW_KEY}, sequence long, {fields}")
+        phrased.join(ranks.groupBy("sequence").agg(ranked), "sequence", "left")
+        .where("is_sparse OR ranked IS NOT NULL")
+        .select("key", "sequence", "size", "anchors", "ranked.level", "ranked.place", "ranked.rank")
+        .mapInArrow(look_up, f"{ROW_KEY}, sequence long, size long, {fields}")
     )
 
 
 def _named_stretches(
-    sequence: int,
-    ranks: np.ndarray,
-    starts: np.ndarray,
-    counts: np.ndarray,
-    first: np.ndarray,
-    last: np.ndarray,
+    sequence: int, ranks: np.ndarray, stretches: tuple[np.ndarray, ...], across: bool
 ) -> np.ndarray:
     """One row per field of a stretch, from a text's ranks by level and phrase.
 
     Any core is covered by two runs whose length is a power of two, one from each end. Windows
     without a whole phrase, as in periodic text, all share the empty core. A unique phrase beside
-    the core is named by its own position.
+    the core is named by its own position. With ``across``, so are those of a setting that the text
+    has had before, which must not count as a copy from another.
     """
+    starts, counts, first, last = stretches
     n_phrases = last - first - 1
     level = np.log2(np.maximum(n_phrases, 1)).astype(int)
     core = np.where(n_phrases > 0, ranks[level, [first + 1, last - (1 << level)]], 0)
     outer = np.stack([first, last])
-    beside = np.where(ranks[0, outer] == _UNIQUE, sequence + outer, ranks[0, outer])
+    is_unique = ranks[0, outer] == _UNIQUE
+    if across:
+        earliest: dict[tuple, int] = {}
+        settings = enumerate(map(tuple, np.vstack([n_phrases, core, ranks[0, outer]]).T.tolist()))
+        is_unique |= [earliest.setdefault(setting, i) < i for i, setting in settings]
+    beside = np.where(is_unique, sequence + outer, ranks[0, outer])
     return np.vstack([n_phrases, core, beside, starts, counts])[:, (core != _UNIQUE).all(axis=0)]
 
 
@@ -151,44 +184,53 @@ def _settings(suspects: DataFrame) -> DataFrame:
 
 
 def _edges(settings: DataFrame) -> DataFrame:
-    """Per text, the stretches to compare by bytes: all settings of a core that has a lone one."""
+    """Per text, the stretches to compare one by one: all settings of a core that has a lone one."""
     cores = summary_for_join(settings.where("copies = 1"), _CORE, F.count("*"))
     doubtful = settings.join(cores, _CORE, "semi")
     edge = F.struct("start", "count", "copies")
     return doubtful.groupBy("sequence").agg(F.collect_list(edge).alias("edges"))
 
 
-def _unique_windows(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """Per text, the starts of the windows in its edges that stand nowhere else."""
+def _edge_windows(texts: DataFrame, edges: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """The fingerprint of every ``window`` in the edges, with its place and its setting's copies."""
+    length = phrasing.window * phrasing.symbol_bytes
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             start, count, copies = (column.flatten().to_numpy() for column in batch.columns[2:])
             owner = np.repeat(np.arange(len(batch)), batch["start"].value_lengths().to_numpy())
             windows = np.stack([ranges(start, count), *np.repeat([owner, copies], count, axis=1)])
-            whole = batch["text"].to_pylist()
+            whole = phrasing.encode(batch["text"])
             for first in range(0, windows.shape[1], _WINDOWS_PER_BATCH):
                 starts, owners, weights = windows[:, first : first + _WINDOWS_PER_BATCH]
-                places = zip(owners.tolist(), starts.tolist(), strict=True)
+                offsets = starts * phrasing.symbol_bytes
+                places = zip(owners.tolist(), offsets.tolist(), strict=True)
                 digests = [xxh3_128_digest(whole[i][at : at + length]) for i, at in places]
                 columns = [pa.array(digests), batch["sequence"].take(owners), starts, weights]
                 yield pa.record_batch(columns, ["window", "sequence", "start", "copies"])
 
     return (
-        texts.join(edges, "key")
+        texts.where(might_match(edges.select("key")))
+        .join(edges, "key")
         .dropDuplicates(["key", "sequence"])
         .select("sequence", "text", "edges.start", "edges.count", "edges.copies")
         .mapInArrow(fingerprint, "window binary, sequence long, start long, copies long")
-        .groupBy("window")
-        .agg(*map(F.expr, ["min(sequence) sequence", "min(start) start", "sum(copies) copies"]))
-        .where("copies = 1")
-        .groupBy("sequence")
-        .agg(F.collect_list("start").alias("cleared"))
     )
 
 
+def _seen_once(windows: DataFrame) -> DataFrame:
+    tallies = map(F.expr, ["min(sequence) sequence", "min(start) start", "sum(copies) copies"])
+    return windows.groupBy("window").agg(*tallies).where("copies = 1")
+
+
+def _in_one_text(windows: DataFrame) -> DataFrame:
+    is_shared = F.expr("min(sequence) < max(sequence) OR max(copies) > 1 AS is_shared")
+    shared = summary_for_join(windows, ["window"], is_shared).where("is_shared")
+    return windows.join(shared, "window", "anti")
+
+
 def _spans(judged: DataFrame, length: int) -> DataFrame:
-    """Per key, the spans under the suspect windows that were not cleared."""
+    """Per key that has any, the spans under the suspect windows that were not cleared."""
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +239,9 @@ def _spans(judged: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch({"key": batch["key"], "spans": pa.array(spans, span_type)})
 
     return (
-        judged.select("key", "key.bytes", "start", "count", "cleared")
+        judged.select("key", "size", "start", "count", "cleared")
         .mapInArrow(cover, f"{ROW_KEY}, spans array<struct<start: long, end: long>>")
+        .where(F.size("spans") > 0)
         .dropDuplicates(["key"])
     )
 
@@ -213,7 +256,8 @@ def _cut_out(texts: DataFrame) -> DataFrame:
     )
     # As strings, the gaps are joined in one pass; the casts leave the bytes as they are.
     kept = F.concat_ws("", gaps.cast("array<string>")).cast("binary")
-    return texts.select("key.doc_id", size, spans, kept).toDF("doc_id", "n_bytes", "spans", "kept")
+    columns = texts.select("key", "key.doc_id", size, spans, kept)
+    return columns.toDF("key", "doc_id", "n_bytes", "spans", "kept")
 
 
 def _covered(
