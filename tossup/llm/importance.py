@@ -11,60 +11,41 @@ Weights are whole thousandths of a nat, so no result depends on the order of a s
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tossup.functions.names import constant, quoted
-from tossup.llm.expressions import let, matches, text_or_empty
+from tossup.functions.names import quoted
+from tossup.llm.batches import text_slices
+from tossup.llm.expressions import text_or_empty
+from tossup.llm.hashed_ngrams import HashedNgrams
 from tossup.llm.quickselect import kth_key, with_rank
-from tossup.operators.columns import with_costly_column
 from tossup.sources.scratch import materialize_with
 
 UNITS_PER_NAT = 1000
-# Digits, small ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-
-@dataclass(frozen=True)
-class HashedNgrams:
-    """A text's runs of 1 to ``longest`` words, joined by spaces and hashed into ``n_buckets``.
-
-    Only A to Z are lower-cased, so that no Unicode version or locale changes a bucket.
-    """
-
-    n_buckets: int = 10_000
-    longest: int = 2
-
-    def words(self, text: Column) -> Column:
-        """The words of a text, as an array."""
-        return matches(F.translate(text, ascii_uppercase, ascii_lowercase), _WORD)
-
-    def buckets(self, words: Column) -> Column:
-        """The bucket of every run, repeats included. ``words`` must be cheap to look at."""
-        return F.concat(*(self._runs(words, length) for length in range(1, self.longest + 1)))
+DEFAULT_FEATURES = HashedNgrams()
 
-    def counts(self, texts: DataFrame) -> list[int]:
-        """How many runs of all texts fall into each bucket."""
-        words = with_costly_column(texts.select("text"), "words", self.words(text_or_empty()))
-        buckets = words.select(F.explode(self.buckets(F.col("words"))).alias("bucket"))
-        found = dict(buckets.groupBy("bucket").count().collect())
-        return [found.get(bucket, 0) for bucket in range(self.n_buckets)]
+_SLICE_BYTES = 2 << 20
 
-    def _runs(self, words: Column, length: int) -> Column:
-        def bucket(last: Column, start: Column) -> Column:
-            earlier = [words[start + step] for step in range(length - 1)]
-            run = F.concat_ws(" ", *earlier, last) if earlier else last
-            return F.crc32(run) % self.n_buckets
 
-        return F.transform(F.slice(words, length, F.size(words)) if length > 1 else words, bucket)
+def bucket_counts(texts: DataFrame, features: HashedNgrams = DEFAULT_FEATURES) -> list[int]:
+    """How many n-grams of all texts fall into each bucket. Each task sends one row per bucket."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(features.n_buckets, np.int64)
+        for batch in text_slices(batches, _SLICE_BYTES):
+            for _, buckets in features.buckets(batch["text"]):
+                counts += np.bincount(buckets, minlength=features.n_buckets)
+        yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-DEFAULT_FEATURES = HashedNgrams()
+    partial = texts.select(_text_bytes()).mapInArrow(count, "bucket long, count long")
+    found = dict(partial.groupBy("bucket").sum("count").collect())
+    return [found.get(bucket, 0) for bucket in range(features.n_buckets)]
 
 
 def fit_gains(
@@ -74,7 +55,7 @@ def fit_gains(
 
     Every bucket is counted once more than it is seen, so either table may be empty.
     """
-    raw, wanted = features.counts(docs), features.counts(target)
+    raw, wanted = bucket_counts(docs, features), bucket_counts(target, features)
     n_raw, n_wanted = (float(sum(counts) + len(counts)) for counts in (raw, wanted))
     return [
         math.floor(UNITS_PER_NAT * math.log((of_target + 1) * n_raw / ((of_docs + 1) * n_wanted)))
@@ -90,26 +71,24 @@ def weigh(
 ) -> DataFrame:
     """Per row, ``doc_id``, ``n_words``, ``n_features`` and ``weight``, its mean gain rounded down.
 
-    The columns in ``carry`` follow as the struct ``row``. A text without words weighs 0.
+    The columns in ``carry`` come along as the struct ``row``. A text without words weighs 0.
     """
-    table = constant(list(gains), "array<long>")
-
-    def measures(buckets: Column) -> Column:
-        size = F.size(buckets).cast("long")
-        gain = F.aggregate(buckets, F.lit(0).cast("long"), lambda total, each: total + table[each])
-        return F.struct(size.alias("n_features"), gain.alias("gain"))
-
-    row = F.struct(*map(quoted, carry or ["doc_id"])).alias("row")
-    texts = docs.select(F.col("doc_id").cast("long"), "text", row)
-    words = with_costly_column(texts, "words", features.words(text_or_empty()))
-    summed = words.select(
-        "doc_id",
-        F.size("words").alias("n_words"),
-        F.inline(F.array(let(features.buckets(F.col("words")), measures))),
-        "row",
-    )
-    mean = "if(n_features = 0, 0, (gain - pmod(gain, n_features)) DIV n_features) AS weight"
-    return summed.selectExpr("doc_id", "n_words", "n_features", mean, "row")
+    gain_of = np.array(gains, np.int64)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            sizes, total = [], np.zeros(len(batch), np.int64)
+            for owners, buckets in features.buckets(batch["text"]):
+                sizes.append(np.bincount(owners, minlength=len(batch)))
+                np.add.at(total, owners, gain_of[buckets])
+            weighed = batch.drop_columns("text").append_column("n_words", pa.array(sizes[0]))
+            weighed = weighed.append_column("n_features", pa.array(sum(sizes)))
+            yield weighed.append_column("weight", pa.array(total // np.maximum(sum(sizes), 1)))
+
+    row = [F.struct(*map(quoted, carry)).alias("row")] if carry else []
+    texts = docs.select(F.col("doc_id").cast("long"), *row, _text_bytes())
+    measures = StructType.fromDDL("n_words long, n_features long, weight long")
+    return texts.mapInArrow(score, StructType([*texts.drop("text").schema, *measures]))
 
 
 def resample(
@@ -142,13 +121,17 @@ def resample(
     )
     scored, seen = materialize_with(numbered, F.count_if(is_eligible).alias("eligible"))
     scored = scored.withColumn("key", key)
-    unranked = scored.withColumn("rank", F.lit(None).cast("long"))
+    ranked = scored.withColumn("rank", F.lit(None).cast("long"))
 
     if k := math.floor(share * seen["eligible"]):
         last = kth_key(scored.where(is_eligible), seen["eligible"], k, seed=seed)
         is_drawn = is_eligible & (F.col("key") <= last)
-        unranked = unranked.where(~is_drawn).unionByName(with_rank(scored.where(is_drawn)))
-    return unranked.drop("key", "serial")
+        ranked = ranked.where(~is_drawn).unionByName(with_rank(scored.where(is_drawn)))
+    return ranked.drop("key", "serial")
+
+
+def _text_bytes() -> Column:
+    return text_or_empty().cast("binary").alias("text")
 
 
 def _gumbel_noise(seed: int) -> Column:

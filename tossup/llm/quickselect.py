@@ -65,7 +65,14 @@ def with_rank(rows: DataFrame) -> DataFrame:
 def _tally(keys: DataFrame, pivots: Column, n_pivots: int) -> list[int]:
     """How many keys lie below the first pivot, at it, between it and the next, and so on."""
     key = F.col("key")
-    below = F.size(F.filter(pivots, lambda pivot: pivot < key))
-    slot = 2 * below + F.get(pivots, below).eqNullSafe(key).cast("int")
-    found = dict(keys.groupBy(slot).count().collect())
+
+    def bisect(below: Column, step: Column) -> Column:
+        return F.when(F.get(pivots, below + step - 1) < key, below + step).otherwise(below)
+
+    def to_slot(below: Column) -> Column:
+        return 2 * below + F.get(pivots, below).eqNullSafe(key).cast("int")
+
+    steps = constant([1 << bit for bit in range(n_pivots.bit_length())][::-1], "array<int>")
+    slot = F.aggregate(steps, F.lit(0), bisect, to_slot).alias("slot")
+    found = dict(keys.select(slot).groupBy("slot").count().collect())
     return [found.get(place, 0) for place in range(2 * n_pivots + 1)]
