@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, rows_of, run_sql, stated_frame, stat
 from tossup.jobs import learning
 from tossup.jobs.inputs import read_daily
 from tossup.learning import forecasts, linking
-from tossup.sources.scratch import materialize
+from tossup.sources.scratch import materialize, scratch_folder
+from tossup.sources.sinks import read_published
 from tossup.sources.versions import current_path
 from tossup.spec import DEFAULT_SPEC
 
@@ -257,7 +258,7 @@ def test_hidden_codes_are_recovered_from_their_numbers_alone(spark, sample, tmp_
     assert right >= 0.8 * sum(contest in in_market for _, contest in hidden)
 
 
-def test_hidden_codes_are_recovered_among_over_a_thousand_rivals(table):
+def test_hidden_codes_are_recovered_among_over_a_thousand_rivals(spark, table):
     draw = np.random.default_rng(0)
     contests = ["".join(draw.choice(list("bcdfghklmnprstvz"), 12)).title() for _ in range(1400)]
     named = {contest: contest for contest in contests[:200]}
@@ -274,12 +275,17 @@ def test_hidden_codes_are_recovered_among_over_a_thousand_rivals(table):
         for (feed, label, _), path in series.items()
         for day, value in enumerate(path, start=1)
     ]
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    stored_before = set(scratch.glob("*/*.parquet"))
     links = linking.link_labels(
         table("feed string, raw_label string, spelled string", series),
         table("feed string, raw_label string, day date, value double", observations),
     )
     links = dict(rows_of(links.select("raw_label", "contest")))
     assert sum(links[code] == contest for code, contest in hidden.items()) == len(hidden)
+    # Nothing that is stored grows with the 360,000 pairs.
+    stored = set(scratch.glob("*/*.parquet")) - stored_before
+    assert sum(pq.read_metadata(path).num_rows for path in stored) < 1.5 * len(observations)
 
 
 def test_labels_are_linked_by_spelling_and_numbers_together(spark, tmp_path):
@@ -290,6 +296,7 @@ def test_labels_are_linked_by_spelling_and_numbers_together(spark, tmp_path):
         "Corvale CD-2": "Corvale-02",
         "Nebrova CD-1": "NE-01",
         "Wexford State": "Wexford",
+        "Wexford Qz": "QZ",
         "Marlin": "Marlon",
         "Merlon": "Merlin",
         "ZQ7": "Hidden Cove",
@@ -326,3 +333,25 @@ def test_linking_agrees_with_the_repair_rules_and_goes_beyond_them(spark, sample
     ruled = both[both.in_market]
     assert (ruled.contest_x == ruled.contest_y).mean() >= 0.99
     assert both[~both.in_market].contest_y.notna().mean() >= 0.6
+
+
+def test_the_audit_holds_learned_links_against_rules_and_hidden_codes(spark, sample, tmp_path):
+    audit = learning.link_rule_audit(spark, sample, str(tmp_path)).toArrow().to_pandas()
+    audit = stated_frame("label_crosswalk", sample).merge(audit, "outer", indicator="found_in")
+    assert (audit.found_in == "both").all()
+    assert audit.rule_contest.equals(audit.contest.where(audit.in_market, None))
+    assert (audit.verdict == "unchecked").equals(~audit.in_market)
+    checked = audit[audit.in_market]
+    assert (checked.verdict == "agrees").equals(checked.linked_contest == checked.rule_contest)
+
+    repaired = checked[(checked.feed != "model_b") & (checked.raw_label != checked.rule_contest)]
+    agreeing = set(repaired.raw_label[repaired.verdict == "agrees"])
+    assert (repaired.verdict == "agrees").mean() >= 0.95 and {"Washington-Dc", "ME-1"} <= agreeing
+    hidden = checked.verdict[checked.held_out]
+    assert (hidden == "agrees").mean() >= 0.7 and (hidden == "conflicts").mean() <= 0.1
+
+    links = read_published(spark, f"{tmp_path}/link_rule_audit/links").toArrow().to_pandas()
+    assert set(links.merge(audit[audit.held_out], on=["feed", "raw_label"]).spelling) == {"unlike"}
+    counts = audit.groupby(["feed", "held_out", "verdict"]).size()
+    written = read_published(spark, f"{tmp_path}/link_rule_audit/verdicts")
+    assert_same_rows(written, [(*key, count) for key, count in counts.items()])

@@ -33,8 +33,9 @@ from tossup.learning import (
 )
 from tossup.operators.reshape import union_by_name
 from tossup.plans import daily, odds, poll_trends, polls, scoring, venues
+from tossup.plans.labels import label_crosswalk, link_verdicts
 from tossup.sources.archive import read_table, read_tables
-from tossup.sources.scratch import materialize_with, output_folder
+from tossup.sources.scratch import materialize, materialize_with, output_folder
 from tossup.sources.sinks import publish
 from tossup.spec import DEFAULT_SPEC, ContestSpec
 
@@ -200,14 +201,45 @@ def learned_contest_linking(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Link every feed's labels to the market's by spelling and numbers, using no repair rule."""
-    raw = replace(spec, poll_contest_rules=(), model_a_contest_rules=(), odds_contest_rules=())
-    of_feeds, of_market = read_labels(spark, data_dir, raw)
-    labels = union_by_name(
-        [
-            of_feeds.selectExpr("feed", "raw_label", "contest AS spelled"),
-            of_market.selectExpr("'market' AS feed", "contest AS raw_label", "contest AS spelled"),
-        ]
+    of_feeds, of_market = read_labels(spark, data_dir, spec)
+    return _learned_links(spark, data_dir, spec, of_feeds, of_market)
+
+
+def link_rule_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Hold the learned links against the repair rules, to tell whether those can be retired.
+
+    A quarter of model B's codes is hidden from the learner, which must place them by their numbers.
+    The links and the count of each verdict are written as the tables ``links`` and ``verdicts``.
+    """
+    of_feeds, of_market = read_labels(spark, data_dir, spec)
+    of_market = materialize(of_market)
+    held_out = F.expr("feed = 'model_b' AND left(md5(raw_label), 1) < '4'")
+    crosswalk = materialize(label_crosswalk(of_feeds, of_market).withColumn("held_out", held_out))
+    shown = crosswalk.withColumn("contest", F.when(~F.col("held_out"), F.col("contest")))
+
+    folder = output_folder(spark, output_dir, "link_rule_audit")
+    links = publish(_learned_links(spark, data_dir, spec, shown, of_market), f"{folder}/links")
+    verdicts = link_verdicts(crosswalk, links)
+    counts = verdicts.groupBy("feed", "held_out", "verdict").agg(F.expr("count(*) AS labels"))
+    publish(counts, f"{folder}/verdicts")
+    return verdicts
+
+
+def _learned_links(
+    spark: SparkSession, data_dir: str, spec: ContestSpec, of_feeds: DataFrame, of_market: DataFrame
+) -> DataFrame:
+    """Of all repairs, only the names of model B's codes are used."""
+    spelled = "if(feed = 'model_b', contest, raw_label) AS spelled"
+    labels = of_feeds.selectExpr("feed", "raw_label", spelled).union(
+        of_market.selectExpr("'market'", "contest", "contest")
     )
+    raw = replace(spec, poll_contest_rules=(), model_a_contest_rules=(), odds_contest_rules=())
     return linking.link_labels(labels, _leads_by_label(spark, data_dir, raw))
 
 
