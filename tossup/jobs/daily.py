@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tossup.incremental.day_folders import DayFolders
 from tossup.jobs.inputs import read_comparison, read_daily
+from tossup.learning.majority import win_chances
 from tossup.plans import disagreement, outlook
 from tossup.sources.archive import read_table
 from tossup.sources.scratch import output_folder
@@ -121,6 +122,20 @@ def expected_electors(
     return outlook.expected_electors(read_comparison(spark, data_dir, spec, published), outcomes)
 
 
+def overall_win_chance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    published: str | None = None,
+    correlations: tuple[float, ...] = (0.0, 0.5),
+) -> DataFrame:
+    """Each source's daily chance of most electors, with contests apart and swinging together."""
+    comparison = read_comparison(spark, data_dir, spec, published)
+    stakes = outlook.electors_at_stake(comparison, read_table(spark, data_dir, "outcomes"))
+    return win_chances(stakes, correlations)
+
+
 def tipping_point(
     spark: SparkSession,
     data_dir: str,

@@ -37,3 +37,11 @@ def model_history(
     tables = read_tables(spark, data_dir, "model_a_runs", "model_b_runs")
     history = models.model_history(*tables, read_codes(spark, data_dir, spec), spec)
     return publish(history, output_folder(spark, output_dir, "model_history"))
+
+
+def model_revisions(
+    spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Where a model published different values for the same contest and day, and how far apart."""
+    tables = read_tables(spark, data_dir, "model_a_runs", "model_b_runs")
+    return models.model_revisions(*tables, read_codes(spark, data_dir, spec), spec)

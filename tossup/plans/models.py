@@ -6,12 +6,15 @@ by a code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tossup.functions.dates import parse_date
 from tossup.functions.numbers import nan_to_null
 from tossup.functions.text import replace_chain
+from tossup.operators.bloom import might_match
 from tossup.operators.columns import (
     rename_columns,
     require_columns,
@@ -115,6 +118,41 @@ def model_history(
     )
 
 
+def model_revisions(
+    model_a_runs: DataFrame, model_b_runs: DataFrame, codes: DataFrame, spec: ContestSpec
+) -> DataFrame:
+    """Each measure for which a model gave several finite values for one state, branch and day."""
+    of_a = _revisions(model_a_runs, "model_a_runs", F.col("branch"), "modeldate")
+    of_b = _revisions(model_b_runs, "model_b_runs", F.lit(None).cast("string"), "date")
+    revised = {
+        "model_a": of_a.withColumn("contest", replace_chain("state", spec.model_a_contest_rules)),
+        "model_b": _with_contest(of_b.withColumn("code", F.col("state")), codes),
+    }
+    both = union_by_name(rows.withColumn("source", F.lit(name)) for name, rows in revised.items())
+    return both.selectExpr(
+        *["source", *RUN_KEY, "day", "measure", "contest", "versions", "low_value", "high_value"],
+        "high_value - low_value AS spread",
+    )
+
+
+def _revisions(runs: DataFrame, table: str, branch: Column, date_text: str) -> DataFrame:
+    """Few days have a second run, so those are found first, and only their rows are unpivoted."""
+    key = [*RUN_KEY, "day"]
+    measures = [name for name, kind in TABLES[table].items() if kind == "double"]
+    runs = require_columns(runs, TABLES[table], table).withColumn("branch", branch)
+    dated = with_costly_column(runs, "day", parse_date(date_text)).dropna(subset=["state", "day"])
+    rerun = dated.groupBy(*key).count().where("count > 1").drop("count")
+    return (
+        dated.where(might_match(rerun))
+        .unpivot(key, measures, "measure", "value")
+        .where(F.abs("value") < math.inf)
+        .distinct()
+        .groupBy(*key, "measure")
+        .agg(*map(F.expr, ["count(*) versions", "min(value) low_value", "max(value) high_value"]))
+        .where("versions > 1")
+    )
+
+
 def _dated_runs(runs: DataFrame) -> DataFrame:
     require_columns(runs, ["state", "date", "projected_win_prob"], "the feed of model B")
     coded = rename_columns(runs, {"state": "code"})

@@ -18,7 +18,7 @@ RATINGS = {"toss-up": 50, "lean": 60, "likely": 75, "safe": 95}
 def expected_electors(comparison: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The challenger's expected electors per source and day."""
     return (
-        _stakes(comparison, outcomes)
+        electors_at_stake(comparison, outcomes)
         .groupBy("source", "day")
         .agg(
             F.expr("count(*) AS contests"),
@@ -37,7 +37,7 @@ def tipping_point(comparison: DataFrame, outcomes: DataFrame) -> DataFrame:
     which the first by name is given.
     """
     keys = ["source", "day"]
-    stakes = materialize(_stakes(comparison, outcomes).where("electors > 0"))
+    stakes = materialize(electors_at_stake(comparison, outcomes).where("electors > 0"))
     medians = exact_quantiles(stakes, keys, "prob", [50], band_width=0.01, weight="electors")
     deciding = medians.selectExpr(*keys, "observations AS total_electors", "lower AS prob")
     return (
@@ -74,7 +74,8 @@ def contest_ratings(daily: DataFrame, spec: ContestSpec) -> DataFrame:
     )
 
 
-def _stakes(comparison: DataFrame, outcomes: DataFrame) -> DataFrame:
+def electors_at_stake(comparison: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each source's ``prob`` per day and contest, for the contests whose ``electors`` are known."""
     weights = outcomes.select("contest", "electors").dropna()
     chances = by_source(comparison.join(weights, "contest"), ["contest", "day", "electors"])
     return chances.dropna(subset=["prob"])
