@@ -17,7 +17,7 @@ from tossup.sources.schemas import PRICE_FIELDS
 from tossup.spec import DEFAULT_SPEC
 
 _FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,\r\n]*))(,|\r?\n|\Z)')
-_CONVERT = {"string": str, "bigint": int, "double": float}
+_CONVERT = {"string": str, "bigint": int, "int": int, "double": float}
 
 
 class Download(NamedTuple):
@@ -41,12 +41,34 @@ def read_downloads(data_dir: str, feed: str | None = None) -> Iterator[Download]
                 yield Download(file, None, 0, first_id)
 
 
+def named_fields(file: dict) -> tuple[list[str], list[dict]]:
+    """An accepted CSV file's distinct column names in lower case, and its good records as text."""
+    header, *records = _csv(file["feed"], file["content"])
+    skipped = 1 if file["feed"] == "odds" else 0
+    lowered = [name.lower() for name in header]
+    places = {name: lowered.index(name, skipped) for name in lowered[skipped:]}
+    return list(places), [
+        {name: _value(record[place], "string") for name, place in places.items()}
+        for record in records
+        if len(record) == len(header)
+    ]
+
+
+def typed(record: dict, types: dict[str, str]) -> dict:
+    """Some of the `named_fields` in their types."""
+    return {name: _value(record.get(name) or "", kind) for name, kind in types.items()}
+
+
+def _csv(feed: str, content: bytes) -> Iterator[list[str]]:
+    if feed == "model_b":
+        content = zipfile.ZipFile(io.BytesIO(content)).read(DEFAULT_SPEC.model_b_member)
+    return _records(content.decode("utf-8-sig"))
+
+
 def _parse(feed: str, content: bytes) -> tuple[list[dict], int]:
     if feed == "market":
         return list(_contracts(json.loads(content.decode())["markets"])), 0
-    if feed == "model_b":
-        content = zipfile.ZipFile(io.BytesIO(content)).read(DEFAULT_SPEC.model_b_member)
-    header, *records = _records(content.decode("utf-8-sig"))
+    header, *records = _csv(feed, content)
     types = feed_layouts()[feed].columns
     places = {name: [cell.lower() for cell in header].index(name) for name in types}
     rows = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tests import builders as make
 from tests.plain_files import read_downloads
 from tests.support import assert_same_rows, rows_of, stated_table, stopped_before
 from tossup import cli
+from tossup.incremental.report_history import ReportHistory
 from tossup.jobs import odds, report, streams
 from tossup.operators.columns import MissingColumnError
 from tossup.plans.odds import venue_columns
@@ -301,6 +303,45 @@ def test_downloads_give_the_report_that_archives_of_them_would(request, spark, t
     assert_same_rows(report.comparison_report_from_files(spark, data_dir), expected)
 
 
+def plain_changes(old: pa.Table, new: pa.Table) -> list[tuple]:
+    sets = [defaultdict(set), defaultdict(set)]
+    for of_run, run in zip(sets, (old, new), strict=True):
+        for row in run.to_pylist():
+            for field in run.column_names[2:]:
+                of_run[row["contest"], row["side"], field] |= {row[field]} - {None}
+    changes = []
+    for key in sets[0].keys() | sets[1].keys():
+        before, after = (of_run.get(key, set()) for of_run in sets)
+        kinds = {
+            "line_added": key not in sets[0],
+            "line_removed": key not in sets[1],
+            "filled": not before,
+            "emptied": not after,
+            "moved": True,
+        }
+        tops = [max(before, default=None), max(after, default=None)]
+        values = [None, None, *tops] if key[2] == "poll_end_date" else [*tops, None, None]
+        delta = None if None in values[:2] else values[1] - values[0]
+        if before != after:
+            change = max(kinds, key=kinds.get)
+            changes.append((*key, change, len(before), len(after), *values, delta))
+    return changes
+
+
+def test_changes_between_any_two_stored_runs(spark, hostile_tables, tmp_path):
+    old = stated_table("comparison_report", hostile_tables)
+    new = report_of_downloads(hostile_tables, tmp_path / "in")
+    changes = report.report_changes(spark, hostile_tables, str(tmp_path))
+    assert_same_rows(changes, plain_changes(old, new))
+
+    history = ReportHistory(spark, f"{tmp_path}/report_changes/reports")
+    assert history.store("archives", history.read(1).repartition(3)) == 1
+    assert history.store("archives", history.read(1).limit(0)) == 3
+    assert_same_rows(history.read(1), old)
+    changes = report.report_changes(spark, hostile_tables, str(tmp_path), versions=(3, 2))
+    assert_same_rows(changes, plain_changes(old[:0], new))
+
+
 def test_a_refresh_replaces_whole_contests_at_once(spark, hostile_tables, tmp_path):
     old = rows_of(stated_table("comparison_report", hostile_tables))
     new = rows_of(report_of_downloads(hostile_tables, tmp_path / "in"))

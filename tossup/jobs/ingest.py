@@ -6,12 +6,27 @@ loaded before. See `tossup.sources.feed_store` for what they leave in their outp
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.functions.dates import parse_date
+from tossup.incremental import rollover
 from tossup.jobs.inputs import load_downloads
+from tossup.operators.columns import require_columns
+from tossup.operators.reshape import union_by_name
 from tossup.plans import quality
+from tossup.session import run_together
+from tossup.sources.archive import read_downloads, read_tables, require_market_fields
+from tossup.sources.daily_archives import DATED_BY, DailyArchives
+from tossup.sources.feed_store import FeedStore, complete_layouts
+from tossup.sources.schemas import PRICE_FIELDS, TABLES
+from tossup.sources.scratch import output_folder
 from tossup.spec import DEFAULT_SPEC, ContestSpec
+from tossup.streaming.downloads import follow_downloads
+from tossup.streaming.runner import Pace, StreamRun
+
+_TWO_LOADS = Pace(batches=2)
 
 
 def ingest_market_json(
@@ -83,6 +98,49 @@ def feed_file_audit(
     return quality.file_audit(load_downloads(spark, data_dir, output_dir, spec).manifest())
 
 
+def feed_layout_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Load every field of every download, and show which each feed sends, since when, how fully."""
+    folder = output_folder(spark, output_dir, "feed_layout_drift")
+    store = FeedStore(spark, folder, layouts=complete_layouts(spec))
+    store.load(read_downloads(spark, data_dir, store.known_files()))
+    rows = {feed: store.table(feed) for feed in store.layouts}
+    return quality.layout_drift(store.manifest(), rows)
+
+
+def archive_rollover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    downloads_dir: str | None = None,
+    pace: Pace = _TWO_LOADS,
+) -> DataFrame:
+    """Fold the downloads of all six feeds into the archives, and count what each day then holds.
+
+    The archives are taken from ``data_dir`` on the first run, and so are the downloads unless they
+    lie in ``downloads_dir``. Any batch job can take the subfolder ``archives`` for its
+    ``data_dir``.
+    """
+    folder = output_folder(spark, output_dir, "archive_rollover")
+    archives = DailyArchives(spark, f"{folder}/archives")
+    if not all(map(archives.has, DATED_BY)):
+        require_market_fields(spark, data_dir, PRICE_FIELDS)
+        tables = zip(DATED_BY, read_tables(spark, data_dir, *DATED_BY), strict=True)
+        checked = {name: require_columns(rows, TABLES[name], name) for name, rows in tables}
+        rollover.start_archives(archives, checked)
+    store = FeedStore(spark, f"{folder}/downloads", layouts=rollover.archive_layouts(spec))
+    run = StreamRun(spark, downloads_dir or data_dir, folder, pace)
+    follow_downloads(run, store, partial(rollover.fold_in, archives, store))
+    return union_by_name(run_together(spark, partial(rollover.day_counts, archives), DATED_BY))
+
+
 def _ingest(
     spark: SparkSession,
     data_dir: str,

@@ -15,18 +15,11 @@ from tossup.sources.archive import (
     read_tables,
 )
 from tossup.sources.feed_store import FeedStore
+from tossup.sources.schemas import ARCHIVE_OF_FEED
 from tossup.sources.scratch import output_folder
 from tossup.sources.sinks import read_published
 from tossup.spec import ContestSpec
 
-_ARCHIVE_BY_FEED = {
-    "polls": "polls",
-    "averages": "poll_averages",
-    "model_a": "model_a_runs",
-    "model_b": "model_b_runs",
-    "odds": "odds_scrapes",
-}
-
 
 def load_downloads(
     spark: SparkSession,
@@ -120,7 +113,7 @@ def read_labels(
 ) -> tuple[DataFrame, DataFrame]:
     """`labels.repaired_labels` of the archives, and the market's distinct contests."""
     codes = read_codes(spark, data_dir, spec)
-    archives = read_tables(spark, data_dir, *_ARCHIVE_BY_FEED.values())
-    feeds = dict(zip(_ARCHIVE_BY_FEED, archives, strict=True))
+    labelled = {feed: table for feed, table in ARCHIVE_OF_FEED.items() if feed != "market"}
+    feeds = dict(zip(labelled, read_tables(spark, data_dir, *labelled.values()), strict=True))
     contracts = market.labeled_contracts(read_snapshots(spark, data_dir, ()), spec, ())
     return labels.repaired_labels(feeds, codes, spec), contracts.select("contest").distinct()

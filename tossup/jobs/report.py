@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tossup.incremental.report_history import ReportHistory
 from tossup.jobs.inputs import load_downloads, read_feeds
-from tossup.plans import market, odds, report
+from tossup.plans import report
+from tossup.session import run_together
 from tossup.sources.archive import read_codes, read_downloads
 from tossup.sources.feed_store import originals
 from tossup.sources.scratch import materialize, output_folder
-from tossup.sources.sinks import sink_report
+from tossup.sources.sinks import publish, sink_report
 from tossup.sources.stored import KeyedTable
 from tossup.spec import CURRENT_RULES, DEFAULT_SPEC, LEGACY_RULES, ContestSpec, ReportRules
 
@@ -78,6 +82,31 @@ def report_refresh_merge(
     return stored.read()
 
 
+def report_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    spec: ContestSpec = DEFAULT_SPEC,
+    versions: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Keep every run's report, and write which lines and values differ between two of them.
+
+    Unless two stored ``versions`` are named, the reports of the archives and of the downloads are
+    stored and compared.
+    """
+    folder = output_folder(spark, output_dir, "report_changes")
+    history = ReportHistory(spark, f"{folder}/reports")
+    if versions is None:
+        runs = {
+            "archives": partial(read_feeds, spark, data_dir, spec),
+            "downloads": partial(_downloaded_feeds, spark, data_dir, output_dir, spec),
+        }
+        reports = run_together(spark, lambda run: materialize(_report(runs[run](), spec)), runs)
+        versions = tuple(map(history.store, runs, reports))
+    return publish(history.changes(*versions), f"{folder}/changes")
+
+
 def report_join_audit(
     spark: SparkSession, data_dir: str, *, spec: ContestSpec = DEFAULT_SPEC
 ) -> DataFrame:
@@ -94,29 +123,10 @@ def _report(
 def _downloaded_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None, spec: ContestSpec
 ) -> report.Feeds:
-    """Load the downloads. A file then stands for a snapshot or scrape, and copies are left out."""
+    """Load the downloads, and leave out the copies among them."""
     store = load_downloads(spark, data_dir, output_dir, spec)
     known = store.manifest()
     given = known.join(read_downloads(spark, data_dir, known), "file_id", "left_semi")
     files = materialize(originals(given))
-
-    contracts = store.dated_table("market", files).selectExpr(
-        "*", "file_id AS snapshot_id", "landed_at AS fetched_at"
-    )
-    lines = store.dated_table("odds", files).selectExpr(
-        "file_id AS scrape_id",
-        "landed_at AS scraped_at",
-        "CAST(NULL AS int) AS row_label",
-        "state",
-        "answer",
-        "extras.name AS venues",
-        "extras.value AS quotes",
-    )
-    return report.Feeds(
-        contracts=market.with_side(market.with_contest(contracts, spec), spec),
-        lines=odds.label_lines(lines, spec),
-        polls=store.dated_table("polls", files),
-        model_a_runs=store.dated_table("model_a", files),
-        model_b_runs=store.dated_table("model_b", files),
-        contest_codes=read_codes(spark, data_dir, spec),
-    )
+    codes = read_codes(spark, data_dir, spec)
+    return report.downloaded_feeds(partial(store.dated_table, files=files), codes, spec)

@@ -19,6 +19,7 @@ from tossup.spec import ContestSpec
 PRICES = tuple(PRICE_FIELDS)
 BUYING_PRICES = ("buy_yes", "buy_no")
 SERIES = ("contest", "side")
+SNAPSHOT_ORDER = ("fetched_at", "snapshot_id")
 
 # Among prices for the same moment, the one that is greatest in these columns counts.
 TICK_ORDER = ("snapshot_id", "market_pos", "contract_pos")
@@ -92,7 +93,7 @@ def market_prices(
 
 def newest_snapshot(prices: DataFrame) -> DataFrame:
     """Each contest's rows from the newest snapshot that lists it."""
-    return latest_rows(prices, ["contest"], ["fetched_at", "snapshot_id"], few_ties=True)
+    return latest_rows(prices, ["contest"], SNAPSHOT_ORDER, few_ties=True)
 
 
 def tick_candidates(

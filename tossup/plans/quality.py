@@ -130,6 +130,55 @@ def file_audit(manifest: DataFrame) -> DataFrame:
     )
 
 
+def layout_drift(manifest: DataFrame, rows: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and field: in how many accepted files it stands, since when, and how well filled.
+
+    Each feed's ``rows`` have all their fields in ``extras``. A CSV file has the fields of its
+    header, and a market file those of any of its objects.
+    """
+    files = manifest.where("reason IS NULL")
+    level = "if(contract_pos IS NULL, 'market.', 'contract.')"
+    of_market = (
+        rows["market"]
+        .selectExpr("file_id", "contract_pos", "inline(extras)")
+        .groupBy("file_id", F.expr(f"{level} || name AS field"))
+        .agg(F.count("value").alias("filled"))
+        .join(files, "file_id")
+    )
+    # The first column of an odds file is a row label.
+    names = "slice(header, if(feed = 'odds', 2, 1), size(header))"
+    in_header = f"explode(array_distinct(transform({names}, name -> lower(name)))) AS field"
+    present = (
+        union_by_name([of_market, files.selectExpr("*", in_header)])
+        .groupBy("feed", "field")
+        .agg(
+            F.expr("count(*) AS files"),
+            F.expr("min(landed_at) AS first_seen"),
+            F.expr("max(landed_at) AS last_seen"),
+            F.expr("sum(filled) AS in_objects"),
+        )
+    )
+    cells = union_by_name(
+        records.select(F.lit(feed).alias("feed"), F.inline("extras"))
+        for feed, records in rows.items()
+        if feed != "market"
+    )
+    values = cells.groupBy("feed", F.col("name").alias("field")).agg(
+        F.expr("count(*) AS in_records"), F.expr("count(DISTINCT value) AS different")
+    )
+    used = files.groupBy("feed").agg(F.expr("count(*) AS used"))
+    return left_join(present.join(used, "feed"), values, ["feed", "field"]).selectExpr(
+        "feed",
+        "field",
+        "files",
+        "used - files AS files_without",
+        "first_seen",
+        "last_seen",
+        "coalesce(in_objects, in_records, 0) AS filled",
+        "if(feed = 'market', NULL, coalesce(different, 0)) AS distinct_values",
+    )
+
+
 def delivery_totals(manifest: DataFrame) -> DataFrame:
     """Per feed, how many files came, how many were loaded or rejected, and the rows they gave."""
     return manifest.groupBy("feed").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -66,6 +67,32 @@ def archived_feeds(
     return Feeds(contracts, lines, poll_rows, model_a_runs, model_b_runs, contest_codes)
 
 
+def downloaded_feeds(
+    rows_of: Callable[[str], DataFrame], contest_codes: DataFrame, spec: ContestSpec
+) -> Feeds:
+    """The feeds from each one's loaded rows. A file stands for a snapshot or scrape."""
+    contracts = rows_of("market").selectExpr(
+        "*", "file_id AS snapshot_id", "landed_at AS fetched_at"
+    )
+    lines = rows_of("odds").selectExpr(
+        "file_id AS scrape_id",
+        "landed_at AS scraped_at",
+        "CAST(NULL AS int) AS row_label",
+        "state",
+        "answer",
+        "extras.name AS venues",
+        "extras.value AS quotes",
+    )
+    return Feeds(
+        contracts=market.with_side(market.with_contest(contracts, spec), spec),
+        lines=odds.label_lines(lines, spec),
+        polls=rows_of("polls"),
+        model_a_runs=rows_of("model_a"),
+        model_b_runs=rows_of("model_b"),
+        contest_codes=contest_codes,
+    )
+
+
 def gap_columns(market_price: str) -> dict[str, tuple[str, str]]:
     """The differences between sources that are reported, given the market price's column."""
     return {

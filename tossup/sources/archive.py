@@ -1,4 +1,7 @@
-"""Reading the input tables, which lie in one folder as ``<name>.parquet`` files or folders."""
+"""Reading the input tables, which lie in one folder as ``<name>.parquet`` files or folders.
+
+The folder may also hold the archives as `DailyArchives`.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from tossup.functions.names import quoted
 from tossup.operators.columns import require_columns
 from tossup.operators.reshape import parameter_table
 from tossup.session import run_together
+from tossup.sources.daily_archives import ORIGIN, DailyArchives
 from tossup.sources.folders import is_folder
 from tossup.sources.landing import list_dropped_files, with_file_ids
 from tossup.sources.layouts import one_file_per_layout
@@ -34,6 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A feed's declared column is left out if any one of its files lacks it.
     """
+    if (rolled := DailyArchives(spark, data_dir)).has(name):
+        return rolled.read(name).drop(ORIGIN)
     path = table_path(data_dir, name)
     table = _with_all_venues(spark, path) if name == "odds_scrapes" else spark.read.parquet(path)
     if name in TABLES and is_folder(spark, path):
@@ -58,9 +64,11 @@ def read_codes(spark: SparkSession, data_dir: str, spec: ContestSpec) -> DataFra
 def read_snapshots(spark: SparkSession, data_dir: str, prices: Sequence[str]) -> DataFrame:
     """The market's archive with only some prices, as Spark can't prune within nested arrays."""
     name = "market_snapshots"
-    require_market_fields(spark, data_dir, prices)
     types = {**TABLES[name], "markets": markets_type(prices)}
     schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
+    if (rolled := DailyArchives(spark, data_dir)).has(name):
+        return rolled.read(name, schema=schema)
+    require_market_fields(spark, data_dir, prices)
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 

@@ -46,15 +46,19 @@ class CsvLayout:
 
     ``columns`` gives the type of each needed column; a file that lacks one is rejected.
     ``optional`` columns are null where a file lacks them. With ``zip_member``, each file is an
-    archive from which exactly that member is read. With ``indexed``, the first column is a row
-    label and is dropped, and the non-null fields of all further columns are kept in ``extras`` as
-    ``(name, value)`` pairs in header order. A task holds about ``part_bytes`` of a file at a time.
+    archive from which exactly that member is read. A task holds about ``part_bytes`` at a time.
+
+    With ``indexed``, the first column is a row label and is dropped, and the non-null fields of all
+    further columns are kept in ``extras`` as ``(name, value)`` pairs in header order. With
+    ``all_fields``, ``extras`` instead has the text of every named column, needed or not, under its
+    name in lower case, and each row has its number in ``_record``.
     """
 
     columns: Mapping[str, str]
     zip_member: str | None = None
     indexed: bool = False
     optional: Mapping[str, str] = field(default_factory=dict)
+    all_fields: bool = False
     part_bytes: int = 16 * 2**20
 
     @property
@@ -62,10 +66,16 @@ class CsvLayout:
         """The type of each needed and optional column."""
         return {**self.columns, **self.optional}
 
+    @property
+    def has_extras(self) -> bool:
+        """Whether rows have ``extras``."""
+        return self.indexed or self.all_fields
+
     @property
     def schema(self) -> str:
         """The data columns of `parse`."""
-        types = {**self.types, "extras": _EXTRAS_TYPE} if self.indexed else self.types
+        types = {**self.types, "extras": _EXTRAS_TYPE} if self.has_extras else self.types
+        types |= {"_record": "bigint"} if self.all_fields else {}
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
     def parse(self, files: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -94,15 +104,17 @@ class CsvLayout:
             _typed(F.col(f"_{place}"), kind).alias(name)
             for place, (name, kind) in enumerate(self.types.items())
         ]
-        extras = ["extras"] if self.indexed else []
+        extras = ["extras"] if self.has_extras else []
         lines = parts.repartition(tasks).mapInArrow(split, schema)
         file = F.col("file").alias(identifier)
         return lines.select(file, "_kind", "_reason", "_record", "_fields", *data, *extras)
 
     def places(self, header: list[str]) -> dict[str, int]:
         """Where each name, in lower case, first stands among the columns that hold data."""
-        numbered = list(enumerate(header))[1 if self.indexed else 0 :]
-        return {name.lower(): place for place, name in reversed(numbered)}
+        places: dict[str, int] = {}
+        for place in range(1 if self.indexed else 0, len(header)):
+            places.setdefault(header[place].lower(), place)
+        return places
 
     def complaint(self, header: list[str]) -> str | None:
         """Why a file with this header is rejected, if it is."""
@@ -193,12 +205,16 @@ def _split_part(
     """Runs of lines of one kind, each with the columns that are not null throughout."""
     width, places = len(header), layout.places(header)
     named = {f"_{i}": places[n] for i, n in enumerate(map(str.lower, layout.types)) if n in places}
-    further = [place for place in range(1, width) if layout.indexed and place not in named.values()]
+    further = {place: name for name, place in places.items()} if layout.all_fields else {}
+    if layout.indexed and not layout.all_fields:
+        further = {place: header[place] for place in range(1, width) if place not in named.values()}
     fields, misfits = split_records(records, width, [*named.values(), *further])
-    columns = dict(zip(named, fields, strict=False))
-    if layout.indexed:
-        names = [header[place] for place in further]
-        columns["extras"] = _extras(names, fields[len(named) :], len(fields[0]))
+    columns, count = dict(zip(named, fields, strict=False)), len(fields[0])
+    if layout.has_extras:
+        columns["extras"] = _extras(list(further.values()), fields[len(named) :], count)
+    if layout.all_fields:
+        numbers = before + 1 + np.arange(count + len(misfits))
+        columns["_record"] = np.delete(numbers, [number - 1 for number, _ in misfits])
     yield ROW, columns
 
     for start in range(0, len(misfits), _BAD_RECORDS_PER_BATCH):

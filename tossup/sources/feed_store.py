@@ -12,21 +12,23 @@ The tables of many loads are merged into one version, without the landed files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tossup.operators.groups import first_rows
+from tossup.operators.joins import summary_for_join
 from tossup.operators.reshape import union_by_name
 from tossup.session import run_together
 from tossup.sources.csv_files import CsvLayout
 from tossup.sources.folders import make_folder
-from tossup.sources.json_files import MarketLayout
+from tossup.sources.json_files import FieldsLayout, MarketLayout
 from tossup.sources.landing import OTHER_FEEDS, land_files, read_landed
 from tossup.sources.parsed import BAD_RECORD, COMPLAINT_SCHEMA, FILE, ROW
 from tossup.sources.schemas import TABLES, column_types
-from tossup.sources.scratch import materialize_with, write_and_read
+from tossup.sources.scratch import materialize, materialize_with, write_and_read
 from tossup.sources.versions import Version, compact, live_versions, new_version
 from tossup.spec import DEFAULT_SPEC, ContestSpec
 
@@ -43,8 +45,11 @@ _POLL_COLUMNS = (
 _MANIFEST_SCHEMA = (
     "file_id bigint, feed string, file_name string, landed_at timestamp_ntz, size_bytes bigint, "
     "digest string, path string, is_loaded boolean, reason string, rows_loaded bigint, "
-    "records_rejected bigint"
+    "records_rejected bigint, header array<string>"
 )
+_CONTENT = ["digest", "feed"]
+
+Layout = CsvLayout | MarketLayout
 
 # How much one parsing task takes on. Spark's default would start a task for every 32 small files.
 _BYTES_PER_TASK = 64 * 2**20
@@ -52,7 +57,7 @@ _LEAST_BYTES_PER_TASK = 2**20
 _BYTES_TO_OPEN_A_FILE = 2**12
 
 
-def feed_layouts(spec: ContestSpec = DEFAULT_SPEC) -> dict[str, CsvLayout | MarketLayout]:
+def feed_layouts(spec: ContestSpec = DEFAULT_SPEC) -> dict[str, Layout]:
     """How the files of each feed are read."""
     return {
         "market": MarketLayout(),
@@ -67,9 +72,17 @@ def feed_layouts(spec: ContestSpec = DEFAULT_SPEC) -> dict[str, CsvLayout | Mark
     }
 
 
+def complete_layouts(spec: ContestSpec = DEFAULT_SPEC) -> dict[str, Layout]:
+    """`feed_layouts` that accept the same files, and keep every field as text in ``extras``."""
+    return {
+        feed: replace(layout, all_fields=True) if isinstance(layout, CsvLayout) else FieldsLayout()
+        for feed, layout in feed_layouts(spec).items()
+    }
+
+
 def originals(files: DataFrame) -> DataFrame:
     """Of the manifest rows with equal feed and bytes, the one with the lowest ``file_id``."""
-    return first_rows(files, ["digest", "feed"], ["file_id"], 1, "_place").drop("_place")
+    return first_rows(files, _CONTENT, ["file_id"], 1, "_place").drop("_place")
 
 
 def from_archive(rows: DataFrame) -> DataFrame:
@@ -88,13 +101,14 @@ class FeedStore:
         folder: str,
         spec: ContestSpec = DEFAULT_SPEC,
         compact_after: int = 16,
+        layouts: Mapping[str, Layout] | None = None,
     ) -> None:
         self._compact_after = compact_after
         self._spark = spark
         self._folder = folder
-        self._layouts = feed_layouts(spec)
+        self.layouts = layouts or feed_layouts(spec)
         self._schemas = {"manifest": _MANIFEST_SCHEMA}
-        for feed, layout in self._layouts.items():
+        for feed, layout in self.layouts.items():
             self._schemas[f"{feed}/_kind={ROW}"] = f"file_id bigint, {layout.schema}"
             self._schemas[f"{feed}/_kind={BAD_RECORD}"] = f"file_id bigint, {COMPLAINT_SCHEMA}"
 
@@ -109,7 +123,7 @@ class FeedStore:
         compact(self._spark, self._folder, self._compact_after, self._merge)
         if feeds is not None:
             downloads = downloads.where(F.col("feed").isin(*feeds))
-        feeds = list(feeds or self._layouts)
+        feeds = list(feeds or self.layouts)
         known = self.known_files()
         if known is not None:
             downloads = downloads.join(known, "file_id", "left_anti")
@@ -138,6 +152,18 @@ class FeedStore:
         """One row per download. ``is_loaded`` is false for skipped copies."""
         return self._read("manifest")
 
+    def accepted_originals(self) -> DataFrame:
+        """The manifest without rejected files and copies."""
+        return originals(self.manifest().where("reason IS NULL"))
+
+    def fresh_contents(self, arrived: DataFrame) -> DataFrame:
+        """The `accepted_originals` with some ``file_id`` and their copies, by ``is_original``."""
+        accepted = self.manifest().where("reason IS NULL")
+        first = summary_for_join(accepted, _CONTENT, F.min("file_id").alias("first_id"))
+        fresh = first.join(arrived.selectExpr("file_id AS first_id"), "first_id", "left_semi")
+        related = accepted.join(fresh, _CONTENT)
+        return materialize(related.selectExpr("*", "file_id = first_id AS is_original"))
+
     def known_files(self) -> DataFrame | None:
         """The manifest, or None before the first load."""
         return self.manifest() if live_versions(self._spark, self._folder) else None
@@ -149,7 +175,7 @@ class FeedStore:
             self._read(f"{feed}/_kind={BAD_RECORD}")
             .toDF("file_id", "reason", "record", "fields")
             .withColumn("feed", F.lit(feed))
-            for feed in self._layouts
+            for feed in self.layouts
         ]
         return union_by_name([files, *records])
 
@@ -178,7 +204,7 @@ class FeedStore:
     def _first_deliveries(receipts: DataFrame, known: DataFrame | None) -> DataFrame:
         first = originals(receipts)
         if known is not None:
-            first = first.join(known.where("is_loaded"), ["digest", "feed"], "left_anti")
+            first = first.join(known.where("is_loaded"), _CONTENT, "left_anti")
         return first.select("file_id")
 
     def _parse(self, path: str, feed: str, volume: int, wanted: DataFrame | None) -> DataFrame:
@@ -188,10 +214,10 @@ class FeedStore:
         files = read_landed(self._spark, f"{path}/landing", feed).coalesce(tasks)
         if wanted is not None:
             files = files.join(wanted, "file_id", "left_semi")
-        layout = self._layouts[feed]
+        layout = self.layouts[feed]
         lines = layout.parse(files, tasks) if isinstance(layout, CsvLayout) else layout.parse(files)
         parsed = write_and_read(lines, f"{path}/{feed}", ["_kind"])
-        return parsed.select("file_id", "_kind", "_reason")
+        return parsed.select("file_id", "_kind", "_reason", "_fields")
 
 
 def _manifest(receipts: DataFrame, parsed: DataFrame, wanted: DataFrame | None) -> DataFrame:
@@ -199,6 +225,7 @@ def _manifest(receipts: DataFrame, parsed: DataFrame, wanted: DataFrame | None)
         F.expr(f"count_if(_kind = '{ROW}') AS rows_loaded"),
         F.expr(f"count_if(_kind = '{BAD_RECORD}') AS records_rejected"),
         F.expr(f"max(_reason) FILTER (WHERE _kind = '{FILE}') AS verdict"),
+        F.expr(f"max(_fields) FILTER (WHERE _kind = '{FILE}') AS header"),
     )
     files = receipts.join(tallies, "file_id", "left")
     if wanted is None:
@@ -215,4 +242,5 @@ def _manifest(receipts: DataFrame, parsed: DataFrame, wanted: DataFrame | None)
                  ELSE verdict END AS reason""",
         "coalesce(rows_loaded, 0) AS rows_loaded",
         "coalesce(records_rejected, 0) AS records_rejected",
+        "header",
     )

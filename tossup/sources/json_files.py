@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tossup.sources.landing import read_files
 from tossup.sources.parsed import FILE, ROW, accepted_rows
-from tossup.sources.schemas import PRICE_FIELDS
+from tossup.sources.schemas import PRICE_FIELDS, markets_type
 
 # Spark reads any JSON value as text, where the string "0.5" would look like the number. So every
 # string, keys included, first gets this mark in front.
 _MARK = "_"
 _STRING = r'"((?:[^"\\]++|\\.)*+")'
+_IDENTITY = f"{_MARK}id string, {_MARK}name string"
+_MARKET = f"{_IDENTITY}, {_MARK}contracts array<string>"
+_CONTRACT = _IDENTITY + "".join(f", {_MARK}{field} string" for field in PRICE_FIELDS.values())
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,40 +40,77 @@ class MarketLayout:
     def parse(self, files: DataFrame) -> DataFrame:
         """Turn files, each an identifier and ``content``, into `tossup.sources.parsed` lines."""
         identifier = files.columns[0]
-        markets = F.col(f"document.{_MARK}markets")
-        reason = F.coalesce("_reason", F.when(markets.isNull(), "no array of markets"))
-        # An empty entry in front of the markets becomes the file's verdict.
-        entries = F.concat(F.array(F.lit(None)), F.coalesce(markets, F.array()))
-        market = _object("entry", f"{_texts('id', 'name')}, {_MARK}contracts array<string>")
+        market = _object(F.col("entry"), _MARKET)
         contracts = F.posexplode_outer(f"market.{_MARK}contracts").alias("contract_pos", "entry")
         return (
-            _documents(files, f"{_MARK}markets array<string>")
-            .select(identifier, reason.alias("_reason"), entries.alias("entries"))
-            .select(identifier, "_reason", F.posexplode_outer("entries").alias("place", "entry"))
+            _market_entries(files)
             .select(identifier, "_reason", "place", market.alias("market"))
-            .select(identifier, "_reason", "place", *_identity("market"), "market")
+            .select("*", *_identity(F.col("market"), "market_"))
             .select("*", contracts)
             .where("place = 0 OR startswith(entry, '{')")
-            .withColumn("contract", _object("entry", _texts("id", "name", *PRICE_FIELDS.values())))
+            .withColumn("contract", _object(F.col("entry"), _CONTRACT))
+            .select(*_line(identifier), *_contract_columns())
+        )
+
+
+class FieldsLayout(MarketLayout):
+    """The same with a row for each market too, and with all fields of a row's object in ``extras``.
+
+    Those are ``(name, value)`` pairs with the value as text. Of repeated keys the last counts.
+    """
+
+    schema = f"{MarketLayout.schema}, extras array<struct<name: string, value: string>>"
+
+    def parse(self, files: DataFrame) -> DataFrame:
+        """A market's own row has no ``contract_pos``, and no contracts in its ``extras``."""
+        identifier, entry, is_market = files.columns[0], F.col("entry"), F.col("part") == 0
+        contracts = F.coalesce(f"market.{_MARK}contracts", F.array())
+        fields = F.filter(
+            _fields(F.col("fields")), lambda field: ~is_market | (field["name"] != "contracts")
+        )
+        return (
+            _market_entries(files)
+            .withColumn("market", _object(entry, _MARKET))
             .select(
-                identifier,
-                F.expr(f"if(place = 0, '{FILE}', '{ROW}') AS _kind"),
-                "_reason",
-                F.expr("CAST(NULL AS bigint) AS _record"),
-                F.expr("CAST(NULL AS array<string>) AS _fields"),
-                F.expr("place - 1 AS market_pos"),
-                "contract_pos",
-                "market_id",
-                "market_name",
-                *_identity("contract"),
-                *(
-                    F.col(f"contract.{_MARK}{field}").try_cast("double").alias(name)
-                    for name, field in PRICE_FIELDS.items()
-                ),
+                *[identifier, "_reason", "place", *_identity(F.col("market"), "market_")],
+                F.posexplode(F.concat(F.array(entry), contracts)).alias("part", "entry"),
+            )
+            .where("place = 0 OR startswith(entry, '{')")
+            .withColumns(
+                {
+                    "contract_pos": F.when(~is_market, F.col("part") - 1),
+                    "contract": _object(F.when(~is_market, entry), _CONTRACT),
+                    "fields": F.map_entries(_object(entry, "map<string, string>")),
+                }
             )
+            .select(*_line(identifier), *_contract_columns(), fields.alias("extras"))
         )
 
 
+class SnapshotLayout(MarketLayout):
+    """The same files as one row each, nested as in the archive. What is no object becomes null."""
+
+    schema = f"markets {markets_type()}"
+
+    def parse(self, files: DataFrame) -> DataFrame:
+        """Turn files into a verdict each, and a row for each that is accepted."""
+
+        def contract(found: Column) -> Column:
+            prices = (_price(found, field).alias(field) for field in PRICE_FIELDS.values())
+            return F.when(found.isNotNull(), F.struct(*_identity(found), *prices))
+
+        def market(found: Column) -> Column:
+            objects = F.transform(found[f"{_MARK}contracts"], lambda c: _object(c, _CONTRACT))
+            contracts = F.transform(objects, contract).alias("contracts")
+            return F.when(found.isNotNull(), F.struct(*_identity(found), contracts))
+
+        markets = F.transform(F.transform("entries", lambda m: _object(m, _MARKET)), market)
+        places = F.expr("explode(if(_reason IS NULL, array(0, 1), array(0)))")
+        lines = _market_lists(files).withColumn("place", places)
+        of_row = F.when(F.col("place") > 0, markets).alias("markets")
+        return lines.select(*_line(files.columns[0]), of_row)
+
+
 def scan_json_feed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The readable documents at a path, with each row's ``path``.
 
@@ -107,18 +147,64 @@ def _documents(files: DataFrame, fields: str) -> DataFrame:
     )
 
 
-def _object(entry: str, fields: str) -> Column:
-    return F.from_json(F.when(F.col(entry).startswith("{"), F.col(entry)), fields, _STRICT_JSON)
+def _market_lists(files: DataFrame) -> DataFrame:
+    """Each file's markets as texts in ``entries``, or the ``_reason`` against it."""
+    markets = F.col(f"document.{_MARK}markets")
+    reason = F.coalesce("_reason", F.when(markets.isNull(), "no array of markets"))
+    documents = _documents(files, f"{_MARK}markets array<string>")
+    return documents.select(files.columns[0], reason.alias("_reason"), markets.alias("entries"))
 
 
-def _texts(*names: str) -> str:
-    return ", ".join(f"{_MARK}{name} string" for name in names)
+def _market_entries(files: DataFrame) -> DataFrame:
+    """Each ``entry`` with its ``place`` from 1. An empty one in front is the file's verdict."""
+    entries = F.concat(F.array(F.lit(None)), F.coalesce("entries", F.array()))
+    placed = F.posexplode_outer(entries).alias("place", "entry")
+    return _market_lists(files).select(files.columns[0], "_reason", placed)
 
 
-def _identity(entry: str) -> list[Column]:
-    name = F.col(f"{entry}.{_MARK}name")
-    unmarked = F.when(name.startswith(_MARK), F.substr(name, F.lit(len(_MARK) + 1))).otherwise(name)
+def _line(identifier: str) -> list[Column]:
     return [
-        F.col(f"{entry}.{_MARK}id").try_cast("bigint").alias(f"{entry}_id"),
-        unmarked.alias(f"{entry}_name"),
+        F.col(identifier),
+        F.expr(f"if(place = 0, '{FILE}', '{ROW}') AS _kind"),
+        F.col("_reason"),
+        F.expr("CAST(NULL AS bigint) AS _record"),
+        F.expr("CAST(NULL AS array<string>) AS _fields"),
     ]
+
+
+def _contract_columns() -> list[Column]:
+    contract = F.col("contract")
+    prices = [_price(contract, field).alias(name) for name, field in PRICE_FIELDS.items()]
+    of_market = map(F.expr, ["place - 1 AS market_pos", "contract_pos", "market_id", "market_name"])
+    return [*of_market, *_identity(contract, "contract_"), *prices]
+
+
+def _object(entry: Column, fields: str) -> Column:
+    return F.from_json(F.when(entry.startswith("{"), entry), fields, _STRICT_JSON)
+
+
+def _identity(found: Column, prefix: str = "") -> list[Column]:
+    number = found[f"{_MARK}id"].try_cast("bigint")
+    return [number.alias(f"{prefix}id"), _unmarked(found[f"{_MARK}name"]).alias(f"{prefix}name")]
+
+
+def _price(contract: Column, field: str) -> Column:
+    return contract[f"{_MARK}{field}"].try_cast("double")
+
+
+def _fields(entries: Column) -> Column:
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(entries["key"], place + 2, F.size(entries)), entry["key"])
+
+    def as_text(entry: Column) -> Column:
+        name, value = _unmarked(entry["key"]), _unmarked(entry["value"])
+        return F.struct(name.alias("name"), value.alias("value"))
+
+    return F.transform(F.filter(entries, is_last), as_text)
+
+
+def _unmarked(value: Column) -> Column:
+    """A string as it was, or any other value as JSON with the strings in it as they were."""
+    as_json = F.regexp_replace(value, f'"{_MARK}{_STRING[1:]}', '"$1')
+    as_string = F.substr(value, F.lit(len(_MARK) + 1))
+    return F.when(value.startswith(_MARK), as_string).otherwise(as_json)

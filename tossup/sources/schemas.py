@@ -100,6 +100,15 @@ TABLES: Mapping[str, Mapping[str, str]] = {
     },
 }
 
+ARCHIVE_OF_FEED = {
+    "market": "market_snapshots",
+    "polls": "polls",
+    "averages": "poll_averages",
+    "model_a": "model_a_runs",
+    "model_b": "model_b_runs",
+    "odds": "odds_scrapes",
+}
+
 
 def column_types(table: str, *names: str) -> dict[str, str]:
     """The declared types of some columns of a table, in the order given."""
