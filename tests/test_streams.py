@@ -47,7 +47,7 @@ def hostile_deliveries() -> list[dict[str, list[dict]]]:
         (streams.stream_current_prices, "table"),
         (streams.stream_odds_windows, "table"),
         (streams.stream_price_jumps, "marks"),
-        (streams.stream_latest_polls, "latest"),
+        (streams.stream_latest_polls, "table"),
         (streams.stream_quote_sessions, "sessions"),
         (streams.stream_odds_market_gap, "windows"),
         (streams.stream_brier, "series"),
@@ -67,6 +67,29 @@ def test_a_stream_is_right_after_every_batch_and_survives_stops(after, tmp_path,
     assert_same_rows(after(job), expected())
 
 
+def test_a_small_batch_touches_only_the_state_of_its_own_contests(spark, after, tmp_path):
+    everywhere = [tick(number, 1, 0.4, f"Contest {number}") for number in range(200)]
+    others = dict.fromkeys([*ARCHIVES[1:], "contest_codes"], ())
+    after(streams.stream_comparison_report, market_snapshots=everywhere, **others)
+    late = [poll_row(9, "Belvane", 51, state="Contest 7"), poll_row(9, "Tarwick", 41)]
+    report = after(streams.stream_comparison_report, polls=late)
+    assert report.count() == 200
+    assert_same_rows(report.dropna(subset="latest_poll_pct").select("contest"), [("Contest 7",)])
+
+    changes = spark.read.format("statestore").options(readChangeFeed=True, changeStartBatchId=1)
+    changed = changes.load(f"{tmp_path}/out/stream_comparison_report/checkpoint")
+    assert_same_rows(changed.select("key.contest"), [("Contest 7",), ("Arlo",)])
+
+
+def test_timed_streams_that_feed_each_other_stop_when_one_fails(spark, tmp_path):
+    data_dir = deliver(tmp_path, polls=[])
+    polls = arrow_table("polls", []).drop_columns("pct")
+    pq.write_table(polls, f"{data_dir}/polls.parquet/1.parquet")
+    with pytest.raises(ValueError, match="pct"):
+        streams.stream_latest_polls(spark, data_dir, pace=Pace(every="1 second"))
+    assert not spark.streams.active
+
+
 def test_a_result_is_passed_on_once_even_if_its_batch_is_replayed(after, tmp_path):
     def expected():
         return stated_table("stream_new_poll_results", f"{tmp_path}/in")

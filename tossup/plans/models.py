@@ -28,9 +28,9 @@ from tossup.sources.schemas import TABLES
 from tossup.spec import ContestSpec
 
 RUN_KEY = ("state", "branch")
+RUN_VALUES = [name for name in TABLES["model_a_runs"] if name not in (*RUN_KEY, "modeldate")]
 
 _RUN_COLUMNS = TABLES["model_a_runs"]
-_RUN_VALUES = [name for name in _RUN_COLUMNS if name not in (*RUN_KEY, "modeldate")]
 
 # A side's columns in model A's wide row, where the role is "inc" or "chal".
 _ROLE_COLUMNS = {
@@ -54,7 +54,7 @@ def labeled_runs(runs: DataFrame, spec: ContestSpec) -> DataFrame:
 
 def latest_runs(labeled: DataFrame, text_dates: bool = False) -> DataFrame:
     """The latest of the `labeled_runs` per raw state and branch, with its ``model_date``."""
-    return latest_by_date(labeled, RUN_KEY, "modeldate", _RUN_VALUES, "model_date", not text_dates)
+    return latest_by_date(labeled, RUN_KEY, "modeldate", RUN_VALUES, "model_date", not text_dates)
 
 
 def split_sides(dated: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from tossup.operators.joins import left_join, lookup_map
 from tossup.spec import ContestSpec
 
 CANDIDATE = ("contest", "candidate_name")
+# Among a candidate's results, the one that is greatest in these columns is the latest.
+RESULT_ORDER = ("question_id", "latest_poll_pct", "poll_end_date", "pollster", "side")
 AVERAGE_MEASURES = ("pct_estimate", "pct_trend_adjusted")
 
 _RESULT_COLUMNS = (
@@ -66,8 +68,7 @@ def poll_results(polls: DataFrame, spec: ContestSpec) -> DataFrame:
 
 def highest_question(results: DataFrame) -> DataFrame:
     """Each candidate's result from the highest question id, which rises with publication."""
-    order = ["question_id", "latest_poll_pct", "poll_end_date", "pollster", "side"]
-    return latest_row(results, CANDIDATE, order)
+    return latest_row(results, CANDIDATE, RESULT_ORDER)
 
 
 def latest_polls(polls: DataFrame, spec: ContestSpec) -> DataFrame:

@@ -1,50 +1,66 @@
-"""The latest head-to-head polls, while the rows of a question arrive apart."""
+"""The latest head-to-head polls, while the rows of a question arrive apart.
+
+That takes state per question and then per candidate. Spark cannot chain two such aggregates without
+a watermark, so one stream passes on its results through a folder, and a second one follows that.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tossup.plans.polls import CANDIDATE, RESULT_ORDER, highest_question, poll_results
+from tossup.sources.folders import make_folder
+from tossup.sources.scratch import materialized_briefly
+from tossup.spec import ContestSpec
+from tossup.streaming.runner import StreamRun
 
-from tossup.operators.groups import drop_lone_rows
-from tossup.operators.reshape import union_by_name
-from tossup.plans.polls import CANDIDATE, highest_question
-from tossup.sources.scratch import materialize
-from tossup.sources.stored import AppendTable, KeyedTable, by_bucket, by_range
+_RESULT = {
+    "contest": "string",
+    "candidate_name": "string",
+    "side": "string",
+    "question_id": "bigint",
+    "pollster": "string",
+    "latest_poll_pct": "double",
+    "poll_end_date": "string",
+}
 
 
-class QuestionMemory:
-    """Remembers one row of each question per batch.
+class QuestionRelay:
+    """Passes on, for each batch, every candidate's best result from a question that counts.
 
-    That is enough: a remembered row proves that its question has been seen before, and if it came
-    alone, it is itself the row that was held back.
+    The state store has each question's number of rows and the first of them, which is held back for
+    as long as it is alone. A result may be passed on twice, which changes no maximum.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._rows = AppendTable(spark, folder, part=by_range("question_id"))
+    def __init__(self, run: StreamRun, spec: ContestSpec) -> None:
+        self._run, self._spec = run.branch("questions"), spec
+        self._folder = make_folder(run.spark, f"{self._run.folder}/leaders")
 
-    def qualify(self, results: DataFrame, batch: int) -> DataFrame:
-        """The batch's `polls.poll_results` that count, with the held-back rows they release."""
-        one_each = results.dropna(subset=["question_id"]).dropDuplicates(["question_id"])
-        questions = self._rows.append(one_each, batch).select("question_id")
-        remembered = self._rows.earlier(questions)
-        return drop_lone_rows(union_by_name([results, remembered]), "question_id")
+    def drain(self) -> None:
+        """Run the stream of polls."""
+        self._run.drain(self._results_and_questions, self._pass_on, mode="update")
 
+    def leaders(self) -> DataFrame:
+        """What is passed on, as a stream of `poll_results`."""
+        return self._run.follow(self._folder, ", ".join(map(" ".join, _RESULT.items())))
 
-class LatestPolls:
-    """The rows of `polls.latest_polls` over everything merged so far."""
+    def _results_and_questions(self) -> DataFrame:
+        results = poll_results(self._run.open("polls"), self._spec).dropna(subset="question_id")
+        results = results.select("question_id", F.struct("*").alias("result"))
+        # The stored state is merged before a batch's rows, so the first row stays the first.
+        questions = results.groupBy("question_id").agg(
+            F.first("result").alias("result"), F.count("*").alias("rows")
+        )
+        return questions.unionByName(results, allowMissingColumns=True)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._questions = QuestionMemory(spark, f"{folder}/questions")
-        self._latest = KeyedTable(spark, f"{folder}/latest", CANDIDATE, part=by_bucket("contest"))
+    def _pass_on(self, batch: DataFrame, _: int) -> None:
+        with materialized_briefly(batch) as rows:
+            counting = rows.join(rows.where("rows = 1"), "question_id", "left_anti")
+            highest_question(counting.select("result.*")).write.mode("append").parquet(self._folder)
 
-    def merge(self, results: DataFrame, batch: int) -> None:
-        """Take in a batch of `polls.poll_results`."""
-        leaders = highest_question(self._questions.qualify(materialize(results), batch))
-        if self._latest.exists():
-            leaders = materialize(leaders)
-            stored = self._latest.read(only=leaders.select(*CANDIDATE))
-            leaders = highest_question(union_by_name([leaders, stored]))
-        self._latest.upsert(leaders, batch=batch)
 
-    def read(self) -> DataFrame:
-        """The latest polls."""
-        return self._latest.read()
+def latest_results(leaders: DataFrame) -> DataFrame:
+    """`highest_question` as an aggregate, which a stream can keep in its state store."""
+    latest = leaders.groupBy(*CANDIDATE).agg(F.max(F.struct(*RESULT_ORDER)).alias("latest"))
+    return latest.select(*CANDIDATE, "latest.*").select(*leaders.columns)

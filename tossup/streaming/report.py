@@ -2,89 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tossup.functions.dates import parse_date
-from tossup.operators.groups import latest_rows
-from tossup.operators.reshape import union_by_name
 from tossup.plans import market, models, odds, polls
-from tossup.plans.report import Feeds, LatestViews, comparison_report
-from tossup.sources.scratch import materialize
-from tossup.sources.stored import KeyedTable, by_bucket
+from tossup.plans.report import KEY, Feeds, LatestViews, comparison_report
+from tossup.sources.scratch import materialized_briefly
+from tossup.sources.stored import KeyedTable
 from tossup.spec import ContestSpec
-from tossup.streaming.polls import QuestionMemory
+from tossup.streaming.standings import Contenders, standing_rows
 
 
-def arrivals(feeds: Feeds, spec: ContestSpec) -> DataFrame:
-    """The labeled rows of all five feeds as one stream, so that one checkpoint covers them."""
+def standings(feeds: Feeds, spec: ContestSpec) -> DataFrame:
+    """The `standing_rows` of five streams, of which the polls are `QuestionRelay.leaders`.
+
+    Rows are kept whether or not their contest has a market so far.
+    """
+
+    def visit(time: str, number: str) -> list[Column]:
+        micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})"
+        return [F.expr(micros), F.col(number)]
+
+    prices = market.market_prices(feeds.contracts, prices=market.BUYING_PRICES)
+    lines = odds.consensus(feeds.lines)
     runs = models.labeled_runs(feeds.model_a_runs, spec)
-    return _packed(
-        LatestViews(
-            market=market.market_prices(feeds.contracts, prices=market.BUYING_PRICES),
-            odds=odds.consensus(feeds.lines),
-            poll=polls.poll_results(feeds.polls, spec),
-            model_a=runs.withColumn("model_date", parse_date("modeldate")),
-            model_b=models.one_sided_model(feeds.model_b_runs, feeds.contest_codes, spec),
-        )
+    runs = runs.withColumn("model_date", parse_date("modeldate"))
+    forecasts = models.one_sided_model(feeds.model_b_runs, feeds.contest_codes, spec)
+    forecasts = forecasts.dropna(subset="model_date")
+    question, *details = polls.RESULT_ORDER
+    by_date, by_snapshot = [F.unix_date("model_date")], visit(*market.SNAPSHOT_ORDER)
+    return standing_rows(
+        {
+            "market": Contenders(prices, [*KEY, *market.BUYING_PRICES], by_snapshot),
+            "odds": Contenders(lines, [*KEY, "odds_prob"], visit(*odds.SCRAPE_ORDER)),
+            "poll": Contenders(feeds.polls, ["*"], [F.col(question)], ["candidate_name"], details),
+            "model_a": Contenders(runs, ["*"], by_date, models.RUN_KEY, models.RUN_VALUES),
+            "model_b": Contenders(forecasts, [*KEY, "model_b_prob"], by_date),
+        }
     )
 
 
 class LiveReport:
-    """Stores, beside the report, the rows of each feed that nothing has superseded yet.
-
-    They are kept whether or not their contest has a market so far. A batch rewrites them, and the
-    report, only for the contests that it mentions.
-    """
+    """The stored report. A batch writes the contests that it mentions, and reads no others."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: ContestSpec) -> None:
-        self._questions = QuestionMemory(spark, f"{folder}/questions")
-        self._standing = KeyedTable(
-            spark, f"{folder}/standing", ["contest"], part=by_bucket("contest")
-        )
         self._report = KeyedTable(spark, f"{folder}/report", ["contest"])
         self._spec = spec
 
-    def merge(self, arrived: DataFrame, batch: int) -> None:
-        """Take in a batch of `arrivals`."""
-        arrived = materialize(arrived)
-        qualified = self._questions.qualify(_unpacked(arrived).poll, batch)
-        leading = materialize(polls.highest_question(qualified))
-        parts = [arrived.where("poll IS NULL"), _in_column("poll", leading)]
-        if self._standing.exists():
-            mentioned = arrived.select("contest").union(leading.select("contest")).distinct()
-            parts.append(materialize(self._standing.read(only=mentioned)))
-        pool = union_by_name(parts)
-
-        standing = _unpacked(self._standing.upsert(_packed(_latest(_unpacked(pool))), batch=batch))
-        views = standing._replace(model_a=models.split_sides(standing.model_a))
-        self._report.upsert(comparison_report(views, self._spec), batch=batch)
+    def update(self, changed: DataFrame, _: int) -> None:
+        """Take in a batch of `standings`. Doing so twice changes nothing."""
+        with materialized_briefly(changed) as contests:
+            rows = LatestViews(*(contests.select(F.inline(feed)) for feed in LatestViews._fields))
+            views = rows._replace(model_a=models.split_sides(rows.model_a))
+            self._report.upsert(comparison_report(views, self._spec))
 
     def read(self) -> DataFrame:
-        """The report over all rows merged so far."""
+        """The report over all rows taken in so far."""
         return self._report.read()
-
-
-def _latest(rows: LatestViews) -> LatestViews:
-    return LatestViews(
-        market=market.newest_snapshot(rows.market),
-        odds=latest_rows(rows.odds, ["contest"], odds.SCRAPE_ORDER),
-        poll=polls.highest_question(rows.poll),
-        model_a=models.latest_runs(rows.model_a),
-        model_b=latest_rows(rows.model_b.dropna(subset="model_date"), ["contest"], ["model_date"]),
-    )
-
-
-def _in_column(feed: str, rows: DataFrame) -> DataFrame:
-    return rows.dropna(subset=["contest"]).selectExpr("contest", f"struct(*) AS {feed}")
-
-
-def _packed(feeds: LatestViews) -> DataFrame:
-    """One table with a struct column per feed, of which each row fills one."""
-    return union_by_name(_in_column(feed, rows) for feed, rows in feeds._asdict().items())
-
-
-def _unpacked(packed: DataFrame) -> LatestViews:
-    return LatestViews._make(
-        packed.where(f"{feed}.contest IS NOT NULL").select(f"{feed}.*")
-        for feed in LatestViews._fields
-    )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
+from threading import Event
 
 import pyarrow as pa
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from tossup.functions.names import quoted
 from tossup.operators.columns import require_columns
 from tossup.plans.odds import venue_columns
-from tossup.session import default_settings
+from tossup.session import default_settings, run_together
 from tossup.sources.archive import (
     read_table,
     require_market_fields,
@@ -95,6 +97,28 @@ class StreamRun:
         self._pace = pace
         self._watched: dict[str, _WatchedFolder] = {}
         self._found_venues: list[str] = []
+        self._has_ended = Event()
+
+    def branch(self, name: str) -> StreamRun:
+        """A further stream of this job, with its checkpoint in a subfolder."""
+        branch = StreamRun(self.spark, self.data_dir, f"{self.folder}/{name}", self._pace)
+        branch._has_ended = self._has_ended
+        return branch
+
+    def in_series(self, *streams: Callable[[], object]) -> None:
+        """Run streams that each feed the next: in turn, or, if timed, together until one ends."""
+
+        def run_until_ended(stream: Callable[[], object]) -> None:
+            try:
+                stream()
+            finally:
+                self._has_ended.set()
+
+        if self._pace.every:
+            run_together(self.spark, run_until_ended, streams)
+        else:
+            for stream in streams:
+                stream()
 
     def open(
         self, name: str, venues: Sequence[str] = (), prices: Iterable[str] = PRICE_FIELDS
@@ -120,7 +144,11 @@ class StreamRun:
         else:
             self._watched[name] = _WatchedFolder(self.spark, name, path, columns, prices, {*files})
         schema = ", ".join(f"{quoted(c)} {types.get(c.lower(), 'string')}" for c in columns)
-        return self._reader(path).schema(schema).parquet(path)
+        return self.follow(path, schema)
+
+    def follow(self, folder: str, schema: str) -> DataFrame:
+        """The rows of the Parquet files that appear in a folder."""
+        return self._reader(folder).schema(schema).parquet(folder)
 
     def open_files(self, pattern: str) -> DataFrame:
         """The ``path`` of each non-empty file that appears at a glob pattern."""
@@ -165,11 +193,14 @@ class StreamRun:
         self._run(stream.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(stream.schema).parquet(path)
 
-    def upsert(self, aggregate: Build, keys: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, aggregate: Build, keys: Sequence[str], *fed_by: Callable[[], object]
+    ) -> DataFrame:
         """Upsert the rows of an aggregate that each batch changes, and return the table."""
         table = KeyedTable(self.spark, f"{self.folder}/table", keys)
         # A replayed batch is written again: that is harmless, and the state store needs it run.
-        self.drain(aggregate, lambda changed, _: table.upsert(changed), mode="update")
+        drain = partial(self.drain, aggregate, lambda changed, _: table.upsert(changed), "update")
+        self.in_series(*fed_by, drain)
         return table.read()
 
     def _reader(self, path: str) -> DataStreamReader:
@@ -186,7 +217,8 @@ class StreamRun:
         with default_settings(self.spark, _STATE_SETTINGS):
             query = writer.start()
         try:
-            query.awaitTermination()
+            while not (query.awaitTermination(timeout=1) or self._has_ended.is_set()):
+                continue
         finally:
             query.stop()
 
