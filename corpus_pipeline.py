@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns that they were
 given. The operators' docstrings say what becomes of nulls, empty texts and repeated rows; an empty
 table stays empty, and further columns pass through whatever they are called.
+
+No stage judges what a text says, so abusive documents stay in. Filter by `tossup.llm.toxicity`
+first if they should not.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with surrogates for its personal data and ``n_chars`` brought up to date."""
+    """Keep every row, with surrogates for personal data and credentials, and its ``n_chars``."""
     replaced = replace_entities(docs, surrogate_key(spark))
     row = F.col("row")
     if "n_chars" in docs.columns:

@@ -9,13 +9,13 @@ from tossup.sources.scratch import materialize
 
 
 def test_every_stage_takes_effect_on_odd_rows(spark, table):
-    # The junk, the copies and the person are made up for the test.
+    # The junk, the copies, the person and the password are made up for the test.
     rows = [(i, prose(200, i), f"source {i % 3}") for i in range(30)] + odd_rows(3000)
     rows += [
         (100, "buy " * 50, "web"),
         (101, prose(200, 1), "web"),
         (102, prose(200, 2) + " and more", "web"),
-        (103, prose(80, 103) + " ask Bob Quill at bob@example.org", "a source"),
+        (103, prose(80, 103) + " ask Bob Quill at bob@example.org for pwd=madeup12", "a source"),
     ]
     docs = with_clashing_columns(table(DOCUMENTS, rows))
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
@@ -30,7 +30,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, table):
     ]
     assert ids[0] == Counter([*range(30), 101, 102, 103, 9004, 9005, 9006, 9006, 9006, None])
     assert ids[1] == ids[2] == ids[0] - Counter([101, 102, 9006])
-    assert private.where("text RLIKE 'Quill|bob@' OR n_chars != length(text)").count() == 0
+    assert private.where("text RLIKE 'Quill|bob@|madeup' OR n_chars != length(text)").count() == 0
     assert ids[3][103] == 2 and ids[3] <= ids[2] + ids[2]
     assert Counter(i for (i,) in rows_of(packed.where("start = 0").select("doc_id"))) == ids[3]
 

@@ -4,33 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tossup.llm.expressions import first_case, let
-
-# Common given names by script and gender.
-GIVEN_NAMES = {
-    ("Latin", "female"): """
-        Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elizabeth Emily Emma Fatima Greta
-        Isabel Jane Jennifer Jessica Julia Karen Katharina Linda Lucia Margaret Maria Marie Mary
-        Monika Nancy Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula
-    """.split(),
-    ("Latin", "male"): """
-        Ahmed Andrew Antonio Bob Carlos Charles Daniel David Diego François George Hans Jacques
-        James Javier John Joseph José Juan Jürgen Kevin Klaus Luis Matthew Michael Miguel Mohammed
-        Oliver Paul Peter Pierre Richard Robert Thomas William Wolfgang
-    """.split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
-    ("Greek", "female"): "Αγγελική Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
-    ("Greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
-}
-# Forms of address, after which a capitalized word is a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
-# What may stand before a surname.
-PARTICLES = ["bin", "da", "de", "de la", "del", "di", "van", "van de", "van den", "van der", "von"]
+from tossup.llm import credentials
+from tossup.llm.expressions import first_case, is_all, let, matches
+from tossup.llm.name_lists import (
+    GENDER_ENDINGS,
+    GIVEN_NAMES,
+    HAN_GIVEN,
+    HAN_SURNAMES,
+    HAN_TITLES,
+    TELLING_ENDINGS,
+)
 
 # Letters that may stand for each other: digits, and each alphabet's vowels and consonants.
 _ALPHABETS = (
@@ -63,19 +51,14 @@ _ALL_CLASSES = (
 _HEX_CLASSES = (("[0-9]", "0123456789"), ("[a-f]", "abcdef"))
 # From this attempt on, a format counts as crowded, and replacements may be longer than it allows.
 CROWDED = 8
+# How many attempts a given name has at a name from the lists, before it invents one.
+_LISTED_ATTEMPTS = 4
+_INITIALS = (ascii_lowercase, "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")
+# What is said just before a card number, and just before other numbers of that length.
+_BEFORE_CARDS = "amex|card|carte|cc|karte|mastercard|pan|tarjeta|visa"
+_BEFORE_NUMBERS = "epoch|id|invoice|order|ref|reference|serial|time|timestamp|tracking|ts"
 
-_ALL_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
-_NAME = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
-_PARTICLE = f"(?:{'|'.join(PARTICLES)})"
-# A name ends where the next person or an e-mail address begins.
-_GOES_ON = rf"(?!(?:{_TITLE}|{_ALL_GIVEN}) \p{{Lu}}|[^\s@]{{1,64}}+@)"
-# A title or a known given name, then up to three more names. The lookahead only saves time.
-PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? (?:{_PARTICLE} )?\p{{Lu}})(?:{_TITLE}|{_ALL_GIVEN})"
-    rf"(?: (?:{_TITLE}|{_ALL_GIVEN}|\p{{Lu}}\.)){{0,3}}(?: {_PARTICLE})? {_NAME}"
-    rf"(?:(?: \p{{Lu}}\.| {_PARTICLE})? {_GOES_ON}{_NAME}){{0,2}}"
-)
+Random = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -84,16 +67,18 @@ class Kind:
 
     ``pattern`` matches a mention. Without what ``layout`` matches, and in lower case, the mention
     is its identity. ``draw`` takes the identity, a keyed random function and the attempt's number.
+    ``is_meant``, if given, takes a match and the text before it, and tells it from a look-alike.
     """
 
     name: str
     pattern: str
-    draw: Callable[[Column, Callable[[Column], Column], int], Column]
+    draw: Callable[[Column, Random, Column], Column]
     layout: str = "^$"
+    is_meant: Callable[[Column, Column], Column] | None = None
 
 
 def _scrambled(
-    text: Column, seed: Column, attempt: int, classes: Sequence[tuple[str, str]] = _ALL_CLASSES
+    text: Column, seed: Column, attempt: Column, classes: Sequence[tuple[str, str]] = _ALL_CLASSES
 ) -> Column:
     """Each letter or digit replaced by a random one of its class; anything else stays."""
 
@@ -104,7 +89,7 @@ def _scrambled(
             picked = let(alphabet, lambda a: a.substr(_below(draw, F.length(a)) + 1, F.lit(1)))
             return F.coalesce(picked, character)
 
-        longer = F.concat(text, F.repeat(F.right(text, F.lit(2)), max(0, attempt - CROWDED + 1)))
+        longer = F.concat(text, F.repeat(F.right(text, F.lit(2)), attempt - CROWDED + 1))
         return F.concat_ws("", F.transform(_characters(longer), replaced))
 
     return let(seed, scramble)
@@ -115,30 +100,48 @@ def _keeping(
 ) -> Callable:
     """Draws that keep the start and end of an identity, and depend only on what lies between."""
 
-    def draw(identity: Column, random: Callable[[Column], Column], attempt: int) -> Column:
+    def draw(identity: Column, random: Random, attempt: Column) -> Column:
         before, stem, after = (
-            F.regexp_extract(identity, f"^({start})(.+?)({end})$", group) for group in (1, 2, 3)
+            F.regexp_extract(identity, f"(?s)^({start})(.+?)({end})$", i) for i in (1, 2, 3)
         )
         return F.concat(before, _scrambled(stem, random(stem), attempt, classes), after)
 
     return draw
 
 
-def _draw_card(identity: Column, random: Callable[[Column], Column], attempt: int) -> Column:
-    """A number of the same network with a valid Luhn check digit."""
+def _draw_card(identity: Column, random: Random, attempt: Column) -> Column:
+    """A number of the same network with a valid check digit."""
+    account = _scrambled(F.regexp_replace(identity, "^.|.$", ""), random(identity), attempt)
+    return let(F.concat(F.left(identity, F.lit(1)), account), _with_luhn_digit)
 
-    def checked(body: Column) -> Column:
-        weighted = F.transform(
-            _characters(F.reverse(body)), lambda d, i: d.cast("int") * (2 - i % 2)
-        )
-        total = F.aggregate(weighted, F.lit(0), lambda t, d: t + F.when(d > 9, d - 9).otherwise(d))
-        return F.concat(body, F.pmod(-total, F.lit(10)))
 
-    account = _scrambled(F.regexp_replace(identity, "^.|.$", ""), random(identity), attempt)
-    return let(F.concat(F.left(identity, F.lit(1)), account), checked)
+def _is_card(found: Column, before: Column) -> Column:
+    """A number is a card if it is called one, or if a bank could have issued it.
+
+    None starts with 0 or 1, as timestamps do. A wrong check digit may be a slip of the hand, so it
+    clears only a number that is called something else.
+    """
+
+    def is_called(names: str) -> Column:
+        return before.rlike(rf"(?i)(?<!\p{{L}})(?:{names})(?!\p{{L}})\D{{0,16}}\z")
 
+    digits = F.regexp_replace(found, r"\D", "")
+    is_valid = digits == _with_luhn_digit(F.regexp_replace(digits, ".$", ""))
+    could_be_issued = digits.rlike("^[2-9]") & (is_valid | ~is_called(_BEFORE_NUMBERS))
+    return is_called(_BEFORE_CARDS) | could_be_issued
 
-def _draw_iban(identity: Column, random: Callable[[Column], Column], attempt: int) -> Column:
+
+def _is_unmasked(found: Column, before: Column) -> Column:
+    return F.regexp_replace(found, _CREDENTIAL_LEAD, "").rlike(r"[\p{L}\p{N}]")
+
+
+def _with_luhn_digit(body: Column) -> Column:
+    weighted = F.transform(_characters(F.reverse(body)), lambda d, i: d.cast("int") * (2 - i % 2))
+    total = F.aggregate(weighted, F.lit(0), lambda t, d: t + F.when(d > 9, d - 9).otherwise(d))
+    return F.concat(body, F.pmod(-total, F.lit(10)))
+
+
+def _draw_iban(identity: Column, random: Random, attempt: Column) -> Column:
     """An account in the same country with valid check digits."""
     country = F.left(identity, F.lit(2))
 
@@ -155,28 +158,74 @@ def _draw_iban(identity: Column, random: Callable[[Column], Column], attempt: in
     return let(_scrambled(F.substr(identity, F.lit(5)), random(identity), attempt), checked)
 
 
-def _draw_address(identity: Column, random: Callable[[Column], Column], attempt: int) -> Column:
+def _draw_address(identity: Column, random: Random, attempt: Column) -> Column:
     """A valid IPv4 address whose octets have as many digits as before, while there is room."""
 
     def octet(old: Column, i: Column) -> Column:
-        width = F.length(old) if attempt < CROWDED else F.lit(0)
+        width = F.when(attempt < CROWDED, F.length(old)).otherwise(0)
         least, count = F.lit([1, 1, 10, 100])[width], F.lit([254, 9, 90, 155])[width]
         return (least + _below(F.xxhash64(random(identity), i), count)).cast("string")
 
     return F.concat_ws(".", F.transform(F.split(identity, r"\."), octet))
 
 
-def _draw_given_name(identity: Column, random: Callable[[Column], Column], attempt: int) -> Column:
-    """The next name of the same script and gender in a keyed order, so no two get the same."""
-    pools = [[name.lower() for name in names] for names in GIVEN_NAMES.values()]
-    pool = first_case((identity.isin(names), F.lit(names)) for names in pools)
-    shuffled = F.sort_array(F.transform(pool, lambda n: F.struct(random(n), n.alias("name"))))
-    return let(
-        shuffled["name"],
-        lambda names: names[_below(F.array_position(names, identity), F.size(names))],
+def _draw_name(identity: Column, random: Random, attempt: Column) -> Column:
+    """For a listed given name, another of its script and gender, or else one that ends like them.
+
+    Any other word is scrambled, but for an ending that shows gender or descent.
+    """
+    lists = {group: " ".join(names).lower() for group, names in GIVEN_NAMES.items()}
+    is_in = {group: is_all(names.replace(" ", "|"), identity) for group, names in lists.items()}
+    others = first_case((is_in[group], names) for group, names in lists.items())
+    ending = first_case((is_in[group], ending) for group, ending in GENDER_ENDINGS.items())
+    stem = F.left(identity, F.greatest(F.length(identity) - F.length(ending), F.lit(3)))
+    return (
+        F.when(ending.isNull(), _keeping(end=f"{TELLING_ENDINGS}|")(identity, random, attempt))
+        .when(attempt < _LISTED_ATTEMPTS, _picked(others, random(identity)))
+        .otherwise(F.concat(_scrambled(stem, random(identity), attempt), ending))
     )
 
 
+def _draw_initial(identity: Column, random: Random, attempt: Column) -> Column:
+    """The letter a keyed number of places on in its alphabet, so that no two get the same."""
+
+    def shifted(letters: str) -> Column:
+        step = _below(F.xxhash64(random(F.lit(letters))), F.lit(len(letters) - 1))
+        place = (F.position(identity, F.lit(letters)) + step) % len(letters)
+        return F.substr(F.lit(letters), place + 1, F.lit(1))
+
+    return first_case((F.lit(each).contains(identity), shifted(each)) for each in _INITIALS)
+
+
+def _draw_han_name(identity: Column, random: Random, attempt: Column) -> Column:
+    """A common surname and a given name of the same gender, or failing that any characters."""
+    female, male = (" ".join(HAN_GIVEN[gender]) for gender in ("female", "male"))
+    given = F.when(F.lit(female).contains(F.right(identity, F.lit(1))), female).otherwise(male)
+    lists, seed = enumerate([F.lit(" ".join(HAN_SURNAMES)), given, given]), random(identity)
+    name = F.concat(*(_picked(each, F.concat(seed, F.lit(place))) for place, each in lists))
+    listed = F.when(attempt < _LISTED_ATTEMPTS, F.left(name, F.length(identity)))
+    return listed.otherwise(_scrambled(identity, seed, attempt))
+
+
+def with_names(drawn: Column, address: Column, names: Column) -> Column:
+    """A drawn e-mail address, with their surrogates in the place of the real one's ``names``."""
+
+    def runs(text: Column) -> Column:
+        return matches(F.substring_index(text, "@", 1), r"\p{L}+|\P{L}+")
+
+    def chosen(real: Column, scrambled: Column) -> Column:
+        return F.coalesce(F.try_element_at(names, real), scrambled)
+
+    mailbox = F.concat_ws("", F.zip_with(runs(address), runs(drawn), chosen))
+    renamed = F.concat_ws("@", mailbox, F.substring_index(drawn, "@", -1))
+    return F.when(names.isNull(), drawn).otherwise(renamed)
+
+
+def _picked(choices: Column, seed: Column) -> Column:
+    """One of some words that are separated by spaces."""
+    return let(F.split(choices, " "), lambda words: words[_below(F.xxhash64(seed), F.size(words))])
+
+
 def _below(number: Column, bound: Column) -> Column:
     return F.pmod(number, bound).cast("int")
 
@@ -194,15 +243,57 @@ _IPV6 = (
     rf"(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})"
 )
 
-# Kinds that are recognized by their format alone. Where two match, the earlier one counts.
+# A name that says it holds a credential. A bare "key" too often holds something else.
+_ASSIGNED = (
+    rf"(?=[A-Za-z0-9_-]{{1,64}}+{credentials.ASSIGNS})(?!(?i:key)\b)[A-Za-z0-9_-]*"
+    rf"(?i:{credentials.SENSITIVE_NAMES}){credentials.ASSIGNS}"
+)
+# Prose and code have words and expressions there. A credential is quoted, has a digit, or follows
+# an equals sign directly, and it is no placeholder or call.
+_LITERAL = r"(?:[\"']|(?<=\w=)|(?=[^\s\"',;\d]{0,64}+\d))(?![$<{%=]|[\w.]{1,64}+[(\[])"
+# What leads up to a credential, and the credential. A password in a URL takes its host along.
+_CREDENTIALS = {
+    credentials.BEFORE_PRIVATE_KEY: credentials.PRIVATE_KEY,
+    credentials.BEFORE_URL_PASSWORD: rf"{credentials.URL_PASSWORD}@[\w.-]*\w",
+    _ASSIGNED + _LITERAL: credentials.ASSIGNED_VALUE,
+    r"Bearer (?=[^\s\d]{0,64}+\d)": r"[\w.+/-]{16,}",
+}
+_CREDENTIAL_LEAD = f"^(?:{'|'.join(_CREDENTIALS)})"
+_NATIONAL_PHONE = r"(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,4}|0\d(?:[ .]\d\d){4}"
+
+# The words of people's names, which `tossup.llm.people` finds.
+NAME = Kind("name", ".+", _draw_name)
+INITIAL = Kind("initial", ".", _draw_initial)
+# A common surname, and either characters that given names are made of or a form of address.
+HAN_NAME = Kind(
+    "han_name",
+    rf"(?=\p{{InCJKUnifiedIdeographs}})[{HAN_SURNAMES}](?:[{''.join(HAN_GIVEN.values())}]{{1,2}}"
+    rf"|\p{{IsHan}}{{0,2}}?(?={'|'.join(HAN_TITLES)}))",
+    _draw_han_name,
+)
+EMAIL = Kind(
+    "email",
+    r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,253}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+    _keeping(end=r"\.\p{L}+"),
+)
+# Kinds that are recognized by their format. Where two match, the earlier one counts.
 FORMATS = (
+    EMAIL,
     Kind(
-        "email",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,253}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-        _keeping(end=r"\.\p{L}+"),
+        "credential",
+        "|".join([*map("".join, _CREDENTIALS.items()), credentials.PROVIDER_KEY]),
+        _keeping(start=f"akia|asia|eyj|{credentials.PROVIDER_PREFIXES.lower()}|"),
+        _CREDENTIAL_LEAD,
+        _is_unmasked,
     ),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}", _keeping(), "-"),
-    Kind("card", r"\d{4}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _draw_card, "[ -]"),
+    Kind(
+        "card",
+        r"\d{4}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
+        _draw_card,
+        "[ -]",
+        _is_card,
+    ),
     Kind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _draw_address),
     Kind("ipv6_address", _IPV6, _keeping(start="[^:]+", classes=_HEX_CLASSES)),
     Kind(
@@ -213,8 +304,9 @@ FORMATS = (
     ),
     Kind(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
-        _keeping(start=r"\+\d\d|"),
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}"
+        f"|{_NATIONAL_PHONE}",
+        _keeping(start=r"\+\d\d|0|"),
         r"^\+?1(?=(?:\D*\d){10}$)|[ .()-]",
     ),
     Kind(
@@ -224,11 +316,3 @@ FORMATS = (
         " ",
     ),
 )
-_KEPT_WORD = "|".join([_TITLE, *sorted({*" ".join(PARTICLES).split()})])
-# The words of a person's name. Titles and particles stay, and so does an ending of a surname that
-# shows gender or descent.
-NAME_PARTS = (
-    Kind("title", _KEPT_WORD, lambda identity, random, attempt: identity),
-    Kind("given_name", _ALL_GIVEN, _draw_given_name),
-    Kind("surname", ".+", _keeping(end="[оеё]ва?|ина?|ский|ская|ος|ου|ης|ski|ska|")),
-)

@@ -25,6 +25,11 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def is_all(pattern: str, text: Column) -> Column:
+    """Whether a regex matches the whole text."""
+    return text.rlike(rf"^(?:{pattern})\z")
+
+
 def count_matches(text: Column, pattern: str) -> Column:
     """How often a regex matches."""
     return F.regexp_count(text, F.lit(pattern)).cast("long")

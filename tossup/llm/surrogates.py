@@ -2,7 +2,9 @@
 
 Every distinct entity of the corpus draws a surrogate from a secret key. A draw that equals a real
 entity, or the surrogate of another one, is drawn again. So different entities stay different, and
-all mentions of one entity, in any document and any layout, get the same surrogate.
+all mentions of one entity, in any document and any layout, get the same surrogate. Given names and
+surnames are entities of one kind, so no word of a real name is part of any surrogate person, and
+two people who differ in a word still do.
 
 Only documents that mention something are shuffled. Entities are made distinct before they draw,
 and the join back to their mentions is one that Spark can split when an entity is everywhere.
@@ -10,23 +12,28 @@ and the join back to their mentions is one that Spark can split when an entity i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tossup.llm.entities import FORMATS, NAME_PARTS, PERSON
-from tossup.llm.expressions import first_case, let, matches, whole_row
+from tossup.llm.entities import EMAIL, FORMATS, HAN_NAME, INITIAL, NAME, Kind, with_names
+from tossup.llm.expressions import first_case, is_all, let, matches, whole_row
+from tossup.llm.people import CAPITALIZED, FILLER, PERSON, WORD_END, WORD_START, find_names
+from tossup.operators.bloom import might_match
+from tossup.operators.columns import with_costly_column
 from tossup.sources.scratch import materialize, materialize_with
 
-_KINDS = (*FORMATS, *NAME_PARTS)
-_MENTION = "|".join([*(kind.pattern for kind in FORMATS), PERSON])
-_EDGES = (r"(?<![\p{L}\p{N}])(?:", r")(?![\p{L}\p{N}])")
-# Titles, particles and initials, which point to no one when they stand alone.
-_NAMES_NOBODY = rf"{NAME_PARTS[0].pattern}|\p{{Lu}}\."
+_WHOLE_KINDS = (*FORMATS, HAN_NAME)
+_ALTERNATIVES = "|".join([*(kind.pattern for kind in FORMATS), PERSON, CAPITALIZED])
+# A lower-case word before a space and a letter starts nothing. Saying so first only saves time.
+_NO_PLAIN_WORD = r"(?=[\p{L}\p{N}+(])(?!\p{Ll}++[.,]? \p{L})"
+# Anything that may have to be replaced. Chinese is written without spaces between its words.
+_SPAN = f"{WORD_START}{_NO_PLAIN_WORD}(?:{_ALTERNATIVES}){WORD_END}|{HAN_NAME.pattern}"
+_OPENS_SENTENCE = r"(?:^|[.!?:\n])[^\p{L}\p{N}]*\z"
+_CONTEXT_CHARS = 40
 _ENTITY = ["kind", "identity"]
-# These draw from a fixed list in a way that cannot collide.
-_LISTED_KINDS = ["title", "given_name"]
 _MAX_ATTEMPTS = 64
 
 
@@ -36,136 +43,221 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     ``row`` is the input row as a struct, so further columns are safe. ``replacements`` lists the
     ``kind`` and ``surrogate`` of all that was replaced, in order; the real values appear nowhere.
 
-    E-mail, IP and MAC addresses and phone, card, social security and bank account numbers are found
-    by their format; the short and the full form of an IPv6 address count as two. People are found
-    by a title or a common given name, and the words of their names, other than titles, particles
-    and initials, are then replaced wherever that document repeats them. Surrogates keep gender,
-    script, capitals, separators and check digits, and keep their length unless the format is
-    crowded. Whoever has ``key`` can test guesses about the real values, and it shows in query
-    plans.
+    E-mail, IP and MAC addresses, phone, card, social security and bank account numbers, and
+    credentials are found by their format; the short and the full form of an IPv6 address count as
+    two. People are found by `find_names`, and a word of a name is then replaced wherever any
+    document has it with a capital or in an e-mail address. One that is also an ordinary word is
+    replaced only within a full name, and in that document where it does not open a sentence.
+
+    Surrogates keep gender, script, capitals, separators and check digits. Whoever has ``key`` can
+    test guesses about the real values, and it shows in query plans.
 
     Null and empty texts, and those without a mention, come back unchanged with no replacements.
-    Texts are searched whole. Repeated rows stay repeated, and ids play no part.
+    Texts are searched whole, in time that is linear in their length. Repeated rows stay repeated,
+    ids play no part, and an empty table gives no rows.
     """
     text = F.col("row.text")
-    rows = docs.select(whole_row(docs))
-    has_mention = F.coalesce(text.rlike(_MENTION.join(_EDGES)), F.lit(False))
-    cut = let(
-        _mentions_in(text),
-        lambda pattern: F.struct(
-            F.regexp_extract_all(text, pattern, 0).alias("mentions"),
-            F.split(text, pattern, -1).alias("gaps"),
-        ),
-    )
+    rows = with_costly_column(docs.select(whole_row(docs)), "text_hash", F.xxhash64(text))
+    names = find_names(rows.select(text))
+    # The few other texts that this lets through come back as they were.
+    is_touched = might_match(materialize(_texts_with_mentions(rows, names)))
     # The row numbers are stored, so they stay the same if a task is run again.
     touched = materialize(
-        rows.where(has_mention)
-        .select("row", F.monotonically_increasing_id().alias("number"), cut.alias("cut"))
-        .withColumn("row", F.col("row").withField("text", F.lit("")))
+        rows.where(is_touched & text.isNotNull()).select(
+            F.col("row").withField("text", F.lit("")).alias("row"),
+            F.monotonically_increasing_id().alias("number"),
+            matches(text, _SPAN).alias("spans"),
+            F.split(text, _SPAN, -1).alias("gaps"),
+        )
     )
-    parts = materialize(_parts(touched))
-    replaced = parts.join(_surrogates(parts.select(*_ENTITY).distinct(), key), _ENTITY, "left")
-    written = _laid_out(F.col("surrogate"), F.col("written"), F.col("identity")).alias("surrogate")
-    in_order = F.sort_array(F.collect_list(F.struct("mention", "part", "kind", written)))
-    rewritten = touched.join(replaced.groupBy("number").agg(in_order.alias("parts")), "number")
+    parts = materialize(_parts(touched, names))
+    replaced = parts.join(_surrogates(parts, key), _ENTITY, "left")
+    drawn = F.coalesce("surrogate", "identity")
+    written = _laid_out(drawn, F.col("written"), F.col("identity")).alias("surrogate")
+    in_order = F.sort_array(F.collect_list(F.struct("span", "part", "kind", written, "tail")))
+    changes = replaced.groupBy("number").agg(in_order.alias("parts"))
+    unchanged = rows.where(~is_touched | text.isNull()).select("row", F.array())
+    return _rewritten(touched.join(changes, "number", "left")).union(unchanged)
 
-    def with_gap(part: Column) -> Column:
-        gap = F.when(part["part"] == 0, F.col("cut.gaps")[part["mention"]]).otherwise(" ")
-        return F.concat(gap, part["surrogate"])
 
-    new_text = F.concat_ws("", F.transform("parts", with_gap), F.element_at("cut.gaps", -1))
-    listed = F.transform(
-        F.filter("parts", lambda part: part["kind"] != "title"),
-        lambda part: part.dropFields("mention", "part"),
-    )
-    changed = rewritten.select(
-        F.col("row").withField("text", new_text).alias("row"), listed.alias("replacements")
-    )
-    return changed.union(rows.where(~has_mention).select("row", F.array()))
+def _texts_with_mentions(rows: DataFrame, names: DataFrame) -> DataFrame:
+    spans = rows.select("text_hash", F.explode(matches(F.col("row.text"), _SPAN)).alias("found"))
+    return _without_plain_words(spans, names).select("text_hash").distinct()
+
 
+def _without_plain_words(spans: DataFrame, names: DataFrame) -> DataFrame:
+    """Drop, where they are read, nearly all lone capitalized words that are in no name."""
+    lowered = with_costly_column(spans, "identity", F.lower("found"))
+    is_word = is_all(f"(?!AKIA|ASIA|AIza){CAPITALIZED}", F.col("found"))
+    return lowered.where(~is_word | might_match(names.select("identity"))).drop("identity")
 
-def _mentions_in(text: Column) -> Column:
-    """A regex for one text: any mention, or a word from the name of a person whom it mentions."""
-    words = matches(F.concat_ws(" ", matches(text, PERSON.join(_EDGES))), "[^ ]+")
-    names = F.filter(F.array_distinct(words), lambda word: ~_is(_NAMES_NOBODY, word))
-    choices = F.concat_ws("|", F.lit(_MENTION), F.sort_array(names, asc=False))
-    return F.concat(F.lit(_EDGES[0]), choices, F.lit(_EDGES[1]))
 
+def _parts(touched: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per formatted mention and per word of a name, with the entity that it stands for.
 
-def _parts(touched: DataFrame) -> DataFrame:
-    """One row per formatted mention and per word of a name, with the entity that it stands for."""
-    found, written = F.col("found"), F.col("written")
-    format_name = first_case((_is(kind.pattern, found), kind.name) for kind in FORMATS)
-    name_part = first_case((_is(kind.pattern, written), kind.name) for kind in NAME_PARTS)
+    Titles and particles have a row without a ``kind``. ``tail`` leads to a span's next part.
+    """
+    found, written, kind = F.col("found"), F.col("written"), F.col("kind")
+
+    def with_context(span: Column, i: Column) -> Column:
+        before = F.concat_ws("", F.get("gaps", i - 1), F.get("spans", i - 1), F.col("gaps")[i])
+        before = F.right(before, F.lit(_CONTEXT_CHARS))
+        return F.struct(i.alias("span"), span.alias("found"), before.alias("before"))
+
+    spans = touched.select("number", F.inline(F.transform("spans", with_context)))
+    formatted = first_case((is_all(each.pattern, found), each.name) for each in FORMATS)
+    formatted = formatted.when(is_all(r"\p{IsHan}+", found), HAN_NAME.name)
+    spans = with_costly_column(_without_plain_words(spans, names), "kind", formatted)
+    is_meant = first_case(
+        (kind == each.name, each.is_meant(found, F.col("before")))
+        for each in FORMATS
+        if each.is_meant
+    ).when(kind.isNull(), is_all(f"{PERSON}|{CAPITALIZED}", found))
+
+    words = F.split(found, r"(?<![\p{L}\p{M}]|^)(?=\p{L})")
+    pieces = F.posexplode(F.when(kind.isNull(), words).otherwise(F.array(found)))
+    letters = F.when(kind.isNull(), F.regexp_extract("piece", r"[\p{L}\p{M}]+", 0))
+    of_word = F.when(F.length(written) == 1, INITIAL.name).when(~is_all(FILLER, written), NAME.name)
     bare = first_case(
-        (F.col("kind") == kind.name, F.regexp_replace(written, kind.layout, "")) for kind in _KINDS
+        (kind == each.name, F.regexp_replace(written, each.layout, "")) for each in FORMATS
     )
-    pieces = F.when(F.col("kind").isNull(), F.split(found, " ")).otherwise(F.array(found))
+    parts = (
+        spans.where(F.coalesce(is_meant, F.lit(True)))
+        .select("*", pieces.alias("part", "piece"))
+        .withColumn("written", F.coalesce(letters, "piece"))
+        .withColumn("kind", F.coalesce(kind, of_word))
+        .select(
+            *["number", "span", "part", "kind", "written"],
+            F.lower(F.coalesce(bare, written)).alias("identity"),
+            F.substr("piece", F.length(written) + 1).alias("tail"),
+            ((written == found) & bare.isNull() & ~kind.eqNullSafe(HAN_NAME.name)).alias("is_lone"),
+            F.col("before").rlike(_OPENS_SENTENCE).alias("opens_sentence"),
+        )
+    )
+    is_named_here = F.bool_or(~F.col("is_lone")).over(Window.partitionBy("number", *_ENTITY))
     return (
-        touched.select("number", F.posexplode("cut.mentions").alias("mention", "found"))
-        .withColumn("kind", format_name)
-        .select("number", "mention", "kind", F.posexplode(pieces).alias("part", "written"))
-        .withColumn("kind", F.coalesce("kind", name_part))
-        .withColumn("identity", F.lower(bare))
+        parts.join(names.withColumn("kind", F.lit(NAME.name)), _ENTITY, "left")
+        .withColumn("is_named_here", is_named_here)
+        .where("NOT is_lone OR NOT is_ordinary OR (is_named_here AND NOT opens_sentence)")
+        .select("number", "span", "part", "written", "tail", *_ENTITY)
+    )
+
+
+def _surrogates(parts: DataFrame, key: str) -> DataFrame:
+    """Each entity's ``surrogate``. Names draw first, as e-mail addresses are built from theirs."""
+    entities = materialize(parts.select(*_ENTITY).distinct())
+    mentioned = entities.where(F.col("kind") == NAME.name)
+    of_names = _without_collisions(mentioned, _draw([NAME], key))
+
+    mailbox_words = matches(F.substring_index("identity", "@", 1), r"\p{L}+")
+    renamed = (
+        entities.where(F.col("kind") == EMAIL.name)
+        .select(*_ENTITY, F.explode(F.array_distinct(mailbox_words)).alias("word"))
+        .join(of_names.selectExpr("identity AS word", "surrogate"), "word")
+        .groupBy(*_ENTITY)
+        .agg(F.expr("map_from_entries(collect_list(struct(word, surrogate))) AS names"))
     )
+    formatted = entities.where(F.col("kind").isin([kind.name for kind in _WHOLE_KINDS]))
+    identity, names = F.col("identity"), F.col("names")
+    draw = let(_draw(_WHOLE_KINDS, key), lambda drawn: with_names(drawn, identity, names))
+    of_formats = _without_collisions(formatted.join(renamed, _ENTITY, "left"), draw)
+
+    # An alphabet has no spare letters, so initials only swap places.
+    initials = entities.where(F.col("kind") == INITIAL.name).withColumn("attempt", F.lit(0))
+    return of_names.union(of_formats).union(initials.select(*_ENTITY, _draw([INITIAL], key)))
 
 
-def _surrogates(entities: DataFrame, key: str) -> DataFrame:
+def _without_collisions(entities: DataFrame, draw: Column) -> DataFrame:
     """A ``surrogate`` for each entity that is neither a real entity nor that of another one."""
-    waiting = entities = materialize(entities)
-    settled: list[DataFrame] = []
+    waiting, settled = entities, []
     for attempt in range(_MAX_ATTEMPTS):
         taken = reduce(
             DataFrame.union,
             [table.select("kind", "surrogate") for table in settled],
-            entities.toDF("kind", "surrogate"),
+            entities.selectExpr("kind", "identity AS surrogate"),
         )
         rivals = Window.partitionBy("kind", "surrogate").orderBy("identity")
         # Taken values join the contest with a null identity, which sorts first and so always wins.
-        contest = waiting.withColumn("surrogate", _draw(key, attempt)).unionByName(taken, True)
-        wins = (F.row_number().over(rivals) == 1) | F.col("kind").isin(_LISTED_KINDS)
+        trying = waiting.withColumn("attempt", F.lit(attempt)).withColumn("surrogate", draw)
+        contest = trying.unionByName(taken, allowMissingColumns=True)
+        wins = F.row_number().over(rivals) == 1
         drawn, seen = materialize_with(
             contest.withColumn("wins", wins).where(F.col("identity").isNotNull()),
             F.count_if(~F.col("wins")).alias("losers"),
         )
-        settled.append(drawn.where("wins").drop("wins"))
+        settled.append(drawn.where("wins").select(*_ENTITY, "surrogate"))
         if not seen["losers"]:
             return reduce(DataFrame.union, settled)
-        waiting = drawn.where("NOT wins").select(*_ENTITY)
+        waiting = drawn.where("NOT wins").drop("wins", "surrogate")
     raise RuntimeError("a format has too few unused values to give every entity a surrogate")
 
 
-def _draw(key: str, attempt: int) -> Column:
+def _draw(kinds: Sequence[Kind], key: str) -> Column:
+    """What a row's ``kind`` and ``identity`` draw in its ``attempt``."""
+    attempt = F.col("attempt")
+
     def random(value: Column) -> Column:
-        inner = F.sha2(F.concat_ws("\n", F.lit(key), "kind", F.lit(attempt), value), 256)
+        inner = F.sha2(F.concat_ws("\n", F.lit(key), "kind", attempt, value), 256)
         return F.sha2(F.concat(F.lit(key), inner), 256)
 
     return first_case(
         (F.col("kind") == kind.name, kind.draw(F.col("identity"), random, attempt))
-        for kind in _KINDS
+        for kind in kinds
     )
 
 
 def _laid_out(surrogate: Column, written: Column, identity: Column) -> Column:
     """The surrogate's letters and digits poured into a mention's separators and capitals.
 
-    Those of the mention that come before its identity, such as a country code, stay.
+    Those of the mention that come before its identity, such as a country code, stay. An e-mail
+    address has its own separators, and takes over the capitals word by word.
     """
     fill, own, slots = (matches(text, r"[\p{L}\p{N}]") for text in (surrogate, identity, written))
 
     def pour(given: Column) -> Column:
+        last = F.size(given["slots"]) - 1
+
         def poured(gap: Column, i: Column) -> Column:
-            old, new = F.get(given["slots"], i), F.get(given["fill"], i - given["kept"])
-            cased = F.when(old != F.lower(old), F.upper(new)).otherwise(new)
-            return F.concat_ws("", gap, F.coalesce(cased, old))
+            old, place = F.get(given["slots"], i), i - given["kept"]
+            # The last slot takes all that is left of a longer surrogate.
+            count = F.when(i < last, 1).when(i == last, F.size(given["fill"])).otherwise(0)
+            new = F.concat_ws("", F.slice(given["fill"], place + 1, count))
+            return F.concat(gap, F.when(place < 0, old).otherwise(_cased(new, old)))
 
         return F.concat_ws("", F.transform(F.split(written, r"[\p{L}\p{N}]", -1), poured))
 
     kept = (F.size(slots) - F.size(own)).alias("kept")
     fitted = let(F.struct(fill.alias("fill"), slots.alias("slots"), kept), pour)
-    longer = F.when(written == F.initcap(written), F.initcap(surrogate)).otherwise(surrogate)
-    return F.when(F.size(fill) == F.size(own), fitted).otherwise(longer)
+    words = (matches(text, r"\p{L}+|\P{L}+") for text in (surrogate, written))
+    by_word = F.concat_ws("", F.zip_with(*words, _cased))
+    return F.when(F.col("kind") == EMAIL.name, by_word).otherwise(fitted)
+
 
+def _cased(new: Column, old: Column) -> Column:
+    in_capitals = F.when(old == F.upper(old), F.upper(new)).otherwise(F.initcap(new))
+    return F.when(old != F.lower(old), in_capitals).otherwise(new)
 
-def _is(pattern: str, text: Column) -> Column:
-    return text.rlike(f"^(?:{pattern})$")
+
+def _rewritten(touched: DataFrame) -> DataFrame:
+    """Put each text together from its gaps and spans, with ``parts`` in place of their spans."""
+    parts, gaps = F.coalesce("parts", F.array()), F.col("gaps")
+
+    def assemble(pieces: Column) -> Column:
+        def up_to(span: Column, earlier: Column) -> Column:
+            done = F.coalesce(earlier["span"] + 1, F.lit(0))
+            return F.concat_ws("", F.slice(pieces, done + 1, span - done), gaps[span])
+
+        def with_lead(part: Column, i: Column) -> Column:
+            lead = F.when(part["part"] == 0, up_to(part["span"], F.get(parts, i - 1)))
+            return F.concat_ws("", lead, part["surrogate"], part["tail"])
+
+        rest = up_to(F.size("spans"), F.try_element_at(parts, F.lit(-1)))
+        return F.concat_ws("", F.transform(parts, with_lead), rest)
+
+    text = let(F.zip_with(gaps, "spans", lambda gap, span: F.concat(gap, span)), assemble)
+    listed = F.transform(
+        F.filter(parts, lambda part: part["kind"].isNotNull()),
+        lambda part: part.dropFields("span", "part", "tail"),
+    )
+    row = F.col("row").withField("text", text)
+    return touched.select(row.alias("row"), listed.alias("replacements"))
