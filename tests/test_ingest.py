@@ -251,6 +251,7 @@ def test_a_market_file_must_be_exactly_one_object_with_an_array(load):
         good[:-1],
         f"[{good}]",
         good.encode("utf-16"),
+        "\N{BYTE ORDER MARK}" * 2 + good,
         good.encode().replace(b"{}", b'{"name": "\xe9"}'),
         '{"markets": null}',
         '{"markets": {}}',
@@ -259,7 +260,8 @@ def test_a_market_file_must_be_exactly_one_object_with_an_array(load):
         " ",
     ]
     repeated_key = '{"note": 1, "note": 2, "markets": [{"x": 1, "x": 2, "contracts": [{}]}]}'
-    store = load("market", f"\n {good}\r\n", '{"markets": []}', repeated_key, *bad)
+    marked = f"\N{BYTE ORDER MARK}\n {good}\r\n"
+    store = load("market", marked, '{"markets": []}', repeated_key, *bad)
     accepted = store.manifest().where("reason IS NULL").select("file_id")
     assert_same_rows(accepted, [(1,), (2,), (3,)])
     assert store.table("market").count() == 2

@@ -130,7 +130,8 @@ def _documents(files: DataFrame, fields: str) -> DataFrame:
     Spark stops reading after the first JSON value. So the text is wrapped in an array, before an
     object whose key lacks the mark and therefore cannot come from the file.
     """
-    text = F.ltrim(F.expr("try_validate_utf8(string(content))"), F.lit("\N{BYTE ORDER MARK}"))
+    past_byte_order_mark = "if(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content)"
+    text = F.expr(f"try_validate_utf8(string({past_byte_order_mark}))")
     marked = F.regexp_replace("text", _STRING, f'"{_MARK}$1')
     wrapped = F.concat(F.lit("["), marked, F.lit(',{"ended": true}]'))
     values = F.from_json(wrapped, f"array<struct<{fields}, ended boolean>>", _STRICT_JSON)
