@@ -11,7 +11,7 @@ from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns,
 from tests.support import assert_same_rows, rows_of, sample_dir
 from tossup.llm import jobs
 from tossup.llm.prefix_doubling import repeated_prefixes
-from tossup.llm.substring_dedup import remove_repeats, shared_passages
+from tossup.llm.substring_dedup import remove_repeats
 
 
 def plain_removal(rows: list[tuple], length: int) -> list[tuple]:
@@ -58,7 +58,7 @@ def test_repeats_around_the_threshold_equal_brute_force(table):
     texts += [source[5000:5250], source[5250:5500], prose(90, 7) + " again " + prose(90, 7)]
     rows = [*((i, text, "s") for i, text in enumerate(texts)), *odd_rows()]
     docs = with_clashing_columns(table(DOCUMENTS, rows)).repartition(3)
-    assert_same_rows(remove_repeats(docs).drop("key"), plain_removal(rows, 400))
+    assert_same_rows(remove_repeats(docs), plain_removal(rows, 400))
 
 
 @pytest.mark.parametrize("length", [1, 13, 21])
@@ -67,8 +67,7 @@ def test_short_thresholds_on_two_letters_equal_brute_force(table, length):
     size = 2 ** (length // 3 + 2)
     rows = [(i, "".join(rng.choices("ab", k=rng.randrange(size))), "s") for i in range(30)]
     rows.append((30, "c", "s"))
-    found = remove_repeats(table(DOCUMENTS, rows), length)
-    assert_same_rows(found.drop("key"), plain_removal(rows, length))
+    assert_same_rows(remove_repeats(table(DOCUMENTS, rows), length), plain_removal(rows, length))
 
 
 def test_passages_in_several_documents_equal_brute_force(table):
@@ -82,10 +81,9 @@ def test_passages_in_several_documents_equal_brute_force(table):
         texts.append(" ".join([prose(rng.choice([0, 3, 40]), 100 + i), *[passage] * (1 + i % 3)]))
     texts += [" ".join(rng.choices("ab", [15, 1], k=300)) for _ in range(10)]
     rows = [*((i, text, "s") for i, text in enumerate(texts)), *odd_rows()]
-    found = shared_passages(with_clashing_columns(table(DOCUMENTS, rows)).repartition(3))
-    distinct = dict(zip(rows, plain_passages(rows, 51), strict=True))
-    expected = [(row[0], spans) for row, spans in distinct.items() if spans]
-    assert_same_rows(found.select("key.doc_id", "spans"), expected)
+    docs = with_clashing_columns(table(DOCUMENTS, rows)).repartition(3)
+    expected = [(row[0], spans) for row, spans in zip(rows, plain_passages(rows, 51), strict=True)]
+    assert_same_rows(remove_repeats(docs, shared_words=51).select("doc_id", "shared"), expected)
 
 
 def test_ranks_name_equal_prefixes_and_never_cross_sequences(table):
@@ -108,8 +106,7 @@ def test_ranks_across_sequences_leave_once_only_one_holds_them(table):
 
 
 def test_no_documents_give_no_rows(table):
-    assert remove_repeats(table(DOCUMENTS, [])).count() == 0
-    assert shared_passages(table(DOCUMENTS, [])).count() == 0
+    assert remove_repeats(table(DOCUMENTS, []), shared_words=51).count() == 0
 
 
 def test_the_job_equals_brute_force(spark):

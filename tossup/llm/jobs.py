@@ -16,7 +16,7 @@ from tossup.llm.packing import pack
 from tossup.llm.quality_classifier import fit_quality, score_quality
 from tossup.llm.quality_rules import BASE_RULES, apply_rules
 from tossup.llm.secret_scan import find_candidates, fit_secret_filter, judge_candidates
-from tossup.llm.substring_dedup import remove_repeats, shared_passages
+from tossup.llm.substring_dedup import remove_repeats
 from tossup.llm.surrogates import replace_entities
 from tossup.llm.token_alignment import align_tokens
 from tossup.llm.tokens import token_pieces
@@ -82,17 +82,15 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     also counts the words in passages of over 50 that stand in another document too.
     """
     docs = read_table(spark, data_dir, "documents")
-    n_shared = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
-    shared = shared_passages(docs, min_words=51).select("key", n_shared.alias("n_shared_words"))
-    left = remove_repeats(docs, min_length=400).select(
-        "key",
+    n_shared = "aggregate(shared, 0L, (total, span) -> total + span.end - span.start)"
+    return remove_repeats(docs, min_length=400, shared_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.expr(n_shared).alias("n_shared_words"),
     )
-    return left.join(shared, "key", "left").drop("key").fillna(0, "n_shared_words")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

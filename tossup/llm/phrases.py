@@ -1,29 +1,42 @@
-"""Cutting a text into phrases at places that its content alone decides.
+"""Cutting texts into phrases at places that their content alone decides.
 
 A text is a row of symbols, which are its bytes or its words. An anchor is a short stretch whose
 middle hashes lower than everything else in it, so equal strings have their anchors at the same
 places, wherever they stand. A phrase reaches from the start of one anchor to the end of the next,
 or to an end of the text.
+
+Many texts are handled at once, laid end to end. ``bounds`` has the place where each of them starts
+and then where the last one ends, and all places and lengths count symbols.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
-from tossup.llm.batches import split_words
+from tossup.llm.batches import bytes_of, ranges
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOLS_AT_ONCE = 1 << 16
 
 
+class Stretches(NamedTuple):
+    """Runs of ``count`` windows of a ``text`` that start in one phrase and end in one phrase."""
+
+    text: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+    first_phrase: np.ndarray
+    last_phrase: np.ndarray
+
+
 @dataclass(frozen=True)
 class Phrasing:
-    """How to cut texts so that a window of ``window`` bytes holds about six whole phrases."""
+    """How to cut texts so that a window of ``window`` bytes holds about three whole phrases."""
 
     window: int
     symbol_bytes = 1
@@ -31,7 +44,7 @@ class Phrasing:
     @property
     def radius(self) -> int:
         """How many places on each side an anchor's middle must beat. Anchors lie further apart."""
-        return self.window // 16
+        return self.window // 10
 
     @property
     def anchor_length(self) -> int:
@@ -47,46 +60,48 @@ class Phrasing:
     def _hashed_symbols(self) -> int:
         return min(8, max(1, self.window // 4))
 
-    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
-        """Each text's symbols, of ``symbol_bytes`` each. All places and lengths count symbols."""
-        return texts.to_pylist()
+    def encode(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        """The symbols of some texts, of ``symbol_bytes`` each, and their bounds."""
+        data, bounds = bytes_of(texts)
+        return data.tobytes(), bounds
 
-    def anchors(self, text: bytes) -> np.ndarray:
-        """Where the anchors start."""
+    def anchors(self, symbols: bytes, bounds: np.ndarray) -> np.ndarray:
+        """Where the anchors start. None reaches from one text into the next."""
         width, reach = self.symbol_bytes, _SYMBOLS_AT_ONCE + self.anchor_length - 1
-        starts = range(0, len(text) // width - self.anchor_length + 1, _SYMBOLS_AT_ONCE)
-        found = [at + self._anchors_in(text[at * width : (at + reach) * width]) for at in starts]
-        return np.concatenate([np.empty(0, np.int64), *found])
-
-    def phrases(self, text: bytes, anchors: np.ndarray) -> list[bytes]:
-        """The phrases in order; there is one more than there are anchors."""
-        starts = [0, *(anchors * self.symbol_bytes).tolist()]
-        ends = [*((anchors + self.anchor_length) * self.symbol_bytes).tolist(), len(text)]
-        return [text[start:end] for start, end in zip(starts, ends, strict=True)]
-
-    def is_sparse(self, length: int, anchors: np.ndarray) -> bool:
-        """Whether some window holds no whole phrase, so that no rank can clear it."""
-        fences = np.concatenate([[-1], anchors, [length - self.anchor_length + 1] * 2])
-        return bool((fences[2:] - fences[:-2]).max() > self.window - self.anchor_length + 1)
-
-    def stretches(self, length: int, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All windows of a text, in runs that start in the same phrase and end in the same phrase.
-
-        Returns each run's first window, its number of windows, and the places of the two phrases.
-        """
-        n_windows, slack = length - self.window + 1, self.window - self.anchor_length
-        cuts = np.sort(np.concatenate([[0, n_windows], anchors + 1, anchors - slack]))
-        cuts = np.minimum(np.maximum(cuts, 0), n_windows)
-        counts = cuts[1:] - cuts[:-1]
-        starts, counts = cuts[:-1][counts > 0], counts[counts > 0]
+        starts = range(0, bounds[-1] - self.anchor_length + 1, _SYMBOLS_AT_ONCE)
+        found = [at + self._anchors_in(symbols[at * width : (at + reach) * width]) for at in starts]
+        anchors = np.concatenate([np.empty(0, np.int64), *found])
+        text_ends = bounds[bounds.searchsorted(anchors, "right")]
+        return anchors[anchors + self.anchor_length <= text_ends]
+
+    def phrases(self, symbols: bytes, bounds: np.ndarray, anchors: np.ndarray) -> pa.Array:
+        """The `fingerprints` of the phrases. A text has one more of them than it has anchors."""
+        per_text = anchors.searchsorted(bounds)
+        starts = np.insert(anchors, per_text[:-1], bounds[:-1])
+        ends = np.insert(anchors + self.anchor_length, per_text[1:], bounds[1:])
+        return pa.array(self.fingerprints(symbols, starts, ends), pa.binary())
+
+    def fingerprints(self, symbols: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """128 bits for each of some ranges."""
+        places = zip(*((at * self.symbol_bytes).tolist() for at in (starts, ends)), strict=True)
+        return [xxh3_128_digest(symbols[start:end]) for start, end in places]
+
+    def stretches(self, bounds: np.ndarray, anchors: np.ndarray) -> Stretches:
+        """All windows of the texts, whose phrases are numbered through."""
+        slack, ends = self.window - self.anchor_length, bounds[1:] - self.window + 1
+        cuts = np.sort(np.concatenate([bounds, ends, anchors + 1, anchors - slack]), kind="stable")
+        starts, counts = cuts[:-1], np.diff(cuts)
+        text = bounds[1:-1].searchsorted(starts, "right")
+        is_real = (counts > 0) & (starts >= 0) & (starts < ends[text])
+        text, starts, counts = text[is_real], starts[is_real], counts[is_real]
         first, last = anchors.searchsorted(starts), anchors.searchsorted(starts + slack, "right")
-        return starts, counts, first, last
+        return Stretches(text, starts, counts, first + text, last + text)
 
-    def _anchors_in(self, text: bytes) -> np.ndarray:
-        radius, n_places = self.radius, len(text) // self.symbol_bytes - self.anchor_length + 1
+    def _anchors_in(self, symbols: bytes) -> np.ndarray:
+        radius, n_places = self.radius, len(symbols) // self.symbol_bytes - self.anchor_length + 1
         if not radius:
             return np.arange(n_places)
-        hashes = (self._hashes(text) >> np.uint64(32)).astype(np.uint32)
+        hashes = (self._hashes(symbols) >> np.uint64(32)).astype(np.uint32)
         lowest, width = hashes, 1
         while width < radius:
             step = min(width, radius - width)
@@ -94,33 +109,50 @@ class Phrasing:
         around = np.minimum(lowest[:n_places], lowest[radius + 1 :])
         return np.flatnonzero(hashes[radius:-radius] < around)
 
-    def _hashes(self, text: bytes) -> np.ndarray:
-        n_grams = len(text) - self._hashed_symbols + 1
-        grams = np.ndarray(n_grams, "<u8", text + bytes(7), strides=(1,))
+    def _hashes(self, symbols: bytes) -> np.ndarray:
+        grams = _eight_bytes_at(symbols)[: len(symbols) - self._hashed_symbols + 1]
         return grams * (_ODD_MULTIPLIER << np.uint64(64 - 8 * self._hashed_symbols))
 
 
 class WordPhrasing(Phrasing):
-    """The same for windows of ``window`` words, each of which is known by a 64-bit hash."""
+    """The same for windows of ``window`` words, which are separated by ASCII white space."""
 
     symbol_bytes = 8
 
-    @property
-    def radius(self) -> int:
-        """Phrases are longer than with bytes, as their edges have fewer windows to compare."""
-        return self.window // 10
-
     @property
     def _hashed_symbols(self) -> int:
         return min(2, self.window)
 
-    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
-        """The hashes of each text's words, which are separated by ASCII white space."""
-        words, codes, offsets = split_words(texts.cast(pa.binary()).view(pa.string()))
-        spelled = words.view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spelled), "<u8", len(spelled))[codes]
-        return [hashes[start:end].tobytes() for start, end in pairwise(offsets.tolist())]
-
-    def _hashes(self, text: bytes) -> np.ndarray:
-        words = np.frombuffer(text, "<u8")
+    def encode(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        """A word's symbol sums a hash of every eight of its bytes and of how many are left."""
+        data, bounds = bytes_of(texts)
+        spaced = np.insert(data, bounds[1:], ord(" "))
+        is_space = (spaced == ord(" ")) | ((spaced >= ord("\t")) & (spaced <= ord("\r")))
+        edges = np.flatnonzero(np.diff(is_space, prepend=True))
+        starts, ends = edges[::2], edges[1::2]
+        eight_bytes = _eight_bytes_at(spaced.tobytes())
+
+        def hashed(places: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+            left = (word_ends - places).view(np.uint64)
+            in_word = eight_bytes[places] << 64 - 8 * np.minimum(left, 8)
+            return _mixed(in_word + left * _ODD_MULTIPLIER)
+
+        hashes, long = hashed(starts, ends), np.flatnonzero(ends - starts > 8)
+        further = (ends[long] - starts[long] - 1) >> 3
+        word, step = np.repeat(long, further), ranges(np.ones_like(further), further)
+        np.add.at(hashes, word, hashed(starts[word] + 8 * step, ends[word]))
+        return hashes.tobytes(), starts.searchsorted(bounds + np.arange(len(bounds)))
+
+    def _hashes(self, symbols: bytes) -> np.ndarray:
+        words = np.frombuffer(symbols, np.uint64)
         return words[:-1] * _ODD_MULTIPLIER + words[1:]
+
+
+def _eight_bytes_at(data: bytes) -> np.ndarray:
+    return np.ndarray(len(data), "<u8", data + bytes(7), strides=(1,))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = (values ^ values >> np.uint64(32)) * _ODD_MULTIPLIER
+    return values ^ values >> np.uint64(32)

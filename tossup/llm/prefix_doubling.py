@@ -7,11 +7,14 @@ works only on what still repeats.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tossup.operators.bloom import might_match
 from tossup.operators.joins import summary_for_join
-from tossup.sources.scratch import materialize_with
+from tossup.sources.scratch import materialize, materialize_with
 
 
 def repeated_prefixes(symbols: DataFrame, threshold: int, across: bool = False) -> DataFrame:
@@ -26,36 +29,36 @@ def repeated_prefixes(symbols: DataFrame, threshold: int, across: bool = False)
     With ``across``, somewhere else means in another sequence. A rank then also tracks the first and
     last sequence that hold it, and its suffixes leave as soon as those are the same.
     """
-    ranks, n_repeated = _ranked(symbols, ["symbol"], across)
-    levels, level = ranks.withColumn("level", F.lit(0)), 0
-    while n_repeated and 2 ** (level + 1) <= threshold:
-        ranks, n_repeated = _ranked(_paired(ranks, 2**level), ["own", "ahead"], across)
-        level += 1
-        levels = levels.union(ranks.withColumn("level", F.lit(level)))
-    return levels
+    repeated = materialize(_repeated(symbols, ["symbol"], across))
+    # Most symbols are unique, and are not shuffled a second time just to find no rank.
+    suffixes, prefix = symbols.where(might_match(repeated.select("symbol"))), ["symbol"]
+    levels = []
+    while True:
+        ranks = suffixes.join(repeated, prefix).select("sequence", "position", "rank")
+        is_last = 2 ** (len(levels) + 1) > threshold
+        ranks = ranks if is_last else _paired(ranks, 2 ** len(levels))
+        ranks, seen = materialize_with(ranks, F.count(ranks.columns[-1]).alias("pairs"))
+        levels.append(ranks.selectExpr("sequence", "position", "rank", f"{len(levels)} AS level"))
+        if is_last or not seen["pairs"]:
+            return reduce(DataFrame.union, levels)
+        suffixes, prefix = ranks.dropna().withColumnRenamed("rank", "own"), ["own", "ahead"]
+        repeated = _repeated(suffixes, prefix, across)
 
 
 def _paired(ranks: DataFrame, offset: int) -> DataFrame:
-    """Each suffix's rank beside that of the suffix ``offset`` symbols on.
+    """Each suffix's ``rank`` beside the one ``ahead``, that of the suffix ``offset`` symbols on.
 
-    If any suffix up to that one has left, this one holds a unique prefix of it and leaves as well.
+    If any suffix up to that one has left, this one holds a unique prefix of it, and gets null.
     """
     in_order = Window.partitionBy("sequence").orderBy("position")
-    paired = ranks.select(
-        "sequence",
-        "position",
-        F.col("rank").alias("own"),
-        F.lead("rank", offset).over(in_order).alias("ahead"),
-        F.lead("position", offset).over(in_order).alias("reached"),
-    )
-    return paired.where(F.col("reached") == F.col("position") + offset)
-
-
-def _ranked(suffixes: DataFrame, prefix: list[str], across: bool) -> tuple[DataFrame, int]:
-    """The suffixes whose prefix is not unique, with their new rank, and how many they are."""
+    is_reached = F.lead("position", offset).over(in_order) == F.col("position") + offset
+    ahead = F.when(is_reached, F.lead("rank", offset).over(in_order))
+    return ranks.select("sequence", "position", "rank", ahead.alias("ahead"))
+
+
+def _repeated(suffixes: DataFrame, prefix: list[str], across: bool) -> DataFrame:
+    """The prefixes that are not unique, with their ``rank``."""
     repeats = F.min("sequence") < F.max("sequence") if across else F.count("*") > 1
     rank = F.min("position").alias("rank")
     groups = summary_for_join(suffixes, prefix, rank, repeats.alias("repeats"))
-    ranked = suffixes.join(groups.where("repeats"), prefix).select("sequence", "position", "rank")
-    ranks, seen = materialize_with(ranked, F.count("*").alias("rows"))
-    return ranks, seen["rows"]
+    return groups.where("repeats").drop("repeats")

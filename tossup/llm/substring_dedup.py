@@ -2,8 +2,8 @@
 
 Ranking a suffix at every byte would shuffle dozens of times the corpus in each pass. Instead:
 
-1. Texts are cut into phrases by their content, and only suffixes that start at a phrase are ranked,
-   by distributed prefix doubling.
+1. Distinct texts are cut into phrases by their content, and only suffixes that start at a phrase
+   are ranked, by distributed prefix doubling.
 2. A window is the end of one phrase, a core of whole phrases and the start of another. Two ranks
    name its core. If either is unique, so is the window. If the core stands elsewhere between the
    same two phrases, the window is repeated. That settles all but the edges of repeats.
@@ -26,10 +26,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from tossup.llm.batches import ranges, text_slices
-from tossup.llm.expressions import ROW_KEY, let, row_key, text_or_empty
+from tossup.llm.batches import offsets_of, ranges, slices, text_slices
+from tossup.llm.expressions import let, row_key, text_or_empty
 from tossup.llm.phrases import Phrasing, WordPhrasing
 from tossup.llm.prefix_doubling import repeated_prefixes
 from tossup.operators.bloom import might_match
@@ -42,136 +41,173 @@ _WINDOWS_PER_BATCH = 1 << 16
 _POSITIONS_PER_TASK = 1 << 36
 _CORE = ["n_phrases", "core_start", "core_end"]
 _STRETCH = [*_CORE, "before", "after", "start", "count"]
+_RANKED = ["level", "place", "rank"]
+_WINDOW = ["high", "low", "sequence", "places", "copies"]
 _UNIQUE = -1
+# Two places in a text fit into one number.
+_PLACE_BITS = 32
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
-    """Per row: its `row_key`, ``doc_id``, ``n_bytes``, the removed ``spans`` and what is ``kept``.
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, shared_words: int | None = None
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and what is ``kept``.
 
     Texts are UTF-8 bytes. A byte is removed if it lies in a string of ``min_length`` bytes that
     also starts anywhere else, in the same text or another, overlapping or not; no occurrence is
     spared. ``spans`` are the maximal removed runs, as ``start`` and exclusive ``end``. ``kept`` is
     binary, as a span can end inside a character.
 
+    With ``shared_words``, the column ``shared`` follows: the spans, counted in words, under
+    passages of so many words that another document has too. Words are separated by ASCII white
+    space of any kind and length. What a text repeats only within itself is not shared.
+
     A null text is empty, and one shorter than ``min_length`` stays whole. Long texts are searched
     to their end. Every row is a text of its own, so repeated rows remove each other. Ids may be
     null or repeated, further columns are ignored, and an empty table gives no rows.
     """
-    texts = _keyed_texts(docs)
-    spans = _repeated_spans(texts, Phrasing(min_length), across=False)
-    is_hit = might_match(spans.select("key"))
-    hit = texts.where(is_hit).join(spans, "key", "left")
+    if min_length < 1 or (shared_words is not None and shared_words < 1):
+        raise ValueError("a repeat must be at least one byte or word long")
+    texts = with_costly_column(docs.select("doc_id", "text"), "key", row_key())
+    texts = texts.select("key", text_or_empty().cast("binary").alias("text"))
+    with shuffles_released(docs.sparkSession):
+        keys = materialize(texts.select("key", "key.digest"))
+        distinct = _distinct_texts(texts, keys)
+        found = _repeated_spans(distinct, Phrasing(min_length), across=False)
+        if shared_words is not None:
+            shared = _repeated_spans(distinct, WordPhrasing(shared_words), across=True)
+            found = found.join(shared.withColumnRenamed("spans", "shared"), "digest", "full")
+        found = materialize(keys.join(found, "digest").drop("digest").dropDuplicates(["key"]))
+    is_hit = might_match(found.select("key"))
+    hit = texts.where(is_hit).join(found, "key", "left")
     return _cut_out(hit.unionByName(texts.where(~is_hit), allowMissingColumns=True))
 
 
-def shared_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
-    """The `row_key` of each text that shares ``min_words`` words in a row with another document.
-
-    ``spans`` are the maximal runs of words in such passages, as ``start`` and exclusive ``end``.
-    Words are separated by ASCII white space of any kind and length, so a passage is found however
-    its lines are broken. What a text repeats only within itself does not count.
-
-    Null and empty texts share nothing, and long ones are searched to their end. Repeated rows share
-    everything with each other, under one key. Further columns are ignored, and an empty table gives
-    no rows.
-    """
-    return _repeated_spans(_keyed_texts(docs), WordPhrasing(min_words), across=True)
-
-
-def _keyed_texts(docs: DataFrame) -> DataFrame:
-    keyed = with_costly_column(docs.select("doc_id", "text"), "key", row_key())
-    return keyed.select("key", text_or_empty().cast("binary").alias("text"))
+def _distinct_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each ``text`` once, with its ``digest`` and whether it ``is_copied``. Few are shuffled."""
+    copied = materialize(keys.groupBy("digest").count().where("count > 1").drop("count"))
+    texts, seems_copied = texts.select("key.digest", "text"), might_match(copied)
+    once_each = texts.where(seems_copied).groupBy("digest", "text").agg(F.count("*") > 1)
+    single = texts.where(~seems_copied).withColumn("is_copied", F.lit(False))
+    return single.union(materialize(once_each.toDF(*single.columns)))
 
 
 def _repeated_spans(texts: DataFrame, phrasing: Phrasing, across: bool) -> DataFrame:
-    """Per key, the spans under windows that stand elsewhere: with ``across``, in another row."""
-    if phrasing.window < 1:
-        raise ValueError("a repeat must be at least one symbol long")
-    with shuffles_released(texts.sparkSession):
-        with materialized_briefly(_phrased(texts, phrasing)) as phrased:
-            symbols = phrased.select("sequence", F.posexplode("phrases").alias("place", "symbol"))
-            symbols = symbols.selectExpr("sequence", "sequence + place AS position", "symbol")
-            ranks = repeated_prefixes(symbols, phrasing.most_phrases, across)
-            suspects = materialize(_suspects(phrased, ranks, phrasing, across))
-        with materialized_briefly(_settings(suspects)) as settings:
-            edges = materialize(_edges(settings).join(suspects["sequence", "key"], "sequence"))
-        windows = _edge_windows(texts, edges, phrasing)
-        unique = _in_one_text(materialize(windows)) if across else _seen_once(windows)
-        cleared = unique.groupBy("sequence").agg(F.collect_list("start").alias("cleared"))
-        return materialize(_spans(suspects.join(cleared, "sequence", "left"), phrasing.window))
+    """Per digest, the spans under windows that stand elsewhere: with ``across``, in another row."""
+    whole = F.expr("array(struct(0L AS start, size AS end)) AS spans")
+    with materialized_briefly(_phrased(texts, phrasing)) as phrased:
+        copies = materialize(phrased.where("is_copied").select("digest", whole))
+        symbols = phrased.select("sequence", F.posexplode("phrases").alias("place", "symbol"))
+        symbols = symbols.selectExpr("sequence", "sequence + place AS position", "symbol")
+        ranks = repeated_prefixes(symbols, phrasing.most_phrases, across)
+        suspects = materialize(_suspects(phrased, ranks, phrasing, across))
+    with materialized_briefly(_settings(suspects)) as settings:
+        edges = materialize(_edges(settings).join(suspects["sequence", "digest"], "sequence"))
+    cleared = _seen_once(_edge_windows(texts, edges, phrasing, across))
+    judged = suspects.join(copies, "digest", "left_anti").join(cleared, "sequence", "left")
+    return materialize(_spans(judged, phrasing.window)).union(copies)
 
 
 def _phrased(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Each text's key, size, anchors and phrases. ``sequence`` is its first phrase's position."""
+    """Each text's size, anchors and phrases. ``sequence`` is its first phrase's position.
+
+    A text ``is_sparse`` if one of its windows holds no whole phrase, so that no rank can clear it.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = TaskContext.get().partitionId() * _POSITIONS_PER_TASK
         for batch in text_slices(batches, _SLICE_BYTES):
-            rows = []
-            for text in phrasing.encode(batch["text"]):
-                size, anchors = len(text) // phrasing.symbol_bytes, phrasing.anchors(text)
-                phrases = [*map(xxh3_128_digest, phrasing.phrases(text, anchors))]
-                rows.append((position, size, phrasing.is_sparse(size, anchors), anchors, phrases))
-                position += len(phrases)
-            names = ["key", "sequence", "size", "is_sparse", "anchors", "phrases"]
-            yield pa.record_batch([batch["key"], *zip(*rows, strict=True)], names)
-
-    cuts = "size long, is_sparse boolean, anchors array<long>, phrases array<binary>"
-    phrased = texts.mapInArrow(cut, f"{ROW_KEY}, sequence long, {cuts}")
+            symbols, bounds = phrasing.encode(batch["text"])
+            anchors = phrasing.anchors(symbols, bounds)
+            per_text, windows = anchors.searchsorted(bounds), phrasing.stretches(bounds, anchors)
+            first_phrase = per_text + np.arange(len(bounds))
+            within = (anchors - np.repeat(bounds[:-1], np.diff(per_text))).astype(np.int32)
+            sparse = windows.text[windows.last_phrase - windows.first_phrase < 2]
+            phrases = phrasing.phrases(symbols, bounds, anchors)
+            yield pa.record_batch(
+                {
+                    "digest": batch["digest"],
+                    "is_copied": batch["is_copied"],
+                    "sequence": position + first_phrase[:-1],
+                    "size": np.diff(bounds),
+                    "is_sparse": np.bincount(sparse, minlength=len(batch)) > 0,
+                    "anchors": pa.ListArray.from_arrays(per_text, within),
+                    "phrases": pa.ListArray.from_arrays(first_phrase, phrases),
+                }
+            )
+            position += len(phrases)
+
+    cuts = "size long, is_sparse boolean, anchors array<int>, phrases array<binary>"
+    phrased = texts.mapInArrow(cut, f"digest binary, is_copied boolean, sequence long, {cuts}")
     return phrased.where(F.col("size") >= phrasing.window)
 
 
 def _suspects(phrased: DataFrame, ranks: DataFrame, phrasing: Phrasing, across: bool) -> DataFrame:
     """Per text, the stretches of windows that no unique rank clears, as one array per field."""
-    n_levels = phrasing.most_phrases.bit_length() + 1
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
-            for row, values in enumerate(_rows(batch.drop_columns("key"))):
-                sequence, size, anchors, level, place, rank = values
-                table = np.full((n_levels, len(anchors) + 2), _UNIQUE)
-                table[level, place] = rank
-                named = _named_stretches(sequence, table, phrasing.stretches(size, anchors), across)
-                if named.size:
-                    found[row] = named
-            if found:
-                owners = batch.select(["key", "sequence", "size"]).take(list(found))
-                columns = [*owners.columns, *zip(*found.values(), strict=True)]
-                yield pa.record_batch(columns, [*owners.column_names, *_STRETCH])
+            for texts in slices(batch, batch["size"].to_numpy(), _SLICE_BYTES):
+                owner, fields = _named_stretches(texts, phrasing, across)
+                per_text = owner.searchsorted(np.arange(len(texts) + 1))
+                found = texts.select(["digest", "sequence", "size"])
+                for name, values in zip(_STRETCH, fields, strict=True):
+                    found = found.append_column(name, pa.ListArray.from_arrays(per_text, values))
+                yield found.filter(np.diff(per_text) > 0)
 
     ranked = F.expr("collect_list(struct(level, position - sequence AS place, rank)) AS ranked")
     fields = ", ".join(f"{name} array<long>" for name in _STRETCH)
     return (
         phrased.join(ranks.groupBy("sequence").agg(ranked), "sequence", "left")
         .where("is_sparse OR ranked IS NOT NULL")
-        .select("key", "sequence", "size", "anchors", "ranked.level", "ranked.place", "ranked.rank")
-        .mapInArrow(look_up, f"{ROW_KEY}, sequence long, size long, {fields}")
+        .select("digest", "sequence", "size", "anchors", *(f"ranked.{name}" for name in _RANKED))
+        .mapInArrow(look_up, f"digest binary, sequence long, size long, {fields}")
     )
 
 
 def _named_stretches(
-    sequence: int, ranks: np.ndarray, stretches: tuple[np.ndarray, ...], across: bool
-) -> np.ndarray:
-    """One row per field of a stretch, from a text's ranks by level and phrase.
+    texts: pa.RecordBatch, phrasing: Phrasing, across: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each suspect stretch, and one row for each of their fields.
 
     Any core is covered by two runs whose length is a power of two, one from each end. Windows
     without a whole phrase, as in periodic text, all share the empty core. A unique phrase beside
     the core is named by its own position. With ``across``, so are those of a setting that the text
     has had before, which must not count as a copy from another.
     """
-    starts, counts, first, last = stretches
+    bounds, n_anchors = offsets_of(texts["size"].to_numpy()), texts["anchors"].value_lengths()
+    anchors = texts["anchors"].flatten().to_numpy() + np.repeat(bounds[:-1], n_anchors)
+    first_phrase = offsets_of(n_anchors.to_numpy() + 1)
+    ranks = np.full((phrasing.most_phrases.bit_length() + 1, first_phrase[-1] + 1), _UNIQUE)
+    levels, places, given = (texts[name].flatten().to_numpy() for name in _RANKED)
+    n_ranked = texts["rank"].value_lengths().fill_null(0)
+    ranks[levels, np.repeat(first_phrase[:-1], n_ranked) + places] = given
+
+    text, starts, counts, first, last = phrasing.stretches(bounds, anchors)
     n_phrases = last - first - 1
     level = np.log2(np.maximum(n_phrases, 1)).astype(int)
     core = np.where(n_phrases > 0, ranks[level, [first + 1, last - (1 << level)]], 0)
     outer = np.stack([first, last])
-    is_unique = ranks[0, outer] == _UNIQUE
+    fields = np.vstack([n_phrases, core, ranks[0, outer], starts - bounds[text], counts])
+    is_suspect = (core != _UNIQUE).all(axis=0)
+    text, outer, fields = text[is_suspect], outer[:, is_suspect], fields[:, is_suspect]
+
+    setting, beside = fields[:5], fields[3:5]
+    is_unique = beside == _UNIQUE
     if across:
-        earliest: dict[tuple, int] = {}
-        settings = enumerate(map(tuple, np.vstack([n_phrases, core, ranks[0, outer]]).T.tolist()))
-        is_unique |= [earliest.setdefault(setting, i) < i for i, setting in settings]
-    beside = np.where(is_unique, sequence + outer, ranks[0, outer])
-    return np.vstack([n_phrases, core, beside, starts, counts])[:, (core != _UNIQUE).all(axis=0)]
+        is_unique |= _first_alike(np.vstack([setting, text])) < np.arange(len(text))
+    positions = outer + (texts["sequence"].to_numpy() - first_phrase[:-1])[text]
+    beside[is_unique] = positions[is_unique]
+    return text, np.ascontiguousarray(fields)
+
+
+def _first_alike(fields: np.ndarray) -> np.ndarray:
+    """For each column, the first one that is equal to it."""
+    buffers = [None, pa.py_buffer(fields.T.tobytes())]
+    packed = pa.Array.from_buffers(pa.binary(8 * len(fields)), fields.shape[1], buffers)
+    codes = packed.dictionary_encode().indices.to_numpy()
+    # Codes are given out in order of appearance.
+    return np.maximum.accumulate(codes).searchsorted(codes)
 
 
 def _settings(suspects: DataFrame) -> DataFrame:
@@ -191,58 +227,63 @@ def _edges(settings: DataFrame) -> DataFrame:
     return doubtful.groupBy("sequence").agg(F.collect_list(edge).alias("edges"))
 
 
-def _edge_windows(texts: DataFrame, edges: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The fingerprint of every ``window`` in the edges, with its place and its setting's copies."""
-    length = phrasing.window * phrasing.symbol_bytes
+def _edge_windows(
+    texts: DataFrame, edges: DataFrame, phrasing: Phrasing, across: bool
+) -> DataFrame:
+    """The fingerprint of every window in the edges, with its place and its setting's copies.
+
+    ``places`` also names the window of the same text whose fate it shares. That is itself, but with
+    ``across`` only the first of a text's equal windows is compared, and the others match nothing.
+    """
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             start, count, copies = (column.flatten().to_numpy() for column in batch.columns[2:])
             owner = np.repeat(np.arange(len(batch)), batch["start"].value_lengths().to_numpy())
             windows = np.stack([ranges(start, count), *np.repeat([owner, copies], count, axis=1)])
-            whole = phrasing.encode(batch["text"])
-            for first in range(0, windows.shape[1], _WINDOWS_PER_BATCH):
-                starts, owners, weights = windows[:, first : first + _WINDOWS_PER_BATCH]
-                offsets = starts * phrasing.symbol_bytes
-                places = zip(owners.tolist(), offsets.tolist(), strict=True)
-                digests = [xxh3_128_digest(whole[i][at : at + length]) for i, at in places]
-                columns = [pa.array(digests), batch["sequence"].take(owners), starts, weights]
-                yield pa.record_batch(columns, ["window", "sequence", "start", "copies"])
+            symbols, bounds = phrasing.encode(batch["text"])
+            n_batches = 1 if across else 1 + count.sum() // _WINDOWS_PER_BATCH
+            for starts, owners, weights in np.array_split(windows, n_batches, axis=1):
+                at, sequences = bounds[owners] + starts, batch["sequence"].to_numpy()[owners]
+                digests = b"".join(phrasing.fingerprints(symbols, at, at + phrasing.window))
+                halves, like = np.frombuffer(digests, np.int64).reshape(-1, 2).T, starts
+                if across:
+                    first = _first_alike(np.vstack([halves, owners]))
+                    np.maximum.at(weights, first, weights.copy())
+                    like = starts[first]
+                    halves = np.where(like == starts, halves, [sequences, starts])
+                    weights[like != starts] = 1
+                places = (starts << _PLACE_BITS) + like
+                yield pa.record_batch([*halves, sequences, places, weights], _WINDOW)
 
     return (
-        texts.where(might_match(edges.select("key")))
-        .join(edges, "key")
-        .dropDuplicates(["key", "sequence"])
+        texts.where(might_match(edges.select("digest")))
+        .join(edges, "digest")
         .select("sequence", "text", "edges.start", "edges.count", "edges.copies")
-        .mapInArrow(fingerprint, "window binary, sequence long, start long, copies long")
+        .mapInArrow(fingerprint, ", ".join(f"{name} long" for name in _WINDOW))
     )
 
 
 def _seen_once(windows: DataFrame) -> DataFrame:
-    tallies = map(F.expr, ["min(sequence) sequence", "min(start) start", "sum(copies) copies"])
-    return windows.groupBy("window").agg(*tallies).where("copies = 1")
-
-
-def _in_one_text(windows: DataFrame) -> DataFrame:
-    is_shared = F.expr("min(sequence) < max(sequence) OR max(copies) > 1 AS is_shared")
-    shared = summary_for_join(windows, ["window"], is_shared).where("is_shared")
-    return windows.join(shared, "window", "anti")
+    """Per text, the ``places`` of the windows that have no match, as ``cleared``."""
+    tallies = map(F.expr, ["min(sequence) sequence", "min(places) places", "sum(copies) copies"])
+    unique = windows.groupBy("high", "low").agg(*tallies).where("copies = 1")
+    return unique.groupBy("sequence").agg(F.collect_list("places").alias("cleared"))
 
 
 def _spans(judged: DataFrame, length: int) -> DataFrame:
-    """Per key that has any, the spans under the suspect windows that were not cleared."""
+    """Per text that has any, the spans under the suspect windows that were not cleared."""
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [_covered(*row, length) for row in _rows(batch.drop_columns("key"))]
-            yield pa.record_batch({"key": batch["key"], "spans": pa.array(spans, span_type)})
+            spans = [_covered(*row, length) for row in _rows(batch.drop_columns("digest"))]
+            yield pa.record_batch({"digest": batch["digest"], "spans": pa.array(spans, span_type)})
 
     return (
-        judged.select("key", "size", "start", "count", "cleared")
-        .mapInArrow(cover, f"{ROW_KEY}, spans array<struct<start: long, end: long>>")
+        judged.select("digest", "size", "start", "count", "cleared")
+        .mapInArrow(cover, "digest binary, spans array<struct<start: long, end: long>>")
         .where(F.size("spans") > 0)
-        .dropDuplicates(["key"])
     )
 
 
@@ -255,9 +296,9 @@ def _cut_out(texts: DataFrame) -> DataFrame:
         lambda text: F.zip_with(starts, ends, lambda a, b: F.substr(text, a + 1, b - a)),
     )
     # As strings, the gaps are joined in one pass; the casts leave the bytes as they are.
-    kept = F.concat_ws("", gaps.cast("array<string>")).cast("binary")
-    columns = texts.select("key", "key.doc_id", size, spans, kept)
-    return columns.toDF("key", "doc_id", "n_bytes", "spans", "kept")
+    kept = F.concat_ws("", gaps.cast("array<string>")).cast("binary").alias("kept")
+    shared = [F.coalesce("shared", F.array()).alias("shared")] if "shared" in texts.columns else []
+    return texts.select("key.doc_id", size.alias("n_bytes"), spans.alias("spans"), kept, *shared)
 
 
 def _covered(
@@ -268,7 +309,9 @@ def _covered(
     changes[starts] += 1
     changes[starts + counts] -= 1
     is_repeated = changes.cumsum(dtype=np.int8)
-    is_repeated[cleared] = 0
+    unmatched, like = np.divmod(cleared, 1 << _PLACE_BITS)
+    is_repeated[unmatched[unmatched == like]] = 0
+    is_repeated[unmatched] = is_repeated[like]
     first, past = np.flatnonzero(np.diff(is_repeated, prepend=np.int8(0))).reshape(-1, 2).T
     ends = past + length - 1
     is_apart = first[1:] > ends[:-1]
