@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,12 +76,14 @@ def identify_languages(docs: DataFrame, model: WordCrf) -> DataFrame:
     every text if no language was learned. Very long texts are labelled to their end. Repeated rows
     and null ids are treated like any other, further columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Pickled like a task's function, the model can be read by workers that lack this package.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
     slice_bytes = _SLICE_BYTES * _FEW_LANGUAGES // max(len(model.languages), _FEW_LANGUAGES)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        field = cloudpickle.loads(shared.value)
         for batch in text_slices(batches, slice_bytes):
-            verdicts = _verdicts(shared.value, batch["text"].to_pylist())
+            verdicts = _verdicts(field, batch["text"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"], **verdicts})
 
     text = F.make_valid_utf8(text_or_empty()) if model.languages else F.lit("")

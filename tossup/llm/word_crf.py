@@ -16,6 +16,8 @@ import numpy as np
 from tossup.llm.batches import offsets_of, ranges
 from tossup.llm.word_features import Alphabet, Vocabulary, Words, unicode_alphabet, words_of
 
+_FORGETTING = 0.1
+
 
 class Posterior(NamedTuple):
     """Each label's probability at each word, and how often each label is expected after each."""
@@ -70,7 +72,7 @@ class Training:
     steps: int = 200
     sequences: int = 64
     words: int = 48
-    mean_run: int = 16
+    mean_run: int = 32
     learning_rate: float = 0.3
     feature_bits: int = 17
     lexicon_texts: int = 3
@@ -112,7 +114,7 @@ class WordCrf:
 def train(
     texts: Sequence[str], labels: Sequence[str], plan: Training = DEFAULT_TRAINING, seed: int = 0
 ) -> WordCrf:
-    """Fit a field to texts of one language each, by AdaGrad on the conditional likelihood.
+    """Fit a field to texts of one language each, by RMSprop on the conditional likelihood.
 
     No text needs to switch language, as the training sequences are spliced from several. Languages
     are drawn equally often, and one whose texts have no words is not learned.
@@ -135,13 +137,14 @@ def train(
     rng = np.random.default_rng(seed)
     by_language, pools = np.argsort(truth, kind="stable"), np.bincount(truth)
     parameters = model.weights, model.transitions
-    squares = [np.ones_like(values) for values in parameters]
-    for _ in range(plan.steps if len(languages) > 1 else 0):
+    squares = [np.zeros_like(values) for values in parameters]
+    for step in range(plan.steps if len(languages) > 1 else 0):
         batch = by_language[_spliced(pools, plan, rng)]
         gradients = _gradients(model, words.vocabulary, words.entries[batch], truth[batch], plan)
-        for values, seen, gradient in zip(parameters, squares, gradients, strict=True):
-            seen += gradient**2
-            values += plan.learning_rate * gradient / np.sqrt(seen)
+        rate = plan.learning_rate * (1 - step / plan.steps)
+        for values, recent, gradient in zip(parameters, squares, gradients, strict=True):
+            recent += gradient**2 - _FORGETTING * recent
+            values += rate * gradient / np.sqrt(1 + recent)
     return model
 
 
