@@ -18,7 +18,7 @@ from tossup.functions.names import quoted
 from tossup.functions.numbers import nan_to_null
 from tossup.operators.groups import latest_rows
 from tossup.operators.reshape import union_by_name
-from tossup.sources.csv_files import CsvLayout
+from tossup.sources.csv_files import header_names
 from tossup.sources.daily_archives import ORIGIN, Change, DailyArchives, day_folder, day_of
 from tossup.sources.feed_store import FeedStore, Layout, feed_layouts
 from tossup.sources.json_files import SnapshotLayout
@@ -85,7 +85,7 @@ def _change(
     if feed == "market":
         given |= {"snapshot_id": F.col("file_id"), "fetched_at": F.col("landed_at")}
     elif feed == "odds":
-        given |= _odds_columns(store.layouts[feed], files)
+        given |= _odds_columns(files)
         schema = _with_venues(schema, list(given))
 
     def rows_of(some_files: DataFrame) -> DataFrame:
@@ -118,17 +118,16 @@ def _change(
     return days, DataFrame.union(*(rows.select(*map(quoted, schema.names)) for rows in parts))
 
 
-def _odds_columns(layout: CsvLayout, files: DataFrame) -> dict[str, Column]:
+def _odds_columns(files: DataFrame) -> dict[str, Column]:
     """A scrape's columns. A venue whose name the archive has another use for gets a prefix."""
-    headers = sorted(row.header for row in files.select("header").distinct().collect())
-    names = (name for header in headers for name in layout.places(header))
+    venues = [name for name in header_names(files, skipped=1) if name not in ("answer", "state")]
     quotes = F.map_from_entries("extras")
     columns = {
         "scrape_id": F.col("file_id"),
         "scraped_at": F.col("landed_at"),
         "row_label": F.col("_record") - 1,
     }
-    for venue in dict.fromkeys(name for name in names if name not in layout.columns):
+    for venue in venues:
         is_taken = venue in TABLES["odds_scrapes"] or venue[:1] in ("", "_")
         columns[f"venue_{venue}" if is_taken else venue] = F.try_element_at(quotes, F.lit(venue))
     return columns

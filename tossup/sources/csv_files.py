@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tossup.functions.names import quoted
+from tossup.functions.names import constant, quoted
 from tossup.functions.numbers import parse_double
 from tossup.sources.csv_parts import cut_into_parts
 from tossup.sources.csv_records import fields_of, split_records
@@ -146,6 +146,13 @@ def scan_zip_csv(
     return _scan(spark, path, CsvLayout(types, zip_member=member), keep_others)
 
 
+def header_names(files: DataFrame, skipped: int = 0) -> list[str]:
+    """The lower-case names behind the ``skipped`` in any ``header``, by the first place of each."""
+    named = files.select(F.posexplode("header").alias("place", "name")).where(f"place >= {skipped}")
+    placed = named.groupBy("name").agg(F.min("place")).collect()
+    return list(dict.fromkeys(name.lower() for name, _ in sorted(placed, key=lambda r: r[::-1])))
+
+
 def _scan(spark: SparkSession, path: str, layout: CsvLayout, keep_others: bool) -> DataFrame:
     files = read_files(spark, path)
     volume = files.agg(F.sum("length")).first()[0] or 0
@@ -153,23 +160,15 @@ def _scan(spark: SparkSession, path: str, layout: CsvLayout, keep_others: bool)
     tasks = max(volume // (_PARTS_PER_TASK * layout.part_bytes), cores)
     parts = materialize(layout.parts(files, tasks).where("reason IS NULL"))
     if keep_others:
-        layout = replace(layout, optional=dict.fromkeys(_other_names(parts, layout), "string"))
+        needed = [name.lower() for name in layout.columns]
+        present = F.transform("header", lambda name: F.lower(name))
+        missing = F.array_except(constant(needed, "array<string>"), present)
+        usable = parts.where(F.size(missing) == 0)
+        others = [n for n in header_names(usable) if n not in ("", "path", *needed) and n[0] != "_"]
+        layout = replace(layout, optional=dict.fromkeys(others, "string"))
     return accepted_rows(layout.parse_parts(parts, "path", tasks))
 
 
-def _other_names(parts: DataFrame, layout: CsvLayout) -> list[str]:
-    """The further names in the headers of usable files, by the first place that each ever has."""
-    headers = [row.header for row in parts.select("header").distinct().collect()]
-    placed = sorted(
-        (place, name)
-        for header in headers
-        if not layout.complaint(header)
-        for name, place in layout.places(header).items()
-    )
-    taken = {"", "path", *map(str.lower, layout.columns)}
-    return [name for _, name in placed if name not in taken and name[0] != "_"]
-
-
 def _typed(text: Column, kind: str) -> Column:
     if kind == "double":
         return parse_double(text)

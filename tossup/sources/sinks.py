@@ -56,8 +56,8 @@ def sink_report(
     written twice, so files of the same number hold the same rows. Rows that tie in ``sort_by`` are
     ordered by a hash, which lets a frequent key span several ranges.
     """
-    spark = df.sparkSession
-    ordered = sort_rows(df, [*sort_by, F.xxhash64(*map(quoted, df.columns))])
+    spark, hashable = df.sparkSession, [name for name, kind in df.dtypes if "map<" not in kind]
+    ordered = sort_rows(df, [*sort_by, F.xxhash64(*map(quoted, hashable))])
     with default_settings(spark, _FEW_RANGES):
         ordered.persist(StorageLevel.DISK_ONLY)
     try:
