@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 from importlib import resources
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import run_sql
@@ -58,6 +59,15 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
+def with_flipped_labels(spark: SparkSession, data_dir: str, folder: Path, where: str) -> str:
+    """A folder with the same documents, and with the opposite labels in some rows."""
+    (folder / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    flipped = (f"if({where}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").selectExpr("doc_id", *flipped)
+    labels.write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
 def words_of(text: str | None) -> list[str]:
     """The runs of anything but ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

@@ -9,7 +9,7 @@ import zlib
 
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns, with_flipped_labels
 from tests.support import assert_same_rows, rows_of, sample_dir
 from tossup.llm import jobs
 from tossup.llm.lexicon import ENGLISH_ABUSE, Lexicon, Matcher
@@ -26,6 +26,8 @@ LABELS = "doc_id long, label int"
         ("ѕсum ｍｏｒｏｎ tr​ash", {"scum": 1, "moron*": 1, "trash": 1}),
         ("scum$$$ worthle$$", {"scum": 1, "worthless": 1}),
         ("shut,\n up", {"shut up": 1}),
+        ("ki11 yourself, k1l1 yourse1f, go to he1l", {"kill yourself": 2, "go to hell": 1}),
+        ("go to heil, ldlot", {}),
         ("an oxymoron, a closer, a dumbbell", {}),
         ("pond scum in tr4sh cans", {}),
         ("trash can, you trash, pond scum scum", {"trash": 1, "scum": 1}),
@@ -65,12 +67,26 @@ def test_fitting_learns_a_stem_and_unlearns_a_harmless_term(table):
     assert set(weights) ^ set(ENGLISH_ABUSE.weights) == {"xyqw*", "clown"}
 
 
+def test_every_telling_term_is_learned_however_few_a_pass_takes(table):
+    insults = ["xyqwa", "jjwex", "qqhyc", "wcxjo", "hxhxq"]
+    rows = [(i, f"{prose(40, i)} {[*insults, *[''] * 15][i % 20]}", "s") for i in range(300)]
+    labels = table(LABELS, [(i, int(i % 20 < 5)) for i in range(300)])
+    learned = fit_lexicon(table(DOCUMENTS, rows), labels, Lexicon({}), terms_per_pass=2)
+    assert set(learned.weights) == set(insults)
+
+
 def test_empty_tables_and_clean_labels_leave_the_lexicon_as_it_is(table):
     assert fit_lexicon(table(DOCUMENTS, []), table(LABELS, [])) == ENGLISH_ABUSE
     assert fit_lexicon(table(DOCUMENTS, odd_rows()), table(LABELS, [(9001, 0)])) == ENGLISH_ABUSE
     assert score_toxicity(table(DOCUMENTS, [])).count() == 0
 
 
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    data_dir = sample_dir("sf0.001")
+    flipped = with_flipped_labels(spark, data_dir, tmp_path, "crc32(string(doc_id)) % 4 = 2")
+    assert_same_rows(jobs.toxicity(spark, flipped), jobs.toxicity(spark, data_dir))
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark):
     data_dir = sample_dir("sf0.1")
     scored = rows_of(jobs.toxicity(spark, data_dir))

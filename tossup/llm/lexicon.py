@@ -18,8 +18,10 @@ _LOOK_ALIKES = {
     **dict(zip("аАвВеЕкКмМнНоОрРсС", "aabbeekkmmhhooppcc", strict=True)),
     **dict(zip("тТуУхХіІјЈѕЅԁһӏԝ", "ttyyxxiijjssdhlw", strict=True)),
     **dict(zip("αΑΒεΕΖΗιΙκΚΜΝνοΟρΡτΤυΥΧıɡ", "aabeezhiikkmnvooppttuyxig", strict=True)),
-    **dict(zip("01345789", "oieastbg", strict=True)),
+    **dict(zip("0345789", "oeastbg", strict=True)),
 }
+# This digit may be either an i or an l, so it is folded only when a match is checked.
+_EITHER = "1"
 # Signs that are typed for letters. An exclamation mark counts only before a letter or digit.
 _SIGNS = {"@": "a", "$": "s"}
 _MARK_FOR_I = re.compile(r"!(?=\w)")
@@ -57,8 +59,8 @@ ENGLISH_ABUSE = Lexicon(
 def length_scale(n_words: np.ndarray) -> np.ndarray:
     """What a text's summed weights are divided by.
 
-    It grows as the root of the length: a stray word fades in a long text, but abuse cannot be
-    hidden by padding it.
+    It grows as the root of the length. So abuse that runs through a text counts for more the longer
+    that is, while any single term fades: one of weight 20 scores 0.25 among 2,500 harmless words.
     """
     return np.sqrt(1 + n_words / 100)
 
@@ -73,39 +75,43 @@ class Matcher:
 
     def __init__(self, terms: Collection[str] = (), exceptions: Collection[str] = ()) -> None:
         self._plain, self._loose = _Folding(loose=False), _Folding(loose=True)
-        meanings: dict[str, list[int | None]] = defaultdict(list)
+        meanings: dict[str, list[tuple[str, int | None]]] = defaultdict(list)
         for place, term in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
             pattern = " " + " ".join(self.words(term)) + ("" if term.endswith("*") else " ")
-            # The digit 1 is folded to i, though it may stand for l.
-            for spelling in {pattern, pattern.replace("l", "i")}:
-                meanings[spelling].append(place)
+            meanings[_blurred(pattern)].append((pattern, place))
         self._automaton = ahocorasick.Automaton()
-        for pattern, places in meanings.items():
-            self._automaton.add_word(pattern, (len(pattern), len(pattern.rstrip()), places))
+        for blurred, spellings in meanings.items():
+            self._automaton.add_word(blurred, (len(blurred), len(blurred.rstrip()), spellings))
         self._automaton.make_automaton()
 
     def words(self, text: str) -> list[str]:
-        """The words of the plain reading."""
-        return unicodedata.normalize("NFKC", text).translate(self._plain).split()
+        """The words of the plain reading, with an i for each 1."""
+        plain = unicodedata.normalize("NFKC", text).translate(self._plain)
+        return plain.replace(_EITHER, "i").split()
 
     def count(self, text: str) -> tuple[Counter[int], int]:
         """How often each term occurs, by its place among the terms, and the number of words."""
-        words = self.words(text)
+        normal = unicodedata.normalize("NFKC", text)
+        words = normal.translate(self._plain).split()
         counts = self._count_in(words)
-        marked = _MARK_FOR_I.sub("i", unicodedata.normalize("NFKC", text))
+        marked = _MARK_FOR_I.sub("i", normal)
         if marked != text or not text.isascii() or any(sign in text for sign in _SIGNS):
             counts |= self._count_in(marked.translate(self._loose).split())
         return counts, len(words)
 
     def _count_in(self, words: list[str]) -> Counter[int]:
-        found, excused = [], []
-        matches = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
-        for last, (length, visible, places) in matches:
+        found, excused, text = [], [], f" {' '.join(words)} "
+        matches = self._automaton.iter(_blurred(text)) if len(self._automaton) else ()
+        for last, (length, visible, spellings) in matches:
             start = last + 1 - length
-            (excused if None in places else found).append((start + visible, start, places))
+            places = [place for pattern, place in spellings if _spells(text, start, pattern)]
+            if None in places:
+                excused.append((start + visible, start))
+            else:
+                found.append((start + visible, start, places))
         # For the exceptions from each one on, the earliest start, to find one that holds a match.
         excused.sort()
-        starts = [*accumulate((start for _, start, _ in reversed(excused)), min)][::-1]
+        starts = [*accumulate((start for _, start in reversed(excused)), min)][::-1]
         counts: Counter[int] = Counter()
         for end, start, places in found:
             first = bisect_left(excused, (end,))
@@ -114,6 +120,18 @@ class Matcher:
         return counts
 
 
+def _blurred(text: str) -> str:
+    """The automaton sees i, l and 1 as one letter."""
+    return text.replace("l", "i").replace(_EITHER, "i")
+
+
+def _spells(text: str, start: int, pattern: str) -> bool:
+    written = text[start : start + len(pattern)]
+    return written == pattern or all(
+        given in (wanted, _EITHER) for given, wanted in zip(written, pattern, strict=True)
+    )
+
+
 class _Folding(dict):
     """A table for ``str.translate`` that works out each character when it is first met."""
 

@@ -12,15 +12,17 @@ from collections.abc import Collection, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tossup.functions.names import constant
 from tossup.llm.batches import split_words, text_slices
 from tossup.llm.examples import sample_examples
 from tossup.llm.expressions import text_or_empty
 from tossup.llm.lexicon import ENGLISH_ABUSE, Lexicon, Matcher, length_scale
 from tossup.llm.minhash import Banding, band_hashes
-from tossup.sources.scratch import materialize_with
+from tossup.operators.bloom import might_match
+from tossup.sources.scratch import materialize, materialize_with
 
 # The log odds of a text without any term.
 BASE_LOG_ODDS = -5.0
@@ -30,6 +32,7 @@ _STEM_LENGTHS = range(3, 10)
 _WEIGHTS = np.array([0, 1, 2, 3, 4, 5, 6, 8, 12])
 # The log-likelihood that a term must add to enter the lexicon, or to leave its given weight.
 _EVIDENCE = 8.0
+_COST_PER_WEIGHT = 0.05
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_ABUSE) -> DataFrame:
@@ -37,6 +40,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_ABUSE) -> DataFra
 
     Only ``text`` enters the score, and all of it, however long. Null and empty texts hold no
     term. Repeated rows and null ids are scored like any other row, and further columns are ignored.
+    An empty table gives no rows.
     """
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
 
@@ -64,25 +68,40 @@ def fit_lexicon(
     labels: DataFrame,
     start: Lexicon = ENGLISH_ABUSE,
     max_examples: int = 20_000,
-    max_terms: int = 4000,
+    terms_per_pass: int = 500,
     seed: int = 0,
 ) -> Lexicon:
     """Extend and reweigh ``start`` to explain the ``label``, 0 or 1, of each ``doc_id``.
 
     Fitting uses a random sample of at most ``max_examples`` distinct whole texts, in which near
-    copies count about once. Spark counts all their words and stems, and the ``max_terms`` that lean
-    most to label 1 compete to explain the labels, so a word that only keeps bad company stays out.
+    copies count about once. All their words and stems that lean to label 1 compete to explain the
+    labels, so a word that only keeps bad company stays out.
+
+    In each pass Spark adds up what every such term would gain, given the lexicon so far. The best
+    ``terms_per_pass`` are then fitted together with those before them. That number only sizes the
+    work, as passes go on until no term that was left out would gain anything.
+
     Null labels are left out, and without any example ``start`` comes back as it is.
     """
     examples = _without_near_copies(sample_examples(docs, labels, max_examples, seed), seed)
     sample, seen = materialize_with(examples, F.avg("label").alias("share"))
     if seen["share"] is None:
         return start
-    leaning = _leaning_terms(sample, seen["share"], max_terms)
-    terms = list(dict.fromkeys([*start.weights, *leaning]))
-    given = np.array([start.weights.get(term, 0.0) for term in terms])
-    weights = _fit_weights(_occurrences(sample, terms, start.exceptions), given).tolist()
-    return Lexicon({t: w for t, w in zip(terms, weights, strict=True) if w}, start.exceptions)
+    leaning = materialize(_leaning_terms(sample, seen["share"]))
+    rivals = _sightings(sample).where(might_match(leaning)).join(leaning, "term")
+    rivals = materialize(rivals)
+
+    terms = list(start.weights)
+    occurrences = _occurrences(sample, terms, 0, start.exceptions)
+    while True:
+        weights = _fit_weights(occurrences, np.array([start.weights.get(t, 0.0) for t in terms]))
+        explained = _explained(docs.sparkSession, occurrences, weights)
+        gainful = _gainful_terms(rivals, explained, terms, terms_per_pass)
+        if not gainful:
+            kept = {t: weight for t, weight in zip(terms, weights.tolist(), strict=True) if weight}
+            return Lexicon(kept, start.exceptions)
+        added = _occurrences(sample, gainful, len(terms), start.exceptions)
+        terms, occurrences = terms + gainful, pa.concat_tables([occurrences, added])
 
 
 def _without_near_copies(examples: DataFrame, seed: int) -> DataFrame:
@@ -100,32 +119,79 @@ def _without_near_copies(examples: DataFrame, seed: int) -> DataFrame:
     return families.groupBy("family", "label").agg(F.min("draw").alias("draw"), one).drop("family")
 
 
-def _leaning_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words and stems that toxic texts hold far more often, the most telling first."""
+def _leaning_terms(sample: DataFrame, toxic_share: float) -> DataFrame:
+    """The words and stems that toxic texts hold far more often. One text never suffices."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher()
-        for batch in text_slices(batches, _SLICE_BYTES):
-            folded = [" ".join(set(matcher.words(text))) for text in batch["text"].to_pylist()]
-            words, codes, offsets = split_words(pa.array(folded))
-            holder = np.repeat(np.arange(len(batch)), np.diff(offsets))
-            for terms in [words, *(_stems(words, length) for length in _STEM_LENGTHS)]:
-                terms = terms.dictionary_encode()
-                held = terms.indices.fill_null(-1).to_numpy()[codes].astype(np.int64)
-                pairs = np.sort((held * len(batch) + holder)[held >= 0])
-                held, text = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(batch))
-                toxic = np.bincount(held, batch["label"].to_numpy()[text]).astype(np.int64)
-                yield pa.record_batch(
-                    {"term": terms.dictionary, "texts": np.bincount(held), "toxic": toxic}
-                )
+        for batch, terms, held, holder, _ in _held_terms(batches):
+            toxic = np.bincount(held, batch["label"].to_numpy()[holder]).astype(np.int64)
+            yield pa.record_batch({"term": terms, "texts": np.bincount(held), "toxic": toxic})
 
     counts = sample.mapInArrow(count_texts, "term string, texts long, toxic long").groupBy("term")
     counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    surprise = (F.col("toxic") - F.col("texts") * toxic_share) / F.sqrt("texts")
-    leaning = counts.where(f"toxic >= 2 AND toxic >= sqrt({toxic_share}) * texts")
+    return counts.where(f"toxic >= 2 AND toxic >= sqrt({toxic_share}) * texts").select("term")
+
+
+def _sightings(sample: DataFrame) -> DataFrame:
+    """For each text and each word and stem in it: ``draw``, ``label``, ``term`` and ``count``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, terms, held, holder, counts in _held_terms(batches):
+            rows = batch.select(["draw", "label"]).take(holder)
+            yield rows.append_column("term", terms.take(held)).append_column("count", counts)
+
+    return sample.mapInArrow(listed, "draw long, label int, term string, count double")
+
+
+def _held_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For words and each length of stems: some texts, their distinct terms, and which holds which.
+
+    That is a term's place, a text's place and the term's count there, divided by the text's scale.
+    """
+    matcher = Matcher()
+    for batch in text_slices(batches, _SLICE_BYTES):
+        folded = [" ".join(matcher.words(text)) for text in batch["text"].to_pylist()]
+        words, codes, offsets = split_words(pa.array(folded))
+        owner = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        for terms in [words, *(_stems(words, length) for length in _STEM_LENGTHS)]:
+            terms = terms.dictionary_encode()
+            held = terms.indices.fill_null(-1).to_numpy()[codes].astype(np.int64)
+            pairs, counts = np.unique((held * len(batch) + owner)[held >= 0], return_counts=True)
+            held, holder = np.divmod(pairs, len(batch))
+            scaled = pa.array(counts / length_scale(np.diff(offsets))[holder])
+            yield batch, terms.dictionary, held, holder, scaled
+
+
+def _explained(spark: SparkSession, occurrences: pa.Table, weights: np.ndarray) -> DataFrame:
+    """By ``draw``, the log odds that the weights have ``added`` to each example that has a term."""
+    added = weights[occurrences["term"].to_numpy()] * occurrences["count"].to_numpy()
+    draws, example = np.unique(occurrences["draw"].to_numpy(), return_inverse=True)
+    sums = np.bincount(example, added).astype(np.float64)
+    return spark.createDataFrame(pa.table({"draw": draws, "added": sums}))
+
+
+def _gainful_terms(rivals: DataFrame, explained: DataFrame, known: list[str], n: int) -> list[str]:
+    """The ``n`` terms, beside the ``known``, that alone raise the penalized likelihood most."""
+
+    def log_likelihood(weight: float) -> str:
+        log_odds = f"({BASE_LOG_ODDS} + zeroifnull(added) + {weight} * count)"
+        return f"-log1p(exp(least(if(label = 1, -{log_odds}, {log_odds}), 700)))"
+
+    gains = (
+        f"sum({log_likelihood(w)} - {log_likelihood(0)}) - {_EVIDENCE + _COST_PER_WEIGHT * w}"
+        for w in _WEIGHTS[1:]
+    )
     # Of terms that tell the same, the longer is the less likely to match something harmless.
-    order = [F.desc(surprise), F.col("term").endswith("*"), F.desc(F.length("term")), "term"]
-    return [row.term for row in leaning.orderBy(*order).limit(limit).collect()]
+    order = [F.desc("gain"), F.col("term").endswith("*"), F.desc(F.length("term")), "term"]
+    best = (
+        # There is at most one row for each example.
+        rivals.join(F.broadcast(explained), "draw", "left")
+        .groupBy("term")
+        .agg(F.expr(f"round(greatest({', '.join(gains)}), 6) AS gain"))
+        .where("gain > 0")
+        .where(~F.array_contains(constant(known, "array<string>"), F.col("term")))
+    )
+    return [row.term for row in best.orderBy(*order).limit(n).collect()]
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:
@@ -134,8 +200,10 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
     return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
 
 
-def _occurrences(sample: DataFrame, terms: list[str], exceptions: Collection[str]) -> pa.Table:
-    """For each text and term in it: ``draw``, ``label``, ``term`` and the scaled ``count``."""
+def _occurrences(
+    sample: DataFrame, terms: list[str], first: int, exceptions: Collection[str]
+) -> pa.Table:
+    """Like `_sightings` of some terms, numbered from ``first``, but matched as scoring does it."""
     schema = pa.schema({"draw": "int64", "label": "int32", "term": "int32", "count": "double"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +212,8 @@ def _occurrences(sample: DataFrame, terms: list[str], exceptions: Collection[str
             entries = []
             for row in batch.to_pylist():
                 counts, n_words = matcher.count(row["text"])
-                scale = length_scale(n_words)
-                entries += [row | {"term": term, "count": n / scale} for term, n in counts.items()]
+                for term, n in counts.items():
+                    entries.append(row | {"term": first + term, "count": n / length_scale(n_words)})
             yield pa.RecordBatch.from_pylist(entries, schema)
 
     found = sample.mapInArrow(count, "draw long, label int, term int, count double").toArrow()
@@ -157,7 +225,8 @@ def _fit_weights(occurrences: pa.Table, given: np.ndarray) -> np.ndarray:
     draw, label, term, count = (column.to_numpy() for column in occurrences.columns)
     text = np.unique(draw, return_inverse=True)[1]
     choices = np.column_stack([given, np.tile(_WEIGHTS, (len(given), 1))])
-    penalty = _EVIDENCE * (choices != given[:, None]) + 0.05 * np.abs(choices - given[:, None])
+    change = np.abs(choices - given[:, None])
+    penalty = _EVIDENCE * (change > 0) + _COST_PER_WEIGHT * change
     terms, chosen = np.arange(len(given)), np.zeros(len(given), int)
     fit, stale = np.zeros((choices.shape[1], len(term))), np.arange(len(term))
     while True:
