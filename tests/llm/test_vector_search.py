@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import stated, with_clashing_columns
@@ -49,11 +51,25 @@ def test_few_candidates_and_huge_components(table):
 
 def test_bounds_hold_and_tighten_from_coarse_to_fine():
     vectors = np.random.default_rng(1).integers(-200, 200, (300, 64))
-    summaries, rows, exact = Summaries(vectors), np.arange(300), vectors @ vectors.T
-    bounds = [summaries.highest_scores(rows, summaries, rows, level) for level in range(4)]
+    bounds, exact = [level @ level.T for level in Summaries(vectors).levels], vectors @ vectors.T
+    assert len(bounds) == 3
     for coarse, fine in zip(bounds, [*bounds[1:], exact], strict=True):
         assert (coarse >= fine - 1e-6).all()
-    assert (bounds[-1] >= exact).all()
+
+
+def test_clustered_vectors_cost_a_fraction_of_brute_force(spark, table):
+    rng = np.random.default_rng(2)
+    centers = rng.normal(0, 100, (40, 64))
+    vectors = (centers[rng.integers(40, size=4000)] + rng.normal(0, 20, (4000, 64))).astype(int)
+    rows = list(enumerate(vectors.tolist()))
+    work = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    tables = table(VECTORS, rows[::100]), table(VECTORS, rows)
+    found = top_inner_products(*tables, 10, candidate_block=1000, work=work)
+    assert_same_rows(found, plain_search(rows[::100], rows, 10))
+
+    pairs = [work.value[cost] for cost in (8, 16, 32, 64)]
+    assert pairs[0] == 40 * 4000 and pairs == sorted(pairs, reverse=True)
+    assert sum(cost * count for cost, count in work.value.items()) < 0.5 * 64 * pairs[0]
 
 
 def test_quantizing_floors_and_drops_what_is_not_finite(table):

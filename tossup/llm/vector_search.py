@@ -7,27 +7,32 @@ product is ``(|q|² + |x|² - distance²) / 2``, that also bounds the score from
 tested with few long segments first and then with ever shorter ones, and only the survivors are
 scored exactly.
 
-Queries and candidates are both dealt into blocks of bounded size. A task searches one block of
-candidates for one block of queries, and Spark merges the blocks' best k.
+Queries and candidates are both dealt into blocks of bounded size, and a task searches one block of
+candidates for one block of queries. The first block of candidates is searched ahead of the others,
+which then all start with each query's k-th score there as the one to beat.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tossup.sources.scratch import materialize_with
+from tossup.sources.scratch import materialize, materialize_with
 
 _RESULT = pa.schema(dict.fromkeys(["number", "query_id", "vec_id", "score"], "int64"))
 _COARSEST_SEGMENTS = 4
-_QUERIES_AT_ONCE = 256
-_CANDIDATES_AT_ONCE = 1024
-_PAIRS_AT_ONCE = 8192
+# With shorter segments, a bound would cost as much as the exact score.
+_SHORTEST_SEGMENT = 4
+_QUERIES_AT_ONCE = 64
+_PAIRS_AT_ONCE = 2048
+_MOST_TASKS = 1 << 16
 # Bounds are loosened by this share of the squared norms, far more than floats can be off.
 _SLACK = 1e-9
 
@@ -45,6 +50,7 @@ def top_inner_products(
     k: int,
     query_block: int = 8192,
     candidate_block: int = 16384,
+    work: Accumulator | None = None,
 ) -> DataFrame:
     """For each query, its ``k`` best candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -52,27 +58,40 @@ def top_inner_products(
     the smaller id, and no row with a query's own id is its candidate. Rows take no part if their
     id, their vector or one of its components is null. A shorter vector counts as filled up with
     zeros, so an empty one scores 0. A repeated query is answered twice, and a repeated candidate
-    can take two ranks. Scores beyond 64 bits stop at that range. The block sizes only size the
-    work.
-    """
-    (queries, query_blocks), (candidates, candidate_blocks) = (
-        _dealt(queries, query_block),
-        _dealt(candidates, candidate_block),
-    )
+    can take two ranks. Scores beyond 64 bits stop at that range. An empty table gives no rows.
 
-    def tiles(rows: DataFrame, own: str, other: str, other_blocks: int) -> GroupedData:
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        rows = rows.withColumnRenamed("block", own).withColumn(other, every_block)
-        return rows.groupBy("query_block", "candidate_block")
-
-    found = (
-        tiles(queries, "query_block", "candidate_block", candidate_blocks)
-        .cogroup(tiles(candidates, "candidate_block", "query_block", query_blocks))
-        .applyInArrow(
-            lambda asked, offered: _search_block(asked, offered, k),
-            "number long, query_id long, vec_id long, score long",
+    The block sizes only size the work. ``work``, an accumulator of Counters, is told how many pairs
+    each level and the exact scoring looked at, by the multiplications that one pair costs there.
+    """
+    queries, query_blocks = _dealt(queries, query_block)
+    candidates, candidate_blocks = _dealt(candidates, candidate_block)
+
+    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        pairs: Counter[int] = Counter()
+        found = _search_block(asked, offered, k, pairs)
+        if work is not None:
+            work.add(pairs)
+        return found
+
+    def search(asking: DataFrame, first: int, last: int) -> DataFrame:
+        n_tiles, tile = query_blocks * (last - first + 1), ["query_block", "candidate_block"]
+        asked = asking.selectExpr(
+            "*", "block AS query_block", f"explode(sequence({first}, {last})) AS candidate_block"
         )
-    )
+        offered = candidates.where(F.col("block").between(first, last)).selectExpr(
+            "*", f"explode(sequence(0, {query_blocks - 1})) query_block", "block AS candidate_block"
+        )
+        # Spark would size the tasks by their input, which is tiny beside the pairs that it makes.
+        tasks = min(n_tiles, _MOST_TASKS)
+        asked, offered = (rows.repartition(tasks, *tile).groupBy(tile) for rows in (asked, offered))
+        schema = "number long, query_id long, vec_id long, score long"
+        return asked.cogroup(offered).applyInArrow(search_tile, schema)
+
+    found = materialize(search(queries.withColumn("to_beat", F.lit(None).cast("long")), 0, 0))
+    if candidate_blocks > 1:
+        kth = F.expr(f"if(count(*) >= {k}, min(score), NULL) AS to_beat")
+        seeded = queries.join(found.groupBy("number").agg(kth), "number", "left")
+        found = found.union(search(seeded, 1, candidate_blocks - 1))
     rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -94,96 +113,101 @@ def _dealt(rows: DataFrame, block_size: int) -> tuple[DataFrame, int]:
 
 
 class Summaries:
-    """Vectors with their squared norms and, coarse to fine, their segments' statistics."""
+    """Vectors with their squared norms and, coarse to fine, their segments' statistics.
+
+    Statistics are scaled to their vector's norm. The bound on the distance of two vectors is then
+    the distance of their statistics, and so that on their score is the product of those.
+    """
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
         values = vectors.astype(np.float64)
         self.squares = (values**2).sum(axis=1)
         self.levels = []
-        length = max(2, math.ceil(vectors.shape[1] / _COARSEST_SEGMENTS))
-        while length >= 2:
+        length = max(_SHORTEST_SEGMENT, math.ceil(vectors.shape[1] / _COARSEST_SEGMENTS))
+        while length >= _SHORTEST_SEGMENT:
             filled = np.pad(values, [(0, 0), (0, -vectors.shape[1] % length)])
             segments = filled.reshape(len(values), -1, length)
             statistics = np.hstack([segments.mean(axis=2), segments.std(axis=2)])
             self.levels.append(statistics * math.sqrt(length))
             length //= 2
 
-    def highest_scores(
-        self, rows: np.ndarray, other: Summaries, other_rows: np.ndarray, level: int
-    ) -> np.ndarray:
-        """For each pair of rows, a score that their inner product cannot exceed."""
-        squares = self.squares[rows, None] + other.squares[other_rows]
-        # The statistics have their vector's norm, so this is the squared distance between them.
-        least_distance = squares - 2 * self.levels[level][rows] @ other.levels[level][other_rows].T
-        return (squares * (1 + _SLACK) - least_distance) / 2
-
-    def scores(self, rows: np.ndarray, other: Summaries, other_rows: np.ndarray) -> np.ndarray:
-        """The exact inner product of each row with the other row beside it."""
-        may_overflow = self.squares.max() * other.squares.max() >= 2.0**125
-        limits, scores = np.iinfo(np.int64), np.empty(len(rows), np.int64)
-        for start in range(0, len(rows), _PAIRS_AT_ONCE):
-            some = slice(start, start + _PAIRS_AT_ONCE)
-            left, right = self.vectors[rows[some]], other.vectors[other_rows[some]]
-            if may_overflow:
-                unbounded = (left.astype(object) * right).sum(axis=1)
-                scores[some] = unbounded.clip(limits.min, limits.max)
-            else:
-                scores[some] = np.einsum("ij,ij->i", left, right)
-        return scores
-
-
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+
+def _search_block(queries: pa.Table, candidates: pa.Table, k: int, work: Counter) -> pa.Table:
     if not (len(queries) and len(candidates)):
         return _RESULT.empty_table()
     width = max(
         1, *(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (queries, candidates))
     )
-    asked, offered = (Summaries(_matrix(table["vector"], width)) for table in (queries, candidates))
-    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-
-    best = np.empty((3, 0), np.int64)
-    to_beat = np.full(len(queries), -np.inf)
-    for columns in _growing_batches(len(candidates), 4 * k):
-        found = [best]
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            rows = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))
-            is_other = query_ids[rows, None] != ids[columns]
-            row, column = _survivors(asked, rows, offered, columns, is_other, to_beat)
-            score = asked.scores(row, offered, column)
-            found.append(np.stack([row, ids[column], score])[:, score >= to_beat[row]])
-        best = np.hstack(found)
+    offered, ids = Summaries(_matrix(candidates["vector"], width)), candidates["vec_id"].to_numpy()
+    found = []
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = queries.slice(start, _QUERIES_AT_ONCE)
+        row, vec_id, score = _best(some, offered, ids, k, work)
+        owners = some.select(["number", "vec_id"]).take(row)
+        found.append(pa.table([*owners.columns, vec_id, score], _RESULT))
+    return pa.concat_tables(found)
+
+
+def _best(
+    queries: pa.Table, offered: Summaries, ids: np.ndarray, k: int, work: Counter
+) -> np.ndarray:
+    """Three arrays: a query's place, and the id and score of one of its best candidates.
+
+    Each query visits the candidates in the order of their coarsest bound, in batches that start
+    small, so that it soon has a good score to beat. Only pairs that may reach it go a level
+    further.
+    """
+    asked = Summaries(_matrix(queries["vector"], offered.vectors.shape[1]))
+    query_ids = queries["vec_id"].to_numpy()
+    to_beat = np.nan_to_num(queries["to_beat"].to_numpy().astype(np.float64), nan=-np.inf)
+    slack = _SLACK * (asked.squares + offered.squares.max())
+    may_overflow = asked.squares.max() * offered.squares.max() >= 2.0**125
+
+    def may_reach(bounds: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.maximum(bounds, -(2.0**63)) + slack[rows] >= to_beat[rows]
+
+    coarse = asked.levels[0] @ offered.levels[0].T
+    work[asked.levels[0].shape[1]] += coarse.size
+    everyone, best = np.arange(len(queries))[:, None], np.empty((3, 0), np.int64)
+    for visited in np.hsplit(np.argsort(-coarse), _growing_cuts(len(ids), 4 * k)):
+        row, place = np.nonzero(may_reach(coarse[everyone, visited], everyone))
+        pairs = np.stack([row, visited[row, place]])
+        for own, other in zip(asked.levels[1:], offered.levels[1:], strict=True):
+            pairs = pairs[:, may_reach(_products(own, other, pairs, work), pairs[0])]
+        row, column = pairs = pairs[:, query_ids[pairs[0]] != ids[pairs[1]]]
+        score = _products(asked.vectors, offered.vectors, pairs, work, may_overflow)
+
+        best = np.hstack([best, np.stack([row, ids[column], score])[:, score >= to_beat[row]]])
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
         to_beat[best[0, rank == k]] = best[2, rank == k]
         best = best[:, rank <= k]
-    row, vec_id, score = best
-    return pa.table([queries["number"].take(row), query_ids[row], vec_id, score], _RESULT)
-
-
-def _survivors(
-    asked: Summaries,
-    rows: np.ndarray,
-    offered: Summaries,
-    columns: np.ndarray,
-    alive: np.ndarray,
-    to_beat: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose bound reaches the query's k-th best score so far at every level."""
-    for level in range(len(asked.levels)):
-        alive = alive & (asked.highest_scores(rows, offered, columns, level) >= to_beat[rows, None])
-        in_rows, in_columns = alive.any(axis=1), alive.any(axis=0)
-        rows, columns, alive = rows[in_rows], columns[in_columns], alive[in_rows][:, in_columns]
-    i, j = np.nonzero(alive)
-    return rows[i], columns[j]
-
-
-def _growing_batches(total: int, first: int) -> list[np.ndarray]:
-    """Places in batches that start small, so that there soon is a score to beat."""
-    cuts = [first]
-    while cuts[-1] < total:
-        cuts.append(cuts[-1] + min(cuts[-1], _CANDIDATES_AT_ONCE))
-    return np.split(np.arange(total), cuts[:-1])
+    return best
+
+
+def _products(
+    left: np.ndarray,
+    right: np.ndarray,
+    pairs: np.ndarray,
+    work: Counter,
+    may_overflow: bool = False,
+) -> np.ndarray:
+    """For each pair, the inner product of a row of ``left`` and one of ``right``."""
+    work[left.shape[1]] += pairs.shape[1]
+    limits, products = np.iinfo(np.int64), np.empty(pairs.shape[1], left.dtype)
+    for start in range(0, len(products), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        own, other = left.take(pairs[0, some], axis=0), right.take(pairs[1, some], axis=0)
+        if may_overflow:
+            products[some] = (own.astype(object) * other).sum(axis=1).clip(limits.min, limits.max)
+        else:
+            products[some] = np.einsum("ij,ij->i", own, other)
+    return products
+
+
+def _growing_cuts(total: int, first: int) -> list[int]:
+    return [first << step for step in range(total.bit_length()) if first << step < total]
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
