@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -53,6 +54,20 @@ def test_targets_and_copies_follow_the_weights(table, rows):
         assert abs(sum(p[0] * p[3] for p in own) - target) <= 1.2 * max(p[0] for p in own)
 
 
+def test_copies_equal_one_plain_prefix_sum_per_source(table, rows):
+    docs = table(DOCUMENTS, rows).selectExpr(
+        "*", "xxhash64(0, doc_id, text) AS draw", "pmod(xxhash64(0, source), 1 << 30) AS offset"
+    )
+    plan = mix_plan(docs).select("row.*", "size", "source_size", "target", "copies").collect()
+    plan.sort(key=lambda p: (math.floor(8 * math.log2(p.size + 1)), p.draw % 256, p.size, p.draw))
+    reached, expected = {}, []
+    for p in plan:
+        start = reached.get(p.source, round(Fraction(p.offset, 2**30), 12))
+        reached[p.source] = start + round(Fraction(p.target / max(p.source_size, 1)), 12)
+        expected.append((p.doc_id, p.draw, math.floor(reached[p.source]) - math.floor(start)))
+    assert_same_rows([(p.doc_id, p.draw, p.copies) for p in plan], expected)
+
+
 def test_the_mix_depends_on_neither_partitions_nor_further_columns(table, rows):
     plain = rows_of(repeat_rows(mix_plan(table(DOCUMENTS, rows))))
     docs = with_clashing_columns(table(DOCUMENTS, rows[::-1]).repartition(5))

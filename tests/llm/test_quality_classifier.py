@@ -5,10 +5,10 @@ import zlib
 import numpy as np
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns, with_flipped_labels
+from tests.support import assert_same_rows, rows_of, sample_dir
 from tossup.llm import jobs
-from tossup.llm.byte_network import CHUNK, ByteNetwork, Chunks
+from tossup.llm.byte_network import CHUNK, OVERLAP, ByteNetwork, Chunks
 from tossup.llm.examples import sample_examples
 from tossup.llm.quality_classifier import fit_quality, score_quality
 
@@ -28,6 +28,31 @@ def test_every_run_of_bytes_under_a_filter_lies_in_some_chunk(size):
     assert all(any(text[i : i + 5] in chunk for chunk in chunks) for i in range(size - 4))
 
 
+def plain_score(network: ByteNetwork, text: bytes) -> float:
+    text = text.ljust(CHUNK, b"\xff")
+    starts = [*range(0, len(text) - CHUNK, CHUNK - OVERLAP), len(text) - CHUNK]
+    peaks = [
+        [
+            max(
+                sum(weights @ network.embedding[text[at + tap]] for tap, weights in enumerate(taps))
+                for at in range(start, start + CHUNK - len(taps) + 1)
+            )
+            + bias
+            for taps, bias in zip(network.filters, network.filter_bias, strict=True)
+        ]
+        for start in starts
+    ]
+    pooled = np.concatenate([np.mean(peaks, axis=0), np.max(peaks, axis=0)])
+    hidden = np.maximum(pooled @ network.hidden + network.hidden_bias, 0)
+    return float(1 / (1 + np.exp(-hidden @ network.output - network.output_bias[0])))
+
+
+def test_scores_equal_a_convolution_in_plain_loops(table, network):
+    rows = [(size, prose(100, size)[:size], "s") for size in (0, 3, 64, 65, 120, 121, 300)]
+    expected = [(i, plain_score(network, text.encode())) for i, text, _ in rows]
+    assert_same_rows(score_quality(table(DOCUMENTS, rows), network), expected)
+
+
 def test_the_gradient_matches_finite_differences(network):
     texts, labels = [prose(n, n).encode() for n in (0, 3, 90, 200)], np.array([0.0, 1, 0, 1])
     rng, gradient = np.random.default_rng(2), network.gradient(texts, labels)
@@ -66,6 +91,13 @@ def test_without_labels_every_text_scores_a_half(table):
     assert score_quality(table(DOCUMENTS, []), network).count() == 0
 
 
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    data_dir = sample_dir("sf0.001")
+    flipped = with_flipped_labels(spark, data_dir, tmp_path, "crc32(string(doc_id)) % 5 = 0")
+    scores = [jobs.quality_classifier(spark, folder) for folder in (flipped, data_dir)]
+    assert_same_rows(*scores)
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, sample):
     scored = rows_of(jobs.quality_classifier(spark, sample))
     truth = dict(

@@ -23,7 +23,6 @@ _FILLER = b"\xff"
 _CHUNKS_AT_ONCE = 64
 # Labels count as this much less than certain, which keeps the network from learning them by heart.
 _LABEL_DOUBT = 0.02
-_BATCH_BYTES = 1 << 18
 
 
 class Chunks(NamedTuple):
@@ -139,13 +138,14 @@ def train(
     labels: np.ndarray,
     steps: int = 500,
     batch_size: int = 32,
+    batch_bytes: int = 1 << 18,
     learning_rate: float = 0.02,
     seed: int = 0,
 ) -> ByteNetwork:
     """Fit all weights by Adam on random batches of whole texts, with a rate that falls to 0.
 
     Both labels are drawn equally often, so the probabilities assume even odds, however rare one
-    label is among the examples. Long texts make smaller batches.
+    label is among the examples. A batch takes no further text once it has ``batch_bytes``.
     """
     network, rng = ByteNetwork.untrained(seed), np.random.default_rng(seed)
     if not len(texts):
@@ -155,7 +155,7 @@ def train(
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in network]
     for step in range(1, steps + 1):
         batch = rng.choice(len(texts), batch_size, p=rarity / rarity.sum())
-        batch = batch[offsets_of(sizes[batch])[:-1] < _BATCH_BYTES]
+        batch = batch[offsets_of(sizes[batch])[:-1] < batch_bytes]
         targets = np.abs(labels[batch] - _LABEL_DOUBT)
         gradient = network.gradient([texts[i] for i in batch], targets)
         rate = learning_rate * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)

@@ -77,7 +77,8 @@ def plan_mix(
 
     Null is a source like any other. A null or empty text has size 0, and a source without words
     gets nothing. Repeated rows and null ids count as documents of their own; ties in size are
-    broken at random.
+    broken at random. A very long text is counted and taken whole, never in part. An empty table
+    gives no rows.
     """
     size = count_matches(text_or_empty(), WORD)
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")

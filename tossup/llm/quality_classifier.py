@@ -27,13 +27,14 @@ def fit_quality(
     max_examples: int = 6000,
     max_bytes: int = 24 << 20,
     max_text_bytes: int = 1 << 20,
+    batch_bytes: int = 1 << 18,
     seed: int = 0,
 ) -> ByteNetwork:
     """Fit the network to the texts of ``docs`` and the ``label``, 0 or 1, of their ``doc_id``.
 
     Training uses a random sample of whole, distinct texts: at most ``max_examples``, with at most
-    ``max_text_bytes`` each and ``max_bytes`` in all. Null labels are left out. Without any example,
-    every text scores 0.5.
+    ``max_text_bytes`` each and ``max_bytes`` in all. One step sees about ``batch_bytes`` of them.
+    Null labels are left out. Without any example, every text scores 0.5.
     """
     examples = sample_examples(docs, labels, max_examples, seed)
     chosen, room = [], max_bytes
@@ -43,7 +44,7 @@ def fit_quality(
             room -= size
     sample = examples.where(f"draw IN ({', '.join(chosen) or 'NULL'})").toArrow().sort_by("draw")
     texts = sample["text"].cast(pa.binary()).to_pylist()
-    return train(texts, sample["label"].to_numpy(), seed=seed)
+    return train(texts, sample["label"].to_numpy(), batch_bytes=batch_bytes, seed=seed)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
@@ -51,6 +52,7 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     Only ``text`` enters the score, and all of it, however long. A null text scores like the empty
     one. Repeated rows and null ids are scored like any other row, and further columns are ignored.
+    An empty table gives no rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

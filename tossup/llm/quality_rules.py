@@ -90,7 +90,8 @@ def apply_rules(
     an earlier one), ``n_bullet_lines`` and ``n_ellipsis_lines``.
 
     A null text is an empty one, with all counts 0. Texts are measured whole, however long. Repeated
-    rows and null ids are judged like any other row, and further columns are ignored.
+    rows and null ids are judged like any other row, and further columns are ignored. An empty table
+    gives no rows.
     """
     return _judged(docs, F.col("doc_id"), rules, stop_words)
 

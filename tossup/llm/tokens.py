@@ -46,7 +46,8 @@ def token_pieces(
     ``cached_words`` of them, which is several times faster and changes no id. 0 turns that off.
 
     A null or empty text gives one piece with just ``end_id``, and a long one gives many. Repeated
-    rows each get their own pieces, null ids are kept, and further columns are ignored.
+    rows each get their own pieces, null ids are kept, and further columns are ignored. An empty
+    table gives no rows.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     # A worker keeps a broadcast between tasks, and with it the encoder that its first task builds.
