@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, DOCUMENTS, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, sample_dir, shuffles_of
+from tossup.llm import jobs
 from tossup.llm.components import component_roots
 from tossup.llm.jaccard_join import JaccardJoin
 from tossup.llm.minhash import Banding, band_hashes
@@ -39,6 +40,14 @@ def leader(rows: list[tuple], members: frozenset) -> tuple:
     return min((rows[i] for i in members), key=lambda row: (row[0] is None, row[0]))
 
 
+def plain_result(rows: list[tuple]) -> list[tuple]:
+    links = plain_links(rows)
+    return [
+        (row[0], leader(rows, members)[0], sum(i in pair for pair in links))
+        for i, (row, members) in enumerate(zip(rows, plain_classes(rows), strict=True))
+    ]
+
+
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     rng = random.Random(5)
@@ -59,12 +68,21 @@ def rows() -> list[tuple]:
 
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(block_texts=7, block_bytes=5000)])
 def test_classes_and_links_equal_brute_force(table, rows, join):
-    links = plain_links(rows)
-    expected = [
-        (row[0], leader(rows, members)[0], sum(i in pair for pair in links))
-        for i, (row, members) in enumerate(zip(rows, plain_classes(rows), strict=True))
-    ]
-    assert_same_rows(join.classes(with_clashing_columns(table(DOCUMENTS, rows))), expected)
+    found = join.classes(with_clashing_columns(table(DOCUMENTS, rows)))
+    assert_same_rows(found, plain_result(rows))
+
+
+def test_the_job_equals_brute_force(spark):
+    data_dir = sample_dir("sf0.001")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
+    assert_same_rows(jobs.jaccard_join(spark, data_dir), plain_result(rows_of(docs)))
+
+
+def test_documents_without_a_link_are_not_shuffled(table):
+    rows = [(i, prose(30, min(i, 990)), "s") for i in range(1000)]
+    kept = JaccardJoin().keep_one(table(DOCUMENTS, rows))
+    assert_same_rows(kept.collect(), rows[:991])
+    assert sum(count for columns, count in shuffles_of(kept) if "row#" in columns) < 40
 
 
 def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, table):

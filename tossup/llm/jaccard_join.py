@@ -8,8 +8,11 @@
    each node's number of links and a spanning forest, so pairs never become rows unless asked for.
 
 A large group of near copies would still cost its size squared. But Jaccard distance is a metric, so
-texts within half the allowed distance of the same consensus set are all linked. Such a *clique* is
-found in one pass over the crowded buckets, and its own pairs need no tile.
+texts within half the allowed distance of the same consensus set are all linked. Every candidate is
+therefore first compared, on its full n-gram set, with the consensus of its fullest bucket. Those
+that are close enough form a *clique*, whose own pairs need no tile.
+
+Texts without a candidate are never shuffled: a Bloom filter lets them pass where they are read.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from tossup.llm.batches import text_slices
 from tossup.llm.components import component_roots
 from tossup.llm.expressions import ROW_KEY, row_key, text_or_empty, whole_row
 from tossup.llm.minhash import Banding, band_hashes, jaccard_matrix, likeness_to_consensus
+from tossup.operators.bloom import might_match
+from tossup.operators.columns import with_costly_column
 from tossup.operators.joins import summary_for_join
 from tossup.sources.scratch import materialize, shuffles_released
 
@@ -43,8 +48,9 @@ class JaccardJoin:
 
     Input needs ``doc_id`` and ``text``. Words are separated by ASCII white space and compared as
     they are written. A text of fewer than ``n`` words is a single n-gram, so null, empty and blank
-    texts are copies of each other. Every row is a document, also a repeated row or one with a null
-    id.
+    texts are copies of each other. A very long text is compared whole, in a block of its own if
+    need be. Every row is a document, also a repeated row or one with a null id. An empty table
+    gives no rows.
     """
 
     n: int = 5
@@ -59,7 +65,8 @@ class JaccardJoin:
         """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
 
         A class is a connected component of the links, named by its least id. ``n_links`` counts the
-        other documents that are similar to this one, exact copies included.
+        other documents that are similar to this one, exact copies included. Further columns are
+        ignored.
         """
         with shuffles_released(docs.sparkSession):
             rows, nodes = self._nodes(docs)
@@ -71,12 +78,18 @@ class JaccardJoin:
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """The row with the least id of each class, with all its columns. Null ids come last."""
         with shuffles_released(docs.sparkSession):
-            leading = self._labelled(docs, self._nodes(docs)[1]).where("digest = leader.digest")
-            leaders = materialize(leading.selectExpr("leader AS key"))
-        keyed = docs.select(whole_row(docs), row_key())
-        kept = keyed.join(leaders, "key", "left_semi")
+            linked = materialize(self._labelled(docs, self._nodes(docs)[1]).where("n_links > 0"))
+        leaders = linked.where("digest = leader.digest").selectExpr("leader AS key")
+        keyed = _keyed(docs, whole_row(docs)).select("row", "key", "key.digest")
+
+        # A row that the filter takes for linked by mistake is not, and comes back by the anti join.
+        seems_linked = might_match(linked.select("digest"))
+        doubtful = keyed.where(seems_linked)
+        alone = keyed.where(~seems_linked).unionByName(doubtful.join(linked, "digest", "left_anti"))
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string")))
-        return kept.withColumn("place", place).where("place = 1").select("row.*")
+        leading = doubtful.where(might_match(leaders)).join(leaders, "key", "left_semi")
+        first = leading.withColumn("place", place).where("place = 1")
+        return alone.select("row").union(first.select("row")).select("row.*")
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """``left_id``, ``right_id`` and ``similarity`` of all linked pairs of different texts.
@@ -130,16 +143,16 @@ class JaccardJoin:
                 F.array(*members).alias("members"),
             )
             .where("size > 1")
-            .groupBy("members", "blocks")
+            .groupBy("members", "size", "blocks")
             .agg(F.min("band").alias("band"), F.min_by("hash", "band").alias("hash"))
         )
         seats = (
             entries.join(buckets, _BUCKET)
             .groupBy("node")
-            .agg(F.collect_list(F.struct("blocks", *_BUCKET)).alias("buckets"))
+            .agg(F.collect_list(F.struct("size", "blocks", *_BUCKET)).alias("buckets"))
         )
-        texts = docs.select(row_key(), text_or_empty().alias("text"))
         seated_nodes = materialize(nodes.join(seats, "node"))
+        texts = _keyed(docs).where(might_match(seated_nodes.select("key"))).drop("doc_id")
         candidates = texts.join(seated_nodes, "key").dropDuplicates(["key"])
         columns = ["node", "key.doc_id", "key.bytes", "copies", "hashes", "text", "buckets"]
         return materialize(candidates.select(columns))
@@ -155,11 +168,8 @@ class JaccardJoin:
         fullest = candidates.select(
             "node", "copies", "text", F.array_max("buckets").alias("bucket")
         )
-        blocks = (
-            fullest.where("bucket.blocks > 1")
-            .withColumn("block", F.pmod(F.xxhash64("node"), "bucket.blocks"))
-            .groupBy("bucket", "block")
-        )
+        block = F.pmod(F.xxhash64("node"), "bucket.blocks")
+        blocks = fullest.withColumn("block", block).groupBy("bucket", "block")
         return materialize(blocks.applyInArrow(gather, "node long, copies long, clique binary"))
 
     def _tiles(self, candidates: DataFrame) -> GroupedData:
@@ -167,16 +177,18 @@ class JaccardJoin:
 
         A bucket's largest clique fills its last blocks, which meet only the ``open`` ones before.
         """
-        seated = candidates.select("*", F.inline("buckets")).drop("buckets")
-        seated = seated.join(self._layouts(seated.where("blocks > 1")), _BUCKET, "left")
-        n_open, n_main = F.coalesce("open", F.lit(1)), F.zeroifnull("main_blocks")
+        seated = candidates.select("node", "bytes", "clique", F.inline("buckets"))
+        seated = seated.join(self._layouts(seated), _BUCKET)
+        n_open, n_main = F.col("open"), F.zeroifnull("main_blocks")
         is_main, lot = F.col("clique") == F.col("main"), F.xxhash64("node")
         block = F.when(is_main, n_open + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_open))
         n_met = F.when(is_main, n_open).otherwise(n_open + n_main)
-        seated = seated.select(
-            *[*_BUCKET, "node", "doc_id", "copies", "clique", "hashes", "text"],
-            block.alias("block"),
-            F.explode(F.when(n_met > 0, F.sequence(F.lit(0), n_met - 1))).alias("other"),
+        seat = F.struct(*_BUCKET, block.alias("block"), n_met.alias("n_met"))
+        seats = seated.where(n_met > 0).groupBy("node").agg(F.collect_list(seat).alias("seats"))
+        seated = (
+            candidates.join(seats, "node")
+            .select("node", "doc_id", "copies", "clique", "hashes", "text", F.inline("seats"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         )
         tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         return seated.withColumns(tile).groupBy(*_BUCKET, *tile)
@@ -254,6 +266,11 @@ class JaccardJoin:
         )
 
 
+def _keyed(docs: DataFrame, *more: Column) -> DataFrame:
+    texts = docs.select("doc_id", text_or_empty().alias("text"), *more)
+    return with_costly_column(texts, "key", row_key())
+
+
 def _least_connected(size: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
     """For each place in a tile, the least place that its edges, given both ways, connect it to."""
     least = np.arange(size)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
-from tossup.llm.batches import offsets_of, ranges, split_words
+from tossup.llm.batches import bytes_of, offsets_of, ranges, split_words
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _GRAMS_PER_PRODUCT = 2048
@@ -57,11 +59,7 @@ def band_hashes(texts: pa.Array, n: int, banding: Banding, seed: int) -> np.ndar
 def jaccard_matrix(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of the texts at places ``left`` to those at ``right``, unhashed."""
     words, codes, starts, offsets = _gram_layout(texts, n)
-    grams, kinds = np.zeros(len(starts), np.int64), 1
-    for place in range(n):
-        if kinds * (len(words) + 1) * len(texts) >= 2**63:
-            grams, kinds = np.unique(grams, return_inverse=True)[1], len(starts)
-        grams, kinds = grams * (len(words) + 1) + codes[starts + place], kinds * (len(words) + 1)
+    grams = _gram_numbers(len(words), codes, starts, n, len(texts))
     grams, holders = _distinct_per_text(grams, offsets)
     sizes = np.bincount(holders, minlength=len(texts))
 
@@ -82,14 +80,35 @@ def jaccard_matrix(texts: pa.Array, n: int, left: np.ndarray, right: np.ndarray)
 
 
 def likeness_to_consensus(texts: pa.Array, n: int) -> tuple[bytes, np.ndarray]:
-    """A fingerprint of the n-grams that most texts hold, and each text's similarity to that set."""
-    grams, offsets = _gram_hashes(texts, n)
-    distinct, codes = np.unique(grams, return_inverse=True)
-    codes, holders = _distinct_per_text(codes, offsets)
-    is_common = np.bincount(codes) > len(texts) / 2
-    overlap = np.bincount(holders, is_common[codes])
+    """A name for the n-grams that most texts hold, and each text's exact similarity to that set.
+
+    The name is a digest of the n-grams as they are spelled, so it is the same in every task.
+    """
+    words, codes, starts, offsets = _gram_layout(texts, n)
+    numbers = _gram_numbers(len(words), codes, starts, n, len(texts))
+    _, first, grams = np.unique(numbers, return_index=True, return_inverse=True)
+    grams, holders = _distinct_per_text(grams, offsets)
+    is_common = np.bincount(grams) > len(texts) / 2
+    overlap = np.bincount(holders, is_common[grams])
     similarity = overlap / (np.bincount(holders) + is_common.sum() - overlap)
-    return xxh3_128_digest(distinct[is_common]), similarity
+
+    spellings = pa.concat_arrays([pa.array([""]), words.cast(pa.string())])
+    common = starts[first[is_common]]
+    columns = [spellings.take(codes[common + place]) for place in range(n)]
+    spelled = pc.binary_join_element_wise(*columns, "\n", " ").sort()
+    return hashlib.sha256(bytes_of(spelled)[0]).digest(), similarity
+
+
+def _gram_numbers(
+    n_words: int, codes: np.ndarray, starts: np.ndarray, n: int, n_texts: int
+) -> np.ndarray:
+    """A number for every n-gram, the same only for the same words, with room for a text's place."""
+    grams, kinds = np.zeros(len(starts), np.int64), 1
+    for place in range(n):
+        if kinds * (n_words + 1) * n_texts >= 2**63:
+            grams, kinds = np.unique(grams, return_inverse=True)[1], len(starts)
+        grams, kinds = grams * (n_words + 1) + codes[starts + place], kinds * (n_words + 1)
+    return grams
 
 
 def _distinct_per_text(grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
