@@ -37,7 +37,7 @@ def read_downloads(data_dir: str, feed: str | None = None) -> Iterator[Download]
             first_id = first_ids.setdefault((file["feed"], file["content"]), file["file_id"])
             try:
                 yield Download(file, *_parse(file["feed"], file["content"]), first_id)
-            except (ValueError, LookupError, zipfile.BadZipFile):
+            except (TypeError, ValueError, LookupError, zipfile.BadZipFile):
                 yield Download(file, None, 0, first_id)
 
 

@@ -70,7 +70,7 @@ def rolled_rows(data_dir: str, feed: str, pooled: bool = False) -> list[tuple[di
             new = [page]
         elif feed == "odds":
             visit = {"scrape_id": file["file_id"], "scraped_at": file["landed_at"], "row_label": 0}
-            new = [visit | record for record in named_fields(file)[1]]
+            new = [visit | dict(enumerate(record.values())) for record in named_fields(file)[1]]
         else:
             new = [typed(record, TABLES[table]) for record in named_fields(file)[1]]
             resent = {each for each in map(key, new) if None not in each}
