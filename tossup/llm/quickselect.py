@@ -53,7 +53,7 @@ def with_rank(rows: DataFrame) -> DataFrame:
     """Add ``rank``: 1, 2, 3, ... in the order of ``key``, which must not repeat.
 
     Ranges of keys are sorted and numbered side by side, and each is shifted by the sizes of those
-    before it. The driver sees one count per range.
+    before it. Only one count per range is collected.
     """
     numbered = materialize(rows.orderBy("key").withColumn("rank", F.monotonically_increasing_id()))
     part, within = F.shiftright("rank", _ROW_BITS), F.col("rank") % (1 << _ROW_BITS)

@@ -136,8 +136,9 @@ def _parts(touched: DataFrame, names: DataFrame) -> DataFrame:
     )
     is_named_here = F.bool_or(~F.col("is_lone")).over(Window.partitionBy("number", *_ENTITY))
     return (
-        parts.join(names.withColumn("kind", F.lit(NAME.name)), _ENTITY, "left")
-        .withColumn("is_named_here", is_named_here)
+        # Behind the join, this window would keep Spark from splitting a name that is everywhere.
+        parts.withColumn("is_named_here", is_named_here)
+        .join(names.withColumn("kind", F.lit(NAME.name)), _ENTITY, "left")
         .where("NOT is_lone OR NOT is_ordinary OR (is_named_here AND NOT opens_sentence)")
         .select("number", "span", "part", "written", "tail", *_ENTITY)
     )
