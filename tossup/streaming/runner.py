@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -114,11 +115,15 @@ class StreamRun:
             finally:
                 self._has_ended.set()
 
-        if self._pace.every:
-            run_together(self.spark, run_until_ended, streams)
-        else:
+        if not self._pace.every:
             for stream in streams:
                 stream()
+            return
+        # The last one stays in this thread, so that an interrupt ends them all.
+        with ThreadPoolExecutor(1) as pool:
+            earlier = pool.submit(run_together, self.spark, run_until_ended, streams[:-1])
+            run_until_ended(streams[-1])
+            earlier.result()
 
     def open(
         self, name: str, venues: Sequence[str] = (), prices: Iterable[str] = PRICE_FIELDS
