@@ -31,7 +31,7 @@ _ALIGNED = (
     "digest binary, copies long, a_ids array<int>, b_ids array<int>, links array<long>, "
     "groups string"
 )
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 _SLICE_LINKS = 1 << 20
 # An Arrow batch is held several times outside the heap, by both the executor and its worker.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -59,7 +59,7 @@ def align_tokens(
     byte_level_file: str,
     sentencepiece_file: str,
     keep: Sequence[ColumnOrName] = ("a_ids", "b_ids", "groups"),
-    cached_words: int = 500_000,
+    cached_words: int = 300_000,
 ) -> Alignment:
     """Align a byte-level tokenizer A with a SentencePiece model B on every ``text``.
 
