@@ -154,31 +154,36 @@ def _best(
 ) -> np.ndarray:
     """Three arrays: a query's place, and the id and score of one of its best candidates.
 
-    Each query visits the candidates in the order of their coarsest bound, in batches that start
-    small, so that it soon has a good score to beat. Only pairs that may reach it go a level
-    further.
+    Each query visits the candidates in the order of their coarsest bound on the distance, in
+    batches that start small, so that it soon has a good score to beat. Only pairs that may reach
+    that score go a level further.
     """
     asked = Summaries(_matrix(queries["vector"], offered.vectors.shape[1]))
     query_ids = queries["vec_id"].to_numpy()
     to_beat = np.nan_to_num(queries["to_beat"].to_numpy().astype(np.float64), nan=-np.inf)
     slack = _SLACK * (asked.squares + offered.squares.max())
-    may_overflow = asked.squares.max() * offered.squares.max() >= 2.0**125
+    finer = [_Products(*both, work) for both in zip(asked.levels, offered.levels, strict=True)]
+    coarse = finer.pop(0).of_all()
+    limit = math.sqrt(asked.squares.max() * offered.squares.max())
+    exact = _Products(asked.vectors, offered.vectors, work, limit)
 
     def may_reach(bounds: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.maximum(bounds, -(2.0**63)) + slack[rows] >= to_beat[rows]
+        return np.maximum(bounds, -(2.0**63)) >= (to_beat - slack)[rows]
 
-    coarse = asked.levels[0] @ offered.levels[0].T
-    work[asked.levels[0].shape[1]] += coarse.size
     everyone, best = np.arange(len(queries))[:, None], np.empty((3, 0), np.int64)
-    for visited in np.hsplit(np.argsort(-coarse), _growing_cuts(len(ids), 4 * k)):
+    cuts = [4 * k << step for step in range(0, 64, 3) if 4 * k << step < len(ids)]
+    nearest_first = np.argpartition(offered.squares - 2 * coarse, [0, *cuts])
+    for visited in np.hsplit(nearest_first, cuts):
         row, place = np.nonzero(may_reach(coarse[everyone, visited], everyone))
-        pairs = np.stack([row, visited[row, place]])
-        for own, other in zip(asked.levels[1:], offered.levels[1:], strict=True):
-            pairs = pairs[:, may_reach(_products(own, other, pairs, work), pairs[0])]
-        row, column = pairs = pairs[:, query_ids[pairs[0]] != ids[pairs[1]]]
-        score = _products(asked.vectors, offered.vectors, pairs, work, may_overflow)
-
-        best = np.hstack([best, np.stack([row, ids[column], score])[:, score >= to_beat[row]]])
+        column = visited[row, place]
+        for level in finer:
+            survives = may_reach(level.of(row, column), row)
+            row, column = row[survives], column[survives]
+        score = exact.of(row, column)
+        counts = score >= to_beat[row]
+        found = np.stack([row[counts], ids[column[counts]], score[counts]])
+
+        best = np.hstack([best, found[:, found[1] != query_ids[found[0]]]])
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
         to_beat[best[0, rank == k]] = best[2, rank == k]
@@ -186,28 +191,35 @@ def _best(
     return best
 
 
-def _products(
-    left: np.ndarray,
-    right: np.ndarray,
-    pairs: np.ndarray,
-    work: Counter,
-    may_overflow: bool = False,
-) -> np.ndarray:
-    """For each pair, the inner product of a row of ``left`` and one of ``right``."""
-    work[left.shape[1]] += pairs.shape[1]
-    limits, products = np.iinfo(np.int64), np.empty(pairs.shape[1], left.dtype)
-    for start in range(0, len(products), _PAIRS_AT_ONCE):
-        some = slice(start, start + _PAIRS_AT_ONCE)
-        own, other = left.take(pairs[0, some], axis=0), right.take(pairs[1, some], axis=0)
-        if may_overflow:
-            products[some] = (own.astype(object) * other).sum(axis=1).clip(limits.min, limits.max)
-        else:
-            products[some] = np.einsum("ij,ij->i", own, other)
-    return products
-
-
-def _growing_cuts(total: int, first: int) -> list[int]:
-    return [first << step for step in range(total.bit_length()) if first << step < total]
+class _Products:
+    """Inner products of rows of two matrices. For integers, none is beyond ``limit``."""
+
+    def __init__(
+        self, left: np.ndarray, right: np.ndarray, work: Counter, limit: float = 0
+    ) -> None:
+        self._left, self._right, self._work, self._limit = left, right, work, limit
+        self._all: np.ndarray | None = None
+
+    def of_all(self) -> np.ndarray:
+        if self._all is None:
+            self._work[self._left.shape[1]] += len(self._left) * len(self._right)
+            self._all = np.matmul(self._left, self._right.T, dtype=np.float64)
+        return self._all
+
+    def of(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Those of some pairs. If that is most of them, one product in floats is far cheaper."""
+        if 2 * len(rows) > len(self._left) * len(self._right) and self._limit < 2.0**52:
+            return self.of_all()[rows, columns].astype(self._left.dtype, copy=False)
+        self._work[self._left.shape[1]] += len(rows)
+        limits, products = np.iinfo(np.int64), np.empty(len(rows), self._left.dtype)
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            some = slice(start, start + _PAIRS_AT_ONCE)
+            own, other = self._left.take(rows[some], 0), self._right.take(columns[some], 0)
+            if self._limit < 2.0**62:
+                products[some] = np.einsum("ij,ij->i", own, other)
+            else:
+                products[some] = (own.astype(object) * other).sum(1).clip(limits.min, limits.max)
+        return products
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
