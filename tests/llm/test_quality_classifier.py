@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns, with_flipped_labels
-from tests.support import assert_same_rows, rows_of, sample_dir
+from tests.support import assert_same_rows, rows_of
 from tossup.llm import jobs
 from tossup.llm.byte_network import CHUNK, OVERLAP, ByteNetwork, Chunks
 from tossup.llm.examples import sample_examples
@@ -91,15 +91,17 @@ def test_without_labels_every_text_scores_a_half(table):
     assert score_quality(table(DOCUMENTS, []), network).count() == 0
 
 
-def test_held_out_labels_change_no_score(spark, tmp_path):
-    data_dir = sample_dir("sf0.001")
-    flipped = with_flipped_labels(spark, data_dir, tmp_path, "crc32(string(doc_id)) % 5 = 0")
-    scores = [jobs.quality_classifier(spark, folder) for folder in (flipped, data_dir)]
-    assert_same_rows(*scores)
+@pytest.fixture(scope="module")
+def scored(spark, sample) -> list[tuple]:
+    return rows_of(jobs.quality_classifier(spark, sample))
+
+
+def test_held_out_labels_change_no_score(spark, sample, scored, tmp_path):
+    flipped = with_flipped_labels(spark, sample, tmp_path, "crc32(string(doc_id)) % 5 = 0")
+    assert_same_rows(jobs.quality_classifier(spark, flipped), scored)
 
 
-def test_the_job_is_accurate_on_held_out_documents(spark, sample):
-    scored = rows_of(jobs.quality_classifier(spark, sample))
+def test_the_job_is_accurate_on_held_out_documents(spark, sample, scored):
     truth = dict(
         rows_of(spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "quality"))
     )
