@@ -40,6 +40,11 @@ def spark() -> Iterator[SparkSession]:
             "spark.buffer.pageSize": "1m",
             "spark.broadcast.blockSize": "256k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -Xms1g -Xmn400m -XX:TieredStopAtLevel=1 "
