@@ -46,10 +46,10 @@ def hostile_deliveries() -> list[dict[str, list[dict]]]:
     [
         (streams.stream_current_prices, "table"),
         (streams.stream_odds_windows, "table"),
-        (streams.stream_price_jumps, "marks"),
+        (streams.stream_price_jumps, "days/alerts"),
         (streams.stream_latest_polls, "table"),
         (streams.stream_quote_sessions, "sessions"),
-        (streams.stream_odds_market_gap, "windows"),
+        (streams.stream_odds_market_gap, "table"),
         (streams.stream_brier, "series"),
         (streams.stream_comparison_report, "report"),
     ],

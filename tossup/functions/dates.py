@@ -72,6 +72,16 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
 
 
+def to_micros(time: ColumnOrName) -> Column:
+    """A time as the microseconds since 1970. Unlike ``timestampdiff``, it knows no time zone."""
+    return ((as_column(time) - F.expr(_EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    """The time that `to_micros` gave a number."""
+    return F.expr(_EPOCH) + interval(timedelta(microseconds=1)) * as_column(micros)
+
+
 def interval(length: timedelta) -> Column:
     """A duration that can be added to or compared with times."""
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")

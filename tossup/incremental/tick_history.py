@@ -1,44 +1,38 @@
-"""Stored tables that are derived from price series, kept right as snapshots arrive in any order."""
+"""The stored history of market prices, kept right as snapshots arrive in any order."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tossup.operators.joins import join_on_hot_key, summary_for_join
 from tossup.operators.reshape import union_by_name
 from tossup.plans.market import SERIES, winning_ticks
-from tossup.plans.prices import price_moves, price_periods
+from tossup.plans.prices import price_periods
 from tossup.sources.scratch import materialize_with
 from tossup.sources.stored import AppendTable, KeyedTable, by_bucket, by_day
 
 
-class _TickHistory:
-    """Rows derived from ticks, where the derivation can start afresh at any stored row's time.
+class PriceHistory:
+    """The periods during which each market price was valid.
 
-    Ticks and rows are stored by day. A third, small table marks for each series its first tick and
-    up to two of its rows per day. A merge finds there the last mark before a series' new ticks, and
-    reads and derives again only the days from that mark on.
+    Ticks and periods are stored by day. A third, small table marks for each series its first tick
+    and up to two of its periods per day. A merge finds there the last mark before a series' new
+    ticks, and reads and derives again only the days from that mark on.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, time: str, derive: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        key = ["valid_from", *SERIES]
         self._ticks = AppendTable(spark, f"{folder}/ticks", part=by_day("fetched_at"))
-        self._rows = KeyedTable(spark, f"{folder}/rows", [time, *SERIES], part=by_day(time))
+        self._rows = KeyedTable(spark, f"{folder}/rows", key, part=by_day("valid_from"))
         self._marks = KeyedTable(spark, f"{folder}/marks", SERIES, part=by_bucket("contest"))
-        self._time = time
-        self._derive = derive
 
     def merge(self, candidates: DataFrame, batch: int | None = None) -> None:
         """Take in `market.tick_candidates`. Merging the same ones again changes nothing."""
         fresh = self._ticks.append(winning_ticks(candidates), batch)
         earliest = summary_for_join(fresh, SERIES, F.expr("min(fetched_at) AS earliest"))
         if not self._marks.exists():
-            rows = self._rows.upsert(self._derive(fresh), batch=batch)
+            rows = self._rows.upsert(price_periods(fresh), batch=batch)
             self._mark(earliest.withColumnRenamed("earliest", "mark"), rows, batch)
             return
 
@@ -58,8 +52,8 @@ class _TickHistory:
         ticks = join_on_hot_key(self._ticks.read_from(seen["restart_day"]), restarts, SERIES)
         rest = winning_ticks(ticks.where("fetched_at >= restart").select(*fresh.columns))
         recent = self._rows.read_from(seen["earliest_day"]).join(restarts, list(SERIES))
-        outdated = recent.where(f"{self._time} >= earliest")
-        rows = self._rows.upsert(self._derive(rest), withdraw=outdated, batch=batch)
+        outdated = recent.where("valid_from >= earliest")
+        rows = self._rows.upsert(price_periods(rest), withdraw=outdated, batch=batch)
         still_valid = "explode(array_append(coalesce(kept, array()), restart)) AS mark"
         self._mark(restarts.selectExpr(*SERIES, still_valid), rows, batch)
 
@@ -68,32 +62,8 @@ class _TickHistory:
         return self._rows.read()
 
     def _mark(self, marks: DataFrame, rows: DataFrame, batch: int | None) -> None:
-        times = union_by_name([marks, rows.selectExpr(*SERIES, f"{self._time} AS mark")])
+        times = union_by_name([marks, rows.selectExpr(*SERIES, "valid_from AS mark")])
         days = times.groupBy(*SERIES, F.to_date("mark"))
         ends = days.agg(F.expr("array_distinct(array(min(mark), max(mark))) AS marks"))
         by_series = ends.groupBy(*SERIES).agg(F.expr("flatten(collect_list(marks)) AS marks"))
         self._marks.upsert(by_series, batch=batch)
-
-
-class PriceHistory(_TickHistory):
-    """The periods during which each market price was valid."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, "valid_from", price_periods)
-
-
-class PriceAlerts(_TickHistory):
-    """The ticks at which a price moved by ``least_move`` cents or more."""
-
-    def __init__(self, spark: SparkSession, folder: str, least_move: int = 5) -> None:
-        super().__init__(spark, folder, "fetched_at", partial(_kept_moves, least_move))
-
-    def read(self) -> DataFrame:
-        """The alerts."""
-        return super().read().where("is_alert").drop("is_alert")
-
-
-def _kept_moves(least_move: int, ticks: DataFrame) -> DataFrame:
-    """Alerts, and each day's first move, so that even a calm series has a place to restart."""
-    moves = price_moves(ticks).withColumn("is_alert", F.abs("move_cents") >= least_move)
-    return moves.where("is_alert OR date(prior_at) < date(fetched_at)")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tossup.functions.dates import interval, seconds_between
-from tossup.functions.numbers import to_cents
 from tossup.operators.joins import opposite_side_value
-from tossup.operators.series import runs_of_equal_values, with_next, with_previous
+from tossup.operators.series import runs_of_equal_values, with_next
 from tossup.plans.market import SERIES, priced_ticks
 from tossup.spec import ContestSpec
 
@@ -83,11 +82,3 @@ def price_periods(ticks: DataFrame) -> DataFrame:
         "buy_no",
         "run_rows AS ticks",
     )
-
-
-def price_moves(ticks: DataFrame) -> DataFrame:
-    """Every priced tick with the one before it and the move between them in whole cents."""
-    prices = priced_ticks(ticks).withColumnRenamed("buy_yes", "price")
-    prior = {"prior_at": "fetched_at", "prior_price": "price"}
-    move = to_cents(F.expr("price - prior_price")).cast("int")
-    return with_previous(prices, SERIES, "fetched_at", prior).withColumn("move_cents", move)

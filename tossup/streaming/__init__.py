@@ -1,6 +1,6 @@
 """Structured Streaming versions of the jobs.
 
 Feeds resend and deliver rows weeks late, and every row must count. No stream therefore has a
-watermark: state is kept per key in Spark's state store, or in stored tables where a late row
-needs its neighbors. Results never depend on arrival order, batching or restarts.
+watermark: state is kept per key in Spark's state store, in several levels where a late row needs
+its neighbors. Results never depend on arrival order, batching or restarts.
 """

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tossup.functions.dates import window_start
+from tossup.functions.dates import from_micros, to_micros
 from tossup.operators.columns import spreads
-from tossup.operators.groups import latest_row
 from tossup.operators.reshape import union_by_name
 from tossup.plans.market import PRICES, SERIES, TICK_ORDER
-from tossup.sources.stored import AppendTable, KeyedTable, by_day
+from tossup.streaming.ticks import closing_tick, spans
 
 GAP_WINDOW = timedelta(hours=6)
-
-_WINDOW_KEY = ("window_start", *SERIES)
+WINDOW_KEY = ("window_start", *SERIES)
 
 
 def current_prices(contracts: DataFrame) -> DataFrame:
@@ -40,60 +38,19 @@ def current_prices(contracts: DataFrame) -> DataFrame:
     )
 
 
-def sightings(candidates: DataFrame, quoted: DataFrame, width: timedelta = GAP_WINDOW) -> DataFrame:
-    """`market.tick_candidates` and quoted odds lines in one shape, each in its window."""
-    of_market = candidates.selectExpr(
-        *SERIES,
-        "'market' AS feed",
-        "fetched_at AS seen_at",
-        f"array({', '.join(TICK_ORDER)}) AS precedence",
-        "buy_yes AS value",
-    )
-    of_odds = quoted.selectExpr(
-        *SERIES,
-        "'odds' AS feed",
-        "scraped_at AS seen_at",
-        "array(scrape_id, row_label) AS precedence",
-        "odds_prob AS value",
-    )
-    both = union_by_name([of_market, of_odds])
-    return both.withColumn("window_start", window_start("seen_at", width))
-
-
-class GapWindows:
-    """The last odds and the last market price of every window that has both.
+def gap_windows(seconds: DataFrame, quoted: DataFrame, width: timedelta = GAP_WINDOW) -> DataFrame:
+    """The last odds and the last market price of every window that has lines and ticks.
 
-    Sightings are kept, as a late snapshot without an offer can uncover an earlier price.
+    ``seconds`` are the market's parts from a `SpanRelay`. A window keeps all of them, as a late
+    snapshot without an offer can uncover an earlier price, or leave ``market_yes`` null.
     """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._sightings = AppendTable(spark, f"{folder}/sightings", part=by_day("window_start"))
-        self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOW_KEY)
-
-    def merge(self, arrived: DataFrame, batch: int) -> None:
-        """Take in `sightings`, and work out again just the windows they fall in."""
-        fresh = self._sightings.append(_one_per_moment(arrived), batch)
-        earlier = self._sightings.earlier(fresh.select(*_WINDOW_KEY).distinct())
-        touched = union_by_name([fresh, earlier])
-        last = "max_by(value, seen_at) FILTER (WHERE feed = '{}' AND value IS NOT NULL)"
-        windows = (
-            _one_per_moment(touched)
-            .groupBy(*SERIES, "window_start")
-            .agg(
-                F.expr(last.format("market")).alias("market_yes"),
-                F.expr(last.format("odds")).alias("odds_prob"),
-                F.expr("max(feed = 'market') AS has_ticks"),
-            )
-            .where("has_ticks AND odds_prob IS NOT NULL")
-            .drop("has_ticks")
-        )
-        gaps = spreads(windows, {"odds_minus_market": ("odds_prob", "market_yes")})
-        self._windows.upsert(gaps, batch=batch)
-
-    def read(self) -> DataFrame:
-        """The matched windows with their gap."""
-        return self._windows.read().where("market_yes IS NOT NULL")
-
-
-def _one_per_moment(seen: DataFrame) -> DataFrame:
-    return latest_row(seen, ["seen_at", *SERIES, "feed"], ["precedence"])
+    line = F.struct("scraped_at", "scrape_id", "row_label", "odds_prob").alias("line")
+    lines = quoted.select(*SERIES, to_micros("scraped_at").alias("start"), line)
+    windows = spans(union_by_name([seconds, lines]), width, F.max("line").alias("line"))
+    matched = windows.where("size(parts) > 0 AND line IS NOT NULL").select(
+        *SERIES,
+        from_micros("start").alias("window_start"),
+        closing_tick()["price"].alias("market_yes"),
+        "line.odds_prob",
+    )
+    return spreads(matched, {"odds_minus_market": ("odds_prob", "market_yes")})

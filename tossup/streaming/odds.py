@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tossup.functions.dates import interval, window_start
-from tossup.operators.reshape import union_by_name
-from tossup.sources.stored import AppendTable, KeyedTable, by_bucket, by_range
+from tossup.functions.dates import from_micros, interval, to_micros, window_start
+from tossup.sources.stored import KeyedTable
+from tossup.streaming.runner import Build, StreamRun, fewer_copies
+from tossup.streaming.state import Relay, fold_by_key
 
 WINDOW_STEP = timedelta(hours=6)
 STEPS_PER_WINDOW = 4
@@ -17,11 +21,9 @@ STEPS_PER_WINDOW = 4
 # At least a day, since the lines of one day are summarized together.
 SESSION_GAP = timedelta(hours=48)
 
-_EXTREMES = (
-    "min(first_at) AS first_at",
-    "max(last_at) AS last_at",
-    "max(max_venues) AS max_venues",
-)
+# One row of state has a contest's scrapes whose ids differ only in this many low bits.
+_ID_RANGE_BITS = 14
+_TALLY = "day int, seen_before int, first_at bigint, last_at bigint, max_venues int, scrapes bigint"
 
 
 def sliding_consensus(quoted: DataFrame) -> DataFrame:
@@ -45,47 +47,94 @@ class QuoteSessions:
     Sessions are rebuilt from a few tallies per contest and day, never from the scrapes, so a batch
     costs the same however busy its contests have been. A scrape that shows up on several days is
     tallied under the day it was seen before, which lets each session count it exactly once.
+
+    One stream keeps the days of each scrape in the state store, and sends on how a batch changes
+    the tallies. A second one keeps the tallies there. ``source`` is the stream on which the odds
+    must be opened.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._visits = AppendTable(spark, f"{folder}/visits", part=by_range("scrape_id"))
-        self._days = KeyedTable(spark, f"{folder}/days", ["contest"], part=by_bucket("contest"))
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", ["contest"])
-
-    def merge(self, quoted: DataFrame, batch: int) -> None:
-        """Take in a batch of quoted lines."""
-        lines = quoted.selectExpr(
-            "contest",
-            "scrape_id",
-            "date(scraped_at) AS day",
-            "scraped_at AS first_at",
-            "scraped_at AS last_at",
-            "venue_count AS max_venues",
-        )
-        fresh = self._visits.append(_visits(lines), batch)
-        known = self._visits.earlier(fresh.select("scrape_id", "contest"))
-        parts = [_tallies(union_by_name([known, fresh]), +1), _tallies(known, -1)]
-        if self._days.exists():
-            parts.append(self._days.read(only=fresh.select("contest").distinct()))
-        days = (
-            union_by_name(parts)
-            .groupBy("contest", "day", "seen_before")
-            .agg(*map(F.expr, _EXTREMES), F.expr("sum(scrapes) AS scrapes"))
+    def __init__(self, run: StreamRun) -> None:
+        self._run = run
+        self._changes = Relay(run, "visits", f"contest string, ids bigint, batch bigint, {_TALLY}")
+        self._sessions = KeyedTable(run.spark, f"{run.folder}/sessions", ["contest"])
+        self.source = self._changes.run
+
+    def drain(self, quoted: Build) -> None:
+        """Take in a stream of quoted lines."""
+        self._run.in_series(
+            partial(self.source.drain, lambda: _tally_changes(quoted()), self._pass_on, "update"),
+            partial(self._run.drain, self._tallies, self._store, "update"),
         )
-        self._sessions.upsert(_sessions(self._days.upsert(days, batch=batch)), batch=batch)
 
     def read(self) -> DataFrame:
         """The sessions, each contest's open one included."""
         return self._sessions.read()
 
+    def _pass_on(self, changes: DataFrame, batch: int) -> None:
+        # The changes of a contest share a file, so that they take effect together.
+        together = changes.repartition("contest")
+        self._changes.send(
+            together.selectExpr("contest", "ids", f"{batch}L AS batch", "inline(rows)")
+        )
 
-def _visits(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("contest", "scrape_id", "day").agg(*map(F.expr, _EXTREMES))
-
-
-def _tallies(visits: DataFrame, weight: int) -> DataFrame:
-    previous_day = F.lag("day").over(Window.partitionBy("scrape_id", "contest").orderBy("day"))
-    return _visits(visits).withColumns({"seen_before": previous_day, "scrapes": F.lit(weight)})
+    def _tallies(self) -> DataFrame:
+        once = self._changes.received().dropDuplicates().drop("ids", "batch")
+        return fold_by_key(once, ["contest"], _add_changes, f"struct<{_TALLY}>")
+
+    def _store(self, contests: DataFrame, _: int) -> None:
+        days = contests.selectExpr("contest", "inline(rows)")
+        times = {name: from_micros(name) for name in ("first_at", "last_at")}
+        days = days.withColumns({**times, "seen_before": F.date_from_unix_date("seen_before")})
+        self._sessions.upsert(_sessions(days))
+
+
+def _tally_changes(quoted: DataFrame) -> DataFrame:
+    lines = quoted.select(
+        "contest",
+        F.shiftright("scrape_id", _ID_RANGE_BITS).alias("ids"),
+        "scrape_id",
+        F.expr("unix_date(date(scraped_at)) AS day"),
+        to_micros("scraped_at").alias("first_at"),
+        to_micros("scraped_at").alias("last_at"),
+        F.col("venue_count").alias("max_venues"),
+    )
+    return fold_by_key(fewer_copies(lines), ["contest", "ids"], _add_lines, f"struct<{_TALLY}>")
+
+
+def _add_lines(known: list[dict], lines: Iterator[dict]) -> tuple[list[dict], list[dict]]:
+    """Keep one visit per scrape and day. A scrape with new lines is taken back and tallied anew."""
+    fresh = _merged(lines, "scrape_id")
+    visits, touched = _merged(known + fresh, "scrape_id"), {each["scrape_id"] for each in fresh}
+    changes = chain(_tallied(visits, touched, +1), _tallied(known, touched, -1))
+    return visits, _merged(changes, "seen_before")
+
+
+def _add_changes(tallies: list[dict], changes: Iterator[dict]) -> tuple[list[dict], list[dict]]:
+    tallies = _merged(chain(tallies, changes), "seen_before")
+    return tallies, tallies
+
+
+def _tallied(visits: list[dict], scrape_ids: set[int], weight: int) -> Iterator[dict]:
+    last_seen: dict[int, int] = {}
+    chosen = (visit for visit in visits if visit["scrape_id"] in scrape_ids)
+    for visit in sorted(chosen, key=lambda visit: visit["day"]):
+        yield {**visit, "seen_before": last_seen.get(visit["scrape_id"]), "scrapes": weight}
+        last_seen[visit["scrape_id"]] = visit["day"]
+
+
+def _merged(rows: Iterable[dict], field: str) -> list[dict]:
+    """One row per day and ``field``, with the extremes of its rows and the sum of any scrapes."""
+    merged: dict[tuple, dict] = {}
+    for row in rows:
+        if (total := merged.get((row["day"], row[field]))) is None:
+            merged[row["day"], row[field]] = dict(row)
+            continue
+        total["first_at"] = min(total["first_at"], row["first_at"])
+        total["last_at"] = max(total["last_at"], row["last_at"])
+        total["max_venues"] = max(total["max_venues"], row["max_venues"])
+        if "scrapes" in row:
+            total["scrapes"] += row["scrapes"]
+    return list(merged.values())
 
 
 def _sessions(days: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tossup.functions.dates import parse_date
+from tossup.functions.dates import parse_date, to_micros
 from tossup.plans import market, models, odds, polls
 from tossup.plans.report import KEY, Feeds, LatestViews, comparison_report
 from tossup.sources.scratch import materialized_briefly
@@ -21,8 +21,7 @@ def standings(feeds: Feeds, spec: ContestSpec) -> DataFrame:
     """
 
     def visit(time: str, number: str) -> list[Column]:
-        micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})"
-        return [F.expr(micros), F.col(number)]
+        return [to_micros(time), F.col(number)]
 
     prices = market.market_prices(feeds.contracts, prices=market.BUYING_PRICES)
     lines = odds.consensus(feeds.lines)

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
-from threading import Event
+from threading import Event, Lock
 
 import pyarrow as pa
 from pyspark.errors import StreamingQueryException
@@ -41,6 +41,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams that start side by side must not take these settings back from each other.
+_STARTING = Lock()
 _LEAST_ROWS_PER_FILE = 2_000
 
 
@@ -151,9 +153,9 @@ class StreamRun:
         schema = ", ".join(f"{quoted(c)} {types.get(c.lower(), 'string')}" for c in columns)
         return self.follow(path, schema)
 
-    def follow(self, folder: str, schema: str) -> DataFrame:
-        """The rows of the Parquet files that appear in a folder."""
-        return self._reader(folder).schema(schema).parquet(folder)
+    def follow(self, folder: str, schema: str, batches: int | None = None) -> DataFrame:
+        """The rows of the Parquet files that appear in a folder. ``batches`` overrides the pace."""
+        return self._reader(folder, batches).schema(schema).parquet(folder)
 
     def open_files(self, pattern: str) -> DataFrame:
         """The ``path`` of each non-empty file that appears at a glob pattern."""
@@ -208,9 +210,9 @@ class StreamRun:
         self.in_series(*fed_by, drain)
         return table.read()
 
-    def _reader(self, path: str) -> DataStreamReader:
+    def _reader(self, path: str, batches: int | None = None) -> DataStreamReader:
         waiting = len(data_files(self.spark, path))
-        per_batch = ceil(waiting / self._pace.batches) or self._pace.max_files
+        per_batch = ceil(waiting / (batches or self._pace.batches)) or self._pace.max_files
         per_batch = min(per_batch, self._pace.max_files)
         # Spark would pass over a file that arrives with a time a week behind the newest one's.
         return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
@@ -219,7 +221,7 @@ class StreamRun:
         every = self._pace.every
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with _STARTING, default_settings(self.spark, _STATE_SETTINGS):
             query = writer.start()
         try:
             while not (query.awaitTermination(timeout=1) or self._has_ended.is_set()):
@@ -243,7 +245,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     Spark's streaming de-duplication shuffles every copy of a row to one task, so copies are first
     removed within each input partition.
     """
-    return stream.mapInArrow(_distinct_per_batch, stream.schema).dropDuplicates()
+    return fewer_copies(stream).dropDuplicates()
+
+
+def fewer_copies(stream: DataFrame) -> DataFrame:
+    """The same distinct rows, without the copies that lie near each other. Nothing is shuffled."""
+    return stream.mapInArrow(_distinct_per_batch, stream.schema)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
