@@ -100,6 +100,14 @@ def test_remembering_words_changes_no_alignment(cached_words):
         }
 
 
+def test_a_word_that_is_not_given_back_spoils_only_its_own_text():
+    texts = [prose(90, 1), "one bro▁ken word", "ends in a space ", " starts with one", prose(90, 2)]
+    pair = TokenizerPair(Path(FILES[0]).read_text(), Path(FILES[1]).read_bytes(), 1000)
+    found = pair.align(pa.array(texts))["groups"].to_pylist()
+    assert found == [written(plain_groups(text)) for text in texts]
+    assert [bool(groups) for groups in found] == [True, False, True, True, True]
+
+
 def test_copies_and_odd_rows_equal_brute_force(table):
     rows = [(i, prose(40, i % 7), "s") for i in range(60)] + odd_rows(8000)
     rows += [(1000 + i, "Unbelievably 2024 tokenizers!", "s") for i in range(300)]

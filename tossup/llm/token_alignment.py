@@ -9,6 +9,7 @@ text is tokenized once however often it occurs. Its links count once for each co
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
@@ -105,6 +106,8 @@ def _aligned(texts: DataFrame, definition_a: str, model_b: bytes, cached_words:
     shared = texts.sparkSession.sparkContext.broadcast({"files": (definition_a, model_b)})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so the tokenizer's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if "pair" not in shared.value:
             shared.value["pair"] = TokenizerPair(*shared.value["files"], cached_words)
         for batch in text_slices(batches, _SLICE_BYTES):

@@ -16,6 +16,7 @@ LINK_BITS = 32
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
 _TEXTS_PER_CALL = 1024
+_WORDS_PER_RUN = 32
 _PAGE_WORDS = 30_000
 # The bytes that start a character which is surely not white space.
 _STARTS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -60,9 +61,10 @@ class TokenizerPair:
             }
         )
 
-    def _whole(self, spaced: pa.Array) -> pa.RecordBatch:
+    def _whole(self, spaced: pa.Array, are_words: bool = False) -> pa.RecordBatch:
+        encode = self._encoded_in_runs if are_words else self._encoded
         starts = range(0, len(spaced), _TEXTS_PER_CALL)
-        encoded = [self._encoded(spaced.slice(start, _TEXTS_PER_CALL)) for start in starts]
+        encoded = [encode(spaced.slice(start, _TEXTS_PER_CALL)) for start in starts]
         a_ids, b_ids = map(pa.concat_arrays, zip(*encoded, strict=True))
 
         is_exact = np.ones(len(spaced), bool)
@@ -82,6 +84,24 @@ class TokenizerPair:
         of_b = self._b.encode([text[1:] for text in texts], num_threads=1)
         return pa.array(of_a, pa.list_(pa.int32())), pa.array(of_b, pa.list_(pa.int32()))
 
+    def _encoded_in_runs(self, words: pa.Array) -> tuple[pa.ListArray, ...]:
+        """`_encoded` with several words to a text, as starting a text costs more than a word does.
+
+        Words are joined only where they would be cut apart again. Unless the tokens then give back
+        every word exactly, the words are encoded one by one after all.
+        """
+        data, offsets = bytes_of(words)
+        starts_run = ~_is_before_word(data)[offsets]
+        starts_run[::_WORDS_PER_RUN] = True
+        encoded, per_word = self._encoded(_cut_at(data, offsets[starts_run])), []
+        for ids, spellings in zip(encoded, self._spellings, strict=True):
+            spelled, bounds = bytes_of(spellings.take(ids.flatten()))
+            firsts = bounds.searchsorted(offsets)
+            if not (np.array_equal(spelled, data) and np.array_equal(bounds[firsts], offsets)):
+                return self._encoded(words)
+            per_word.append(pa.ListArray.from_arrays(firsts, ids.flatten()))
+        return tuple(per_word)
+
     def _grouped(self, a_ids: pa.ListArray, b_ids: pa.ListArray) -> tuple[pa.Array, pa.Array]:
         """Both lists spell the same bytes, so all texts can be matched as one long one."""
         a, b = a_ids.flatten(), b_ids.flatten()
@@ -131,7 +151,7 @@ class TokenizerPair:
         return pa.concat_batches(found).take(np.argsort(np.concatenate([*places, new])))
 
     def _remember(self, words: pa.Array) -> None:
-        aligned = self._whole(words)
+        aligned = self._whole(words, are_words=True)
         if self._pages and len(self._pages[-1][0]) < _PAGE_WORDS:
             known, earlier = self._pages.pop()
             words, aligned = pa.concat_arrays([known, words]), pa.concat_batches([earlier, aligned])
@@ -145,12 +165,21 @@ def _with_space(texts: pa.Array) -> pa.Array:
 def _cut_before_words(spaced: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each lone space that a word follows, and each text's first piece."""
     data, offsets = bytes_of(spaced)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[:-2] != _SPACE) & (data[1:-1] == _SPACE) & _STARTS_WORD[data[2:]]
+    is_cut = _is_before_word(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
+    return _cut_at(data, cuts), cuts.searchsorted(offsets)
+
+
+def _is_before_word(data: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(data) + 1, bool)
+    found[1:-2] = (data[:-2] != _SPACE) & (data[1:-1] == _SPACE) & _STARTS_WORD[data[2:]]
+    return found
+
+
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers), cuts.searchsorted(offsets)
+    return pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers)
 
 
 def _joined(parts: pa.Array, offsets: pa.Array | np.ndarray, separator: str | bytes) -> pa.Array:
