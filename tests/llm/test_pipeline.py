@@ -4,7 +4,8 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, odd_rows, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import plans_stored_by, rows_of
+from tossup.llm import jaccard_join
 from tossup.sources.scratch import materialize
 
 
@@ -38,3 +39,13 @@ def test_every_stage_takes_effect_on_odd_rows(spark, table):
 def test_an_empty_corpus_gives_no_sequences(spark, table, tmp_path):
     table(DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_dropping_near_copies_broadcasts_nothing_of_unmeasured_size(spark, table):
+    docs = table(DOCUMENTS, [(i, f"{prose(100, i // 2)} {i}", "s") for i in range(6)])
+    settings = dict(spark.conf.getAll)
+    with plans_stored_by(jaccard_join) as plans:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(rows_of(kept.select("doc_id"))) == [(0,), (2,), (4,)]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+    assert dict(spark.conf.getAll) == settings

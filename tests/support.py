@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from types import ModuleType
 from unittest import mock
 
 import duckdb
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tossup.jobs.catalog import stated_in_sql
-from tossup.sources import folders, versions
+from tossup.sources import folders, scratch, versions
 
 Table = DataFrame | pa.Table | Iterable[tuple]
 
@@ -69,6 +70,19 @@ def stopped_before(path_part: str, completing: bool = False) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def plans_stored_by(module: ModuleType) -> Iterator[list[str]]:
+    """Gather the plans of the tables that a module materializes, as they are before they run."""
+    plans = []
+
+    def materialize(df: DataFrame) -> DataFrame:
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return scratch.materialize(df)
+
+    with mock.patch.object(module, "materialize", materialize):
+        yield plans
+
+
 def shuffles_of(df: DataFrame) -> list[tuple[str, int]]:
     """The columns and the number of rows of each shuffle that collecting a table has run."""
     found, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]

@@ -32,6 +32,7 @@ from tossup.llm.minhash import Banding, band_hashes, jaccard_matrix, likeness_to
 from tossup.operators.bloom import might_match
 from tossup.operators.columns import with_costly_column
 from tossup.operators.joins import summary_for_join
+from tossup.session import measured_broadcasts
 from tossup.sources.scratch import materialize, shuffles_released
 
 _SLICE_BYTES = 1 << 20
@@ -77,7 +78,7 @@ class JaccardJoin:
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """The row with the least id of each class, with all its columns. Null ids come last."""
-        with shuffles_released(docs.sparkSession):
+        with shuffles_released(docs.sparkSession), measured_broadcasts(docs.sparkSession):
             linked = materialize(self._labelled(docs, self._nodes(docs)[1]).where("n_links > 0"))
         leaders = linked.where("digest = leader.digest").selectExpr("leader AS key")
         keyed = _keyed(docs, whole_row(docs)).select("row", "key", "key.digest")
