@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, DOCUMENTS, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, rows_of, sample_dir, shuffles_of
-from tossup.llm import jobs
+from tests.support import assert_same_rows, plans_stored_by, rows_of, sample_dir, shuffles_of
+from tossup.llm import jaccard_join, jobs
 from tossup.llm.components import component_roots
 from tossup.llm.jaccard_join import JaccardJoin
 from tossup.llm.minhash import Banding, band_hashes
@@ -114,6 +114,14 @@ def test_one_whole_row_of_each_class_stays(table, rows):
     assert_same_rows(kept, expected)
 
 
+@pytest.mark.parametrize("method", [JaccardJoin.classes, JaccardJoin.pairs])
+def test_nothing_of_unmeasured_size_is_broadcast(table, method):
+    docs = table(DOCUMENTS, [(i, f"{prose(100, i // 2)} {i}", "s") for i in range(6)])
+    with plans_stored_by(jaccard_join) as plans:
+        jaccard_join.materialize(method(JaccardJoin(), docs))
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_no_documents_give_no_classes(table):
     assert JaccardJoin().classes(table(DOCUMENTS, [])).count() == 0
 

@@ -69,10 +69,10 @@ class JaccardJoin:
         other documents that are similar to this one, exact copies included. Further columns are
         ignored.
         """
-        with shuffles_released(docs.sparkSession):
+        with shuffles_released(docs.sparkSession), measured_broadcasts(docs.sparkSession):
             rows, nodes = self._nodes(docs)
             labelled = materialize(self._labelled(docs, nodes))
-        return rows.select("key.*").join(labelled, "digest").select(
+        return rows.select("key.*").join(labelled.hint("shuffle_merge"), "digest").select(
             "doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"
         )
 
@@ -104,8 +104,9 @@ class JaccardJoin:
             ids = tile["doc_id"]
             return pa.table({"a": ids.take(left), "b": ids.take(right), "similarity": similarity})
 
-        candidates = self._candidates(docs, self._nodes(docs)[1])
-        tiles = self._tiles(candidates.withColumn("clique", F.lit(None).cast("binary")))
+        with measured_broadcasts(docs.sparkSession):
+            candidates = self._candidates(docs, self._nodes(docs)[1])
+            tiles = self._tiles(candidates.withColumn("clique", F.lit(None).cast("binary")))
         found = tiles.applyInArrow(listed, "a long, b long, similarity double")
         ids = F.array_sort(F.array("a", "b"))
         return found.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
@@ -187,7 +188,7 @@ class JaccardJoin:
         seat = F.struct(*_BUCKET, block.alias("block"), n_met.alias("n_met"))
         seats = seated.where(n_met > 0).groupBy("node").agg(F.collect_list(seat).alias("seats"))
         seated = (
-            candidates.join(seats, "node")
+            candidates.join(seats.hint("shuffle_merge"), "node")
             .select("node", "doc_id", "copies", "clique", "hashes", "text", F.inline("seats"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         )
