@@ -233,3 +233,17 @@ def test_a_single_file_is_replayed_in_several_batches(spark, hostile_tables, tmp
     streams.stream_new_poll_results(spark, hostile_tables, str(tmp_path), pace=Pace(batches=4))
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]"))) == 4
     assert dict(spark.conf.getAll) == settings
+
+
+@pytest.mark.parametrize(
+    ("pace", "sizes"),
+    [(Pace(batches=2), [1_001, 1_001]), (Pace(batches=2, max_files=900), [900, 900, 202])],
+)
+def test_a_long_backlog_makes_more_batches_only_on_request(spark, tmp_path, pace, sizes):
+    folder, taken = tmp_path / "in" / "odds", []
+    folder.mkdir(parents=True)
+    for number in range(2_002):
+        (folder / str(number)).write_text("x")
+    run = StreamRun(spark, str(tmp_path), f"{tmp_path}/out", pace)
+    run.drain(lambda: run.open_files(f"{tmp_path}/in/*"), lambda df, _: taken.append(df.count()))
+    assert taken == sizes

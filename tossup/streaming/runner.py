@@ -50,13 +50,16 @@ _LEAST_ROWS_PER_FILE = 2_000
 class Pace:
     """How a stream takes in its files.
 
-    What is there at the start is taken in about ``batches`` micro-batches, none of more than
-    ``max_files`` files. The stream then stops, unless ``every`` (such as ``"1 minute"``) keeps it
-    looking for new files.
+    What is there at the start is taken in about ``batches`` micro-batches, however many files it
+    is. The stream then stops, unless ``every`` (such as ``"1 minute"``) keeps it looking for new
+    files.
+
+    ``max_files`` limits a batch, and so makes more of them. Mind that a job which publishes a whole
+    result after each batch then takes time in the square of its backlog.
     """
 
     batches: int = 3
-    max_files: int = 1_000
+    max_files: int | None = None
     every: str | None = None
 
 
@@ -212,10 +215,12 @@ class StreamRun:
 
     def _reader(self, path: str, batches: int | None = None) -> DataStreamReader:
         waiting = len(data_files(self.spark, path))
-        per_batch = ceil(waiting / (batches or self._pace.batches)) or self._pace.max_files
-        per_batch = min(per_batch, self._pace.max_files)
-        # Spark would pass over a file that arrives with a time a week behind the newest one's.
-        return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+        limits = ceil(waiting / (batches or self._pace.batches)), self._pace.max_files
+        # Spark would pass over a file that arrives with a time a week behind the newest one's, and
+        # would make every other batch of just the 10,000 files that it remembers from a listing.
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxCachedFiles=0)
+        per_batch = min(filter(None, limits), default=None)
+        return reader.option("maxFilesPerTrigger", per_batch) if per_batch else reader
 
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every
