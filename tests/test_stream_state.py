@@ -107,3 +107,14 @@ def test_the_live_report_orders_snapshots_across_a_skipped_hour(spark, tmp_path)
     data_dir = deliver(tmp_path, market_snapshots=ticks, **others)
     report = streams.stream_comparison_report(spark, data_dir, pace=ONE_BATCH)
     assert_same_rows(report.select("market_yes"), [(0.6,)])
+
+
+def test_scrapes_with_far_apart_ids_reach_python_as_one_row_per_contest(spark, tmp_path):
+    lines = [odds_line(number << 20, 20 * number, "1") for number in range(30)]
+    data_dir, job = deliver(tmp_path / "in", odds_scrapes=lines), streams.stream_quote_sessions
+    sessions = job(spark, data_dir, str(tmp_path), pace=ONE_BATCH)
+    assert_same_rows(sessions, [("Arlo", at(0), at(580), 30, 1)])
+    visits = tmp_path / job.__name__ / "visits"
+    assert spark.read.parquet(f"{visits}/relayed").count() == 1
+    operators = spark.read.format("state-metadata").load(f"{visits}/checkpoint")
+    assert_same_rows(operators.select("operatorName"), [("stateStoreSave",)])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 from itertools import chain
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tossup.functions.dates import from_micros, interval, to_micros, window_start
 from tossup.sources.stored import KeyedTable
-from tossup.streaming.runner import Build, StreamRun, fewer_copies
+from tossup.streaming.runner import Build, StreamRun
 from tossup.streaming.state import Relay, fold_by_key
 
 WINDOW_STEP = timedelta(hours=6)
@@ -21,8 +21,6 @@ STEPS_PER_WINDOW = 4
 # At least a day, since the lines of one day are summarized together.
 SESSION_GAP = timedelta(hours=48)
 
-# One row of state has a contest's scrapes whose ids differ only in this many low bits.
-_ID_RANGE_BITS = 14
 _TALLY = "day int, seen_before int, first_at bigint, last_at bigint, max_venues int, scrapes bigint"
 
 
@@ -48,21 +46,22 @@ class QuoteSessions:
     costs the same however busy its contests have been. A scrape that shows up on several days is
     tallied under the day it was seen before, which lets each session count it exactly once.
 
-    One stream keeps the days of each scrape in the state store, and sends on how a batch changes
-    the tallies. A second one keeps the tallies there. ``source`` is the stream on which the odds
-    must be opened.
+    One stream keeps the lines of each scrape in the state store, and sends on, as one row for each
+    contest, how a batch changes the tallies. A second one keeps the tallies there. ``source`` is
+    the stream on which the odds must be opened.
     """
 
     def __init__(self, run: StreamRun) -> None:
         self._run = run
-        self._changes = Relay(run, "visits", f"contest string, ids bigint, batch bigint, {_TALLY}")
+        schema = f"contest string, batch bigint, changes array<struct<{_TALLY}>>"
+        self._changes = Relay(run, "visits", schema)
         self._sessions = KeyedTable(run.spark, f"{run.folder}/sessions", ["contest"])
         self.source = self._changes.run
 
     def drain(self, quoted: Build) -> None:
         """Take in a stream of quoted lines."""
         self._run.in_series(
-            partial(self.source.drain, lambda: _tally_changes(quoted()), self._pass_on, "update"),
+            partial(self.source.drain, lambda: _scrapes(quoted()), self._pass_on, "update"),
             partial(self._run.drain, self._tallies, self._store, "update"),
         )
 
@@ -70,15 +69,12 @@ class QuoteSessions:
         """The sessions, each contest's open one included."""
         return self._sessions.read()
 
-    def _pass_on(self, changes: DataFrame, batch: int) -> None:
-        # The changes of a contest share a file, so that they take effect together.
-        together = changes.repartition("contest")
-        self._changes.send(
-            together.selectExpr("contest", "ids", f"{batch}L AS batch", "inline(rows)")
-        )
+    def _pass_on(self, scrapes: DataFrame, batch: int) -> None:
+        changes = _tally_changes(scrapes)
+        self._changes.send(changes.selectExpr("contest", f"{batch}L AS batch", "changes"))
 
     def _tallies(self) -> DataFrame:
-        once = self._changes.received().dropDuplicates().drop("ids", "batch")
+        once = self._changes.received().dropDuplicates(["contest", "batch"]).drop("batch")
         return fold_by_key(once, ["contest"], _add_changes, f"struct<{_TALLY}>")
 
     def _store(self, contests: DataFrame, _: int) -> None:
@@ -88,53 +84,60 @@ class QuoteSessions:
         self._sessions.upsert(_sessions(days))
 
 
-def _tally_changes(quoted: DataFrame) -> DataFrame:
-    lines = quoted.select(
-        "contest",
-        F.shiftright("scrape_id", _ID_RANGE_BITS).alias("ids"),
-        "scrape_id",
-        F.expr("unix_date(date(scraped_at)) AS day"),
-        to_micros("scraped_at").alias("first_at"),
-        to_micros("scraped_at").alias("last_at"),
-        F.col("venue_count").alias("max_venues"),
-    )
-    return fold_by_key(fewer_copies(lines), ["contest", "ids"], _add_lines, f"struct<{_TALLY}>")
-
+def _scrapes(quoted: DataFrame) -> DataFrame:
+    """Each scrape that a batch touches, with its ``lines`` in order and those ``known`` before.
 
-def _add_lines(known: list[dict], lines: Iterator[dict]) -> tuple[list[dict], list[dict]]:
-    """Keep one visit per scrape and day. A scrape with new lines is taken back and tallied anew."""
-    fresh = _merged(lines, "scrape_id")
-    visits, touched = _merged(known + fresh, "scrape_id"), {each["scrape_id"] for each in fresh}
-    changes = chain(_tallied(visits, touched, +1), _tallied(known, touched, -1))
-    return visits, _merged(changes, "seen_before")
+    A line is marked with its batch's time, which Spark keeps the same if the batch is replayed.
+    """
+    lines = quoted.withColumns(
+        {
+            "at": to_micros("scraped_at"),
+            "day": F.expr("unix_date(date(scraped_at))"),
+            "batch_at": F.current_timestamp(),
+        }
+    )
+    return (
+        lines.groupBy("contest", "scrape_id")
+        .agg(F.expr("sort_array(collect_set(struct(at, day, venue_count, batch_at))) AS lines"))
+        .withColumn("now", F.current_timestamp())
+        .selectExpr("contest", "lines", "filter(lines, line -> line.batch_at != now) AS known")
+    )
 
 
-def _add_changes(tallies: list[dict], changes: Iterator[dict]) -> tuple[list[dict], list[dict]]:
-    tallies = _merged(chain(tallies, changes), "seen_before")
-    return tallies, tallies
+def _tally_changes(scrapes: DataFrame) -> DataFrame:
+    """Each contest's ``changes``. A scrape with new lines is taken back and tallied anew."""
 
+    def weighted(lines: str, weight: int) -> str:
+        entry = f"struct(line, get({lines}, place - 1).day AS prior, {weight} AS weight)"
+        return f"transform({lines}, (line, place) -> {entry})"
 
-def _tallied(visits: list[dict], scrape_ids: set[int], weight: int) -> Iterator[dict]:
-    last_seen: dict[int, int] = {}
-    chosen = (visit for visit in visits if visit["scrape_id"] in scrape_ids)
-    for visit in sorted(chosen, key=lambda visit: visit["day"]):
-        yield {**visit, "seen_before": last_seen.get(visit["scrape_id"]), "scrapes": weight}
-        last_seen[visit["scrape_id"]] = visit["day"]
+    entries = f"inline(concat({weighted('lines', +1)}, {weighted('known', -1)}))"
+    changes = (
+        scrapes.selectExpr("contest", entries)
+        .selectExpr("contest", "line.*", "prior", "weight")
+        .groupBy("contest", "day", F.expr("if(prior = day, NULL, prior) AS seen_before"))
+        .agg(
+            F.expr("min(at) AS first_at"),
+            F.expr("max(at) AS last_at"),
+            F.expr("max(venue_count) AS max_venues"),
+            F.expr("sum(if(prior = day, 0, weight)) AS scrapes"),
+        )
+    )
+    change = F.struct(*changes.drop("contest").columns)
+    return changes.groupBy("contest").agg(F.collect_list(change).alias("changes"))
 
 
-def _merged(rows: Iterable[dict], field: str) -> list[dict]:
-    """One row per day and ``field``, with the extremes of its rows and the sum of any scrapes."""
+def _add_changes(tallies: list[dict], batches: Iterator[dict]) -> tuple[list[dict], list[dict]]:
+    """One tally per day and ``seen_before``, with the extremes and the scrapes of its changes."""
     merged: dict[tuple, dict] = {}
-    for row in rows:
-        if (total := merged.get((row["day"], row[field]))) is None:
-            merged[row["day"], row[field]] = dict(row)
-            continue
-        total["first_at"] = min(total["first_at"], row["first_at"])
-        total["last_at"] = max(total["last_at"], row["last_at"])
-        total["max_venues"] = max(total["max_venues"], row["max_venues"])
-        if "scrapes" in row:
+    for row in chain(tallies, chain.from_iterable(batch["changes"] for batch in batches)):
+        if (total := merged.setdefault((row["day"], row["seen_before"]), row)) is not row:
+            total["first_at"] = min(total["first_at"], row["first_at"])
+            total["last_at"] = max(total["last_at"], row["last_at"])
+            total["max_venues"] = max(total["max_venues"], row["max_venues"])
             total["scrapes"] += row["scrapes"]
-    return list(merged.values())
+    tallies = list(merged.values())
+    return tallies, tallies
 
 
 def _sessions(days: DataFrame) -> DataFrame:
