@@ -22,7 +22,8 @@ from tossup.sources.daily_archives import DATED_BY, DailyArchives
 from tossup.sources.feed_store import FeedStore, complete_layouts
 from tossup.sources.schemas import ARCHIVE_OF_FEED, PRICE_FIELDS, TABLES
 from tossup.sources.versions import current_path
-from tossup.streaming.runner import Pace
+from tossup.streaming.downloads import follow_downloads
+from tossup.streaming.runner import Pace, StreamRun
 
 ONE_BATCH = Pace(batches=1)
 REPLACED_BY = {
@@ -223,6 +224,25 @@ def test_the_quote_board_watches_a_folder_of_plain_files(spark, tmp_path):
     assert rows_of(board.select("contest", "venue", "implied_prob")) == [("Arlo", "book", 0.5)]
 
 
+def test_a_batch_of_downloads_does_not_start_a_task_for_each_file(spark, tmp_path):
+    session, tracker, tasks = spark.newSession(), spark.sparkContext.statusTracker(), []
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
+    count = 40 + 10 * spark.sparkContext.defaultParallelism
+    page = ",answer,book,state\n0,Democrats,{},Arlo\n"
+    files = [make.download(number, "odds", page.format(number)) for number in range(count)]
+
+    def note_tasks(_) -> None:
+        for job in tracker.getJobIdsForGroup(session.streams.active[0].runId):
+            stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+            tasks.extend(stage.numTasks for stage in stages if stage)
+
+    run = StreamRun(session, make.deliver(tmp_path / "in", feed_files=files), f"{tmp_path}/out")
+    store = FeedStore(session, f"{run.folder}/downloads")
+    follow_downloads(run, store, note_tasks, ["odds"])
+    assert store.table("odds").count() == count
+    assert max(tasks) < count
+
+
 def drift(data_dir: str) -> list[tuple]:
     used, seen, values = Counter(), defaultdict(list), defaultdict(list)
     for file in (d.file for d in read_downloads(data_dir) if d.rows is not None):

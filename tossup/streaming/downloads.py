@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tossup.session import default_settings
 from tossup.sources.archive import drop_folder, read_downloads
 from tossup.sources.feed_store import FeedStore
 from tossup.sources.folders import data_files, make_folder
@@ -15,6 +16,8 @@ from tossup.sources.scratch import materialize
 from tossup.sources.stored import AppendTable
 from tossup.streaming.runner import StreamRun
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def follow_downloads(
     run: StreamRun,
@@ -29,6 +32,7 @@ def follow_downloads(
     already watches.
     """
     folder, receipts = drop_folder(run.spark, run.data_dir), None
+    cores = run.spark.sparkContext.defaultParallelism
     if folder is None:
         folder = make_folder(run.spark, f"{run.folder}/inbox/feed_files")
         receipts = _delivered(run, folder, list(store.layouts), feeds)
@@ -40,10 +44,13 @@ def follow_downloads(
             # A stream gives no row for an empty file, so those go with every batch.
             named = receipts.join(paths, F.col("origin") == F.col("path"), "left_semi")
             arrived = named.where("size > 0").union(receipts.where("size = 0"))
+            arrived = materialize(arrived.repartition(cores, "file_id"))
         store.load(arrived, feeds)
         after_load(arrived.select("file_id"))
 
-    run.drain(lambda: run.open_files(f"{folder}/*"), load)
+    # Spark would start a task for each file of a batch, only to look up its size.
+    with default_settings(run.spark, {_LISTING_TASKS: str(cores)}):
+        run.drain(lambda: run.open_files(f"{folder}/*"), load)
 
 
 def _delivered(
