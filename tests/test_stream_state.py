@@ -118,3 +118,13 @@ def test_scrapes_with_far_apart_ids_reach_python_as_one_row_per_contest(spark, t
     assert spark.read.parquet(f"{visits}/relayed").count() == 1
     operators = spark.read.format("state-metadata").load(f"{visits}/checkpoint")
     assert_same_rows(operators.select("operatorName"), [("stateStoreSave",)])
+
+
+def test_a_quiet_series_has_few_rows_of_state_above_its_ticks(spark, tmp_path):
+    ticks = [tick(day, 24 * day, 0.4 + day % 3 * 0.03) for day in range(50)]
+    data_dir, job = deliver(tmp_path / "in", market_snapshots=ticks), streams.stream_price_jumps
+    alerts = job(spark, data_dir, str(tmp_path), pace=ONE_BATCH, least_move=3)
+    expected = [(at(24 * day), 3 if day % 3 else -6) for day in range(1, 50)]
+    assert_same_rows(alerts.select("fetched_at", "move_cents"), expected)
+    state = spark.read.format("statestore").load(f"{tmp_path}/{job.__name__}/days/checkpoint")
+    assert state.count() <= 3

@@ -1,9 +1,9 @@
 """Price series in Spark's state store, cut so that no row of state holds much of a busy series.
 
 A late tick needs its neighbors in time, however old they are. So a series is kept as nested spans:
-a second holds its ticks, a day its seconds, and the series its days. Of each *part* a span knows
-only the opening and closing tick, which is all that its neighbors can see of it. A tick thus
-changes one row of state per level, and no other is read.
+a span of `SECONDS` holds its ticks, a span of `DAYS` holds those, and the series holds these. Of
+each *part* a span knows only the opening and closing tick, which is all that its neighbors can see
+of it. A tick thus changes one row of state per level, and no other is read.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,9 @@ from tossup.sources.stored import KeyedTable
 from tossup.streaming.runner import Build, StreamRun
 from tossup.streaming.state import Relay, fold_by_key
 
-SECOND = timedelta(seconds=1)
-DAY = timedelta(days=1)
+SECONDS = timedelta(seconds=60)
+# Long enough to gather many ticks of a quiet series, yet a busy one has at most 43,200 parts in it.
+DAYS = timedelta(days=30)
 
 _SPAN = (*SERIES, "start")
 _TICK = "struct<at: bigint, price: double>"
@@ -34,11 +35,18 @@ _TICK = "struct<at: bigint, price: double>"
 _PART = f"struct<start: bigint, revision: array<bigint>, opening: {_TICK}, closing: {_TICK}>"
 
 
-def moments(candidates: DataFrame) -> DataFrame:
-    """Each of `market.tick_candidates` as a ``part`` that lasts no time."""
-    at = to_micros("fetched_at")
-    tick = F.when(F.isnotnull("buy_yes"), F.struct(at.alias("at"), F.col("buy_yes").alias("price")))
-    return _as_parts(candidates.withColumn("start", at), F.array(*TICK_ORDER), tick, tick)
+def tick_spans(candidates: DataFrame) -> DataFrame:
+    """The `spans` of `SECONDS`, whose parts are `market.tick_candidates` and last no time."""
+
+    def as_part(seen: Column) -> Column:
+        tick = F.struct(seen["start"].alias("at"), seen["buy_yes"].alias("price"))
+        tick = F.when(seen["buy_yes"].isNotNull(), tick)
+        return _part(seen["start"], F.array(*(seen[name] for name in TICK_ORDER)), tick, tick)
+
+    # Flat sightings are much cheaper to shuffle and to keep than nested parts.
+    timed = candidates.withColumn("start", to_micros("fetched_at"))
+    sightings = timed.select(*_SPAN, F.struct("start", *TICK_ORDER, "buy_yes").alias("part"))
+    return spans(sightings, SECONDS).withColumn("parts", F.transform("parts", as_part))
 
 
 def spans(parts: DataFrame, width: timedelta, *aggregates: Column) -> DataFrame:
@@ -71,9 +79,13 @@ class SpanRelay(Relay):
 
     def pass_on(self, changed: DataFrame, batch: int) -> None:
         """Send the opening and closing tick of the spans that a batch has touched."""
+        self.send_ends(_with_ends(changed), batch)
+
+    def send_ends(self, ends: DataFrame, batch: int) -> None:
+        """Send spans that have their ``opening`` and ``closing`` tick already."""
         revision = F.array(F.lit(batch).cast("long"))
-        opening = F.get(priced_parts(), 0)["opening"]
-        self.send(_as_parts(changed, revision, opening, closing_tick()))
+        part = _part(F.col("start"), revision, F.col("opening"), F.col("closing"))
+        self.send(ends.select(*_SPAN, part.alias("part")))
 
 
 class PriceAlerts:
@@ -91,8 +103,8 @@ class PriceAlerts:
     def drain(self, candidates: Build) -> None:
         """Take in a stream of `market.tick_candidates`."""
         self._run.in_series(
-            partial(self._drain_level, self._seconds, lambda: spans(moments(candidates()), SECOND)),
-            partial(self._drain_level, self._days, lambda: spans(self._seconds.received(), DAY)),
+            partial(self._drain_level, self._seconds, lambda: tick_spans(candidates())),
+            partial(self._drain_level, self._days, lambda: spans(self._seconds.received(), DAYS)),
             self._drain_series,
         )
 
@@ -103,61 +115,77 @@ class PriceAlerts:
 
     def _drain_level(self, relay: SpanRelay, build: Build) -> None:
         def take(batch: DataFrame, number: int) -> None:
-            with materialized_briefly(batch) as changed:
-                self._store(relay.run, changed)
-                relay.pass_on(changed, number)
+            with materialized_briefly(self._summaries(batch)) as changed:
+                _store(relay.run, changed)
+                relay.send_ends(changed, number)
 
         relay.run.drain(build, take, "update")
 
     def _drain_series(self) -> None:
         def whole_series() -> DataFrame:
             days = self._days.received().select(*SERIES, "part.*")
-            series = fold_by_key(days, SERIES, _newest_revisions, _PART)
-            return series.selectExpr(*SERIES, "0L AS start", "sort_array(rows) AS parts")
+            # A key costs far more than its few parts, so the sides of a contest share one.
+            kept = f"struct<side: string, parts: array<{_PART}>>"
+            contests = fold_by_key(days, ["contest"], _newest_revisions, kept)
+            return contests.selectExpr("contest", "0L AS start", "inline(rows)")
 
         def take(batch: DataFrame, _: int) -> None:
-            with materialized_briefly(batch) as changed:
-                self._store(self._run, changed)
+            with materialized_briefly(self._summaries(batch)) as changed:
+                _store(self._run, changed)
 
         self._run.drain(whole_series, take, "update")
 
-    def _store(self, level: StreamRun, changed: DataFrame) -> None:
-        # A span never loses a part, so one with a single part has never had an alert.
-        changed = changed.where("size(parts) > 1")
-        alerts = _moves(changed).where(F.abs("move_cents") >= self._least_move)
-        _alerts_of(level).upsert(alerts, withdraw=changed)
+    def _summaries(self, changed: DataFrame) -> DataFrame:
+        """Each span's ends, and its ``jumps`` from a priced part's closing tick to the next."""
+
+        def move(part: Column, place: Column) -> Column:
+            tick, prior = part["opening"], F.get("priced", place - 1)["closing"]
+            cents = to_cents(tick["price"] - prior["price"]).cast("int")
+            return F.struct(tick.alias("tick"), prior.alias("prior"), cents.alias("move_cents"))
 
+        moves = F.transform("priced", move)
+        jumps = F.filter(moves, lambda each: F.abs(each["move_cents"]) >= self._least_move)
+        # A span never loses a part, so one with a single part has no alert to add or withdraw.
+        jumps = F.when(F.size("parts") > 1, jumps).alias("jumps")
+        return _with_ends(changed).select(*_SPAN, "opening", "closing", jumps)
 
-def _as_parts(rows: DataFrame, revision: Column, opening: Column, closing: Column) -> DataFrame:
+
+def _part(start: Column, revision: Column, opening: Column, closing: Column) -> Column:
     ticks = opening.alias("opening"), closing.alias("closing")
-    part = F.struct("start", revision.alias("revision"), *ticks)
-    return rows.select(*_SPAN, part.alias("part"))
+    return F.struct(start.alias("start"), revision.alias("revision"), *ticks)
+
+
+def _with_ends(changed: DataFrame) -> DataFrame:
+    """Add the `priced_parts` of spans as ``priced``, and their ``opening`` and ``closing`` tick."""
+    return changed.withColumn("priced", priced_parts()).selectExpr(
+        "*", "get(priced, 0).opening AS opening", "try_element_at(priced, -1).closing AS closing"
+    )
 
 
 def _alerts_of(level: StreamRun) -> KeyedTable:
     return KeyedTable(level.spark, f"{level.folder}/alerts", _SPAN)
 
 
-def _moves(changed: DataFrame) -> DataFrame:
-    """The move from each priced part's closing tick to the opening tick of the next."""
-    priced = changed.select(*_SPAN, priced_parts().alias("priced"))
-    pair = "struct(part.opening, get(priced, place - 1).closing AS prior)"
-    pairs = priced.selectExpr(*_SPAN, f"inline(transform(priced, (part, place) -> {pair}))")
-    return pairs.where("prior IS NOT NULL").select(
+def _store(level: StreamRun, summaries: DataFrame) -> None:
+    changed = summaries.where("jumps IS NOT NULL")
+    alerts = changed.selectExpr(*_SPAN, "inline(jumps)").select(
         *_SPAN,
-        from_micros(F.col("opening.at")).alias("fetched_at"),
-        F.col("opening.price"),
+        from_micros(F.col("tick.at")).alias("fetched_at"),
+        F.col("tick.price"),
         from_micros(F.col("prior.at")).alias("prior_at"),
         F.col("prior.price").alias("prior_price"),
-        to_cents(F.expr("opening.price - prior.price")).cast("int").alias("move_cents"),
+        "move_cents",
     )
+    _alerts_of(level).upsert(alerts, withdraw=changed)
 
 
 def _newest_revisions(kept: list[dict], arrived: Iterator[dict]) -> tuple[list[dict], list[dict]]:
     """A series never ends, so unlike a span it must forget what has been revised."""
-    newest: dict[int, dict] = {}
+    newest: dict[tuple, dict] = {}
     for part in chain(kept, arrived):
-        if part["revision"] >= newest.get(part["start"], part)["revision"]:
-            newest[part["start"]] = part
-    parts = list(newest.values())
-    return parts, parts
+        span = part["side"], part["start"]
+        if part["revision"] >= newest.get(span, part)["revision"]:
+            newest[span] = part
+    parts = sorted(newest.values(), key=lambda p: (p["side"], p["start"] is not None, p["start"]))
+    sides = groupby(parts, key=lambda part: part["side"])
+    return parts, [{"side": side, "parts": list(of_side)} for side, of_side in sides]
