@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir, shuffles_of
+from tests.support import assert_same_rows, sample_dir, shuffles_of
 from tossup.jobs.catalog import all_jobs
 from tossup.jobs.inputs import read_lines
 from tossup.operators.groups import drop_lone_rows, group_count
@@ -19,6 +20,7 @@ from tossup.operators.joins import (
     summary_for_join,
     with_keys_in,
 )
+from tossup.plans.disagreement import source_lead_lag
 from tossup.plans.odds import newest_scrape
 from tossup.sources.scratch import scratch_folder
 from tossup.spec import DEFAULT_SPEC
@@ -108,6 +110,17 @@ def test_row_by_row_work_needs_no_shuffle(cluster, scale, name):
     assert "Exchange" not in plan_of(all_jobs()[name](cluster, sample_dir(scale)))
 
 
+def test_leads_and_lags_hold_their_rows_in_just_one_sort(table):
+    probs = [0.5, 0.6, 0.4, 0.7]
+    rows = [("market", "Arlo", date(2020, 10, 1 + n), prob) for n, prob in enumerate(probs)]
+    rows += [("odds", "Arlo", date(2020, 10, 3 + n), prob) for n, prob in enumerate(probs)]
+    rows += [("market", "Arlo", None, 0.1), ("odds", "Arlo", None, 0.2)]
+    found = source_lead_lag(table("source string, contest string, day date, prob double", rows), 2)
+    assert re.findall(r"\bSort\b|ObjectHashAggregate", plan_of(found)) == ["Sort"]
+    of_market = [("market", "odds", *row) for row in [(0, 1, None), (1, 2, None), (2, 3, 1.0)]]
+    assert_same_rows(found, [*of_market, ("odds", "market", 0, 1, None)])
+
+
 def test_the_as_of_join_adds_two_shuffles_to_those_of_its_inputs(plan):
     assert plan("odds_market_asof").count("Exchange") == 4
 

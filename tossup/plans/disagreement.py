@@ -93,32 +93,27 @@ def source_freshness(daily: DataFrame) -> DataFrame:
 def source_lead_lag(daily: DataFrame, max_lag: int = 7) -> DataFrame:
     """The correlation of one source's daily changes with another's up to ``max_lag`` days later.
 
-    A day's row looks ahead at its contest's next ``max_lag`` rows, so each change meets a fixed
-    number of others and the table is shuffled only once.
+    A row looks back at its contest's day before and ahead at its next ``max_lag`` days, so each
+    change meets a fixed number of others. Both windows share one shuffle and one sort of narrow
+    rows, beside which a task holds only one contest at a time.
     """
-    series = Window.partitionBy("contest", "source").orderBy("day")
-    was_yesterday = F.datediff("day", F.lag("day").over(series)) == 1
-    change = F.when(was_yesterday, F.col("prob") - F.lag("prob").over(series))
-    days = (
-        daily.repartition("contest")
-        .withColumn("change", change)
-        .dropna(subset=["change"])
-        .groupBy("contest", "day")
-        .agg(F.expr("collect_list(struct(source, change)) AS changes"))
-    )
     history = Window.partitionBy("contest").orderBy("day")
-    today = F.expr("struct(day AS later_day, changes AS later_changes)")
-    ahead = F.array(today, *(F.lead(today, rows).over(history) for rows in range(1, max_lag + 1)))
+    yesterday = F.collect_list(F.struct("source", "prob")).over(history.rangeBetween(-1, -1))
+    change = F.expr("prob - get(filter(yesterday, prior -> prior.source = source), 0).prob")
+    ahead = F.collect_list(F.struct("day", "source", "x")).over(history.rangeBetween(0, max_lag))
+    changes = (
+        daily.selectExpr("contest", "unix_date(day) AS day", "source", "prob")
+        .withColumn("yesterday", yesterday)
+        .select("contest", "day", "source", change.alias("x"))
+        .dropna(subset=["day", "x"])
+    )
     correlation = f"""
         CASE WHEN count(*) >= 3 AND least(max(x) - min(x), max(y) - min(y)) >= {_LEAST_SPREAD}
              THEN covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END AS correlation"""
     return (
-        days.withColumn("ahead", ahead)
-        .selectExpr("day", "changes", "inline(ahead)")
-        .selectExpr("datediff(later_day, day) AS lag_days", "changes", "later_changes")
-        .where(f"lag_days <= {max_lag}")
-        .selectExpr("lag_days", "later_changes", "inline(changes) AS (leader, x)")
-        .selectExpr("lag_days", "leader", "x", "inline(later_changes) AS (follower, y)")
+        changes.withColumn("ahead", ahead)
+        .selectExpr("day", "source AS leader", "x", "inline(ahead) AS (later_day, follower, y)")
+        .withColumn("lag_days", F.col("later_day") - F.col("day"))
         .where("leader != follower")
         .groupBy("leader", "follower", "lag_days")
         .agg(F.expr("count(*) AS pairs"), F.expr(correlation))
