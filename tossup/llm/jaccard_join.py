@@ -188,7 +188,7 @@ class JaccardJoin:
         seat = F.struct(*_BUCKET, block.alias("block"), n_met.alias("n_met"))
         seats = seated.where(n_met > 0).groupBy("node").agg(F.collect_list(seat).alias("seats"))
         seated = (
-            candidates.join(seats.hint("shuffle_merge"), "node")
+            candidates.join(materialize(seats).hint("shuffle_merge"), "node")
             .select("node", "doc_id", "copies", "clique", "hashes", "text", F.inline("seats"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         )
