@@ -186,6 +186,17 @@ def test_the_live_report_starts_from_the_archives_and_follows_files(spark, deliv
     assert_same_rows(follow(), report_over_everything(data_dir, tmp_path / "all"))
 
 
+def test_a_long_backlog_does_not_publish_the_report_more_often(spark, tmp_path):
+    page = ",answer,book,state\n0,Democrats,{}/1000,Arlo\n"
+    files = [make.download(number, "odds", page.format(number)) for number in range(1_001)]
+    data_dir = make.write_tables(
+        tmp_path / "in", market_snapshots=[make.tick(1, 0, 0.4)], feed_files=files
+    )
+    report = streams.stream_downloads_to_report(spark, data_dir, str(tmp_path), pace=ONE_BATCH)
+    assert_same_rows(report.select("market_yes", "odds_prob"), [(0.4, 0.5)])
+    assert len(list(tmp_path.glob("stream_downloads_to_report/report/0*"))) == 2
+
+
 def test_the_quote_board_follows_new_venues_withdrawals_and_late_originals(spark, tmp_path):
     def board(*files: dict) -> list[tuple]:
         data_dir = make.deliver(tmp_path / "in", feed_files=files)
