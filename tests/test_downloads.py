@@ -7,21 +7,28 @@ import re
 from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as make
 from tests import hostile
 from tests.plain_files import named_fields, read_downloads, typed
 from tests.support import assert_same_rows, rows_of, stated_rows, stated_table, stopped_before
+from tossup.incremental import overlay
 from tossup.jobs import ingest, market, streams
+from tossup.jobs.inputs import read_feeds
+from tossup.operators.bloom import might_match
+from tossup.sources import scratch
 from tossup.sources.archive import read_table
 from tossup.sources.daily_archives import DATED_BY, DailyArchives
 from tossup.sources.feed_store import FeedStore, complete_layouts
 from tossup.sources.schemas import ARCHIVE_OF_FEED, PRICE_FIELDS, TABLES
 from tossup.sources.versions import current_path
+from tossup.spec import DEFAULT_SPEC
 from tossup.streaming.downloads import follow_downloads
 from tossup.streaming.runner import Pace, StreamRun
 
@@ -197,6 +204,54 @@ def test_a_long_backlog_does_not_publish_the_report_more_often(spark, tmp_path):
     assert len(list(tmp_path.glob("stream_downloads_to_report/report/0*"))) == 2
 
 
+def test_the_live_report_keeps_no_copy_of_the_poll_history(spark, tmp_path):
+    rows = [row for number in range(2_000) for row in make.question(number, 50.0, 45.0)]
+    archived = read_feeds(spark, make.write_tables(tmp_path / "in", polls=rows), DEFAULT_SPEC)
+    with mock.patch.object(scratch, "_shared_folder", lambda _: f"{tmp_path}/shared"):
+        overlay.ArchiveOverlay(archived, DEFAULT_SPEC)
+    stored = [pq.read_metadata(file).num_rows for file in tmp_path.glob("shared/**/*.parquet")]
+    assert 0 < sum(stored) < 10
+
+
+def test_a_corrected_question_uncovers_the_highest_paired_one_left(spark, tmp_path, monkeypatch):
+    def feeds(name: str, *rows: dict):
+        return read_feeds(spark, make.write_tables(tmp_path / name, polls=rows), DEFAULT_SPEC)
+
+    def latest(downloaded=None) -> list[tuple]:
+        with both.views(downloaded) as views:
+            return rows_of(views.poll.where("side = 'Belvane'").select("contest", "question_id"))
+
+    def mistaking_some(keys):
+        mistaken = F.col("question_id").isin(3, 12) if "question_id" in keys.columns else False
+        return might_match(keys) | mistaken
+
+    monkeypatch.setattr(overlay, "might_match", mistaking_some)
+    nameless = {"state": "Bex", "candidate_name": None}
+    archived = feeds(
+        "archived",
+        *make.question(1, 51.0, 40.0, state="ME-01"),
+        *make.question(3, 53.0, 40.0, state="Maine CD-1"),
+        make.poll_row(4, "Belvane", 54.0, state="ME-01"),
+        *make.question(5, 55.0, 40.0, state="ME-01"),
+        *make.question(11, 51.0, 40.0),
+        *make.question(12, 52.0, 40.0),
+        make.poll_row(13, "Belvane", 53.0),
+        *make.question(21, 51.0, 40.0, **nameless),
+        *make.question(22, 52.0, 40.0, **nameless),
+        *make.question(None, 50.0, 40.0, state="Cole"),
+        *make.question(31, 51.0, 40.0, state="Cole"),
+    )
+    corrected = feeds(
+        "downloaded",
+        *make.question(2, 52.0, 40.0, state="ME-01"),
+        *make.question(12, 60.0, 30.0),
+        *(make.poll_row(number, "Belvane", 50.0, state=None) for number in (5, 22, 31)),
+    )
+    both = overlay.ArchiveOverlay(archived, DEFAULT_SPEC)
+    assert_same_rows(latest(), [("ME-01", 5), ("Arlo", 12), ("Bex", 22), ("Cole", 31)])
+    assert_same_rows(latest(corrected), [("ME-01", 3), ("Arlo", 12), ("Bex", 21)])
+
+
 def test_the_quote_board_follows_new_venues_withdrawals_and_late_originals(spark, tmp_path):
     def board(*files: dict) -> list[tuple]:
         data_dir = make.deliver(tmp_path / "in", feed_files=files)
@@ -254,6 +309,26 @@ def test_a_batch_of_downloads_does_not_start_a_task_for_each_file(spark, tmp_pat
     assert max(tasks) < count
 
 
+def test_the_paths_of_a_batch_take_few_tasks_however_small_partitions_are(spark, tmp_path):
+    session, tracker, batches = spark.newSession(), spark.sparkContext.statusTracker(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    count = 40 + 10 * spark.sparkContext.defaultParallelism
+    page = ",answer,book,state\n0,Democrats,{},Arlo\n"
+    files = [make.download(number, "odds", page.format(number)) for number in range(count)]
+
+    def note_most_tasks(_) -> None:
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(session.streams.active[0].runId))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        batches.append(max(stage.numTasks for stage in stages if stage))
+
+    data_dir = make.deliver(tmp_path / "in", feed_files=[*files, make.download(count, "odds", "")])
+    run = StreamRun(session, data_dir, f"{tmp_path}/out", ONE_BATCH)
+    store = FeedStore(session, f"{run.folder}/downloads")
+    follow_downloads(run, store, note_most_tasks, ["odds"])
+    assert (store.table("odds").count(), store.quarantine().count()) == (count, 1)
+    assert len(batches) == 1 and batches[0] < count / 2
+
+
 def drift(data_dir: str) -> list[tuple]:
     used, seen, values = Counter(), defaultdict(list), defaultdict(list)
     for file in (d.file for d in read_downloads(data_dir) if d.rows is not None):
